@@ -10,11 +10,15 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every expression doubles the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One mart build generates several times the 100 classes that are cached by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
 def get_session(master: str | None = None, settings: Mapping | None = None) -> SparkSession:
-    """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
+    """The active session, or a new one. Without `master`, that given to spark-submit applies."""
+    if active := SparkSession.getActiveSession():
+        return active
     builder = SparkSession.builder.appName("strikemart")
     if master:
         builder = builder.master(master)
