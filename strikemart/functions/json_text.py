@@ -1,5 +1,7 @@
 """Reading JSON that may be cut off, or may not be JSON at all."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,8 +18,10 @@ def parse_object(text: Column, struct_type: str) -> Column:
 
 
 def parse_number(text: Column) -> Column:
-    """A double, or null for words. A bare cast would accept "NaN", "Infinity" and "12d"."""
-    return F.when(F.substring(text, -1, 1).between("0", "9"), text.try_cast("double"))
+    """A finite double, or null for words. A bare cast would accept "NaN", "Infinity" and "12d"."""
+    number = F.when(F.substring(text, -1, 1).between("0", "9"), text.try_cast("double"))
+    # Modulo infinity leaves a finite number as it is, and turns an overflow into NaN.
+    return F.nanvl(number % math.inf, F.lit(None))
 
 
 def parse_count(text: Column) -> Column:
