@@ -23,7 +23,6 @@ from strikemart.streaming import bars, documents, quotes
 
 # Jobs that take nothing but a source and a target folder.
 JOBS = {
-    "options-mart": build_options_mart,
     "bar-mart": build_bar_mart,
     "load-calendar": load_calendar,
     "load-chain": load_chain,
@@ -51,6 +50,10 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     JOBS[args.command](spark, args.source, args.target)
 
 
+def _build_options(spark: SparkSession, args: argparse.Namespace) -> None:
+    build_options_mart(spark, args.source, args.target, args.full_refresh)
+
+
 def _load_bars(spark: SparkSession, args: argparse.Namespace) -> None:
     load = load_bars(spark, args.source, args.target, args.lookback_days)
     print(f"inserted {load.inserted} bars, {load.total} in total")
@@ -102,6 +105,10 @@ def build_parser() -> argparse.ArgumentParser:
             options.add_argument(f"--{folder}", required=True, help=_FOLDERS[folder])
         return options
 
+    daily = _summary(build_options_mart)
+    build = command("options-mart", daily, _build_options, "source", "target")
+    build.add_argument("--full-refresh", action="store_true", help="restate unchanged months too")
+
     for name, job in JOBS.items():
         command(name, _summary(job), _run_job, "source", "target")
 

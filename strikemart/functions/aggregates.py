@@ -21,9 +21,8 @@ def first_by(value: str | Column, *order: str | Column, where: Column | None = N
 
 
 def count_below(name: str, frame: WindowSpec) -> Column:
-    """How many values in a sliding frame lie strictly below the current row's.
+    """How many values in a sliding frame, which holds the current row, lie below that row's.
 
     Ranking functions take no frame, so the frame is gathered as an array. It must be bounded.
     """
-    current = F.col(name)
-    return F.size(F.filter(F.collect_list(name).over(frame), lambda value: value < current))
+    return F.array_position(F.sort_array(F.collect_list(name).over(frame)), F.col(name)) - 1

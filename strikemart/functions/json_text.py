@@ -5,25 +5,41 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
+
 
 def parse_object(text: Column, struct_type: str) -> Column:
-    """Read a JSON object as the declared struct; null unless the whole text is well-formed.
+    """Read a JSON object as the declared struct; null unless all of it is well-formed and fits.
 
-    A value of the wrong kind becomes null without harming its neighbours. Spark's parsers stop
-    after the first complete value, so the text is parsed inside a wrapper, where anything that
-    trails it is a syntax error.
+    Spark's parser stops after the first complete value, so the text is parsed inside a wrapper,
+    whose `end` is only reached if nothing is missing and nothing trails.
     """
-    wrapped = F.concat(F.lit('[{"body":'), text, F.lit("}]"))
-    return F.try_variant_get(F.try_parse_json(wrapped), "$[0].body", struct_type)
+    wrapped = F.concat(F.lit('{"body":'), text, F.lit(',"end":true}'))
+    wrapper_type = f"struct<body: {struct_type}, end: boolean, corrupt: string>"
+    parsed = F.array(F.from_json(wrapped, wrapper_type, _STRICT))
+    sound = F.filter(parsed, lambda wrapper: wrapper["end"] & wrapper["corrupt"].isNull())
+    return F.get(sound, 0)["body"]
+
+
+def parse_fields(text: Column, struct_type: str) -> Column:
+    """Read a flat JSON object. A value of the wrong kind is null, and harms no other field."""
+    return F.from_json(text, struct_type, _STRICT)
+
+
+def finite(number: Column) -> Column:
+    """Null for an overflow. Modulo infinity turns that into NaN, and changes no other number."""
+    return F.nanvl(number % math.inf, F.lit(None))
 
 
 def parse_number(text: Column) -> Column:
     """A finite double, or null for words. A bare cast would accept "NaN", "Infinity" and "12d"."""
-    number = F.when(F.substring(text, -1, 1).between("0", "9"), text.try_cast("double"))
-    # Modulo infinity leaves a finite number as it is, and turns an overflow into NaN.
-    return F.nanvl(number % math.inf, F.lit(None))
+    return finite(F.when(F.substring(text, -1, 1).between("0", "9"), text.try_cast("double")))
 
 
-def parse_count(text: Column) -> Column:
+def as_count(number: Column) -> Column:
     """A count sent as 12 or 12.0. Halves round to even; beyond 32 bits it is null."""
-    return F.rint(parse_number(text)).try_cast("int")
+    return F.rint(number).try_cast("int")

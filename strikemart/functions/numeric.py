@@ -37,6 +37,10 @@ def gex_size(exposure: Column) -> Column:
 
 
 def reaches(price: Column, factor: float, level: Column) -> Column:
-    """Whether `price >= factor * level` as decimals: 11.55 reaches 1.05 * 11, unlike in binary."""
-    threshold = level.try_cast(_EXACT) * F.lit(Decimal(str(factor)))
-    return F.coalesce(price.try_cast(_EXACT) >= threshold, price >= level * factor)
+    """Whether `price >= factor * level` as decimals: 3.15 reaches 1.05 * 3, unlike in binary.
+
+    Decimal arithmetic is slow, so it only settles the cases that doubles leave in doubt.
+    """
+    margin = price - level * factor
+    exactly = price.try_cast(_EXACT) >= level.try_cast(_EXACT) * F.lit(Decimal(str(factor)))
+    return F.coalesce(F.when(F.abs(margin) < F.abs(price) * PRICE_NOISE, exactly), margin >= 0)

@@ -9,25 +9,34 @@ SUFFIX_LENGTH = 15
 STRIKE_SCALE = 1000
 
 
-def _is_digits(text: Column) -> Column:
-    return text.rlike(r"\A[0-9]+\z")
+def symbol_suffix(symbol: Column, ticker: Column) -> Column:
+    """All of a symbol but its root; null unless the root is as long as the ticker.
 
-
-def symbol_fields(symbol: Column, ticker: Column) -> dict[str, Column]:
-    """`expiry`, `option_type` and `strike` of a symbol, each null if its own part is invalid.
-
-    All three are null unless the root is as long as the ticker. That leaves out adjusted
-    contracts, whose deliverable is no longer 100 shares.
+    That leaves out adjusted contracts, whose deliverable is no longer 100 shares.
     """
     standard = F.length(symbol) == F.length(ticker) + SUFFIX_LENGTH
-    yymmdd = F.substring(symbol, -15, 6)
-    side = F.substring(symbol, -9, 1)
-    thousandths = F.substring(symbol, -8, 8)
-    year = F.concat(F.lit("20"), yymmdd.substr(1, 2))
-    expiry = F.concat_ws("-", year, yymmdd.substr(3, 2), yymmdd.substr(5, 2)).try_cast("date")
-    strike = thousandths.try_cast("int") / STRIKE_SCALE
+    return F.when(standard, symbol.substr(-SUFFIX_LENGTH, SUFFIX_LENGTH))
+
+
+def _number(text: Column) -> Column:
+    return F.when(text.rlike(r"\A[0-9]+\z"), text.cast("int"))
+
+
+def suffix_fields(suffix: Column) -> dict[str, Column]:
+    """The number `yymmdd`, `option_type` and `strike`, each null if its own part is invalid."""
+    side = suffix.substr(7, 1)
     return {
-        "expiry": F.when(standard & _is_digits(yymmdd), expiry),
-        "option_type": F.when(standard, first_match({"call": side == "C", "put": side == "P"})),
-        "strike": F.when(standard & _is_digits(thousandths), strike),
+        "yymmdd": _number(suffix.substr(1, 6)),
+        "option_type": first_match({"call": side == "C", "put": side == "P"}),
+        "strike": _number(suffix.substr(8, 8)) / STRIKE_SCALE,
     }
+
+
+def expiry_date(yymmdd: str) -> Column:
+    """The date in the years 20YY that the named number stands for, or null if there is none.
+
+    Arithmetic is several times faster than a date parser, which throws on every bad symbol.
+    """
+    month, day = f"{yymmdd} div 100 % 100", f"{yymmdd} % 100"
+    date = f"date_add(make_date(2000 + {yymmdd} div 10000, {month}, 1), {day} - 1)"
+    return F.expr(f"if({month} BETWEEN 1 AND 12, if(day({date}) = {day}, {date}, NULL), NULL)")

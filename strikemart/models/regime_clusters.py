@@ -8,6 +8,7 @@ regimes, and with no random start every run finds the same ones.
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -16,6 +17,8 @@ from strikemart.sources.scratch import materialize
 
 AXES = ["adx14", "atr_percentile_60d"]
 
+_HISTOGRAM_PASSES = 50
+
 Point = tuple[float, float]
 
 
@@ -27,13 +30,35 @@ def _nearest(centres: Sequence[Point]) -> tuple[Column, Column]:
     return (F.array_position(distances, least) - 1).cast("int"), least
 
 
-def _summarise(points: DataFrame, group: Column, distance: Column) -> list[Row]:
-    """Each group's mean and its farthest point. Sums are in whole hundredths, and so exact."""
+def _mean() -> Column:
+    """Aggregate to the mean point. The sums are in whole hundredths, and so exact."""
     sums = [F.sum(F.rint(F.col(axis) * 100).cast("bigint")) for axis in AXES]
-    mean = F.array(*[total / F.count("*") / 100 for total in sums])
-    farthest = F.max(F.struct(distance.alias("distance"), *AXES))
-    groups = points.groupBy(group.alias("group"))
-    return groups.agg(mean.alias("mean"), farthest.alias("farthest")).collect()
+    return F.array(*[total / F.count("*") / 100 for total in sums]).alias("mean")
+
+
+def _summarise(points: DataFrame, centres: Sequence[Point]) -> list[Row]:
+    """For each centre that is nearest to some point: the mean of those, and the farthest one."""
+    group, distance = _nearest(centres)
+    farthest = F.max(F.struct(distance.alias("distance"), *AXES)).alias("farthest")
+    return points.groupBy(group.alias("group")).agg(_mean(), farthest).collect()
+
+
+def _starting_centres(points: DataFrame, k: int) -> list[Point]:
+    """Move the regimes' means on a histogram of the points, which saves most full passes.
+
+    Both axes run from 0 to 100, so the histogram has some ten thousand cells at any scale.
+    """
+    grid = points.groupBy("regime", *map(F.floor, AXES)).agg(_mean(), F.count("*").alias("size"))
+    cells = sorted(grid.select("regime", "mean", "size").collect())
+    if not cells:
+        return []
+    regimes, means, sizes = map(np.array, zip(*cells))
+    groups = np.unique(regimes, return_inverse=True)[1] % k
+    for _ in range(_HISTOGRAM_PASSES):
+        members = [groups == group for group in np.unique(groups)]
+        centres = np.array([np.average(means[m], axis=0, weights=sizes[m]) for m in members])
+        groups = ((means[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+    return sorted(map(tuple, centres.tolist()))
 
 
 def fit_centres(points: DataFrame, k: int = 4, tolerance: float = 0.25) -> list[Point]:
@@ -41,10 +66,9 @@ def fit_centres(points: DataFrame, k: int = 4, tolerance: float = 0.25) -> list[
 
     There are fewer only if there are fewer distinct points. Each pass is one aggregation.
     """
-    regimes = _summarise(points, F.col("regime"), F.lit(0.0))
-    centres = sorted({tuple(regime.mean) for regime in regimes})[:k]
+    centres = _starting_centres(points, k)
     while centres:
-        clusters = _summarise(points, *_nearest(centres))
+        clusters = _summarise(points, centres)
         means = {tuple(cluster.mean) for cluster in clusters}
         distance, *outlier = max(cluster.farthest for cluster in clusters)
         if len(clusters) < k and distance > 0:

@@ -8,14 +8,21 @@ from pyspark.sql import functions as F
 
 from strikemart.functions.aggregates import first_by
 from strikemart.functions.labels import first_match
-from strikemart.functions.symbols import symbol_fields
+from strikemart.functions.symbols import expiry_date, suffix_fields, symbol_suffix
 from strikemart.operators.ranking import first_per_key
 from strikemart.schemas import CONTRACT, CONTRACT_DAY
 
 
 def occ_decode(quotes: DataFrame) -> DataFrame:
     """Add `expiry`, `option_type` and `strike`. Rows with a bad symbol stay, with nulls."""
-    return quotes.withColumns(symbol_fields(F.col("option_symbol"), F.col("ticker")))
+    undecoded = quotes.drop("expiry", "option_type", "strike")
+    return (
+        undecoded.withColumn("suffix", symbol_suffix(F.col("option_symbol"), F.col("ticker")))
+        .withColumns(suffix_fields(F.col("suffix")))
+        .withColumn("yymmdd", expiry_date("yymmdd"))
+        .withColumnRenamed("yymmdd", "expiry")
+        .drop("suffix")
+    )
 
 
 def daily_chain(quotes: DataFrame) -> DataFrame:

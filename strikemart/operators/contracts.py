@@ -48,6 +48,11 @@ def gex_contribution(contracts: DataFrame) -> DataFrame:
     return contracts.withColumn("gex_contribution", dollars * dealer_side() + 0.0)
 
 
+def held_expiries(positions: DataFrame) -> DataFrame:
+    """Each ticker and `expiry` of which warrants are held."""
+    return positions.select("ticker", F.col("warrant_expiry").alias("expiry")).distinct()
+
+
 def series_classify(
     contracts: DataFrame, positions: DataFrame | None = None, leap_days: int = 365
 ) -> DataFrame:
@@ -55,8 +60,8 @@ def series_classify(
     if positions is None:
         marked = contracts.withColumn("_held", F.lit(False))
     else:
-        held = positions.select("ticker", F.col("warrant_expiry").alias("expiry")).distinct()
-        marked = contracts.join(held.withColumn("_held", F.lit(True)), ["ticker", "expiry"], "left")
+        held = held_expiries(positions).withColumn("_held", F.lit(True))
+        marked = contracts.join(held, ["ticker", "expiry"], "left")
     rules = {"WARRANT": F.col("_held"), "LEAP": F.col("dte") > leap_days}
     return marked.withColumn("series_type", first_match(rules, "MONTHLY")).drop("_held")
 

@@ -2,11 +2,17 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StructField
+from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField
 
 from strikemart import schemas
 from strikemart.functions.dates import hours_between, utc_hour
-from strikemart.functions.json_text import parse_count, parse_number, parse_object
+from strikemart.functions.json_text import (
+    as_count,
+    finite,
+    parse_fields,
+    parse_number,
+    parse_object,
+)
 
 PROVENANCE = ["pull_date", "ticker", "provider", "pull_ts_utc"]
 # Quote columns that the vendor calls by another name.
@@ -23,21 +29,21 @@ _ENTRY_FIELDS = [
     for field in schemas.QUOTES
     if field.name not in (*PROVENANCE, "underlying_close", "vendor_timestamp")
 ]
-# Leaves are declared as text, because the vendor also sends words where numbers belong.
-_ENTRY = ", ".join(f"`{VENDOR_NAMES.get(f.name, f.name)}`: string" for f in _ENTRY_FIELDS)
-PAYLOAD_TYPE = (
-    f"struct<timestamp: string, data: struct<close: string, options: array<struct<{_ENTRY}>>>>"
+# Entries stay JSON text until they are rows, so that a bad one cannot spoil its document.
+PAYLOAD_TYPE = "struct<timestamp: string, data: struct<close: string, options: array<string>>>"
+ENTRY_TYPE = ", ".join(
+    f"{VENDOR_NAMES.get(f.name, f.name)} {'string' if f.dataType == StringType() else 'double'}"
+    for f in _ENTRY_FIELDS
 )
-_SYMBOLS_TYPE = "struct<data: struct<options: array<struct<option: string>>>>"
 
 
 def _entry_column(field: StructField) -> Column:
-    text = F.col("entry")[VENDOR_NAMES.get(field.name, field.name)]
+    value = F.col(f"entry.{VENDOR_NAMES.get(field.name, field.name)}")
     if field.dataType == IntegerType():
-        return parse_count(text).alias(field.name)
+        return as_count(value).alias(field.name)
     if field.dataType == DoubleType():
-        return parse_number(text).alias(field.name)
-    return text.alias(field.name)
+        return finite(value).alias(field.name)
+    return value.alias(field.name)
 
 
 def read_entries(documents: DataFrame) -> DataFrame:
@@ -58,8 +64,12 @@ def read_entries(documents: DataFrame) -> DataFrame:
         F.col("body.timestamp").alias("vendor_timestamp"),
         "body.data.options",
     )
-    entries = header.select("*", F.posexplode_outer("options").alias("entry_no", "entry"))
-    return entries.select("*", *map(_entry_column, _ENTRY_FIELDS)).drop("options", "entry")
+    return (
+        header.select("*", F.posexplode_outer("options").alias("entry_no", "entry"))
+        .withColumn("entry", parse_fields(F.col("entry"), ENTRY_TYPE))
+        .select("*", *map(_entry_column, _ENTRY_FIELDS))
+        .drop("options", "entry")
+    )
 
 
 def quote_rows(entries: DataFrame) -> DataFrame:
@@ -83,8 +93,9 @@ def document_counts(documents: DataFrame) -> DataFrame:
 
     Both are null for an unreadable document.
     """
-    body = parse_object(F.col("payload"), _SYMBOLS_TYPE)
-    listed = documents.withColumn("listed", F.array_compact(body["data"]["options"]["option"]))
+    entries = parse_object(F.col("payload"), PAYLOAD_TYPE)["data"]["options"]
+    symbols = F.transform(entries, lambda entry: parse_fields(entry, "option string")["option"])
+    listed = documents.withColumn("listed", F.array_compact(symbols))
     readable = F.col("listed").isNotNull()
     counts = {
         "has_payload": F.col("payload").isNotNull(),

@@ -14,15 +14,21 @@ HOT_GROUP_SETTING = "spark.strikemart.hotGroupRows"
 HOT_GROUP_ROWS = 500_000
 FAN_OUT_SALTS = 32
 
+_STORED_ROW_BYTES = 24
 _BRACKET_ACCURACY = 10_000
 _BRACKET = [0.5 - 3 / _BRACKET_ACCURACY, 0.5 + 3 / _BRACKET_ACCURACY]
 
 
 def has_hot_group(rows: DataFrame, group: Sequence[str]) -> bool:
-    """Whether some group has more rows than one task should sort. Reads only the key columns."""
+    """Whether some group of a stored table has more rows than one task should sort.
+
+    This reads only the key columns, and nothing if one task could take the whole table.
+    """
     limit = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(HOT_GROUP_ROWS)))
-    largest = rows.groupBy(*group).count().agg(F.max("count")).first()[0]
-    return (largest or 0) > limit
+    if rows._jdf.queryExecution().analyzed().stats().sizeInBytes() < limit * _STORED_ROW_BYTES:
+        return False
+    largest = rows.groupBy(*group).count().orderBy(F.desc("count")).first()
+    return largest is not None and largest["count"] > limit
 
 
 def with_running_sums(

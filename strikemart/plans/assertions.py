@@ -1,12 +1,12 @@
 """The assertions that guard each mart after a build.
 
-Each becomes a one-row count, and all counts run as one Spark query. So every assertion is
+The violations of all of them are counted by one Spark aggregation. So every assertion is
 evaluated and reported, whichever others fail, and even on empty tables.
 """
 
-from collections.abc import Mapping
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,32 +46,34 @@ ACCEPTED_LABELS = {
 }
 
 
-def _counts(rows: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
-    results = [
-        F.struct(F.lit(name).alias("test_name"), failures.alias("failures"))
-        for name, failures in aggregates.items()
-    ]
-    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
+class Assertion(NamedTuple):
+    """Some tests, and their violations as rows of `test_name` and `failures`."""
 
+    tests: list[str]
+    violations: DataFrame
 
-def count_rows(name: str, violations: DataFrame) -> DataFrame:
-    """An assertion that fails once for each row of a check's result."""
-    return _counts(violations, {name: F.count("*")})
 
+def count_rows(name: str, violations: DataFrame, weight: str | None = None) -> Assertion:
+    """Fail once for each row of a check's result, or as often as its column `weight` says."""
+    failures = F.col(weight) if weight else F.lit(1)
+    named = violations.select(F.lit(name).alias("test_name"), failures.alias("failures"))
+    return Assertion([name], named)
 
-def sum_row_counts(name: str, violations: DataFrame) -> DataFrame:
-    """An assertion over a check that has already counted its offending rows in `row_count`."""
-    return _counts(violations, {name: F.coalesce(F.sum("row_count"), F.lit(0))})
 
+def count_where(rows: DataFrame, **conditions: Column) -> Assertion:
+    """Row-level tests, named by keyword, that share one scan of `rows`."""
+    failed = F.array_compact(F.array(*[F.when(fails, name) for name, fails in conditions.items()]))
+    failing = rows.where(reduce(or_, conditions.values()))
+    named = failing.select(F.explode(failed).alias("test_name"), F.lit(1).alias("failures"))
+    return Assertion(list(conditions), named)
 
-def count_where(rows: DataFrame, **conditions: Column) -> DataFrame:
-    """Row-level assertions, named by keyword, that share one scan of `rows`."""
-    return _counts(rows, {name: F.count_if(failed) for name, failed in conditions.items()})
 
-
-def tally(*counts: DataFrame) -> DataFrame:
+def tally(*assertions: Assertion) -> DataFrame:
     """One row per test, with the failures of all assertions of that name, and its status."""
-    united = reduce(DataFrame.unionByName, counts)
+    names = sorted({name for assertion in assertions for name in assertion.tests})
+    one_row = assertions[0].violations.sparkSession.range(1, numPartitions=1)
+    zeros = one_row.select(F.explode(F.lit(names)).alias("test_name"), F.lit(0).alias("failures"))
+    united = reduce(DataFrame.union, [assertion.violations for assertion in assertions], zeros)
     results = united.groupBy("test_name").agg(F.sum("failures").alias("failures"))
     return results.withColumn("status", first_match({"pass": F.col("failures") == 0}, "fail"))
 
@@ -121,8 +123,8 @@ def assert_options_mart(layers: OptionLayers, calendar: DataFrame, inputs: Input
         count_rows("greek_null_rate", quality.check_null_rate(facts)),
         count_rows("gex_reasonable", quality.check_zscore(layers.snapshot)),
         count_rows("iv_date_in_calendar", check_relationship(iv, "pull_date", calendar, "date_key")),
-        sum_row_counts("spot_range", odd_spots),
-        sum_row_counts("event_type_accepted", odd_events),
+        count_rows("spot_range", odd_spots, weight="row_count"),
+        count_rows("event_type_accepted", odd_events, weight="row_count"),
     )
 
 

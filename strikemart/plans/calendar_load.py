@@ -9,6 +9,7 @@ from strikemart.operators.calendar import date_spine, trading_calendar
 from strikemart.operators.quality import check_accepted_values, check_not_null, check_unique
 from strikemart.plans.assertions import count_rows, tally
 from strikemart.plans.run import Run, start_run
+from strikemart.session import together
 from strikemart.sources import catalog
 
 log = logging.getLogger(__name__)
@@ -36,7 +37,10 @@ def publish_calendar(run: Run) -> DataFrame:
             log.warning("%d unknown event types: see %s", unknown, catalog.UNKNOWN_EVENT_TYPES.name)
         if found:
             raise ValueError(f"the calendar lists are faulty: {found}")
-        run.table(catalog.HOLIDAYS).publish(holidays)
-        run.table(catalog.EVENTS).publish(events)
-        run.table(catalog.UNKNOWN_EVENT_TYPES).publish(unknown_types)
+        together(
+            run.spark,
+            lambda: run.table(catalog.HOLIDAYS).publish(holidays),
+            lambda: run.table(catalog.EVENTS).publish(events),
+            lambda: run.table(catalog.UNKNOWN_EVENT_TYPES).publish(unknown_types),
+        )
     return run.publish(catalog.CALENDAR, trading_calendar(date_spine(run.spark), holidays, events))

@@ -15,16 +15,19 @@ from strikemart.plans.layers import OptionLayers
 from strikemart.plans.run import Run, start_run, utc_now
 from strikemart.schemas import CONTRACT_DAY
 from strikemart.sources import catalog
+from strikemart.sources.chain_table import ChainTable
 from strikemart.sources.inputs import Inputs
 from strikemart.sources.scratch import cached, materialize
 from strikemart.sources.tables import Table
 
 
-def open_chain(inputs: Inputs, target: str) -> Table:
+def open_chain(inputs: Inputs, target: str) -> ChainTable:
     """The chain table. A new one starts from the pulls in `option_quotes`, if there are any."""
-    table = Table.open(inputs.spark, target, catalog.CHAIN)
+    table = ChainTable.open(inputs.spark, target, catalog.CHAIN)
     if inputs.has("option_quotes"):
-        table.seed(lambda: OptionLayers.from_quotes(inputs.quotes).chain)
+        table.initialize(
+            lambda: table.insert_missing(OptionLayers.from_quotes(inputs.quotes).chain)
+        )
     return table
 
 
@@ -48,10 +51,10 @@ def load_chain(spark: SparkSession, source: str, target: str) -> DataFrame:
     Returns the whole chain. Loading the same documents again changes nothing.
     """
     with start_run(spark, "load_chain", source, target) as run:
-        return update_chain(run)
+        return update_chain(run).read().drop("doc_id")
 
 
-def update_chain(run: Run) -> DataFrame:
+def update_chain(run: Run) -> ChainTable:
     """The step of `load_chain`."""
     with run.step(catalog.CHAIN.name) as step:
         table = open_chain(run.inputs, run.target)
@@ -60,7 +63,7 @@ def update_chain(run: Run) -> DataFrame:
             winners = materialize(chain.occ_decode(chain.newest_entries(on_time)))
         table.replace(winners, winners.select(*CONTRACT_DAY))
         step.rows_ingested = winners.count()
-        return table.read().drop("doc_id")
+        return table
 
 
 def backfill_chain(spark: SparkSession, source: str, target: str) -> DataFrame:

@@ -5,9 +5,11 @@ keeps every layer as a stored table. A query keeps none, or only those that it r
 """
 
 from collections.abc import Callable
-from functools import cached_property
+from datetime import date
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from strikemart.operators import (
     chain,
@@ -24,16 +26,32 @@ from strikemart.operators import (
 )
 from strikemart.operators.skew import has_hot_group
 from strikemart.schemas import TICKER_DAY
+from strikemart.session import together
 from strikemart.sources import catalog
 from strikemart.sources.scratch import materialize
 from strikemart.sources.tables import TableSpec
 
 Keep = Callable[[TableSpec, DataFrame], DataFrame]
 
+# The layers computed from contracts, in which new quotes never change an earlier day.
+DAY_BY_DAY = (
+    catalog.CONTRACT_FACTS,
+    catalog.STRIKE_GEX,
+    catalog.DAILY_SNAPSHOT,
+    catalog.ATM_IV,
+    catalog.FLOW_PRESSURE,
+    catalog.FLOW_SUMMARY,
+)
+_UNUSED_BY_SUMMARIES = ["bid", "ask", "rho", "provider", "vendor_timestamp"]
+
 
 def sharing(*shared: TableSpec) -> Keep:
     """Compute the given layers once, on scratch storage, and leave the others lazy."""
-    return lambda spec, rows: materialize(rows) if spec in shared else rows
+
+    def keep(spec: TableSpec, rows: DataFrame) -> DataFrame:
+        return materialize(rows.drop(*_UNUSED_BY_SUMMARIES)) if spec in shared else rows
+
+    return keep
 
 
 LAZY = sharing()
@@ -48,14 +66,30 @@ def by_ticker_day(rows: DataFrame, split: bool) -> DataFrame:
     return rows if split else rows.repartition(*TICKER_DAY)
 
 
+def _from_day(rows: DataFrame, since: date | None) -> DataFrame:
+    return rows if since is None else rows.where(F.col("pull_date") >= since)
+
+
 class OptionLayers:
-    """The options mart over a daily chain. `split` says that some ticker-day is a hot group."""
+    """The options mart over a daily chain.
+
+    `split` says that some ticker-day is a hot group. With `since`, the `DAY_BY_DAY` layers are
+    only computed from that day on, and `keep` must return them joined up with their past.
+    """
 
-    def __init__(self, daily: DataFrame, holdings: DataFrame | None, split: bool, keep: Keep = LAZY):
+    def __init__(
+        self,
+        daily: DataFrame,
+        holdings: DataFrame | None,
+        split: bool,
+        keep: Keep = LAZY,
+        since: date | None = None,
+    ):
         self.chain = daily
         self.positions = holdings
         self.split = split
         self._keep = keep
+        self._since = since
 
     @classmethod
     def from_quotes(
@@ -67,28 +101,36 @@ class OptionLayers:
 
     @classmethod
     def from_chain(
-        cls, daily: DataFrame, holdings: DataFrame | None = None, keep: Keep = LAZY
+        cls, daily: DataFrame, holdings: DataFrame, keep: Keep, since: date | None = None
     ) -> "OptionLayers":
         """The mart over a stored chain. This measures the largest ticker-day."""
-        return cls(daily, holdings, has_hot_group(daily, TICKER_DAY), keep)
+        split = has_hot_group(_from_day(daily, since), TICKER_DAY)
+        return cls(daily, holdings, split, keep, since)
+
+    def build(self, *names: str) -> None:
+        """Ask for layers side by side. They must have no unbuilt layer in common below them."""
+        together(self.chain.sparkSession, *[partial(getattr, self, name) for name in names])
+
+    def _clustered_facts(self) -> DataFrame:
+        return by_ticker_day(_from_day(self.facts, self._since), self.split)
 
     @cached_property
     def facts(self) -> DataFrame:
-        rows = contracts.contract_facts(self.chain, self.positions)
+        rows = contracts.contract_facts(_from_day(self.chain, self._since), self.positions)
         return self._keep(catalog.CONTRACT_FACTS, rows)
 
     @cached_property
     def strike_gex(self) -> DataFrame:
-        rows = exposure.strike_gex(by_ticker_day(self.facts, self.split), self.split)
+        rows = exposure.strike_gex(self._clustered_facts(), self.split)
         return self._keep(catalog.STRIKE_GEX, rows)
 
     @cached_property
     def max_pain(self) -> DataFrame:
-        return max_pain.max_pain_by_expiry(by_ticker_day(self.facts, self.split), self.split)
+        return max_pain.max_pain_by_expiry(self._clustered_facts(), self.split)
 
     @cached_property
     def snapshot(self) -> DataFrame:
-        rows = snapshot.daily_snapshot(by_ticker_day(self.facts, self.split), self.split)
+        rows = snapshot.daily_snapshot(self._clustered_facts(), self.split)
         return self._keep(catalog.DAILY_SNAPSHOT, rows)
 
     @cached_property
@@ -99,18 +141,24 @@ class OptionLayers:
     def alerts(self) -> DataFrame:
         return self._keep(catalog.GEX_FLIP_ALERT, trend.gex_flip_alert(self.trend))
 
+    @cached_property
+    def atm_iv(self) -> DataFrame:
+        return self._keep(catalog.ATM_IV, volatility.atm_iv(_from_day(self.facts, self._since)))
+
     @cached_property
     def iv_percentile(self) -> DataFrame:
-        rows = volatility.iv_percentile(volatility.atm_iv(self.facts))
-        return self._keep(catalog.IV_PERCENTILE, rows)
+        return self._keep(catalog.IV_PERCENTILE, volatility.iv_percentile(self.atm_iv))
 
     @cached_property
     def flow(self) -> DataFrame:
-        return self._keep(catalog.FLOW_PRESSURE, flow.flow_pressure(self.facts))
+        if self._since is None:
+            return self._keep(catalog.FLOW_PRESSURE, flow.flow_pressure(self.facts))
+        return self._keep(catalog.FLOW_PRESSURE, flow.flow_pressure_since(self.facts, self._since))
 
     @cached_property
     def flow_summary(self) -> DataFrame:
-        return self._keep(catalog.FLOW_SUMMARY, flow.flow_summary(self.flow))
+        rows = flow.flow_summary(_from_day(self.flow, self._since))
+        return self._keep(catalog.FLOW_SUMMARY, rows)
 
     @cached_property
     def monitor(self) -> DataFrame:
@@ -121,10 +169,13 @@ class OptionLayers:
     def mtm(self) -> DataFrame:
         return self._keep(catalog.POSITION_MTM, positions.position_mtm(self.facts, self.positions))
 
+    @cached_property
+    def values(self) -> DataFrame:
+        return positions.position_values(self.snapshot, self.positions)
+
     @cached_property
     def lifecycle(self) -> DataFrame:
-        values = positions.position_values(self.snapshot, self.positions)
-        return self._keep(catalog.POSITION_LIFECYCLE, positions.position_lifecycle(values))
+        return self._keep(catalog.POSITION_LIFECYCLE, positions.position_lifecycle(self.values))
 
     @cached_property
     def dashboard(self) -> DataFrame:
@@ -136,7 +187,7 @@ class OptionLayers:
             days,
             self.trend,
             self.alerts,
-            self.monitor,
+            self.values,
             self.mtm,
             self.iv_percentile,
             self.flow_summary,

@@ -21,8 +21,10 @@ def refresh_snapshot(spark: SparkSession, source: str, target: str) -> DataFrame
     are read and rewritten. Returns the figures of each touched ticker-day, before and after.
     """
     with start_run(spark, "refresh_snapshot", source, target) as run:
-        chain = open_chain(run.inputs, run.target)
-        _publish_once(run, chain)
+        chain, positions = open_chain(run.inputs, run.target), run.inputs.positions
+        run.table(catalog.DAILY_SNAPSHOT).initialize(
+            lambda: OptionLayers.from_chain(chain.read(), positions, run.publish).snapshot
+        )
         with run.step(catalog.CHAIN.name):
             touched = _merge_documents(run, chain)
 
@@ -37,7 +39,7 @@ def refresh_snapshot(spark: SparkSession, source: str, target: str) -> DataFrame
 
         before = _figures(stored(catalog.CONTRACT_FACTS), stored(catalog.DAILY_SNAPSHOT), "old")
         before = materialize(before)
-        layers = OptionLayers.from_chain(stored(catalog.CHAIN), run.inputs.positions, restate)
+        layers = OptionLayers.from_chain(stored(catalog.CHAIN), positions, restate)
         after = _figures(layers.facts, layers.snapshot, "new")
 
     paired = [f"{age}_{name}" for name in ["facts", *FIGURES] for age in ("old", "new")]
@@ -49,16 +51,6 @@ def refresh_snapshot(spark: SparkSession, source: str, target: str) -> DataFrame
     )
 
 
-def _publish_once(run: Run, chain: Table) -> None:
-    def publish_facts(spec: TableSpec, rows: DataFrame) -> DataFrame:
-        return run.publish(spec, rows) if spec is catalog.CONTRACT_FACTS else rows
-
-    def whole_snapshot() -> DataFrame:
-        return OptionLayers.from_chain(chain.read(), run.inputs.positions, publish_facts).snapshot
-
-    run.table(catalog.DAILY_SNAPSHOT).seed(whole_snapshot)
-
-
 def _merge_documents(run: Run, chain: Table) -> DataFrame:
     """Merge the documents, and return the ticker-days on which one of them supplies a quote.
 

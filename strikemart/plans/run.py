@@ -55,6 +55,7 @@ class Run:
         self.target = str(target)
         self.triggered_by = spark.conf.get(TRIGGER_SETTING, "manual")
         self.records: list[StepRecord] = []
+        self._first_error: BaseException | None = None
 
     def table(self, spec: TableSpec) -> Table:
         """A table in the target folder, created if it is absent."""
@@ -62,7 +63,9 @@ class Run:
 
     @contextmanager
     def step(self, target_table: str, **parameters: object) -> Iterator[StepRecord]:
-        """Time the block and record its outcome. An error is recorded and raised again."""
+        """Time the block and record its outcome. After an error, no further step starts."""
+        if self._first_error:
+            raise self._first_error
         config = {"source": self.inputs.folder.path, "target": self.target, **parameters}
         started_at = utc_now()
         record = StepRecord(
@@ -71,7 +74,7 @@ class Run:
             target_table=target_table,
             run_date=started_at.date(),
             started_at=started_at,
-            config_json=json.dumps(config),
+            config_json=json.dumps(config, default=str),
             triggered_by=self.triggered_by,
         )
         self.records.append(record)
@@ -79,6 +82,7 @@ class Run:
             yield record
             record.run_status = "SUCCESS"
         except BaseException as error:
+            self._first_error = self._first_error or error
             record.run_status, record.error_message = "FAILED", f"{type(error).__name__}: {error}"
             raise
         finally:
@@ -87,11 +91,11 @@ class Run:
             record.run_duration_sec = round(seconds)
             log.info("%s: %s %s in %.1f s", self.job, target_table, record.run_status, seconds)
 
-    def publish(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
-        """Rebuild a table as a step of its own, and return it as read back."""
-        with self.step(spec.name):
+    def publish(self, spec: TableSpec, rows: DataFrame, since: date | None = None) -> DataFrame:
+        """`Table.publish` as a step of its own. Returns the whole table as read back."""
+        with self.step(spec.name, since=since):
             table = self.table(spec)
-            table.publish(rows)
+            table.publish(rows, since)
             return table.read()
 
     def store_records(self) -> None:

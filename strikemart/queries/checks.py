@@ -22,6 +22,7 @@ from strikemart.queries.common import (
     recent_facts,
     trading_days,
 )
+from strikemart.session import together
 from strikemart.sources import catalog
 from strikemart.sources.inputs import Inputs
 from strikemart.sources.scratch import materialize, scratch_folder
@@ -128,7 +129,10 @@ def reconcile(spark: SparkSession, folder: str) -> DataFrame:
 
 def _options_under_test(spark: SparkSession, folder: str) -> OptionLayers:
     shared = sharing(catalog.CONTRACT_FACTS, catalog.DAILY_SNAPSHOT, catalog.IV_PERCENTILE)
-    return held_layers(spark, folder, shared)
+    layers = held_layers(spark, folder, shared)
+    layers.build("facts")
+    layers.build("snapshot", "iv_percentile")
+    return layers
 
 
 def _bars_under_test(spark: SparkSession, folder: str) -> BarLayers:
@@ -154,14 +158,13 @@ def quality_scorecard(spark: SparkSession, folder: str, as_of: datetime = CHECK_
     """Each mart's violations and status in eight classes of control."""
     with start_run(spark, "scorecard", folder, scratch_folder(spark, "mart")) as run:
         inputs, calendar = run.inputs, trading_days(spark, folder)
-        options, bars = _options_under_test(spark, folder), _bars_under_test(spark, folder)
-        rows = scorecard(
-            materialize(assert_options_mart(options, calendar, inputs)),
-            materialize(assert_bar_mart(bars, calendar, inputs)),
-            inputs.quotes,
-            options.snapshot,
-            bars.bars,
-            inputs,
-            as_of,
+        options, bars = together(
+            spark, lambda: _options_under_test(spark, folder), lambda: _bars_under_test(spark, folder)
         )
+        tests = together(
+            spark,
+            lambda: materialize(assert_options_mart(options, calendar, inputs)),
+            lambda: materialize(assert_bar_mart(bars, calendar, inputs)),
+        )
+        rows = scorecard(*tests, inputs.quotes, options.snapshot, bars.bars, inputs, as_of)
         return publish_scorecard(run, rows, as_of)

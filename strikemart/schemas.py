@@ -93,6 +93,7 @@ SCORECARD = declare("mart string, control_class string, violations bigint, statu
 
 CHAIN = declare("expiry date, option_type string, strike double", after=QUOTES)
 STORED_CHAIN = declare("doc_id bigint", after=CHAIN)
+HELD_EXPIRIES = declare("ticker string, expiry date")
 CONTRACT_FACTS = declare("""
     pull_date date, ticker string, expiry date, strike double, option_type string,
     option_symbol string, bid double, ask double, mid_price double, last_trade_price double,
@@ -124,6 +125,10 @@ GEX_FLIP_ALERT = declare("""
     gex_regime string, prev_gex_regime string, net_gex_delta_1d double,
     max_pain_distance_pct double, alert_type string
 """)
+ATM_IV = declare("""
+    pull_date date, ticker string, expiry_bucket string, option_symbol string, dte int,
+    spot double, iv_atm double, atm_strike double
+""")
 IV_PERCENTILE = declare("""
     pull_date date, ticker string, expiry_bucket string, spot double, iv_atm double,
     atm_strike double, history_days bigint, iv_percentile_252d double, iv_avg_trailing double,

@@ -1,19 +1,26 @@
 """Session set-up. No result depends on these settings; any session will do."""
 
-from collections.abc import Iterator, Mapping
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Recording a Python call site for every expression doubles the time to build a wide plan.
+    # Recording a Python call site for every expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One mart build generates several times the 100 classes that are cached by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_setting_users: Counter = Counter()
+_setting_lock = threading.Lock()
+
 
 def get_session(master: str | None = None, settings: Mapping | None = None) -> SparkSession:
     """The active session, or a new one. Without `master`, that given to spark-submit applies."""
@@ -27,12 +34,31 @@ def get_session(master: str | None = None, settings: Mapping | None = None) -> S
 
 @contextmanager
 def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Apply a tuning setting inside the block, unless the session has chosen its own value."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, value)
+    """Apply a tuning setting inside the block, unless the session has chosen its own value.
+
+    Blocks may overlap in several threads; the last one to end takes the setting back.
+    """
+    with _setting_lock:
+        ours = _setting_users[spark, key] > 0 or spark.conf.get(key, None) is None
+        if ours:
+            _setting_users[spark, key] += 1
+            spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.unset(key)
+        if ours:
+            with _setting_lock:
+                _setting_users[spark, key] -= 1
+                if not _setting_users[spark, key]:
+                    del _setting_users[spark, key]
+                    spark.conf.unset(key)
+
+
+def together(spark: SparkSession, *tasks: Callable[[], object]) -> list:
+    """Submit independent Spark work side by side, so that one job's tail idles no executor.
+
+    Returns the results in order once all tasks have ended, or raises the error of a failed one.
+    """
+    with ThreadPoolExecutor(len(tasks)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+    return [future.result() for future in futures]

@@ -29,6 +29,7 @@ SCORECARD = TableSpec("quality_scorecard", schemas.SCORECARD, ["mart", "control_
 QUOTES = TableSpec("option_quotes", schemas.QUOTES, (), PULL_MONTH, required=_PROVENANCE)
 CHAIN = TableSpec("chain", schemas.STORED_CHAIN, CONTRACT_DAY, PULL_DAY, required=_PROVENANCE)
 REJECTED_DOCUMENTS = TableSpec("rejected_documents", schemas.DOCUMENTS, ["doc_id"], PULL_MONTH)
+HELD_EXPIRIES = TableSpec("held_expiries", schemas.HELD_EXPIRIES, ["ticker", "expiry"])
 CONTRACT_FACTS = TableSpec("contract_facts", schemas.CONTRACT_FACTS, CONTRACT_DAY, PULL_DAY)
 STRIKE_GEX = TableSpec(
     "strike_gex", schemas.STRIKE_GEX, [*TICKER_DAY, "strike", "expiry"], PULL_MONTH
@@ -36,6 +37,7 @@ STRIKE_GEX = TableSpec(
 DAILY_SNAPSHOT = TableSpec("daily_snapshot", schemas.DAILY_SNAPSHOT, TICKER_DAY, PULL_DAY)
 GEX_TREND = TableSpec("gex_trend", schemas.GEX_TREND, TICKER_DAY, PULL_MONTH)
 GEX_FLIP_ALERT = TableSpec("gex_flip_alert", schemas.GEX_FLIP_ALERT, TICKER_DAY, PULL_MONTH)
+ATM_IV = TableSpec("atm_iv", schemas.ATM_IV, [*TICKER_DAY, "expiry_bucket"], PULL_MONTH)
 IV_PERCENTILE = TableSpec(
     "iv_percentile", schemas.IV_PERCENTILE, [*TICKER_DAY, "expiry_bucket"], PULL_MONTH
 )

@@ -1,5 +1,7 @@
 """Small file operations on whichever Hadoop file system a path names."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -24,12 +26,12 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def data_names(self) -> list[str]:
+    def data_names(self) -> Iterator[str]:
         """Names in this folder, without the hidden ones that Spark's readers skip."""
-        if not self.exists():
-            return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
-        return [name for name in names if not name.startswith(("_", "."))]
+        for status in self._fs.listStatus(self._path) if self.exists() else ():
+            name = status.getPath().getName()
+            if not name.startswith(("_", ".")):
+                yield name
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)

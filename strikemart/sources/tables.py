@@ -7,6 +7,7 @@ import json
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,19 +70,18 @@ class Table:
         return table
 
     def is_empty(self) -> bool:
-        return not self.folder.data_names()
+        return not any(self.folder.data_names())
 
     def read(self) -> DataFrame:
         return self._scan([self.folder.path])
 
     def read_days(self, days: Collection[date]) -> DataFrame:
         """The rows of the partitions that hold `days`. No other partition is even listed."""
-        return self._read_folders(self._folders(days).__contains__)
+        return self._read_folders(self._folders(days).intersection(self.folder.data_names()))
 
     def read_since(self, day: date) -> DataFrame:
         """The rows of the partition that holds `day`, and of all later ones."""
-        first = self.spec.partitioning.folder(day)
-        return self._read_folders(lambda name: name >= first)
+        return self._read_folders(self._folders_since(day))
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The stored rows that can share a date with one of `rows`."""
@@ -104,9 +104,15 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         self._write(rows, "append")
 
-    def publish(self, rows: DataFrame) -> None:
-        """Rebuild the table in full. `rows` must not be read from the table itself."""
-        self._write(rows, "overwrite")
+    def publish(self, rows: DataFrame, since: date | None = None) -> None:
+        """Rebuild the whole table, or only its partitions from the one that holds `since` on.
+
+        `rows` must derive from other tables, so that the write can be repeated after a stop.
+        """
+        if since is None:
+            self._write(rows, "overwrite")
+        else:
+            self._overwrite_partitions(rows, self._folders_since(since))
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet. `rows` has one row per key."""
@@ -114,12 +120,12 @@ class Table:
             rows = missing_rows(rows, self.read_around(rows), self.spec.key)
         self.append(rows)
 
-    def seed(self, initial_rows: Callable[[], DataFrame]) -> None:
-        """Load the starting content once. After a stop, the next call adds what is missing."""
-        seeded = self.folder / "_SEEDED"
-        if not seeded.exists():
-            self.insert_missing(initial_rows())
-            seeded.write_text("")
+    def initialize(self, fill: Callable[[], object]) -> None:
+        """Call `fill` to load the starting content, unless an earlier call ran to its end."""
+        initialized = self.folder / "_INITIALIZED"
+        if not initialized.exists():
+            fill()
+            initialized.write_text("")
 
     def replace(self, rows: DataFrame, scope: DataFrame) -> None:
         """Swap the stored rows that match `scope` for `rows`, which must all lie inside it.
@@ -137,10 +143,15 @@ class Table:
 
         Overwriting Parquet is not atomic, and a stop half-way would lose the rows that were
         only carried over. So the new content is staged and noted first, and `open` repeats the
-        overwrite if it finds the note.
+        overwrite if it finds the note. A first write has nothing to lose, and is undone instead.
         """
         if days is not None and not days:
             return
+        if self.is_empty():
+            self.write_note("pending", {"staged": None, "folders": None})
+            self._write(change(no_rows(self.spark, self.spec.schema)), "append")
+            self.write_note("pending", None)
+            return
         stored = self.read() if days is None else self.read_days(days)
         staged = WorkFolder(self._root / "_staging", self.spec.name)
         try:
@@ -149,51 +160,64 @@ class Table:
             staged.discard()
             raise
         folders = None if days is None else sorted(self._folders(days))
-        self._note("pending").write_text(json.dumps({"staged": staged.name, "folders": folders}))
+        self.write_note("pending", {"staged": staged.name, "folders": folders})
         self._apply_pending()
         staged.discard()
 
+    def read_note(self, kind: str) -> Any:
+        """A small JSON value kept beside the table; None if it is absent or was never finished."""
+        note = self._note(kind)
+        return json.loads(note.read_text() or "null") if note.exists() else None
+
+    def write_note(self, kind: str, value: Any) -> None:
+        self._note(kind).write_text(json.dumps(value))
+
+    def _note(self, kind: str) -> Location:
+        return self._root / f"_tables/{self.spec.name}.{kind}.json"
+
     def _apply_pending(self) -> None:
-        note = self._note("pending")
-        text = note.read_text() if note.exists() else ""
-        if not text:
+        pending = self.read_note("pending")
+        if pending is None:
             return
-        pending = json.loads(text)
-        staged = self._root / "_staging" / pending["staged"]
-        rows = self.spark.read.schema(self.spec.schema).parquet(staged.path)
+        if pending["staged"] is None:
+            rows = no_rows(self.spark, self.spec.schema)
+        else:
+            staged = self._root / "_staging" / pending["staged"]
+            rows = self.spark.read.schema(self.spec.schema).parquet(staged.path)
         if pending["folders"] is None:
             self.publish(rows)
         else:
             self._overwrite_partitions(rows, pending["folders"])
-        note.write_text("")
+        self.write_note("pending", None)
 
     def _overwrite_partitions(self, rows: DataFrame, folders: Collection[str]) -> None:
+        old_files = {name: next((self.folder / name).data_names(), None) for name in folders}
         self._write(rows, "overwrite", partition_mode="dynamic")
-        # A dynamic overwrite passes over partitions that get no rows, leaving their old ones.
-        for name in set(folders) - self._folders(self.days_of(rows)):
-            if (self.folder / name).exists():
-                nothing = rows.limit(0).drop(self.spec.partitioning.column)
+        # A dynamic overwrite passes over a partition that gets no rows, leaving its old ones.
+        for name, file in old_files.items():
+            if file and (self.folder / f"{name}/{file}").exists():
+                nothing = no_rows(self.spark, self.spec.schema).drop(self.spec.partitioning.column)
                 nothing.write.mode("overwrite").parquet((self.folder / name).path)
 
     def _create(self) -> None:
-        declaration = self._note("schema")
-        if not declaration.exists():
+        if self.read_note("schema") is None:
             if not self.is_empty():
                 raise FileExistsError(f"{self.folder.path} holds files that are not a mart table")
-            declaration.write_text(self.spec.schema.json())
+            self.write_note("schema", self.spec.schema.jsonValue())
         self.folder.make_folder()
 
-    def _note(self, kind: str) -> Location:
-        return self._root / f"_tables/{self.spec.name}.{kind}.json"
-
     def _conform(self, rows: DataFrame) -> DataFrame:
         return schema_conform(rows, self.spec.schema, required=self.spec.required)
 
     def _folders(self, days: Collection[date]) -> set[str]:
         return {self.spec.partitioning.folder(day) for day in days}
 
-    def _read_folders(self, wanted: Callable[[str], bool]) -> DataFrame:
-        paths = [f"{self.folder.path}/{name}" for name in self.folder.data_names() if wanted(name)]
+    def _folders_since(self, day: date) -> list[str]:
+        first = self.spec.partitioning.folder(day)
+        return [name for name in self.folder.data_names() if name >= first]
+
+    def _read_folders(self, names: Collection[str]) -> DataFrame:
+        paths = [f"{self.folder.path}/{name}" for name in names]
         return self._scan(paths) if paths else no_rows(self.spark, self.spec.schema)
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:

@@ -92,6 +92,12 @@ def test_a_bad_entry_or_field_harms_nothing_else(spark):
     assert rows == [(0, "a", None, 1, 20), (4, "b", 12, None, 20)]
 
 
+def test_no_word_or_overflow_becomes_a_number(spark):
+    entries = [entry("a", word, bid=word) for word in ("NaN", "Infinity", "12d", "", True, 10**400)]
+    flat = chain_flatten(frame(spark, schemas.DOCUMENTS, [document(1, *entries)]))
+    assert tuples(flat, "open_interest bid gamma") == [(None, None, 0.05)] * 6
+
+
 def test_a_document_cut_off_anywhere_is_unreadable(spark):
     # Deliberately corrupted payloads, made up for the test.
     whole = json.dumps({"data": {"options": [{"option": "a"}]}, "timestamp": "t"}, indent=1)

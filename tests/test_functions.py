@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from strikemart.functions.black_scholes import normal_cdf
 from strikemart.functions.dates import utc_date, utc_hour
-from strikemart.functions.json_text import parse_count, parse_number
+from strikemart.functions.json_text import as_count, parse_number
 from strikemart.functions.numeric import reaches, round_half_away
 from tests.compare import assert_same_rows
 
@@ -42,8 +42,8 @@ def test_words_are_not_numbers(spark):
 
 
 def test_counts_round_halves_to_even_and_fit_32_bits(spark):
-    texts = ["12.0", "2.5", "3.5", "2.7", "2147483647.4", "2147483648"]
-    assert evaluate(spark, parse_count, texts) == [12, 2, 4, 3, 2147483647, None]
+    numbers = [12.0, 2.5, 3.5, 2.7, 2147483647.4, 2147483648.0]
+    assert evaluate(spark, as_count, numbers) == [12, 2, 4, 3, 2147483647, None]
 
 
 def test_normal_distribution_matches_the_error_function():

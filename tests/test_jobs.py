@@ -11,6 +11,7 @@ from strikemart.plans.bar_load import load_bars
 from strikemart.plans.briefing import read_briefing
 from strikemart.plans.calendar_load import load_calendar
 from strikemart.plans.chain_load import audit_documents, backfill_chain, load_chain
+from strikemart.plans.layers import DAY_BY_DAY
 from strikemart.plans.marts import build_bar_mart, build_options_mart
 from strikemart.plans.refresh import refresh_snapshot
 from strikemart.queries.definitions import definition
@@ -22,6 +23,7 @@ from tests.builders import (
     day,
     document,
     entry,
+    position,
     quote,
     symbol,
     tuples,
@@ -212,6 +214,31 @@ def test_each_mart_gets_a_json_scorecard(awkward, marts):
     assert freshness == {"options": "fail", "bars": "warn"}
 
 
+def test_a_daily_run_restates_only_what_changed_and_equals_a_full_build(spark, tmp_path):
+    near, far = symbol(expiry=day(110)), symbol(30, expiry=day(200))
+    history = [quote(near, on=n, open_interest=100 + n, iv=0.3) for n in (0, 1, 30, 60, 88)]
+    history += [quote(far, on=n, iv=0.4) for n in (30, 31)]
+    source, target = tmp_path / "in", tmp_path / "mart"
+    write_inputs(source, **{**dict.fromkeys(INPUT_SCHEMAS, []), "option_quotes": history})
+    build_options_mart(spark, source, target)
+
+    def restated_months(**landed):
+        before = data_files(target)
+        build_options_mart(spark, write_inputs(source, **landed), target)
+        for spec in (*DAY_BY_DAY, catalog.DASHBOARD):
+            expected = run_sql(definition(spec.name, chain="chain_stream_ingest"), source)
+            assert_same_rows(stored(spark, target, spec), expected)
+        written = {file for spec in DAY_BY_DAY for file in data_files(target / spec.name) - before}
+        return {date.fromisoformat(file.parent.name[-10:]).month for file in written}
+
+    new_day = document(1, entry(near, 900), entry(far, 700), on=91)
+    assert restated_months(chain_documents=[new_day]) == {4}
+    assert restated_months(warrant_positions=[position(warrant_expiry=day(200))]) == {2, 3, 4}
+    late_day = document(2, entry(near, 5), on=60, hour=22)
+    backfill_chain(spark, write_inputs(source, chain_documents=[late_day]), target)
+    assert restated_months() == {3, 4}
+
+
 def test_empty_inputs_build_empty_marts_that_pass_but_give_no_briefing(spark, tmp_path, capsys):
     source = write_inputs(tmp_path / "in", **{name: [] for name in INPUT_SCHEMAS})
     target = tmp_path / "mart"

@@ -70,11 +70,31 @@ def test_a_rewrite_that_stops_half_way_loses_no_row(spark, tmp_path):
     assert values(Table.open(spark, tmp_path, BY_DAY).read(), "price") == [2, 3, 4, 9]
 
 
+def test_a_first_write_that_stops_half_way_is_undone(spark, tmp_path):
+    table, write = Table.open(spark, tmp_path, BY_DAY), Table._write
+    batch = prices(spark, (0, "a", 1), (1, "a", 2))
+
+    def write_one_day_and_stop(self, rows, mode):
+        write(self, rows.where("price = 2"), mode)
+        raise OSError("stopped")
+
+    with mock.patch.object(Table, "_write", write_one_day_and_stop), pytest.raises(OSError):
+        table.replace(batch, batch.select(KEY))
+    assert Table.open(spark, tmp_path, BY_DAY).read().isEmpty()
+
+
+@pytest.mark.parametrize("spec", [BY_DAY, BY_MONTH])
+def test_publishing_since_a_day_replaces_all_later_partitions(spark, tmp_path, spec):
+    table = filled(spark, tmp_path, spec)
+    table.publish(prices(spark, (80, "a", 9)), since=day(40))
+    assert values(table.read(), "price") == [1, 2, 9]
+
+
 def test_seeding_completes_a_partial_start_and_then_never_runs_again(spark, tmp_path):
     table = Table.open(spark, tmp_path, BY_DAY)
     table.append(prices(spark, (0, "a", 1)))
-    table.seed(lambda: prices(spark, (0, "a", 1), (1, "a", 2)))
-    table.seed(lambda: pytest.fail("seeded twice"))
+    table.initialize(lambda: table.insert_missing(prices(spark, (0, "a", 1), (1, "a", 2))))
+    table.initialize(lambda: pytest.fail("seeded twice"))
     assert values(table.read(), "price") == [1, 2]
 
 
