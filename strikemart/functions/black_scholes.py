@@ -43,7 +43,9 @@ _TAIL_DENOMINATOR = [
 ]
 
 
-def model_gamma(spot: Column, strike: Column, dte: Column, vol: Column, rate: float = RATE) -> Column:
+def model_gamma(
+    spot: Column, strike: Column, dte: Column, vol: Column, rate: float = RATE
+) -> Column:
     """The gamma of a call or put. All arguments must be positive."""
     years = dte / DAYS_PER_YEAR
     spread = vol * F.sqrt(years)

@@ -98,8 +98,8 @@ def fit_flip_model(examples: DataFrame) -> PipelineModel:
 
 def score_flips(model: PipelineModel, days: DataFrame) -> DataFrame:
     """The `flip_probability` of each row of `flip_features`."""
-    probability = F.round(vector_to_array(F.col("probability"))[1], 6)
-    return model.transform(days).select(*TICKER_DAY, "flipped", probability.alias("flip_probability"))
+    probability = F.round(vector_to_array(F.col("probability"))[1], 6).alias("flip_probability")
+    return model.transform(days).select(*TICKER_DAY, "flipped", probability)
 
 
 def forecast_flips(facts: DataFrame, start: date, model_path: str) -> DataFrame:

@@ -43,19 +43,14 @@ class GammaModel:
             .rollup("ticker")
             .agg(F.exp(F.avg(F.log("implied_vol"))).alias("typical_vol"))
         )
-        prior = [
-            F.struct(*[F.lit(float(n == name)).alias(n) for n in PRIOR_WEIGHTS], F.lit(w).alias("gamma"))
-            for name, w in PRIOR_WEIGHTS.items()
-        ]
-        prior_rows = examples.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*prior)))
-        rows = _with_features(examples, vols).select(*prior_rows.columns).unionByName(prior_rows)
+        prior = _prior_examples(examples.sparkSession)
+        rows = _with_features(examples, vols).select(*prior.columns).unionByName(prior)
         # Errors grow with gamma, so large ones, which stale prices produce, must weigh less.
         weight = 1 / sum(map(F.col, PRIOR_WEIGHTS), F.lit(_SMALL_GAMMA))
-        stages = [
-            VectorAssembler(inputCols=list(PRIOR_WEIGHTS), outputCol="features"),
-            LinearRegression(labelCol="gamma", weightCol="weight", fitIntercept=False, regParam=1e-9),
-        ]
-        return cls(vols, Pipeline(stages=stages).fit(rows.withColumn("weight", weight)))
+        assembler = VectorAssembler(inputCols=list(PRIOR_WEIGHTS), outputCol="features")
+        regression = LinearRegression(labelCol="gamma", weightCol="weight", fitIntercept=False)
+        blend = Pipeline(stages=[assembler, regression]).fit(rows.withColumn("weight", weight))
+        return cls(vols, blend)
 
     def predict(self, facts: DataFrame) -> DataFrame:
         """Add `predicted_gamma` to facts that have been through `with_solved_iv`."""
@@ -73,6 +68,18 @@ class GammaModel:
         return cls(spark.read.parquet(f"{path}/typical_vols"), PipelineModel.load(f"{path}/blend"))
 
 
+def _prior_examples(spark: SparkSession) -> DataFrame:
+    """One example per feature that states its prior weight, so that every weight is determined."""
+    examples = [
+        F.struct(
+            *[F.lit(float(name == feature)).alias(name) for name in PRIOR_WEIGHTS],
+            F.lit(weight).alias("gamma"),
+        )
+        for feature, weight in PRIOR_WEIGHTS.items()
+    ]
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*examples)))
+
+
 def _with_features(facts: DataFrame, typical_vols: DataFrame) -> DataFrame:
     market_vol = typical_vols.where(F.col("ticker").isNull()).select("typical_vol").scalar()
     spot, strike, solved = F.col("spot"), F.col("strike"), F.col("solved_iv")
@@ -94,9 +101,10 @@ def _with_features(facts: DataFrame, typical_vols: DataFrame) -> DataFrame:
 def impute_gamma(facts: DataFrame, start: date, model_path: str) -> DataFrame:
     """Learn from the gammas known before `start`, save the model, and predict all other facts.
 
-    Those without a gamma have the role 'fill'. The rest are a 'holdout' to judge the model by.
+    Those without a gamma have the role 'fill'. The rest are a 'holdout' to measure the model by.
     """
-    priced = materialize(with_solved_iv(facts.select(*CONTRACT_DAY, *TERMS, "gamma", "implied_vol")))
+    needed = facts.select(*CONTRACT_DAY, *TERMS, "gamma", "implied_vol")
+    priced = materialize(with_solved_iv(needed))
     missing = F.col("gamma").isNull()
     is_example = ~missing & (F.col("pull_date") < start)
     model = GammaModel.fit(priced.where(is_example))

@@ -66,16 +66,18 @@ def score_pulls(
     series = daily_series("ticker", "measure")
     earlier = F.collect_list("value").over(series.rowsBetween(-baseline_pulls, -1))
     later = F.collect_list("value").over(series.rowsBetween(1, baseline_pulls))
+    baseline = F.sort_array(F.slice(F.concat(earlier, later), 1, baseline_pulls))
     gaps = F.sort_array(F.transform("baseline", lambda value: F.abs(value - F.col("normal"))))
     deviation = F.greatest(_median(F.col("gaps")) * _MAD_TO_DEVIATION, "floor")
     scored = (
-        pulls.withColumn("baseline", F.sort_array(F.slice(F.concat(earlier, later), 1, baseline_pulls)))
+        pulls.withColumn("baseline", baseline)
         .withColumn("normal", _median(F.col("baseline")))
         .withColumn("gaps", gaps)
         .withColumn("z", F.round((F.col("value") - F.col("normal")) / deviation, 4))
     )
 
-    z, score, known = F.col("z"), F.coalesce(F.max(F.abs("z")), F.lit(0.0)), F.max(F.size("baseline"))
+    z, known = F.col("z"), F.max(F.size("baseline"))
+    score = F.coalesce(F.max(F.abs(z)), F.lit(0.0))
     return scored.groupBy(*TICKER_DAY, "row_count").agg(
         known.alias("baseline_pulls"),
         *[F.max(F.when(F.col("measure") == name, z)).alias(f"{name}_z") for name in measures],

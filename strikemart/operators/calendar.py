@@ -93,7 +93,9 @@ def on_trading_days(rows: DataFrame, calendar: DataFrame, date_column: str) -> D
     return rows.join(F.broadcast(days), date_column, "left_semi")
 
 
-def with_calendar_roles(rows: DataFrame, calendar: DataFrame, roles: Mapping[str, str]) -> DataFrame:
+def with_calendar_roles(
+    rows: DataFrame, calendar: DataFrame, roles: Mapping[str, str]
+) -> DataFrame:
     """Attach all calendar columns once per {prefix: date column}; null outside the calendar."""
     for prefix, date_column in roles.items():
         role = calendar.toDF(*[f"{prefix}_{name}" for name in calendar.columns])

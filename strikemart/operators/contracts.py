@@ -87,7 +87,8 @@ def recent_quotes(quotes: DataFrame, lookback_days: int = 0) -> DataFrame:
     pulled = F.col("pull_ts_utc")
     has_fact = F.max(F.when(_is_fact(MIN_DTE), pulled)) == F.max(pulled)
     days = occ_decode(quotes).groupBy(*TICKER_DAY).agg(has_fact.alias("has_fact")).where("has_fact")
-    starts = days.groupBy("ticker").agg(F.date_sub(F.max("pull_date"), lookback_days).alias("_from"))
+    first_needed = F.date_sub(F.max("pull_date"), lookback_days)
+    starts = days.groupBy("ticker").agg(first_needed.alias("_from"))
     needed = F.col("_from").isNull() | (F.col("pull_date") >= F.col("_from"))
     # Once stored, the small side has a known size, by which Spark decides to broadcast it.
     return quotes.join(materialize(starts), "ticker", "left").where(needed).select(*quotes.columns)

@@ -40,7 +40,8 @@ def implied_vol_solve(facts: DataFrame) -> DataFrame:
     """Each fact's solved volatility beside the vendor's, or the reason why it has none."""
     rules = {"no_input": ~has_model_inputs(), "solved": F.col("solved_iv").isNotNull()}
     status = first_match(rules, "out_of_range").alias("status")
-    return with_solved_iv(facts).select(*CONTRACT_DAY, "mid_price", "implied_vol", "solved_iv", status)
+    solved = with_solved_iv(facts)
+    return solved.select(*CONTRACT_DAY, "mid_price", "implied_vol", "solved_iv", status)
 
 
 def iv_smile_fit(facts: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ def iv_smile_fit(facts: DataFrame) -> DataFrame:
         F.covar_pop(x * x, y).alias("cov_xx"),
     )
     coefficients = _parabola()
-    curves = moments.withColumns(coefficients).select(*EXPIRY_DAY, "lowest", "highest", *coefficients)
+    curves = moments.withColumns(coefficients)
 
     error = F.col("atm_level") + F.col("slope") * x + F.col("curvature") * x * x - y
     inner_strike = (F.col("strike") > F.col("lowest")) & (F.col("strike") < F.col("highest"))

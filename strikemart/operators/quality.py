@@ -76,7 +76,9 @@ def check_relationship(child: DataFrame, column: str, parent: DataFrame, key: st
     return child.where(F.col(column).isNotNull()).join(keys, column, "left_anti")
 
 
-def check_calendar_dates(rows: DataFrame, relations: Mapping[str, str], spine: DataFrame) -> DataFrame:
+def check_calendar_dates(
+    rows: DataFrame, relations: Mapping[str, str], spine: DataFrame
+) -> DataFrame:
     """Count, per ticker, the dates of each {relation: column} that the calendar lacks."""
     links = [
         F.struct(F.lit(relation).alias("relation"), "ticker", F.col(column).alias("missing_date"))
@@ -104,7 +106,9 @@ def check_freshness(
     )
 
 
-def check_range(rows: DataFrame, column: str, low: float | Column, high: float | Column) -> DataFrame:
+def check_range(
+    rows: DataFrame, column: str, low: float | Column, high: float | Column
+) -> DataFrame:
     """The rows whose `column` lies outside the bounds. Null and the bounds themselves pass."""
     return rows.where((F.col(column) < low) | (F.col(column) > high))
 

@@ -51,7 +51,9 @@ def reconcile(metrics: DataFrame, outside: DataFrame, rules: DataFrame) -> DataF
     )
 
 
-def reconcile_closes(observations: DataFrame, bars: DataFrame, tolerance: float = 0.001) -> DataFrame:
+def reconcile_closes(
+    observations: DataFrame, bars: DataFrame, tolerance: float = 0.001
+) -> DataFrame:
     """Grade every published close that has a bar, repeats and corrections included."""
     status = _agreement(F.col("close"), F.abs("outside_value") * tolerance, F.lit(False))
     return (

@@ -42,8 +42,8 @@ def alert_outcomes(daily: DataFrame, horizons: Sequence[int] = (1, 5, 20)) -> Da
     """How the spot had moved some rows after each kind of alert, 'NO_ALERT' being the control."""
     series = daily_series("ticker")
     later = [
-        F.struct(F.lit(rows).alias("horizon"), F.lead("spot", rows).over(series).alias("later_spot"))
-        for rows in horizons
+        F.struct(F.lit(n).alias("horizon"), F.lead("spot", n).over(series).alias("later_spot"))
+        for n in horizons
     ]
     alerts = with_gex_alert(with_gex_regime(daily).withColumn("later", F.array(*later)))
     spot, later_spot = F.col("spot"), F.col("later_spot")

@@ -83,12 +83,13 @@ def _unknown(*labels: str) -> Column:
 
 
 def assert_options_mart(layers: OptionLayers, calendar: DataFrame, inputs: Inputs) -> DataFrame:
-    """The options mart's thirteen tests. Nine judge the data, and four the build itself."""
+    """The options mart's thirteen tests. Nine check the data, and four the build itself."""
     chain, facts, iv = layers.chain, layers.facts, layers.iv_percentile
     instruments = inputs.instruments
     odd_spots = quality.check_price_range(
         facts, "pull_date", "spot", instruments, quality.SPOT_LIMITS
     )
+    odd_dates = check_relationship(iv, "pull_date", calendar, "date_key")
     odd_events = quality.check_accepted_values(inputs.events, "event_type")
     return tally(
         count_where(
@@ -122,14 +123,14 @@ def assert_options_mart(layers: OptionLayers, calendar: DataFrame, inputs: Input
         count_rows("pull_row_count", quality.check_row_count(chain, instruments)),
         count_rows("greek_null_rate", quality.check_null_rate(facts)),
         count_rows("gex_reasonable", quality.check_zscore(layers.snapshot)),
-        count_rows("iv_date_in_calendar", check_relationship(iv, "pull_date", calendar, "date_key")),
+        count_rows("iv_date_in_calendar", odd_dates),
         count_rows("spot_range", odd_spots, weight="row_count"),
         count_rows("event_type_accepted", odd_events, weight="row_count"),
     )
 
 
 def assert_bar_mart(layers: BarLayers, calendar: DataFrame, inputs: Inputs) -> DataFrame:
-    """The bar mart's fourteen tests. Eleven judge the data, and three the build itself."""
+    """The bar mart's fourteen tests. Eleven check the data, and three the build itself."""
     tables = {"bar": layers.bars, "fact": layers.facts, "regime": layers.regime}
     orphans = {
         f"{name}_date_in_calendar": check_relationship(rows, "trade_date", calendar, "date_key")

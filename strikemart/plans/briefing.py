@@ -25,7 +25,7 @@ def read_briefing(spark: SparkSession, target: str, as_of: date) -> DataFrame:
     """One briefing per position, with the events from `as_of` on. The mart is not changed."""
     dashboard = Table(spark, target, catalog.DASHBOARD)
     if dashboard.is_empty():
-        raise EmptyDashboardError(f"there is no dashboard in {target}; build the options mart first")
+        raise EmptyDashboardError(f"no dashboard rows in {target}; build the options mart first")
     return briefing(
         _read_latest(dashboard),
         top_gex_strikes(_read_latest(Table(spark, target, catalog.STRIKE_GEX))),

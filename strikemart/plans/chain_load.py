@@ -76,8 +76,8 @@ def backfill_chain(spark: SparkSession, source: str, target: str) -> DataFrame:
             table = open_chain(run.inputs, run.target)
             rejected = run.table(catalog.REJECTED_DOCUMENTS)
             with landed_entries(run.inputs.documents, rejected) as batch:
-                stored = _stored_from_first_day(table, batch)
-                late = materialize(chain.newest_entries(merge.late_rows(batch, stored, "pull_date")))
+                refused = merge.late_rows(batch, _stored_from_first_day(table, batch), "pull_date")
+                late = materialize(chain.newest_entries(refused))
             outcomes = materialize(chain.with_backfill_outcome(late, table.read_around(late)))
             accepted = chain.occ_decode(outcomes.where(F.col("outcome") != "kept"))
             table.replace(accepted, accepted.select(*CONTRACT_DAY))

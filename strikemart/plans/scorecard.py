@@ -38,9 +38,9 @@ BAR_CONTROLS = {
 
 
 def _from_tests(results: DataFrame, controls: Mapping[str, Sequence[str]]) -> DataFrame:
-    control = first_match({name: F.col("test_name").isin(tests) for name, tests in controls.items()})
+    classes = {name: F.col("test_name").isin(tests) for name, tests in controls.items()}
     return results.select(
-        control.alias("control_class"),
+        first_match(classes).alias("control_class"),
         F.col("failures").alias("violations"),
         F.lit(0).alias("warnings"),
     ).dropna(subset="control_class")

@@ -159,7 +159,9 @@ def quality_scorecard(spark: SparkSession, folder: str, as_of: datetime = CHECK_
     with start_run(spark, "scorecard", folder, scratch_folder(spark, "mart")) as run:
         inputs, calendar = run.inputs, trading_days(spark, folder)
         options, bars = together(
-            spark, lambda: _options_under_test(spark, folder), lambda: _bars_under_test(spark, folder)
+            spark,
+            lambda: _options_under_test(spark, folder),
+            lambda: _bars_under_test(spark, folder),
         )
         tests = together(
             spark,

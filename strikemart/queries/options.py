@@ -52,7 +52,8 @@ def date_spine(spark: SparkSession, folder: str) -> DataFrame:
 
 def calendar_roles(spark: SparkSession, folder: str) -> DataFrame:
     """The calendar's flags for each fact's trade day and expiry, and its trading days left."""
-    return calendar.calendar_roles(market_layers(spark, folder).facts, event_calendar(spark, folder))
+    facts = market_layers(spark, folder).facts
+    return calendar.calendar_roles(facts, event_calendar(spark, folder))
 
 
 def strike_gex(spark: SparkSession, folder: str) -> DataFrame:

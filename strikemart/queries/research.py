@@ -16,7 +16,7 @@ from strikemart.queries.common import event_calendar, first_bars, held_layers, m
 from strikemart.sources.inputs import Inputs
 from strikemart.sources.scratch import materialize, scratch_folder
 
-# Models learn from the days before this one, and are judged on the days from it on.
+# Models learn from the days before this one, and are tested on the days from it on.
 HOLDOUT_START = date(2026, 3, 1)
 
 

@@ -80,5 +80,6 @@ class CloseReconciliationStream(TableStream):
 
         days = batch.select("ticker", F.coalesce("trade_date", "metric_date"))
         with cached(days.toDF(*OBSERVED_DAY).distinct()) as touched:
-            observed, stored = closes.read_matching(touched), bars.read_around(touched.toDF(*BAR_DAY))
+            observed = closes.read_matching(touched)
+            stored = bars.read_around(touched.toDF(*BAR_DAY))
             self.table(self.output).replace(reconcile_closes(observed, stored), touched)

@@ -108,8 +108,8 @@ class MilestoneStream(DailyGexStream):
         # A corrected spot can take back a peak, so a ticker's milestones need all its daily rows.
         tickers = touched.select("ticker").distinct()
         spots = self.table(DAILY_TOTALS).read().join(tickers, "ticker", "left_semi")
-        positions = self.inputs.read("warrant_positions")
-        self.table(self.output).replace(position_lifecycle(position_values(spots, positions)), tickers)
+        values = position_values(spots, self.inputs.read("warrant_positions"))
+        self.table(self.output).replace(position_lifecycle(values), tickers)
 
 
 class FlowAlertStream(TableStream):

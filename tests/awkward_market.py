@@ -187,7 +187,7 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
             (day(14), "EARNINGS", "On a holiday"),
             (day(16), "fomc", ""),
             (day(17), None, None),
-            *[(report_day + timedelta(n), kind, "") for n in (-1, 0, 14, 15) for kind in ("", None)],
+            *[(report_day + timedelta(n), t, "") for n in (-1, 0, 14, 15) for t in ("", None)],
         ),
         "reconciliation_rules": _records(
             "rule_id metric source_name tolerance severity kind",

@@ -119,8 +119,9 @@ def test_the_zero_gamma_price_is_a_zero_in_the_nearest_crossing(spark):
 
 
 def test_quantiles_are_within_their_rank_error(spark):
+    ever_longer_days = F.floor(F.log2(F.col("id") + 1) * 2).cast("int")
     facts = spark.range(90_000).select(
-        F.date_add(F.lit(MONDAY), F.floor(F.log2(F.col("id") + 1) * 2).cast("int")).alias("pull_date"),
+        F.date_add(F.lit(MONDAY), ever_longer_days).alias("pull_date"),
         F.when(F.col("id") % 50 != 7, F.round(F.exp(F.randn(1)) - 0.2, 3)).alias("implied_vol"),
     )
     periods = defaultdict(list)

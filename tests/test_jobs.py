@@ -128,7 +128,7 @@ def test_bars_are_inserted_once_and_never_revised(spark, tmp_path):
         return load_bars(spark, source, target, **options)
 
     assert load("first", vendor_bar(0, 1, close=None))[1:] == (1, 1)
-    revised = [vendor_bar(0, 2, 7.0), vendor_bar(1, 2, 8.0), vendor_bar(2, 2), vendor_bar(-6, 2, 9.0)]
+    revised = [vendor_bar(on, 2, close) for on, close in {0: 7, 1: 8, 2: 6, -6: 9}.items()]
     assert load("second", *revised)[1:] == (1, 2)
     files = data_files(target / "bars")
     assert load("again", *revised)[1:] == load("empty")[1:] == (0, 2)

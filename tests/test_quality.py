@@ -13,8 +13,8 @@ from tests.builders import at, day, fact, facts_of, frame, quote, tuples, values
 
 
 def test_one_null_in_twenty_passes_and_two_fail(spark):
-    greeks = {"delta": 0.0, "implied_vol": 0.0}
-    rows = [fact(n, on=d, gamma=None if n < d else 0.0, **greeks) for d in (1, 2) for n in range(20)]
+    zeros = {"delta": 0.0, "implied_vol": 0.0}
+    rows = [fact(n, on=d, gamma=None if n < d else 0.0, **zeros) for d in (1, 2) for n in range(20)]
     failing = quality.check_null_rate(facts_of(spark, *rows))
     assert tuples(failing, "pull_date null_gamma") == [(day(2), 2)]
 
@@ -62,13 +62,14 @@ def test_a_pull_on_a_closed_day_does_not_break_a_gap(spark):
 
 def test_the_options_guards_catch_a_broken_build(spark, awkward):
     inputs = Inputs(spark, awkward)
-    sound = OptionLayers.from_quotes(frame(spark, schemas.QUOTES, [quote(iv=0.3)]), inputs.positions)
+    quotes = frame(spark, schemas.QUOTES, [quote(iv=0.3)])
+    layers = OptionLayers.from_quotes(quotes, inputs.positions)
     defects = {"iv_percentile_252d": F.lit(101.0), "iv_regime": F.lit("IV_ODD")}
-    sound.iv_percentile = sound.iv_percentile.withColumns(defects)
-    sound.snapshot = sound.snapshot.withColumn("max_pain_strike", F.lit(None).cast("double"))
-    sound.chain = sound.chain.unionByName(sound.chain)
+    layers.iv_percentile = layers.iv_percentile.withColumns(defects)
+    layers.snapshot = layers.snapshot.withColumn("max_pain_strike", F.lit(None).cast("double"))
+    layers.chain = layers.chain.unionByName(layers.chain)
 
-    results = assert_options_mart(sound, date_spine(spark), inputs)
+    results = assert_options_mart(layers, date_spine(spark), inputs)
     failures = dict(tuples(results, "test_name failures"))
     guards = ["keys_not_null", "keys_unique", "labels_accepted", "iv_percentile_range"]
     assert [failures[name] for name in guards] == [1, 1, 1, 1]

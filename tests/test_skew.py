@@ -55,14 +55,16 @@ def test_one_group_full_of_ties_is_ranked_in_several_tasks(spark, fixed_tasks):
 def test_one_ticker_fans_out_over_several_tasks(spark, fixed_tasks):
     hot = F.lit("HOT").alias("ticker")
     day = F.date_add(F.lit(MONDAY), F.col("id").cast("int")).alias("pull_date")
-    pairs = fan_out(spark.range(300).select(hot, day), spark.range(50).select(hot, "id"), ["ticker"])
+    days, holders = spark.range(300).select(hot, day), spark.range(50).select(hot, "id")
+    pairs = fan_out(days, holders, ["ticker"])
     assert pairs.count() == pairs.distinct().count() == 300 * 50
     assert largest_task_share(pairs) < 0.35
 
 
 def test_medians_are_exact_for_groups_of_any_size(spark):
     rng = random.Random(1)
-    groups = {str(n): [rng.lognormvariate(0, 3) for _ in range(n)] for n in (1, 2, 3, 60_000, 60_001)}
+    sizes = (1, 2, 3, 60_000, 60_001)
+    groups = {str(n): [rng.lognormvariate(0, 3) for _ in range(n)] for n in sizes}
     groups["split"] = [0.0] * 30_000 + [1.0] * 30_000
     groups[None] = [4.0, 8.0]
     rows = [{"key": key, "x": x} for key, xs in groups.items() for x in [*xs, None]]

@@ -109,7 +109,8 @@ def test_import_fills_absent_columns_but_keeps_present_nulls(spark, tmp_path):
     row = {"extra": 1, "open_interest": "7", "tick": None, "ticker": "A", "pull_date": "2025-01-06"}
     layout = "extra int, open_interest string, tick string, ticker string, pull_date string"
     import_quotes([frame(spark, schemas.QUOTES, [quote(tick="down")])], tmp_path)
-    stored = import_quotes([frame(spark, layout, [row])], tmp_path, {"provider": "old", "tick": "up"})
+    defaults = {"provider": "old", "tick": "up"}
+    stored = import_quotes([frame(spark, layout, [row])], tmp_path, defaults)
     assert stored.schema == schemas.QUOTES
     assert tuples(stored, "open_interest pull_date provider tick") == [
         (7, day(0), "old", None),
