@@ -15,8 +15,8 @@ LOWEST_VOL = 0.01
 HIGHEST_VOL = 5.0
 # Half a cent: a price this close to that of either bound does not determine a volatility.
 PRICE_MARGIN = 0.005
+ROOT_TWO_PI = math.sqrt(2 * math.pi)
 
-_ROOT_TWO_PI = math.sqrt(2 * math.pi)
 _VOL_TOLERANCE = 1e-11
 _MAX_STEPS = 100
 
@@ -43,18 +43,20 @@ _TAIL_DENOMINATOR = [
 ]
 
 
-def model_gamma(
-    spot: Column, strike: Column, dte: Column, vol: Column, rate: float = RATE
-) -> Column:
-    """The gamma of a call or put. All arguments must be positive."""
+def gamma_bell(strike: Column, dte: Column, vol: Column) -> tuple[Column, Column]:
+    """Gamma times spot is a normal density in the spot's logarithm: its centre and spread."""
     years = dte / DAYS_PER_YEAR
-    spread = vol * F.sqrt(years)
-    d1 = (F.log(spot / strike) + years * rate) / spread + spread / 2
-    return F.exp(d1 * d1 / -2) / (spot * spread * _ROOT_TWO_PI)
+    return F.log(strike) - (vol * vol / 2 + RATE) * years, vol * F.sqrt(years)
+
+
+def model_gamma(spot: Column, strike: Column, dte: Column, vol: Column) -> Column:
+    """The gamma of a call or put. All arguments must be positive."""
+    centre, spread = gamma_bell(strike, dte, vol)
+    return F.exp(((F.log(spot) - centre) / spread) ** 2 / -2) / (spot * spread * ROOT_TWO_PI)
 
 
 def implied_volatility(
-    price: Column, side: Column, spot: Column, strike: Column, dte: Column, rate: float = RATE
+    price: Column, side: Column, spot: Column, strike: Column, dte: Column
 ) -> Column:
     """The volatility at which the model gives `price`; `side` is 1 for a call and -1 for a put.
 
@@ -69,7 +71,7 @@ def implied_volatility(
     # The solver travels with the job, so that executors need not have the package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     years = dte / DAYS_PER_YEAR
-    return solve(price, side, spot, strike * F.exp(years * -rate), F.sqrt(years))
+    return solve(price, side, spot, strike * F.exp(years * -RATE), F.sqrt(years))
 
 
 def normal_cdf(x: np.ndarray) -> np.ndarray:
@@ -85,7 +87,7 @@ def _price_and_vega(terms: np.ndarray, vol: np.ndarray | float) -> tuple[np.ndar
     spread = vol * root_years
     d1 = np.log(spot / discounted_strike) / spread + spread / 2
     legs = spot * normal_cdf(side * d1) - discounted_strike * normal_cdf(side * (d1 - spread))
-    return side * legs, spot * root_years * np.exp(-d1 * d1 / 2) / _ROOT_TWO_PI
+    return side * legs, spot * root_years * np.exp(-d1 * d1 / 2) / ROOT_TWO_PI
 
 
 def solve_volatility(price: np.ndarray, *contract: np.ndarray) -> np.ndarray:

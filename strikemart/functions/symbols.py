@@ -35,7 +35,7 @@ def suffix_fields(suffix: Column) -> dict[str, Column]:
 def expiry_date(yymmdd: str) -> Column:
     """The date in the years 20YY that the named number stands for, or null if there is none.
 
-    Arithmetic is several times faster than a date parser, which throws on every bad symbol.
+    This is arithmetic because a date parser throws an exception for every bad symbol.
     """
     month, day = f"{yymmdd} div 100 % 100", f"{yymmdd} % 100"
     date = f"date_add(make_date(2000 + {yymmdd} div 10000, {month}, 1), {day} - 1)"

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from strikemart.functions.black_scholes import HIGHEST_VOL, LOWEST_VOL, model_gamma
 from strikemart.operators.pricing import with_solved_iv
+from strikemart.operators.skew import join_lookup
 from strikemart.schemas import CONTRACT_DAY
 from strikemart.sources.scratch import materialize
 
@@ -94,8 +95,8 @@ def _with_features(facts: DataFrame, typical_vols: DataFrame) -> DataFrame:
         "typical_gamma": gamma_at(F.col("typical_vol"), solved.isNotNull()),
         "fallback_gamma": gamma_at(F.col("typical_vol"), solved.isNull()),
     }
-    known = facts.join(typical_vols, "ticker", "left").withColumn("typical_vol", typical)
-    return known.withColumns(features)
+    known = join_lookup(facts, typical_vols, ["ticker"], CONTRACT_DAY)
+    return known.withColumn("typical_vol", typical).withColumns(features)
 
 
 def impute_gamma(facts: DataFrame, start: date, model_path: str) -> DataFrame:

@@ -7,21 +7,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strikemart.functions.aggregates import first_by
+from strikemart.functions.fence import once
 from strikemart.functions.labels import first_match
 from strikemart.functions.symbols import expiry_date, suffix_fields, symbol_suffix
 from strikemart.operators.ranking import first_per_key
 from strikemart.schemas import CONTRACT, CONTRACT_DAY
 
+DECODED = ["expiry", "option_type", "strike"]
+
 
 def occ_decode(quotes: DataFrame) -> DataFrame:
     """Add `expiry`, `option_type` and `strike`. Rows with a bad symbol stay, with nulls."""
-    undecoded = quotes.drop("expiry", "option_type", "strike")
+    suffix = symbol_suffix(F.col("option_symbol"), F.col("ticker"))
     return (
-        undecoded.withColumn("suffix", symbol_suffix(F.col("option_symbol"), F.col("ticker")))
+        quotes.withColumn("suffix", suffix)
         .withColumns(suffix_fields(F.col("suffix")))
-        .withColumn("yymmdd", expiry_date("yymmdd"))
-        .withColumnRenamed("yymmdd", "expiry")
-        .drop("suffix")
+        .withColumn("yymmdd", once(F.col("yymmdd")))
+        .withColumn("expiry", expiry_date("yymmdd"))
+        .select(*[name for name in quotes.columns if name not in DECODED], *DECODED)
     )
 
 

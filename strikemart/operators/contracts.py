@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from strikemart import schemas
 from strikemart.functions.labels import first_match
 from strikemart.operators.chain import occ_decode
-from strikemart.schemas import TICKER_DAY
-from strikemart.sources.scratch import materialize
+from strikemart.operators.skew import join_lookup
+from strikemart.schemas import CONTRACT_DAY, TICKER_DAY
 
 SHARES_PER_CONTRACT = 100
 SPOT_MOVE = 0.01
@@ -61,7 +61,7 @@ def series_classify(
         marked = contracts.withColumn("_held", F.lit(False))
     else:
         held = held_expiries(positions).withColumn("_held", F.lit(True))
-        marked = contracts.join(held, ["ticker", "expiry"], "left")
+        marked = join_lookup(contracts, held, ["ticker", "expiry"], CONTRACT_DAY)
     rules = {"WARRANT": F.col("_held"), "LEAP": F.col("dte") > leap_days}
     return marked.withColumn("series_type", first_match(rules, "MONTHLY")).drop("_held")
 
@@ -90,5 +90,5 @@ def recent_quotes(quotes: DataFrame, lookback_days: int = 0) -> DataFrame:
     first_needed = F.date_sub(F.max("pull_date"), lookback_days)
     starts = days.groupBy("ticker").agg(first_needed.alias("_from"))
     needed = F.col("_from").isNull() | (F.col("pull_date") >= F.col("_from"))
-    # Once stored, the small side has a known size, by which Spark decides to broadcast it.
-    return quotes.join(materialize(starts), "ticker", "left").where(needed).select(*quotes.columns)
+    marked = join_lookup(quotes, starts, ["ticker"], CONTRACT_DAY)
+    return marked.where(needed).select(*quotes.columns)

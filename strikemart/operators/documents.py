@@ -6,6 +6,7 @@ from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField
 
 from strikemart import schemas
 from strikemart.functions.dates import hours_between, utc_hour
+from strikemart.functions.fence import once
 from strikemart.functions.json_text import (
     as_count,
     finite,
@@ -66,7 +67,7 @@ def read_entries(documents: DataFrame) -> DataFrame:
     )
     return (
         header.select("*", F.posexplode_outer("options").alias("entry_no", "entry"))
-        .withColumn("entry", parse_fields(F.col("entry"), ENTRY_TYPE))
+        .withColumn("entry", once(parse_fields(F.col("entry"), ENTRY_TYPE)))
         .select("*", *map(_entry_column, _ENTRY_FIELDS))
         .drop("options", "entry")
     )

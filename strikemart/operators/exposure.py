@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from strikemart import schemas
 from strikemart.functions.aggregates import first_by, side_sum
 from strikemart.functions.numeric import gex_size
-from strikemart.operators.ranking import Order, top_k
-from strikemart.operators.skew import with_rank
+from strikemart.operators.ranking import top_k
+from strikemart.operators.skew import Order, with_rank
 from strikemart.schemas import TICKER_DAY
 
 
@@ -64,7 +64,7 @@ def strike_book(facts: DataFrame) -> DataFrame:
 def strike_gex(facts: DataFrame, split: bool = False) -> DataFrame:
     """Call, put and net exposure per strike and expiry, ranked within the ticker-day.
 
-    Pass `split` when a ticker-day may be too large for one task; see `skew.has_hot_group`.
+    Pass `split` when a ticker-day may be too large for one task; see `skew.needs_split`.
     """
     rows = strike_book(facts).select(*[n for n in schemas.STRIKE_GEX.names if n != "gex_rank"])
     return with_rank(rows, TICKER_DAY, by_exposure(), "gex_rank", split)

@@ -57,7 +57,7 @@ def heavy_strikes(facts: DataFrame, share: float = 0.005) -> DataFrame:
     """The strikes that draw at least `share` of the whole market's volume in a month.
 
     Summing per strike and month already shrinks the facts by days, expiries and sides, so no
-    sketch is needed and the volumes are exact. Both sides of the join reuse that one shuffle.
+    sketch is needed and the volumes are exact. The totals, one row a month, reuse that shuffle.
     """
     strikes = (
         facts.where((F.col("volume") > 0) & _month_start().isNotNull())
@@ -66,4 +66,4 @@ def heavy_strikes(facts: DataFrame, share: float = 0.005) -> DataFrame:
     )
     months = strikes.groupBy("month_start").agg(F.sum("estimated_volume").alias("month_volume"))
     heavy = F.col("estimated_volume") / F.col("month_volume") >= share
-    return strikes.join(months, "month_start").where(heavy)
+    return strikes.join(F.broadcast(months), "month_start").where(heavy)

@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strikemart.operators.skew import join_lookup
+
 
 def with_high_water_mark(batch: DataFrame, target: DataFrame, date: str) -> DataFrame:
     """Add `high_water_mark`, the latest date that `target` holds for the row's ticker."""
     marks = target.groupBy("ticker").agg(F.max(date).alias("high_water_mark"))
-    return batch.join(marks, "ticker", "left")
+    return join_lookup(batch, marks, ["ticker"], batch.columns)
 
 
 def is_late(date: str) -> Column:

@@ -1,28 +1,19 @@
-"""Model-based views of the chain: solved volatilities, smiles and the zero-gamma price."""
+"""Implied volatility from first principles: solved from prices, and fitted across strikes."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strikemart.functions.black_scholes import implied_volatility, model_gamma
+from strikemart.functions.black_scholes import implied_volatility
 from strikemart.functions.labels import first_match
-from strikemart.functions.numeric import gex_sign
-from strikemart.operators.contracts import SHARES_PER_CONTRACT, SPOT_MOVE, dealer_side
+from strikemart.operators.contracts import dealer_side
 from strikemart.operators.exposure import latest_quote
 from strikemart.operators.max_pain import EXPIRY_DAY
+from strikemart.operators.skew import with_group_values
 from strikemart.schemas import CONTRACT_DAY, TICKER_DAY
-from strikemart.sources.scratch import materialize
 
-# The prices searched for a change of sign, as multiples of the spot: 0.80, 0.82, ..., 1.20.
-_GRID_START, _GRID_STEP, _GRID_CELLS = 0.80, 0.02, 20
-# Two cuts into 16 narrow a cell to less than 0.01% of any price on the grid.
-_REFINEMENTS, _REFINED_CELLS = 2, 16
 _COLLINEAR = 1e-14
 
 
-def _spots(facts: DataFrame) -> DataFrame:
-    return facts.groupBy(*TICKER_DAY).agg(latest_quote()["spot"].alias("spot"))
-
-
 def has_model_inputs() -> Column:
     """Whether a fact has a side, and a positive spot, strike and mid price."""
     positive = (F.col("spot") > 0) & (F.col("strike") > 0) & (F.col("mid_price") > 0)
@@ -44,40 +35,38 @@ def implied_vol_solve(facts: DataFrame) -> DataFrame:
     return solved.select(*CONTRACT_DAY, "mid_price", "implied_vol", "solved_iv", status)
 
 
-def iv_smile_fit(facts: DataFrame) -> DataFrame:
+def iv_smile_fit(facts: DataFrame, split: bool = False) -> DataFrame:
     """Fit a parabola in x = ln(strike / spot) to the volatilities of each expiry and day.
 
-    Least squares needs only moments, which merge map-side, so no expiry is gathered in one
-    task. The fit is in polynomials that are orthogonal over the expiry's own strikes, which
-    keeps it stable where those are close together or far from the spot. A second pass measures
-    the error of the very coefficients that are returned.
+    Least squares needs only moments, so with `split` a hot chain is fitted by many tasks. The
+    fit is in polynomials that are orthogonal over the expiry's own strikes, which keeps it
+    stable where those are close together or far from the spot. The error is then measured on
+    the very coefficients that are returned.
     """
-    needed = materialize(facts.select(*EXPIRY_DAY, "strike", "implied_vol", "spot", "pull_ts_utc"))
-    x, y = F.col("x"), F.col("implied_vol")
+    needed = facts.select(*EXPIRY_DAY, "strike", "implied_vol", "spot", "pull_ts_utc")
+    x, y, spot = F.col("x"), F.col("implied_vol"), F.col("latest.spot")
     points = (
-        needed.drop("spot")
-        .join(_spots(needed), TICKER_DAY)
-        .where((y > 0) & (F.col("strike") > 0) & (F.col("spot") > 0))
-        .withColumn("x", F.log(F.col("strike") / F.col("spot")))
-    )
-    moments = points.groupBy(*EXPIRY_DAY).agg(
-        F.min("strike").alias("lowest"),
-        F.max("strike").alias("highest"),
-        F.avg(x).alias("mean_x"),
-        F.avg(y).alias("mean_y"),
-        F.stddev_pop(x).alias("scale"),
-        F.skewness(x).alias("skew"),
-        F.kurtosis(x).alias("excess_kurtosis"),
-        F.covar_pop(x, y).alias("cov_x"),
-        F.covar_pop(x * x, y).alias("cov_xx"),
+        with_group_values(needed, TICKER_DAY, {"latest": latest_quote()}, split)
+        .where((y > 0) & (F.col("strike") > 0) & (spot > 0))
+        .select(*EXPIRY_DAY, "strike", y, F.log(F.col("strike") / spot).alias("x"))
     )
+    moments = {
+        "lowest": F.min("strike"),
+        "highest": F.max("strike"),
+        "mean_x": F.avg(x),
+        "mean_y": F.avg(y),
+        "scale": F.stddev_pop(x),
+        "skew": F.skewness(x),
+        "excess_kurtosis": F.kurtosis(x),
+        "cov_x": F.covar_pop(x, y),
+        "cov_xx": F.covar_pop(x * x, y),
+    }
     coefficients = _parabola()
-    curves = moments.withColumns(coefficients)
-
     error = F.col("atm_level") + F.col("slope") * x + F.col("curvature") * x * x - y
     inner_strike = (F.col("strike") > F.col("lowest")) & (F.col("strike") < F.col("highest"))
     return (
-        points.join(curves, EXPIRY_DAY)
+        with_group_values(points, EXPIRY_DAY, moments, split)
+        .withColumns(coefficients)
         .groupBy(*EXPIRY_DAY)
         .agg(
             F.count("*").alias("points"),
@@ -104,69 +93,3 @@ def _parabola() -> dict[str, Column]:
         "slope": slope_at_mean - 2 * curvature * mean,
         "curvature": curvature,
     }
-
-
-def _exposure_profile(contracts: DataFrame, grids: DataFrame, cells: int) -> DataFrame:
-    """Per ticker-day, the net exposure at the prices `start`, `start + step`, ... as an array."""
-    shares = dealer_side() * F.col("open_interest") * SHARES_PER_CONTRACT
-    price = F.col("start") + F.col("step") * F.col("point")
-    gamma = model_gamma(price, F.col("strike"), F.col("dte"), F.col("implied_vol"))
-    exposure = F.sum(gamma * shares * price * price * SPOT_MOVE)
-    profile = F.sort_array(F.collect_list(F.struct("point", "exposure")))["exposure"]
-    return (
-        contracts.join(grids, TICKER_DAY)
-        .withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(cells))))
-        .groupBy(*grids.columns, "point")
-        .agg(exposure.alias("exposure"))
-        .groupBy(*grids.columns)
-        .agg(profile.alias("profile"))
-    )
-
-
-def _cell(profiles: DataFrame, cell: Column) -> DataFrame:
-    """A finer grid over one cell of each profile."""
-    start = (F.col("start") + F.col("step") * cell).alias("start")
-    return profiles.select(*TICKER_DAY, start, (F.col("step") / _REFINED_CELLS).alias("step"))
-
-
-def zero_gamma_level(facts: DataFrame) -> DataFrame:
-    """The price nearest the spot at which a ticker-day's net exposure would change sign.
-
-    Every contract is repriced on a grid around the spot. The cell with the nearest change of
-    sign is then searched on ever finer grids. Each search is one aggregation over all tickers
-    and days, so a chain of any size is summed in parallel.
-    """
-    terms = ["option_type", "strike", "dte", "open_interest", "implied_vol"]
-    needed = materialize(facts.select(*TICKER_DAY, *terms, "spot", "pull_ts_utc"))
-    priced = (F.col("implied_vol") > 0) & (F.col("strike") > 0)
-    contracts = needed.where(priced).select(*TICKER_DAY, *terms)
-    spot, profile = F.col("spot"), F.col("profile")
-
-    def cells(count: int) -> Column:
-        return F.sequence(F.lit(0), F.lit(count - 1))
-
-    coarse = _spots(needed).where(spot > 0).select(
-        *TICKER_DAY, (spot * _GRID_START).alias("start"), (spot * _GRID_STEP).alias("step")
-    )
-    crossings = F.filter(
-        cells(_GRID_CELLS), lambda i: gex_sign(profile[i]) * gex_sign(profile[i + 1]) < 0
-    )
-    profiles = _exposure_profile(contracts, coarse, _GRID_CELLS)
-    days = materialize(
-        _spots(needed).join(profiles, TICKER_DAY, "left").withColumn("crossings", crossings)
-    )
-
-    by_distance = F.transform(
-        "crossings", lambda i: F.struct(F.abs(2 * i + 1 - _GRID_CELLS), i.alias("cell"))
-    )
-    grids = _cell(days.where(F.size("crossings") > 0), F.array_min(by_distance)["cell"])
-    holding_zero = F.filter(
-        cells(_REFINED_CELLS), lambda i: F.signum(profile[i]) != F.signum(profile[i + 1])
-    )
-    for _ in range(_REFINEMENTS):
-        grids = _cell(_exposure_profile(contracts, grids, _REFINED_CELLS), F.get(holding_zero, 0))
-
-    middle = F.col("start") + F.col("step") * (_REFINED_CELLS / 2)
-    levels = grids.select(*TICKER_DAY, middle.alias("zero_gamma_price"))
-    counted = days.select(*TICKER_DAY, "spot", F.size("crossings").alias("crossings"))
-    return counted.join(levels, TICKER_DAY, "left")

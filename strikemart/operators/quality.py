@@ -86,7 +86,7 @@ def check_calendar_dates(
     ]
     dates = rows.select(F.inline(F.array(*links)))
     return (
-        check_relationship(dates, "missing_date", spine, "date_key")
+        check_relationship(dates, "missing_date", F.broadcast(spine), "date_key")
         .groupBy("relation", "ticker", "missing_date")
         .agg(F.count("*").alias("row_count"))
     )

@@ -2,12 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strikemart.sources.scratch import materialize
-
-Order = Sequence[str | Column]
+from strikemart.operators.skew import Order, join_lookup
 
 
 def top_k(rows: DataFrame, group: Sequence[str], order: Order, k: int, rank: str) -> DataFrame:
@@ -33,10 +31,12 @@ def top_k_of_latest_day(rows: DataFrame, order: Order, k: int, rank: str) -> Dat
 
 
 def latest_days(rows: DataFrame, date: str = "pull_date") -> DataFrame:
-    """Each ticker's latest date, stored so that Spark can tell by its size whether to broadcast."""
-    return materialize(rows.groupBy("ticker").agg(F.max(date).alias(date)))
+    """Each ticker's latest date."""
+    return rows.groupBy("ticker").agg(F.max(date).alias(date))
 
 
 def latest_rows(rows: DataFrame, date: str = "pull_date") -> DataFrame:
     """All rows that lie on their own ticker's latest date."""
-    return rows.join(latest_days(rows, date), ["ticker", date], "left_semi").select(*rows.columns)
+    latest = latest_days(rows, date).withColumnRenamed(date, "_latest")
+    marked = join_lookup(rows, latest, ["ticker"], rows.columns)
+    return marked.where(F.col(date) == F.col("_latest")).select(*rows.columns)

@@ -1,34 +1,42 @@
 """Exact operators for groups and join keys that are too large for one task."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strikemart.operators.ranking import Order
 from strikemart.sources.scratch import materialize
 
+Order = Sequence[str | Column]
+
 HOT_GROUP_SETTING = "spark.strikemart.hotGroupRows"
 HOT_GROUP_ROWS = 500_000
-FAN_OUT_SALTS = 32
+SALTS = 32
 
 _STORED_ROW_BYTES = 24
 _BRACKET_ACCURACY = 10_000
 _BRACKET = [0.5 - 3 / _BRACKET_ACCURACY, 0.5 + 3 / _BRACKET_ACCURACY]
 
 
-def has_hot_group(rows: DataFrame, group: Sequence[str]) -> bool:
-    """Whether some group of a stored table has more rows than one task should sort.
+def _estimated_bytes(rows: DataFrame) -> int:
+    """Catalyst's estimate: the file size of a stored table, and too high for an aggregate."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
-    This reads only the key columns, and nothing if one task could take the whole table.
-    """
-    limit = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(HOT_GROUP_ROWS)))
-    if rows._jdf.queryExecution().analyzed().stats().sizeInBytes() < limit * _STORED_ROW_BYTES:
-        return False
+
+def _hot_group_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(HOT_GROUP_ROWS)))
+
+
+def has_hot_group(rows: DataFrame, group: Sequence[str]) -> bool:
+    """Whether some group has more rows than one task should sort. Reads only the key columns."""
     largest = rows.groupBy(*group).count().orderBy(F.desc("count")).first()
-    return largest is not None and largest["count"] > limit
+    return largest is not None and largest["count"] > _hot_group_rows(rows)
+
+
+def needs_split(table: DataFrame, group: Sequence[str]) -> bool:
+    """`has_hot_group` for a stored table, skipped if its files are less than one task's work."""
+    worth_a_scan = _estimated_bytes(table) >= _hot_group_rows(table) * _STORED_ROW_BYTES
+    return worth_a_scan and has_hot_group(table, group)
 
 
 def with_running_sums(
@@ -81,16 +89,51 @@ def with_rank(
     return counted.select(*rows.columns, F.col("_row_running").cast("int").alias(name))
 
 
+def _salted_join(
+    rows: DataFrame, other: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str
+) -> DataFrame:
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
+    repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
 def fan_out(daily: DataFrame, holders: DataFrame, on: Sequence[str]) -> DataFrame:
     """Give every holder each daily row of its key, spreading a popular key over many tasks.
 
     The output is far larger than either side, which Spark's skew handling cannot see coming.
     So the days are salted, and each holder is repeated once per salt.
     """
-    salted = daily.withColumn("_salt", F.pmod(F.unix_date("pull_date"), F.lit(FAN_OUT_SALTS)))
-    every_salt = F.explode(F.sequence(F.lit(0), F.lit(FAN_OUT_SALTS - 1)))
-    repeated = holders.withColumn("_salt", every_salt).hint("merge")
-    return salted.join(repeated, [*on, "_salt"]).drop("_salt")
+    return _salted_join(daily, holders, on, ["pull_date"], "inner")
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
+    """Left-join a table with one row per key to `rows`, in which any key may be hot.
+
+    Spark splits a skewed join only if neither side is an aggregate and no later step reuses the
+    join's partitioning, and that is rare. So the lookup is broadcast if it is within the
+    session's threshold, being stored and measured first when its estimate is not. A larger one
+    is joined on a key salted with the columns `spread_by`.
+    """
+    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    if _estimated_bytes(lookup) > threshold:
+        lookup = materialize(lookup)
+    if _estimated_bytes(lookup) > threshold:
+        return _salted_join(rows, lookup, on, spread_by, "left")
+    return rows.join(F.broadcast(lookup), list(on), "left")
+
+
+def with_group_values(
+    rows: DataFrame, group: Sequence[str], aggregates: Mapping[str, Column], split: bool = False
+) -> DataFrame:
+    """Give each row some aggregates of its group. With `split`, no task sees a whole group."""
+    if not split:
+        whole = Window.partitionBy(*group)
+        return rows.withColumns({name: value.over(whole) for name, value in aggregates.items()})
+    rows = materialize(rows)
+    values = rows.groupBy(*group).agg(*[value.alias(name) for name, value in aggregates.items()])
+    return join_lookup(rows, values, group, rows.columns)
 
 
 def aggregate_with_medians(
@@ -102,7 +145,8 @@ def aggregate_with_medians(
     the median with a sketch; clamping the values to that bracket leaves the median unchanged,
     and leaves under a thousandth of them distinct. `rows` is read twice.
     """
-    brackets = rows.groupBy(*[F.col(key).alias(f"_{key}") for key in group]).agg(
+    keyed = rows.withColumn("_group", F.struct(*group))
+    brackets = keyed.groupBy("_group").agg(
         *[
             F.percentile_approx(column, _BRACKET, _BRACKET_ACCURACY).alias(f"_{name}")
             for name, column in medians.items()
@@ -114,6 +158,6 @@ def aggregate_with_medians(
         clamped = F.when(value < low, low).when(value > high, high).otherwise(value)
         return F.median(clamped).alias(name)
 
-    same_group = reduce(and_, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in group])
     exact = [median(name, F.col(column)) for name, column in medians.items()]
-    return rows.join(brackets, same_group, "left").groupBy(*group).agg(*others, *exact)
+    bracketed = join_lookup(keyed, brackets, ["_group"], list(medians.values()))
+    return bracketed.groupBy(*group).agg(*others, *exact)

@@ -9,6 +9,7 @@ from strikemart.operators.dashboard import briefing
 from strikemart.operators.ranking import latest_days
 from strikemart.operators.reports import top_flow_alerts, top_gex_strikes
 from strikemart.sources import catalog
+from strikemart.sources.scratch import materialize
 from strikemart.sources.tables import Table
 
 
@@ -18,7 +19,7 @@ class EmptyDashboardError(RuntimeError):
 
 def _read_latest(table: Table) -> DataFrame:
     """Each ticker's latest day. Only the key columns of other partitions are read."""
-    return table.read_matching(latest_days(table.read()))
+    return table.read_matching(materialize(latest_days(table.read())))
 
 
 def read_briefing(spark: SparkSession, target: str, as_of: date) -> DataFrame:

@@ -24,7 +24,8 @@ from strikemart.operators import (
     trend,
     volatility,
 )
-from strikemart.operators.skew import has_hot_group
+from strikemart.operators.conform import schema_conform
+from strikemart.operators.skew import needs_split
 from strikemart.schemas import TICKER_DAY
 from strikemart.session import together
 from strikemart.sources import catalog
@@ -42,14 +43,23 @@ DAY_BY_DAY = (
     catalog.FLOW_PRESSURE,
     catalog.FLOW_SUMMARY,
 )
-_UNUSED_BY_SUMMARIES = ["bid", "ask", "rho", "provider", "vendor_timestamp"]
+# The vendor's columns that no summary and no test reads.
+_PASSED_THROUGH = """
+    provider vendor_timestamp bid_size ask_size rho price_change percent_change prev_day_close
+    opt_open opt_high opt_low tick last_trade_time
+""".split()
 
 
 def sharing(*shared: TableSpec) -> Keep:
-    """Compute the given layers once, on scratch storage, and leave the others lazy."""
+    """Compute the given layers once, on scratch storage, and leave the others lazy.
+
+    This is for queries that end in summaries, so columns that only pass through come back null.
+    """
 
     def keep(spec: TableSpec, rows: DataFrame) -> DataFrame:
-        return materialize(rows.drop(*_UNUSED_BY_SUMMARIES)) if spec in shared else rows
+        if spec not in shared:
+            return rows
+        return schema_conform(materialize(rows.drop(*_PASSED_THROUGH)), rows.schema)
 
     return keep
 
@@ -96,15 +106,16 @@ class OptionLayers:
         cls, quotes: DataFrame, holdings: DataFrame | None = None, keep: Keep = LAZY
     ) -> "OptionLayers":
         """The mart over raw pulls. This measures the largest ticker-day."""
-        split = has_hot_group(quotes, TICKER_DAY)
-        return cls(chain.daily_chain(by_ticker_day(quotes, split)), holdings, split, keep)
+        split = needs_split(quotes, TICKER_DAY)
+        daily = keep(catalog.CHAIN, chain.daily_chain(by_ticker_day(quotes, split)))
+        return cls(daily, holdings, split, keep)
 
     @classmethod
     def from_chain(
         cls, daily: DataFrame, holdings: DataFrame, keep: Keep, since: date | None = None
     ) -> "OptionLayers":
         """The mart over a stored chain. This measures the largest ticker-day."""
-        split = has_hot_group(_from_day(daily, since), TICKER_DAY)
+        split = needs_split(_from_day(daily, since), TICKER_DAY)
         return cls(daily, holdings, split, keep, since)
 
     def build(self, *names: str) -> None:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from strikemart import schemas
+from strikemart.session import splitting_skewed_joins
 from strikemart.sources import catalog
 from strikemart.sources.inputs import Inputs
 from strikemart.sources.tables import Table, TableSpec
@@ -109,7 +110,7 @@ def start_run(spark: SparkSession, job: str, source: str, target: str) -> Iterat
     """Run the block as a job. The load log gets a record for it, and one for each step."""
     run = Run(spark, job, source, target)
     try:
-        with run.step(job):
+        with run.step(job), splitting_skewed_joins(spark):
             yield run
     finally:
         run.store_records()

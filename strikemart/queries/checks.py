@@ -128,7 +128,7 @@ def reconcile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _options_under_test(spark: SparkSession, folder: str) -> OptionLayers:
-    shared = sharing(catalog.CONTRACT_FACTS, catalog.DAILY_SNAPSHOT, catalog.IV_PERCENTILE)
+    shared = sharing(catalog.CHAIN, catalog.DAILY_SNAPSHOT, catalog.IV_PERCENTILE)
     layers = held_layers(spark, folder, shared)
     layers.build("facts")
     layers.build("snapshot", "iv_percentile")

@@ -8,7 +8,7 @@ from strikemart.models.flip_forecast import forecast_flips
 from strikemart.models.gamma_imputation import impute_gamma
 from strikemart.models.pull_anomalies import score_pulls
 from strikemart.models.regime_clusters import cluster_regimes
-from strikemart.operators import indicators, pricing, studies, trend
+from strikemart.operators import indicators, pricing, studies, trend, zero_gamma
 from strikemart.operators.exposure import daily_totals
 from strikemart.operators.volatility import atm_iv
 from strikemart.queries.bars import TRAILING_RANK_BARS, bar_regime
@@ -66,12 +66,14 @@ def implied_vol_solve(spark: SparkSession, folder: str) -> DataFrame:
 
 def iv_smile_fit(spark: SparkSession, folder: str) -> DataFrame:
     """The level, slope and curvature of the volatility smile of every expiry and day."""
-    return pricing.iv_smile_fit(market_layers(spark, folder).facts)
+    layers = market_layers(spark, folder)
+    return pricing.iv_smile_fit(layers.facts, layers.split)
 
 
 def zero_gamma_level(spark: SparkSession, folder: str) -> DataFrame:
     """The price near the spot at which each ticker-day's net exposure would change sign."""
-    return pricing.zero_gamma_level(market_layers(spark, folder).facts)
+    layers = market_layers(spark, folder)
+    return zero_gamma.zero_gamma_level(layers.facts, layers.split)
 
 
 def gex_flip_forecast(spark: SparkSession, folder: str, start: date = HOLDOUT_START) -> DataFrame:

@@ -4,7 +4,7 @@ import threading
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -54,6 +54,11 @@ def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
                     spark.conf.unset(key)
 
 
+def splitting_skewed_joins(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, Spark splits a hot join key even if that costs a later step a shuffle."""
+    return default_setting(spark, "spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+
+
 def together(spark: SparkSession, *tasks: Callable[[], object]) -> list:
     """Submit independent Spark work side by side, so that one job's tail idles no executor.
 

@@ -12,6 +12,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from strikemart.session import splitting_skewed_joins
 from strikemart.sources.inputs import Inputs
 from strikemart.sources.tables import Table, TableSpec
 
@@ -49,7 +50,7 @@ class TableStream(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.rows()
-            .writeStream.foreachBatch(lambda batch, _: self.apply(batch))
+            .writeStream.foreachBatch(self._on_batch)
             .option("checkpointLocation", f"{self.target}/_checkpoints/{self.name}")
             .trigger(**trigger)
             .start()
@@ -59,3 +60,7 @@ class TableStream(ABC):
         """Take in everything that landed since the last run, and return the output table."""
         self.start().awaitTermination()
         return self.table(self.output).read()
+
+    def _on_batch(self, batch: DataFrame, _batch_id: int) -> None:
+        with splitting_skewed_joins(self.spark):
+            self.apply(batch)

@@ -119,12 +119,16 @@ class FlowAlertStream(TableStream):
     output = FLOW_ALERTS
 
     def rows(self) -> DataFrame:
-        decoded = occ_decode(self.landing("option_quotes")).where(F.col("expiry").isNotNull())
-        return decoded.fillna({"volume": 0}).select(*SEEN_FLOW.schema.names)
+        quotes = self.landing("option_quotes").fillna({"volume": 0})
+        return occ_decode(quotes).select(*SEEN_FLOW.schema.names)
 
     def apply(self, batch: DataFrame) -> None:
+        with cached(batch.distinct()) as quotes:
+            self._restate(quotes.where(F.col("expiry").isNotNull()))
+
+    def _restate(self, batch: DataFrame) -> None:
         seen = self.table(SEEN_FLOW)
-        seen.insert_missing(batch.distinct())
+        seen.insert_missing(batch)
         spans = batch.groupBy(*CONTRACT).agg(
             F.min("pull_date").alias("first_touched"), F.max("pull_date").alias("last_touched")
         )

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from strikemart.operators.market import QUANTILES, distinct_contracts, iv_quantiles
-from strikemart.operators.pricing import implied_vol_solve, iv_smile_fit, zero_gamma_level
+from strikemart.operators.pricing import implied_vol_solve, iv_smile_fit
+from strikemart.operators.zero_gamma import zero_gamma_level
 from tests.builders import MONDAY, day, fact, facts_of
 
 
@@ -64,7 +65,8 @@ def test_facts_without_usable_inputs_are_not_solved(spark):
     assert [(row.status, row.solved_iv) for row in solved] == [("no_input", None)] * 6
 
 
-def test_smiles_are_least_squares_even_when_ill_conditioned(spark):
+@pytest.mark.parametrize("split", [False, True])
+def test_smiles_are_least_squares_even_when_ill_conditioned(spark, split):
     rng = random.Random(2)
     chains = [
         (20, [15, 18, 20, 20, 22, 30]),
@@ -83,7 +85,7 @@ def test_smiles_are_least_squares_even_when_ill_conditioned(spark):
     rows += [fact(k, on=11, implied_vol=0.3, spot=0.0) for k in (10, 20, 30)]
     rows += [fact(on=12, implied_vol=0.3)]
 
-    fits = iv_smile_fit(facts_of(spark, *rows)).orderBy("pull_date").collect()
+    fits = iv_smile_fit(facts_of(spark, *rows), split).orderBy("pull_date").collect()
     for fit, (spot, _), chain in zip(fits, chains, points, strict=True):
         strikes, vols = np.array(chain).T
         x = np.log(strikes / spot)
@@ -94,7 +96,8 @@ def test_smiles_are_least_squares_even_when_ill_conditioned(spark):
         assert fit.rmse <= np.sqrt(np.mean((best - vols) ** 2)) + 1e-5
 
 
-def test_the_zero_gamma_price_is_a_zero_in_the_nearest_crossing(spark):
+@pytest.mark.parametrize("split", [False, True])
+def test_the_zero_gamma_price_is_a_zero_in_the_nearest_crossing(spark, split):
     rng, days = random.Random(3), defaultdict(list)
     for n in range(60):
         spot = {0: 0.0, 1: -20.0}.get(n, 20.0)
@@ -104,7 +107,7 @@ def test_the_zero_gamma_price_is_a_zero_in_the_nearest_crossing(spark):
             row = fact(*terms, spot=spot, implied_vol=vol, open_interest=rng.randrange(1, 900))
             days[day(n)].append(row)
 
-    levels = zero_gamma_level(facts_of(spark, *sum(days.values(), []))).collect()
+    levels = zero_gamma_level(facts_of(spark, *sum(days.values(), [])), split).collect()
     assert len(levels) == 60 and max(level.crossings for level in levels) > 2
     for level in levels:
         rows, grid = days[level.pull_date], [level.spot * (0.8 + 0.02 * i) for i in range(21)]

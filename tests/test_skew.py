@@ -7,7 +7,13 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from strikemart.operators.skew import aggregate_with_medians, fan_out, has_hot_group, with_rank
+from strikemart.operators.skew import (
+    aggregate_with_medians,
+    fan_out,
+    has_hot_group,
+    join_lookup,
+    with_rank,
+)
 from strikemart.queries.definitions import definition
 from strikemart.queries.index import all_queries
 from strikemart.session import default_setting
@@ -61,6 +67,17 @@ def test_one_ticker_fans_out_over_several_tasks(spark, fixed_tasks):
     assert largest_task_share(pairs) < 0.35
 
 
+@pytest.mark.parametrize("threshold", ["1MB", "1b"])
+def test_a_lookup_is_broadcast_only_if_small_and_else_salted(spark, fixed_tasks, capsys, threshold):
+    rows = spark.range(9000).withColumn("key", F.when(F.col("id") > 0, F.col("id") % 3000 > 0))
+    lookup = rows.where("key").groupBy("key").count()
+    with default_setting(spark, "spark.sql.autoBroadcastJoinThreshold", threshold):
+        joined = join_lookup(rows, lookup, ["key"], ["id"])
+        assert ("Broadcast" in plan_of(joined, capsys)) == (threshold == "1MB")
+        assert largest_task_share(joined.where("coalesce(count, 1) > 0").drop("count")) < 0.35
+        assert (joined.count(), joined.where("count = 8997").count()) == (9000, 8997)
+
+
 def test_medians_are_exact_for_groups_of_any_size(spark):
     rng = random.Random(1)
     sizes = (1, 2, 3, 60_000, 60_001)
