@@ -26,7 +26,7 @@ PRIOR_WEIGHTS = {"priced_gamma": 1.0, "typical_gamma": 0.0, "fallback_gamma": 1.
 PRIOR_VOL = 0.3
 TERMS = ["option_type", "spot", "strike", "dte", "mid_price"]
 
-_SMALL_GAMMA = 0.01
+_SMALL_ERROR = 0.001
 
 
 @dataclass(frozen=True)
@@ -46,8 +46,10 @@ class GammaModel:
         )
         prior = _prior_examples(examples.sparkSession)
         rows = _with_features(examples, vols).select(*prior.columns).unionByName(prior)
-        # Errors grow with gamma, so large ones, which stale prices produce, must weigh less.
-        weight = 1 / sum(map(F.col, PRIOR_WEIGHTS), F.lit(_SMALL_GAMMA))
+        # Stale prices give wild gammas. Weighting by the inverse error turns squared errors into
+        # roughly absolute ones, so that those rows cannot pull the fit.
+        expected = sum(F.col(name) * share for name, share in PRIOR_WEIGHTS.items())
+        weight = 1 / (F.abs(F.col("gamma") - expected) + _SMALL_ERROR)
         assembler = VectorAssembler(inputCols=list(PRIOR_WEIGHTS), outputCol="features")
         regression = LinearRegression(labelCol="gamma", weightCol="weight", fitIntercept=False)
         blend = Pipeline(stages=[assembler, regression]).fit(rows.withColumn("weight", weight))

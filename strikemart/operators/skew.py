@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strikemart.session import broadcast_threshold, estimated_bytes
 from strikemart.sources.scratch import materialize
 
 Order = Sequence[str | Column]
@@ -18,11 +19,6 @@ _BRACKET_ACCURACY = 10_000
 _BRACKET = [0.5 - 3 / _BRACKET_ACCURACY, 0.5 + 3 / _BRACKET_ACCURACY]
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    """Catalyst's estimate: the file size of a stored table, and too high for an aggregate."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-
-
 def _hot_group_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(HOT_GROUP_ROWS)))
 
@@ -35,7 +31,7 @@ def has_hot_group(rows: DataFrame, group: Sequence[str]) -> bool:
 
 def needs_split(table: DataFrame, group: Sequence[str]) -> bool:
     """`has_hot_group` for a stored table, skipped if its files are less than one task's work."""
-    worth_a_scan = _estimated_bytes(table) >= _hot_group_rows(table) * _STORED_ROW_BYTES
+    worth_a_scan = estimated_bytes(table) >= _hot_group_rows(table) * _STORED_ROW_BYTES
     return worth_a_scan and has_hot_group(table, group)
 
 
@@ -116,10 +112,10 @@ def join_lookup(
     session's threshold, being stored and measured first when its estimate is not. A larger one
     is joined on a key salted with the columns `spread_by`.
     """
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    if _estimated_bytes(lookup) > threshold:
+    threshold = broadcast_threshold(rows.sparkSession)
+    if estimated_bytes(lookup) > threshold:
         lookup = materialize(lookup)
-    if _estimated_bytes(lookup) > threshold:
+    if estimated_bytes(lookup) > threshold:
         return _salted_join(rows, lookup, on, spread_by, "left")
     return rows.join(F.broadcast(lookup), list(on), "left")
 

@@ -14,6 +14,7 @@ from strikemart.operators import chain, documents, load_log, merge
 from strikemart.plans.layers import OptionLayers
 from strikemart.plans.run import Run, start_run, utc_now
 from strikemart.schemas import CONTRACT_DAY
+from strikemart.session import together
 from strikemart.sources import catalog
 from strikemart.sources.chain_table import ChainTable
 from strikemart.sources.inputs import Inputs
@@ -32,11 +33,21 @@ def open_chain(inputs: Inputs, target: str) -> ChainTable:
 
 
 @contextmanager
-def landed_entries(landed: DataFrame, rejected: Table) -> Iterator[DataFrame]:
-    """Parse documents once: set the unreadable ones aside, and give the others' quotes."""
+def receiving(
+    landed: DataFrame, inputs: Inputs, target: str
+) -> Iterator[tuple[ChainTable, DataFrame]]:
+    """Give the chain table and the quotes of the `landed` documents, which are parsed once.
+
+    Unreadable documents are set aside in a table of their own.
+    """
+    rejected = Table.open(inputs.spark, target, catalog.REJECTED_DOCUMENTS)
     with cached(documents.read_entries(landed)) as entries:
-        rejected.insert_missing(documents.unreadable_documents(entries))
-        yield documents.quote_rows(entries)
+        table, _ = together(
+            inputs.spark,
+            lambda: open_chain(inputs, target),
+            lambda: rejected.insert_missing(documents.unreadable_documents(entries)),
+        )
+        yield table, documents.quote_rows(entries)
 
 
 def _stored_from_first_day(table: Table, batch: DataFrame) -> DataFrame:
@@ -57,8 +68,7 @@ def load_chain(spark: SparkSession, source: str, target: str) -> DataFrame:
 def update_chain(run: Run) -> ChainTable:
     """The step of `load_chain`."""
     with run.step(catalog.CHAIN.name) as step:
-        table = open_chain(run.inputs, run.target)
-        with landed_entries(run.inputs.documents, run.table(catalog.REJECTED_DOCUMENTS)) as batch:
+        with receiving(run.inputs.documents, run.inputs, run.target) as (table, batch):
             on_time = merge.on_time_rows(batch, _stored_from_first_day(table, batch), "pull_date")
             winners = materialize(chain.occ_decode(chain.newest_entries(on_time)))
         table.replace(winners, winners.select(*CONTRACT_DAY))
@@ -73,9 +83,7 @@ def backfill_chain(spark: SparkSession, source: str, target: str) -> DataFrame:
     """
     with start_run(spark, "backfill_chain", source, target) as run:
         with run.step(catalog.CHAIN.name, backfill=True) as step:
-            table = open_chain(run.inputs, run.target)
-            rejected = run.table(catalog.REJECTED_DOCUMENTS)
-            with landed_entries(run.inputs.documents, rejected) as batch:
+            with receiving(run.inputs.documents, run.inputs, run.target) as (table, batch):
                 refused = merge.late_rows(batch, _stored_from_first_day(table, batch), "pull_date")
                 late = materialize(chain.newest_entries(refused))
             outcomes = materialize(chain.with_backfill_outcome(late, table.read_around(late)))

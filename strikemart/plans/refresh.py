@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strikemart.plans.chain_load import landed_entries, merge_entries, open_chain
+from strikemart.plans.chain_load import merge_entries, open_chain, receiving
 from strikemart.plans.layers import OptionLayers
 from strikemart.plans.run import Run, start_run
 from strikemart.schemas import TICKER_DAY
 from strikemart.sources import catalog
 from strikemart.sources.scratch import materialize
-from strikemart.sources.tables import Table, TableSpec
+from strikemart.sources.tables import TableSpec
 
 FIGURES = ["spot", "net_gex", "max_pain_strike", "pc_ratio"]
 
@@ -26,7 +26,7 @@ def refresh_snapshot(spark: SparkSession, source: str, target: str) -> DataFrame
             lambda: OptionLayers.from_chain(chain.read(), positions, run.publish).snapshot
         )
         with run.step(catalog.CHAIN.name):
-            touched = _merge_documents(run, chain)
+            touched = _merge_documents(run)
 
         def stored(spec: TableSpec) -> DataFrame:
             return run.table(spec).read_matching(touched)
@@ -51,13 +51,13 @@ def refresh_snapshot(spark: SparkSession, source: str, target: str) -> DataFrame
     )
 
 
-def _merge_documents(run: Run, chain: Table) -> DataFrame:
+def _merge_documents(run: Run) -> DataFrame:
     """Merge the documents, and return the ticker-days on which one of them supplies a quote.
 
     Those are read off the merged chain, so a run after a stop finds the same ones again.
     """
     documents = run.inputs.documents
-    with landed_entries(documents, run.table(catalog.REJECTED_DOCUMENTS)) as entries:
+    with receiving(documents, run.inputs, run.target) as (chain, entries):
         merge_entries(chain, entries)
     winners = chain.read_matching(documents.select("pull_date", "doc_id"))
     return materialize(winners.select(*TICKER_DAY).distinct())

@@ -18,7 +18,7 @@ def chain_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_landing_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly counts of the streamed documents."""
-    return _caught_up(documents.LandingMonitor, spark, folder).drop("window_date")
+    return _caught_up(documents.LandingMonitor, spark, folder)
 
 
 def stream_daily_gex(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Session set-up. No result depends on these settings; any session will do."""
+"""Working with the session. No result depends on the settings here; any session will do."""
 
 import threading
 from collections import Counter
@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -32,6 +32,16 @@ def get_session(master: str | None = None, settings: Mapping | None = None) -> S
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Catalyst's estimate: the file size of a stored table, and too high for an aggregate."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def broadcast_threshold(spark: SparkSession) -> int:
+    """`spark.sql.autoBroadcastJoinThreshold` in bytes."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 @contextmanager
 def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Apply a tuning setting inside the block, unless the session has chosen its own value.

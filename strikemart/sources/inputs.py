@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from strikemart import schemas
+from strikemart.session import estimated_bytes
 from strikemart.sources.files import Location
 
 INPUT_SCHEMAS = {
@@ -23,6 +24,7 @@ INPUT_SCHEMAS = {
     "reconciliation_rules": schemas.RECONCILIATION_RULES,
 }
 
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
 _DOCUMENT_FILES = schemas.declare("value string, provider string, pull_date date, ticker string")
 _DOCUMENT_NAME = r"^([0-9]+)_([0-9]+)\.json$"
 
@@ -108,10 +110,10 @@ class Inputs:
 
     @cached_property
     def documents(self) -> DataFrame:
-        """Chain documents. JSON is small on disk and slow to parse, so few splits are spread."""
+        """Chain documents. They are slow to parse, so even a small table is given to all cores."""
         documents = self.read("chain_documents")
         cores = self.spark.sparkContext.defaultParallelism
-        if documents.rdd.getNumPartitions() * 2 <= cores:
+        if estimated_bytes(documents) < cores * _SMALLEST_SPLIT_BYTES:
             return documents.repartition(cores, "doc_id")
         return documents
 

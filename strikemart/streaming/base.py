@@ -45,6 +45,10 @@ class TableStream(ABC):
     def table(self, spec: TableSpec) -> Table:
         return Table.open(self.spark, f"{self.target}/{self.name}", spec)
 
+    def result(self) -> DataFrame:
+        """The output table as it stands."""
+        return self.table(self.output).read()
+
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new files at an interval such as "5 minutes"; without one, just once."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -59,7 +63,7 @@ class TableStream(ABC):
     def catch_up(self) -> DataFrame:
         """Take in everything that landed since the last run, and return the output table."""
         self.start().awaitTermination()
-        return self.table(self.output).read()
+        return self.result()
 
     def _on_batch(self, batch: DataFrame, _batch_id: int) -> None:
         with splitting_skewed_joins(self.spark):

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame
 from strikemart import schemas
 from strikemart.functions.dates import utc_date
 from strikemart.operators.documents import document_counts, hourly_landings, with_pull_hour
-from strikemart.plans.chain_load import landed_entries, merge_entries, open_chain
+from strikemart.plans.chain_load import merge_entries, open_chain, receiving
 from strikemart.sources import catalog
 from strikemart.sources.scratch import cached
-from strikemart.sources.tables import Partitioning, Table, TableSpec
+from strikemart.sources.tables import Partitioning, TableSpec
 from strikemart.streaming.base import TableStream
 
 _HOUR = ["provider", "window_start"]
@@ -41,17 +41,15 @@ class ChainStream(TableStream):
     name = "chain"
     output = catalog.CHAIN
 
-    def table(self, spec: TableSpec) -> Table:
-        if spec is catalog.CHAIN:
-            return open_chain(self.inputs, self.target)
-        return Table.open(self.spark, self.target, spec)
+    def result(self) -> DataFrame:
+        return open_chain(self.inputs, self.target).read()
 
     def rows(self) -> DataFrame:
         return self.landing("chain_documents")
 
     def apply(self, batch: DataFrame) -> None:
-        with landed_entries(batch, self.table(catalog.REJECTED_DOCUMENTS)) as entries:
-            merge_entries(self.table(self.output), entries)
+        with receiving(batch, self.inputs, self.target) as (chain, entries):
+            merge_entries(chain, entries)
 
 
 class LandingMonitor(TableStream):
@@ -60,6 +58,9 @@ class LandingMonitor(TableStream):
     name = "landing_monitor"
     output = HOURLY_LANDINGS
 
+    def result(self) -> DataFrame:
+        return super().result().drop("window_date")
+
     def rows(self) -> DataFrame:
         return _dated(with_pull_hour(document_counts(self.landing("chain_documents"))))
 

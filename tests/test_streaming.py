@@ -46,9 +46,9 @@ def stream_in_pieces(spark, tables, folder, name):
     write_inputs(source, **{table: rows for table, rows in tables.items() if table not in streamed})
     for piece in range(3):
         write_inputs(source, **{table: deliveries(tables[table])[piece] for table in streamed})
-        result = stream(spark, source, target).catch_up().drop("window_date").toArrow()
+        result = stream(spark, source, target).catch_up().toArrow()
     forget_last_commit(target, stream)
-    return result, stream(spark, source, target).catch_up().drop("window_date").toArrow()
+    return result, stream(spark, source, target).catch_up().toArrow()
 
 
 @pytest.fixture(scope="module")
