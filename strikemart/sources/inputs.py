@@ -2,7 +2,7 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -25,7 +25,6 @@ INPUT_SCHEMAS = {
 }
 
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
-_DOCUMENT_FILES = schemas.declare("value string, provider string, pull_date date, ticker string")
 _DOCUMENT_NAME = r"^([0-9]+)_([0-9]+)\.json$"
 
 
@@ -42,6 +41,19 @@ def read_csv_list(spark: SparkSession, path: str, schema: StructType) -> DataFra
     )
 
 
+def _unescaped(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
+def _folder_value(key: str) -> Column:
+    """The value in a file's folder `key=value`. Partition discovery fails while none has landed."""
+    path = F.col("_metadata.file_path")
+    found = F.nullif(F.regexp_extract(path, f".*/{key}=([^/]+)/", 1), F.lit(""))
+    misplaced = F.raise_error(F.concat(path, F.lit(f" is not below a folder {key}=...")))
+    # It is escaped once as a folder name, and again as part of a URI.
+    return F.coalesce(_unescaped(_unescaped(found)), misplaced).alias(key)
+
+
 def read_document_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """Read a folder with one JSON file per chain document, as a batch or as a stream.
 
@@ -49,19 +61,22 @@ def read_document_files(reader: DataFrameReader | DataStreamReader, path: str) -
     microseconds>.json` carries those two values. For any other name the id is a hash of the
     file's place in the folder, and the pull time is when the file landed.
     """
-    files = reader.schema(_DOCUMENT_FILES).text(path, wholetext=True)
-    name, landed_at = F.col("_metadata.file_name"), F.col("_metadata.file_modification_time")
-    named_id = F.regexp_extract(name, _DOCUMENT_NAME, 1).try_cast("bigint")
-    named_micros = F.regexp_extract(name, _DOCUMENT_NAME, 2).try_cast("bigint")
-    return files.select(
-        F.coalesce(named_id, F.xxhash64("provider", "pull_date", "ticker", name)).alias("doc_id"),
-        "ticker",
-        "provider",
-        "pull_date",
-        F.coalesce(F.timestamp_micros(named_micros), landed_at).alias("pull_ts_utc"),
-        landed_at.alias("landed_at"),
+    place = ["provider", "pull_date", "ticker"]
+    files = reader.text(path, wholetext=True, recursiveFileLookup=True).select(
+        *map(_folder_value, place),
+        F.col("_metadata.file_name").alias("name"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("value").alias("payload"),
     )
+    named_id = F.regexp_extract("name", _DOCUMENT_NAME, 1).try_cast("bigint")
+    named_micros = F.regexp_extract("name", _DOCUMENT_NAME, 2).try_cast("bigint")
+    return files.withColumns(
+        {
+            "doc_id": F.coalesce(named_id, F.xxhash64(*place, "name")),
+            "pull_date": F.to_date("pull_date"),
+            "pull_ts_utc": F.coalesce(F.timestamp_micros(named_micros), "landed_at"),
+        }
+    ).select(*schemas.DOCUMENTS.names)
 
 
 class Inputs:

@@ -145,9 +145,18 @@ def test_a_csv_list_with_a_wrong_header_or_value_is_refused(spark, tmp_path, tex
         Inputs(spark, tmp_path).holidays.collect()
 
 
-def test_documents_read_the_same_from_a_folder_of_json_files(spark, tmp_path):
+def test_a_landing_folder_may_be_empty_but_not_hold_stray_files(spark, tmp_path):
+    (tmp_path / "chain_documents").mkdir()
+    assert Inputs(spark, tmp_path).documents.isEmpty()
+    (tmp_path / "chain_documents" / "stray.json").write_text("{}")
+    with pytest.raises(Exception, match="stray.json is not below a folder"):
+        Inputs(spark, tmp_path).documents.collect()
+
+
+@pytest.mark.parametrize(("ticker", "escaped"), [("007", "007"), ("BRK/B +W", "BRK%2FB +W")])
+def test_documents_read_the_same_from_a_folder_of_json_files(spark, tmp_path, ticker, escaped):
     payload = document(7, entry())["payload"].replace(", ", ",\n")
-    folder = tmp_path / f"chain_documents/provider=feed/pull_date={day(0)}/ticker=007"
+    folder = tmp_path / f"chain_documents/provider=feed/pull_date={day(0)}/ticker={escaped}"
     folder.mkdir(parents=True)
     (folder / f"7_{int(at(0).timestamp())}000000.json").write_text(payload)
     (folder / "unnamed.json").write_text(payload)
@@ -155,7 +164,7 @@ def test_documents_read_the_same_from_a_folder_of_json_files(spark, tmp_path):
     documents = Inputs(spark, tmp_path).documents
     assert documents.dtypes == frame(spark, schemas.DOCUMENTS, []).dtypes
     provenance = tuples(documents, "provider pull_date ticker payload")
-    assert provenance == [("feed", day(0), "007", payload)] * 2
+    assert provenance == [("feed", day(0), ticker, payload)] * 2
     assert tuples(documents.where("pull_ts_utc <> landed_at"), "doc_id pull_ts_utc") == [(7, at(0))]
 
 

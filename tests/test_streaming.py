@@ -109,3 +109,18 @@ def test_json_files_stream_in_and_a_restart_takes_only_new_ones(spark, tmp_path)
     files = data_files(tmp_path / "out")
     catch_up()
     assert data_files(tmp_path / "out") == files
+
+
+def test_a_running_stream_waits_for_the_first_file(spark, tmp_path):
+    (tmp_path / "in/chain_documents").mkdir(parents=True)
+    stream = documents.LandingMonitor(spark, tmp_path / "in", tmp_path / "out")
+    query = stream.start(every="1 second")
+    try:
+        folder = tmp_path / f"in/chain_documents/provider=feed/pull_date={day(0)}/ticker=ABC"
+        folder.mkdir(parents=True)
+        (tmp_path / "answer.json").write_text(document(1, entry())["payload"])
+        (tmp_path / "answer.json").rename(folder / "answer.json")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tuples(stream.result(), "documents entries") == [(1, 1)]
