@@ -6,7 +6,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from strikemart.operators.bars import LOOKBACK_DAYS
 from strikemart.plans.bar_load import load_bars
@@ -14,6 +14,7 @@ from strikemart.plans.briefing import EmptyDashboardError, read_briefing
 from strikemart.plans.calendar_load import load_calendar
 from strikemart.plans.chain_load import audit_documents, backfill_chain, load_chain
 from strikemart.plans.marts import build_bar_mart, build_options_mart
+from strikemart.plans.modelling import MODELS, apply_model, train_model
 from strikemart.plans.refresh import refresh_snapshot
 from strikemart.plans.run import utc_now
 from strikemart.plans.scorecard import score_marts
@@ -21,11 +22,9 @@ from strikemart.queries.index import all_queries
 from strikemart.session import get_session
 from strikemart.streaming import bars, documents, quotes
 
-# Jobs that take nothing but a source and a target folder.
-JOBS = {
-    "bar-mart": build_bar_mart,
-    "load-calendar": load_calendar,
-    "load-chain": load_chain,
+# Jobs that take nothing but a source and a target folder. The second kind returns a report.
+JOBS = {"bar-mart": build_bar_mart, "load-calendar": load_calendar, "load-chain": load_chain}
+REPORTING_JOBS = {
     "backfill-chain": backfill_chain,
     "refresh-snapshot": refresh_snapshot,
     "audit-documents": audit_documents,
@@ -44,12 +43,29 @@ STREAMS = {
     )
 }
 _FOLDERS = {"source": "folder of input tables", "target": "folder of the stored marts"}
+_OUTPUT = "new folder for the result as Parquet; default print its first 20 rows"
+
+
+def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        rows.write.parquet(args.output)
+    else:
+        rows.show()
 
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     JOBS[args.command](spark, args.source, args.target)
 
 
+def _run_reporting_job(spark: SparkSession, args: argparse.Namespace) -> None:
+    _deliver(REPORTING_JOBS[args.command](spark, args.source, args.target), args)
+
+
+def _use_model(spark: SparkSession, args: argparse.Namespace) -> None:
+    job = train_model if args.command == "train" else apply_model
+    _deliver(job(spark, args.target, args.name, args.start, args.model), args)
+
+
 def _build_options(spark: SparkSession, args: argparse.Namespace) -> None:
     build_options_mart(spark, args.source, args.target, args.full_refresh)
 
@@ -78,11 +94,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    rows = all_queries()[args.name](spark, args.source)
-    if args.output:
-        rows.write.parquet(args.output)
-    else:
-        rows.show()
+    _deliver(all_queries()[args.name](spark, args.source), args)
 
 
 def _instant(text: str) -> datetime:
@@ -112,6 +124,10 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         command(name, _summary(job), _run_job, "source", "target")
 
+    for name, job in REPORTING_JOBS.items():
+        report = command(name, _summary(job), _run_reporting_job, "source", "target")
+        report.add_argument("--output", help=_OUTPUT)
+
     load = command("load-bars", _summary(load_bars), _load_bars, "source", "target")
     load.add_argument(
         "--lookback-days", type=int, default=LOOKBACK_DAYS, help="for pulls that do not state one"
@@ -131,9 +147,18 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="interval such as '5 minutes'; default catch up and stop")
     stream.add_argument("--files-per-batch", type=int, help="default all that are new")
 
+    for name, text in {"train": "Fit and store a model.", "predict": "Apply a stored one."}.items():
+        model = command(name, text, _use_model, "target")
+        model.add_argument("name", choices=MODELS)
+        model.add_argument("--model", required=True, help="folder of the stored model")
+        model.add_argument(
+            "--start", required=True, type=date.fromisoformat, help="first day to score, not learn"
+        )
+        model.add_argument("--output", help=_OUTPUT)
+
     query = command("query", "Run a ready-made query on the input tables.", _query, "source")
     query.add_argument("name", choices=all_queries(), metavar="NAME")
-    query.add_argument("--output", help="new folder for Parquet; default print the first 20")
+    query.add_argument("--output", help=_OUTPUT)
 
     command("list-queries", "List the ready-made queries.", None)
     return parser

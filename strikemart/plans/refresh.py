@@ -19,6 +19,7 @@ def refresh_snapshot(spark: SparkSession, source: str, target: str) -> DataFrame
 
     The first run publishes both tables in full. After that only the partitions of touched days
     are read and rewritten. Returns the figures of each touched ticker-day, before and after.
+    A changed position list reaches the series of untouched days with the next daily run.
     """
     with start_run(spark, "refresh_snapshot", source, target) as run:
         chain, positions = open_chain(run.inputs, run.target), run.inputs.positions

@@ -60,7 +60,10 @@ def dashboard(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_briefing(spark: SparkSession, folder: str, as_of: date = REPORT_DAY) -> DataFrame:
-    """Each position's latest figures, top strikes, flow alerts, coming events and verdicts."""
+    """Each position's latest figures, top strikes, flow alerts, coming events and verdicts.
+
+    This derives the mart from the inputs; `plans.briefing.read_briefing` reads a built one.
+    """
     layers = held_layers(spark, folder, DASHBOARD_SHARES)
     latest = latest_rows(layers.snapshot)
     return briefing(

@@ -214,6 +214,17 @@ def test_each_mart_gets_a_json_scorecard(awkward, marts):
     assert freshness == {"options": "fail", "bars": "warn"}
 
 
+@pytest.mark.parametrize(("name", "scored"), [("gex_flip", "true"), ("gamma", "role = 'fill'")])
+def test_a_stored_model_scores_as_it_did_when_trained(spark, marts, tmp_path, name, scored):
+    options = ["--target", str(marts), "--model", f"{tmp_path}/model", "--start", str(day(21))]
+    for command in ("train", "predict"):
+        assert main([command, name, *options, "--output", f"{tmp_path}/{command}"]) == 0
+    later = spark.read.parquet(f"{tmp_path}/predict")
+    first = spark.read.parquet(f"{tmp_path}/train").where(f"pull_date >= '{day(21)}' AND {scored}")
+    assert not later.isEmpty()
+    assert_same_rows(later, first.select(later.columns))
+
+
 def test_a_daily_run_restates_only_what_changed_and_equals_a_full_build(spark, tmp_path):
     near, far = symbol(expiry=day(110)), symbol(30, expiry=day(200))
     history = [quote(near, on=n, open_interest=100 + n, iv=0.3) for n in (0, 1, 30, 60, 88)]
