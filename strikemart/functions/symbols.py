@@ -18,6 +18,11 @@ def symbol_suffix(symbol: Column, ticker: Column) -> Column:
     return F.when(standard, symbol.substr(-SUFFIX_LENGTH, SUFFIX_LENGTH))
 
 
+def may_be_call(symbol: Column) -> Column:
+    """A cheap test that every call's symbol passes, and no put's."""
+    return symbol.substr(-9, 1) == "C"
+
+
 def _number(text: Column) -> Column:
     return F.when(text.rlike(r"\A[0-9]+\z"), text.cast("int"))
 

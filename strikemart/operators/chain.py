@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from strikemart.functions.aggregates import first_by
 from strikemart.functions.fence import once
 from strikemart.functions.labels import first_match
-from strikemart.functions.symbols import expiry_date, suffix_fields, symbol_suffix
+from strikemart.functions.symbols import expiry_date, may_be_call, suffix_fields, symbol_suffix
 from strikemart.operators.ranking import first_per_key
 from strikemart.schemas import CONTRACT, CONTRACT_DAY
 
@@ -33,6 +33,11 @@ def daily_chain(quotes: DataFrame) -> DataFrame:
     return first_per_key(occ_decode(quotes), CONTRACT_DAY, [F.desc("pull_ts_utc")])
 
 
+def call_quotes(quotes: DataFrame) -> DataFrame:
+    """Drop the puts before any shuffle. All pulls of a symbol stay or go together."""
+    return quotes.where(may_be_call(F.col("option_symbol")))
+
+
 def newest_entries(entries: DataFrame) -> DataFrame:
     """Per contract and day, the entry of the latest pull, then document, then place in it.
 

@@ -9,9 +9,9 @@ from strikemart.functions.dates import daily_series
 from strikemart.functions.labels import first_match
 from strikemart.functions.numeric import percent, reaches
 from strikemart.operators.ranking import first_per_key
-from strikemart.operators.skew import fan_out
+from strikemart.operators.skew import fan_out, join_lookup
 from strikemart.operators.volatility import volatility_context
-from strikemart.schemas import POSITION_DAY, TICKER_DAY
+from strikemart.schemas import CONTRACT_DAY, POSITION_DAY, TICKER_DAY
 
 # Multiples of the strike at which a warrant is near the money, and safely in it.
 NEAR_MONEY = 0.9
@@ -58,20 +58,26 @@ def position_monitor(spots: DataFrame, positions: DataFrame, percentiles: DataFr
     return monitor.select(*schemas.POSITION_MONITOR.names)
 
 
+def held_calls(rows: DataFrame, positions: DataFrame) -> DataFrame:
+    """The decoded quotes or facts of the calls that match a position's expiry and strike."""
+    contract = ["ticker", "expiry", "strike"]
+    held = positions.select(*_HELD_CONTRACT).toDF(*contract).distinct()
+    calls = rows.where(F.col("option_type") == "call")
+    marked = join_lookup(calls, held.withColumn("_held", F.lit(True)), contract, CONTRACT_DAY)
+    return marked.where("_held").select(*rows.columns)
+
+
 def position_mtm(facts: DataFrame, positions: DataFrame) -> DataFrame:
     """Mark each position to the listed call with its strike and expiry.
 
     A warrant is one share's worth, so there is no contract multiplier. Where there is no prior
     value, as on the first day, the day's profit is the whole value.
     """
-    held_calls = (
-        facts.where(F.col("option_type") == "call")
-        .withColumnsRenamed({"expiry": "warrant_expiry", "strike": "warrant_strike"})
-        .join(positions.select(*_HELD_CONTRACT).distinct(), _HELD_CONTRACT, "left_semi")
-    )
+    names = {"expiry": "warrant_expiry", "strike": "warrant_strike"}
+    calls = held_calls(facts, positions).withColumnsRenamed(names)
     # Marks and their lags are taken once per contract, before they fan out to its holders.
     marks = (
-        first_per_key(held_calls, [*_HELD_CONTRACT, "pull_date"], ["option_symbol"])
+        first_per_key(calls, [*_HELD_CONTRACT, "pull_date"], ["option_symbol"])
         .withColumn("warrant_mark", F.coalesce("mid_price", "theo", "last_trade_price"))
         .withColumn("prior_mark", F.lag("warrant_mark").over(daily_series(*_HELD_CONTRACT)))
     )

@@ -9,13 +9,13 @@ from strikemart.operators import quality, reconciliation
 from strikemart.operators.bars import PRICES
 from strikemart.operators.calendar import date_spine
 from strikemart.operators.exposure import daily_totals
-from strikemart.operators.volatility import atm_iv
 from strikemart.plans.assertions import assert_bar_mart, assert_options_mart
 from strikemart.plans.layers import BarLayers, OptionLayers, sharing
 from strikemart.plans.run import start_run
 from strikemart.plans.scorecard import publish_scorecard, scorecard
 from strikemart.queries.common import (
     CHECK_TIME,
+    call_layers,
     first_bars,
     held_layers,
     market_layers,
@@ -68,14 +68,14 @@ def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_relationship(spark: SparkSession, folder: str) -> DataFrame:
     """Fact, volatility and bar dates that the calendar does not have."""
-    facts, spine = held_layers(spark, folder).facts, date_spine(spark)
+    facts, spine = market_layers(spark, folder).facts, date_spine(spark)
 
     def orphans(rows: DataFrame, **relations: str) -> DataFrame:
         return quality.check_calendar_dates(rows, relations, spine)
 
     return (
         orphans(facts, fact_pull_date="pull_date", fact_expiry="expiry")
-        .unionByName(orphans(atm_iv(facts), iv_pull_date="pull_date"))
+        .unionByName(orphans(call_layers(spark, folder).atm_iv, iv_pull_date="pull_date"))
         .unionByName(orphans(first_bars(spark, folder), bar_trade_date="trade_date"))
     )
 

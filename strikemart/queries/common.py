@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strikemart.operators import calendar
 from strikemart.operators.bars import daily_bars
-from strikemart.operators.chain import daily_chain
+from strikemart.operators.chain import call_quotes, daily_chain
 from strikemart.operators.contracts import contract_facts, recent_quotes
 from strikemart.plans.layers import LAZY, Keep, OptionLayers
 from strikemart.sources.inputs import Inputs
@@ -28,6 +28,12 @@ def held_layers(spark: SparkSession, folder: str, keep: Keep = LAZY) -> OptionLa
     return OptionLayers.from_quotes(inputs.quotes, inputs.positions, keep)
 
 
+def call_layers(spark: SparkSession, folder: str) -> OptionLayers:
+    """The options mart over the calls alone, which are all that the volatility layers need."""
+    inputs = Inputs(spark, folder)
+    return OptionLayers.from_quotes(call_quotes(inputs.quotes), inputs.positions)
+
+
 def recent_facts(spark: SparkSession, folder: str, lookback_days: int = 0) -> DataFrame:
     """Facts that include each ticker's latest day, and the `lookback_days` before it."""
     return contract_facts(daily_chain(recent_quotes(Inputs(spark, folder).quotes, lookback_days)))

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strikemart.operators import positions, reports
 from strikemart.operators.calendar import upcoming_events
+from strikemart.operators.chain import call_quotes, daily_chain, occ_decode
+from strikemart.operators.contracts import contract_facts
 from strikemart.operators.dashboard import briefing
 from strikemart.operators.exposure import daily_totals, strike_book
 from strikemart.operators.ranking import latest_rows
 from strikemart.plans.layers import sharing
-from strikemart.queries.common import REPORT_DAY, held_layers, market_layers
+from strikemart.queries.common import REPORT_DAY, call_layers, held_layers, market_layers
 from strikemart.schemas import TICKER_DAY
 from strikemart.sources import catalog
 from strikemart.sources.inputs import Inputs
@@ -18,40 +20,41 @@ from strikemart.sources.inputs import Inputs
 DASHBOARD_SHARES = sharing(catalog.CONTRACT_FACTS, catalog.DAILY_SNAPSHOT)
 
 
-def _values(facts: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
-    return positions.position_values(daily_totals(facts), Inputs(spark, folder).positions)
+def _spots(spark: SparkSession, folder: str) -> DataFrame:
+    return daily_totals(market_layers(spark, folder).facts)
+
+
+def _values(spark: SparkSession, folder: str) -> DataFrame:
+    return positions.position_values(_spots(spark, folder), Inputs(spark, folder).positions)
 
 
 def position_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Each position's daily intrinsic value, moneyness, time decay and volatility context."""
-    layers = held_layers(spark, folder)
-    spots = daily_totals(layers.facts)
-    return positions.position_monitor(spots, layers.positions, layers.iv_percentile)
+    calls = call_layers(spark, folder)
+    return positions.position_monitor(_spots(spark, folder), calls.positions, calls.iv_percentile)
 
 
 def position_mtm(spark: SparkSession, folder: str) -> DataFrame:
     """Each position's daily market value, profit and Greeks, from its matching listed call."""
-    facts = market_layers(spark, folder).facts
-    return positions.position_mtm(facts, Inputs(spark, folder).positions)
+    inputs = Inputs(spark, folder)
+    quotes = positions.held_calls(occ_decode(call_quotes(inputs.quotes)), inputs.positions)
+    return positions.position_mtm(contract_facts(daily_chain(quotes)), inputs.positions)
 
 
 def position_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
     """Each position's milestones to date."""
-    facts = market_layers(spark, folder).facts
-    return positions.position_lifecycle(_values(facts, spark, folder))
+    return positions.position_lifecycle(_values(spark, folder))
 
 
 def position_lifecycle_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each position's milestones as they stood on every past day."""
-    facts = market_layers(spark, folder).facts
-    return positions.position_lifecycle_history(_values(facts, spark, folder))
+    return positions.position_lifecycle_history(_values(spark, folder))
 
 
 def book_exposure(spark: SparkSession, folder: str) -> DataFrame:
     """Daily value, profit and Greeks per ticker and for the whole book."""
-    facts = market_layers(spark, folder).facts
-    mtm = positions.position_mtm(facts, Inputs(spark, folder).positions)
-    return positions.book_exposure(positions.with_marks(_values(facts, spark, folder), mtm))
+    marked = positions.with_marks(_values(spark, folder), position_mtm(spark, folder))
+    return positions.book_exposure(marked)
 
 
 def dashboard(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strikemart.operators import calendar, chain, contracts, exposure, max_pain, volatility
-from strikemart.queries.common import event_calendar, held_layers, market_layers
+from strikemart.operators import calendar, chain, contracts, exposure, max_pain
+from strikemart.queries.common import call_layers, event_calendar, held_layers, market_layers
 from strikemart.schemas import CONTRACT_DAY
 from strikemart.sources.inputs import Inputs
 
@@ -108,12 +108,12 @@ def gex_flip_alert(spark: SparkSession, folder: str) -> DataFrame:
 
 def atm_iv(spark: SparkSession, folder: str) -> DataFrame:
     """The at-the-money call of each ticker-day and tenor."""
-    return volatility.atm_iv(held_layers(spark, folder).facts)
+    return call_layers(spark, folder).atm_iv
 
 
 def iv_percentile(spark: SparkSession, folder: str) -> DataFrame:
     """At-the-money implied volatility, ranked within its trailing year."""
-    return held_layers(spark, folder).iv_percentile
+    return call_layers(spark, folder).iv_percentile
 
 
 def flow_pressure(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,9 +10,8 @@ from strikemart.models.pull_anomalies import score_pulls
 from strikemart.models.regime_clusters import cluster_regimes
 from strikemart.operators import indicators, pricing, studies, trend, zero_gamma
 from strikemart.operators.exposure import daily_totals
-from strikemart.operators.volatility import atm_iv
 from strikemart.queries.bars import TRAILING_RANK_BARS, bar_regime
-from strikemart.queries.common import event_calendar, first_bars, held_layers, market_layers
+from strikemart.queries.common import call_layers, event_calendar, first_bars, market_layers
 from strikemart.sources.inputs import Inputs
 from strikemart.sources.scratch import materialize, scratch_folder
 
@@ -45,15 +44,14 @@ def max_pain_at_expiry(spark: SparkSession, folder: str) -> DataFrame:
 
 def event_iv_study(spark: SparkSession, folder: str) -> DataFrame:
     """Each ticker's near-term volatility before and after each kind of market event."""
-    atm = atm_iv(held_layers(spark, folder).facts)
-    return studies.event_iv_study(atm, event_calendar(spark, folder))
+    return studies.event_iv_study(call_layers(spark, folder).atm_iv, event_calendar(spark, folder))
 
 
 def implied_vs_realized(spark: SparkSession, folder: str) -> DataFrame:
     """Implied volatility beside realised volatility and the bar regime."""
     bars = materialize(first_bars(spark, folder))
     return studies.implied_vs_realized(
-        atm_iv(held_layers(spark, folder).facts),
+        call_layers(spark, folder).atm_iv,
         indicators.realized_volatility(bars),
         indicators.bar_regime(indicators.bar_facts(bars), TRAILING_RANK_BARS),
     )
