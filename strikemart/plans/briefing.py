@@ -25,7 +25,7 @@ def _read_latest(table: Table) -> DataFrame:
 def read_briefing(spark: SparkSession, target: str, as_of: date) -> DataFrame:
     """One briefing per position, with the events from `as_of` on. The mart is not changed."""
     dashboard = Table(spark, target, catalog.DASHBOARD)
-    if dashboard.is_empty():
+    if dashboard.is_empty() or dashboard.read().isEmpty():
         raise EmptyDashboardError(f"no dashboard rows in {target}; build the options mart first")
     return briefing(
         _read_latest(dashboard),

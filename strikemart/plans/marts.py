@@ -60,7 +60,7 @@ def _restate_since(run: Run, chain: ChainTable, full_refresh: bool) -> date | No
         if not changed.isEmpty():
             listed = chain.read().select("pull_date", *changed.columns).distinct()
             chain.mark_stale(chain.days_of(listed.join(changed, changed.columns, "left_semi")))
-    recorded.rewrite(None, lambda _: held)
+    recorded.publish(held)
 
     stale = chain.stale_since()
     return None if stale == date.min else stale.replace(day=1)

@@ -4,6 +4,7 @@ Any Parquet reader can use them. Each table expects one writer at a time.
 """
 
 import json
+import secrets
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -19,6 +20,7 @@ from strikemart.session import default_setting
 from strikemart.sources.files import Location
 from strikemart.sources.scratch import WorkFolder
 
+_ATTEMPT = "mapreduce.job.application.attempt.id"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
@@ -70,6 +72,7 @@ class Table:
         return table
 
     def is_empty(self) -> bool:
+        """Whether no file was ever committed. A table whose rows were all removed has some."""
         return not any(self.folder.data_names())
 
     def read(self) -> DataFrame:
@@ -107,12 +110,15 @@ class Table:
     def publish(self, rows: DataFrame, since: date | None = None) -> None:
         """Rebuild the whole table, or only its partitions from the one that holds `since` on.
 
-        `rows` must derive from other tables, so that the write can be repeated after a stop.
+        The old rows stay until all new ones are computed. `rows` must derive from other tables,
+        so that the write can be repeated after a stop.
         """
-        if since is None:
-            self._write(rows, "overwrite")
+        if self.is_empty():
+            self._write(rows, "append")
+        elif self.spec.partitioning is None:
+            self.rewrite(None, lambda _: rows)
         else:
-            self._overwrite_partitions(rows, self._folders_since(since))
+            self._overwrite_partitions(rows, self._folders_since(since or date.min))
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet. `rows` has one row per key."""
@@ -185,7 +191,7 @@ class Table:
             staged = self._root / "_staging" / pending["staged"]
             rows = self.spark.read.schema(self.spec.schema).parquet(staged.path)
         if pending["folders"] is None:
-            self.publish(rows)
+            self._write(rows, "overwrite")
         else:
             self._overwrite_partitions(rows, pending["folders"])
         self.write_note("pending", None)
@@ -229,8 +235,10 @@ class Table:
 
     def _write(self, rows: DataFrame, mode: str, partition_mode: str = "static") -> None:
         rows, partitioning = self._conform(rows), self.spec.partitioning
+        # Under a shared attempt number, a commit would adopt the finished tasks of a killed job.
+        options = {_ATTEMPT: secrets.randbits(31), "partitionOverwriteMode": partition_mode}
         if partitioning is None:
-            rows.write.mode(mode).parquet(self.folder.path)
+            rows.write.options(**options).parquet(self.folder.path, mode)
             return
         # Rebalancing gathers a small partition into one file and splits a large one over tasks.
         column = partitioning.column
@@ -238,4 +246,4 @@ class Table:
         writer = placed.sortWithinPartitions(column, *self.spec.key).write.partitionBy(column)
         # Opening files costs more than filling small ones, so even light tasks stay parallel.
         with default_setting(rows.sparkSession, _SMALLEST_TASK, "1k"):
-            writer.option("partitionOverwriteMode", partition_mode).parquet(self.folder.path, mode)
+            writer.options(**options).parquet(self.folder.path, mode)

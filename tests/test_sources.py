@@ -90,6 +90,22 @@ def test_publishing_since_a_day_replaces_all_later_partitions(spark, tmp_path, s
     assert values(table.read(), "price") == [1, 2, 9]
 
 
+def test_finished_tasks_of_a_killed_write_are_not_committed_by_the_next(spark, tmp_path):
+    table, rows = Table.open(spark, tmp_path, BY_DAY), prices(spark, (0, "a", 1))
+    rows.write.partitionBy("day").parquet(f"{tmp_path}/prices/_temporary/0/task_1_0000_m_000000")
+    table.insert_missing(rows)
+    assert values(table.read(), "price") == [1]
+
+
+@pytest.mark.parametrize("spec", [BY_MONTH, WHOLE])
+def test_a_rebuild_that_fails_leaves_the_published_rows(spark, tmp_path, spec):
+    table = filled(spark, tmp_path, spec)
+    broken = spark.range(1).selectExpr("current_date() AS day", "raise_error('broken') AS price")
+    with pytest.raises(Exception, match="broken"):
+        table.publish(broken)
+    assert values(table.read(), "price") == [1, 2, 3, 4]
+
+
 def test_seeding_completes_a_partial_start_and_then_never_runs_again(spark, tmp_path):
     table = Table.open(spark, tmp_path, BY_DAY)
     table.append(prices(spark, (0, "a", 1)))
