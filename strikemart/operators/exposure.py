@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strikemart import schemas
-from strikemart.functions.aggregates import first_by, side_sum
+from strikemart.functions.aggregates import first_by, side_sum, sum_where
 from strikemart.functions.numeric import gex_size
 from strikemart.operators.ranking import top_k
 from strikemart.operators.skew import Order, with_rank
@@ -48,13 +48,16 @@ def strike_book(facts: DataFrame) -> DataFrame:
 
     Every strike-level summary starts here; Catalyst drops the measures that one does not use.
     """
+    calls, puts = (side_sum(side, "gex_contribution") for side in ("call", "put"))
+    # Adding the sides in a fixed order keeps the last bit, and so a rank, free of row order.
+    net = calls + puts + sum_where(F.col("option_type").isNull(), "gex_contribution")
     return facts.groupBy(*TICKER_DAY, "expiry", "strike").agg(
         F.count("*").alias("contracts"),
         F.max("dte").alias("dte"),
         F.max("series_type").alias("series_type"),
-        side_sum("call", "gex_contribution").alias("call_gex"),
-        side_sum("put", "gex_contribution").alias("put_gex"),
-        F.sum("gex_contribution").alias("net_gex"),
+        calls.alias("call_gex"),
+        puts.alias("put_gex"),
+        net.alias("net_gex"),
         *open_interest_sums(),
         F.avg("implied_vol").alias("avg_iv"),
         latest_quote().alias("latest_quote"),

@@ -1,5 +1,7 @@
 """The options mart's summaries, on cases worked by hand."""
 
+from itertools import permutations
+
 import pytest
 
 from strikemart import schemas
@@ -40,6 +42,14 @@ def test_exposure_within_noise_of_zero_ranks_by_strike(spark):
     assert values(strike_gex(facts), "strike", by="gex_rank") == [30, 40, 10, 20]
 
 
+def test_equal_exposures_tie_in_whatever_order_their_facts_come(spark):
+    orders = permutations([("C", 0.1), ("P", -0.2), ("X", -0.3)])
+    rows = [fact(k, s, gex_contribution=gex) for k, order in enumerate(orders) for s, gex in order]
+    ranked = strike_gex(facts_of(spark, *rows).coalesce(1))
+    assert len(set(values(ranked, "net_gex"))) == 1
+    assert values(ranked, "strike", by="gex_rank") == list(range(6))
+
+
 def test_top_exposure_is_one_row_but_top_interest_is_summed_over_expiries(spark):
     facts = facts_of(
         spark,
