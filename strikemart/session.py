@@ -16,6 +16,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One mart build generates several times the 100 classes that are cached by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The jobs add no artifacts, and a class loader per session slows every generated class.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 _setting_users: Counter = Counter()

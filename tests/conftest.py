@@ -15,7 +15,8 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
-        # Test data is too small to repay the optimising compiler.
+        # Test data is too small to fill large memory pages, or to repay the optimising compiler.
+        "spark.buffer.pageSize": "1m",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # Far from UTC and off the whole hour, to expose any result that depends on the zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
