@@ -1 +1,4 @@
-"""Transformations from DataFrames to DataFrames. They read no clock and own no table."""
+"""Transformations from DataFrames to DataFrames. They read no clock and own no table.
+
+Most only declare a plan. The few that read a result twice first write it to scratch storage.
+"""

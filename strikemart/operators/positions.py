@@ -30,14 +30,17 @@ _CURRENT_STATE = [
 ]
 
 
-def position_values(spots: DataFrame, positions: DataFrame) -> DataFrame:
-    """Value each position on every day that its ticker has a spot, even after expiry."""
+def position_values(spots: DataFrame, positions: DataFrame, *carried: str) -> DataFrame:
+    """Value each position on every day that its ticker has a spot, even after expiry.
+
+    `carried` names further columns of `spots` to keep.
+    """
     spot, strike = F.col("spot"), F.col("warrant_strike")
     dte = F.datediff("warrant_expiry", "pull_date")
     intrinsic = F.when(spot < strike, 0.0).otherwise(spot - strike) * F.col("warrant_qty")
     shares = spot * F.col("share_qty")
     moneyness = {"ITM": spot >= strike, "NEAR_MONEY": reaches(spot, NEAR_MONEY, strike)}
-    return fan_out(spots.select(*TICKER_DAY, "spot"), positions, ["ticker"]).withColumns(
+    return fan_out(spots.select(*TICKER_DAY, "spot", *carried), positions, ["ticker"]).withColumns(
         {
             "dte": dte,
             "intrinsic_total": intrinsic,
@@ -54,7 +57,8 @@ def position_values(spots: DataFrame, positions: DataFrame) -> DataFrame:
 def position_monitor(spots: DataFrame, positions: DataFrame, percentiles: DataFrame) -> DataFrame:
     """`position_values` beside the day's near-term volatility, where there is one."""
     context = volatility_context(percentiles)
-    monitor = position_values(spots, positions).join(context, TICKER_DAY, "left")
+    days = spots.join(context, TICKER_DAY, "left")
+    monitor = position_values(days, positions, *context.drop(*TICKER_DAY).columns)
     return monitor.select(*schemas.POSITION_MONITOR.names)
 
 

@@ -14,7 +14,9 @@ HOT_GROUP_SETTING = "spark.strikemart.hotGroupRows"
 HOT_GROUP_ROWS = 500_000
 SALTS = 32
 
+# About what a quote takes in Parquet.
 _STORED_ROW_BYTES = 24
+# Quantiles three rank errors to each side of the median, so that both middle values lie between.
 _BRACKET_ACCURACY = 10_000
 _BRACKET = [0.5 - 3 / _BRACKET_ACCURACY, 0.5 + 3 / _BRACKET_ACCURACY]
 
