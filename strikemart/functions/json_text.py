@@ -1,6 +1,7 @@
 """Reading JSON that may be cut off, or may not be JSON at all."""
 
 import math
+import uuid
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,19 +11,29 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+_MARKER = f"end_{uuid.uuid4().hex}"
 
 
-def parse_object(text: Column, struct_type: str) -> Column:
-    """Read a JSON object as the declared struct; null unless all of it is well-formed and fits.
+def parse_object(text: Column, fields: str) -> Column:
+    """Read a JSON object with the declared fields; null unless all of it is well-formed and fits.
 
-    Spark's parser stops after the first complete value, so the text is parsed inside a wrapper,
-    whose `end` is only reached if nothing is missing and nothing trails.
+    Spark's parser stops after the first complete value. So the text is parsed as the first of
+    exactly two array elements, and both the array and the second carry a name that no text holds.
     """
-    wrapped = F.concat(F.lit('{"body":'), text, F.lit(',"end":true}'))
-    wrapper_type = f"struct<body: {struct_type}, end: boolean, corrupt: string>"
-    parsed = F.array(F.from_json(wrapped, wrapper_type, _STRICT))
-    sound = F.filter(parsed, lambda wrapper: wrapper["end"] & wrapper["corrupt"].isNull())
-    return F.get(sound, 0)["body"]
+    wrapped = F.concat(F.lit(f'{{"{_MARKER}":['), text, F.lit(f',{{"{_MARKER}":true}}]}}'))
+    wrapper_type = f"{_MARKER} array<struct<{fields}, {_MARKER} boolean>>, corrupt string"
+
+    def is_sound(wrapper: Column) -> Column:
+        ends_second = (F.size(wrapper[_MARKER]) == 2) & F.get(wrapper[_MARKER], 1)[_MARKER]
+        return ends_second & wrapper["corrupt"].isNull()
+
+    sound = F.filter(F.array(F.from_json(wrapped, wrapper_type, _STRICT)), is_sound)
+    return F.get(sound, 0)[_MARKER][0]
+
+
+def json_string(value: Column) -> Column:
+    """The text of a variant that is a JSON string; null for any other kind of value."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
 def parse_fields(text: Column, struct_type: str) -> Column:

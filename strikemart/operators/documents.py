@@ -10,6 +10,7 @@ from strikemart.functions.fence import once
 from strikemart.functions.json_text import (
     as_count,
     finite,
+    json_string,
     parse_fields,
     parse_number,
     parse_object,
@@ -31,7 +32,7 @@ _ENTRY_FIELDS = [
     if field.name not in (*PROVENANCE, "underlying_close", "vendor_timestamp")
 ]
 # Entries stay JSON text until they are rows, so that a bad one cannot spoil its document.
-PAYLOAD_TYPE = "struct<timestamp: string, data: struct<close: string, options: array<string>>>"
+PAYLOAD_FIELDS = "timestamp string, data struct<close variant, options array<string>>"
 ENTRY_TYPE = ", ".join(
     f"{VENDOR_NAMES.get(f.name, f.name)} {'string' if f.dataType == StringType() else 'double'}"
     for f in _ENTRY_FIELDS
@@ -47,23 +48,33 @@ def _entry_column(field: StructField) -> Column:
     return value.alias(field.name)
 
 
+def _with_body(documents: DataFrame) -> DataFrame:
+    """Add the parsed `body`, and its entries as `options`, which is null if it is unreadable."""
+    # An entry that is a JSON string comes unquoted, and with escapes could pass for an object.
+    entries = F.col("body.data.options")
+    kinds = parse_fields(F.col("payload"), "data struct<options array<variant>>")["data"]["options"]
+    objects = F.zip_with(entries, kinds, lambda text, it: F.when(json_string(it).isNull(), text))
+    options = F.when(F.col("payload").contains("\\"), objects)
+    parsed = documents.withColumn("body", parse_object(F.col("payload"), PAYLOAD_FIELDS))
+    return parsed.withColumn("options", F.coalesce(options, entries))
+
+
 def read_entries(documents: DataFrame) -> DataFrame:
     """Parse each document once, giving one typed row per array entry.
 
     A document without entries keeps one row, which holds its payload if it is unreadable.
     `quote_rows` and `unreadable_documents` take the result apart.
     """
-    parsed = documents.withColumn("body", parse_object(F.col("payload"), PAYLOAD_TYPE))
-    unreadable = F.col("body.data.options").isNull()
-    header = parsed.select(
+    unreadable = F.col("options").isNull()
+    header = _with_body(documents).select(
         "doc_id",
         *PROVENANCE,
         "landed_at",
         unreadable.alias("unreadable"),
         F.when(unreadable, F.col("payload")).alias("payload"),
-        parse_number(F.col("body.data.close")).alias("underlying_close"),
+        parse_number(F.to_json("body.data.close")).alias("underlying_close"),
         F.col("body.timestamp").alias("vendor_timestamp"),
-        "body.data.options",
+        "options",
     )
     return (
         header.select("*", F.posexplode_outer("options").alias("entry_no", "entry"))
@@ -94,16 +105,15 @@ def document_counts(documents: DataFrame) -> DataFrame:
 
     Both are null for an unreadable document.
     """
-    entries = parse_object(F.col("payload"), PAYLOAD_TYPE)["data"]["options"]
-    symbols = F.transform(entries, lambda entry: parse_fields(entry, "option string")["option"])
-    listed = documents.withColumn("listed", F.array_compact(symbols))
+    symbols = F.transform("options", lambda entry: parse_fields(entry, "option string")["option"])
+    listed = _with_body(documents).withColumn("listed", F.array_compact(symbols))
     readable = F.col("listed").isNotNull()
     counts = {
         "has_payload": F.col("payload").isNotNull(),
         "entries": F.when(readable, F.size("listed")).cast("bigint"),
         "symbols": F.when(readable, F.size(F.array_distinct("listed"))).cast("bigint"),
     }
-    return listed.withColumns(counts).drop("payload", "listed")
+    return listed.withColumns(counts).drop("payload", "body", "options", "listed")
 
 
 def with_pull_hour(documents: DataFrame) -> DataFrame:

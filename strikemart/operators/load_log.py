@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strikemart.functions.aggregates import sum_where
-from strikemart.functions.json_text import parse_object
+from strikemart.functions.json_text import json_string, parse_object
 from strikemart.functions.labels import first_match
 from strikemart.operators.documents import document_counts
 from strikemart.operators.merge import is_late, with_high_water_mark
 from strikemart.operators.skew import aggregate_with_medians
 
+LOAD = ["source_name", "target_table", "run_date", "ticker"]
+
 _STATUS_COUNTS = {
     "succeeded": "SUCCESS",
     "failed": "FAILED",
@@ -41,11 +43,17 @@ def ingestion_audit(documents: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def with_ticker(log: DataFrame) -> DataFrame:
+    """Add the `ticker` that a record's configuration names as a JSON string, if it does."""
+    config = parse_object(F.col("config_json"), "ticker variant")
+    named = log.withColumn("ticker", config["ticker"])
+    return named.withColumn("ticker", json_string(F.col("ticker")))
+
+
 def load_retry_plan(log: DataFrame) -> DataFrame:
     """The loads of which no attempt succeeded or was skipped, each with its last attempt."""
-    ticker = parse_object(F.col("config_json"), "struct<ticker: string>")["ticker"]
     last = F.max(F.struct("started_at", "job_id", "run_status", "error_message"))
-    loads = log.groupBy("source_name", "target_table", "run_date", ticker.alias("ticker")).agg(
+    loads = with_ticker(log).groupBy(*LOAD).agg(
         F.count("*").alias("attempts"),
         last["job_id"].alias("last_job_id"),
         last["run_status"].alias("last_status"),

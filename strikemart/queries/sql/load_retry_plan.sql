@@ -1,5 +1,6 @@
 WITH named AS (
-    SELECT *, CASE WHEN json_valid(config_json) THEN config_json ->> '$.ticker' END AS ticker
+    SELECT *, CASE WHEN json_valid(config_json) THEN config_json -> '$.ticker' END AS named,
+           CASE WHEN json_type(named) = 'VARCHAR' THEN named ->> '$' END AS ticker
     FROM ingestion_jobs
 )
 SELECT source_name, target_table, run_date, ticker, count(*) OVER same_load AS attempts,

@@ -11,9 +11,12 @@ from strikemart.operators.contracts import contract_facts, recent_quotes
 from strikemart.operators.documents import (
     chain_flatten,
     document_counts,
+    hourly_landings,
     read_entries,
     unreadable_documents,
+    with_pull_hour,
 )
+from strikemart.operators.load_log import ingestion_audit, load_retry_plan
 from tests.builders import day, document, entry, frame, position, quote, symbol, tuples, values
 
 
@@ -109,3 +112,33 @@ def test_a_document_cut_off_anywhere_is_unreadable(spark):
     assert values(chain_flatten(documents), "doc_id") == [0]
     assert values(unreadable_documents(read_entries(documents)), "payload", by="doc_id") == broken
     assert values(document_counts(documents), "entries", by="doc_id") == [1] + [None] * len(broken)
+
+
+def test_nothing_may_follow_the_object(spark):
+    # Deliberately corrupted payloads, made up for the test.
+    whole = '{"data":{"close":1,"options":[{"option":"a","bid":1}]}}'
+    tails = [',"timestamp":"t"', ',"end":true}<html>', ",", ",{}", ",{}]}", '],"x":[1', "]}"]
+    rows = [document(n, payload=whole + tail) for n, tail in enumerate([" \n", *tails])]
+    documents = frame(spark, schemas.DOCUMENTS, rows)
+
+    assert values(chain_flatten(documents), "doc_id") == [0]
+    assert values(unreadable_documents(read_entries(documents)), "doc_id") == list(range(1, 8))
+    audit = ingestion_audit(documents, frame(spark, schemas.QUOTES, []))
+    assert values(audit, "run_status", by="doc_id") == ["SUCCESS"] + ["FAILED"] * 7
+    assert values(hourly_landings(with_pull_hour(document_counts(documents))), "unreadable") == [7]
+
+
+def test_a_string_is_neither_a_contract_nor_a_number(spark):
+    entries = [json.dumps(entry("quoted")), entry('a"b', bid="1.5")]
+    payload = json.dumps({"data": {"close": "1.5", "options": entries}})
+    documents = frame(spark, schemas.DOCUMENTS, [document(1, payload=payload)])
+    rows = tuples(chain_flatten(documents), "entry_no option_symbol bid underlying_close")
+    assert rows == [(1, 'a"b', None, None)]
+    assert values(document_counts(documents), "entries") == [1]
+
+
+def test_only_a_string_in_a_whole_object_names_the_ticker_of_a_load(spark):
+    configs = ['{"ticker":"A"}', '{"ticker":"A"},"x":1', '{"ticker":5}', '{"ticker":{"a":1}}']
+    log = [{"run_date": day(n), "config_json": config} for n, config in enumerate(configs)]
+    plan = load_retry_plan(frame(spark, schemas.LOAD_LOG, log))
+    assert values(plan, "ticker", by="run_date") == ["A", None, None, None]
