@@ -1,6 +1,7 @@
 """The command line: one subcommand for each job that a scheduler or an operator starts."""
 
 import argparse
+import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
@@ -9,12 +10,15 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from strikemart.operators.bars import LOOKBACK_DAYS
+from strikemart.operators.indicators import RegimeSettings
+from strikemart.plans.audit import audit_mart
 from strikemart.plans.bar_load import load_bars
 from strikemart.plans.briefing import EmptyDashboardError, read_briefing
 from strikemart.plans.calendar_load import load_calendar
 from strikemart.plans.chain_load import audit_documents, backfill_chain, load_chain
 from strikemart.plans.marts import build_bar_mart, build_options_mart
 from strikemart.plans.modelling import MODELS, apply_model, train_model
+from strikemart.plans.recovery import recover_loads
 from strikemart.plans.refresh import refresh_snapshot
 from strikemart.plans.run import utc_now
 from strikemart.plans.scorecard import score_marts
@@ -22,12 +26,14 @@ from strikemart.queries.index import all_queries
 from strikemart.session import get_session
 from strikemart.streaming import bars, documents, quotes
 
-# Jobs that take nothing but a source and a target folder. The second kind returns a report.
-JOBS = {"bar-mart": build_bar_mart, "load-calendar": load_calendar, "load-chain": load_chain}
+# Jobs that take nothing but a source and a target folder. The second kind stores a report in the
+# target, and returns it too.
+JOBS = {"load-calendar": load_calendar, "load-chain": load_chain}
 REPORTING_JOBS = {
     "backfill-chain": backfill_chain,
     "refresh-snapshot": refresh_snapshot,
     "audit-documents": audit_documents,
+    "recover-loads": recover_loads,
 }
 STREAMS = {
     stream.name: stream
@@ -70,6 +76,16 @@ def _build_options(spark: SparkSession, args: argparse.Namespace) -> None:
     build_options_mart(spark, args.source, args.target, args.full_refresh)
 
 
+def _build_bars(spark: SparkSession, args: argparse.Namespace) -> None:
+    settings = RegimeSettings(*[getattr(args, name) for name in RegimeSettings._fields])
+    build_bar_mart(spark, args.source, args.target, settings)
+
+
+def _test(spark: SparkSession, args: argparse.Namespace) -> None:
+    results = audit_mart(spark, args.target, args.as_of, args.source)
+    results.orderBy("table_name", "test_name").show(truncate=False)
+
+
 def _load_bars(spark: SparkSession, args: argparse.Namespace) -> None:
     load = load_bars(spark, args.source, args.target, args.lookback_days)
     print(f"inserted {load.inserted} bars, {load.total} in total")
@@ -94,7 +110,11 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    _deliver(all_queries()[args.name](spark, args.source), args)
+    query = all_queries()[args.name]
+    as_of = inspect.signature(query).parameters.get("as_of")
+    moment = args.as_of.astimezone(timezone.utc)
+    when = {"as_of": moment.date() if as_of.annotation is date else moment} if as_of else {}
+    _deliver(query(spark, args.source, **when), args)
 
 
 def _instant(text: str) -> datetime:
@@ -119,7 +139,16 @@ def build_parser() -> argparse.ArgumentParser:
 
     daily = _summary(build_options_mart)
     build = command("options-mart", daily, _build_options, "source", "target")
-    build.add_argument("--full-refresh", action="store_true", help="restate unchanged months too")
+    build.add_argument("--full-refresh", action="store_true", help="restate unchanged days too")
+
+    regimes = command("bar-mart", _summary(build_bar_mart), _build_bars, "source", "target")
+    for name, default in RegimeSettings._field_defaults.items():
+        option, kind = f"--{name.replace('_', '-')}", RegimeSettings.__annotations__[name]
+        regimes.add_argument(option, type=kind, default=default, help=f"default {default}")
+
+    test = command("test", _summary(audit_mart), _test, "target")
+    test.add_argument("--source", help="folder of input tables, to repeat the builds' tests too")
+    test.add_argument("--as-of", type=_instant, default=utc_now(), help="UTC time; default now")
 
     for name, job in JOBS.items():
         command(name, _summary(job), _run_job, "source", "target")
@@ -158,6 +187,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     query = command("query", "Run a ready-made query on the input tables.", _query, "source")
     query.add_argument("name", choices=all_queries(), metavar="NAME")
+    query.add_argument("--as-of", type=_instant, default=utc_now(), help="UTC time; default now")
     query.add_argument("--output", help=_OUTPUT)
 
     command("list-queries", "List the ready-made queries.", None)

@@ -14,6 +14,18 @@ def side_sum(option_type: str, name: str) -> Column:
     return sum_where(F.col("option_type") == option_type, name)
 
 
+def stable_sum(name: str) -> Column:
+    """A sum of doubles whose last bit does not depend on the order of the rows.
+
+    Each value is cut into a whole number and two fractions of 26 bits. Their sums are exact for
+    up to 2^27 rows and a total of up to 2^53.
+    """
+    whole = F.rint(name)
+    rest = (F.col(name) - whole) * 2.0**26
+    finest = F.rint((rest - F.rint(rest)) * 2.0**26)
+    return F.sum(whole) + (F.sum(F.rint(rest)) + F.sum(finest) / 2.0**26) / 2.0**26
+
+
 def first_by(value: str | Column, *order: str | Column, where: Column | None = None) -> Column:
     """`value` of the row that sorts first by `order`, among the rows that meet `where`."""
     rank = F.struct(*order)

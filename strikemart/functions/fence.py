@@ -1,6 +1,6 @@
 """Keeping Catalyst from repeating costly expressions."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -11,3 +11,12 @@ def once(value: Column) -> Column:
     mention. It cannot be pushed below a generator, even one that yields a single row.
     """
     return F.explode(F.array(value))
+
+
+def shared(rows: DataFrame, *keys: str) -> DataFrame:
+    """The same rows, for several readers within one query, behind one scan and one shuffle.
+
+    Spark reuses a shuffle only between equal plans, so no reader may prune columns or push
+    filters below this point. That leaves out the `keys`, by which the rows stay partitioned.
+    """
+    return rows.select(*keys, F.inline(F.array(F.struct(*rows.drop(*keys).columns))))

@@ -45,3 +45,8 @@ def expiry_date(yymmdd: str) -> Column:
     month, day = f"{yymmdd} div 100 % 100", f"{yymmdd} % 100"
     date = f"date_add(make_date(2000 + {yymmdd} div 10000, {month}, 1), {day} - 1)"
     return F.expr(f"if({month} BETWEEN 1 AND 12, if(day({date}) = {day}, {date}, NULL), NULL)")
+
+
+def strike_band() -> Column:
+    """Which of about 370 ranges, each 3% wide, a row's `strike` lies in; -1 without a strike."""
+    return F.coalesce(F.floor(F.log1p("strike") * 32), F.lit(-1))

@@ -97,7 +97,7 @@ def _with_features(facts: DataFrame, typical_vols: DataFrame) -> DataFrame:
         "typical_gamma": gamma_at(F.col("typical_vol"), solved.isNotNull()),
         "fallback_gamma": gamma_at(F.col("typical_vol"), solved.isNull()),
     }
-    known = join_lookup(facts, typical_vols, ["ticker"], CONTRACT_DAY)
+    known = join_lookup(facts, typical_vols, ["ticker"])
     return known.withColumn("typical_vol", typical).withColumns(features)
 
 

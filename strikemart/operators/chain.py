@@ -9,9 +9,16 @@ from pyspark.sql import functions as F
 from strikemart.functions.aggregates import first_by
 from strikemart.functions.fence import once
 from strikemart.functions.labels import first_match
-from strikemart.functions.symbols import expiry_date, may_be_call, suffix_fields, symbol_suffix
+from strikemart.functions.symbols import (
+    expiry_date,
+    may_be_call,
+    strike_band,
+    suffix_fields,
+    symbol_suffix,
+)
 from strikemart.operators.ranking import first_per_key
-from strikemart.schemas import CONTRACT, CONTRACT_DAY
+from strikemart.operators.skew import Order
+from strikemart.schemas import CONTRACT, CONTRACT_DAY, TICKER_DAY
 
 DECODED = ["expiry", "option_type", "strike"]
 
@@ -28,9 +35,26 @@ def occ_decode(quotes: DataFrame) -> DataFrame:
     )
 
 
-def daily_chain(quotes: DataFrame) -> DataFrame:
-    """The latest quote of each contract and day, decoded."""
-    return first_per_key(occ_decode(quotes), CONTRACT_DAY, [F.desc("pull_ts_utc")])
+def strike_bands() -> Order:
+    """The keys that every summary of a day's strikes refines, and that still divide a hot day."""
+    return [*TICKER_DAY, strike_band()]
+
+
+def latest_quotes(quotes: DataFrame, key: Order = CONTRACT_DAY) -> DataFrame:
+    """The latest quote of each contract and day."""
+    return first_per_key(quotes, key, [F.desc("pull_ts_utc")])
+
+
+def daily_chain(quotes: DataFrame, cluster: Order = ()) -> DataFrame:
+    """The latest quote of each contract and day, decoded.
+
+    With `cluster`, keys that follow from contract and day, the one shuffle is on those keys, so
+    that a next step that groups by them needs no other.
+    """
+    decoded = occ_decode(quotes)
+    derived = [key for key in cluster if not isinstance(key, str)]
+    placed = decoded.repartition(*cluster) if cluster else decoded
+    return latest_quotes(placed, [*derived, *CONTRACT, "pull_date"])
 
 
 def call_quotes(quotes: DataFrame) -> DataFrame:

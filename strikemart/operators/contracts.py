@@ -7,7 +7,7 @@ from strikemart import schemas
 from strikemart.functions.labels import first_match
 from strikemart.operators.chain import occ_decode
 from strikemart.operators.skew import join_lookup
-from strikemart.schemas import CONTRACT_DAY, TICKER_DAY
+from strikemart.schemas import CONTRACT, TICKER_DAY
 
 SHARES_PER_CONTRACT = 100
 SPOT_MOVE = 0.01
@@ -15,7 +15,8 @@ SPOT_MOVE = 0.01
 MIN_DTE = 8
 
 
-def _is_fact(min_dte: int) -> Column:
+def is_fact(min_dte: int = MIN_DTE) -> Column:
+    """Whether a row of the daily chain qualifies as a fact."""
     return (
         F.col("strike").isNotNull()
         & F.col("underlying_close").isNotNull()
@@ -30,7 +31,7 @@ def contract_filter(chain: DataFrame, min_dte: int = MIN_DTE) -> DataFrame:
     Adds `dte`, and gives `underlying_close` and `iv` their names `spot` and `implied_vol`.
     """
     return (
-        chain.where(_is_fact(min_dte))
+        chain.where(is_fact(min_dte))
         .withColumn("dte", F.datediff("expiry", "pull_date"))
         .withColumnsRenamed({"underlying_close": "spot", "iv": "implied_vol"})
     )
@@ -61,7 +62,7 @@ def series_classify(
         marked = contracts.withColumn("_held", F.lit(False))
     else:
         held = held_expiries(positions).withColumn("_held", F.lit(True))
-        marked = join_lookup(contracts, held, ["ticker", "expiry"], CONTRACT_DAY)
+        marked = join_lookup(contracts, held, ["ticker", "expiry"])
     rules = {"WARRANT": F.col("_held"), "LEAP": F.col("dte") > leap_days}
     return marked.withColumn("series_type", first_match(rules, "MONTHLY")).drop("_held")
 
@@ -77,6 +78,14 @@ def contract_facts(chain: DataFrame, positions: DataFrame | None = None) -> Data
     )
 
 
+def month_end_facts(facts: DataFrame) -> DataFrame:
+    """Each contract's last fact of each month: all that later months need to know of that one."""
+    values = [name for name in schemas.MONTH_END_FACTS.names if name not in CONTRACT]
+    months = facts.groupBy(*CONTRACT, F.trunc("pull_date", "month"))
+    last = months.agg(F.max_by(F.struct(*values), "pull_date").alias("last"))
+    return last.select(*CONTRACT, "last.*")
+
+
 def recent_quotes(quotes: DataFrame, lookback_days: int = 0) -> DataFrame:
     """Cut the history down for reports on each ticker's latest day with facts.
 
@@ -85,10 +94,10 @@ def recent_quotes(quotes: DataFrame, lookback_days: int = 0) -> DataFrame:
     are kept. The rest of the history is scanned, but never shuffled.
     """
     pulled = F.col("pull_ts_utc")
-    has_fact = F.max(F.when(_is_fact(MIN_DTE), pulled)) == F.max(pulled)
+    has_fact = F.max(F.when(is_fact(), pulled)) == F.max(pulled)
     days = occ_decode(quotes).groupBy(*TICKER_DAY).agg(has_fact.alias("has_fact")).where("has_fact")
     first_needed = F.date_sub(F.max("pull_date"), lookback_days)
     starts = days.groupBy("ticker").agg(first_needed.alias("_from"))
     needed = F.col("_from").isNull() | (F.col("pull_date") >= F.col("_from"))
-    marked = join_lookup(quotes, starts, ["ticker"], CONTRACT_DAY)
+    marked = join_lookup(quotes, starts, ["ticker"])
     return marked.where(needed).select(*quotes.columns)

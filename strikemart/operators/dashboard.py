@@ -7,21 +7,22 @@ from pyspark.sql import functions as F
 
 from strikemart import schemas
 from strikemart.functions.labels import first_match
-from strikemart.operators.positions import with_marks
+from strikemart.operators.positions import (
+    position_values,
+    with_marks,
+    with_progress,
+    with_spot_history,
+)
 from strikemart.operators.volatility import volatility_context
-from strikemart.schemas import POSITION_DAY, TICKER_DAY
+from strikemart.schemas import TICKER_DAY
 
 _FROM_TREND = "gex_regime net_gex_avg_5d net_gex_delta_1d spot_delta_1d".split()
 _FROM_FLOW = """
     unusual_flow_count position_build_count top_build_strike flow_signal volume_call_put_ratio
 """.split()
-_FROM_MONITOR = """
-    warrant_strike warrant_qty intrinsic_total moneyness theta_regime distance_to_strike_pct
-    share_position_value total_position_value
-""".split()
-_FROM_LIFECYCLE = """
+_FROM_HISTORY = "first_observed_date peak_spot trough_spot highs".split()
+_MILESTONES = """
     peak_spot trough_spot recovery_from_trough drawdown_from_peak range_position_pct
-    time_remaining_pct
 """.split()
 
 _BRIEFING_POSITION = """
@@ -39,22 +40,19 @@ _TOP_FLOW = "strike expiry option_type volume oi_delta_1d flow_pressure_label".s
 _EVENT = "event_date event_type event_name impact".split()
 
 
-def dashboard(
+def market_days(
     snapshot: DataFrame,
     trend: DataFrame,
     alerts: DataFrame,
-    monitor: DataFrame,
-    mtm: DataFrame,
     percentiles: DataFrame,
     flow: DataFrame,
-    lifecycle: DataFrame,
 ) -> DataFrame:
-    """One row per ticker-day and position; a ticker without positions keeps one row a day.
+    """All ticker-day summaries side by side. A summary without a matching row leaves nulls.
 
-    The ticker-day summaries are joined first, on one key, before positions multiply the rows.
-    A summary without a matching row leaves nulls.
+    `snapshot` must hold each ticker's whole history, whose milestones go on its latest day.
     """
-    days = snapshot
+    latest_only = [F.when(F.col("is_latest"), F.col(name)).alias(name) for name in _FROM_HISTORY]
+    days = with_spot_history(snapshot).select(*snapshot.columns, *latest_only)
     for summary in (
         trend.select(*TICKER_DAY, *_FROM_TREND),
         alerts.select(*TICKER_DAY, F.col("alert_type").alias("gex_alert")),
@@ -62,13 +60,18 @@ def dashboard(
         flow.select(*TICKER_DAY, *_FROM_FLOW),
     ):
         days = days.join(summary, TICKER_DAY, "left")
+    return days
 
-    values = monitor.select(
-        *TICKER_DAY, "position_id", F.col("dte").alias("warrant_dte"), *_FROM_MONITOR
-    )
-    milestones = lifecycle.select(*POSITION_DAY, *_FROM_LIFECYCLE)
-    holdings = with_marks(values, mtm).join(milestones, POSITION_DAY, "left")
-    return days.join(holdings, TICKER_DAY, "left").select(*schemas.DASHBOARD.names)
+
+def dashboard(days: DataFrame, positions: DataFrame, marks: DataFrame) -> DataFrame:
+    """One row for each of some `market_days` and position, or for the day alone without any.
+
+    Positions multiply the rows once, at the end, and only their contracts' marks join after that.
+    """
+    holdings = with_marks(with_progress(position_values(days, positions, "left")), marks)
+    if_held = {name: F.when(F.col("position_id").isNotNull(), F.col(name)) for name in _MILESTONES}
+    named = holdings.withColumns(if_held).withColumnRenamed("dte", "warrant_dte")
+    return named.select(*schemas.DASHBOARD.names)
 
 
 def _ordered_list(place: str, fields: Sequence[str]) -> Column:

@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strikemart import schemas
-from strikemart.functions.aggregates import first_by, side_sum, sum_where
-from strikemart.functions.numeric import gex_size
+from strikemart.functions.aggregates import first_by, side_sum, stable_sum, sum_where
+from strikemart.functions.numeric import GEX_NOISE, gex_size
+from strikemart.functions.symbols import strike_band
 from strikemart.operators.ranking import top_k
-from strikemart.operators.skew import Order, with_rank
+from strikemart.operators.skew import BAND, Order, with_rank
 from strikemart.schemas import TICKER_DAY
 
 
@@ -36,22 +37,24 @@ def open_interest_sums() -> list[Column]:
 
 
 def ranked_strikes(k: int) -> list[Column]:
-    """Aggregates that spread the strikes with `oi_rank` 1 to `k` over as many columns."""
-    return [
-        F.max(F.when(F.col("oi_rank") == place, F.col("strike"))).alias(f"top_oi_strike_{place}")
-        for place in range(1, k + 1)
-    ]
+    """Aggregates that give the `k` busiest strikes a column each.
+
+    Only those with an `oi_rank` up to `k` are gathered. It may be a rank within part of a group.
+    """
+    leader = F.when(F.col("oi_rank") <= k, F.struct(-F.col("total_oi"), "strike"))
+    strikes = F.sort_array(F.collect_list(leader))["strike"]
+    return [F.get(strikes, place).alias(f"top_oi_strike_{place + 1}") for place in range(k)]
 
 
 def strike_book(facts: DataFrame) -> DataFrame:
-    """Reduce facts to one row per ticker-day, expiry and strike.
+    """Reduce facts to one row per ticker-day, expiry and strike, with the strike's `BAND`.
 
     Every strike-level summary starts here; Catalyst drops the measures that one does not use.
     """
     calls, puts = (side_sum(side, "gex_contribution") for side in ("call", "put"))
     # Adding the sides in a fixed order keeps the last bit, and so a rank, free of row order.
     net = calls + puts + sum_where(F.col("option_type").isNull(), "gex_contribution")
-    return facts.groupBy(*TICKER_DAY, "expiry", "strike").agg(
+    return facts.groupBy(*TICKER_DAY, strike_band().alias(BAND), "strike", "expiry").agg(
         F.count("*").alias("contracts"),
         F.max("dte").alias("dte"),
         F.max("series_type").alias("series_type"),
@@ -64,13 +67,16 @@ def strike_book(facts: DataFrame) -> DataFrame:
     )
 
 
-def strike_gex(facts: DataFrame, split: bool = False) -> DataFrame:
+def strike_gex(facts: DataFrame) -> DataFrame:
     """Call, put and net exposure per strike and expiry, ranked within the ticker-day.
 
-    Pass `split` when a ticker-day may be too large for one task; see `skew.needs_split`.
+    A day is ranked in bands of magnitude. Rows without exposure follow, in bands of strike.
     """
-    rows = strike_book(facts).select(*[n for n in schemas.STRIKE_GEX.names if n != "gex_rank"])
-    return with_rank(rows, TICKER_DAY, by_exposure(), "gex_rank", split)
+    size = gex_size(F.col("net_gex"))
+    band = F.coalesce(-F.floor(2 * F.log(size / GEX_NOISE)) - 1, BAND)
+    book = strike_book(facts).withColumn(BAND, band)
+    rows = book.select(BAND, *[name for name in schemas.STRIKE_GEX.names if name != "gex_rank"])
+    return with_rank(rows, TICKER_DAY, by_exposure(), "gex_rank").drop(BAND)
 
 
 def daily_spot(facts: DataFrame) -> DataFrame:
@@ -89,7 +95,7 @@ def daily_totals(facts: DataFrame) -> DataFrame:
     totals = facts.groupBy(*TICKER_DAY).agg(
         F.count("*").alias("contracts"),
         latest_quote()["spot"].alias("spot"),
-        F.sum("gex_contribution").alias("net_gex"),
+        stable_sum("gex_contribution").alias("net_gex"),
         *open_interest_sums(),
     )
     with_ratio = totals.withColumn("pc_ratio", F.try_divide("put_oi", "call_oi"))

@@ -1,7 +1,5 @@
 """Option flow: what volume and changes in open interest say about each contract and day."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,17 +50,6 @@ def flow_pressure(
     )
 
 
-def flow_pressure_since(facts: DataFrame, since: date) -> DataFrame:
-    """`flow_pressure` from a day on. Of earlier facts only each live contract's last is needed."""
-    day = F.col("pull_date")
-    carried = (
-        facts.where((day < since) & (F.col("expiry") > since))
-        .groupBy(*CONTRACT)
-        .agg(F.max(day).alias("pull_date"), F.max_by("open_interest", day).alias("open_interest"))
-    )
-    return flow_pressure(facts.where(day >= since).unionByName(carried, allowMissingColumns=True))
-
-
 def flow_summary(flow: DataFrame, high: int = 5, moderate: int = 2) -> DataFrame:
     """Sum each ticker-day's flow, and grade it by its number of contracts with unusual flow."""
     unusual = F.col("flow_pressure_label") == "UNUSUAL_FLOW"

@@ -1,7 +1,10 @@
 """Range, trend and regime indicators over daily bars. They all share one shuffle by ticker."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import reduce
+from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -18,6 +21,25 @@ TRADING_DAYS_PER_YEAR = 252
 _FORGOTTEN = 1e-100
 
 
+class RegimeSettings(NamedTuple):
+    """The periods of the two indicators, and the levels at which a bar changes its label."""
+
+    atr_period: int = PERIOD
+    adx_period: int = PERIOD
+    adx_threshold: float = 25
+    range_low: float = 25
+    range_high: float = 75
+
+    def label(self, strength: Column, rank: Column) -> Column:
+        trending = strength >= self.adx_threshold
+        rules = {
+            "STRONG_TREND": trending & (rank > self.range_high),
+            "TRENDING": trending,
+            "LOW_VOL_RANGE": rank < self.range_low,
+        }
+        return first_match(rules, "RANGING")
+
+
 def bar_series() -> WindowSpec:
     """A ticker's bars in date order. There is one a day, so the calendar bounds their number."""
     return Window.partitionBy("ticker").orderBy("trade_date")
@@ -113,27 +135,56 @@ def atr_percentile(facts: DataFrame, lookback: int | None = None) -> DataFrame:
 
 
 def bar_regime(
-    facts: DataFrame,
-    lookback: int | None = None,
-    period: int = PERIOD,
-    adx_min: float = 25,
-    low: float = 25,
-    high: float = 75,
+    facts: DataFrame, lookback: int | None = None, settings: RegimeSettings = RegimeSettings()
 ) -> DataFrame:
     """Label each bar by its trend strength and its volatility rank; see `atr_percentile`."""
-    trending, rank = F.col("adx14") >= adx_min, F.col("atr_percentile_60d")
-    rules = {
-        "STRONG_TREND": trending & (rank > high),
-        "TRENDING": trending,
-        "LOW_VOL_RANGE": rank < low,
-    }
     return (
-        atr_percentile(adx(facts, period), lookback)
-        .withColumn("regime", first_match(rules, "RANGING"))
+        atr_percentile(adx(facts, settings.adx_period), lookback)
+        .withColumn("regime", settings.label(F.col("adx14"), F.col("atr_percentile_60d")))
         .select(*schemas.BAR_REGIME.names)
     )
 
 
+def bar_regime_sweep(bars: DataFrame, grid: Iterable[RegimeSettings]) -> DataFrame:
+    """Label all bars under each setting, and count them per setting, ticker and regime.
+
+    `spells` counts the runs of a regime, and `changed_bars` the bars that the default settings
+    label otherwise or not at all. An indicator is computed once, however many settings share it.
+    """
+    usual = bar_regime(bar_facts(bars)).select(*BAR_DAY, F.col("regime").alias("usual"))
+
+    def labelled(atr_period: int, settings: list[RegimeSettings]) -> DataFrame:
+        rows, periods = bar_facts(bars, atr_period), sorted({it.adx_period for it in settings})
+        for period in periods:
+            rows = adx(rows, period).withColumnRenamed("adx14", f"adx_{period}")
+        now = F.struct("atr_percentile_60d", *[f"adx_{period}" for period in periods])
+        paired = atr_percentile(rows).select(
+            *BAR_DAY, now.alias("now"), F.lag(now).over(bar_series()).alias("before")
+        )
+        outcomes = F.inline(F.array(*map(_outcome, settings)))
+        return paired.join(usual, BAR_DAY, "left").select("ticker", "usual", outcomes)
+
+    by_period = groupby(sorted(set(grid)), lambda setting: setting.atr_period)
+    united = reduce(DataFrame.union, [labelled(period, list(some)) for period, some in by_period])
+    return united.groupBy(*RegimeSettings._fields, "ticker", "regime").agg(
+        F.count("*").alias("bars"),
+        F.count_if(~F.col("regime").eqNullSafe(F.col("previous"))).alias("spells"),
+        F.count_if(~F.col("regime").eqNullSafe(F.col("usual"))).alias("changed_bars"),
+    )
+
+
+def _outcome(setting: RegimeSettings) -> Column:
+    def label(bar: Column) -> Column:
+        strength, rank = bar[f"adx_{setting.adx_period}"], bar["atr_percentile_60d"]
+        return F.when(bar.isNotNull(), setting.label(strength, rank))
+
+    return F.struct(
+        *[F.lit(value).alias(name) for name, value in setting._asdict().items()],
+        label(F.col("now")).alias("regime"),
+        label(F.col("before")).alias("previous"),
+    )
+
+
 def _with_wilder_means(
     bars: DataFrame, means: Mapping[str, str], seed_bar: int, period: int
 ) -> DataFrame:

@@ -1,18 +1,34 @@
 """Max pain: the listed strike at which an expiry's option holders would be paid least."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strikemart.functions.symbols import STRIKE_SCALE
 from strikemart.operators.contracts import SHARES_PER_CONTRACT
 from strikemart.operators.exposure import strike_book
-from strikemart.operators.skew import with_running_sums
+from strikemart.operators.skew import BAND, band_offsets, by_band, continue_sums, with_running_sums
 from strikemart.schemas import TICKER_DAY
 
 EXPIRY_DAY = [*TICKER_DAY, "expiry"]
 
 
-def with_payout(book: DataFrame, split: bool = False) -> DataFrame:
+def _level() -> Column:
+    return F.rint(F.col("strike") * STRIKE_SCALE).cast("bigint").cast("decimal(12,0)")
+
+
+def _terms() -> dict[str, Column]:
+    both, puts = F.col("call_oi") + F.col("put_oi"), F.col("put_oi")
+    return {"oi": both, "value": both * _level(), "puts": puts, "put_value": puts * _level()}
+
+
+def _priced(summed: DataFrame, columns: list[str]) -> DataFrame:
+    below = _level() * F.col("oi_running") - F.col("value_running")
+    put_parity = F.col("put_value_total") - _level() * F.col("puts_total")
+    priced = summed.select(*columns, (below + put_parity).alias("payout"))
+    return priced.withColumn("weighted_payout", F.col("payout") * F.col("contracts"))
+
+
+def with_payout(book: DataFrame) -> DataFrame:
     """Add what holders get if the expiry settles at each strike, in thousandths per share.
 
     Pairing every strike with every other is quadratic. But a put pays (s - K) + max(K - s, 0),
@@ -23,28 +39,44 @@ def with_payout(book: DataFrame, split: bool = False) -> DataFrame:
     which running sums give in one sort. They are whole numbers, so that ties are exact.
     `weighted_payout` counts the payout once for each contract listed at the strike.
     """
-    level = F.rint(F.col("strike") * STRIKE_SCALE).cast("bigint").cast("decimal(12,0)")
-    both, puts = F.col("call_oi") + F.col("put_oi"), F.col("put_oi")
-    terms = {"oi": both, "value": both * level, "puts": puts, "put_value": puts * level}
-    summed = with_running_sums(book.withColumns(terms), EXPIRY_DAY, ["strike"], list(terms), split)
-    below = level * F.col("oi_running") - F.col("value_running")
-    put_parity = F.col("put_value_total") - level * F.col("puts_total")
-    priced = summed.select(*book.columns, (below + put_parity).alias("payout"))
-    return priced.withColumn("weighted_payout", F.col("payout") * F.col("contracts"))
+    terms = _terms()
+    summed = with_running_sums(book.withColumns(terms), EXPIRY_DAY, ["strike"], list(terms))
+    return _priced(summed, book.columns)
+
+
+def with_nearest_payout(book: DataFrame) -> DataFrame:
+    """Like `with_payout`, but on every row for the holders of the day's earliest expiry.
+
+    A band reports only the sums of its own earliest expiry, so the book itself is not moved.
+    """
+    terms, piece = _terms(), [*TICKER_DAY, BAND]
+    banded = by_band(book, TICKER_DAY)
+    expiries = banded.groupBy(*piece, "expiry").agg(*[F.sum(terms[n]).alias(n) for n in terms])
+    fronts = expiries.groupBy(*piece).agg(F.min(F.struct("expiry", *terms)).alias("front"))
+    nearest = F.min("front.expiry").over(Window.partitionBy(*TICKER_DAY)).alias("nearest")
+
+    def if_nearest(value: Column) -> Column:
+        return F.when(F.col("expiry") == F.col("nearest"), value).otherwise(0)
+
+    sums = fronts.select(*piece, "front.*", nearest)
+    counted = sums.withColumns({name: if_nearest(F.col(name)) for name in terms}).drop("expiry")
+    located = banded.join(band_offsets(counted, TICKER_DAY, list(terms)), piece)
+    own = located.withColumns({name: if_nearest(term) for name, term in terms.items()})
+    return _priced(continue_sums(own, TICKER_DAY, ["strike"], list(terms)), book.columns)
 
 
-def max_pain_by_expiry(facts: DataFrame, split: bool = False) -> DataFrame:
+def max_pain_by_expiry(facts: DataFrame) -> DataFrame:
     """Max pain of each expiry and day by both measures; ties go to the lower strike.
 
     `max_pain_strike`, which the mart publishes, minimises the payout weighted by the number of
     contracts at the strike. `plain_strike` minimises the payout itself, as textbooks do.
     """
-    book = strike_book(facts).select(*EXPIRY_DAY, "strike", "contracts", "call_oi", "put_oi")
+    book = strike_book(facts).select(*EXPIRY_DAY, BAND, "strike", "contracts", "call_oi", "put_oi")
     weighted = F.min(F.struct("weighted_payout", "strike"))
     plain = F.min(F.struct("payout", "strike"))
     per_dollar = STRIKE_SCALE / SHARES_PER_CONTRACT
     return (
-        with_payout(book, split)
+        with_payout(book)
         .groupBy(*EXPIRY_DAY)
         .agg(
             F.count("*").alias("strike_count"),

@@ -11,7 +11,7 @@ from strikemart.operators.skew import join_lookup
 def with_high_water_mark(batch: DataFrame, target: DataFrame, date: str) -> DataFrame:
     """Add `high_water_mark`, the latest date that `target` holds for the row's ticker."""
     marks = target.groupBy("ticker").agg(F.max(date).alias("high_water_mark"))
-    return join_lookup(batch, marks, ["ticker"], batch.columns)
+    return join_lookup(batch, marks, ["ticker"])
 
 
 def is_late(date: str) -> Column:

@@ -1,6 +1,8 @@
 """Valuing the warrants and shares held: at intrinsic value, at market, and over their life."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from strikemart import schemas
@@ -10,56 +12,45 @@ from strikemart.functions.labels import first_match
 from strikemart.functions.numeric import percent, reaches
 from strikemart.operators.ranking import first_per_key
 from strikemart.operators.skew import fan_out, join_lookup
-from strikemart.operators.volatility import volatility_context
-from strikemart.schemas import CONTRACT_DAY, POSITION_DAY, TICKER_DAY
+from strikemart.schemas import POSITION_DAY, TICKER_DAY
 
 # Multiples of the strike at which a warrant is near the money, and safely in it.
 NEAR_MONEY = 0.9
 IN_THE_MONEY_MILESTONE = 1.05
 
 _HELD_CONTRACT = ["ticker", "warrant_expiry", "warrant_strike"]
-_CURRENT_STATE = [
-    "pull_date",
-    "spot",
-    "warrant_strike",
-    "warrant_expiry",
-    "dte",
-    "intrinsic_total",
-    "moneyness",
-    "theta_regime",
-]
-
-
-def position_values(spots: DataFrame, positions: DataFrame, *carried: str) -> DataFrame:
-    """Value each position on every day that its ticker has a spot, even after expiry.
-
-    `carried` names further columns of `spots` to keep.
+_HELD_DAY = [*_HELD_CONTRACT, "pull_date"]
+_GREEKS = ("delta", "theta", "vega")
+
+
+def position_values(days: DataFrame, positions: DataFrame, how: str = "inner") -> DataFrame:
+    """Value each position on every day that its ticker has a `spot`, even after expiry.
+
+    All columns of `days` stay. With `how="left"`, so do the days of tickers without positions.
     """
     spot, strike = F.col("spot"), F.col("warrant_strike")
+    held = F.col("position_id").isNotNull()
     dte = F.datediff("warrant_expiry", "pull_date")
     intrinsic = F.when(spot < strike, 0.0).otherwise(spot - strike) * F.col("warrant_qty")
     shares = spot * F.col("share_qty")
     moneyness = {"ITM": spot >= strike, "NEAR_MONEY": reaches(spot, NEAR_MONEY, strike)}
-    return fan_out(spots.select(*TICKER_DAY, "spot", *carried), positions, ["ticker"]).withColumns(
+    return fan_out(days, positions, ["ticker"], how).withColumns(
         {
             "dte": dte,
             "intrinsic_total": intrinsic,
             "moneyness_pct": percent(spot - strike, strike, 2),
             "distance_to_strike_pct": percent(strike - spot, spot, 2),
-            "moneyness": first_match(moneyness, "OTM"),
-            "theta_regime": first_match({"LOW": dte > 120, "MEDIUM": dte > 60}, "HIGH"),
+            "moneyness": first_match({**moneyness, "OTM": held}),
+            "theta_regime": first_match({"LOW": dte > 120, "MEDIUM": dte > 60, "HIGH": held}),
             "share_position_value": shares,
             "total_position_value": intrinsic + shares,
         }
     )
 
 
-def position_monitor(spots: DataFrame, positions: DataFrame, percentiles: DataFrame) -> DataFrame:
-    """`position_values` beside the day's near-term volatility, where there is one."""
-    context = volatility_context(percentiles)
-    days = spots.join(context, TICKER_DAY, "left")
-    monitor = position_values(days, positions, *context.drop(*TICKER_DAY).columns)
-    return monitor.select(*schemas.POSITION_MONITOR.names)
+def position_monitor(days: DataFrame, positions: DataFrame) -> DataFrame:
+    """The monitor table, from ticker-days with a spot and their `volatility_context`."""
+    return position_values(days, positions).select(*schemas.POSITION_MONITOR.names)
 
 
 def held_calls(rows: DataFrame, positions: DataFrame) -> DataFrame:
@@ -67,57 +58,76 @@ def held_calls(rows: DataFrame, positions: DataFrame) -> DataFrame:
     contract = ["ticker", "expiry", "strike"]
     held = positions.select(*_HELD_CONTRACT).toDF(*contract).distinct()
     calls = rows.where(F.col("option_type") == "call")
-    marked = join_lookup(calls, held.withColumn("_held", F.lit(True)), contract, CONTRACT_DAY)
+    marked = join_lookup(calls, held.withColumn("_held", F.lit(True)), contract)
     return marked.where("_held").select(*rows.columns)
 
 
-def position_mtm(facts: DataFrame, positions: DataFrame) -> DataFrame:
-    """Mark each position to the listed call with its strike and expiry.
-
-    A warrant is one share's worth, so there is no contract multiplier. Where there is no prior
-    value, as on the first day, the day's profit is the whole value.
-    """
+def contract_marks(facts: DataFrame, positions: DataFrame) -> DataFrame:
+    """The daily `warrant_mark` and `prior_mark` of each held contract, however many hold it."""
     names = {"expiry": "warrant_expiry", "strike": "warrant_strike"}
     calls = held_calls(facts, positions).withColumnsRenamed(names)
-    # Marks and their lags are taken once per contract, before they fan out to its holders.
-    marks = (
-        first_per_key(calls, [*_HELD_CONTRACT, "pull_date"], ["option_symbol"])
-        .withColumn("warrant_mark", F.coalesce("mid_price", "theo", "last_trade_price"))
+    mark = F.coalesce("mid_price", "theo", "last_trade_price").alias("warrant_mark")
+    return (
+        first_per_key(calls.repartition(*_HELD_CONTRACT), _HELD_DAY, ["option_symbol"])
+        .select(*_HELD_DAY, "spot", "dte", "implied_vol", *_GREEKS, mark)
         .withColumn("prior_mark", F.lag("warrant_mark").over(daily_series(*_HELD_CONTRACT)))
     )
+
+
+def _market_figures() -> dict[str, Column]:
     quantity = F.col("warrant_qty")
     value, prior = F.col("warrant_mark") * quantity, F.col("prior_mark") * quantity
-    figures = {
+    return {
         "warrant_market_value": value,
         "prior_market_value": prior,
         "daily_unrealized_pnl": value - F.coalesce(prior, F.lit(0.0)),
-        **{f"position_{greek}": F.col(greek) * quantity for greek in ("delta", "theta", "vega")},
+        **{f"position_{greek}": F.col(greek) * quantity for greek in _GREEKS},
     }
-    marked = fan_out(marks, positions, _HELD_CONTRACT).withColumns(figures)
+
+
+def position_mtm(marks: DataFrame, positions: DataFrame) -> DataFrame:
+    """Mark each position to the listed call with its strike and expiry; see `contract_marks`.
+
+    A warrant is one share's worth, so there is no contract multiplier. Where there is no prior
+    value, as on the first day, the day's profit is the whole value.
+    """
+    marked = fan_out(marks, positions, _HELD_CONTRACT).withColumns(_market_figures())
     return marked.select(*schemas.POSITION_MTM.names)
 
 
-def with_marks(values: DataFrame, mtm: DataFrame) -> DataFrame:
-    """Add the market figures to daily position rows, on the days that have them."""
-    marks = mtm.select(
+def with_marks(values: DataFrame, marks: DataFrame) -> DataFrame:
+    """Add the figures of `position_mtm` to daily position rows, on the days that have a mark."""
+    own = marks.drop("spot", "dte").withColumnRenamed("implied_vol", "warrant_iv")
+    return values.join(own, _HELD_DAY, "left").withColumns(_market_figures())
+
+
+def pnl_attribution(marks: DataFrame, positions: DataFrame) -> DataFrame:
+    """Split each change in a position's market value into what its Greeks explain and the rest.
+
+    The Greeks are those of the previous mark, however old; vega is per percentage point of
+    volatility. A position's first mark gives no row, and a missing input a null part.
+    """
+    state = F.struct("pull_date", "spot", "implied_vol", *_GREEKS)
+    steps = marks.withColumn("before", F.lag(state).over(daily_series(*_HELD_CONTRACT)))
+    before, figures = F.col("before"), _market_figures()
+    days = F.datediff("pull_date", before["pull_date"])
+    delta, theta, vega = (before[greek] * F.col("warrant_qty") for greek in _GREEKS)
+    parts = fan_out(steps.where(before.isNotNull()), positions, _HELD_CONTRACT).select(
         *POSITION_DAY,
-        "warrant_mark",
-        "warrant_market_value",
-        "daily_unrealized_pnl",
-        F.col("implied_vol").alias("warrant_iv"),
-        "position_delta",
-        "position_theta",
-        "position_vega",
+        "ticker",
+        days.alias("days"),
+        (figures["warrant_market_value"] - figures["prior_market_value"]).alias("pnl"),
+        (delta * (F.col("spot") - before["spot"])).alias("delta_pnl"),
+        (theta * days).alias("theta_pnl"),
+        (vega * 100 * (F.col("implied_vol") - before["implied_vol"])).alias("vega_pnl"),
     )
-    return values.join(marks, POSITION_DAY, "left")
+    return parts.withColumn("unexplained_pnl", F.expr("pnl - delta_pnl - theta_pnl - vega_pnl"))
 
 
-def _milestones() -> dict[str, Column]:
-    day, spot, strike = F.col("pull_date"), F.col("spot"), F.col("warrant_strike")
+def _spot_milestones() -> dict[str, Column]:
+    day, spot = F.col("pull_date"), F.col("spot")
     return {
         "first_observed_date": F.min(day),
-        "first_atm_date": F.min(F.when(spot >= strike, day)),
-        "first_itm_date": F.min(F.when(reaches(spot, IN_THE_MONEY_MILESTONE, strike), day)),
         "peak_spot_date": first_by(day, -spot, day),
         "peak_spot": F.max(spot),
         "trough_spot_date": first_by(day, spot, day),
@@ -126,33 +136,53 @@ def _milestones() -> dict[str, Column]:
     }
 
 
-def _with_progress(rows: DataFrame) -> DataFrame:
+def _so_far() -> WindowSpec:
+    return daily_series("ticker").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def with_spot_history(days: DataFrame) -> DataFrame:
+    """Add each ticker's milestones through that day, whether it `is_latest`, and its `highs`.
+
+    A strike is first reached on a day with a new high, so those days, which the calendar bounds,
+    are all that a position needs to know of its ticker's history.
+    """
+    reached = {name: milestone.over(_so_far()) for name, milestone in _spot_milestones().items()}
+    is_latest = F.lead("pull_date").over(daily_series("ticker")).isNull()
+    high = F.when(F.col("peak_spot_date") == F.col("pull_date"), F.struct("pull_date", "spot"))
+    measured = days.withColumns({**reached, "is_latest": is_latest})
+    return measured.withColumn("highs", F.collect_list(high).over(_so_far()))
+
+
+def with_progress(values: DataFrame) -> DataFrame:
+    """Add a position's own milestones to its daily rows, which have their `with_spot_history`."""
     spot, peak, trough = F.col("spot"), F.col("peak_spot"), F.col("trough_spot")
-    life = F.datediff("warrant_expiry", "first_observed_date")
-    return rows.withColumns(
+    strike, life = F.col("warrant_strike"), F.datediff("warrant_expiry", "first_observed_date")
+
+    def first_day(reached: Callable[[Column], Column]) -> Column:
+        return F.get(F.filter("highs", lambda high: reached(high["spot"])), 0)["pull_date"]
+
+    return values.withColumns(
         {
+            "first_atm_date": first_day(lambda high: high >= strike),
+            "first_itm_date": first_day(lambda high: reaches(high, IN_THE_MONEY_MILESTONE, strike)),
             "recovery_from_trough": spot - trough,
             "drawdown_from_peak": peak - spot,
             "range_position_pct": percent(spot - trough, peak - trough, 1),
             "time_remaining_pct": percent(F.col("dte"), life, 1),
         }
-    ).select(*schemas.POSITION_LIFECYCLE.names)
-
-
-def position_lifecycle(values: DataFrame) -> DataFrame:
-    """Each position's latest daily row, with the milestones of its whole history."""
-    summed = values.groupBy("position_id", "ticker").agg(
-        F.max_by(F.struct(*_CURRENT_STATE), "pull_date").alias("latest"),
-        *[milestone.alias(name) for name, milestone in _milestones().items()],
     )
-    return _with_progress(summed.select("*", "latest.*"))
 
 
-def position_lifecycle_history(values: DataFrame) -> DataFrame:
-    """The lifecycle as it stood on each day, without looking ahead."""
-    so_far = daily_series("position_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    reached = {name: milestone.over(so_far) for name, milestone in _milestones().items()}
-    return _with_progress(values.withColumns(reached))
+def position_lifecycle(
+    spots: DataFrame, positions: DataFrame, every_day: bool = False
+) -> DataFrame:
+    """Each position's milestones on its latest day, or as they stood on `every_day`.
+
+    They are found once per ticker, before positions multiply the rows.
+    """
+    history = with_spot_history(spots.select(*TICKER_DAY, "spot"))
+    values = position_values(history if every_day else history.where("is_latest"), positions)
+    return with_progress(values).select(*schemas.POSITION_LIFECYCLE.names)
 
 
 def book_exposure(holdings: DataFrame) -> DataFrame:

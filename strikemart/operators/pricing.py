@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from strikemart.functions.black_scholes import implied_volatility
 from strikemart.functions.labels import first_match
+from strikemart.functions.symbols import strike_band
 from strikemart.operators.contracts import dealer_side
 from strikemart.operators.exposure import latest_quote
 from strikemart.operators.max_pain import EXPIRY_DAY
-from strikemart.operators.skew import with_group_values
+from strikemart.operators.skew import BAND, with_group_values
 from strikemart.schemas import CONTRACT_DAY, TICKER_DAY
 
 _COLLINEAR = 1e-14
@@ -35,20 +36,21 @@ def implied_vol_solve(facts: DataFrame) -> DataFrame:
     return solved.select(*CONTRACT_DAY, "mid_price", "implied_vol", "solved_iv", status)
 
 
-def iv_smile_fit(facts: DataFrame, split: bool = False) -> DataFrame:
+def iv_smile_fit(facts: DataFrame) -> DataFrame:
     """Fit a parabola in x = ln(strike / spot) to the volatilities of each expiry and day.
 
-    Least squares needs only moments, so with `split` a hot chain is fitted by many tasks. The
-    fit is in polynomials that are orthogonal over the expiry's own strikes, which keeps it
-    stable where those are close together or far from the spot. The error is then measured on
-    the very coefficients that are returned.
+    Least squares needs only moments, so a hot chain is fitted by many tasks. The fit is in
+    polynomials that are orthogonal over the expiry's own strikes, which keeps it stable where
+    those are close together or far from the spot. The error is then measured on the very
+    coefficients that are returned.
     """
-    needed = facts.select(*EXPIRY_DAY, "strike", "implied_vol", "spot", "pull_ts_utc")
+    band = strike_band().alias(BAND)
+    needed = facts.select(*EXPIRY_DAY, band, "strike", "implied_vol", "spot", "pull_ts_utc")
     x, y, spot = F.col("x"), F.col("implied_vol"), F.col("latest.spot")
     points = (
-        with_group_values(needed, TICKER_DAY, {"latest": latest_quote()}, split)
+        with_group_values(needed, TICKER_DAY, {"latest": latest_quote()})
         .where((y > 0) & (F.col("strike") > 0) & (spot > 0))
-        .select(*EXPIRY_DAY, "strike", y, F.log(F.col("strike") / spot).alias("x"))
+        .select(*EXPIRY_DAY, BAND, "strike", y, F.log(F.col("strike") / spot).alias("x"))
     )
     moments = {
         "lowest": F.min("strike"),
@@ -65,7 +67,7 @@ def iv_smile_fit(facts: DataFrame, split: bool = False) -> DataFrame:
     error = F.col("atm_level") + F.col("slope") * x + F.col("curvature") * x * x - y
     inner_strike = (F.col("strike") > F.col("lowest")) & (F.col("strike") < F.col("highest"))
     return (
-        with_group_values(points, EXPIRY_DAY, moments, split)
+        with_group_values(points, EXPIRY_DAY, moments)
         .withColumns(coefficients)
         .groupBy(*EXPIRY_DAY)
         .agg(

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from strikemart.functions.dates import daily_series, hours_between
 from strikemart.functions.labels import all_matches, first_match
-from strikemart.functions.numeric import PRICE_NOISE
 from strikemart.operators.calendar import ticker_spine, with_trading_day_no
 from strikemart.schemas import TICKER_DAY
 
@@ -27,18 +26,47 @@ ACCEPTED_CODES = {
     "series_type": ["MONTHLY", "LEAP", "WARRANT"],
 }
 
+# The labels that consumers of the marts may meet.
+ACCEPTED_LABELS = {
+    **ACCEPTED_CODES,
+    "gex_regime": [
+        "POSITIVE_EXPANDING",
+        "POSITIVE_STABLE",
+        "NEGATIVE_EXPANDING",
+        "NEGATIVE_STABLE",
+        "NEUTRAL",
+    ],
+    "alert_type": [
+        "GEX_FLIP_POSITIVE",
+        "GEX_FLIP_NEGATIVE",
+        "NEGATIVE_GEX_WORSENING",
+        "REGIME_CHANGE",
+        "NO_ALERT",
+    ],
+    "expiry_bucket": ["NEAR", "MID", "FAR"],
+    "iv_regime": ["INSUFFICIENT_DATA", "IV_LOW", "IV_NORMAL", "IV_HIGH"],
+    "flow_pressure_label": ["UNUSUAL_FLOW", "POSITION_BUILD", "TRADING_CHURN", "NORMAL"],
+    "flow_signal": ["HIGH_ACTIVITY", "MODERATE_ACTIVITY", "NORMAL"],
+    "moneyness": ["ITM", "NEAR_MONEY", "OTM"],
+    "theta_regime": ["LOW", "MEDIUM", "HIGH"],
+    "regime": ["STRONG_TREND", "TRENDING", "LOW_VOL_RANGE", "RANGING"],
+}
+
 FACT_GRAIN = [*TICKER_DAY, "expiry", "strike", "option_type"]
 GREEK_NULL_COUNTS = {"null_gamma": "gamma", "null_delta": "delta", "null_iv": "implied_vol"}
 BASELINE_DAYS = 5
 
-_RELATIVE_NOISE = 1e-12
-
 
 def any_null(columns: Sequence[str]) -> Column:
     """Whether a row lacks any of the columns."""
     return reduce(or_, [F.col(name).isNull() for name in columns])
 
 
+def unknown_label(*columns: str) -> Column:
+    """Whether any of the columns holds a label outside its list. Null passes."""
+    return reduce(or_, [~F.col(name).isin(ACCEPTED_LABELS[name]) for name in columns])
+
+
 def check_not_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows that lack a value in any of `columns`, which `null_columns` then names."""
     offenders = all_matches({name: F.col(name).isNull() for name in columns})
@@ -127,7 +155,13 @@ def check_price_range(
 ) -> DataFrame:
     """Count, per ticker and day, the prices outside the instrument's plausible range."""
     prices = rows.groupBy("ticker", F.col(date).alias("row_date"), F.col(price).alias("price"))
-    counted = prices.agg(F.count("*").alias("row_count"))
+    return check_counted_prices(prices.agg(F.count("*").alias("row_count")), instruments, limits)
+
+
+def check_counted_prices(
+    counted: DataFrame, instruments: DataFrame, limits: tuple[float, float]
+) -> DataFrame:
+    """`check_price_range` for the `row_count` of each ticker, `row_date` and `price`."""
     defaults = dict(zip(["min_price", "max_price"], limits))
     failing = _outside_limits(counted, "price", instruments, defaults)
     return failing.select("ticker", "row_date", "price", *defaults, "row_count")
@@ -138,6 +172,13 @@ def check_row_count(
 ) -> DataFrame:
     """The ticker-days with too few or too many contracts. For missing days see `pull_gaps`."""
     counted = chain.groupBy(*TICKER_DAY).agg(F.count("*").alias("row_count"))
+    return check_counted_rows(counted, instruments, limits)
+
+
+def check_counted_rows(
+    counted: DataFrame, instruments: DataFrame, limits: tuple[int, int] = ROW_LIMITS
+) -> DataFrame:
+    """`check_row_count` for the `row_count` of each ticker-day."""
     defaults = dict(zip(["min_rows", "max_rows"], limits))
     failing = _outside_limits(counted, "row_count", instruments, defaults)
     return failing.select(*TICKER_DAY, "row_count", *defaults)
@@ -180,13 +221,12 @@ def check_zscore(
         F.count("*").over(baseline).alias("trailing_days"),
         F.lead("pull_date").over(series).isNull().alias("is_last"),
     )
-    mean, deviation = F.col("mean_5d"), F.col("stddev_5d")
-    varies = deviation > F.abs(mean) * _RELATIVE_NOISE
+    distance = F.abs(F.col(f"total_{column}") - F.col("mean_5d"))
     return (
         measured.where(F.col("is_last") | F.lit(not latest_only))
         .drop("is_last")
-        .withColumn("z_score", F.when(varies, F.abs(F.col(f"total_{column}") - mean) / deviation))
-        .where((F.col("trailing_days") >= min_obs) & (F.col("z_score") > limit + PRICE_NOISE))
+        .withColumn("z_score", F.try_divide(distance, "stddev_5d"))
+        .where((F.col("trailing_days") >= min_obs) & (F.col("z_score") > limit))
     )
 
 

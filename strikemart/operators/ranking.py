@@ -1,14 +1,12 @@
 """Picking the best rows of each group."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strikemart.operators.skew import Order, join_lookup
 
 
-def top_k(rows: DataFrame, group: Sequence[str], order: Order, k: int, rank: str) -> DataFrame:
+def top_k(rows: DataFrame, group: Order, order: Order, k: int, rank: str) -> DataFrame:
     """The first `k` rows of each group, numbered from 1 in the column `rank`.
 
     Spark applies the limit before the shuffle as well, so each map task sends on at most `k`
@@ -18,7 +16,7 @@ def top_k(rows: DataFrame, group: Sequence[str], order: Order, k: int, rank: str
     return rows.withColumn(rank, place).where(F.col(rank) <= k)
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Order) -> DataFrame:
+def first_per_key(rows: DataFrame, key: Order, order: Order) -> DataFrame:
     """The one whole row of each key that sorts first."""
     return top_k(rows, key, order, 1, "_place").drop("_place")
 
@@ -38,5 +36,5 @@ def latest_days(rows: DataFrame, date: str = "pull_date") -> DataFrame:
 def latest_rows(rows: DataFrame, date: str = "pull_date") -> DataFrame:
     """All rows that lie on their own ticker's latest date."""
     latest = latest_days(rows, date).withColumnRenamed(date, "_latest")
-    marked = join_lookup(rows, latest, ["ticker"], rows.columns)
+    marked = join_lookup(rows, latest, ["ticker"])
     return marked.where(F.col(date) == F.col("_latest")).select(*rows.columns)

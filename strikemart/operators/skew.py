@@ -1,73 +1,64 @@
-"""Exact operators for groups and join keys that are too large for one task."""
+"""Exact operators for groups and join keys that are too large for one task.
+
+A group is cut into bands by a fixed function of its rows, such as a range of strikes. Rows only
+ever meet those of their own band, and the bands of a group exchange one row of totals each. So
+the plan is the same at every size, and nothing has to be measured or sampled first.
+"""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strikemart.functions.fence import once, shared
 from strikemart.session import broadcast_threshold, estimated_bytes
 from strikemart.sources.scratch import materialize
 
 Order = Sequence[str | Column]
 
-HOT_GROUP_SETTING = "spark.strikemart.hotGroupRows"
-HOT_GROUP_ROWS = 500_000
-SALTS = 32
+BAND = "band"
+HOLDERS_PER_TASK = 1000
 
-# About what a quote takes in Parquet.
-_STORED_ROW_BYTES = 24
 # Quantiles three rank errors to each side of the median, so that both middle values lie between.
 _BRACKET_ACCURACY = 10_000
 _BRACKET = [0.5 - 3 / _BRACKET_ACCURACY, 0.5 + 3 / _BRACKET_ACCURACY]
 
 
-def _hot_group_rows(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(HOT_GROUP_ROWS)))
-
-
-def has_hot_group(rows: DataFrame, group: Sequence[str]) -> bool:
-    """Whether some group has more rows than one task should sort. Reads only the key columns."""
-    largest = rows.groupBy(*group).count().orderBy(F.desc("count")).first()
-    return largest is not None and largest["count"] > _hot_group_rows(rows)
-
-
-def needs_split(table: DataFrame, group: Sequence[str]) -> bool:
-    """`has_hot_group` for a stored table, skipped if its files are less than one task's work."""
-    worth_a_scan = estimated_bytes(table) >= _hot_group_rows(table) * _STORED_ROW_BYTES
-    return worth_a_scan and has_hot_group(table, group)
+def by_band(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Bring each `BAND` of a group into one task, by a shuffle that all readers share."""
+    return shared(rows.repartition(*group, BAND), *group, BAND)
 
 
 def with_running_sums(
-    rows: DataFrame, group: Sequence[str], order: Order, terms: Sequence[str], split: bool = False
+    rows: DataFrame, group: Sequence[str], order: Order, terms: Sequence[str]
 ) -> DataFrame:
     """Add `<term>_running`, the sum through this row, and `<term>_total`, that of its group.
 
-    Groups and terms must not be null. With `split`, no task sees a whole group: rows are cut
-    into ranges of equal size, each range is summed on its own, and the totals of the ranges
-    before it are added. The result is the same.
+    `BAND` must never fall along `order`. Groups, bands and terms must not be null.
     """
-    if not split:
-        return _window_sums(rows, group, order, terms)
-
-    # Range bounds come from a sample, so the input and the cut are both fixed on storage.
-    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = materialize(rows).repartitionByRange(slices, *group, *order)
-    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
-    piece = [*group, "_slice"]
-    piece_sums = sliced.groupBy(*piece).agg(*[F.sum(term).alias(term) for term in terms])
-    offsets = _window_sums(piece_sums, group, ["_slice"], terms)
-    located = sliced.join(offsets.select(*piece, F.struct("*").alias("_piece")), piece)
-
-    whole = {}
-    for term in terms:
-        before = F.col(f"_piece.{term}_running") - F.col(f"_piece.{term}")
-        whole[f"{term}_running"] = F.col(f"{term}_running") + before
-        whole[f"{term}_total"] = F.col(f"_piece.{term}_total")
-    return _window_sums(located, piece, order, terms).withColumns(whole).drop("_slice", "_piece")
+    banded = by_band(rows, group)
+    sums = banded.groupBy(*group, BAND).agg(*[F.sum(term).alias(term) for term in terms])
+    offsets = band_offsets(sums, group, terms)
+    return continue_sums(banded.join(offsets, [*group, BAND]), group, order, terms)
 
 
-def _window_sums(
+def band_offsets(sums: DataFrame, group: Sequence[str], terms: Sequence[str]) -> DataFrame:
+    """Swap each band's sums for `<term>_before`, that of the lower bands, and `<term>_total`."""
+    summed = _window_sums(sums, group, [BAND], terms, "running", "total")
+    before = {f"{term}_before": F.col(f"{term}_running") - F.col(term) for term in terms}
+    return summed.withColumns(before).drop(*terms, *[f"{term}_running" for term in terms])
+
+
+def continue_sums(
     rows: DataFrame, group: Sequence[str], order: Order, terms: Sequence[str]
+) -> DataFrame:
+    """Add `<term>_running` to rows that have the `band_offsets` of their band."""
+    whole = {f"{t}_running": F.col(f"{t}_running") + F.col(f"{t}_before") for t in terms}
+    return _window_sums(rows, [*group, BAND], order, terms, "running").withColumns(whole)
+
+
+def _window_sums(
+    rows: DataFrame, group: Sequence[str], order: Order, terms: Sequence[str], *kinds: str
 ) -> DataFrame:
     ordered = Window.partitionBy(*group).orderBy(*order)
     frames = {
@@ -75,63 +66,75 @@ def _window_sums(
         "total": ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
     }
     return rows.withColumns(
-        {f"{term}_{name}": F.sum(term).over(frames[name]) for term in terms for name in frames}
+        {f"{term}_{kind}": F.sum(term).over(frames[kind]) for term in terms for kind in kinds}
     )
 
 
-def with_rank(
-    rows: DataFrame, group: Sequence[str], order: Order, name: str, split: bool = False
-) -> DataFrame:
-    """Number all rows of each group from 1. See `with_running_sums` for `split`."""
-    counted = with_running_sums(rows.withColumn("_row", F.lit(1)), group, order, ["_row"], split)
+def with_rank(rows: DataFrame, group: Sequence[str], order: Order, name: str) -> DataFrame:
+    """Number all rows of each group from 1. See `with_running_sums` for their `BAND`."""
+    counted = with_running_sums(rows.withColumn("_row", F.lit(1)), group, order, ["_row"])
     return counted.select(*rows.columns, F.col("_row_running").cast("int").alias(name))
 
 
-def _salted_join(
-    rows: DataFrame, other: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str
+def with_group_values(
+    rows: DataFrame, group: Sequence[str], aggregates: Mapping[str, Column]
 ) -> DataFrame:
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
-    repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    """Give each row some aggregates of its whole group, without leaving its `BAND`."""
+    banded = by_band(rows, group)
+    values = [value.alias(name) for name, value in aggregates.items()]
+    return join_by_band(banded, banded.groupBy(*group).agg(all_bands(), *values), group)
 
 
-def fan_out(daily: DataFrame, holders: DataFrame, on: Sequence[str]) -> DataFrame:
+def all_bands() -> Column:
+    """The aggregate `bands`, which says where a group's rows are."""
+    return F.collect_set(BAND).alias("bands")
+
+
+def join_by_band(rows: DataFrame, groups: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Join one row per group, which lists `all_bands`, to the rows in each of those bands."""
+    return rows.join(groups.withColumn(BAND, F.explode("bands")).drop("bands"), [*group, BAND])
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    return estimated_bytes(rows) <= broadcast_threshold(rows.sparkSession)
+
+
+def fan_out(
+    daily: DataFrame, holders: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Give every holder each daily row of its key, spreading a popular key over many tasks.
 
     The output is far larger than either side, which Spark's skew handling cannot see coming.
-    So the days are salted, and each holder is repeated once per salt.
+    Holders within the broadcast threshold meet evenly dealt days. Beyond it, a key's holders are
+    cut into shares of `HOLDERS_PER_TASK`, and only the days of a key with several are repeated.
     """
-    return _salted_join(daily, holders, on, ["pull_date"], "inner")
+    if _fits_broadcast(holders):
+        tasks = int(daily.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return daily.repartition(tasks, *on, "pull_date").join(F.broadcast(holders), list(on), how)
+    needed = holders.groupBy(*on).agg(F.ceil(F.count("*") / HOLDERS_PER_TASK).alias("_shares"))
+    popular, shares = materialize(needed.where("_shares > 1")), F.coalesce("_shares", F.lit(1))
 
+    def dealt(rows: DataFrame, share: Column) -> DataFrame:
+        return join_lookup(rows, popular, on).withColumn("_share", share).drop("_shares")
 
-def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str]
-) -> DataFrame:
+    repeated = dealt(daily, F.explode(F.sequence(F.lit(0), shares - 1)))
+    divided = dealt(holders, F.pmod(F.xxhash64(*holders.columns), shares))
+    return repeated.join(divided.hint("merge"), [*on, "_share"], how).drop("_share")
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
     """Left-join a table with one row per key to `rows`, in which any key may be hot.
 
-    Spark splits a skewed join only if neither side is an aggregate and no later step reuses the
-    join's partitioning, and that is rare. So the lookup is broadcast if it is within the
-    session's threshold, being stored and measured first when its estimate is not. A larger one
-    is joined on a key salted with the columns `spread_by`.
+    The lookup is broadcast if it is within the session's threshold, being stored and measured
+    first when its estimate is not. Beyond that, Spark splits just the hot keys. It does so only
+    if the lookup is no aggregate and no later step relies on the join's partitioning; storing
+    the lookup sees to the first, and fencing a key column to the second.
     """
-    threshold = broadcast_threshold(rows.sparkSession)
-    if estimated_bytes(lookup) > threshold:
+    if not _fits_broadcast(lookup):
         lookup = materialize(lookup)
-    if estimated_bytes(lookup) > threshold:
-        return _salted_join(rows, lookup, on, spread_by, "left")
-    return rows.join(F.broadcast(lookup), list(on), "left")
-
-
-def with_group_values(
-    rows: DataFrame, group: Sequence[str], aggregates: Mapping[str, Column], split: bool = False
-) -> DataFrame:
-    """Give each row some aggregates of its group. With `split`, no task sees a whole group."""
-    if not split:
-        whole = Window.partitionBy(*group)
-        return rows.withColumns({name: value.over(whole) for name, value in aggregates.items()})
-    rows = materialize(rows)
-    values = rows.groupBy(*group).agg(*[value.alias(name) for name, value in aggregates.items()])
-    return join_lookup(rows, values, group, rows.columns)
+    if _fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(on), "left")
+    return rows.join(lookup, list(on), "left").withColumn(on[0], once(F.col(on[0])))
 
 
 def aggregate_with_medians(
@@ -157,5 +160,5 @@ def aggregate_with_medians(
         return F.median(clamped).alias(name)
 
     exact = [median(name, F.col(column)) for name, column in medians.items()]
-    bracketed = join_lookup(keyed, brackets, ["_group"], list(medians.values()))
+    bracketed = join_lookup(keyed, brackets, ["_group"])
     return bracketed.groupBy(*group).agg(*others, *exact)

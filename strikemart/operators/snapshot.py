@@ -1,13 +1,14 @@
 """The daily snapshot: a whole chain summed up in one row per ticker-day."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strikemart import schemas
+from strikemart.functions.aggregates import stable_sum
 from strikemart.functions.numeric import percent
 from strikemart.operators.exposure import by_exposure, by_open_interest, ranked_strikes, strike_book
-from strikemart.operators.max_pain import with_payout
-from strikemart.operators.skew import with_rank
+from strikemart.operators.max_pain import with_nearest_payout
+from strikemart.operators.skew import BAND
 from strikemart.schemas import TICKER_DAY
 
 
@@ -16,31 +17,32 @@ def max_pain_distance(places: int | None = None) -> Column:
     return percent(F.abs(F.col("spot") - F.col("max_pain_strike")), F.col("spot"), places)
 
 
-def daily_snapshot(facts: DataFrame, split: bool = False) -> DataFrame:
+def daily_snapshot(facts: DataFrame) -> DataFrame:
     """Spot, nearest max pain, net exposure, put/call ratio and the three busiest strikes.
 
-    All measures roll up together, from expiry and strike to strike to day, so the facts are
-    read once and nothing is joined. Facts that are already clustered by ticker-day are not
-    shuffled at all. Pass `split` when a ticker-day may be too large for one task.
+    All measures roll up together, from expiry and strike to strike to day. Facts that are
+    already clustered by `chain.strike_bands` stay where they are; only a row per band moves.
     """
     book = strike_book(facts).drop("dte", "series_type", "call_gex", "put_gex", "avg_iv")
     strikes = (
-        with_payout(book, split)
-        .groupBy(*TICKER_DAY, "strike")
+        with_nearest_payout(book)
+        .groupBy(*TICKER_DAY, BAND, "strike")
         .agg(
-            *[F.sum(name).alias(name) for name in ("net_gex", "total_oi", "call_oi", "put_oi")],
+            stable_sum("net_gex").alias("net_gex"),
+            *[F.sum(name).alias(name) for name in ("total_oi", "call_oi", "put_oi")],
             F.max("latest_quote").alias("latest_quote"),
             F.min(F.struct("expiry", "weighted_payout", "strike")).alias("nearest_pain"),
             F.min(F.struct(*by_exposure())).alias("top_exposure"),
         )
     )
+    within_band = Window.partitionBy(*TICKER_DAY, BAND).orderBy(*by_open_interest())
     days = (
-        with_rank(strikes, TICKER_DAY, by_open_interest(), "oi_rank", split)
+        strikes.withColumn("oi_rank", F.row_number().over(within_band))
         .groupBy(*TICKER_DAY)
         .agg(
             F.max("latest_quote")["spot"].alias("spot"),
             F.min("nearest_pain")["strike"].alias("max_pain_strike"),
-            F.sum("net_gex").alias("net_gex"),
+            stable_sum("net_gex").alias("net_gex"),
             F.min("top_exposure")["strike"].alias("top_gex_strike"),
             F.try_divide(F.sum("put_oi"), F.sum("call_oi")).alias("pc_ratio"),
             *ranked_strikes(3),

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from strikemart.functions.aggregates import first_by
 from strikemart.functions.dates import daily_series
+from strikemart.functions.fence import shared
 from strikemart.functions.numeric import PRICE_NOISE, gex_sign
 from strikemart.operators.calendar import EVENT_FLAGS, with_trading_day_no
+from strikemart.operators.exposure import strike_book
 from strikemart.operators.indicators import bar_series
-from strikemart.operators.skew import aggregate_with_medians
+from strikemart.operators.max_pain import EXPIRY_DAY, with_payout
+from strikemart.operators.skew import BAND, aggregate_with_medians
 from strikemart.operators.trend import with_gex_alert, with_gex_regime
 from strikemart.operators.volatility import near_term
 from strikemart.schemas import BAR_DAY, TICKER_DAY
@@ -59,12 +62,16 @@ def alert_outcomes(daily: DataFrame, horizons: Sequence[int] = (1, 5, 20)) -> Da
     )
 
 
-def max_pain_at_expiry(pain: DataFrame, spots: DataFrame) -> DataFrame:
+def max_pain_at_expiry(facts: DataFrame) -> DataFrame:
     """Whether the spot had closed in on an expiry's last known max pain by the day it expired."""
-    spots = materialize(spots.select("ticker", "pull_date", "spot"))
-    last_known = pain.groupBy("ticker", "expiry").agg(
+    measures = [BAND, "strike", "contracts", "call_oi", "put_oi", "latest_quote"]
+    book = shared(strike_book(facts).select(*EXPIRY_DAY, *measures))
+    spot = F.max("latest_quote")["spot"].alias("spot")
+    spots = shared(book.groupBy("ticker", "pull_date").agg(spot))
+    latest_first = -F.unix_date("pull_date")
+    last_known = with_payout(book.drop("latest_quote")).groupBy("ticker", "expiry").agg(
         F.max("pull_date").alias("last_pull_date"),
-        F.max_by("max_pain_strike", "pull_date").alias("max_pain_strike"),
+        first_by("strike", latest_first, "weighted_payout", "strike").alias("max_pain_strike"),
     )
     before = F.abs(F.col("spot_before") - F.col("max_pain_strike"))
     after = F.abs(F.col("spot_at_expiry") - F.col("max_pain_strike"))

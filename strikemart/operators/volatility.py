@@ -1,47 +1,52 @@
 """At-the-money implied volatility, and its rank within the trailing year."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from strikemart import schemas
-from strikemart.functions.aggregates import count_below
+from strikemart.functions.aggregates import count_below, first_by
 from strikemart.functions.dates import daily_series
 from strikemart.functions.labels import first_match
 from strikemart.functions.numeric import percent, round_half_away
+from strikemart.operators.exposure import latest_quote
 from strikemart.operators.ranking import first_per_key
 from strikemart.schemas import TICKER_DAY
 
+NEAR_DAYS, MID_DAYS = 45, 90
+TRAILING_DAYS, MIN_OBSERVATIONS = 365, 252
 
-def atm_iv(facts: DataFrame, near: int = 45, mid: int = 90) -> DataFrame:
+
+def _is_benchmark() -> Column:
+    monthly_call = (F.col("option_type") == "call") & (F.col("series_type") == "MONTHLY")
+    return monthly_call & (F.col("implied_vol") > 0)
+
+
+def _nearest_the_money(strike: str) -> list[str | Column]:
+    return [F.abs(F.col(strike) - F.col("spot")), "dte", strike, "option_symbol"]
+
+
+def atm_iv(facts: DataFrame, near: int = NEAR_DAYS, mid: int = MID_DAYS) -> DataFrame:
     """The monthly call nearest the money in each day's 'NEAR', 'MID' and 'FAR' tenor."""
-    candidates = facts.where(
-        (F.col("option_type") == "call")
-        & (F.col("series_type") == "MONTHLY")
-        & (F.col("implied_vol") > 0)
-    ).select(
+    tenor = first_match({"NEAR": F.col("dte") <= near, "MID": F.col("dte") <= mid}, "FAR")
+    candidates = facts.where(_is_benchmark()).select(
         *TICKER_DAY,
-        first_match({"NEAR": F.col("dte") <= near, "MID": F.col("dte") <= mid}, "FAR").alias(
-            "expiry_bucket"
-        ),
+        tenor.alias("expiry_bucket"),
         "option_symbol",
         "dte",
         "spot",
         F.col("implied_vol").alias("iv_atm"),
         F.col("strike").alias("atm_strike"),
     )
-    nearest = [F.abs(F.col("atm_strike") - F.col("spot")), "dte", "atm_strike", "option_symbol"]
-    return first_per_key(candidates, [*TICKER_DAY, "expiry_bucket"], nearest)
-
+    order = _nearest_the_money("atm_strike")
+    return first_per_key(candidates, [*TICKER_DAY, "expiry_bucket"], order)
 
-def iv_percentile(atm: DataFrame, days: int = 365, min_obs: int = 252) -> DataFrame:
-    """Rank each volatility among those of its tenor in the last `days`, and label it.
 
-    With fewer than `min_obs` observations there is no rank. Later days never change a row.
-    """
-    trailing = daily_series("ticker", "expiry_bucket").rangeBetween(-days, 0)
-    measured = atm.withColumns(
+def _with_trailing_rank(rows: DataFrame, series: WindowSpec, days: int, min_obs: int) -> DataFrame:
+    """A row without an `iv_atm` is no observation, and gets no history, rank or regime."""
+    trailing, observed = series.rangeBetween(-days, 0), F.col("iv_atm").isNotNull()
+    measured = rows.withColumns(
         {
-            "history_days": F.count("*").over(trailing),
+            "history_days": F.when(observed, F.count("iv_atm").over(trailing)),
             "lower_days": count_below("iv_atm", trailing),
             "iv_avg_trailing": F.avg("iv_atm").over(trailing),
             "iv_min_trailing": F.min("iv_atm").over(trailing),
@@ -55,9 +60,36 @@ def iv_percentile(atm: DataFrame, days: int = 365, min_obs: int = 252) -> DataFr
         {
             "iv_percentile_252d": F.when(~too_short, round_half_away(rank, 2)),
             "iv_avg_trailing": round_half_away(F.col("iv_avg_trailing"), 6),
-            "iv_regime": first_match(rules, "IV_NORMAL"),
+            "iv_regime": F.when(observed, first_match(rules, "IV_NORMAL")),
         }
-    ).select(*schemas.IV_PERCENTILE.names)
+    )
+
+
+def iv_percentile(
+    atm: DataFrame, days: int = TRAILING_DAYS, min_obs: int = MIN_OBSERVATIONS
+) -> DataFrame:
+    """Rank each volatility among those of its tenor in the last `days`, and label it.
+
+    With fewer than `min_obs` observations there is no rank. Later days never change a row.
+    """
+    series = daily_series("ticker", "expiry_bucket")
+    return _with_trailing_rank(atm, series, days, min_obs).select(*schemas.IV_PERCENTILE.names)
+
+
+def spots_with_volatility(facts: DataFrame) -> DataFrame:
+    """Each ticker-day's spot and `volatility_context`, from one aggregation of the facts."""
+    near = _is_benchmark() & (F.col("dte") <= NEAR_DAYS)
+    days = facts.groupBy(*TICKER_DAY).agg(
+        latest_quote()["spot"].alias("spot"),
+        first_by("implied_vol", *_nearest_the_money("strike"), where=near).alias("iv_atm"),
+    )
+    ranked = _with_trailing_rank(days, daily_series("ticker"), TRAILING_DAYS, MIN_OBSERVATIONS)
+    return ranked.select(*TICKER_DAY, "spot", *_context())
+
+
+def _context() -> list[str | Column]:
+    history = F.col("history_days").alias("iv_history_days")
+    return ["iv_atm", "iv_percentile_252d", "iv_regime", history]
 
 
 def near_term(volatility: DataFrame) -> DataFrame:
@@ -67,10 +99,4 @@ def near_term(volatility: DataFrame) -> DataFrame:
 
 def volatility_context(percentiles: DataFrame) -> DataFrame:
     """The near-term figures that the position monitor and the dashboard show."""
-    return near_term(percentiles).select(
-        *TICKER_DAY,
-        "iv_atm",
-        "iv_percentile_252d",
-        "iv_regime",
-        F.col("history_days").alias("iv_history_days"),
-    )
+    return near_term(percentiles).select(*TICKER_DAY, *_context())

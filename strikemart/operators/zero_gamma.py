@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from strikemart.functions.black_scholes import ROOT_TWO_PI, gamma_bell
 from strikemart.functions.numeric import gex_sign
+from strikemart.functions.symbols import strike_band
 from strikemart.operators.contracts import SHARES_PER_CONTRACT, SPOT_MOVE, dealer_side
 from strikemart.operators.exposure import latest_quote
-from strikemart.operators.skew import join_lookup, with_group_values
+from strikemart.operators.skew import BAND, all_bands, join_by_band, with_group_values
 from strikemart.schemas import TICKER_DAY
 from strikemart.sources.scratch import materialize
 
@@ -26,15 +27,16 @@ _WITHIN_CELL = [step / 12 for step in range(13)]
 _REFINEMENTS = 2
 
 
-def _bells(facts: DataFrame, split: bool) -> DataFrame:
+def _bells(facts: DataFrame) -> DataFrame:
     """Each fact's exposure as a function of the price, beside the spot of its day."""
     strike, vol = F.col("strike"), F.col("implied_vol")
     centre, spread = gamma_bell(strike, F.col("dte"), F.when((vol > 0) & (strike > 0), vol))
     size = dealer_side() * F.col("open_interest") * SHARES_PER_CONTRACT * SPOT_MOVE
     shape = {"centre": centre, "spread": spread, "height": size / spread / ROOT_TWO_PI}
-    bells = facts.withColumns(shape).select(*TICKER_DAY, *shape, "spot", "pull_ts_utc")
-    dated = with_group_values(bells, TICKER_DAY, {"latest": latest_quote()}, split)
-    return dated.select(*TICKER_DAY, *shape, "latest.spot")
+    band = strike_band().alias(BAND)
+    bells = facts.withColumns(shape).select(*TICKER_DAY, band, *shape, "spot", "pull_ts_utc")
+    dated = with_group_values(bells, TICKER_DAY, {"latest": latest_quote()})
+    return dated.select(*TICKER_DAY, BAND, *shape, "latest.spot")
 
 
 def _profiles(placed: DataFrame, offsets: Sequence[float]) -> DataFrame:
@@ -42,7 +44,7 @@ def _profiles(placed: DataFrame, offsets: Sequence[float]) -> DataFrame:
     points = [f"(origin + width * {offset:.17e})" for offset in offsets]
     sums = [f"exp({x}) * sum(height * exp(pow(({x} - centre) / spread, 2) / -2))" for x in points]
     grids = placed.groupBy(*TICKER_DAY, "spot", "origin", "width")
-    return grids.agg(F.expr(f"array({', '.join(sums)})").alias("profile"))
+    return grids.agg(F.expr(f"array({', '.join(sums)})").alias("profile"), all_bands())
 
 
 def _cells(offsets: Sequence[float]) -> Column:
@@ -54,17 +56,15 @@ def _zoom(profiles: DataFrame, offsets: Sequence[float], cell: Column) -> DataFr
     edges, width = F.lit(offsets), F.col("width")
     return profiles.select(
         *TICKER_DAY,
+        "bands",
         (F.col("origin") + width * edges[cell]).alias("origin"),
         (width * (edges[cell + 1] - edges[cell])).alias("width"),
     )
 
 
-def zero_gamma_level(facts: DataFrame, split: bool = False) -> DataFrame:
-    """Per ticker-day, the number of sign changes within 20% of the spot, and the nearest one.
-
-    Pass `split` when a ticker-day may be too large for one task.
-    """
-    bells, profile = materialize(_bells(facts, split)), F.col("profile")
+def zero_gamma_level(facts: DataFrame) -> DataFrame:
+    """Per ticker-day, the number of sign changes within 20% of the spot, and the nearest one."""
+    bells, profile = materialize(_bells(facts)), F.col("profile")
     around_spot = bells.withColumns({"origin": F.log("spot"), "width": F.lit(1.0)})
     crossings = F.filter(
         _cells(_AROUND_SPOT), lambda i: gex_sign(profile[i]) * gex_sign(profile[i + 1]) < 0
@@ -81,10 +81,7 @@ def zero_gamma_level(facts: DataFrame, split: bool = False) -> DataFrame:
         _cells(_WITHIN_CELL), lambda i: F.signum(profile[i]) != F.signum(profile[i + 1])
     )
     for _ in range(_REFINEMENTS):
-        if split:
-            placed = join_lookup(bells, grids, TICKER_DAY, ["centre"]).dropna(subset="origin")
-        else:
-            placed = bells.join(grids, TICKER_DAY)
+        placed = join_by_band(bells, grids, TICKER_DAY)
         grids = _zoom(_profiles(placed, _WITHIN_CELL), _WITHIN_CELL, F.get(holding_zero, 0))
 
     middle = F.exp(F.col("origin") + F.col("width") / 2)

@@ -5,7 +5,6 @@ evaluated and reported, whichever others fail, and even on empty tables.
 """
 
 from functools import reduce
-from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,37 +13,12 @@ from pyspark.sql import functions as F
 from strikemart.functions.labels import first_match
 from strikemart.operators import quality
 from strikemart.operators.bars import PRICES
-from strikemart.operators.quality import any_null, check_relationship, check_unique
+from strikemart.operators.findings import CONTRACT_TESTS, QUOTES, SPOT, failed_tests
+from strikemart.operators.quality import any_null, check_relationship, check_unique, unknown_label
 from strikemart.plans.layers import BarLayers, OptionLayers
-from strikemart.schemas import BAR_DAY, CONTRACT_DAY, TICKER_DAY
+from strikemart.schemas import BAR_DAY, TICKER_DAY
 from strikemart.sources.inputs import Inputs
 
-# The labels that consumers of the marts may meet.
-ACCEPTED_LABELS = {
-    **quality.ACCEPTED_CODES,
-    "gex_regime": [
-        "POSITIVE_EXPANDING",
-        "POSITIVE_STABLE",
-        "NEGATIVE_EXPANDING",
-        "NEGATIVE_STABLE",
-        "NEUTRAL",
-    ],
-    "alert_type": [
-        "GEX_FLIP_POSITIVE",
-        "GEX_FLIP_NEGATIVE",
-        "NEGATIVE_GEX_WORSENING",
-        "REGIME_CHANGE",
-        "NO_ALERT",
-    ],
-    "expiry_bucket": ["NEAR", "MID", "FAR"],
-    "iv_regime": ["INSUFFICIENT_DATA", "IV_LOW", "IV_NORMAL", "IV_HIGH"],
-    "flow_pressure_label": ["UNUSUAL_FLOW", "POSITION_BUILD", "TRADING_CHURN", "NORMAL"],
-    "flow_signal": ["HIGH_ACTIVITY", "MODERATE_ACTIVITY", "NORMAL"],
-    "moneyness": ["ITM", "NEAR_MONEY", "OTM"],
-    "theta_regime": ["LOW", "MEDIUM", "HIGH"],
-    "regime": ["STRONG_TREND", "TRENDING", "LOW_VOL_RANGE", "RANGING"],
-}
-
 
 class Assertion(NamedTuple):
     """Some tests, and their violations as rows of `test_name` and `failures`."""
@@ -62,10 +36,8 @@ def count_rows(name: str, violations: DataFrame, weight: str | None = None) -> A
 
 def count_where(rows: DataFrame, **conditions: Column) -> Assertion:
     """Row-level tests, named by keyword, that share one scan of `rows`."""
-    failed = F.array_compact(F.array(*[F.when(fails, name) for name, fails in conditions.items()]))
-    failing = rows.where(reduce(or_, conditions.values()))
-    named = failing.select(F.explode(failed).alias("test_name"), F.lit(1).alias("failures"))
-    return Assertion(list(conditions), named)
+    failed = failed_tests(rows, conditions, "test_name")
+    return Assertion(list(conditions), failed.select("test_name", F.lit(1).alias("failures")))
 
 
 def tally(*assertions: Assertion) -> DataFrame:
@@ -78,50 +50,38 @@ def tally(*assertions: Assertion) -> DataFrame:
     return results.withColumn("status", first_match({"pass": F.col("failures") == 0}, "fail"))
 
 
-def _unknown(*labels: str) -> Column:
-    return reduce(or_, [~F.col(name).isin(ACCEPTED_LABELS[name]) for name in labels])
-
-
 def assert_options_mart(layers: OptionLayers, calendar: DataFrame, inputs: Inputs) -> DataFrame:
     """The options mart's thirteen tests. Nine check the data, and four the build itself."""
-    chain, facts, iv = layers.chain, layers.facts, layers.iv_percentile
-    instruments = inputs.instruments
-    odd_spots = quality.check_price_range(
-        facts, "pull_date", "spot", instruments, quality.SPOT_LIMITS
-    )
+    iv, instruments = layers.iv_percentile, inputs.instruments
+    findings, finding = layers.findings, F.col("finding")
+    spots = findings.where(finding == SPOT).withColumnRenamed("pull_date", "row_date")
+    odd_spots = quality.check_counted_prices(spots, instruments, quality.SPOT_LIMITS)
+    odd_sizes = quality.check_counted_rows(findings.where(finding == QUOTES), instruments)
     odd_dates = check_relationship(iv, "pull_date", calendar, "date_key")
     odd_events = quality.check_accepted_values(inputs.events, "event_type")
+    violations = findings.where(finding.isin(CONTRACT_TESTS)).select("finding", "row_count")
+    no_figure = any_null([*TICKER_DAY, "spot", "max_pain_strike"])
     return tally(
-        count_where(
-            chain,
-            chain_spot_not_null=any_null(["underlying_close"]),
-            keys_not_null=any_null(CONTRACT_DAY),
-        ),
-        count_where(
-            facts,
-            fact_type_not_null=any_null(["option_type"]),
-            keys_not_null=any_null([*CONTRACT_DAY, "expiry", "strike", "spot"]),
-            labels_accepted=_unknown("option_type", "series_type"),
-        ),
+        Assertion(CONTRACT_TESTS, violations),
         count_where(
             iv,
             keys_not_null=any_null([*TICKER_DAY, "expiry_bucket"]),
-            labels_accepted=_unknown("expiry_bucket", "iv_regime"),
+            labels_accepted=unknown_label("expiry_bucket", "iv_regime"),
             iv_percentile_range=~F.col("iv_percentile_252d").between(0, 100),
         ),
-        count_where(layers.snapshot, keys_not_null=any_null([*TICKER_DAY, "max_pain_strike"])),
+        count_where(layers.snapshot, keys_not_null=no_figure),
         count_where(calendar, keys_not_null=any_null(["date_key"])),
-        count_where(layers.trend, labels_accepted=_unknown("gex_regime")),
-        count_where(layers.alerts, labels_accepted=_unknown("alert_type")),
-        count_where(layers.flow, labels_accepted=_unknown("flow_pressure_label")),
-        count_where(layers.flow_summary, labels_accepted=_unknown("flow_signal")),
-        count_where(layers.monitor, labels_accepted=_unknown("moneyness", "theta_regime")),
-        count_rows("keys_unique", check_unique(chain, CONTRACT_DAY)),
+        count_where(layers.trend, labels_accepted=unknown_label("gex_regime")),
+        count_where(layers.alerts, labels_accepted=unknown_label("alert_type")),
+        count_where(layers.flow_summary, labels_accepted=unknown_label("flow_signal")),
+        count_where(
+            layers.monitor,
+            keys_not_null=any_null([*TICKER_DAY, "spot"]),
+            labels_accepted=unknown_label("moneyness", "theta_regime"),
+        ),
         count_rows("keys_unique", check_unique(calendar, ["date_key"])),
         count_rows("keys_unique", check_unique(inputs.holidays, ["holiday_date"])),
-        count_rows("fact_grain_unique", check_unique(facts, quality.FACT_GRAIN)),
-        count_rows("pull_row_count", quality.check_row_count(chain, instruments)),
-        count_rows("greek_null_rate", quality.check_null_rate(facts)),
+        count_rows("pull_row_count", odd_sizes),
         count_rows("gex_reasonable", quality.check_zscore(layers.snapshot)),
         count_rows("iv_date_in_calendar", odd_dates),
         count_rows("spot_range", odd_spots, weight="row_count"),
@@ -152,7 +112,7 @@ def assert_bar_mart(layers: BarLayers, calendar: DataFrame, inputs: Inputs) -> D
             layers.regime,
             keys_not_null=no_key,
             regime_close_not_null=no_close,
-            regime_accepted=any_null(["regime"]) | _unknown("regime"),
+            regime_accepted=any_null(["regime"]) | unknown_label("regime"),
         ),
         *[count_rows(name, rows) for name, rows in orphans.items()],
         *[count_rows("keys_unique", check_unique(rows, BAR_DAY)) for rows in tables.values()],

@@ -1,6 +1,7 @@
 """Reading the daily briefing from a built options mart."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,10 +9,13 @@ from strikemart.operators.calendar import upcoming_events
 from strikemart.operators.dashboard import briefing
 from strikemart.operators.ranking import latest_days
 from strikemart.operators.reports import top_flow_alerts, top_gex_strikes
+from strikemart.session import together
 from strikemart.sources import catalog
 from strikemart.sources.scratch import materialize
 from strikemart.sources.tables import Table
 
+_LISTED = (catalog.STRIKE_GEX, catalog.FLOW_PRESSURE)
+
 
 class EmptyDashboardError(RuntimeError):
     """The mart has not been built, or holds no day to report on."""
@@ -25,11 +29,9 @@ def _read_latest(table: Table) -> DataFrame:
 def read_briefing(spark: SparkSession, target: str, as_of: date) -> DataFrame:
     """One briefing per position, with the events from `as_of` on. The mart is not changed."""
     dashboard = Table(spark, target, catalog.DASHBOARD)
-    if dashboard.is_empty() or dashboard.read().isEmpty():
+    if dashboard.read().isEmpty():
         raise EmptyDashboardError(f"no dashboard rows in {target}; build the options mart first")
-    return briefing(
-        _read_latest(dashboard),
-        top_gex_strikes(_read_latest(Table(spark, target, catalog.STRIKE_GEX))),
-        top_flow_alerts(_read_latest(Table(spark, target, catalog.FLOW_PRESSURE))),
-        upcoming_events(Table(spark, target, catalog.EVENTS).read(), as_of),
-    )
+    tables = [dashboard, *[Table(spark, target, spec) for spec in _LISTED]]
+    latest, strikes, flow = together(spark, *[partial(_read_latest, table) for table in tables])
+    events = upcoming_events(Table(spark, target, catalog.EVENTS).read(), as_of)
+    return briefing(latest, top_gex_strikes(strikes), top_flow_alerts(flow), events)

@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strikemart.operators import chain, documents, load_log, merge
-from strikemart.plans.layers import OptionLayers
 from strikemart.plans.run import Run, start_run, utc_now
-from strikemart.schemas import CONTRACT_DAY
+from strikemart.schemas import CONTRACT_DAY, DELIVERY
 from strikemart.session import together
 from strikemart.sources import catalog
 from strikemart.sources.chain_table import ChainTable
@@ -26,9 +25,7 @@ def open_chain(inputs: Inputs, target: str) -> ChainTable:
     """The chain table. A new one starts from the pulls in `option_quotes`, if there are any."""
     table = ChainTable.open(inputs.spark, target, catalog.CHAIN)
     if inputs.has("option_quotes"):
-        table.initialize(
-            lambda: table.insert_missing(OptionLayers.from_quotes(inputs.quotes).chain)
-        )
+        table.initialize(lambda: table.insert_missing(chain.daily_chain(inputs.quotes)))
     return table
 
 
@@ -59,7 +56,7 @@ def _stored_from_first_day(table: Table, batch: DataFrame) -> DataFrame:
 def load_chain(spark: SparkSession, source: str, target: str) -> DataFrame:
     """The daily load: add new days, replace quotes of each ticker's latest day, refuse older days.
 
-    Returns the whole chain. Loading the same documents again changes nothing.
+    Returns the whole chain. A document that an earlier load has seen is not even parsed again.
     """
     with start_run(spark, "load_chain", source, target) as run:
         return update_chain(run).read().drop("doc_id")
@@ -68,18 +65,29 @@ def load_chain(spark: SparkSession, source: str, target: str) -> DataFrame:
 def update_chain(run: Run) -> ChainTable:
     """The step of `load_chain`."""
     with run.step(catalog.CHAIN.name) as step:
-        with receiving(run.inputs.documents, run.inputs, run.target) as (table, batch):
+        loaded = run.table(catalog.LOADED_DOCUMENTS)
+        waiting = _waiting(run.inputs.documents, loaded)
+        with receiving(waiting, run.inputs, run.target) as (table, batch):
             on_time = merge.on_time_rows(batch, _stored_from_first_day(table, batch), "pull_date")
             winners = materialize(chain.occ_decode(chain.newest_entries(on_time)))
         table.replace(winners, winners.select(*CONTRACT_DAY))
-        step.rows_ingested = winners.count()
+        step.rows_ingested, _ = together(run.spark, winners.count, lambda: loaded.append(waiting))
         return table
 
 
+def _waiting(landed: DataFrame, loaded: Table) -> DataFrame:
+    """The documents not loaded yet. They are found by their stamps, without reading a payload."""
+    if loaded.is_empty():
+        return landed
+    new = materialize(merge.missing_rows(landed.select(*DELIVERY), loaded.read(), DELIVERY))
+    return landed.where(F.col("pull_date").isin(loaded.days_of(new))).join(new, DELIVERY, "semi")
+
+
 def backfill_chain(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Merge the documents that the daily load refuses, and return what became of each quote.
 
-    A late quote is inserted, or replaces a stored one that was pulled no later.
+    A late quote is inserted, or replaces a stored one that was pulled no later. The outcomes go
+    to `backfill_outcomes` before any quote changes, so a second run still reports the old values.
     """
     with start_run(spark, "backfill_chain", source, target) as run:
         with run.step(catalog.CHAIN.name, backfill=True) as step:
@@ -87,15 +95,17 @@ def backfill_chain(spark: SparkSession, source: str, target: str) -> DataFrame:
                 refused = merge.late_rows(batch, _stored_from_first_day(table, batch), "pull_date")
                 late = materialize(chain.newest_entries(refused))
             outcomes = materialize(chain.with_backfill_outcome(late, table.read_around(late)))
+            report, reports = chain.backfill_report(outcomes), run.table(catalog.BACKFILL_OUTCOMES)
+            reports.insert_missing(report)
             accepted = chain.occ_decode(outcomes.where(F.col("outcome") != "kept"))
             table.replace(accepted, accepted.select(*CONTRACT_DAY))
             step.rows_ingested = accepted.count()
-        return chain.backfill_report(outcomes)
+        return reports.read_matching(report.select(*reports.spec.key))
 
 
 def merge_entries(table: Table, entries: DataFrame) -> None:
     """Merge quotes of any day into the chain. The outcome is the same in any order of calls."""
-    table.rewrite(table.days_of(entries), lambda stored: chain.merge_newest(stored, entries))
+    table.merge(entries, chain.merge_newest)
 
 
 def audit_documents(spark: SparkSession, source: str, target: str) -> DataFrame:

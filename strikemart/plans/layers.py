@@ -5,11 +5,9 @@ keeps every layer as a stored table. A query keeps none, or only those that it r
 """
 
 from collections.abc import Callable
-from datetime import date
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from strikemart.operators import (
     chain,
@@ -18,48 +16,41 @@ from strikemart.operators import (
     exposure,
     flow,
     indicators,
-    max_pain,
     positions,
     snapshot,
     trend,
     volatility,
 )
-from strikemart.operators.conform import schema_conform
-from strikemart.operators.skew import needs_split
+from strikemart.operators.findings import pull_findings
+from strikemart.operators.indicators import RegimeSettings
 from strikemart.schemas import TICKER_DAY
-from strikemart.session import together
+from strikemart.session import built_once, together
 from strikemart.sources import catalog
 from strikemart.sources.scratch import materialize
 from strikemart.sources.tables import TableSpec
 
 Keep = Callable[[TableSpec, DataFrame], DataFrame]
 
-# The layers computed from contracts, in which new quotes never change an earlier day.
-DAY_BY_DAY = (
-    catalog.CONTRACT_FACTS,
-    catalog.STRIKE_GEX,
-    catalog.DAILY_SNAPSHOT,
-    catalog.ATM_IV,
-    catalog.FLOW_PRESSURE,
-    catalog.FLOW_SUMMARY,
-)
-# The vendor's columns that no summary and no test reads.
-_PASSED_THROUGH = """
-    provider vendor_timestamp bid_size ask_size rho price_change percent_change prev_day_close
-    opt_open opt_high opt_low tick last_trade_time
-""".split()
+# The vendor's columns that no layer above reads.
+_PASSED_THROUGH = {
+    catalog.CHAIN.name: """
+        bid_size ask_size price_change percent_change prev_day_close opt_open opt_high opt_low tick
+        last_trade_time
+    """.split(),
+    catalog.CONTRACT_FACTS.name: "bid ask rho provider vendor_timestamp".split(),
+}
 
 
 def sharing(*shared: TableSpec) -> Keep:
     """Compute the given layers once, on scratch storage, and leave the others lazy.
 
-    This is for queries that end in summaries, so columns that only pass through come back null.
+    This is for queries that end in summaries, so columns that only pass through are dropped.
     """
 
     def keep(spec: TableSpec, rows: DataFrame) -> DataFrame:
         if spec not in shared:
             return rows
-        return schema_conform(materialize(rows.drop(*_PASSED_THROUGH)), rows.schema)
+        return materialize(rows.drop(*_PASSED_THROUGH.get(spec.name, ())))
 
     return keep
 
@@ -67,156 +58,123 @@ def sharing(*shared: TableSpec) -> Keep:
 LAZY = sharing()
 
 
-def by_ticker_day(rows: DataFrame, split: bool) -> DataFrame:
-    """Bring each ticker-day into one task, unless `split` says that one is too large for that.
-
-    Nearly every grouping of the options mart refines the ticker-day, so this one shuffle stands
-    in for all of theirs. Without it each grouping pre-aggregates and shuffles on its own key.
-    """
-    return rows if split else rows.repartition(*TICKER_DAY)
-
-
-def _from_day(rows: DataFrame, since: date | None) -> DataFrame:
-    return rows if since is None else rows.where(F.col("pull_date") >= since)
-
-
 class OptionLayers:
-    """The options mart over a daily chain.
-
-    `split` says that some ticker-day is a hot group. With `since`, the `DAY_BY_DAY` layers are
-    only computed from that day on, and `keep` must return them joined up with their past.
-    """
+    """The options mart over a daily chain."""
 
-    def __init__(
-        self,
-        daily: DataFrame,
-        holdings: DataFrame | None,
-        split: bool,
-        keep: Keep = LAZY,
-        since: date | None = None,
-    ):
+    def __init__(self, daily: DataFrame, holdings: DataFrame | None = None, keep: Keep = LAZY):
         self.chain = daily
         self.positions = holdings
-        self.split = split
         self._keep = keep
-        self._since = since
-
-    @classmethod
-    def from_quotes(
-        cls, quotes: DataFrame, holdings: DataFrame | None = None, keep: Keep = LAZY
-    ) -> "OptionLayers":
-        """The mart over raw pulls. This measures the largest ticker-day."""
-        split = needs_split(quotes, TICKER_DAY)
-        daily = keep(catalog.CHAIN, chain.daily_chain(by_ticker_day(quotes, split)))
-        return cls(daily, holdings, split, keep)
-
-    @classmethod
-    def from_chain(
-        cls, daily: DataFrame, holdings: DataFrame, keep: Keep, since: date | None = None
-    ) -> "OptionLayers":
-        """The mart over a stored chain. This measures the largest ticker-day."""
-        split = needs_split(_from_day(daily, since), TICKER_DAY)
-        return cls(daily, holdings, split, keep, since)
 
     def build(self, *names: str) -> None:
-        """Ask for layers side by side. They must have no unbuilt layer in common below them."""
+        """Ask for layers side by side. Each waits for those below it, which are built once."""
         together(self.chain.sparkSession, *[partial(getattr, self, name) for name in names])
 
-    def _clustered_facts(self) -> DataFrame:
-        return by_ticker_day(_from_day(self.facts, self._since), self.split)
+    def flow_history(self) -> DataFrame:
+        """The facts that flow is computed from. A restatement needs only some."""
+        return self.facts
 
-    @cached_property
+    def mark_history(self) -> DataFrame:
+        """The facts that positions are marked to. A restatement needs only some."""
+        return self.facts
+
+    def valued_days(self, rows: DataFrame) -> DataFrame:
+        """The rows of the days on which positions are valued. A restatement needs only some."""
+        return rows
+
+    @built_once
     def facts(self) -> DataFrame:
-        rows = contracts.contract_facts(_from_day(self.chain, self._since), self.positions)
+        rows = contracts.contract_facts(self.chain, self.positions)
         return self._keep(catalog.CONTRACT_FACTS, rows)
 
-    @cached_property
-    def strike_gex(self) -> DataFrame:
-        rows = exposure.strike_gex(self._clustered_facts(), self.split)
-        return self._keep(catalog.STRIKE_GEX, rows)
+    @built_once
+    def month_ends(self) -> DataFrame:
+        return self._keep(catalog.MONTH_END_FACTS, contracts.month_end_facts(self.facts))
 
-    @cached_property
-    def max_pain(self) -> DataFrame:
-        return max_pain.max_pain_by_expiry(self._clustered_facts(), self.split)
+    @built_once
+    def strike_gex(self) -> DataFrame:
+        return self._keep(catalog.STRIKE_GEX, exposure.strike_gex(self.facts))
 
-    @cached_property
+    @built_once
     def snapshot(self) -> DataFrame:
-        rows = snapshot.daily_snapshot(self._clustered_facts(), self.split)
+        rows = snapshot.daily_snapshot(self.facts.repartition(*chain.strike_bands()))
         return self._keep(catalog.DAILY_SNAPSHOT, rows)
 
-    @cached_property
+    @built_once
     def trend(self) -> DataFrame:
         return self._keep(catalog.GEX_TREND, trend.gex_trend(self.snapshot))
 
-    @cached_property
+    @built_once
     def alerts(self) -> DataFrame:
         return self._keep(catalog.GEX_FLIP_ALERT, trend.gex_flip_alert(self.trend))
 
-    @cached_property
+    @built_once
     def atm_iv(self) -> DataFrame:
-        return self._keep(catalog.ATM_IV, volatility.atm_iv(_from_day(self.facts, self._since)))
+        return self._keep(catalog.ATM_IV, volatility.atm_iv(self.facts))
 
-    @cached_property
+    @built_once
     def iv_percentile(self) -> DataFrame:
         return self._keep(catalog.IV_PERCENTILE, volatility.iv_percentile(self.atm_iv))
 
-    @cached_property
+    @built_once
     def flow(self) -> DataFrame:
-        if self._since is None:
-            return self._keep(catalog.FLOW_PRESSURE, flow.flow_pressure(self.facts))
-        return self._keep(catalog.FLOW_PRESSURE, flow.flow_pressure_since(self.facts, self._since))
+        return self._keep(catalog.FLOW_PRESSURE, flow.flow_pressure(self.flow_history()))
 
-    @cached_property
+    @built_once
     def flow_summary(self) -> DataFrame:
-        rows = flow.flow_summary(_from_day(self.flow, self._since))
-        return self._keep(catalog.FLOW_SUMMARY, rows)
+        return self._keep(catalog.FLOW_SUMMARY, flow.flow_summary(self.flow))
+
+    @built_once
+    def findings(self) -> DataFrame:
+        return self._keep(catalog.PULL_FINDINGS, pull_findings(self.chain, self.facts, self.flow))
 
-    @cached_property
+    @built_once
     def monitor(self) -> DataFrame:
-        rows = positions.position_monitor(self.snapshot, self.positions, self.iv_percentile)
+        context = volatility.volatility_context(self.iv_percentile)
+        days = self.valued_days(self.snapshot).join(context, TICKER_DAY, "left")
+        rows = positions.position_monitor(days, self.positions)
         return self._keep(catalog.POSITION_MONITOR, rows)
 
-    @cached_property
-    def mtm(self) -> DataFrame:
-        return self._keep(catalog.POSITION_MTM, positions.position_mtm(self.facts, self.positions))
+    @built_once
+    def marks(self) -> DataFrame:
+        return self.valued_days(positions.contract_marks(self.mark_history(), self.positions))
 
-    @cached_property
-    def values(self) -> DataFrame:
-        return positions.position_values(self.snapshot, self.positions)
+    @built_once
+    def mtm(self) -> DataFrame:
+        return self._keep(catalog.POSITION_MTM, positions.position_mtm(self.marks, self.positions))
 
-    @cached_property
+    @built_once
     def lifecycle(self) -> DataFrame:
-        return self._keep(catalog.POSITION_LIFECYCLE, positions.position_lifecycle(self.values))
+        rows = positions.position_lifecycle(self.snapshot, self.positions)
+        return self._keep(catalog.POSITION_LIFECYCLE, rows)
+
+    @built_once
+    def market_days(self) -> DataFrame:
+        summaries = (self.trend, self.alerts, self.iv_percentile, self.flow_summary)
+        return dashboard.market_days(self.snapshot, *summaries)
 
-    @cached_property
+    @built_once
     def dashboard(self) -> DataFrame:
-        return self._keep(catalog.DASHBOARD, self.dashboard_of(self.snapshot))
-
-    def dashboard_of(self, days: DataFrame) -> DataFrame:
-        """The dashboard rows for some of the snapshot's rows."""
-        return dashboard.dashboard(
-            days,
-            self.trend,
-            self.alerts,
-            self.values,
-            self.mtm,
-            self.iv_percentile,
-            self.flow_summary,
-            self.lifecycle,
-        )
+        rows = dashboard.dashboard(self.valued_days(self.market_days), self.positions, self.marks)
+        return self._keep(catalog.DASHBOARD, rows)
 
 
 class BarLayers:
     """The bar mart over one bar per ticker and day."""
 
-    def __init__(self, bars: DataFrame, keep: Keep = LAZY):
+    def __init__(
+        self, bars: DataFrame, keep: Keep = LAZY, settings: RegimeSettings = RegimeSettings()
+    ):
         self.bars = bars
         self._keep = keep
+        self._settings = settings
 
-    @cached_property
+    @built_once
     def facts(self) -> DataFrame:
-        return self._keep(catalog.BAR_FACTS, indicators.bar_facts(self.bars))
+        rows = indicators.bar_facts(self.bars, self._settings.atr_period)
+        return self._keep(catalog.BAR_FACTS, rows)
 
-    @cached_property
+    @built_once
     def regime(self) -> DataFrame:
-        return self._keep(catalog.BAR_REGIME, indicators.bar_regime(self.facts))
+        rows = indicators.bar_regime(self.facts, settings=self._settings)
+        return self._keep(catalog.BAR_REGIME, rows)

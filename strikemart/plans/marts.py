@@ -6,71 +6,56 @@ key, so a second run, or one after a stop, leaves the same tables. Failed tests
 the operator; they withhold nothing.
 """
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
-from strikemart.operators.contracts import held_expiries
+from strikemart.operators.indicators import RegimeSettings
 from strikemart.plans.assertions import assert_bar_mart, assert_options_mart
 from strikemart.plans.bar_load import update_bars
 from strikemart.plans.calendar_load import publish_calendar
 from strikemart.plans.chain_load import update_chain
-from strikemart.plans.layers import DAY_BY_DAY, BarLayers, OptionLayers
-from strikemart.plans.run import Run, start_run
+from strikemart.plans.layers import BarLayers, OptionLayers
+from strikemart.plans.restatement import RestatedLayers, record_position_changes
+from strikemart.plans.run import Source, start_run
 from strikemart.session import together
 from strikemart.sources import catalog
-from strikemart.sources.chain_table import ChainTable
-from strikemart.sources.tables import TableSpec
+from strikemart.sources.chain_table import DAILY_RUN, REFRESH
+
+# Asking for these layers builds all that the options mart stores.
+_OPTION_LAYERS = """
+    strike_gex month_ends alerts iv_percentile flow_summary findings mtm lifecycle monitor dashboard
+""".split()
 
 
 def build_options_mart(
-    spark: SparkSession, source: str, target: str, full_refresh: bool = False
+    spark: SparkSession, source: Source, target: str, full_refresh: bool = False
 ) -> DataFrame:
     """Load the calendar and the landed chains, store and test every layer; return the dashboard.
 
-    The layers that are computed from contracts are restated only from the first month that has
-    changed, unless `full_refresh` is set. Those above them have a row per ticker or position
-    and day, a small fraction of the data, and are always rebuilt.
+    On a built mart, only what changed quotes and edited positions reach is restated, unless
+    `full_refresh` is set. The tables and test results equal those of a full build either way.
     """
     with start_run(spark, "options_mart", source, target) as run:
         calendar, chain = together(spark, lambda: publish_calendar(run), lambda: update_chain(run))
-        since = _restate_since(run, chain, full_refresh)
-
-        def publish(spec: TableSpec, rows: DataFrame) -> DataFrame:
-            return run.publish(spec, rows, since if spec in DAY_BY_DAY else None)
-
-        layers = OptionLayers.from_chain(chain.read(), run.inputs.positions, publish, since)
-        layers.build("facts")
-        layers.build("strike_gex", "alerts", "iv_percentile", "flow_summary", "mtm")
-        layers.build("monitor", "dashboard")
-        chain.mark_built()
+        if full_refresh or DAILY_RUN not in chain.readers():
+            chain.forget_readers()
+        record_position_changes(run, chain)
+        if chain.readers():
+            layers = RestatedLayers(run, chain, chain.stale_days(DAILY_RUN))
+        else:
+            layers = OptionLayers(chain.read(), run.inputs.positions, run.publish)
+        layers.build(*_OPTION_LAYERS)
+        chain.mark_current(DAILY_RUN, REFRESH)
         run.publish(catalog.OPTIONS_TESTS, assert_options_mart(layers, calendar, run.inputs))
         return layers.dashboard
 
 
-def _restate_since(run: Run, chain: ChainTable, full_refresh: bool) -> date | None:
-    """The start of the first month whose layers are out of date, or None if all of them are."""
-    if full_refresh or any(run.table(spec).is_empty() for spec in DAY_BY_DAY):
-        chain.mark_stale([date.min])
-
-    # Taking up or giving up an expiry changes the series of every fact that it ever had.
-    recorded, held = run.table(catalog.HELD_EXPIRIES), held_expiries(run.inputs.positions)
-    if chain.stale_since() > date.min:
-        changed = held.subtract(recorded.read()).unionByName(recorded.read().subtract(held))
-        if not changed.isEmpty():
-            listed = chain.read().select("pull_date", *changed.columns).distinct()
-            chain.mark_stale(chain.days_of(listed.join(changed, changed.columns, "left_semi")))
-    recorded.publish(held)
-
-    stale = chain.stale_since()
-    return None if stale == date.min else stale.replace(day=1)
-
-
-def build_bar_mart(spark: SparkSession, source: str, target: str) -> DataFrame:
+def build_bar_mart(
+    spark: SparkSession, source: Source, target: str, settings: RegimeSettings = RegimeSettings()
+) -> DataFrame:
     """Load the calendar and new bars, rebuild and test the indicators; return the regime table."""
     with start_run(spark, "bar_mart", source, target) as run:
         calendar, load = together(spark, lambda: publish_calendar(run), lambda: update_bars(run))
-        layers = BarLayers(load.bars, run.publish)
+        layers = BarLayers(load.bars, run.publish, settings)
         regime = layers.regime
         run.publish(catalog.BAR_TESTS, assert_bar_mart(layers, calendar, run.inputs))
         return regime

@@ -1,15 +1,16 @@
-"""Restating only the days of the fact and snapshot tables that new documents touch."""
+"""Restating only the days of the fact and snapshot tables on which the chain has changed."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strikemart.plans.chain_load import merge_entries, open_chain, receiving
 from strikemart.plans.layers import OptionLayers
+from strikemart.plans.restatement import Days, RestatedLayers, record_position_changes
 from strikemart.plans.run import Run, start_run
 from strikemart.schemas import TICKER_DAY
 from strikemart.sources import catalog
+from strikemart.sources.chain_table import REFRESH
 from strikemart.sources.scratch import materialize
-from strikemart.sources.tables import TableSpec
 
 FIGURES = ["spot", "net_gex", "max_pain_strike", "pc_ratio"]
 
@@ -17,54 +18,44 @@ FIGURES = ["spot", "net_gex", "max_pain_strike", "pc_ratio"]
 def refresh_snapshot(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Merge new and late documents, and bring facts and snapshot level with a full rebuild.
 
-    The first run publishes both tables in full. After that only the partitions of touched days
-    are read and rewritten. Returns the figures of each touched ticker-day, before and after.
-    A changed position list reaches the series of untouched days with the next daily run.
+    The first run publishes both tables in full. After that it restates the ticker-days that any
+    load, backfill, stream or edited position has changed since. Those that hold a quote from a
+    document are reported with their figures before and after, and kept in `restated_days`.
     """
     with start_run(spark, "refresh_snapshot", source, target) as run:
-        chain, positions = open_chain(run.inputs, run.target), run.inputs.positions
-        run.table(catalog.DAILY_SNAPSHOT).initialize(
-            lambda: OptionLayers.from_chain(chain.read(), positions, run.publish).snapshot
-        )
+        chain = open_chain(run.inputs, run.target)
+        record_position_changes(run, chain)
+        if REFRESH not in chain.readers():
+            OptionLayers(chain.read(), run.inputs.positions, run.publish).build("snapshot")
+            chain.mark_current(REFRESH)
         with run.step(catalog.CHAIN.name):
-            touched = _merge_documents(run)
-
-        def stored(spec: TableSpec) -> DataFrame:
-            return run.table(spec).read_matching(touched)
-
-        def restate(spec: TableSpec, rows: DataFrame) -> DataFrame:
-            with run.step(spec.name):
-                restated = materialize(rows)
-                run.table(spec).replace(restated, touched)
-                return restated
-
-        before = _figures(stored(catalog.CONTRACT_FACTS), stored(catalog.DAILY_SNAPSHOT), "old")
-        before = materialize(before)
-        layers = OptionLayers.from_chain(stored(catalog.CHAIN), positions, restate)
-        after = _figures(layers.facts, layers.snapshot, "new")
-
-    paired = [f"{age}_{name}" for name in ["facts", *FIGURES] for age in ("old", "new")]
-    return (
-        touched.join(before, TICKER_DAY, "left")
-        .join(after, TICKER_DAY, "left")
-        .fillna(0, ["old_facts", "new_facts"])
-        .select(*TICKER_DAY, *paired)
-    )
-
-
-def _merge_documents(run: Run) -> DataFrame:
-    """Merge the documents, and return the ticker-days on which one of them supplies a quote.
-
-    Those are read off the merged chain, so a run after a stop finds the same ones again.
-    """
-    documents = run.inputs.documents
-    with receiving(documents, run.inputs, run.target) as (chain, entries):
-        merge_entries(chain, entries)
-    winners = chain.read_matching(documents.select("pull_date", "doc_id"))
-    return materialize(winners.select(*TICKER_DAY).distinct())
-
-
-def _figures(facts: DataFrame, snapshot: DataFrame, age: str) -> DataFrame:
-    counts = facts.groupBy(*TICKER_DAY).agg(F.count("*").alias(f"{age}_facts"))
-    figures = snapshot.select(*TICKER_DAY, *[F.col(n).alias(f"{age}_{n}") for n in FIGURES])
-    return counts.join(figures, TICKER_DAY, "full")
+            with receiving(run.inputs.documents, run.inputs, run.target) as (_, entries):
+                merge_entries(chain, entries)
+        report = _restate_with_report(run, RestatedLayers(run, chain, chain.stale_days(REFRESH)))
+        chain.mark_current(REFRESH)
+        return report
+
+
+def _restate_with_report(run: Run, layers: RestatedLayers) -> DataFrame:
+    """The old figures are stored first, under an id that a run after a stop takes up again."""
+    reports = run.table(catalog.RESTATED_DAYS)
+    refresh_id = reports.read_note("unfinished") or run.id
+    reports.write_note("unfinished", refresh_id)
+    from_documents = layers.chain.dropna(subset="doc_id").select(*TICKER_DAY).distinct()
+    touched = materialize(from_documents.withColumn("refresh_id", F.lit(refresh_id)))
+
+    reports.insert_missing(_with_figures(touched, run, layers.changed, "old"))
+    layers.build("snapshot")
+    completed = _with_figures(reports.read_matching(touched), run, layers.changed, "new")
+    reports.replace(completed, touched)
+    reports.write_note("unfinished", None)
+    return reports.read_matching(touched).drop("refresh_id")
+
+
+def _with_figures(report: DataFrame, run: Run, days: Days, age: str) -> DataFrame:
+    """Add the figures that are stored just now, as `<age>_facts` and so on."""
+    facts = days.read(run.table(catalog.CONTRACT_FACTS)).groupBy(*TICKER_DAY).count()
+    snapshot = days.read(run.table(catalog.DAILY_SNAPSHOT))
+    figures = {"facts": F.coalesce("count", F.lit(0)), **{name: F.col(name) for name in FIGURES}}
+    joined = report.join(facts, TICKER_DAY, "left").join(snapshot, TICKER_DAY, "left")
+    return joined.withColumns({f"{age}_{name}": figure for name, figure in figures.items()})

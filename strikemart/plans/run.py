@@ -10,6 +10,7 @@ from datetime import date, datetime, timezone
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from strikemart import schemas
@@ -18,6 +19,9 @@ from strikemart.sources import catalog
 from strikemart.sources.inputs import Inputs
 from strikemart.sources.tables import Table, TableSpec
 
+# A folder of input tables, or a reader that knows them under other names.
+Source = str | Inputs
+
 TRIGGER_SETTING = "spark.strikemart.triggeredBy"
 
 log = logging.getLogger(__name__)
@@ -48,11 +52,11 @@ class StepRecord:
 class Run:
     """Get one from `start_run`, which stores its records however the run ends."""
 
-    def __init__(self, spark: SparkSession, job: str, source: str, target: str):
+    def __init__(self, spark: SparkSession, job: str, source: Source, target: str):
         self.spark = spark
         self.job = job
         self.id = uuid.uuid4().hex
-        self.inputs = Inputs(spark, source)
+        self.inputs = source if isinstance(source, Inputs) else Inputs(spark, source)
         self.target = str(target)
         self.triggered_by = spark.conf.get(TRIGGER_SETTING, "manual")
         self.records: list[StepRecord] = []
@@ -92,25 +96,39 @@ class Run:
             record.run_duration_sec = round(seconds)
             log.info("%s: %s %s in %.1f s", self.job, target_table, record.run_status, seconds)
 
-    def publish(self, spec: TableSpec, rows: DataFrame, since: date | None = None) -> DataFrame:
+    def publish(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """`Table.publish` as a step of its own. Returns the whole table as read back."""
-        with self.step(spec.name, since=since):
+        with self.step(spec.name):
             table = self.table(spec)
-            table.publish(rows, since)
+            table.publish(rows)
             return table.read()
 
-    def store_records(self) -> None:
+    def record_rows(self) -> DataFrame:
         layout = to_arrow_schema(schemas.LOAD_LOG)
         records = pa.Table.from_pylist([asdict(record) for record in self.records], layout)
-        self.table(catalog.LOAD_LOG).append(self.spark.createDataFrame(records, schemas.LOAD_LOG))
+        return self.spark.createDataFrame(records, schemas.LOAD_LOG).coalesce(1)
+
+    def complete_records(self) -> None:
+        """Store all records, in place of the one that the job began with."""
+        others = F.col("job_id") != self.records[0].job_id
+        self.table(catalog.LOAD_LOG).rewrite(
+            {record.run_date for record in self.records},
+            lambda stored: stored.where(others).unionByName(self.record_rows()),
+        )
 
 
 @contextmanager
-def start_run(spark: SparkSession, job: str, source: str, target: str) -> Iterator[Run]:
-    """Run the block as a job. The load log gets a record for it, and one for each step."""
+def start_run(spark: SparkSession, job: str, source: Source, target: str) -> Iterator[Run]:
+    """Run the block as a job. The load log gets a record for it, and one for each step.
+
+    The job's own record is stored at the start, so a killed run stays in the log as 'RUNNING'.
+    """
     run = Run(spark, job, source, target)
     try:
-        with run.step(job), splitting_skewed_joins(spark):
+        with run.step(job) as whole, splitting_skewed_joins(spark):
+            run.table(catalog.LOAD_LOG).append(run.record_rows())
             yield run
+            loaded = [step.rows_ingested for step in run.records if step.rows_ingested is not None]
+            whole.rows_ingested = sum(loaded) if loaded else None
     finally:
-        run.store_records()
+        run.complete_records()

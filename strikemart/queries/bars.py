@@ -1,13 +1,23 @@
 """The layers of the bar mart."""
 
+from collections.abc import Iterable
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 
 from strikemart.operators import bars, indicators
+from strikemart.operators.indicators import RegimeSettings
 from strikemart.queries.common import first_bars
 from strikemart.schemas import BAR_DAY
 from strikemart.sources.inputs import Inputs
+from strikemart.sources.scratch import materialize
 
 TRAILING_RANK_BARS = 60
+# Half, the default and double for each period, and levels to both sides of the defaults.
+SWEEP_GRID = tuple(
+    RegimeSettings(*trend, *ranks)
+    for *trend, ranks in product((7, 14, 28), (7, 14, 28), (20, 25, 30), ((25, 75), (10, 90)))
+)
 
 
 def bar_normalize(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,6 +73,13 @@ def bar_regime_trailing(spark: SparkSession, folder: str) -> DataFrame:
     return indicators.bar_regime(bar_facts(spark, folder), TRAILING_RANK_BARS)
 
 
+def bar_regime_sweep(
+    spark: SparkSession, folder: str, grid: Iterable[RegimeSettings] = SWEEP_GRID
+) -> DataFrame:
+    """How far each ticker's regime labels depend on the five settings of the bar mart."""
+    return indicators.bar_regime_sweep(materialize(first_bars(spark, folder)), grid)
+
+
 def wilder_indicators(spark: SparkSession, folder: str) -> DataFrame:
     """Average true range and trend strength with recursive smoothing."""
     return indicators.wilder_indicators(first_bars(spark, folder))

@@ -5,23 +5,27 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strikemart.functions.fence import shared
+from strikemart.functions.labels import first_match
 from strikemart.operators import quality, reconciliation
 from strikemart.operators.bars import PRICES
 from strikemart.operators.calendar import date_spine
+from strikemart.operators.contracts import is_fact
 from strikemart.operators.exposure import daily_totals
+from strikemart.operators.volatility import atm_iv
 from strikemart.plans.assertions import assert_bar_mart, assert_options_mart
 from strikemart.plans.layers import BarLayers, OptionLayers, sharing
 from strikemart.plans.run import start_run
 from strikemart.plans.scorecard import publish_scorecard, scorecard
 from strikemart.queries.common import (
     CHECK_TIME,
-    call_layers,
     first_bars,
     held_layers,
     market_layers,
     recent_facts,
     trading_days,
 )
+from strikemart.schemas import BAR_DAY, CONTRACT_DAY
 from strikemart.session import together
 from strikemart.sources import catalog
 from strikemart.sources.inputs import Inputs
@@ -30,20 +34,18 @@ from strikemart.sources.scratch import materialize, scratch_folder
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """Quotes without a spot, facts without a side, and bars without one of their prices."""
-    layers = market_layers(spark, folder)
-    bars = first_bars(spark, folder).withColumn("option_symbol", F.lit(""))
-
-    def lacking(rows: DataFrame, date: str, columns: list[str]) -> DataFrame:
-        return quality.check_not_null(rows, columns).select(
-            "ticker", F.col(date).alias("row_date"), "option_symbol", "null_columns"
-        )
-
-    findings = {
-        "chain": lacking(layers.chain, "pull_date", ["underlying_close"]),
-        "facts": lacking(layers.facts, "pull_date", ["option_type"]),
-        "bars": lacking(bars, "trade_date", PRICES),
-    }
-    return quality.stack_findings("layer", findings)
+    # A fact has a spot, so a quote fails in at most one layer, and one pass finds both.
+    spotless = F.col("underlying_close").isNull()
+    sideless = is_fact() & F.col("option_type").isNull()
+    quotes = market_layers(spark, folder).chain.where(spotless | sideless).select(
+        first_match({"chain": spotless}, "facts").alias("layer"),
+        "ticker",
+        F.col("pull_date").alias("row_date"),
+        "option_symbol",
+        first_match({"underlying_close": spotless}, "option_type").alias("null_columns"),
+    )
+    bars = quality.check_not_null(first_bars(spark, folder), PRICES)
+    return quotes.union(bars.select(F.lit("bars"), *BAR_DAY, F.lit(""), "null_columns"))
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,14 +70,16 @@ def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_relationship(spark: SparkSession, folder: str) -> DataFrame:
     """Fact, volatility and bar dates that the calendar does not have."""
-    facts, spine = market_layers(spark, folder).facts, date_spine(spark)
+    benchmark = "strike option_type series_type dte spot implied_vol".split()
+    facts = shared(held_layers(spark, folder).facts.select(*CONTRACT_DAY, "expiry", *benchmark))
+    spine = date_spine(spark)
 
     def orphans(rows: DataFrame, **relations: str) -> DataFrame:
         return quality.check_calendar_dates(rows, relations, spine)
 
     return (
         orphans(facts, fact_pull_date="pull_date", fact_expiry="expiry")
-        .unionByName(orphans(call_layers(spark, folder).atm_iv, iv_pull_date="pull_date"))
+        .unionByName(orphans(atm_iv(facts), iv_pull_date="pull_date"))
         .unionByName(orphans(first_bars(spark, folder), bar_trade_date="trade_date"))
     )
 
@@ -128,10 +132,9 @@ def reconcile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _options_under_test(spark: SparkSession, folder: str) -> OptionLayers:
-    shared = sharing(catalog.CHAIN, catalog.DAILY_SNAPSHOT, catalog.IV_PERCENTILE)
-    layers = held_layers(spark, folder, shared)
-    layers.build("facts")
-    layers.build("snapshot", "iv_percentile")
+    reread = (catalog.CHAIN, catalog.DAILY_SNAPSHOT, catalog.IV_PERCENTILE, catalog.PULL_FINDINGS)
+    layers = held_layers(spark, folder, sharing(*reread))
+    layers.build("snapshot", "iv_percentile", "findings")
     return layers
 
 

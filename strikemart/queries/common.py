@@ -3,12 +3,17 @@
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from strikemart.functions.symbols import strike_band
 from strikemart.operators import calendar
 from strikemart.operators.bars import daily_bars
-from strikemart.operators.chain import call_quotes, daily_chain
+from strikemart.operators.chain import call_quotes, daily_chain, strike_bands
 from strikemart.operators.contracts import contract_facts, recent_quotes
+from strikemart.operators.skew import Order
 from strikemart.plans.layers import LAZY, Keep, OptionLayers
+from strikemart.schemas import TICKER_DAY
+from strikemart.sources import catalog
 from strikemart.sources.inputs import Inputs
 
 # Queries never read the clock, so that they repeat. Those that need the time take an `as_of`
@@ -17,21 +22,31 @@ REPORT_DAY = date(2026, 4, 23)
 CHECK_TIME = datetime(2026, 4, 24, 12, tzinfo=timezone.utc)
 
 
-def market_layers(spark: SparkSession, folder: str) -> OptionLayers:
-    """The options mart without positions, for figures that do not depend on them."""
-    return OptionLayers.from_quotes(Inputs(spark, folder).quotes)
+def market_layers(spark: SparkSession, folder: str, cluster: Order | None = None) -> OptionLayers:
+    """The options mart without positions, for figures that do not depend on them.
 
+    The quotes are shuffled once, by bands of each day's strikes or else by `cluster`.
+    """
+    return OptionLayers(daily_chain(Inputs(spark, folder).quotes, cluster or strike_bands()))
 
-def held_layers(spark: SparkSession, folder: str, keep: Keep = LAZY) -> OptionLayers:
+
+def held_layers(
+    spark: SparkSession, folder: str, keep: Keep = LAZY, cluster: Order | None = None
+) -> OptionLayers:
     """The options mart with the positions held."""
-    inputs = Inputs(spark, folder)
-    return OptionLayers.from_quotes(inputs.quotes, inputs.positions, keep)
+    chain = keep(catalog.CHAIN, market_layers(spark, folder, cluster).chain)
+    return OptionLayers(chain, Inputs(spark, folder).positions, keep)
 
 
 def call_layers(spark: SparkSession, folder: str) -> OptionLayers:
     """The options mart over the calls alone, which are all that the volatility layers need."""
     inputs = Inputs(spark, folder)
-    return OptionLayers.from_quotes(call_quotes(inputs.quotes), inputs.positions)
+    return OptionLayers(daily_chain(call_quotes(inputs.quotes), strike_bands()), inputs.positions)
+
+
+def expiry_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Facts that are clustered by the bands of each expiry's strikes, as max pain needs them."""
+    return market_layers(spark, folder, [*TICKER_DAY, F.col("expiry"), strike_band()]).facts
 
 
 def recent_facts(spark: SparkSession, folder: str, lookback_days: int = 0) -> DataFrame:

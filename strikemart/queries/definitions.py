@@ -9,12 +9,17 @@ from importlib.resources import files
 
 _FOLDER = files(__package__) / "sql"
 _TABLE_NAME = re.compile(r"\b(?:FROM|JOIN)\s+([a-z_]+)\b")
+_SENT_AGAIN = re.compile(r"\b(?=(?:chain_documents|warrant_positions)\b)")
 
-# Layers as they are after a load: {name: (layer, the chain that stands in for occ_decode)}.
+# Layers as they are after a load: {name: the arguments of `definition`}.
 _AFTER_LOAD = {
     "loaded_dashboard": ("dashboard", "chain_load"),
     "merged_facts": ("contract_facts", "chain_stream_ingest"),
     "merged_snapshot": ("daily_snapshot", "chain_stream_ingest"),
+    "later_entries": ("chain_flatten", None, True),
+    "later_readable_documents": ("readable_documents", None, True),
+    "twice_loaded_chain": ("chain_load", "chain_load", True),
+    "twice_loaded_dashboard": ("dashboard", "twice_loaded_chain", True),
 }
 
 
@@ -22,8 +27,12 @@ def has_definition(name: str) -> bool:
     return (_FOLDER / f"{name}.sql").is_file()
 
 
-def definition(name: str, chain: str | None = None) -> str:
-    """One statement over the input tables; with `chain`, over that query's daily chain."""
+def definition(name: str, chain: str | None = None, later: bool = False) -> str:
+    """One statement over the input tables.
+
+    With `chain`, it is over that query's daily chain; with `later`, over the second batch of
+    documents and the position list of the second run.
+    """
     steps = {"occ_decode": definition(chain)} if chain else {}
 
     def add(step: str) -> None:
@@ -33,7 +42,7 @@ def definition(name: str, chain: str | None = None) -> str:
             text = (_FOLDER / f"{step}.sql").read_text()
             for needed in _TABLE_NAME.findall(text):
                 add(needed)
-            steps[step] = text
+            steps[step] = _SENT_AGAIN.sub("later_", text) if later else text
 
     add(name)
     common = ",\n".join(f"{step} AS (\n{text}\n)" for step, text in steps.items())

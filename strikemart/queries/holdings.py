@@ -1,77 +1,104 @@
 """Positions, the dashboard and the briefing."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strikemart.operators import positions, reports
-from strikemart.operators.calendar import upcoming_events
+from strikemart.functions.fence import shared
+from strikemart.operators import positions
 from strikemart.operators.chain import call_quotes, daily_chain, occ_decode
 from strikemart.operators.contracts import contract_facts
-from strikemart.operators.dashboard import briefing
-from strikemart.operators.exposure import daily_totals, strike_book
-from strikemart.operators.ranking import latest_rows
+from strikemart.operators.dashboard import dashboard as dashboard_rows
+from strikemart.operators.exposure import daily_spot, daily_totals, strike_gex
+from strikemart.operators.ranking import latest_days, latest_rows
+from strikemart.operators.volatility import spots_with_volatility
+from strikemart.plans.briefing import read_briefing
 from strikemart.plans.layers import sharing
-from strikemart.queries.common import REPORT_DAY, call_layers, held_layers, market_layers
+from strikemart.queries.common import REPORT_DAY, held_layers, market_layers
 from strikemart.schemas import TICKER_DAY
+from strikemart.session import together
 from strikemart.sources import catalog
 from strikemart.sources.inputs import Inputs
+from strikemart.sources.scratch import scratch_folder
+from strikemart.sources.tables import Table
 
-DASHBOARD_SHARES = sharing(catalog.CONTRACT_FACTS, catalog.DAILY_SNAPSHOT)
+_DASHBOARD_SHARES = (catalog.CONTRACT_FACTS, catalog.DAILY_SNAPSHOT)
+_SPOT_AND_MARK = """
+    pull_date ticker option_symbol expiry strike option_type dte spot pull_ts_utc mid_price theo
+    last_trade_price implied_vol delta theta vega
+""".split()
 
 
 def _spots(spark: SparkSession, folder: str) -> DataFrame:
     return daily_totals(market_layers(spark, folder).facts)
 
 
-def _values(spark: SparkSession, folder: str) -> DataFrame:
-    return positions.position_values(_spots(spark, folder), Inputs(spark, folder).positions)
+def _marks(inputs: Inputs) -> DataFrame:
+    quotes = positions.held_calls(occ_decode(call_quotes(inputs.quotes)), inputs.positions)
+    return positions.contract_marks(contract_facts(daily_chain(quotes)), inputs.positions)
 
 
 def position_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Each position's daily intrinsic value, moneyness, time decay and volatility context."""
-    calls = call_layers(spark, folder)
-    return positions.position_monitor(_spots(spark, folder), calls.positions, calls.iv_percentile)
+    layers = held_layers(spark, folder)
+    return positions.position_monitor(spots_with_volatility(layers.facts), layers.positions)
 
 
 def position_mtm(spark: SparkSession, folder: str) -> DataFrame:
     """Each position's daily market value, profit and Greeks, from its matching listed call."""
     inputs = Inputs(spark, folder)
-    quotes = positions.held_calls(occ_decode(call_quotes(inputs.quotes)), inputs.positions)
-    return positions.position_mtm(contract_facts(daily_chain(quotes)), inputs.positions)
+    return positions.position_mtm(_marks(inputs), inputs.positions)
+
+
+def position_pnl_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Each position's daily profit, split into spot move, time decay, volatility and the rest."""
+    inputs = Inputs(spark, folder)
+    return positions.pnl_attribution(_marks(inputs), inputs.positions)
 
 
 def position_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
     """Each position's milestones to date."""
-    return positions.position_lifecycle(_values(spark, folder))
+    return positions.position_lifecycle(_spots(spark, folder), Inputs(spark, folder).positions)
 
 
 def position_lifecycle_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each position's milestones as they stood on every past day."""
-    return positions.position_lifecycle_history(_values(spark, folder))
+    held = Inputs(spark, folder).positions
+    return positions.position_lifecycle(_spots(spark, folder), held, every_day=True)
 
 
 def book_exposure(spark: SparkSession, folder: str) -> DataFrame:
     """Daily value, profit and Greeks per ticker and for the whole book."""
-    marked = positions.with_marks(_values(spark, folder), position_mtm(spark, folder))
-    return positions.book_exposure(marked)
+    facts = shared(market_layers(spark, folder).facts.select(*_SPOT_AND_MARK))
+    held = Inputs(spark, folder).positions
+    values = positions.position_values(daily_spot(facts), held)
+    marks = positions.contract_marks(facts, held)
+    return positions.book_exposure(positions.with_marks(values, marks))
 
 
 def dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """All daily summaries in one wide row per ticker-day and position."""
-    return held_layers(spark, folder, DASHBOARD_SHARES).dashboard
+    return held_layers(spark, folder, sharing(*_DASHBOARD_SHARES)).dashboard
 
 
 def daily_briefing(spark: SparkSession, folder: str, as_of: date = REPORT_DAY) -> DataFrame:
     """Each position's latest figures, top strikes, flow alerts, coming events and verdicts.
 
-    This derives the mart from the inputs; `plans.briefing.read_briefing` reads a built one.
+    The briefing is read from a scratch mart that holds each ticker's latest day. Inputs that
+    leave its dashboard empty are an error.
     """
-    layers = held_layers(spark, folder, DASHBOARD_SHARES)
-    latest = latest_rows(layers.snapshot)
-    return briefing(
-        layers.dashboard_of(latest),
-        reports.top_gex_strikes(strike_book(layers.facts.join(latest, TICKER_DAY, "left_semi"))),
-        reports.top_flow_alerts(layers.flow),
-        upcoming_events(Inputs(spark, folder).events, as_of),
-    )
+    layers = held_layers(spark, folder, sharing(*_DASHBOARD_SHARES, catalog.FLOW_PRESSURE))
+    layers.build("snapshot", "flow")
+    latest = latest_days(layers.snapshot)
+    days, facts = (it.join(latest, TICKER_DAY, "semi") for it in (layers.market_days, layers.facts))
+    tables = [
+        (catalog.DASHBOARD, dashboard_rows(days, layers.positions, layers.marks)),
+        (catalog.STRIKE_GEX, strike_gex(facts)),
+        (catalog.FLOW_PRESSURE, latest_rows(layers.flow)),
+        (catalog.EVENTS, Inputs(spark, folder).events),
+    ]
+    mart = scratch_folder(spark, "mart")
+    writes = [partial(Table.open(spark, mart, spec).publish, rows) for spec, rows in tables]
+    together(spark, *writes)
+    return read_briefing(spark, mart, as_of)

@@ -8,6 +8,7 @@ from strikemart.plans.bar_load import load_bars
 from strikemart.plans.calendar_load import load_calendar
 from strikemart.plans.chain_load import audit_documents, backfill_chain, load_chain
 from strikemart.plans.marts import build_bar_mart, build_options_mart
+from strikemart.plans.recovery import recover_loads
 from strikemart.plans.refresh import refresh_snapshot
 from strikemart.queries.common import held_layers, market_layers
 from strikemart.schemas import CONTRACT_DAY
@@ -22,6 +23,27 @@ def options_mart_build(spark: SparkSession, folder: str) -> DataFrame:
     return build_options_mart(spark, folder, scratch_folder(spark, "mart"))
 
 
+def options_mart_increment(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard after a second daily run, with later documents and an edited position list."""
+    target = scratch_folder(spark, "mart")
+    build_options_mart(spark, folder, target)
+    return build_options_mart(spark, _later_inputs(spark, folder), target)
+
+
+def load_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """What retrying each unfinished chain load of the log makes of the later documents."""
+    return recover_loads(spark, _later_inputs(spark, folder), scratch_folder(spark, "mart"))
+
+
+def _later_inputs(spark: SparkSession, folder: str) -> Inputs:
+    return Inputs(
+        spark,
+        folder,
+        chain_documents="later_chain_documents",
+        warrant_positions="later_warrant_positions",
+    )
+
+
 def bar_mart_build(spark: SparkSession, folder: str) -> DataFrame:
     """The regime table after a whole daily run of the bar mart."""
     return build_bar_mart(spark, folder, scratch_folder(spark, "mart"))
@@ -68,9 +90,9 @@ def _landed_chain(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """A dry run of a forced reload: the chain with all landed quotes in place of stored ones."""
+    """A dry run of the daily load: the chain with the landed quotes that are not late."""
     stored, landed = market_layers(spark, folder).chain, materialize(_landed_chain(spark, folder))
-    return merge.incremental_merge(stored, landed, CONTRACT_DAY, "pull_date", backfill=True)
+    return merge.incremental_merge(stored, landed, CONTRACT_DAY, "pull_date")
 
 
 def insert_missing(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,8 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from strikemart.operators import calendar, chain, contracts, exposure, max_pain
-from strikemart.queries.common import call_layers, event_calendar, held_layers, market_layers
-from strikemart.schemas import CONTRACT_DAY
+from strikemart.queries.common import (
+    call_layers,
+    event_calendar,
+    expiry_facts,
+    held_layers,
+    market_layers,
+)
+from strikemart.schemas import CONTRACT, CONTRACT_DAY
 from strikemart.sources.inputs import Inputs
 
 
@@ -20,7 +26,7 @@ def repull_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def contract_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
     """First and last sighting, first trade, peak open interest and volume of every contract."""
-    return chain.contract_lifecycle(chain.daily_chain(Inputs(spark, folder).quotes))
+    return chain.contract_lifecycle(market_layers(spark, folder, CONTRACT).chain)
 
 
 def contract_filter(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,12 +89,12 @@ def top_oi_strikes(spark: SparkSession, folder: str) -> DataFrame:
 
 def max_pain_by_expiry(spark: SparkSession, folder: str) -> DataFrame:
     """The strike at which holders are paid least, for every expiry and day."""
-    return market_layers(spark, folder).max_pain
+    return max_pain.max_pain_by_expiry(expiry_facts(spark, folder))
 
 
 def max_pain_nearest(spark: SparkSession, folder: str) -> DataFrame:
     """The max pain of each ticker-day's earliest expiry."""
-    return max_pain.max_pain_nearest(market_layers(spark, folder).max_pain)
+    return max_pain.max_pain_nearest(max_pain_by_expiry(spark, folder))
 
 
 def daily_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,9 +124,9 @@ def iv_percentile(spark: SparkSession, folder: str) -> DataFrame:
 
 def flow_pressure(spark: SparkSession, folder: str) -> DataFrame:
     """Each contract-day labelled as unusual flow, position build, churn or normal."""
-    return held_layers(spark, folder).flow
+    return held_layers(spark, folder, cluster=CONTRACT).flow
 
 
 def flow_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Each ticker-day's flow totals and grade of activity."""
-    return market_layers(spark, folder).flow_summary
+    return market_layers(spark, folder, CONTRACT).flow_summary

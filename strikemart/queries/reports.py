@@ -14,6 +14,7 @@ from strikemart.queries.common import (
     recent_facts,
     trading_days,
 )
+from strikemart.schemas import CONTRACT
 from strikemart.sources.inputs import Inputs
 
 
@@ -29,7 +30,7 @@ def top_gex_strikes(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_flow_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The five largest flow alerts of each ticker's latest day."""
-    return reports.top_flow_alerts(market_layers(spark, folder).flow)
+    return reports.top_flow_alerts(market_layers(spark, folder, CONTRACT).flow)
 
 
 def oi_leaders(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +70,8 @@ def unparsed_symbols(spark: SparkSession, folder: str) -> DataFrame:
 
 def activity_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Trading-day activity per ticker and month, quarter and year."""
-    return reports.activity_rollup(market_layers(spark, folder).facts, trading_days(spark, folder))
+    facts = market_layers(spark, folder, CONTRACT).facts
+    return reports.activity_rollup(facts, trading_days(spark, folder))
 
 
 def approx_iv_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,8 +38,7 @@ def alert_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 def max_pain_at_expiry(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the spot converged on the max pain of each past expiry."""
-    layers = market_layers(spark, folder)
-    return studies.max_pain_at_expiry(layers.max_pain, daily_totals(layers.facts))
+    return studies.max_pain_at_expiry(market_layers(spark, folder).facts)
 
 
 def event_iv_study(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,14 +63,12 @@ def implied_vol_solve(spark: SparkSession, folder: str) -> DataFrame:
 
 def iv_smile_fit(spark: SparkSession, folder: str) -> DataFrame:
     """The level, slope and curvature of the volatility smile of every expiry and day."""
-    layers = market_layers(spark, folder)
-    return pricing.iv_smile_fit(layers.facts, layers.split)
+    return pricing.iv_smile_fit(market_layers(spark, folder).facts)
 
 
 def zero_gamma_level(spark: SparkSession, folder: str) -> DataFrame:
     """The price near the spot at which each ticker-day's net exposure would change sign."""
-    layers = market_layers(spark, folder)
-    return zero_gamma.zero_gamma_level(layers.facts, layers.split)
+    return zero_gamma.zero_gamma_level(market_layers(spark, folder).facts)
 
 
 def gex_flip_forecast(spark: SparkSession, folder: str, start: date = HOLDOUT_START) -> DataFrame:

@@ -1,3 +1 @@
-SELECT * EXCLUDE (doc_id) FROM landed_chain
-UNION ALL
-SELECT * FROM occ_decode ANTI JOIN landed_chain USING (pull_date, ticker, option_symbol)
+SELECT * FROM chain_load

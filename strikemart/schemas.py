@@ -7,6 +7,8 @@ CONTRACT = ["ticker", "option_symbol"]
 CONTRACT_DAY = ["pull_date", "ticker", "option_symbol"]
 POSITION_DAY = ["position_id", "pull_date"]
 BAR_DAY = ["ticker", "trade_date"]
+# Ids may start afresh with each batch of documents, so a delivery is known by all its stamps.
+DELIVERY = ["doc_id", "ticker", "provider", "pull_date", "pull_ts_utc", "landed_at"]
 
 _TYPES = {
     "bigint": T.LongType(),
@@ -93,7 +95,21 @@ SCORECARD = declare("mart string, control_class string, violations bigint, statu
 
 CHAIN = declare("expiry date, option_type string, strike double", after=QUOTES)
 STORED_CHAIN = declare("doc_id bigint", after=CHAIN)
-HELD_EXPIRIES = declare("ticker string, expiry date")
+STALE_DAYS = declare("reader string, pull_date date, ticker string")
+BACKFILL_OUTCOMES = declare("""
+    pull_date date, ticker string, option_symbol string, doc_id bigint, outcome string,
+    old_pull_ts_utc timestamp, old_open_interest int, pull_ts_utc timestamp, open_interest int
+""")
+RESTATED_DAYS = declare("""
+    refresh_id string, pull_date date, ticker string, old_facts bigint, new_facts bigint,
+    old_spot double, new_spot double, old_net_gex double, new_net_gex double,
+    old_max_pain_strike double, new_max_pain_strike double, old_pc_ratio double,
+    new_pc_ratio double
+""")
+PULL_FINDINGS = declare("""
+    pull_date date, ticker string, finding string, price double, row_count bigint
+""")
+AUDIT_RESULTS = declare("table_name string, test_name string, failures bigint, status string")
 CONTRACT_FACTS = declare("""
     pull_date date, ticker string, expiry date, strike double, option_type string,
     option_symbol string, bid double, ask double, mid_price double, last_trade_price double,
@@ -101,6 +117,11 @@ CONTRACT_FACTS = declare("""
     vega double, rho double, theo double, dte int, spot double, gex_contribution double,
     series_type string, provider string, pull_ts_utc timestamp, vendor_timestamp string
 """)
+MONTH_END_FACTS = pick(
+    CONTRACT_FACTS,
+    """pull_date ticker option_symbol expiry strike option_type open_interest mid_price theo
+    last_trade_price""",
+)
 STRIKE_GEX = declare("""
     pull_date date, ticker string, strike double, expiry date, dte int, series_type string,
     call_gex double, put_gex double, net_gex double, total_oi bigint, avg_iv double, gex_rank int

@@ -3,8 +3,9 @@
 import threading
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
+from functools import wraps
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -79,3 +80,20 @@ def together(spark: SparkSession, *tasks: Callable[[], object]) -> list:
     with ThreadPoolExecutor(len(tasks)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
     return [future.result() for future in futures]
+
+
+def built_once(build: Callable) -> property:
+    """A cached property for work that runs `together`: one thread builds it, and others wait."""
+
+    @wraps(build)
+    def get(owner: object) -> object:
+        mine = Future()
+        outcome = vars(owner).setdefault(f"_built_{build.__name__}", mine)
+        if outcome is mine:
+            try:
+                outcome.set_result(build(owner))
+            except BaseException as error:
+                outcome.set_exception(error)
+        return outcome.result()
+
+    return property(get)

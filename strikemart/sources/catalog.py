@@ -5,7 +5,7 @@ keeps their files large.
 """
 
 from strikemart import schemas
-from strikemart.schemas import BAR_DAY, CONTRACT_DAY, POSITION_DAY, TICKER_DAY
+from strikemart.schemas import BAR_DAY, CONTRACT_DAY, DELIVERY, POSITION_DAY, TICKER_DAY
 from strikemart.sources.tables import Partitioning, TableSpec
 
 PULL_DAY = Partitioning("pull_date")
@@ -28,8 +28,7 @@ SCORECARD = TableSpec("quality_scorecard", schemas.SCORECARD, ["mart", "control_
 
 QUOTES = TableSpec("option_quotes", schemas.QUOTES, (), PULL_MONTH, required=_PROVENANCE)
 CHAIN = TableSpec("chain", schemas.STORED_CHAIN, CONTRACT_DAY, PULL_DAY, required=_PROVENANCE)
-REJECTED_DOCUMENTS = TableSpec("rejected_documents", schemas.DOCUMENTS, ["doc_id"], PULL_MONTH)
-HELD_EXPIRIES = TableSpec("held_expiries", schemas.HELD_EXPIRIES, ["ticker", "expiry"])
+REJECTED_DOCUMENTS = TableSpec("rejected_documents", schemas.DOCUMENTS, DELIVERY, PULL_MONTH)
 CONTRACT_FACTS = TableSpec("contract_facts", schemas.CONTRACT_FACTS, CONTRACT_DAY, PULL_DAY)
 STRIKE_GEX = TableSpec(
     "strike_gex", schemas.STRIKE_GEX, [*TICKER_DAY, "strike", "expiry"], PULL_MONTH
@@ -48,6 +47,26 @@ POSITION_MTM = TableSpec("position_mtm", schemas.POSITION_MTM, POSITION_DAY, PUL
 POSITION_LIFECYCLE = TableSpec("position_lifecycle", schemas.POSITION_LIFECYCLE, ["position_id"])
 DASHBOARD = TableSpec("dashboard", schemas.DASHBOARD, [*TICKER_DAY, "position_id"], PULL_MONTH)
 OPTIONS_TESTS = TableSpec("options_test_results", schemas.TEST_RESULTS, ["test_name"])
+AUDIT_RESULTS = TableSpec("audit_results", schemas.AUDIT_RESULTS, ["table_name", "test_name"])
+BACKFILL_OUTCOMES = TableSpec(
+    "backfill_outcomes",
+    schemas.BACKFILL_OUTCOMES,
+    [*CONTRACT_DAY, "doc_id", "pull_ts_utc"],
+    PULL_MONTH,
+)
+RESTATED_DAYS = TableSpec(
+    "restated_days", schemas.RESTATED_DAYS, ["refresh_id", *TICKER_DAY], PULL_MONTH
+)
+
+# What the options mart remembers, so that a run needs to read only what has changed
+
+LOADED_DOCUMENTS = TableSpec(
+    "loaded_documents", schemas.pick(schemas.DOCUMENTS, " ".join(DELIVERY)), DELIVERY, PULL_MONTH
+)
+STALE_DAYS = TableSpec("stale_days", schemas.STALE_DAYS)
+VALUED_POSITIONS = TableSpec("valued_positions", schemas.POSITIONS, ["position_id"])
+MONTH_END_FACTS = TableSpec("month_end_facts", schemas.MONTH_END_FACTS, CONTRACT_DAY, PULL_MONTH)
+PULL_FINDINGS = TableSpec("pull_findings", schemas.PULL_FINDINGS, (), PULL_MONTH)
 
 # Bar mart
 

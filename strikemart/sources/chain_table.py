@@ -1,32 +1,57 @@
-"""The stored chain, which remembers how far back it has changed since the mart was last built."""
+"""The stored chain, which remembers what the jobs that build on it have yet to restate."""
 
-from collections.abc import Callable, Collection
-from datetime import date
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from strikemart.schemas import TICKER_DAY
+from strikemart.sources import catalog
 from strikemart.sources.tables import Table
 
+# The jobs that derive tables from the chain: the daily run, and the refresh of facts and snapshot.
+DAILY_RUN, REFRESH = "daily_run", "refresh"
+
 
 class ChainTable(Table):
-    """Every load, backfill or stream notes its earliest day before it changes a row."""
+    """Every load, backfill or stream records its ticker-days before it changes a row.
+
+    They stay on record for each reader until it has caught up, so writers and readers may run in
+    any order, and stop at any point.
+    """
+
+    def readers(self) -> list[str]:
+        """The jobs whose tables are right but for their `stale_days`. Others must build in full."""
+        return self.read_note("readers") or []
 
-    def stale_since(self) -> date:
-        """The earliest day that the layers above must restate. Without a note, that is all."""
-        noted = self.read_note("stale")
-        return date.fromisoformat(noted) if noted else date.min
+    def stale_days(self, reader: str) -> DataFrame:
+        """The ticker-days to restate. A null date says that the ticker's positions have changed."""
+        return self._stale().read().where(F.col("reader") == reader).drop("reader").distinct()
 
-    def mark_stale(self, days: Collection[date]) -> None:
-        if days and min(days) < self.stale_since():
-            self.write_note("stale", min(days).isoformat())
+    def mark_stale(self, rows: DataFrame) -> None:
+        if readers := self.readers():
+            days = rows.select(*TICKER_DAY).distinct()
+            self._stale().append(days.withColumn("reader", F.explode(F.lit(readers))))
 
-    def mark_built(self) -> None:
-        self.write_note("stale", date.max.isoformat())
+    def mark_current(self, *readers: str) -> None:
+        if not (stale := self._stale()).is_empty():
+            stale.rewrite(None, lambda days: days.where(~F.col("reader").isin(*readers)))
+        self.write_note("readers", sorted({*self.readers(), *readers}))
+
+    def forget_readers(self) -> None:
+        self.write_note("readers", [])
 
     def append(self, rows: DataFrame) -> None:
-        self.mark_stale([date.min])
+        self.forget_readers()
         super().append(rows)
 
-    def rewrite(self, days: Collection[date], change: Callable[[DataFrame], DataFrame]) -> None:
-        self.mark_stale(days)
-        super().rewrite(days, change)
+    def replace(self, rows: DataFrame, scope: DataFrame) -> None:
+        self.mark_stale(scope)
+        super().replace(rows, scope)
+
+    def merge(self, rows: DataFrame, merged: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        self.mark_stale(rows)
+        super().merge(rows, merged)
+
+    def _stale(self) -> Table:
+        return Table.open(self.spark, self._root.path, catalog.STALE_DAYS)

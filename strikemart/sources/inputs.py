@@ -25,7 +25,7 @@ INPUT_SCHEMAS = {
 }
 
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
-_DOCUMENT_NAME = r"^([0-9]+)_([0-9]+)\.json$"
+_DOCUMENT_NAME = r"/(?:document=)?([0-9]+)_([0-9]+)(?:\.json|/[^/]+)$"
 
 
 def read_csv_list(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -58,18 +58,20 @@ def read_document_files(reader: DataFrameReader | DataStreamReader, path: str) -
     """Read a folder with one JSON file per chain document, as a batch or as a stream.
 
     Files lie in `provider=P/pull_date=D/ticker=T/`. One named `<doc_id>_<pull time in epoch
-    microseconds>.json` carries those two values. For any other name the id is a hash of the
-    file's place in the folder, and the pull time is when the file landed.
+    microseconds>.json` carries those two values, as does one in a further folder
+    `document=<doc_id>_<pull time>`. For any other file the id is a hash of its place in the
+    folder, and the pull time is when it landed.
     """
     place = ["provider", "pull_date", "ticker"]
     files = reader.text(path, wholetext=True, recursiveFileLookup=True).select(
         *map(_folder_value, place),
+        F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_name").alias("name"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("value").alias("payload"),
     )
-    named_id = F.regexp_extract("name", _DOCUMENT_NAME, 1).try_cast("bigint")
-    named_micros = F.regexp_extract("name", _DOCUMENT_NAME, 2).try_cast("bigint")
+    named_id = F.regexp_extract("path", _DOCUMENT_NAME, 1).try_cast("bigint")
+    named_micros = F.regexp_extract("path", _DOCUMENT_NAME, 2).try_cast("bigint")
     return files.withColumns(
         {
             "doc_id": F.coalesce(named_id, F.xxhash64(*place, "name")),
@@ -83,41 +85,52 @@ class Inputs:
     """A folder of input tables. A table is only looked for when a job asks for it.
 
     Each table is a file or folder `<name>.parquet`. In its absence a list may come as
-    `<name>.csv`, and the chain documents as a folder of JSON files, `chain_documents`.
+    `<name>.csv`, the chain documents as a folder of JSON files, `chain_documents`, and any other
+    table as a folder `<name>` of Parquet, such as a mart's own load log. `stored_as` gives other
+    names to look for, as in `warrant_positions="todays_positions"`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, **stored_as: str):
         self.spark = spark
         self.folder = Location(spark, folder)
+        self._stored_as = stored_as
 
     def has(self, name: str) -> bool:
-        files = (self.folder / f"{name}.{kind}" for kind in ("parquet", "csv"))
-        return any(file.exists() for file in files) or self._has_document_files(name)
+        return any(self._place(name, ending).exists() for ending in (".parquet", ".csv", ""))
 
     def read(self, name: str) -> DataFrame:
-        schema, parquet = INPUT_SCHEMAS[name], self.folder / f"{name}.parquet"
+        schema, parquet = INPUT_SCHEMAS[name], self._place(name, ".parquet")
         if not parquet.exists():
             if self._has_document_files(name):
-                return read_document_files(self.spark.read, (self.folder / name).path)
-            if (csv := self.folder / f"{name}.csv").exists():
+                return read_document_files(self.spark.read, self._place(name).path)
+            if (csv := self._place(name, ".csv")).exists():
                 return read_csv_list(self.spark, csv.path, schema)
-        return self.spark.read.schema(schema).parquet(parquet.path)
-
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream of the files that land in it."""
-        reader, parquet = self.spark.readStream, self.folder / f"{name}.parquet"
+            if self._place(name).is_folder():
+                parquet = self._place(name)
+        return self.spark.read.schema(schema).parquet(parquet.path).select(*schema.names)
+
+    def stream(
+        self, name: str, files_per_batch: int | None = None, required: bool = True
+    ) -> DataFrame:
+        """The table as a stream of the files that land in it; unless `required`, once it exists."""
+        reader, parquet = self.spark.readStream, self._place(name, ".parquet")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if not parquet.exists():
             if self._has_document_files(name):
-                return read_document_files(reader, (self.folder / name).path)
-            raise FileNotFoundError(parquet.path)
-        # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
-        path = parquet.path if parquet.is_folder() else f"{self.folder.path}/{{{name}.parquet}}"
+                return read_document_files(reader, self._place(name).path)
+            if required:
+                raise FileNotFoundError(parquet.path)
+        # A file stream takes a folder or a pattern, so a lone or absent file is named by a pattern.
+        folder, _, file = parquet.path.rpartition("/")
+        path = parquet.path if parquet.is_folder() else f"{folder}/{{{file}}}"
         return reader.schema(INPUT_SCHEMAS[name]).parquet(path)
 
+    def _place(self, name: str, ending: str = "") -> Location:
+        return self.folder / f"{self._stored_as.get(name, name)}{ending}"
+
     def _has_document_files(self, name: str) -> bool:
-        return name == "chain_documents" and (self.folder / name).is_folder()
+        return name == "chain_documents" and self._place(name).is_folder()
 
     @cached_property
     def quotes(self) -> DataFrame:

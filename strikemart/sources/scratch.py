@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,15 +29,14 @@ class WorkFolder(Location):
 def shared_root(spark: SparkSession) -> Location:
     """The folder that all executors can reach: `spark.checkpoint.dir`.
 
-    Only a local session may leave it unset, since there a temporary folder is shared too.
+    Only a local session may leave it unset, since there the temporary folder is shared too.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="strikemart-"))
-        root = context.getCheckpointDir()
+        root = Path(tempfile.gettempdir()).as_uri()
     return Location(spark, root)
 
 

@@ -76,6 +76,9 @@ class Table:
         return not any(self.folder.data_names())
 
     def read(self) -> DataFrame:
+        """All rows; none if the table was never created."""
+        if not self.folder.exists():
+            return no_rows(self.spark, self.spec.schema)
         return self._scan([self.folder.path])
 
     def read_days(self, days: Collection[date]) -> DataFrame:
@@ -142,6 +145,10 @@ class Table:
         days = self.days_of(scope) if self.spec.partitioning else None
         self.rewrite(days, lambda stored: replace_rows(stored, self._conform(rows), scope))
 
+    def merge(self, rows: DataFrame, merged: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Store `merged(stored, rows)` in place of the partitions in which `rows` fall."""
+        self.rewrite(self.days_of(rows), lambda stored: merged(stored, rows))
+
     def rewrite(
         self, days: Collection[date] | None, change: Callable[[DataFrame], DataFrame]
     ) -> None:

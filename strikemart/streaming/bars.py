@@ -1,5 +1,7 @@
 """Streams over landing vendor bars."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ from strikemart.streaming.base import TableStream
 _METRIC_MONTH = Partitioning("metric_date", monthly=True)
 
 FIRST_DELIVERIES = TableSpec("bars", schemas.BAR_DELIVERIES, BAR_DAY, catalog.TRADE_MONTH)
+# Enough of each ticker's last dates to find the warm-up of any bar in its last period.
+RECENT_BARS = 2 * PERIOD
+RECENT_DAYS = TableSpec("recent_days", schemas.pick(schemas.BARS, "ticker trade_date"), BAR_DAY)
 SEEN_CLOSES = TableSpec("seen_closes", schemas.OUTSIDE_METRICS, ["observation_id"], _METRIC_MONTH)
 GRADED_CLOSES = TableSpec(
     "graded_closes",
@@ -31,8 +36,7 @@ GRADED_CLOSES = TableSpec(
 
 def _merge_deliveries(bars: Table, deliveries: DataFrame) -> None:
     """The first pull of a bar wins, even if it is the last to arrive."""
-    days = bars.days_of(deliveries)
-    bars.rewrite(days, lambda stored: first_deliveries(stored.unionByName(deliveries)))
+    bars.merge(deliveries, lambda stored, new: first_deliveries(stored.unionByName(new)))
 
 
 class BarFactStream(TableStream):
@@ -50,13 +54,29 @@ class BarFactStream(TableStream):
 
         # A ticker is restated from its earliest bar in the batch, after one period of warm-up.
         starts = batch.groupBy("ticker").agg(F.min("trade_date").alias("start"))
-        history = bars.read().join(starts, "ticker")
+        history = bars.read_since(self._first_day_needed(batch, starts)).join(starts, "ticker")
         affected = F.col("trade_date") >= F.col("start")
         warm_up = top_k(history.where(~affected), ["ticker"], [F.desc("trade_date")], PERIOD, "age")
         facts = bar_facts(history.where(affected).unionByName(warm_up.drop("age")))
         with cached(facts.join(starts, "ticker").where(affected)) as restated:
             self.table(self.output).replace(restated, restated.select(*BAR_DAY))
 
+    def _first_day_needed(self, batch: DataFrame, starts: DataFrame) -> date:
+        """Only a bar that comes more than a period late makes a batch read the whole history."""
+
+        def with_batch(stored: DataFrame) -> DataFrame:
+            days = stored.unionByName(batch.select(*BAR_DAY)).distinct()
+            return top_k(days, ["ticker"], [F.desc("trade_date")], RECENT_BARS, "age")
+
+        recent = self.table(RECENT_DAYS)
+        recent.rewrite(None, with_batch)
+        warm = F.count_if(F.col("trade_date") < F.col("start")) >= PERIOD
+        tickers = recent.read().join(starts, "ticker").groupBy("ticker").agg(
+            F.min("trade_date").alias("first"), (warm | (F.count("*") < RECENT_BARS)).alias("known")
+        )
+        first, known = tickers.agg(F.min("first"), F.bool_and("known")).first()
+        return first if known else date.min
+
 
 class CloseReconciliationStream(TableStream):
     """Match vendor bars with outside closes, whichever lands first, and flag disagreements.
@@ -68,8 +88,9 @@ class CloseReconciliationStream(TableStream):
     output = GRADED_CLOSES
 
     def rows(self) -> DataFrame:
-        closes = self.landing("outside_metrics").where(F.col("metric") == CLOSE_METRIC)
-        deliveries = bar_normalize(self.landing("vendor_bars"))
+        metrics = self.landing("outside_metrics", required=False)
+        closes = metrics.where(F.col("metric") == CLOSE_METRIC)
+        deliveries = bar_normalize(self.landing("vendor_bars", required=False))
         return deliveries.unionByName(closes, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame) -> None:

@@ -39,8 +39,8 @@ class TableStream(ABC):
     def apply(self, batch: DataFrame) -> None:
         """Bring the tables up to date with one batch of `rows`."""
 
-    def landing(self, name: str) -> DataFrame:
-        return self.inputs.stream(name, self.files_per_batch)
+    def landing(self, name: str, required: bool = True) -> DataFrame:
+        return self.inputs.stream(name, self.files_per_batch, required)
 
     def table(self, spec: TableSpec) -> Table:
         return Table.open(self.spark, f"{self.target}/{self.name}", spec)

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strikemart import schemas
-from strikemart.operators.chain import daily_chain, occ_decode
+from strikemart.operators.chain import daily_chain, latest_quotes, occ_decode
 from strikemart.operators.contracts import contract_filter, gex_contribution
 from strikemart.operators.exposure import daily_totals
 from strikemart.operators.flow import ALERT_LABELS, with_flow_label
-from strikemart.operators.positions import position_lifecycle, position_values
+from strikemart.operators.merge import missing_rows
+from strikemart.operators.positions import position_lifecycle
 from strikemart.operators.trend import TREND_DAYS, with_gex_alert, with_gex_regime
 from strikemart.schemas import CONTRACT, CONTRACT_DAY, TICKER_DAY, pick
-from strikemart.sources.catalog import PULL_MONTH
+from strikemart.sources.catalog import PULL_DAY, PULL_MONTH
 from strikemart.sources.scratch import cached
 from strikemart.sources.tables import Partitioning, TableSpec
 from strikemart.streaming.base import TableStream
@@ -19,7 +20,9 @@ from strikemart.streaming.base import TableStream
 _PULL = [*CONTRACT_DAY, "pull_ts_utc"]
 _QUOTE = "pull_date ticker option_symbol pull_ts_utc open_interest underlying_close"
 
-SEEN_EXPOSURE = TableSpec("seen_quotes", pick(schemas.CHAIN, f"{_QUOTE} gamma"), _PULL, PULL_MONTH)
+LATEST_QUOTES = TableSpec(
+    "latest_quotes", pick(schemas.CHAIN, f"{_QUOTE} gamma"), CONTRACT_DAY, PULL_DAY
+)
 # Filed by expiry, a contract's history lies in one folder, and expired ones are never read.
 SEEN_FLOW = TableSpec(
     "seen_quotes",
@@ -64,13 +67,13 @@ class DailyGexStream(TableStream):
     output = DAILY_TOTALS
 
     def rows(self) -> DataFrame:
-        return self.landing("option_quotes").select(*SEEN_EXPOSURE.schema.names)
+        return self.landing("option_quotes").select(*LATEST_QUOTES.schema.names)
 
     def apply(self, batch: DataFrame) -> None:
-        seen = self.table(SEEN_EXPOSURE)
-        seen.insert_missing(batch.distinct())
+        latest = self.table(LATEST_QUOTES)
+        latest.merge(batch, lambda stored, new: latest_quotes(stored.unionByName(new)))
         with cached(batch.select(*TICKER_DAY).distinct()) as touched:
-            facts = gex_contribution(contract_filter(daily_chain(seen.read_matching(touched))))
+            facts = gex_contribution(contract_filter(occ_decode(latest.read_matching(touched))))
             self.table(DAILY_TOTALS).replace(daily_totals(facts), touched)
             self.restate(touched)
 
@@ -108,8 +111,8 @@ class MilestoneStream(DailyGexStream):
         # A corrected spot can take back a peak, so a ticker's milestones need all its daily rows.
         tickers = touched.select("ticker").distinct()
         spots = self.table(DAILY_TOTALS).read().join(tickers, "ticker", "left_semi")
-        values = position_values(spots, self.inputs.read("warrant_positions"))
-        self.table(self.output).replace(position_lifecycle(values), tickers)
+        milestones = position_lifecycle(spots, self.inputs.read("warrant_positions"))
+        self.table(self.output).replace(milestones, tickers)
 
 
 class FlowAlertStream(TableStream):
@@ -123,16 +126,18 @@ class FlowAlertStream(TableStream):
         return occ_decode(quotes).select(*SEEN_FLOW.schema.names)
 
     def apply(self, batch: DataFrame) -> None:
-        with cached(batch.distinct()) as quotes:
-            self._restate(quotes.where(F.col("expiry").isNotNull()))
-
-    def _restate(self, batch: DataFrame) -> None:
         seen = self.table(SEEN_FLOW)
-        seen.insert_missing(batch)
+        with cached(batch.where(F.col("expiry").isNotNull()).distinct()) as quotes:
+            contracts = quotes.select("expiry", *CONTRACT).distinct()
+            with cached(seen.read_matching(contracts)) as stored:
+                self._restate(quotes, stored)
+                seen.append(missing_rows(quotes, stored, _PULL))
+
+    def _restate(self, batch: DataFrame, stored: DataFrame) -> None:
         spans = batch.groupBy(*CONTRACT).agg(
             F.min("pull_date").alias("first_touched"), F.max("pull_date").alias("last_touched")
         )
-        histories = seen.read_around(batch).join(spans, CONTRACT)
+        histories = stored.unionByName(batch).join(spans, CONTRACT)
         # A quote bears on the alert of its own day, and on that of the contract's next fact.
         affected = (F.col("pull_date") >= F.col("first_touched")) & F.coalesce(
             F.col("previous_date") <= F.col("last_touched"), F.lit(True)

@@ -89,6 +89,20 @@ def _documents(rng: random.Random) -> list[dict]:
     return [*rows, document(200, on=40), {**rows[1], "doc_id": 201}]
 
 
+def _later_documents(rng: random.Random) -> list[dict]:
+    """New days, re-pulls and days long past, under ids that the first batch has used too."""
+    days = {"ABC": [*range(10), 42, 43, 60], "WXYZ": [28, 29], "NEW": [23], "NEWER": [44]}
+    rows = []
+    for ticker, offsets in days.items():
+        for on in offsets:
+            entries = [entry(name, **_numbers(rng)) for name in _chain(rng, ticker)]
+            rows.append(document(len(rows), *entries, on=on, hour=19, ticker=ticker))
+    # Deliberately broken answers, made up for the test.
+    for row in rows[1:10:3]:
+        row["payload"] += ',"timestamp":"t"'
+    return rows
+
+
 def _bars(rng: random.Random) -> list[dict]:
     rows = []
     for ticker, first in {"ABC": -110, "GOLD": -40, "É😀": 20}.items():
@@ -119,6 +133,12 @@ def _positions() -> list[dict]:
     ]
 
 
+def _later_positions() -> list[dict]:
+    """One ticker keeps its positions, one loses its last, and one gains its first."""
+    gained = position("past", ticker="É😀", warrant_expiry=EXPIRIES[1])
+    return [*(row for row in _positions() if row["ticker"] != "WXYZ"), gained]
+
+
 def _outside_metrics(rng: random.Random) -> list[dict]:
     return [
         {
@@ -166,6 +186,8 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
         "warrant_positions": _positions(),
         "outside_metrics": _outside_metrics(rng),
         "ingestion_jobs": _load_log(rng),
+        "later_chain_documents": _later_documents(rng),
+        "later_warrant_positions": _later_positions(),
         "instruments": _records(
             "ticker asset_class min_rows max_rows min_price max_price",
             ("ABC", "equity", 26, 38, 18.0, 603.0),

@@ -105,7 +105,8 @@ def write_inputs(folder: Path, **tables: list[dict]) -> str:
     for name, rows in tables.items():
         table = folder / f"{name}.parquet"
         table.mkdir(parents=True, exist_ok=True)
-        pq.write_table(_arrow(INPUT_SCHEMAS[name], rows), table / f"{uuid.uuid4().hex}.parquet")
+        schema = INPUT_SCHEMAS[name.removeprefix("later_")]
+        pq.write_table(_arrow(schema, rows), table / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 

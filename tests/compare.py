@@ -7,17 +7,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from strikemart.sources.inputs import INPUT_SCHEMAS
-
 
 def run_sql(sql: str, folder: str | Path) -> pa.Table:
     """Run a statement in DuckDB over the input tables in `folder`."""
     with duckdb.connect() as connection:
-        for name in INPUT_SCHEMAS:
-            path = Path(folder) / f"{name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 

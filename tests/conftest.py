@@ -3,8 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from strikemart.operators.skew import HOT_GROUP_SETTING
-from strikemart.session import default_setting, get_session
+from strikemart.session import get_session
 from tests import awkward_market
 from tests.builders import write_inputs
 
@@ -28,6 +27,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -40,9 +41,3 @@ def awkward_tables() -> dict[str, list[dict]]:
 def awkward(tmp_path_factory, awkward_tables) -> str:
     """A folder of small input tables that are full of odd rows."""
     return write_inputs(tmp_path_factory.mktemp("awkward"), **awkward_tables)
-
-
-@pytest.fixture
-def every_group_hot(spark):
-    with default_setting(spark, HOT_GROUP_SETTING, "1"):
-        yield

@@ -1,5 +1,6 @@
 """Every query that has a definition in plain SQL must return exactly its rows."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -24,8 +25,9 @@ CASES = [("awkward", name) for name in QUERIES] + [("sample", name) for name in
 
 
 @pytest.fixture(scope="module")
-def folders(awkward, data_root):
-    return {"awkward": awkward, "sample": str(data_root / "sf0.01")}
+def folders(awkward):
+    samples = os.environ.get("TEST_DATA_DIR")
+    return {"awkward": awkward, **({"sample": f"{samples}/sf0.01"} if samples else {})}
 
 
 @pytest.fixture(scope="module")
@@ -38,12 +40,14 @@ def results(request, spark, folders):
         return QUERIES[name](spark, folders[data]).toArrow()
 
     pool = ThreadPoolExecutor(4)
-    yield {case: pool.submit(run, *case) for case in cases}
+    yield {case: pool.submit(run, *case) for case in cases if case[0] in folders}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize(("data", "name"), CASES)
 def test_query_matches_its_definition(results, folders, data, name):
+    if data not in folders:
+        pytest.skip("TEST_DATA_DIR is not set")
     expected = run_sql(definition(name), folders[data])
     assert_same_rows(results[data, name].result(), expected)
     assert expected.num_rows or (data == "awkward" and name in ON_SAMPLE_TABLES)

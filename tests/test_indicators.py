@@ -1,11 +1,19 @@
 """Bar indicators against hand-worked values and against the literal recursion."""
 
 import random
+from collections import Counter
 
 import pytest
 
 from strikemart import schemas
-from strikemart.operators.indicators import bar_facts, bar_regime, wilder_indicators
+from strikemart.operators.indicators import (
+    RegimeSettings,
+    bar_facts,
+    bar_regime,
+    bar_regime_sweep,
+    wilder_indicators,
+)
+from strikemart.queries.common import first_bars
 from tests.builders import day, frame, tuples, values
 
 FOUR_BARS = [(11, 9, 10), (13, 11, 12), (12, 8, 9), (14, 10, 13)]
@@ -26,7 +34,8 @@ def test_true_range_and_its_warm_up(spark):
 
 
 def test_regime_starts_after_the_warm_up(spark):
-    regime = bar_regime(bar_facts(bars_of(spark, ABC=FOUR_BARS), period=3), period=3)
+    facts = bar_facts(bars_of(spark, ABC=FOUR_BARS), period=3)
+    regime = bar_regime(facts, settings=RegimeSettings(adx_period=3))
     assert tuples(regime, "adx14 atr_percentile_60d regime", by="trade_date") == [
         (0, 0, "LOW_VOL_RANGE"),
         (50, 100, "STRONG_TREND"),
@@ -37,7 +46,7 @@ def test_only_the_whole_history_rank_is_restated_by_later_bars(spark):
     facts = bar_facts(bars_of(spark, ABC=[*FOUR_BARS, (40, 10, 20)]), period=3)
 
     def ranks(lookback):
-        return values(bar_regime(facts, lookback, period=3), "atr_percentile_60d", by="trade_date")
+        return values(bar_regime(facts, lookback), "atr_percentile_60d", by="trade_date")
 
     assert ranks(None) == [0, 50, 100]
     assert ranks(60) == [0, 100, 100]
@@ -87,3 +96,25 @@ def test_wilder_smoothing_equals_the_recursion_over_decades(spark, period):
     expected = [row for prices in series.values() for row in wilder_by_recursion(prices, period)]
     for actual, wanted in zip(rows, expected, strict=True):
         assert actual == pytest.approx(wanted, abs=1e-8)
+
+
+def test_the_sweep_equals_one_labelling_per_setting(spark, awkward):
+    bars = spark.createDataFrame(first_bars(spark, awkward).toArrow())
+    others = [(7, 28, 20, 10, 90), (7, 7, 30, 25, 75), (7, 7, 20, 25, 75), (28, 14, 25, 10, 90)]
+    grid = [RegimeSettings(), *(RegimeSettings(*values) for values in others)]
+
+    def labels(setting):
+        regimes = bar_regime(bar_facts(bars, setting.atr_period), settings=setting)
+        return {(t, on): label for t, on, label in tuples(regimes, "ticker trade_date regime")}
+
+    usual, counts, spells, changed = labels(grid[0]), Counter(), Counter(), Counter()
+    for setting in grid:
+        previous = None
+        for (ticker, on), label in labels(setting).items():
+            key = (*setting, ticker, label)
+            counts[key] += 1
+            spells[key] += key != previous
+            changed[key] += label != usual.get((ticker, on))
+            previous = key
+    expected = sorted((*key, n, spells[key], changed[key]) for key, n in counts.items())
+    assert sorted(map(tuple, bar_regime_sweep(bars, grid).collect())) == expected

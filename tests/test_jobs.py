@@ -1,23 +1,29 @@
 """What the batch jobs leave behind: after one run, after a second, and after a stop."""
 
 import json
+import re
+import shutil
 from datetime import date
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from strikemart.cli import main
 from strikemart.plans.bar_load import load_bars
 from strikemart.plans.briefing import read_briefing
 from strikemart.plans.calendar_load import load_calendar
 from strikemart.plans.chain_load import audit_documents, backfill_chain, load_chain
-from strikemart.plans.layers import DAY_BY_DAY
 from strikemart.plans.marts import build_bar_mart, build_options_mart
+from strikemart.plans.recovery import recover_loads
 from strikemart.plans.refresh import refresh_snapshot
+from strikemart.plans.run import Run
+from strikemart.queries import reports
 from strikemart.queries.definitions import definition
 from strikemart.sources import catalog
-from strikemart.sources.inputs import INPUT_SCHEMAS
+from strikemart.sources.inputs import INPUT_SCHEMAS, Inputs
 from strikemart.sources.tables import Table
+from strikemart.streaming.documents import ChainStream
 from tests.builders import (
     data_files,
     day,
@@ -33,6 +39,22 @@ from tests.builders import (
 )
 from tests.compare import assert_same_rows, run_sql
 
+OPTION_LAYERS = [
+    catalog.CONTRACT_FACTS,
+    catalog.STRIKE_GEX,
+    catalog.DAILY_SNAPSHOT,
+    catalog.GEX_TREND,
+    catalog.GEX_FLIP_ALERT,
+    catalog.ATM_IV,
+    catalog.IV_PERCENTILE,
+    catalog.FLOW_PRESSURE,
+    catalog.FLOW_SUMMARY,
+    catalog.POSITION_MONITOR,
+    catalog.POSITION_MTM,
+    catalog.POSITION_LIFECYCLE,
+    catalog.DASHBOARD,
+]
+
 
 def stored(spark, target, spec):
     return Table(spark, target, spec).read()
@@ -74,7 +96,7 @@ def test_the_daily_load_touches_only_its_days_and_can_be_repeated(spark, landing
     assert values(stored(spark, target, catalog.REJECTED_DOCUMENTS), "doc_id") == [4]
     loads = stored(spark, target, catalog.LOAD_LOG).where("target_table = 'chain'")
     records = tuples(loads, "run_status rows_ingested", by="started_at")
-    assert records == [("SUCCESS", 2), ("SUCCESS", 1)]
+    assert records == [("SUCCESS", 2), ("SUCCESS", 0)]
 
 
 def test_a_chain_can_start_without_history(spark, tmp_path):
@@ -84,7 +106,9 @@ def test_a_chain_can_start_without_history(spark, tmp_path):
 
 def test_backfill_changes_only_the_late_rows(spark, landing, tmp_path):
     for _ in range(2):
-        assert values(backfill_chain(spark, landing, tmp_path), "outcome") == ["replaced"]
+        report = backfill_chain(spark, landing, tmp_path)
+        assert tuples(report, "outcome old_open_interest open_interest") == [("replaced", 100, 1)]
+        assert_same_rows(stored(spark, tmp_path, catalog.BACKFILL_OUTCOMES), report)
         chain = stored(spark, tmp_path, catalog.CHAIN)
         assert values(chain, "open_interest", by="pull_date ticker") == [1, 100, 100, 100]
 
@@ -98,7 +122,8 @@ def test_every_audit_record_has_its_own_id_and_parameters(spark, landing, tmp_pa
     assert {json.loads(record.config_json)["ticker"] for record in log} == {"ABC"}
 
 
-def test_refresh_removes_facts_and_recovers_from_a_stop(spark, tmp_path):
+@pytest.mark.parametrize("failing", [catalog.CONTRACT_FACTS, catalog.DAILY_SNAPSHOT])
+def test_refresh_removes_facts_and_recovers_from_a_stop(spark, tmp_path, failing):
     history = [quote(on=0), quote(on=1), quote(on=2), quote(on=2, ticker="XYZ")]
     closed = [document(n, entry(open_interest=0), on=n, hour=22) for n in (1, 2)]
     source = write_inputs(
@@ -109,17 +134,75 @@ def test_refresh_removes_facts_and_recovers_from_a_stop(spark, tmp_path):
     untouched = {file for file in data_files(target) if file.parent.name.endswith(str(day(0)))}
 
     write_inputs(tmp_path / "in", chain_documents=closed)
-    with failing_writes_to(catalog.CONTRACT_FACTS), pytest.raises(OSError):
+    with failing_writes_to(failing), pytest.raises(OSError):
         refresh_snapshot(spark, source, target)
     report = refresh_snapshot(spark, source, target)
 
-    assert tuples(report, "pull_date new_facts new_spot") == [(day(1), 0, None), (day(2), 0, None)]
+    figures = tuples(report, "pull_date old_facts old_spot new_facts new_spot")
+    assert figures == [(day(1), 1, 20, 0, None), (day(2), 1, 20, 0, None)]
+    assert_same_rows(stored(spark, target, catalog.RESTATED_DAYS).drop("refresh_id"), report)
     for spec in (catalog.CONTRACT_FACTS, catalog.DAILY_SNAPSHOT):
         days = tuples(stored(spark, target, spec), "pull_date ticker")
         assert days == [(day(0), "ABC"), (day(2), "XYZ")]
     assert len(untouched) == 3 and untouched <= data_files(target)
 
 
+def test_refresh_catches_up_with_every_other_writer_of_the_chain(spark, tmp_path):
+    def source(on):
+        landed = {"chain_documents": [document(on, entry(), on=on)], "warrant_positions": []}
+        return write_inputs(tmp_path / f"day{on}", **landed)
+
+    target = tmp_path / "mart"
+    refresh_snapshot(spark, source(1), target)
+    load_chain(spark, source(3), target)
+    backfill_chain(spark, source(0), target)
+    ChainStream(spark, source(2), target).catch_up()
+    report = refresh_snapshot(spark, source(4), target)
+
+    assert values(report, "pull_date") == [day(n) for n in (0, 2, 3, 4)]
+    for spec in (catalog.CONTRACT_FACTS, catalog.DAILY_SNAPSHOT):
+        assert values(stored(spark, target, spec), "pull_date") == [day(n) for n in range(5)]
+
+
+def test_a_killed_run_shows_in_the_marts_own_log_until_it_is_repeated(spark, landing, tmp_path):
+    with mock.patch.object(Run, "complete_records"), failing_writes_to(catalog.CHAIN):
+        with pytest.raises(OSError):
+            load_chain(spark, landing, tmp_path)
+    unfinished = reports.load_retry_plan(spark, tmp_path)
+    assert tuples(unfinished, "target_table last_status") == [("load_chain", "RUNNING")]
+
+    load_chain(spark, landing, tmp_path)
+    health = reports.load_health(spark, tmp_path).where("target_table = 'load_chain'")
+    assert tuple(health.groupBy().sum("running", "succeeded").first()) == (1, 1)
+
+
+def test_recovery_retries_what_failed_and_what_a_stopped_recovery_left(spark, tmp_path):
+    def failed(on, status="FAILED"):
+        load = {"source_name": "feed", "target_table": "chain", "config_json": '{"ticker":"ABC"}'}
+        return {**load, "job_id": f"{status}-{on}", "run_date": day(on), "run_status": status}
+
+    resent = [document(1, entry(), entry(), entry(symbol(30))), document(2, on=1)]
+    resent += [document(3, on=2, payload="made up for the test"), document(4, entry(), on=4)]
+    source = write_inputs(
+        tmp_path / "in",
+        ingestion_jobs=[*map(failed, range(5)), failed(4, "SUCCESS")],
+        option_quotes=[quote(), quote(symbol(40)), quote(on=9)],
+        chain_documents=[*resent, document(5, entry(), on=3, provider="other")],
+    )
+    with failing_writes_to(catalog.CHAIN), pytest.raises(OSError):
+        recover_loads(spark, source, tmp_path)
+    assert stored(spark, tmp_path, catalog.LOAD_LOG).where("run_status = 'RUNNING'").count() == 4
+
+    report = recover_loads(spark, source, tmp_path)
+    assert tuples(report, "run_date run_status rows_ingested attempts still_open chain_rows") == [
+        (day(0), "SUCCESS", 2, 3, False, 3),
+        (day(1), "SUCCESS", 0, 3, False, 0),
+        (day(2), "FAILED", 0, 3, True, 0),
+        (day(3), "FAILED", 0, 3, True, 0),
+    ]
+    assert values(stored(spark, tmp_path, catalog.REJECTED_DOCUMENTS), "doc_id") == [3]
+
+
 def test_bars_are_inserted_once_and_never_revised(spark, tmp_path):
     target = tmp_path / "mart"
 
@@ -171,24 +254,7 @@ def test_a_run_stops_at_its_first_error_and_records_it(spark, marts):
 
 
 @pytest.mark.parametrize(
-    "spec",
-    [
-        catalog.CONTRACT_FACTS,
-        catalog.STRIKE_GEX,
-        catalog.DAILY_SNAPSHOT,
-        catalog.GEX_TREND,
-        catalog.GEX_FLIP_ALERT,
-        catalog.IV_PERCENTILE,
-        catalog.FLOW_PRESSURE,
-        catalog.FLOW_SUMMARY,
-        catalog.POSITION_MONITOR,
-        catalog.POSITION_MTM,
-        catalog.POSITION_LIFECYCLE,
-        catalog.DASHBOARD,
-        catalog.BAR_FACTS,
-        catalog.BAR_REGIME,
-    ],
-    ids=lambda spec: spec.name,
+    "spec", [*OPTION_LAYERS, catalog.BAR_FACTS, catalog.BAR_REGIME], ids=lambda spec: spec.name
 )
 def test_a_restart_leaves_every_layer_right(spark, awkward, marts, spec):
     expected = run_sql(definition(spec.name, chain="chain_load"), awkward)
@@ -225,29 +291,94 @@ def test_a_stored_model_scores_as_it_did_when_trained(spark, marts, tmp_path, na
     assert_same_rows(later, first.select(later.columns))
 
 
+def assert_equals_full_build(spark, target, source, *variant):
+    for spec in OPTION_LAYERS:
+        expected = run_sql(definition(spec.name, *variant), source)
+        assert_same_rows(stored(spark, target, spec), expected)
+    expected = run_sql(definition("options_mart_tests", *variant), source)
+    assert_same_rows(stored(spark, target, catalog.OPTIONS_TESTS), expected)
+
+
+def test_a_second_run_that_stopped_is_finished_by_the_next(spark, awkward, marts, tmp_path):
+    target = shutil.copytree(marts, tmp_path / "mart")
+    names = {name: f"later_{name}" for name in ("chain_documents", "warrant_positions")}
+    with failing_writes_to(catalog.FLOW_SUMMARY), pytest.raises(OSError):
+        build_options_mart(spark, Inputs(spark, awkward, **names), target)
+    build_options_mart(spark, Inputs(spark, awkward, **names), target)
+    assert_equals_full_build(spark, target, awkward, "twice_loaded_chain", True)
+
+
+def test_the_test_command_finds_damage_in_the_stored_tables(spark, awkward, marts, tmp_path):
+    target = shutil.copytree(marts, tmp_path / "mart")
+    spot = F.when(F.col("ticker") != "ONE", F.col("spot"))
+    for spec in (catalog.DASHBOARD, catalog.CONTRACT_FACTS):
+        table = Table.open(spark, target, spec)
+        table.rewrite([day(10), day(13)], lambda rows: rows.withColumn("spot", spot))
+    lost = stored(spark, target, catalog.CONTRACT_FACTS).where("ticker = 'ONE'").count()
+    unheld = stored(spark, target, catalog.DASHBOARD).where("position_id IS NULL").count()
+
+    assert main(["test", "--target", str(target), "--source", awkward, "--as-of", str(day(9))]) == 0
+    failed = stored(spark, target, catalog.AUDIT_RESULTS).where("status = 'fail'")
+    assert tuples(failed, "table_name test_name failures") == [
+        ("contract_facts", "not_null", lost),
+        ("dashboard", "not_null", 2),
+        ("position_monitor", "complete", unheld),
+    ]
+    repeated = dict(tuples(stored(spark, target, catalog.OPTIONS_TESTS), "test_name failures"))
+    assert repeated["keys_not_null"] == lost
+
+
 def test_a_daily_run_restates_only_what_changed_and_equals_a_full_build(spark, tmp_path):
     near, far = symbol(expiry=day(110)), symbol(30, expiry=day(200))
     history = [quote(near, on=n, open_interest=100 + n, iv=0.3) for n in (0, 1, 30, 60, 88)]
-    history += [quote(far, on=n, iv=0.4) for n in (30, 31)]
+    history += [quote(far, on=n, iv=0.4, theo=n) for n in (30, 31)]
+    history += [quote(near, on=n, ticker="XYZ", iv=0.3) for n in (60, 88)]
     source, target = tmp_path / "in", tmp_path / "mart"
-    write_inputs(source, **{**dict.fromkeys(INPUT_SCHEMAS, []), "option_quotes": history})
+    held = [position(warrant_strike=30.0, warrant_expiry=day(200))]
+    write_inputs(source, **dict.fromkeys(INPUT_SCHEMAS, []))
+    write_inputs(source, option_quotes=history, warrant_positions=held)
     build_options_mart(spark, source, target)
 
     def restated_months(**landed):
         before = data_files(target)
         build_options_mart(spark, write_inputs(source, **landed), target)
-        for spec in (*DAY_BY_DAY, catalog.DASHBOARD):
-            expected = run_sql(definition(spec.name, chain="chain_stream_ingest"), source)
-            assert_same_rows(stored(spark, target, spec), expected)
-        written = {file for spec in DAY_BY_DAY for file in data_files(target / spec.name) - before}
-        return {date.fromisoformat(file.parent.name[-10:]).month for file in written}
+        assert_equals_full_build(spark, target, source, "chain_stream_ingest")
+        written = " ".join(map(str, data_files(target) ^ before))
+        return set(map(int, re.findall(r"pull_date\w*=2025-(\d+)", written)))
 
-    new_day = document(1, entry(near, 900), entry(far, 700), on=91)
+    new_day = document(1, entry(near, 900), entry(far, 700, theo=35), on=91)
     assert restated_months(chain_documents=[new_day]) == {4}
-    assert restated_months(warrant_positions=[position(warrant_expiry=day(200))]) == {2, 3, 4}
-    late_day = document(2, entry(near, 5), on=60, hour=22)
+    assert restated_months() == set()
+    gained = position("p2", ticker="XYZ", warrant_expiry=day(110))
+    assert restated_months(warrant_positions=[gained]) == {3, 4}
+    late_day = document(2, entry(far, 0), on=31, hour=22)
     backfill_chain(spark, write_inputs(source, chain_documents=[late_day]), target)
-    assert restated_months() == {3, 4}
+    assert restated_months() == {2, 3, 4}
+
+
+def test_the_bar_mart_takes_its_five_settings(spark, tmp_path):
+    rising = [vendor_bar(n, n + 1, bar_high=110.0 + n) for n in range(6)]
+    source = write_inputs(tmp_path / "in", **dict.fromkeys(INPUT_SCHEMAS, []))
+    write_inputs(tmp_path / "in", vendor_bars=rising)
+    settings = "--atr-period 2 --adx-period 3 --adx-threshold 90 --range-low 30 --range-high 80"
+    assert main(["bar-mart", "--source", source, "--target", str(tmp_path), *settings.split()]) == 0
+    assert tuples(stored(spark, tmp_path, catalog.BAR_REGIME), "atr14 adx14 regime") == [
+        (20.5, 0, "LOW_VOL_RANGE"),
+        (21.5, 50, "LOW_VOL_RANGE"),
+        (22.5, 66.67, "RANGING"),
+        (23.5, 100, "TRENDING"),
+        (24.5, 100, "STRONG_TREND"),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("name", "column", "expected"),
+    [("upcoming_events", "event_no", [1, 2, 3]), ("check_freshness", "status", ["pass"] * 7)],
+)
+def test_a_query_answers_for_the_time_given(spark, awkward, tmp_path, name, column, expected):
+    options = ["--source", awkward, "--as-of", str(day(-10)), "--output", f"{tmp_path}/out"]
+    assert main(["query", name, *options]) == 0
+    assert values(spark.read.parquet(f"{tmp_path}/out"), column) == expected
 
 
 def test_empty_inputs_build_empty_marts_that_pass_but_give_no_briefing(spark, tmp_path, capsys):

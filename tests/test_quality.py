@@ -36,6 +36,12 @@ def test_exactly_three_deviations_and_a_flat_baseline_pass(spark):
     assert values(quality.check_zscore(daily, latest_only=False), "ticker") == ["OVER", "PAST"]
 
 
+def test_the_least_deviation_in_a_baseline_counts(spark):
+    exposures = [1e9, 1e9 + 1e-4, 1e9 - 1e-4, 5e9]
+    rows = [{"ticker": "A", "pull_date": day(n), "net_gex": gex} for n, gex in enumerate(exposures)]
+    assert quality.check_zscore(frame(spark, schemas.DAILY_SNAPSHOT, rows)).count() == 1
+
+
 def test_freshness_limits_themselves_are_not_exceeded(spark):
     ages = [-1, 26, 26.001, 48, 48.001]
     pulls = frame(spark, schemas.QUOTES, [quote(hour=-age, ticker=str(age)) for age in ages])

@@ -3,21 +3,19 @@
 import random
 import re
 import statistics
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from strikemart.operators.skew import (
-    aggregate_with_medians,
-    fan_out,
-    has_hot_group,
-    join_lookup,
-    with_rank,
-)
+from strikemart.functions.symbols import strike_band
+from strikemart.operators.chain import daily_chain, strike_bands
+from strikemart.operators.skew import BAND, aggregate_with_medians, fan_out, join_lookup, with_rank
 from strikemart.queries.definitions import definition
 from strikemart.queries.index import all_queries
 from strikemart.session import default_setting
-from tests.builders import MONDAY, frame, tuples
+from strikemart.sources.inputs import Inputs
+from tests.builders import MONDAY, day, frame, quote, symbol, tuples, write_inputs
 from tests.compare import assert_same_rows, run_sql
 
 QUERIES = all_queries()
@@ -29,9 +27,29 @@ def fixed_tasks(spark):
         yield
 
 
+@pytest.fixture(scope="module")
+def hot_day(tmp_path_factory):
+    """One ticker-day with 2,400 contracts, among days with 8."""
+    rng = random.Random(2)
+    strikes = {0: [10 + n / 30 for n in range(600)], 1: [20, 25], 2: [20, 25]}
+    quotes = [
+        quote(
+            symbol(strike, side, day(expiry)),
+            on,
+            open_interest=rng.randrange(4),
+            gamma=rng.choice([None, 2.0 ** -rng.randrange(20)]),
+        )
+        for on, listed in strikes.items()
+        for strike in listed
+        for side in "CP"
+        for expiry in (30, 60)
+    ]
+    return write_inputs(tmp_path_factory.mktemp("hot"), option_quotes=quotes, warrant_positions=[])
+
+
 def largest_task_share(rows):
-    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
+    tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist()
+    return max(Counter(tasks).values()) / len(tasks)
 
 
 def plan_of(rows, capsys):
@@ -39,42 +57,72 @@ def plan_of(rows, capsys):
     return capsys.readouterr().out
 
 
-@pytest.mark.parametrize("name", ["strike_gex", "max_pain_by_expiry", "dashboard"])
-def test_split_groups_give_the_same_rows(spark, awkward, every_group_hot, name):
-    assert_same_rows(QUERIES[name](spark, awkward), run_sql(definition(name), awkward))
+def final_plan(rows, capsys):
+    """The plan as it ran, in which a shuffle that is read twice appears once."""
+    rows.collect()
+    return plan_of(rows, capsys).partition("== Initial Plan ==")[0]
 
 
-def test_a_group_is_hot_only_above_the_limit(spark, every_group_hot):
-    rows = spark.range(2).withColumn("same", F.lit(0))
-    assert has_hot_group(rows, ["same"])
-    assert not has_hot_group(rows, ["id"])
-    assert not has_hot_group(rows.limit(0), ["same"])
+def quote_scans(plan):
+    return len(re.findall(r"FileScan parquet \[[^]]*option_symbol", plan))
 
 
-def test_one_group_full_of_ties_is_ranked_in_several_tasks(spark, fixed_tasks):
-    rows = spark.range(20_000).withColumns({"key": F.lit("hot"), "size": F.lit(0)})
-    ranked = with_rank(rows, ["key"], ["size", F.desc("id")], "place", split=True)
-    assert ranked.where("place + id = 20000").count() == 20_000
-    assert largest_task_share(ranked.where("place > 0")) < 0.6
+@pytest.mark.parametrize("name", ["strike_gex", "max_pain_by_expiry", "daily_snapshot"])
+def test_a_hot_day_among_cold_ones_gives_the_same_rows(spark, hot_day, fixed_tasks, name):
+    with default_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert_same_rows(QUERIES[name](spark, hot_day), run_sql(definition(name), hot_day))
 
 
-def test_one_ticker_fans_out_over_several_tasks(spark, fixed_tasks):
-    hot = F.lit("HOT").alias("ticker")
-    day = F.date_add(F.lit(MONDAY), F.col("id").cast("int")).alias("pull_date")
-    days, holders = spark.range(300).select(hot, day), spark.range(50).select(hot, "id")
-    pairs = fan_out(days, holders, ["ticker"])
-    assert pairs.count() == pairs.distinct().count() == 300 * 50
-    assert largest_task_share(pairs) < 0.35
+def test_a_hot_day_is_cleaned_and_ranked_in_several_tasks(spark, hot_day, fixed_tasks):
+    assert largest_task_share(daily_chain(Inputs(spark, hot_day).quotes, strike_bands())) < 0.35
+    assert largest_task_share(QUERIES["strike_gex"](spark, hot_day)) < 0.35
 
 
-@pytest.mark.parametrize("threshold", ["1MB", "1b"])
-def test_a_lookup_is_broadcast_only_if_small_and_else_salted(spark, fixed_tasks, capsys, threshold):
-    rows = spark.range(9000).withColumn("key", F.when(F.col("id") > 0, F.col("id") % 3000 > 0))
-    lookup = rows.where("key").groupBy("key").count()
+@pytest.mark.parametrize(
+    "name", ["strike_gex", "max_pain_by_expiry", "daily_snapshot", "iv_smile_fit"]
+)
+def test_planning_starts_no_job(spark, hot_day, name):
+    tracker = spark.sparkContext.statusTracker()
+    before = set(tracker.getJobIdsForGroup())
+    QUERIES[name](spark, hot_day).explain()
+    assert set(tracker.getJobIdsForGroup()) <= before
+
+
+def test_one_group_full_of_ties_is_ranked_in_several_tasks(spark, fixed_tasks):
+    rows = spark.range(20_000).toDF("strike").withColumns({"key": F.lit("hot"), "size": F.lit(0)})
+    banded = rows.withColumn(BAND, -strike_band())
+    ranked = with_rank(banded, ["key"], ["size", F.desc("strike")], "place")
+    assert ranked.where("place + strike = 20000").count() == 20_000
+    assert largest_task_share(ranked) < 0.35
+
+
+@pytest.mark.parametrize("threshold", ["1MB", "-1"])
+def test_one_ticker_fans_out_over_several_tasks(spark, fixed_tasks, threshold):
+    ticker = F.when(F.col("id") == 0, "COLD").otherwise("HOT").alias("ticker")
+    on = F.date_add(F.lit(MONDAY), F.col("id").cast("int")).alias("pull_date")
+    days, holders = spark.range(21).select(ticker, on), spark.range(20_001).select(ticker, "id")
     with default_setting(spark, "spark.sql.autoBroadcastJoinThreshold", threshold):
-        joined = join_lookup(rows, lookup, ["key"], ["id"])
-        assert ("Broadcast" in plan_of(joined, capsys)) == (threshold == "1MB")
-        assert largest_task_share(joined.where("coalesce(count, 1) > 0").drop("count")) < 0.35
+        pairs = fan_out(days, holders, ["ticker"])
+        assert pairs.count() == pairs.distinct().count() == 20 * 20_000 + 1
+        assert largest_task_share(pairs) < 0.35
+
+
+@pytest.mark.parametrize("threshold", ["1MB", "-1"])
+def test_a_lookup_is_broadcast_only_if_small_and_else_its_hot_keys_are_split(
+    spark, fixed_tasks, capsys, threshold
+):
+    rows = spark.range(9000, numPartitions=8)
+    rows = rows.withColumn("key", F.when(F.col("id") > 0, F.col("id") % 3000 > 0))
+    lookup = rows.where("key").groupBy("key").count()
+    with (
+        default_setting(spark, "spark.sql.autoBroadcastJoinThreshold", threshold),
+        default_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k"),
+        default_setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k"),
+    ):
+        joined = join_lookup(rows, lookup, ["key"])
+        plan = final_plan(joined.groupBy("key", "id").agg(F.max("count")), capsys)
+        assert ("Broadcast" in plan, "skew=true" in plan) == (threshold == "1MB", threshold == "-1")
+        assert largest_task_share(joined) < 0.35
         assert (joined.count(), joined.where("count = 8997").count()) == (9000, 8997)
 
 
@@ -98,15 +146,35 @@ def test_medians_are_exact_for_groups_of_any_size(spark):
     ("name", "shuffles"),
     [
         ("occ_decode", 1),
-        ("daily_snapshot", 1),
-        ("max_pain_by_expiry", 1),
-        ("gex_flip_alert", 2),
+        ("flow_pressure", 2),
+        ("top_flow_alerts", 2),
+        ("contract_lifecycle", 1),
+        ("daily_snapshot", 4),
+        ("max_pain_by_expiry", 4),
+        ("gex_flip_alert", 5),
         ("bar_regime", 2),
         ("wilder_indicators", 2),
     ],
 )
 def test_layers_share_their_shuffles(spark, awkward, capsys, name, shuffles):
-    assert plan_of(QUERIES[name](spark, awkward), capsys).count("Exchange") == shuffles
+    """Only one shuffle moves quotes. Any others move a few rows per band, expiry or day."""
+    rows = QUERIES[name](spark, awkward)
+    with default_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert final_plan(rows, capsys).count("- Exchange hashpartitioning") == shuffles
+
+
+@pytest.mark.parametrize(
+    "name",
+    """strike_gex max_pain_by_expiry daily_snapshot iv_smile_fit position_monitor check_not_null
+    check_relationship book_exposure max_pain_at_expiry""".split(),
+)
+def test_the_quotes_are_scanned_once(spark, awkward, capsys, name):
+    assert quote_scans(final_plan(QUERIES[name](spark, awkward), capsys)) == 1
+
+
+def test_the_dashboard_fans_positions_out_once(spark, awkward, capsys):
+    plan = plan_of(QUERIES["dashboard"](spark, awkward), capsys)
+    assert plan.count("FileScan parquet [position_id") == 1
 
 
 @pytest.mark.parametrize("name", ["position_monitor", "reconcile", "implied_vs_realized"])

@@ -186,7 +186,7 @@ def test_documents_read_the_same_from_a_folder_of_json_files(spark, tmp_path, ti
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
     (file,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
-    assert shared_root(spark).path.removeprefix("file:") in file
+    assert shared_root(spark).path.removeprefix("file:").lstrip("/") in file
 
 
 def test_a_cluster_never_falls_back_on_a_local_folder():

@@ -1,13 +1,24 @@
 """Streams end at the batch result, whatever the arrival order, replays and restarts."""
 
 import random
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from strikemart.queries.definitions import definition
 from strikemart.streaming import bars, documents, quotes
-from tests.builders import data_files, day, document, entry, quote, tuples, values, write_inputs
+from tests.builders import (
+    data_files,
+    day,
+    document,
+    entry,
+    quote,
+    tuples,
+    values,
+    vendor_bar,
+    write_inputs,
+)
 from tests.compare import assert_same_rows, run_sql
 
 STREAMS = {
@@ -94,6 +105,50 @@ def test_a_late_day_can_change_the_alert_ten_days_on(spark, tmp_path):
     assert tuples(alerts, "pull_date alert_type") == [(day(5), "REGIME_CHANGE")]
 
 
+def spoil(files):
+    """Make files unreadable, so that a batch fails if it so much as opens one."""
+    assert files
+    for file in files:
+        file.write_text("spoilt for the test")
+
+
+def test_a_batch_of_one_day_keeps_only_winning_quotes_and_opens_no_other_day(spark, tmp_path):
+    land(spark, tmp_path, quotes.DailyGexStream, *[quote(on=n) for n in (0, 39, 40)])
+    state = tmp_path / "out/daily_gex"
+    own = {state / f"latest_quotes/pull_date={day(40)}"}
+    own.add(state / "daily_totals/pull_date_month=2025-02-01")
+    before = data_files(state)
+    spoil([file for file in before if file.parent not in own])
+
+    land(spark, tmp_path, quotes.DailyGexStream, quote(on=40, hour=22, open_interest=7))
+    assert {file.parent for file in before ^ data_files(state)} == own
+    assert [spark.read.parquet(str(folder)).count() for folder in sorted(own)] == [2, 1]
+    assert values(spark.read.parquet(str(min(own))), "call_oi") == [7, 100]
+
+
+def test_a_new_bar_is_averaged_without_opening_old_months(spark, tmp_path):
+    def catch_up(*days):
+        landed = [vendor_bar(n, n + 1, bar_high=110.0 + 14 * (n == 90)) for n in days]
+        source = write_inputs(tmp_path / "in", vendor_bars=landed)
+        bars.BarFactStream(spark, source, tmp_path / "out").catch_up()
+
+    catch_up(*range(90))
+    spoil([file for file in data_files(tmp_path / "out") if re.search("=2025-0[12]", str(file))])
+    catch_up(90)
+    april = spark.read.parquet(f"{tmp_path}/out/bar_indicators/bar_facts/*=2025-04-01")
+    assert values(april, "atr14", by="trade_date") == [20] * 5 + [21]
+
+
+def test_closes_are_reconciled_when_the_other_side_lands_later(spark, tmp_path):
+    def catch_up(**landed):
+        source = write_inputs(tmp_path / "in", **landed)
+        return bars.CloseReconciliationStream(spark, source, tmp_path / "out").catch_up()
+
+    assert catch_up(vendor_bars=[vendor_bar(0, 1)]).isEmpty()
+    close = {"ticker": "ABC", "metric_date": day(0), "metric": "daily_close", "outside_value": 100}
+    assert values(catch_up(outside_metrics=[{"observation_id": 1, **close}]), "status") == ["pass"]
+
+
 def test_json_files_stream_in_and_a_restart_takes_only_new_ones(spark, tmp_path):
     folder = tmp_path / f"in/chain_documents/provider=feed/pull_date={day(0)}/ticker=ABC"
     folder.mkdir(parents=True)

@@ -5,10 +5,15 @@ from itertools import permutations
 import pytest
 
 from strikemart import schemas
-from strikemart.operators.exposure import put_call_ratio, strike_gex
+from strikemart.operators.exposure import daily_totals, put_call_ratio, strike_gex
 from strikemart.operators.flow import flow_pressure, flow_summary
 from strikemart.operators.max_pain import max_pain_by_expiry
-from strikemart.operators.positions import position_lifecycle, position_mtm, position_values
+from strikemart.operators.positions import (
+    contract_marks,
+    position_lifecycle,
+    position_mtm,
+    position_values,
+)
 from strikemart.operators.reports import top_flow_alerts
 from strikemart.operators.snapshot import daily_snapshot
 from strikemart.operators.trend import gex_flip_alert, gex_trend
@@ -50,6 +55,13 @@ def test_equal_exposures_tie_in_whatever_order_their_facts_come(spark):
     assert values(ranked, "strike", by="gex_rank") == list(range(6))
 
 
+def test_a_days_exposure_has_the_same_last_bit_in_any_order(spark):
+    orders = permutations([0.1, 0.2, -1e9, 1e9 + 0.3])
+    rows = [fact(on=n, gex_contribution=gex) for n, order in enumerate(orders) for gex in order]
+    (total,) = set(values(daily_totals(facts_of(spark, *rows).coalesce(1)), "net_gex"))
+    assert total == pytest.approx(0.6)
+
+
 def test_top_exposure_is_one_row_but_top_interest_is_summed_over_expiries(spark):
     facts = facts_of(
         spark,
@@ -139,14 +151,15 @@ def test_moneyness_and_time_decay_at_their_thresholds(spark):
 def test_profit_is_the_whole_value_without_a_prior_mark(spark):
     marks = [2.0, 2.5, None, 3.0]
     facts = facts_of(spark, *[fact(on=n, mid_price=mark) for n, mark in enumerate(marks)])
-    mtm = position_mtm(facts, frame(spark, schemas.POSITIONS, [position()]))
+    held = frame(spark, schemas.POSITIONS, [position()])
+    mtm = position_mtm(contract_marks(facts, held), held)
     assert values(mtm, "daily_unrealized_pnl", by="pull_date") == [20, 5, None, 30]
 
 
 def test_lifecycle_milestones(spark):
     held = frame(spark, schemas.POSITIONS, [position(warrant_expiry=day(10))])
     spots = snapshots(spark, "spot", {0: 18, 1: 20, 2: 22, 3: 19})
-    row = position_lifecycle(position_values(spots, held)).first()
+    row = position_lifecycle(spots, held).first()
     assert (row.first_atm_date, row.first_itm_date, row.pull_date) == (day(1), day(2), day(3))
     assert (row.recovery_from_trough, row.drawdown_from_peak) == (1, 3)
     assert (row.range_position_pct, row.time_remaining_pct) == pytest.approx((25, 70))
