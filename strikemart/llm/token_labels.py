@@ -22,7 +22,7 @@ PASSAGE_TOKENS = 16
 MIN_LIFT = 8.0
 MAX_CANDIDATES = 2000
 # What a cue must add to the account of the toxic documents: a fixed part, and a share of them.
-MIN_GAIN, MIN_GAIN_SHARE = 1.2, 0.002
+MIN_GAIN, MIN_GAIN_SHARE = 1.0, 0.002
 
 
 def labelled_passages(sample: DataFrame, max_passages: int) -> DataFrame:
@@ -42,13 +42,16 @@ def labelled_passages(sample: DataFrame, max_passages: int) -> DataFrame:
     return cued.union(plain).drop("cued")
 
 
-def _candidate_cues(sample: DataFrame) -> np.ndarray:
+def _candidate_cues(sample: DataFrame) -> pa.Table:
+    """A word counts once in a document, or one text that repeats it could make it a cue."""
+
     def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_pieces(batches):
             tokens = Tokens(batch["text"])
             is_toxic = np.asarray(batch["toxic"])[tokens.row]
             numbers, features = pd.factorize(tokens.features.ravel())
-            by_word = (np.bincount(tokens.word, side) for side in (is_toxic, ~is_toxic))
+            first = ~pd.Index(tokens.row << 32 | tokens.word).duplicated()
+            by_word = (np.bincount(tokens.word, first & side) for side in (is_toxic, ~is_toxic))
             counts = [np.bincount(numbers, n.repeat(tokens.features.shape[1])) for n in by_word]
             yield pa.record_batch([features, *map(np.int64, counts)], ["feature", "toxic", "clean"])
 
@@ -58,14 +61,17 @@ def _candidate_cues(sample: DataFrame) -> np.ndarray:
     toxic_total, clean_total = (float(total or 0) for total in counts.agg(*sums).first())
     lifted = F.col("toxic") * clean_total >= MIN_LIFT * (F.col("clean") + 1) * toxic_total
     commonest = counts.where(lifted).where("toxic > 1").orderBy(F.desc("toxic"), "clean", "feature")
-    return commonest.limit(MAX_CANDIDATES).toArrow()["feature"].to_numpy()
+    return commonest.limit(MAX_CANDIDATES).toArrow()
 
 
-def _covering_cues(toxic: DataFrame, candidates: np.ndarray) -> np.ndarray:
-    """Choose greedily. A document counts half as much with each cue that it has shown so far.
+def _covering_cues(toxic: DataFrame, counts: pa.Table) -> np.ndarray:
+    """Choose greedily by the documents that a candidate adds, times its precision.
 
-    That keeps out the rare words that toxic documents, or copies of one, merely happen to hold.
+    A document counts half as much with each cue that it has shown so far. That keeps out the rare
+    words that toxic documents, or copies of one, merely happen to hold.
     """
+    candidates, hits, misses = (counts[name].to_numpy() for name in ("feature", "toxic", "clean"))
+    precision = hits / (hits + misses + 1)
 
     def first_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_pieces(batches):
@@ -88,7 +94,7 @@ def _covering_cues(toxic: DataFrame, candidates: np.ndarray) -> np.ndarray:
 
     chosen, worth = [], np.ones(len(uses))
     needed = MIN_GAIN + MIN_GAIN_SHARE * uses["document"].nunique()
-    while (gains := np.bincount(cue, worth, 1)).max() >= needed:
+    while (gains := precision * np.bincount(cue, worth, len(counts))).max(initial=0) >= needed:
         chosen.append(gains.argmax())
         shown = (cue == chosen[-1]) & (worth > 0)
         worth[np.isin(document, document[shown])] /= 2

@@ -82,6 +82,13 @@ def test_odd_rows_and_the_end_of_a_long_text(spark, model):
     assert kept.select("doc_id", "score").collect() == [(None, "mine")] * (len(rows) - 2)
 
 
+def test_a_word_that_one_toxic_text_repeats_is_no_insult(spark):
+    rows = [(n, text_of(n) + " parsley" * (n % 5 == 0)) for n in range(1, 120)]
+    table = documents(spark, [(0, text_of(0) + " parsley" * 2000), *rows])
+    model = fit_to_labels(table, label_table(spark, [(n, int(n % 4 == 0)) for n in range(120)]))
+    assert score_toxicity(documents(spark, [(1, "some parsley")]), model).first().toxic_spans == []
+
+
 def test_the_chain_tags_a_word_only_beside_an_insult(spark):
     rows = []
     for n in range(300):
