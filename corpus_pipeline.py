@@ -43,16 +43,9 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, and whether they decode to its text. A null text counts as empty."""
     recipe.use_small_batches(spark)
-    codec = recipe.byte_codec(spark)
-    text = F.coalesce("text", F.lit("")).cast("binary")
-    return codec.encode(docs).select(
-        "doc_id",
-        "lang",
-        "source",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        "token_ids",
-        (codec.decode() == text).alias("round_trips"),
-    )
+    n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
+    tokens = recipe.byte_codec(spark).encode_verified(docs)
+    return tokens.select("doc_id", "lang", "source", n_tokens, "token_ids", "round_trips")
 
 
 STAGES = [

@@ -22,8 +22,9 @@ from strikemart.llm.arrays import (
     list_lengths,
     offsets_of,
     pieces,
+    struct_array,
 )
-from strikemart.llm.frames import per_worker
+from strikemart.llm.frames import per_worker, with_fields
 from strikemart.llm.merge_tree import NO_TOKEN, merge_piece, merge_pieces
 from strikemart.llm.texts import text_function
 
@@ -67,16 +68,25 @@ class BytePairCodec:
         ids = text_function(encode_texts, "array<int>")("text")
         return documents.withColumn("token_ids", once(ids))
 
+    def encode_verified(self, documents: DataFrame) -> DataFrame:
+        """Like `encode`, and add `round_trips`: whether the ids decode to the text again."""
+        encoder, token_bytes = self._encoder, self._token_bytes
+
+        def encode_and_decode(texts: pa.Array) -> pa.Array:
+            ids = encoder().encode(texts)
+            same = pc.equal(_decoded(ids, token_bytes()), texts.cast(pa.binary()))
+            return struct_array(token_ids=ids, round_trips=same)
+
+        both = text_function(encode_and_decode, "token_ids array<int>, round_trips boolean")
+        return with_fields(documents, both("text"), ["token_ids", "round_trips"])
+
     def decode(self, ids: Column | str = "token_ids") -> Column:
         """The bytes that ids stand for; null if the array is, or holds a null or unknown id."""
         token_bytes = self._token_bytes
 
         @F.arrow_udf("binary")
         def decode_ids(lists: pa.Array) -> pa.Array:
-            flat, table = lists.flatten(), token_bytes()
-            known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(table)))
-            tokens = list_array(table.take(pc.if_else(known, flat, None)), list_lengths(lists))
-            return pc.if_else(lists.is_valid(), pc.binary_join(tokens, b""), None)
+            return _decoded(lists, token_bytes())
 
         return decode_ids(ids)
 
@@ -97,6 +107,13 @@ def _tokens_by_rank(ranks: Mapping[bytes, int]) -> pa.Array:
     return pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.binary())
 
 
+def _decoded(lists: pa.Array, tokens_by_rank: pa.Array) -> pa.Array:
+    ids = lists.flatten()
+    known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens_by_rank)))
+    tokens = list_array(tokens_by_rank.take(pc.if_else(known, ids, None)), list_lengths(lists))
+    return pc.if_else(lists.is_valid(), pc.binary_join(tokens, b""), None)
+
+
 def _pair_key(left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray | int:
     return left * (NO_TOKEN + 2) + right
 
