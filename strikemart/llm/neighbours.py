@@ -19,8 +19,6 @@ from strikemart.llm.arrays import list_lengths, pieces, sorted_groups
 from strikemart.llm.frames import shard_starts, sorted_shards, stage
 from strikemart.llm.hilbert import ShiftedCurves
 
-# The curves are scaled on this many vectors.
-SAMPLE_VECTORS = 2000
 # A task holds one block of consecutive vectors of a curve, and queries stream past it.
 MIN_BLOCK, MAX_BLOCK = 32, 4096
 _SCORES_AT_ONCE = 1 << 20
@@ -36,6 +34,7 @@ def nearest_neighbours(
     curves: int = 32,
     recall: float = 0.93,
     trial_queries: int = 200,
+    sample_vectors: int = 2000,
     window: int | None = None,
     seed: int = 0,
 ) -> DataFrame:
@@ -48,6 +47,7 @@ def nearest_neighbours(
 
     Unless `window` gives the positions to search on each side, it is set so that `recall` of the
     exact neighbours of `trial_queries` queries, chosen by hash, lie within it on some curve.
+    The curves are scaled on `sample_vectors` vectors, and hold all of them.
     """
     spark = vectors.sparkSession
     rows = stage(_usable(vectors, is_query=False).union(_usable(queries, is_query=True)))
@@ -63,7 +63,7 @@ def nearest_neighbours(
     if max_norm is None or not any_query:
         return spark.createDataFrame([], _NEIGHBOURS)
 
-    sample = _matrix(_first_points(points.where("not is_query"), SAMPLE_VECTORS)["vector"], size)
+    sample = _matrix(_first_points(points.where("not is_query"), sample_vectors)["vector"], size)
     index = stage(_positioned(points, ShiftedCurves.fit(sample, max_norm, curves, seed), size))
     # One more than k is sought throughout, since the nearest may be the query's own row.
     if window is None:
