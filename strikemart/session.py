@@ -5,7 +5,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
-from functools import wraps
+from functools import cached_property
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -82,18 +82,17 @@ def together(spark: SparkSession, *tasks: Callable[[], object]) -> list:
     return [future.result() for future in futures]
 
 
-def built_once(build: Callable) -> property:
+class built_once(cached_property):
     """A cached property for work that runs `together`: one thread builds it, and others wait."""
 
-    @wraps(build)
-    def get(owner: object) -> object:
+    def __get__(self, owner: object, kind: type | None = None) -> object:
+        if owner is None:
+            return self
         mine = Future()
-        outcome = vars(owner).setdefault(f"_built_{build.__name__}", mine)
+        outcome = vars(owner).setdefault(f"_built_{self.attrname}", mine)
         if outcome is mine:
             try:
-                outcome.set_result(build(owner))
+                outcome.set_result(self.func(owner))
             except BaseException as error:
                 outcome.set_exception(error)
         return outcome.result()
-
-    return property(get)

@@ -6,6 +6,7 @@ from strikemart import schemas
 from strikemart.operators import quality
 from strikemart.operators.bars import daily_bars
 from strikemart.operators.calendar import date_spine, trading_calendar, with_trading_days
+from strikemart.operators.chain import daily_chain
 from strikemart.plans.assertions import assert_bar_mart, assert_options_mart
 from strikemart.plans.layers import BarLayers, OptionLayers
 from strikemart.sources.inputs import Inputs
@@ -69,7 +70,7 @@ def test_a_pull_on_a_closed_day_does_not_break_a_gap(spark):
 def test_the_options_guards_catch_a_broken_build(spark, awkward):
     inputs = Inputs(spark, awkward)
     quotes = frame(spark, schemas.QUOTES, [quote(iv=0.3)])
-    layers = OptionLayers.from_quotes(quotes, inputs.positions)
+    layers = OptionLayers(daily_chain(quotes), inputs.positions)
     defects = {"iv_percentile_252d": F.lit(101.0), "iv_regime": F.lit("IV_ODD")}
     layers.iv_percentile = layers.iv_percentile.withColumns(defects)
     layers.snapshot = layers.snapshot.withColumn("max_pain_strike", F.lit(None).cast("double"))

@@ -113,14 +113,14 @@ def spoil(files):
 
 
 def test_a_batch_of_one_day_keeps_only_winning_quotes_and_opens_no_other_day(spark, tmp_path):
-    land(spark, tmp_path, quotes.DailyGexStream, *[quote(on=n) for n in (0, 39, 40)])
+    land(spark, tmp_path, quotes.DailyGexStream, *[quote(on=n) for n in (0, 29, 30)])
     state = tmp_path / "out/daily_gex"
-    own = {state / f"latest_quotes/pull_date={day(40)}"}
+    own = {state / f"latest_quotes/pull_date={day(30)}"}
     own.add(state / "daily_totals/pull_date_month=2025-02-01")
     before = data_files(state)
     spoil([file for file in before if file.parent not in own])
 
-    land(spark, tmp_path, quotes.DailyGexStream, quote(on=40, hour=22, open_interest=7))
+    land(spark, tmp_path, quotes.DailyGexStream, quote(on=30, hour=22, open_interest=7))
     assert {file.parent for file in before ^ data_files(state)} == own
     assert [spark.read.parquet(str(folder)).count() for folder in sorted(own)] == [2, 1]
     assert values(spark.read.parquet(str(min(own))), "call_oi") == [7, 100]
