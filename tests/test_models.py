@@ -15,8 +15,8 @@ from strikemart.models.regime_clusters import AXES, cluster_regimes
 from strikemart.operators.chain import daily_chain
 from strikemart.operators.pricing import with_solved_iv
 from strikemart.queries.common import market_layers
-from strikemart.queries.research import HOLDOUT_START, bar_regime_clusters
-from strikemart.schemas import CONTRACT_DAY
+from strikemart.queries.research import HOLDOUT_START, bar_regime_clusters, pull_anomaly_scores
+from strikemart.schemas import CONTRACT_DAY, TICKER_DAY
 from strikemart.sources.scratch import materialize
 from tests.builders import day, fact, facts_of, frame, quote, symbol, tuples, values
 from tests.compare import assert_same_rows
@@ -108,3 +108,11 @@ def test_planted_faults_are_the_only_anomalies_and_are_named(spark):
         (day(20), "null_greeks"),
         (day(21), "crossed_quotes"),
     ]
+
+
+def test_pulls_that_people_complained_about_score_higher(spark, data_root):
+    folder = data_root / "sf0.1"
+    scores = pull_anomaly_scores(spark, str(folder)).toPandas()
+    incidents = spark.read.parquet(str(folder / "pull_incidents.parquet"))
+    reported = scores.set_index(TICKER_DAY).index.isin(tuples(incidents, "pull_date ticker"))
+    assert scores.anomaly_score.rank(pct=True)[reported].mean() > 0.8
