@@ -17,7 +17,8 @@ from strikemart.llm.arrays import list_array, struct_array, text_pieces
 from strikemart.llm.chain_crf import Tokens
 from strikemart.llm.frames import stage
 
-PASSAGE_TOKENS = 16
+# A passage of more characters holds a blob rather than words, and is not trained on.
+PASSAGE_TOKENS, PASSAGE_CHARS = 16, 1000
 # A candidate is at least this many times as frequent in toxic text; the commonest are considered.
 MIN_LIFT = 8.0
 MAX_CANDIDATES = 2000
@@ -121,4 +122,5 @@ def _passages(batch: pa.RecordBatch, cues: np.ndarray) -> pa.RecordBatch:
         "spans": list_array(spans, np.bincount(passage[marked], minlength=len(first))),
         "cued": cued,
     }
-    return pa.record_batch(passages).filter(cued | ~in_toxic[first])
+    usable = (cued | ~in_toxic[first]) & (ends - starts <= PASSAGE_CHARS)
+    return pa.record_batch(passages).filter(usable)
