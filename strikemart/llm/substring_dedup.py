@@ -47,7 +47,7 @@ BUCKET_TEXT_BYTES = 128 << 20
 # The roles of anchors on their way to a bucket, in the order in which it must get them.
 _BLOCK, _PROBE, _SETTLED = range(3)
 _CELLS = "bucket int, role int, anchors binary, doc_ids binary"
-_EXTENSIONS = "high long, low long, doc_id long, content long, start int, settled boolean"
+_EXTENSIONS = "high long, low long, doc_id long, content long, starts array<int>, settled boolean"
 _CUT = "text string, n_words long, n_removed long, repeats array<struct<start: long, end: long>>"
 
 
@@ -118,6 +118,7 @@ def _repeated_windows(anchored: DataFrame, window: int) -> DataFrame:
         anchored.mapInArrow(extend_anchors, _EXTENSIONS)
         .withColumn("repeated", F.col("settled") | (F.col("doc_id") > earliest))
         .where("repeated")
+        .withColumn("start", F.explode("starts"))
         .groupBy("doc_id", "content")
         .agg(F.collect_set("start").alias("starts"))
         .select(F.struct("doc_id", "content").alias("row_key"), "starts")
@@ -221,7 +222,7 @@ def _hits(bucket: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.nda
 
 
 def _extensions(texts: _HashedTexts) -> pa.RecordBatch:
-    """Every window around an anchor, with its fingerprint."""
+    """The windows around the anchors: a row for each text and fingerprint, with all its starts."""
     words, window, listed = texts.words, texts.window, texts.batch["anchors"]
     wanted = owners(list_lengths(listed)) << 32 | listed.flatten().to_numpy().view(np.uint32)
     is_anchor = pd.Index(texts.probe_rows << 32 | texts.probe_hashes.astype(np.uint32)).isin(wanted)
@@ -235,15 +236,21 @@ def _extensions(texts: _HashedTexts) -> pa.RecordBatch:
     high, low = (texts.hashes(starts, window, half).view(np.int64) for half in (0, 1))
     _, firsts, group = np.unique(high, return_index=True, return_inverse=True)
     settled = (doc_ids > doc_ids[firsts][group]) & (low == low[firsts][group])
+    # A text's settled windows need to meet no others, so they travel together under its own key.
+    contents = texts.batch["content"].to_numpy()[row]
+    high, low = np.where(settled, doc_ids, high), np.where(settled, contents, low)
+
+    order = np.argsort(high, kind="stable")
+    differs = np.diff(np.stack([high, low, row])[:, order], prepend=-1).any(axis=0)
+    first = order[differs]
     return pa.record_batch(
         {
-            # A settled window needs to meet no other, so it travels under a key of its own.
-            "high": np.where(settled, doc_ids, high),
-            "low": np.where(settled, place, low),
-            "doc_id": doc_ids,
-            "content": texts.batch["content"].take(row),
-            "start": place.astype(np.int32),
-            "settled": settled,
+            "high": high[first],
+            "low": low[first],
+            "doc_id": doc_ids[first],
+            "content": contents[first],
+            "starts": list_array(place[order].astype(np.int32), np.bincount(differs.cumsum())[1:]),
+            "settled": settled[first],
         }
     )
 
