@@ -50,9 +50,12 @@ def hamming_links(fingerprints: DataFrame, max_distance: int = 2) -> DataFrame:
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be from 0 to {MAX_DISTANCE}")
     flips = F.explode(F.lit(_ball((max_distance + 1) // 2))).alias("flips")
+    # A fixed number of tasks, or Spark would size them for the rows before they multiply.
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     variants = (
         fingerprints.select("fingerprint")
         .distinct()
+        .repartition(tasks, F.xxhash64("fingerprint"))
         .select("fingerprint", flips)
         .select(F.col("fingerprint").bitwiseXOR(F.col("flips")).alias("variant"), "flips")
     )
