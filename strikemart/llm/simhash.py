@@ -88,7 +88,9 @@ def drop_near_duplicates(
     """Keep exactly one row of each class of `near_duplicate_classes`: that of the smallest id."""
     key = fresh_name()
     kept = _firsts(_members(documents, shingle_words, max_distance)).select("first").toDF(key)
-    distinct_rows = documents.withColumn(key, row_key()).dropDuplicates([key])
+    # With exactly the stored key's type, the join needs no shuffle of the texts beyond this one.
+    keyed = documents.withColumn(key, row_key().cast(kept.schema[key].dataType))
+    distinct_rows = keyed.dropDuplicates([key])
     return distinct_rows.join(kept, key, "left_semi").drop(key)
 
 

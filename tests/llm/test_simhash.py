@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -8,6 +9,7 @@ import xxhash
 
 from strikemart.llm.components import connected_components
 from strikemart.llm.simhash import drop_near_duplicates, hamming_links, near_duplicate_classes
+from strikemart.session import default_setting
 from tests.llm.corpus import ODD_TEXTS, documents, prose, still_mine, with_clashes, words_of
 
 UNSIGNED = (1 << 64) - 1
@@ -91,5 +93,13 @@ def test_exactly_one_row_of_a_class_stays(spark):
     assert classes == {5: 5, 7: 2, None: 2}
 
 
+def test_the_texts_are_shuffled_once(spark, capsys):
+    table = documents(spark, [(n, "same") for n in range(9)])
+    with default_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        drop_near_duplicates(table).explain()
+    # One shuffle is that of the texts, and the other that of the keys that stay.
+    assert len(re.findall(r"Exchange hashpartitioning\((cast\()?_", capsys.readouterr().out)) == 2
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert near_duplicate_classes(documents(spark, [])).collect() == []
