@@ -10,7 +10,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +25,7 @@ from strikemart.llm.arrays import (
 )
 from strikemart.llm.frames import per_worker, with_fields
 from strikemart.llm.merge_tree import NO_TOKEN, merge_piece, merge_pieces
+from strikemart.llm.splitting import Splitter
 from strikemart.llm.texts import text_function
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -122,7 +122,7 @@ class _Encoder:
     """Splits a batch of texts into pieces, and merges each distinct piece once."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str):
-        self._split = regex.compile(pattern).findall
+        self._split = Splitter(pattern)
         self._tokens = _tokens_by_rank(ranks)
         self._byte_ranks = np.array([ranks[bytes([byte])] for byte in range(256)])
         self._pairs = {
@@ -135,7 +135,7 @@ class _Encoder:
         self._ranks_by_pair = np.array([*self._pairs.values(), NO_TOKEN])
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        split = [self._split(text) for text in texts.to_pylist()]
+        split = list(self._split(texts))
         numbered = pa.array(list(chain.from_iterable(split)), pa.binary()).dictionary_encode()
         by_piece = self._encode_pieces(numbered.dictionary).take(numbered.indices)
         text_offsets = by_piece.offsets.take(offsets_of([len(found) for found in split]))

@@ -3,12 +3,14 @@ from collections import Counter
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
 from strikemart.llm.byte_bpe import SPLIT_PATTERN, BytePairCodec, packed_ids, read_ranks
 from strikemart.llm.merge_tree import NO_TOKEN, merge_piece, merge_pieces
 from strikemart.llm.recipe import RANK_FILE
+from strikemart.llm.splitting import Splitter
 from tests.llm.corpus import ODD_TEXTS, documents, prose, still_mine, with_clashes
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
@@ -37,6 +39,14 @@ def test_both_trees_merge_the_leftmost_lowest_pair_first(seed):
     assert [row[row != NO_TOKEN].tolist() for row in together] == expected
 
 
+@pytest.mark.parametrize("pattern", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_code_point_is_classed_as_tiktoken_classes_it(pattern):
+    text = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    oracle = tiktoken.Encoding("t", pat_str=pattern, mergeable_ranks=BYTES, special_tokens={})
+    (found,) = Splitter(pattern)(pa.array([text]))
+    assert set(found) ^ set(bytes(oracle.encode_ordinary(text)).decode()) == set()
+
+
 def test_ids_equal_tiktoken_and_decode_to_the_text(spark, tokenizer_dir):
     ranks = read_ranks(tokenizer_dir / RANK_FILE)
     oracle = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
@@ -45,6 +55,7 @@ def test_ids_equal_tiktoken_and_decode_to_the_text(spark, tokenizer_dir):
         *ODD_TEXTS,
         *("th" * n + "é" for n in range(40)),
         *("".join(pick.choices("aeist' \n\t\x85\u2028ß9٣²中😀.=", k=80)) for _ in range(200)),
+        "\u088f's \U000323b0're 7\U00011de0'll the\ua7ce.",
         "a" * 20_000 + " " * 5_000 + prose(1, 3_000).replace(" ", ""),
         prose(2, 450_000),
     ]
