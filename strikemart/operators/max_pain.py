@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from strikemart.functions.symbols import STRIKE_SCALE
 from strikemart.operators.contracts import SHARES_PER_CONTRACT
 from strikemart.operators.exposure import strike_book
-from strikemart.operators.skew import BAND, band_offsets, by_band, continue_sums, with_running_sums
+from strikemart.operators.skew import BAND, band_offsets, continue_sums, with_running_sums
 from strikemart.schemas import TICKER_DAY
 
 EXPIRY_DAY = [*TICKER_DAY, "expiry"]
@@ -16,16 +16,15 @@ def _level() -> Column:
     return F.rint(F.col("strike") * STRIKE_SCALE).cast("bigint").cast("decimal(12,0)")
 
 
-def _terms() -> dict[str, Column]:
-    both, puts = F.col("call_oi") + F.col("put_oi"), F.col("put_oi")
+def _terms(calls: Column, puts: Column) -> dict[str, Column]:
+    both = calls + puts
     return {"oi": both, "value": both * _level(), "puts": puts, "put_value": puts * _level()}
 
 
-def _priced(summed: DataFrame, columns: list[str]) -> DataFrame:
+def _payout() -> Column:
     below = _level() * F.col("oi_running") - F.col("value_running")
     put_parity = F.col("put_value_total") - _level() * F.col("puts_total")
-    priced = summed.select(*columns, (below + put_parity).alias("payout"))
-    return priced.withColumn("weighted_payout", F.col("payout") * F.col("contracts"))
+    return below + put_parity
 
 
 def with_payout(book: DataFrame) -> DataFrame:
@@ -39,30 +38,43 @@ def with_payout(book: DataFrame) -> DataFrame:
     which running sums give in one sort. They are whole numbers, so that ties are exact.
     `weighted_payout` counts the payout once for each contract listed at the strike.
     """
-    terms = _terms()
+    terms = _terms(F.col("call_oi"), F.col("put_oi"))
     summed = with_running_sums(book.withColumns(terms), EXPIRY_DAY, ["strike"], list(terms))
-    return _priced(summed, book.columns)
+    priced = summed.select(*book.columns, _payout().alias("payout"))
+    return priced.withColumn("weighted_payout", F.col("payout") * F.col("contracts"))
+
 
+def front_listing() -> Column:
+    """The aggregate `front`: what a strike's earliest expiry lists, out of its rows of the book."""
+    return F.min(F.struct("expiry", "contracts", "call_oi", "put_oi")).alias("front")
 
-def with_nearest_payout(book: DataFrame) -> DataFrame:
-    """Like `with_payout`, but on every row for the holders of the day's earliest expiry.
 
-    A band reports only the sums of its own earliest expiry, so the book itself is not moved.
+def with_nearest_pain(strikes: DataFrame, book: DataFrame) -> DataFrame:
+    """Add `nearest_pain`, the weighted payout to the holders of the day's earliest expiry.
+
+    `strikes` has one row per ticker-day and strike of the `book`, with its `front_listing`. The
+    result is null where that expiry does not list the strike. A band reports only the sums of
+    its own earliest expiry, so neither table is moved.
     """
-    terms, piece = _terms(), [*TICKER_DAY, BAND]
-    banded = by_band(book, TICKER_DAY)
-    expiries = banded.groupBy(*piece, "expiry").agg(*[F.sum(terms[n]).alias(n) for n in terms])
-    fronts = expiries.groupBy(*piece).agg(F.min(F.struct("expiry", *terms)).alias("front"))
-    nearest = F.min("front.expiry").over(Window.partitionBy(*TICKER_DAY)).alias("nearest")
-
-    def if_nearest(value: Column) -> Column:
-        return F.when(F.col("expiry") == F.col("nearest"), value).otherwise(0)
-
-    sums = fronts.select(*piece, "front.*", nearest)
-    counted = sums.withColumns({name: if_nearest(F.col(name)) for name in terms}).drop("expiry")
-    located = banded.join(band_offsets(counted, TICKER_DAY, list(terms)), piece)
-    own = located.withColumns({name: if_nearest(term) for name, term in terms.items()})
-    return _priced(continue_sums(own, TICKER_DAY, ["strike"], list(terms)), book.columns)
+    piece, is_nearest = [*TICKER_DAY, BAND], F.col("front.expiry") == F.col("nearest")
+
+    def if_nearest(values: dict[str, Column]) -> dict[str, Column]:
+        return {name: F.when(is_nearest, value).otherwise(0) for name, value in values.items()}
+
+    terms = _terms(F.col("call_oi"), F.col("put_oi"))
+    sums = (
+        book.groupBy(*piece, "expiry")
+        .agg(*[F.sum(term).alias(name) for name, term in terms.items()])
+        .groupBy(*piece)
+        .agg(F.min(F.struct("expiry", *terms)).alias("front"))
+        .withColumn("nearest", F.min("front.expiry").over(Window.partitionBy(*TICKER_DAY)))
+        .withColumns(if_nearest({name: F.col("front")[name] for name in terms}))
+        .drop("front")
+    )
+    located = strikes.join(band_offsets(sums, TICKER_DAY, list(terms)), piece)
+    own = located.withColumns(if_nearest(_terms(F.col("front.call_oi"), F.col("front.put_oi"))))
+    pain = F.when(is_nearest, _payout() * F.col("front.contracts")).alias("nearest_pain")
+    return continue_sums(own, TICKER_DAY, ["strike"], list(terms)).select(*strikes.columns, pain)
 
 
 def max_pain_by_expiry(facts: DataFrame) -> DataFrame:

@@ -5,12 +5,16 @@ from pyspark.sql import functions as F
 
 from strikemart import schemas
 from strikemart.functions.aggregates import stable_sum
+from strikemart.functions.fence import shared
 from strikemart.functions.numeric import percent
+from strikemart.operators.chain import strike_bands
 from strikemart.operators.exposure import by_exposure, by_open_interest, ranked_strikes, strike_book
-from strikemart.operators.max_pain import with_nearest_payout
+from strikemart.operators.max_pain import front_listing, with_nearest_pain
 from strikemart.operators.skew import BAND
 from strikemart.schemas import TICKER_DAY
 
+_MEASURED = "expiry option_type open_interest gex_contribution spot pull_ts_utc".split()
+
 
 def max_pain_distance(places: int | None = None) -> Column:
     """How far the spot is from max pain, as a percentage of the spot."""
@@ -23,25 +27,24 @@ def daily_snapshot(facts: DataFrame) -> DataFrame:
     All measures roll up together, from expiry and strike to strike to day. Facts that are
     already clustered by `chain.strike_bands` stay where they are; only a row per band moves.
     """
-    book = strike_book(facts).drop("dte", "series_type", "call_gex", "put_gex", "avg_iv")
-    strikes = (
-        with_nearest_payout(book)
-        .groupBy(*TICKER_DAY, BAND, "strike")
-        .agg(
-            stable_sum("net_gex").alias("net_gex"),
-            *[F.sum(name).alias(name) for name in ("total_oi", "call_oi", "put_oi")],
-            F.max("latest_quote").alias("latest_quote"),
-            F.min(F.struct("expiry", "weighted_payout", "strike")).alias("nearest_pain"),
-            F.min(F.struct(*by_exposure())).alias("top_exposure"),
-        )
+    clustered = facts.repartition(*strike_bands())
+    book = strike_book(shared(clustered, *facts.drop(*_MEASURED).columns))
+    strikes = book.groupBy(*TICKER_DAY, BAND, "strike").agg(
+        stable_sum("net_gex").alias("net_gex"),
+        *[F.sum(name).alias(name) for name in ("total_oi", "call_oi", "put_oi")],
+        F.max("latest_quote").alias("latest_quote"),
+        F.min(F.struct(*by_exposure())).alias("top_exposure"),
+        front_listing(),
     )
+    least_pain = F.min(F.struct("front.expiry", "nearest_pain", "strike"))
     within_band = Window.partitionBy(*TICKER_DAY, BAND).orderBy(*by_open_interest())
     days = (
-        strikes.withColumn("oi_rank", F.row_number().over(within_band))
+        with_nearest_pain(strikes, book)
+        .withColumn("oi_rank", F.row_number().over(within_band))
         .groupBy(*TICKER_DAY)
         .agg(
             F.max("latest_quote")["spot"].alias("spot"),
-            F.min("nearest_pain")["strike"].alias("max_pain_strike"),
+            least_pain["strike"].alias("max_pain_strike"),
             stable_sum("net_gex").alias("net_gex"),
             F.min("top_exposure")["strike"].alias("top_gex_strike"),
             F.try_divide(F.sum("put_oi"), F.sum("call_oi")).alias("pc_ratio"),

@@ -10,7 +10,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from strikemart.operators import (
-    chain,
     contracts,
     dashboard,
     exposure,
@@ -97,8 +96,7 @@ class OptionLayers:
 
     @built_once
     def snapshot(self) -> DataFrame:
-        rows = snapshot.daily_snapshot(self.facts.repartition(*chain.strike_bands()))
-        return self._keep(catalog.DAILY_SNAPSHOT, rows)
+        return self._keep(catalog.DAILY_SNAPSHOT, snapshot.daily_snapshot(self.facts))
 
     @built_once
     def trend(self) -> DataFrame:
