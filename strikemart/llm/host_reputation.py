@@ -7,11 +7,13 @@ many by itself.
 """
 
 from collections.abc import Sequence
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strikemart.llm.frames import stage
+from strikemart.llm.beta import beta_interval
+from strikemart.llm.frames import stage, with_fields
 
 # Common public suffixes of more than one label. Pass the full public list where it matters.
 COMPOUND_SUFFIXES = (
@@ -22,6 +24,8 @@ COMPOUND_SUFFIXES = (
 LEVELS = ("host", "domain", "suffix", "web")
 # How many pages a prior may be worth, and what it is worth where siblings give no estimate.
 MIN_STRENGTH, DEFAULT_STRENGTH, MAX_STRENGTH = 1.0, 10.0, 1000.0
+# Keeps both sides of a posterior positive where rounding has eaten a tiny prior.
+_LEAST_PAGES = 1e-9
 
 
 def site_name(host: Column) -> Column:
@@ -35,25 +39,27 @@ def host_reputation(
     """One row per `host` of `outcomes`, whose boolean `bad` is null for a page without a label.
 
     Gives `domain`, `suffix`, `labelled_pages`, `bad_pages`, the posterior mean `bad_rate`, and
-    `bad_rate_low` and `bad_rate_high`, that many posterior standard `deviations` away. A host
-    without labels gets its domain's prior. A null host is the empty host.
+    `bad_rate_low` and `bad_rate_high`. These are quantiles of the beta posterior, which is skewed
+    for a host with few labels; they cut off the tails that a normal distribution has beyond so
+    many standard `deviations`. A host without labels gets its domain's prior. A null host is the
+    empty host.
     """
     counts = outcomes.groupBy(F.coalesce("host", F.lit("")).alias("host")).agg(
         F.count("bad").alias("pages"), F.count_if("bad").alias("bad")
     )
     hosts = _with_priors(stage(counts.withColumns(_ancestors(F.col("host"), suffixes))), LEVELS)
-    pages = F.col("prior_pages") + F.col("pages")
-    rate = (F.col("prior_bad") + F.col("bad")) / pages
-    margin = deviations * F.sqrt(rate * (1 - rate) / (pages + 1))
-    return hosts.select(
+    pages, bad = (F.col(f"prior_{name}") + F.col(name) for name in ("pages", "bad"))
+    alpha, beta = (F.greatest(side, F.lit(_LEAST_PAGES)) for side in (bad, pages - bad))
+    bounds = beta_interval(alpha, beta, NormalDist().cdf(-deviations))
+    return with_fields(hosts, bounds, ["low", "high"]).select(
         "host",
         "domain",
         "suffix",
         F.col("pages").alias("labelled_pages"),
         F.col("bad").alias("bad_pages"),
-        rate.alias("bad_rate"),
-        F.greatest(rate - margin, F.lit(0.0)).alias("bad_rate_low"),
-        F.least(rate + margin, F.lit(1.0)).alias("bad_rate_high"),
+        (bad / pages).alias("bad_rate"),
+        F.col("low").alias("bad_rate_low"),
+        F.col("high").alias("bad_rate_high"),
     )
 
 

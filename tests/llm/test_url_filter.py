@@ -1,11 +1,14 @@
 """The sites in this file are made up for the tests."""
 
 from collections import Counter
+from math import comb
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from strikemart.llm.beta import beta_quantile
 from strikemart.llm.host_reputation import host_reputation
 from strikemart.llm.recipe import URL_RULES
 from strikemart.llm.url_filter import is_junk_page, judge_urls
@@ -91,6 +94,23 @@ def test_shrunk_rates_are_nearly_as_good_as_those_from_the_true_priors(spark):
     assert np.mean(within) == pytest.approx(0.95, abs=0.04)
 
 
+@pytest.mark.parametrize("level", [0.001, 0.025, 0.5])
+def test_beta_quantiles_equal_closed_forms(level):
+    sizes, ones = 10.0 ** np.arange(-9, 11), np.ones(20)
+    assert beta_quantile(sizes, ones, level) == pytest.approx(level ** (1 / sizes), abs=1e-4)
+    mirrored = 1 - (1 - level) ** (1 / sizes)
+    assert beta_quantile(ones, sizes, level) == pytest.approx(mirrored, abs=1e-4)
+
+    alphas, betas = np.random.default_rng(0).integers(1, 60, (2, 600))
+    for a, b, x in zip(alphas, betas, beta_quantile(alphas, betas, level)):
+        n = a + b - 1
+        below = sum(comb(n, k) * x**k * (1 - x) ** (n - k) for k in range(a, n + 1))
+        assert below == pytest.approx(level, rel=0.01)
+
+    (hot,) = beta_quantile(np.array([2e9]), np.array([8e9]), level)
+    assert NormalDist(0.2, 4e-6).cdf(hot) == pytest.approx(level, rel=0.01)
+
+
 def test_junk_is_judged_on_visible_text(spark):
     article = "<p>" + "word " * 50 + "</p>"
     pages = {
