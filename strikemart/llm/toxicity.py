@@ -4,7 +4,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strikemart.llm.arrays import (
@@ -33,6 +33,19 @@ class ToxicityModel:
     tagger: ChainCrf
     peak_weights: tuple[float, ...] = UNCALIBRATED
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as one Parquet row, in a folder that must not exist yet."""
+        fields = {**vars(self.tagger), "peak_weights": self.peak_weights}
+        row = pa.table({name: [value] for name, value in fields.items()})
+        spark.createDataFrame(row).coalesce(1).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        """A model that `save` stored, so that later crawls are judged without training again."""
+        (row,) = spark.read.parquet(path).collect()
+        features, weights = np.array(row.features, np.int64), np.array(row.weights, float)
+        return cls(ChainCrf(features, weights, row.bias, row.coupling), tuple(row.peak_weights))
+
 
 def fit_to_spans(passages: DataFrame, max_passages: int = 40_000) -> ToxicityModel:
     """Train on short annotated passages: `text`, and `spans` of `start` and `end` in code points.

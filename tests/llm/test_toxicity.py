@@ -7,8 +7,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from strikemart.llm.chain_crf import Tokens, forward_backward
-from strikemart.llm.toxicity import drop_toxic, fit_to_labels, fit_to_spans, score_toxicity
+from strikemart.llm.chain_crf import ChainCrf, Tokens, forward_backward
+from strikemart.llm.toxicity import (
+    ToxicityModel,
+    drop_toxic,
+    fit_to_labels,
+    fit_to_spans,
+    score_toxicity,
+)
 from tests.llm.corpus import ODD_TEXTS, documents, prose, still_mine, with_clashes
 
 INSULTS = ["grubnik", "Snarfle", "zörp", *(f"wug{'le' * 2}{ending}" for ending in "aeiouy")]
@@ -110,3 +116,12 @@ def test_without_both_classes_nothing_is_toxic(spark, labels):
     model = fit_to_labels(table, label_table(spark, labels))
     assert drop_toxic(table, model).count() == 5
     assert score_toxicity(documents(spark, []), model).collect() == []
+
+
+def test_a_stored_model_scores_as_it_did_when_trained(spark, model, tmp_path):
+    untrained = ToxicityModel(ChainCrf.fit(Tokens(pa.array(["word"])), np.zeros(1, bool)))
+    texts = documents(spark, enumerate([*ODD_TEXTS, *map(text_of, range(400, 408))]), tasks=1)
+    for name, fitted in {"trained": model, "untrained": untrained}.items():
+        fitted.save(spark, str(tmp_path / name))
+        loaded = ToxicityModel.load(spark, str(tmp_path / name))
+        assert score_toxicity(texts, loaded).collect() == score_toxicity(texts, fitted).collect()
