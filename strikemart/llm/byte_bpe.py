@@ -80,6 +80,20 @@ class BytePairCodec:
         both = text_function(encode_and_decode, "token_ids array<int>, round_trips boolean")
         return with_fields(documents, both("text"), ["token_ids", "round_trips"])
 
+    def round_trip(self, documents: DataFrame) -> DataFrame:
+        """Add `packed_ids` and the bytes `decoded` from them; both are empty for a null text.
+
+        This is `encode`, `packed_ids` and `decode` in one step, which needs one worker per task.
+        """
+        encoder, token_bytes = self._encoder, self._token_bytes
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = encoder().encode(texts)
+            return struct_array(packed_ids=_packed(ids), decoded=_decoded(ids, token_bytes()))
+
+        both = text_function(there_and_back, "packed_ids binary, decoded binary")
+        return with_fields(documents, both("text"), ["packed_ids", "decoded"])
+
     def decode(self, ids: Column | str = "token_ids") -> Column:
         """The bytes that ids stand for; null if the array is, or holds a null or unknown id."""
         token_bytes = self._token_bytes
@@ -93,13 +107,12 @@ class BytePairCodec:
 
 def packed_ids(ids: Column | str = "token_ids") -> Column:
     """An array of ids as little-endian unsigned 32-bit integers; a null array gives no bytes."""
+    return F.arrow_udf(_packed, "binary")(ids)
 
-    @F.arrow_udf("binary")
-    def pack_ids(lists: pa.Array) -> pa.Array:
-        values = lists.flatten().to_numpy().astype("<u4")
-        return binary_array(values, offsets_of(list_lengths(lists)))
 
-    return pack_ids(ids)
+def _packed(lists: pa.Array) -> pa.Array:
+    values = lists.flatten().to_numpy().astype("<u4")
+    return binary_array(values, offsets_of(list_lengths(lists)))
 
 
 def _tokens_by_rank(ranks: Mapping[bytes, int]) -> pa.Array:

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strikemart.llm import recipe
-from strikemart.llm.byte_bpe import packed_ids
 from strikemart.llm.line_frequency import remove_frequent_lines
 from strikemart.llm.neighbours import nearest_neighbours
 from strikemart.llm.recipe import read_table
@@ -57,11 +56,11 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def byte_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode each document by byte-level BPE and decode it again, with a digest of both."""
     codec = recipe.byte_codec(spark, tokenizer_dir)
-    return codec.encode(read_table(spark, folder, "documents")).select(
+    return codec.round_trip(read_table(spark, folder, "documents")).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(packed_ids(), 256).alias("ids_sha256"),
-        F.sha2(codec.decode(), 256).alias("decoded_sha256"),
+        (F.octet_length("packed_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -93,6 +93,14 @@ def test_a_text_is_encoded_once_however_often_its_ids_are_read(spark):
     assert both._jdf.queryExecution().executedPlan().toString().count("encode_texts") == 1
 
 
+def test_a_round_trip_equals_its_parts_in_one_python_step(spark):
+    codec = BytePairCodec(spark, {**BYTES, b"on": 256})
+    texts = documents(spark, enumerate(ODD_TEXTS), tasks=1)
+    whole = codec.round_trip(with_clashes(texts, "decoded")).select("packed_ids", "decoded")
+    assert whole._jdf.queryExecution().executedPlan().toString().count("there_and_back") == 1
+    assert whole.collect() == codec.encode(texts).select(packed_ids(), codec.decode()).collect()
+
+
 def test_ranks_must_cover_every_byte(spark):
     with pytest.raises(ValueError, match="single byte"):
         BytePairCodec(spark, {b"a": 0})
