@@ -38,6 +38,13 @@ MIXTURE_LEVELS = (
 MIXTURE_SHARE = 0.8
 MAX_EPOCHS = 2
 
+# The columns of a document that its leaf in the manifest commits to.
+MANIFEST_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
+
+# Embeddings are whitened as whole numbers: steps of a grid, counted from far below any entry.
+GRID_STEPS, GRID_ORIGIN = 64, 1_000_000
+WHITENED_COMPONENTS = 32
+
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
