@@ -15,6 +15,8 @@ from strikemart.llm.texts import single_spaced, text_or_empty, word_count
 from strikemart.llm.token_store import read_token_store, write_token_store
 from strikemart.llm.toxicity import THRESHOLD, score_toxicity
 from strikemart.llm.url_filter import is_junk_page, judge_urls
+from strikemart.llm.whitening import fit_whitening, is_usable, whiten
+from strikemart.llm.wrapper_induction import extract_main_text
 from strikemart.sources.scratch import scratch_folder
 
 
@@ -111,3 +113,47 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest of all vectors, for each vector whose id is divisible by 20."""
     embeddings = read_table(spark, folder, "embeddings")
     return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's article as plain text, by the wrapper that its host's pages induce."""
+    extracted = extract_main_text(read_table(spark, folder, "pages"))
+    size = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", size, "template_blocks")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 32 leading whitened components of each embedding, on a grid of 64 steps to the unit.
+
+    `deviation` is the exact squared distance from the mean, times n squared. It is null where it
+    passes 64 bits, and a vector is left out if one of its steps does.
+    """
+
+    def on_grid(entry: Column) -> Column:
+        steps = F.floor(entry.cast("double") * recipe.GRID_STEPS)
+        return F.try_add(steps, F.lit(recipe.GRID_ORIGIN))
+
+    usable = read_table(spark, folder, "embeddings").where(is_usable("embedding"))
+    points = usable.select("vec_id", F.transform("embedding", on_grid).alias("x"))
+    model = fit_whitening(points, recipe.WHITENED_COMPONENTS, "x")
+    fitted, n = points.where(model.fits("x")), F.lit(model.count).cast("long")
+    sums = fitted.select(F.posexplode("x")).groupBy("pos").agg(F.try_sum("col")).collect()
+    totals = F.array(*[F.lit(total) for _, total in sorted(sums)]).cast("array<long>")
+    gaps = F.zip_with("x", totals, lambda x, total: F.try_subtract(F.try_multiply(n, x), total))
+    deviation = F.aggregate(
+        gaps, F.lit(0).cast("long"), lambda so_far, gap: F.try_add(so_far, F.try_multiply(gap, gap))
+    )
+    shares = F.lit(model.explained.tolist()).cast("array<double>")
+    return (
+        whiten(fitted.withColumn("deviation", deviation), model, "x")
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("place") + 1).alias("component"),
+            n.alias("n"),
+            "deviation",
+            "whitened",
+            F.get(shares, "place").alias("explained"),
+            F.lit(model.identity_error).alias("identity_error"),
+        )
+    )
