@@ -36,6 +36,11 @@ def gex_size(exposure: Column) -> Column:
     return F.when(F.abs(exposure) < GEX_NOISE, 0.0).otherwise(F.abs(exposure))
 
 
+def signed_log(value: Column) -> Column:
+    """A logarithmic scale that rises through zero, and maps all doubles to between -710 and 710."""
+    return F.signum(value) * F.log1p(F.abs(value))
+
+
 def reaches(price: Column, factor: float, level: Column) -> Column:
     """Whether `price >= factor * level` as decimals: 3.15 reaches 1.05 * 3, unlike in binary.
 

@@ -48,5 +48,9 @@ def expiry_date(yymmdd: str) -> Column:
 
 
 def strike_band() -> Column:
-    """Which of about 370 ranges, each 3% wide, a row's `strike` lies in; -1 without a strike."""
-    return F.coalesce(F.floor(F.log1p("strike") * 32), F.lit(-1))
+    """Which range a row's `strike` lies in; -1 without a strike.
+
+    A range is at most 3% and at most $10 wide, and so never holds more than 10,000 strikes.
+    """
+    strike = F.col("strike")
+    return F.coalesce(F.floor(F.log1p(strike) * 32) + F.floor(strike / 10), F.lit(-1))

@@ -1,14 +1,16 @@
 """Gamma exposure, open interest and spot, summed per strike and per ticker-day."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strikemart import schemas
 from strikemart.functions.aggregates import first_by, side_sum, stable_sum, sum_where
-from strikemart.functions.numeric import GEX_NOISE, gex_size
+from strikemart.functions.numeric import gex_size, signed_log
 from strikemart.functions.symbols import strike_band
 from strikemart.operators.ranking import top_k
-from strikemart.operators.skew import BAND, Order, with_rank
+from strikemart.operators.skew import BAND, Order, with_quantile_bands, with_rank
 from strikemart.schemas import TICKER_DAY
 
 
@@ -27,6 +29,21 @@ def latest_quote() -> Column:
     return F.max(F.struct("pull_ts_utc", "spot"))
 
 
+def with_quote_order(facts: DataFrame) -> DataFrame:
+    """Add `quote_order`, one number that rises with the pull time, and then with the spot.
+
+    Only spots that agree to 14 digits can tie in it.
+    """
+    pulled = F.unix_micros("pull_ts_utc").cast("decimal(18,0)") * F.lit(Decimal(10**20))
+    return facts.withColumn("quote_order", pulled + (signed_log(F.col("spot")) * 1e16).cast("long"))
+
+
+def latest_spot() -> list[Column]:
+    """Aggregates `spot` and `quote_order`: `latest_quote` in a fixed width, which needs no sort."""
+    order = "quote_order"
+    return [F.max_by("spot", order).alias("spot"), F.max(order).alias(order)]
+
+
 def open_interest_sums() -> list[Column]:
     """Aggregates `total_oi`, `call_oi` and `put_oi`. An unknown side counts only in the total."""
     return [
@@ -46,37 +63,37 @@ def ranked_strikes(k: int) -> list[Column]:
     return [F.get(strikes, place).alias(f"top_oi_strike_{place + 1}") for place in range(k)]
 
 
-def strike_book(facts: DataFrame) -> DataFrame:
+def strike_book(facts: DataFrame, *labels: str) -> DataFrame:
     """Reduce facts to one row per ticker-day, expiry and strike, with the strike's `BAND`.
 
     Every strike-level summary starts here; Catalyst drops the measures that one does not use.
+    `labels` are columns that an expiry's facts share. As keys, they leave the aggregation a hash.
     """
     calls, puts = (side_sum(side, "gex_contribution") for side in ("call", "put"))
     # Adding the sides in a fixed order keeps the last bit, and so a rank, free of row order.
     net = calls + puts + sum_where(F.col("option_type").isNull(), "gex_contribution")
-    return facts.groupBy(*TICKER_DAY, strike_band().alias(BAND), "strike", "expiry").agg(
+    keys = [*TICKER_DAY, strike_band().alias(BAND), "strike", "expiry", *labels]
+    return with_quote_order(facts).groupBy(*keys).agg(
         F.count("*").alias("contracts"),
         F.max("dte").alias("dte"),
-        F.max("series_type").alias("series_type"),
         calls.alias("call_gex"),
         puts.alias("put_gex"),
         net.alias("net_gex"),
         *open_interest_sums(),
         F.avg("implied_vol").alias("avg_iv"),
-        latest_quote().alias("latest_quote"),
+        *latest_spot(),
     )
 
 
 def strike_gex(facts: DataFrame) -> DataFrame:
     """Call, put and net exposure per strike and expiry, ranked within the ticker-day.
 
-    A day is ranked in bands of magnitude. Rows without exposure follow, in bands of strike.
+    A large day is ranked in bands that are cut at its own quantiles, however alike its rows are.
     """
-    size = gex_size(F.col("net_gex"))
-    band = F.coalesce(-F.floor(2 * F.log(size / GEX_NOISE)) - 1, BAND)
-    book = strike_book(facts).withColumn(BAND, band)
-    rows = book.select(BAND, *[name for name in schemas.STRIKE_GEX.names if name != "gex_rank"])
-    return with_rank(rows, TICKER_DAY, by_exposure(), "gex_rank").drop(BAND)
+    measures = [name for name in schemas.STRIKE_GEX.names if name != "gex_rank"]
+    book = strike_book(facts, "series_type").select(*measures)
+    banded = with_quantile_bands(book, TICKER_DAY, by_exposure())
+    return with_rank(banded, TICKER_DAY, by_exposure(), "gex_rank").drop(BAND)
 
 
 def daily_spot(facts: DataFrame) -> DataFrame:
@@ -92,9 +109,9 @@ def daily_spot(facts: DataFrame) -> DataFrame:
 
 def daily_totals(facts: DataFrame) -> DataFrame:
     """Spot, net exposure, open interest and put/call ratio of each ticker-day."""
-    totals = facts.groupBy(*TICKER_DAY).agg(
+    totals = with_quote_order(facts).groupBy(*TICKER_DAY).agg(
         F.count("*").alias("contracts"),
-        latest_quote()["spot"].alias("spot"),
+        *latest_spot(),
         stable_sum("gex_contribution").alias("net_gex"),
         *open_interest_sums(),
     )

@@ -1,32 +1,28 @@
 """Max pain: the listed strike at which an expiry's option holders would be paid least."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strikemart.functions.symbols import STRIKE_SCALE
 from strikemart.operators.contracts import SHARES_PER_CONTRACT
 from strikemart.operators.exposure import strike_book
-from strikemart.operators.skew import BAND, band_offsets, continue_sums, with_running_sums
+from strikemart.operators.skew import BAND, with_running_sums
 from strikemart.schemas import TICKER_DAY
 
 EXPIRY_DAY = [*TICKER_DAY, "expiry"]
 
+# Payouts are summed in ranges of so many dollars. However dense a chain, a task then gets at most
+# 100,000 strikes of one expiry, and at most 1,000 ranges exchange their totals.
+_RANGE = 100
+# A symbol has eight digits for its strike.
+_LEVELS = 10**8
+_LISTED = ["contracts", "call_oi", "put_oi"]
+
 
 def _level() -> Column:
     return F.rint(F.col("strike") * STRIKE_SCALE).cast("bigint").cast("decimal(12,0)")
 
 
-def _terms(calls: Column, puts: Column) -> dict[str, Column]:
-    both = calls + puts
-    return {"oi": both, "value": both * _level(), "puts": puts, "put_value": puts * _level()}
-
-
-def _payout() -> Column:
-    below = _level() * F.col("oi_running") - F.col("value_running")
-    put_parity = F.col("put_value_total") - _level() * F.col("puts_total")
-    return below + put_parity
-
-
 def with_payout(book: DataFrame) -> DataFrame:
     """Add what holders get if the expiry settles at each strike, in thousandths per share.
 
@@ -37,44 +33,45 @@ def with_payout(book: DataFrame) -> DataFrame:
 
     which running sums give in one sort. They are whole numbers, so that ties are exact.
     `weighted_payout` counts the payout once for each contract listed at the strike.
+
+    The plan forks at a shuffle of `book`, so whatever made the book runs only once.
     """
-    terms = _terms(F.col("call_oi"), F.col("put_oi"))
-    summed = with_running_sums(book.withColumns(terms), EXPIRY_DAY, ["strike"], list(terms))
-    priced = summed.select(*book.columns, _payout().alias("payout"))
+    level, puts = _level(), F.col("put_oi")
+    both = F.col("call_oi") + puts
+    terms = {"oi": both, "value": both * level, "puts": puts, "put_value": puts * level}
+    ranged = book.withColumn(BAND, F.coalesce(F.floor(F.col("strike") / _RANGE), F.lit(0)))
+    summed = with_running_sums(ranged, EXPIRY_DAY, ["strike"], terms)
+    below = level * (F.col("oi_running") - F.col("puts_total")) - F.col("value_running")
+    priced = summed.select(*book.columns, (below + F.col("put_value_total")).alias("payout"))
     return priced.withColumn("weighted_payout", F.col("payout") * F.col("contracts"))
 
 
-def front_listing() -> Column:
-    """The aggregate `front`: what a strike's earliest expiry lists, out of its rows of the book."""
-    return F.min(F.struct("expiry", "contracts", "call_oi", "put_oi")).alias("front")
+def _least(payout: str) -> Column:
+    """Aggregate to the least payout, followed by the eight digits of its lowest strike.
+
+    Unlike a struct, one number has a fixed width, so Spark merges it by hashing and sorts nothing.
+    """
+    return F.min(F.col(payout) * _LEVELS + _level())
+
+
+def _strike_of(least: str) -> Column:
+    return (F.col(least) % _LEVELS).cast("int") / STRIKE_SCALE
+
 
+def _dollars_of(least: str) -> Column:
+    thousandths = (F.col(least) - F.col(least) % _LEVELS) / _LEVELS
+    return thousandths.cast("double") / (STRIKE_SCALE / SHARES_PER_CONTRACT)
 
-def with_nearest_pain(strikes: DataFrame, book: DataFrame) -> DataFrame:
-    """Add `nearest_pain`, the weighted payout to the holders of the day's earliest expiry.
 
-    `strikes` has one row per ticker-day and strike of the `book`, with its `front_listing`. The
-    result is null where that expiry does not list the strike. A band reports only the sums of
-    its own earliest expiry, so neither table is moved.
+def front_strikes(book: DataFrame, *others: Column) -> DataFrame:
+    """One row per ticker-day and strike, with what the strike's own earliest `expiry` lists.
+
+    The day's earliest expiry is that of all its strikes, so these rows are enough to price it.
+    `others` are further aggregates, over all expiries of a strike.
     """
-    piece, is_nearest = [*TICKER_DAY, BAND], F.col("front.expiry") == F.col("nearest")
-
-    def if_nearest(values: dict[str, Column]) -> dict[str, Column]:
-        return {name: F.when(is_nearest, value).otherwise(0) for name, value in values.items()}
-
-    terms = _terms(F.col("call_oi"), F.col("put_oi"))
-    sums = (
-        book.groupBy(*piece, "expiry")
-        .agg(*[F.sum(term).alias(name) for name, term in terms.items()])
-        .groupBy(*piece)
-        .agg(F.min(F.struct("expiry", *terms)).alias("front"))
-        .withColumn("nearest", F.min("front.expiry").over(Window.partitionBy(*TICKER_DAY)))
-        .withColumns(if_nearest({name: F.col("front")[name] for name in terms}))
-        .drop("front")
-    )
-    located = strikes.join(band_offsets(sums, TICKER_DAY, list(terms)), piece)
-    own = located.withColumns(if_nearest(_terms(F.col("front.call_oi"), F.col("front.put_oi"))))
-    pain = F.when(is_nearest, _payout() * F.col("front.contracts")).alias("nearest_pain")
-    return continue_sums(own, TICKER_DAY, ["strike"], list(terms)).select(*strikes.columns, pain)
+    front = [F.min_by(name, "expiry").alias(name) for name in _LISTED]
+    strikes = book.groupBy(*TICKER_DAY, BAND, "strike")
+    return strikes.agg(F.min("expiry").alias("expiry"), *front, *others)
 
 
 def max_pain_by_expiry(facts: DataFrame) -> DataFrame:
@@ -83,26 +80,28 @@ def max_pain_by_expiry(facts: DataFrame) -> DataFrame:
     `max_pain_strike`, which the mart publishes, minimises the payout weighted by the number of
     contracts at the strike. `plain_strike` minimises the payout itself, as textbooks do.
     """
-    book = strike_book(facts).select(*EXPIRY_DAY, BAND, "strike", "contracts", "call_oi", "put_oi")
-    weighted = F.min(F.struct("weighted_payout", "strike"))
-    plain = F.min(F.struct("payout", "strike"))
-    per_dollar = STRIKE_SCALE / SHARES_PER_CONTRACT
-    return (
-        with_payout(book)
-        .groupBy(*EXPIRY_DAY)
-        .agg(
-            F.count("*").alias("strike_count"),
-            weighted["strike"].alias("max_pain_strike"),
-            (weighted["weighted_payout"].cast("double") / per_dollar).alias("total_pain"),
-            plain["strike"].alias("plain_strike"),
-            (plain["payout"].cast("double") / per_dollar).alias("plain_pain"),
-        )
+    priced = with_payout(strike_book(facts).select(*EXPIRY_DAY, "strike", *_LISTED))
+    least = priced.groupBy(*EXPIRY_DAY).agg(
+        F.count("*").alias("strike_count"),
+        _least("weighted_payout").alias("weighted"),
+        _least("payout").alias("plain"),
+    )
+    return least.select(
+        *EXPIRY_DAY,
+        "strike_count",
+        _strike_of("weighted").alias("max_pain_strike"),
+        _dollars_of("weighted").alias("total_pain"),
+        _strike_of("plain").alias("plain_strike"),
+        _dollars_of("plain").alias("plain_pain"),
     )
 
 
-def max_pain_nearest(pain: DataFrame) -> DataFrame:
-    """The max pain of each ticker-day's earliest expiry."""
-    return pain.groupBy(*TICKER_DAY).agg(
+def max_pain_nearest(facts: DataFrame) -> DataFrame:
+    """The max pain of each ticker-day's earliest expiry. Each strike is priced only once."""
+    priced = with_payout(front_strikes(strike_book(facts)))
+    ranges = priced.groupBy(*EXPIRY_DAY, BAND).agg(_least("weighted_payout").alias("least"))
+    fronts = ranges.repartition(*TICKER_DAY).groupBy(*EXPIRY_DAY).agg(F.min("least").alias("least"))
+    return fronts.groupBy(*TICKER_DAY).agg(
         F.min("expiry").alias("expiry"),
-        F.min_by("max_pain_strike", "expiry").alias("max_pain_strike"),
+        F.min_by(_strike_of("least"), "expiry").alias("max_pain_strike"),
     )

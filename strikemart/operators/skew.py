@@ -1,8 +1,8 @@
 """Exact operators for groups and join keys that are too large for one task.
 
-A group is cut into bands by a fixed function of its rows, such as a range of strikes. Rows only
-ever meet those of their own band, and the bands of a group exchange one row of totals each. So
-the plan is the same at every size, and nothing has to be measured or sampled first.
+A group is cut into bands, by a range of strikes or by quantiles of its own rows. Rows only ever
+meet those of their own band, and the bands of a group exchange one row of totals each. The plan is
+the same at every size, and no job has to run before it.
 """
 
 from collections.abc import Mapping, Sequence
@@ -19,6 +19,11 @@ Order = Sequence[str | Column]
 BAND = "band"
 HOLDERS_PER_TASK = 1000
 
+# One row in so many is drawn as a limit between bands. A group with too few draws stays whole.
+_ROWS_PER_LIMIT, _FEWEST_LIMITS = 32, 16
+# While they wait for their limits, the rows of a group lie in so many tasks.
+_SHARES = 16
+
 # Quantiles three rank errors to each side of the median, so that both middle values lie between.
 _BRACKET_ACCURACY = 10_000
 _BRACKET = [0.5 - 3 / _BRACKET_ACCURACY, 0.5 + 3 / _BRACKET_ACCURACY]
@@ -30,50 +35,81 @@ def by_band(rows: DataFrame, group: Sequence[str]) -> DataFrame:
 
 
 def with_running_sums(
-    rows: DataFrame, group: Sequence[str], order: Order, terms: Sequence[str]
+    rows: DataFrame, group: Sequence[str], order: Order, terms: Mapping[str, Column]
 ) -> DataFrame:
     """Add `<term>_running`, the sum through this row, and `<term>_total`, that of its group.
 
     `BAND` must never fall along `order`. Groups, bands and terms must not be null.
     """
-    banded = by_band(rows, group)
-    sums = banded.groupBy(*group, BAND).agg(*[F.sum(term).alias(term) for term in terms])
-    offsets = band_offsets(sums, group, terms)
-    return continue_sums(banded.join(offsets, [*group, BAND]), group, order, terms)
+    banded, first = by_band(rows, group), Window.unboundedPreceding
+    bands = Window.partitionBy(*group).orderBy(BAND)
+    frames = {
+        "before": bands.rowsBetween(first, -1),
+        "total": bands.rowsBetween(first, Window.unboundedFollowing),
+    }
+    sums = banded.groupBy(*group, BAND).agg(*[F.sum(terms[name]).alias(name) for name in terms])
+    offsets = sums.select(
+        *group,
+        BAND,
+        *[F.sum(it).over(frames[kind]).alias(f"{it}_{kind}") for it in terms for kind in frames],
+    )
+    through = Window.partitionBy(*group, BAND).orderBy(*order).rowsBetween(first, Window.currentRow)
+    running = {
+        f"{name}_running": F.sum(term).over(through) + F.coalesce(f"{name}_before", F.lit(0))
+        for name, term in terms.items()
+    }
+    return banded.join(offsets, [*group, BAND]).withColumns(running)
 
 
-def band_offsets(sums: DataFrame, group: Sequence[str], terms: Sequence[str]) -> DataFrame:
-    """Swap each band's sums for `<term>_before`, that of the lower bands, and `<term>_total`."""
-    summed = _window_sums(sums, group, [BAND], terms, "running", "total")
-    before = {f"{term}_before": F.col(f"{term}_running") - F.col(term) for term in terms}
-    return summed.withColumns(before).drop(*terms, *[f"{term}_running" for term in terms])
+def with_rank(rows: DataFrame, group: Sequence[str], order: Order, name: str) -> DataFrame:
+    """Number all rows of each group from 1. See `with_running_sums` for their `BAND`."""
+    banded = by_band(rows, group)
+    lower = Window.partitionBy(*group).orderBy(BAND).rowsBetween(Window.unboundedPreceding, -1)
+    counts = banded.groupBy(*group, BAND).count()
+    offsets = counts.select(*group, BAND, F.sum("count").over(lower).alias("_before"))
+    place = F.row_number().over(Window.partitionBy(*group, BAND).orderBy(*order))
+    rank = (place + F.coalesce("_before", F.lit(0))).cast("int").alias(name)
+    located = _with_optional(banded, offsets.where("_before > 0"), group)
+    return located.select(*rows.columns, rank)
 
 
-def continue_sums(
-    rows: DataFrame, group: Sequence[str], order: Order, terms: Sequence[str]
+def with_quantile_bands(
+    rows: DataFrame, group: Sequence[str], order: Order, band_bits: int = 9
 ) -> DataFrame:
-    """Add `<term>_running` to rows that have the `band_offsets` of their band."""
-    whole = {f"{t}_running": F.col(f"{t}_running") + F.col(f"{t}_before") for t in terms}
-    return _window_sums(rows, [*group, BAND], order, terms, "running").withColumns(whole)
+    """Add a `BAND` that cuts each large group into up to 2^`band_bits` like parts along `order`.
 
-
-def _window_sums(
-    rows: DataFrame, group: Sequence[str], order: Order, terms: Sequence[str], *kinds: str
-) -> DataFrame:
-    ordered = Window.partitionBy(*group).orderBy(*order)
-    frames = {
-        "running": ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow),
-        "total": ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
-    }
-    return rows.withColumns(
-        {f"{term}_{kind}": F.sum(term).over(frames[kind]) for term in terms for kind in kinds}
+    The limits are the sort keys with the smallest hashes: a quantile sketch that is merged
+    map-side, and is the same on every retry of a task. Whole keys are compared, so even a group
+    whose leading values all tie is divided. `order` must ascend.
+    """
+    keyed = rows.withColumn("_draw", F.xxhash64(*group, *order))
+    dealt = by_band(keyed.withColumn(BAND, F.col("_draw").bitwiseAND(_SHARES - 1)), group)
+    dealt = dealt.withColumn("_key", F.struct(*order))
+    by_draw = Window.partitionBy(*group).orderBy("_draw")
+    limits = (
+        dealt.where(F.col("_draw").between(0, 2**64 // _ROWS_PER_LIMIT))
+        .select(*group, "_key", F.row_number().over(by_draw).alias("_place"))
+        .where(F.col("_place") < 2**band_bits)
+        .groupBy(*group)
+        .agg(F.sort_array(F.collect_list("_key")).alias("_limits"))
+        .where(F.size("_limits") >= _FEWEST_LIMITS)
+        .withColumn(BAND, F.expr(f"explode(sequence(0L, {_SHARES - 1}L))"))
     )
+    found = _with_optional(dealt, limits, group).withColumn(BAND, F.lit(0))
+    # A binary search, unrolled so that it stays in generated code and never copies the limits.
+    for step in (2**bit for bit in reversed(range(band_bits))):
+        passed = f"get(_limits, {BAND} + {step - 1}) <= _key"
+        found = found.withColumn(BAND, F.expr(f"if({passed}, {BAND} + {step}, {BAND})"))
+    return found.select(*rows.drop(BAND).columns, BAND)
 
 
-def with_rank(rows: DataFrame, group: Sequence[str], order: Order, name: str) -> DataFrame:
-    """Number all rows of each group from 1. See `with_running_sums` for their `BAND`."""
-    counted = with_running_sums(rows.withColumn("_row", F.lit(1)), group, order, ["_row"])
-    return counted.select(*rows.columns, F.col("_row_running").cast("int").alias(name))
+def _with_optional(rows: DataFrame, bands: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Left-join a row for some bands. Were nulls unequal, Spark would filter them out on that side
+    alone, and the two would no longer share their shuffle.
+    """
+    keys = {name: f"_its_{name}" for name in [*group, BAND]}
+    same = [F.col(own).eqNullSafe(F.col(its)) for own, its in keys.items()]
+    return rows.join(bands.withColumnsRenamed(keys), same, "left").drop(*keys.values())
 
 
 def with_group_values(

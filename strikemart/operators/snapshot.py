@@ -4,17 +4,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strikemart import schemas
-from strikemart.functions.aggregates import stable_sum
-from strikemart.functions.fence import shared
-from strikemart.functions.numeric import percent
-from strikemart.operators.chain import strike_bands
-from strikemart.operators.exposure import by_exposure, by_open_interest, ranked_strikes, strike_book
-from strikemart.operators.max_pain import front_listing, with_nearest_pain
+from strikemart.functions.aggregates import first_by, stable_sum
+from strikemart.functions.numeric import gex_size, percent
+from strikemart.operators.exposure import by_open_interest, latest_spot, ranked_strikes, strike_book
+from strikemart.operators.max_pain import EXPIRY_DAY, front_strikes, with_payout
 from strikemart.operators.skew import BAND
 from strikemart.schemas import TICKER_DAY
 
-_MEASURED = "expiry option_type open_interest gex_contribution spot pull_ts_utc".split()
-
 
 def max_pain_distance(places: int | None = None) -> Column:
     """How far the spot is from max pain, as a percentage of the spot."""
@@ -24,30 +20,29 @@ def max_pain_distance(places: int | None = None) -> Column:
 def daily_snapshot(facts: DataFrame) -> DataFrame:
     """Spot, nearest max pain, net exposure, put/call ratio and the three busiest strikes.
 
-    All measures roll up together, from expiry and strike to strike to day. Facts that are
-    already clustered by `chain.strike_bands` stay where they are; only a row per band moves.
+    All measures roll up together. The facts are read once, and hashed down to a row of fixed
+    width per strike; facts that are clustered by `chain.strike_bands` stay where they are for it.
     """
-    clustered = facts.repartition(*strike_bands())
-    book = strike_book(shared(clustered, *facts.drop(*_MEASURED).columns))
-    strikes = book.groupBy(*TICKER_DAY, BAND, "strike").agg(
+    strikes = front_strikes(
+        strike_book(facts),
         stable_sum("net_gex").alias("net_gex"),
-        *[F.sum(name).alias(name) for name in ("total_oi", "call_oi", "put_oi")],
-        F.max("latest_quote").alias("latest_quote"),
-        F.min(F.struct(*by_exposure())).alias("top_exposure"),
-        front_listing(),
+        F.max(gex_size(F.col("net_gex"))).alias("top_size"),
+        F.sum("total_oi").alias("total_oi"),
+        F.sum("call_oi").alias("all_calls"),
+        F.sum("put_oi").alias("all_puts"),
+        *latest_spot(),
     )
-    least_pain = F.min(F.struct("front.expiry", "nearest_pain", "strike"))
-    within_band = Window.partitionBy(*TICKER_DAY, BAND).orderBy(*by_open_interest())
+    within_band = Window.partitionBy(*EXPIRY_DAY, BAND).orderBy(*by_open_interest())
     days = (
-        with_nearest_pain(strikes, book)
+        with_payout(strikes)
         .withColumn("oi_rank", F.row_number().over(within_band))
         .groupBy(*TICKER_DAY)
         .agg(
-            F.max("latest_quote")["spot"].alias("spot"),
-            least_pain["strike"].alias("max_pain_strike"),
+            *latest_spot(),
+            first_by("strike", "expiry", "weighted_payout", "strike").alias("max_pain_strike"),
             stable_sum("net_gex").alias("net_gex"),
-            F.min("top_exposure")["strike"].alias("top_gex_strike"),
-            F.try_divide(F.sum("put_oi"), F.sum("call_oi")).alias("pc_ratio"),
+            first_by("strike", -F.col("top_size"), "strike").alias("top_gex_strike"),
+            F.try_divide(F.sum("all_puts"), F.sum("all_calls")).alias("pc_ratio"),
             *ranked_strikes(3),
         )
     )

@@ -10,10 +10,10 @@ from strikemart.functions.dates import daily_series
 from strikemart.functions.fence import shared
 from strikemart.functions.numeric import PRICE_NOISE, gex_sign
 from strikemart.operators.calendar import EVENT_FLAGS, with_trading_day_no
-from strikemart.operators.exposure import strike_book
+from strikemart.operators.exposure import latest_spot, strike_book
 from strikemart.operators.indicators import bar_series
 from strikemart.operators.max_pain import EXPIRY_DAY, with_payout
-from strikemart.operators.skew import BAND, aggregate_with_medians
+from strikemart.operators.skew import aggregate_with_medians
 from strikemart.operators.trend import with_gex_alert, with_gex_regime
 from strikemart.operators.volatility import near_term
 from strikemart.schemas import BAR_DAY, TICKER_DAY
@@ -64,12 +64,11 @@ def alert_outcomes(daily: DataFrame, horizons: Sequence[int] = (1, 5, 20)) -> Da
 
 def max_pain_at_expiry(facts: DataFrame) -> DataFrame:
     """Whether the spot had closed in on an expiry's last known max pain by the day it expired."""
-    measures = [BAND, "strike", "contracts", "call_oi", "put_oi", "latest_quote"]
-    book = shared(strike_book(facts).select(*EXPIRY_DAY, *measures))
-    spot = F.max("latest_quote")["spot"].alias("spot")
-    spots = shared(book.groupBy("ticker", "pull_date").agg(spot))
+    listed = [*EXPIRY_DAY, "strike", "contracts", "call_oi", "put_oi"]
+    book = shared(strike_book(facts).select(*listed, "spot", "quote_order"))
+    spots = shared(book.groupBy("ticker", "pull_date").agg(*latest_spot()).drop("quote_order"))
     latest_first = -F.unix_date("pull_date")
-    last_known = with_payout(book.drop("latest_quote")).groupBy("ticker", "expiry").agg(
+    last_known = with_payout(book.select(*listed)).groupBy("ticker", "expiry").agg(
         F.max("pull_date").alias("last_pull_date"),
         first_by("strike", latest_first, "weighted_payout", "strike").alias("max_pain_strike"),
     )

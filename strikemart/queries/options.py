@@ -94,7 +94,7 @@ def max_pain_by_expiry(spark: SparkSession, folder: str) -> DataFrame:
 
 def max_pain_nearest(spark: SparkSession, folder: str) -> DataFrame:
     """The max pain of each ticker-day's earliest expiry."""
-    return max_pain.max_pain_nearest(max_pain_by_expiry(spark, folder))
+    return max_pain.max_pain_nearest(market_layers(spark, folder).facts)
 
 
 def daily_snapshot(spark: SparkSession, folder: str) -> DataFrame:
