@@ -1,11 +1,11 @@
 """Contract facts: the quotes fit for analysis, with gamma exposure and series type."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strikemart import schemas
 from strikemart.functions.labels import first_match
-from strikemart.operators.chain import occ_decode
+from strikemart.operators.chain import daily_chain, latest_quotes, occ_decode
 from strikemart.operators.skew import join_lookup
 from strikemart.schemas import CONTRACT, TICKER_DAY
 
@@ -86,6 +86,27 @@ def month_end_facts(facts: DataFrame) -> DataFrame:
     return last.select(*CONTRACT, "last.*")
 
 
+def last_facts(facts: DataFrame, days: int) -> DataFrame:
+    """The rows of each contract's last few days. Each map task sends on only that many."""
+    age = F.dense_rank().over(Window.partitionBy(*CONTRACT).orderBy(F.desc("pull_date")))
+    return facts.withColumn("_age", age).where(F.col("_age") <= days).drop("_age")
+
+
+def closing_chain(quotes: DataFrame, days: int) -> DataFrame:
+    """The rows of the daily chain that are each contract's `last_facts`, out of the raw pulls.
+
+    On a day with one pull, nothing can supersede a quote that qualifies. So only the quotes of
+    re-pulled days are shuffled to find their winners, and the rest of history is cut map-side.
+    """
+    several = (F.min("pull_ts_utc") < F.max("pull_ts_utc")).alias("_repulled")
+    repulled = quotes.groupBy(*TICKER_DAY).agg(several).where("_repulled")
+    marked = join_lookup(quotes, repulled, TICKER_DAY)
+    sure = occ_decode(marked.where(F.col("_repulled").isNull()))
+    winners = sure.unionByName(daily_chain(marked.where("_repulled"))).drop("_repulled")
+    # What is left of a single pull may still have come twice.
+    return latest_quotes(last_facts(winners.where(is_fact()), days), [*CONTRACT, "pull_date"])
+
+
 def recent_quotes(quotes: DataFrame, lookback_days: int = 0) -> DataFrame:
     """Cut the history down for reports on each ticker's latest day with facts.
 

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from strikemart.operators.quality import (
     FACT_GRAIN,
+    GREEK_NULL_COUNTS,
     any_null,
-    check_null_rate,
-    check_unique,
+    too_many_nulls,
     unknown_label,
 )
 from strikemart.schemas import CONTRACT_DAY, TICKER_DAY
@@ -36,32 +36,64 @@ def failed_tests(rows: DataFrame, conditions: Mapping[str, Column], name: str) -
 
 
 def pull_findings(chain: DataFrame, facts: DataFrame, flow: DataFrame) -> DataFrame:
-    """The `row_count` of each ticker-day and `finding`, and for spots of each `price`."""
-
-    def found(rows: DataFrame, price: Column | None = None, **conditions: Column) -> DataFrame:
-        named = failed_tests(rows, conditions, "finding")
-        return named.select(*TICKER_DAY, "finding", F.lit(price).cast("double").alias("price"))
-
-    always = F.lit(True)
-    findings = [
-        found(
-            chain,
-            chain_spot_not_null=any_null(["underlying_close"]),
-            keys_not_null=any_null(CONTRACT_DAY),
-            **{QUOTES: always},
-        ),
-        found(
-            facts,
-            F.col("spot"),
-            fact_type_not_null=any_null(["option_type"]),
-            keys_not_null=any_null([*CONTRACT_DAY, "expiry", "strike", "spot"]),
-            labels_accepted=unknown_label("option_type", "series_type"),
-            **{SPOT: always},
-        ),
-        found(flow, labels_accepted=unknown_label("flow_pressure_label")),
-        found(check_unique(chain, CONTRACT_DAY), keys_unique=always),
-        found(check_unique(facts, FACT_GRAIN), fact_grain_unique=always),
-        found(check_null_rate(facts), greek_null_rate=always),
+    """The `row_count` of each ticker-day and `finding`, and for spots of each `price`.
+
+    Each table is scanned once, by one aggregation that serves all its tests.
+    """
+    of_flow = _listed(flow.where(unknown_label("flow_pressure_label")), labels_accepted=F.lit(1))
+    findings = _chain_findings(chain).union(_fact_findings(facts)).union(of_flow)
+    grouped = findings.groupBy(*TICKER_DAY, "finding", "price")
+    return grouped.agg(F.sum("row_count").alias("row_count"))
+
+
+def _chain_findings(chain: DataFrame) -> DataFrame:
+    keys = chain.groupBy(*CONTRACT_DAY).agg(
+        F.count("*").alias("total"), F.count("underlying_close").alias("spots")
+    )
+    total = F.col("total")
+    return _listed(
+        keys,
+        chain_spot_not_null=total - F.col("spots"),
+        keys_not_null=F.when(any_null(CONTRACT_DAY), total),
+        keys_unique=total > 1,
+        **{QUOTES: total},
+    )
+
+
+def _fact_findings(facts: DataFrame) -> DataFrame:
+    """Facts are grouped in three ways at once: by their grain, by spot and by day."""
+    faults = {
+        "fact_type_not_null": any_null(["option_type"]),
+        "keys_not_null": any_null([*CONTRACT_DAY, "expiry", "strike", "spot"]),
+        "labels_accepted": unknown_label("option_type", "series_type"),
+    }
+    gaps = {name: any_null([column]) for name, column in GREEK_NULL_COUNTS.items()}
+    groups = (
+        facts.withColumns(faults | gaps)
+        .groupingSets([FACT_GRAIN, [*TICKER_DAY, "spot"], TICKER_DAY], *FACT_GRAIN, "spot")
+        .agg(
+            (F.grouping("expiry") == 0).alias("of_grain"),
+            (F.grouping("spot") == 0).alias("of_spot"),
+            F.count("*").alias("total"),
+            *[F.count_if(name).alias(name) for name in faults | gaps],
+        )
+    )
+    total, of_grain, of_spot = F.col("total"), F.col("of_grain"), F.col("of_spot")
+    return _listed(
+        groups,
+        F.col("spot"),
+        fact_grain_unique=of_grain & (total > 1),
+        greek_null_rate=~of_grain & ~of_spot & too_many_nulls(gaps),
+        **{name: F.when(of_spot, F.col(name)) for name in faults},
+        **{SPOT: F.when(of_spot, total)},
+    )
+
+
+def _listed(groups: DataFrame, price: Column | None = None, **counts: Column) -> DataFrame:
+    """A row for each finding, named by keyword, of which a group has some. True counts as 1."""
+    found = [
+        F.struct(F.lit(name).alias("finding"), count.cast("bigint").alias("row_count"))
+        for name, count in counts.items()
     ]
-    grouped = reduce(DataFrame.union, findings).groupBy(*TICKER_DAY, "finding", "price")
-    return grouped.agg(F.count("*").alias("row_count"))
+    at = F.lit(price).cast("double").alias("price")
+    return groups.select(*TICKER_DAY, at, F.inline(F.array(*found))).where("row_count > 0")

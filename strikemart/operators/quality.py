@@ -54,6 +54,7 @@ ACCEPTED_LABELS = {
 
 FACT_GRAIN = [*TICKER_DAY, "expiry", "strike", "option_type"]
 GREEK_NULL_COUNTS = {"null_gamma": "gamma", "null_delta": "delta", "null_iv": "implied_vol"}
+NULL_RATE_LIMIT = 0.05
 BASELINE_DAYS = 5
 
 
@@ -184,18 +185,23 @@ def check_counted_rows(
     return failing.select(*TICKER_DAY, "row_count", *defaults)
 
 
+def too_many_nulls(counts: Collection[str], limit: float = NULL_RATE_LIMIT) -> Column:
+    """Whether any of a group's counts of nulls is more than `limit` of its `total`."""
+    return reduce(or_, [F.col(name) / F.col("total") > limit for name in counts])
+
+
 def check_null_rate(
     rows: DataFrame,
     counts: Mapping[str, str] = GREEK_NULL_COUNTS,
     group: Sequence[str] = TICKER_DAY,
-    limit: float = 0.05,
+    limit: float = NULL_RATE_LIMIT,
 ) -> DataFrame:
     """The groups in which any {count name: column} is null in more than `limit` of the rows."""
     counted = rows.groupBy(*group).agg(
         F.count("*").alias("total"),
         *[F.count_if(F.col(column).isNull()).alias(name) for name, column in counts.items()],
     )
-    return counted.where(reduce(or_, [F.col(name) / F.col("total") > limit for name in counts]))
+    return counted.where(too_many_nulls(counts, limit))
 
 
 def check_zscore(

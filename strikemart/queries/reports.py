@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strikemart.operators import calendar, load_log, market, ranking, reports, trend
 from strikemart.operators.chain import daily_chain
+from strikemart.operators.contracts import closing_chain, contract_facts
 from strikemart.operators.exposure import strike_book
+from strikemart.operators.flow import flow_pressure
 from strikemart.queries.common import (
     REPORT_DAY,
     held_layers,
@@ -30,7 +32,8 @@ def top_gex_strikes(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_flow_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The five largest flow alerts of each ticker's latest day."""
-    return reports.top_flow_alerts(market_layers(spark, folder, CONTRACT).flow)
+    last_two = contract_facts(closing_chain(Inputs(spark, folder).quotes, 2))
+    return reports.top_flow_alerts(flow_pressure(last_two))
 
 
 def oi_leaders(spark: SparkSession, folder: str) -> DataFrame:

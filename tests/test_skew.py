@@ -10,15 +10,31 @@ from pyspark.sql import functions as F
 
 from strikemart.functions.symbols import strike_band
 from strikemart.operators.chain import daily_chain, strike_bands
+from strikemart.operators.exposure import strike_gex
+from strikemart.operators.findings import pull_findings
 from strikemart.operators.skew import BAND, aggregate_with_medians, fan_out, join_lookup, with_rank
+from strikemart.queries.common import held_layers
 from strikemart.queries.definitions import definition
 from strikemart.queries.index import all_queries
 from strikemart.session import default_setting
 from strikemart.sources.inputs import Inputs
-from tests.builders import MONDAY, day, frame, quote, symbol, tuples, write_inputs
+from strikemart.sources.scratch import materialize
+from tests.builders import (
+    MONDAY,
+    day,
+    fact,
+    facts_of,
+    frame,
+    quote,
+    symbol,
+    tuples,
+    values,
+    write_inputs,
+)
 from tests.compare import assert_same_rows, run_sql
 
 QUERIES = all_queries()
+SUMMARIES = ["strike_gex", "max_pain_by_expiry", "max_pain_nearest", "daily_snapshot"]
 
 
 @pytest.fixture
@@ -29,9 +45,10 @@ def fixed_tasks(spark):
 
 @pytest.fixture(scope="module")
 def hot_day(tmp_path_factory):
-    """One ticker-day with 2,400 contracts, among days with 8."""
+    """One ticker-day with 2,400 contracts, among days with 8 and one with far-flung strikes."""
     rng = random.Random(2)
     strikes = {0: [10 + n / 30 for n in range(600)], 1: [20, 25], 2: [20, 25]}
+    strikes[3] = range(5, 900, 45)
     quotes = [
         quote(
             symbol(strike, side, day(expiry)),
@@ -67,7 +84,7 @@ def quote_scans(plan):
     return len(re.findall(r"FileScan parquet \[[^]]*option_symbol", plan))
 
 
-@pytest.mark.parametrize("name", ["strike_gex", "max_pain_by_expiry", "daily_snapshot"])
+@pytest.mark.parametrize("name", SUMMARIES)
 def test_a_hot_day_among_cold_ones_gives_the_same_rows(spark, hot_day, fixed_tasks, name):
     with default_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         assert_same_rows(QUERIES[name](spark, hot_day), run_sql(definition(name), hot_day))
@@ -78,6 +95,14 @@ def test_a_hot_day_is_cleaned_and_ranked_in_several_tasks(spark, hot_day, fixed_
     assert largest_task_share(QUERIES["strike_gex"](spark, hot_day)) < 0.35
 
 
+@pytest.mark.parametrize("step", [0, 1e-9], ids=["equal", "alike"])
+def test_a_day_of_like_exposures_is_ranked_in_several_tasks(spark, fixed_tasks, step):
+    rows = [fact(20 + n / 1000, gex_contribution=5 - n * step) for n in range(3000)]
+    ranked = strike_gex(facts_of(spark, fact(1, gex_contribution=1e12), *rows))
+    assert largest_task_share(ranked) < 0.35
+    assert values(ranked, "gex_rank", by="strike") == list(range(1, 3002))
+
+
 @pytest.mark.parametrize(
     "name", ["strike_gex", "max_pain_by_expiry", "daily_snapshot", "iv_smile_fit"]
 )
@@ -147,17 +172,16 @@ def test_medians_are_exact_for_groups_of_any_size(spark):
     [
         ("occ_decode", 1),
         ("flow_pressure", 2),
-        ("top_flow_alerts", 2),
         ("contract_lifecycle", 1),
-        ("daily_snapshot", 4),
-        ("max_pain_by_expiry", 4),
-        ("gex_flip_alert", 5),
+        ("daily_snapshot", 5),
+        ("max_pain_by_expiry", 5),
+        ("gex_flip_alert", 6),
         ("bar_regime", 2),
         ("wilder_indicators", 2),
     ],
 )
 def test_layers_share_their_shuffles(spark, awkward, capsys, name, shuffles):
-    """Only one shuffle moves quotes. Any others move a few rows per band, expiry or day."""
+    """Only one shuffle moves quotes. Any others move a row per strike, band, expiry or day."""
     rows = QUERIES[name](spark, awkward)
     with default_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         assert final_plan(rows, capsys).count("- Exchange hashpartitioning") == shuffles
@@ -172,6 +196,48 @@ def test_the_quotes_are_scanned_once(spark, awkward, capsys, name):
     assert quote_scans(final_plan(QUERIES[name](spark, awkward), capsys)) == 1
 
 
+@pytest.mark.parametrize("name", SUMMARIES)
+def test_quotes_are_cleaned_once_and_summed_by_hashing(spark, hot_day, capsys, name):
+    plan = final_plan(QUERIES[name](spark, hot_day), capsys)
+    assert len(re.findall(r"- Window \[row_number.*pull_ts_utc#\d+ DESC", plan)) == 1
+    assert quote_scans(plan) == 1 and "SortAggregate" not in plan
+
+
+def shuffled_rows(rows):
+    """How many rows each shuffle of a query wrote."""
+
+    def below(plan):
+        name = plan.nodeName()
+        if name == "Exchange":
+            yield plan.metrics().apply("shuffleRecordsWritten").value()
+        if name.endswith("QueryStage"):
+            yield from below(plan.plan())
+        for number in range(plan.children().size()):
+            yield from below(plan.children().apply(number))
+
+    rows.collect()
+    return list(below(rows._jdf.queryExecution().executedPlan().executedPlan()))
+
+
+def test_the_latest_alerts_shuffle_only_each_contracts_last_facts(spark, tmp_path):
+    contracts = [symbol(strike, expiry=day(900)) for strike in range(1, 11)]
+    history = [quote(it, on, open_interest=150 * on) for it in contracts for on in range(300)]
+    withdrawn = [quote(contracts[0], on, 22, open_interest=0) for on in (297, 298)]
+    folder = write_inputs(tmp_path, option_quotes=[*history, history[-1]])
+    write_inputs(tmp_path, option_quotes=withdrawn, warrant_positions=[])
+
+    alerts = QUERIES["top_flow_alerts"](spark, folder)
+    *of_quotes, of_days = sorted(shuffled_rows(alerts))
+    assert of_days == 300 + len(withdrawn) and 0 < sum(of_quotes) < 10 * len(contracts)
+    assert tuples(alerts, "strike oi_delta_1d") == [(1, 450), *[(n, 150) for n in (2, 3, 4, 5)]]
+
+
+def test_the_findings_scan_each_table_once(spark, awkward, capsys):
+    layers = held_layers(spark, awkward, lambda _, rows: materialize(rows))
+    plan = plan_of(pull_findings(layers.chain, layers.facts, layers.flow), capsys)
+    assert plan.count("FileScan") == 3
+
+
 def test_the_dashboard_fans_positions_out_once(spark, awkward, capsys):
     plan = plan_of(QUERIES["dashboard"](spark, awkward), capsys)
     assert plan.count("FileScan parquet [position_id") == 1
