@@ -5,7 +5,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,14 +16,18 @@ from strikemart.plans.bar_load import load_bars
 from strikemart.plans.briefing import EmptyDashboardError, read_briefing
 from strikemart.plans.calendar_load import load_calendar
 from strikemart.plans.chain_load import audit_documents, backfill_chain, load_chain
-from strikemart.plans.marts import build_bar_mart, build_options_mart
+from strikemart.plans.documentation import publish_catalog
+from strikemart.plans.marts import build_bar_mart, build_options_mart, read_step_log
 from strikemart.plans.modelling import MODELS, apply_model, train_model
 from strikemart.plans.recovery import recover_loads
 from strikemart.plans.refresh import refresh_snapshot
 from strikemart.plans.run import utc_now
 from strikemart.plans.scorecard import score_marts
+from strikemart.plans.spot_fallback import mend_spots
+from strikemart.plans.upkeep import GRACE, compact_tables
 from strikemart.queries.index import all_queries
 from strikemart.session import get_session
+from strikemart.sources import catalog
 from strikemart.streaming import bars, documents, quotes
 
 # Jobs that take nothing but a source and a target folder. The second kind stores a report in the
@@ -35,6 +39,8 @@ REPORTING_JOBS = {
     "audit-documents": audit_documents,
     "recover-loads": recover_loads,
 }
+# Jobs that take the folders of both built marts, and store and return a report.
+MART_JOBS = {"mend-spots": mend_spots, "catalog": publish_catalog}
 STREAMS = {
     stream.name: stream
     for stream in (
@@ -67,6 +73,21 @@ def _run_reporting_job(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(REPORTING_JOBS[args.command](spark, args.source, args.target), args)
 
 
+def _run_mart_job(spark: SparkSession, args: argparse.Namespace) -> None:
+    _deliver(MART_JOBS[args.command](spark, args.target, args.bar_mart or args.target), args)
+
+
+def _show_steps(spark: SparkSession, args: argparse.Namespace) -> None:
+    steps = read_step_log(spark, args.target)
+    steps.orderBy(steps.run_no.desc(), "mart", "step").show(args.rows, truncate=60)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    tables = {f"{args.target}/{name}": stream.deltas for name, stream in STREAMS.items()}
+    tables[args.target] = [spec for spec in catalog.ALL if spec.atomic]
+    compact_tables(spark, tables, timedelta(hours=args.grace_hours))
+
+
 def _use_model(spark: SparkSession, args: argparse.Namespace) -> None:
     job = train_model if args.command == "train" else apply_model
     _deliver(job(spark, args.target, args.name, args.start, args.model), args)
@@ -157,6 +178,20 @@ def build_parser() -> argparse.ArgumentParser:
         report = command(name, _summary(job), _run_reporting_job, "source", "target")
         report.add_argument("--output", help=_OUTPUT)
 
+    for name, job in MART_JOBS.items():
+        both = command(name, _summary(job), _run_mart_job, "target")
+        both.add_argument("--bar-mart", help="folder of the bar mart; default the target")
+        both.add_argument("--output", help=_OUTPUT)
+
+    steps = command("steps", _summary(read_step_log), _show_steps, "target")
+    steps.add_argument("--rows", type=int, default=40, help="of the latest runs; default 40")
+
+    compact = command("compact", _summary(compact_tables), _compact, "target")
+    hours = GRACE / timedelta(hours=1)
+    compact.add_argument(
+        "--grace-hours", type=float, default=hours, help=f"the longest read; default {hours:g}"
+    )
+
     load = command("load-bars", _summary(load_bars), _load_bars, "source", "target")
     load.add_argument(
         "--lookback-days", type=int, default=LOOKBACK_DAYS, help="for pulls that do not state one"

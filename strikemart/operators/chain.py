@@ -71,11 +71,6 @@ def newest_entries(entries: DataFrame) -> DataFrame:
     return first_per_key(entries, CONTRACT_DAY, order).drop("entry_no")
 
 
-def merge_newest(stored: DataFrame, entries: DataFrame) -> DataFrame:
-    """Merge document entries into a chain so that neither their order nor a replay matters."""
-    return newest_entries(stored.unionByName(occ_decode(entries), allowMissingColumns=True))
-
-
 def with_backfill_outcome(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     """Say of each late quote whether it is 'inserted', 'replaced' the stored one or 'kept' it."""
     before = stored.select(

@@ -1,6 +1,8 @@
 """The log of loads: what to record for each document, and what the records say."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strikemart.functions.aggregates import sum_where
@@ -50,6 +52,26 @@ def with_ticker(log: DataFrame) -> DataFrame:
     return named.withColumn("ticker", json_string(F.col("ticker")))
 
 
+def step_log(log: DataFrame, marts: Mapping[str, str]) -> DataFrame:
+    """How far each daily run got: a row per named step that it reached, for each {job: mart}.
+
+    A mart's runs are numbered from 1 by their start. One that was killed shows a step without end.
+    """
+    mart = first_match({name: F.col("source_name") == job for job, name in marts.items()})
+    config = parse_object(F.col("config_json"), "run string, step string")
+    records = (
+        log.where(F.col("source_name").isin(*marts))
+        .withColumns({"mart": mart, "run": config["run"], "step": config["step"]})
+        .withColumn("run_start", F.min("started_at").over(Window.partitionBy("mart", "run")))
+    )
+    run_no = F.dense_rank().over(Window.partitionBy("mart").orderBy("run_start", "run"))
+    return records.withColumn("run_no", run_no).dropna(subset="step").select(
+        *"mart run_no step run_status rows_ingested".split(),
+        F.col("completed_at").isNotNull().alias("completed"),
+        "error_message",
+    )
+
+
 def load_retry_plan(log: DataFrame) -> DataFrame:
     """The loads of which no attempt succeeded or was skipped, each with its last attempt."""
     last = F.max(F.struct("started_at", "job_id", "run_status", "error_message"))

@@ -48,6 +48,20 @@ def missing_rows(batch: DataFrame, target: DataFrame, key: Sequence[str]) -> Dat
     return batch.join(target.select(*key), list(key), "left_anti").select(*batch.columns)
 
 
+def newer_rows(
+    batch: DataFrame, target: DataFrame, key: Sequence[str], stamps: Sequence[str]
+) -> DataFrame:
+    """Batch rows whose key `target` lacks, or holds with earlier `stamps`. Null is the earliest."""
+    stored = target.select(*key, F.struct(*stamps).alias("_stored"))
+    is_newer = F.col("_stored").isNull() | (F.col("_stored") < F.struct(*stamps))
+    return batch.join(stored, list(key), "left").where(is_newer).select(*batch.columns)
+
+
 def insert_missing(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add the batch rows with a new key, so that the first write of a key wins."""
     return target.unionByName(missing_rows(batch, target, key))
+
+
+def differences(one: DataFrame, other: DataFrame) -> DataFrame:
+    """The distinct rows that only one of two tables has."""
+    return one.subtract(other).unionByName(other.subtract(one))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from strikemart.operators.bars import LOOKBACK_DAYS, daily_bars
 from strikemart.plans.run import Run, start_run
 from strikemart.sources import catalog
+from strikemart.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -23,19 +24,23 @@ class BarLoad(NamedTuple):
 def load_bars(
     spark: SparkSession, source: str, target: str, lookback_days: int = LOOKBACK_DAYS
 ) -> BarLoad:
-    """Insert the days that are not stored yet. A stored bar is never changed."""
+    """Insert the days that are not stored yet. A stored bar is never changed.
+
+    Readers see the whole batch or nothing of it, even if the load is killed.
+    """
     with start_run(spark, "load_bars", source, target) as run:
         return update_bars(run, lookback_days)
 
 
 def update_bars(run: Run, lookback_days: int = LOOKBACK_DAYS) -> BarLoad:
-    """The step of `load_bars`. Its counts come from Parquet footers."""
-    with run.step(catalog.BARS.name, lookback_days=lookback_days) as step:
-        table = run.table(catalog.BARS)
-        before = 0 if table.is_empty() else table.read().count()
+    """The step of `load_bars`. Its counts come from the Parquet footers of the touched months."""
+
+    def load(table: Table) -> int:
+        before = table.row_count()
         table.insert_missing(daily_bars(run.inputs.vendor_bars, lookback_days))
-        bars = table.read()
-        total = bars.count()
-        step.rows_ingested = total - before
-        log.info("inserted %d bars, %d in total", step.rows_ingested, total)
-        return BarLoad(bars, step.rows_ingested, total)
+        return table.row_count() - before
+
+    table = run.update(catalog.BARS, load, lookback_days=lookback_days)
+    loaded = BarLoad(table.read(), run.rows_loaded, table.row_count())
+    log.info("inserted %d bars, %d in total", loaded.inserted, loaded.total)
+    return loaded

@@ -1,37 +1,42 @@
-"""Reading the daily briefing from a built options mart."""
+"""Reading the daily briefing, or any table's latest days, from a built options mart."""
 
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strikemart.operators.calendar import upcoming_events
 from strikemart.operators.dashboard import briefing
-from strikemart.operators.ranking import latest_days
 from strikemart.operators.reports import top_flow_alerts, top_gex_strikes
 from strikemart.session import together
 from strikemart.sources import catalog
-from strikemart.sources.scratch import materialize
-from strikemart.sources.tables import Table
+from strikemart.sources.tables import Table, TableSpec
 
-_LISTED = (catalog.STRIKE_GEX, catalog.FLOW_PRESSURE)
+_BRIEFED = (catalog.DASHBOARD, catalog.STRIKE_GEX, catalog.FLOW_PRESSURE)
+_OF_FLOW = (catalog.FLOW_PRESSURE, catalog.FLOW_SUMMARY)
 
 
 class EmptyDashboardError(RuntimeError):
     """The mart has not been built, or holds no day to report on."""
 
 
-def _read_latest(table: Table) -> DataFrame:
-    """Each ticker's latest day. Only the key columns of other partitions are read."""
-    return table.read_matching(materialize(latest_days(table.read())))
+def read_latest(spark: SparkSession, target: str, spec: TableSpec) -> DataFrame:
+    """A layer's rows on each ticker's latest day with facts; for flow, its latest with flow.
+
+    The daily run stores those days in a table with a row per ticker. They name the partitions to
+    read, and no other is listed or opened.
+    """
+    day = F.col("flow_date" if spec in _OF_FLOW else "pull_date").alias("pull_date")
+    days = Table(spark, target, catalog.LATEST_DAYS).read().select("ticker", day).dropna()
+    return Table(spark, target, spec).read_matching(days)
 
 
 def read_briefing(spark: SparkSession, target: str, as_of: date) -> DataFrame:
     """One briefing per position, with the events from `as_of` on. The mart is not changed."""
-    dashboard = Table(spark, target, catalog.DASHBOARD)
-    if dashboard.read().isEmpty():
+    reads = [partial(read_latest, spark, target, spec) for spec in _BRIEFED]
+    latest, strikes, flow = together(spark, *reads)
+    if latest.isEmpty():
         raise EmptyDashboardError(f"no dashboard rows in {target}; build the options mart first")
-    tables = [dashboard, *[Table(spark, target, spec) for spec in _LISTED]]
-    latest, strikes, flow = together(spark, *[partial(_read_latest, table) for table in tables])
     events = upcoming_events(Table(spark, target, catalog.EVENTS).read(), as_of)
     return briefing(latest, top_gex_strikes(strikes), top_flow_alerts(flow), events)

@@ -11,6 +11,7 @@ from strikemart.plans.assertions import count_rows, tally
 from strikemart.plans.run import Run, start_run
 from strikemart.session import together
 from strikemart.sources import catalog
+from strikemart.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -22,25 +23,32 @@ def load_calendar(spark: SparkSession, source: str, target: str) -> DataFrame:
 
 
 def publish_calendar(run: Run) -> DataFrame:
-    """The steps of `load_calendar`. Faulty dates stop it before any stored list is touched."""
-    with run.step("calendar_lists"):
+    """The step of `load_calendar`. Faulty dates stop it before any stored list is touched."""
+
+    def store(calendar: Table) -> None:
         holidays, events = run.inputs.holidays, run.inputs.events
         unknown_types = check_accepted_values(events, "event_type")
-        faults = tally(
-            count_rows("holidays without a date", check_not_null(holidays, ["holiday_date"])),
-            count_rows("repeated holiday dates", check_unique(holidays, ["holiday_date"])),
-            count_rows("events without a date", check_not_null(events, ["event_date"])),
-            count_rows("unknown event types", unknown_types),
-        )
-        found = dict(faults.where(F.col("failures") > 0).select("test_name", "failures").collect())
-        if unknown := found.pop("unknown event types", 0):
-            log.warning("%d unknown event types: see %s", unknown, catalog.UNKNOWN_EVENT_TYPES.name)
-        if found:
-            raise ValueError(f"the calendar lists are faulty: {found}")
+        _check_lists(holidays, events, unknown_types)
         together(
             run.spark,
             lambda: run.table(catalog.HOLIDAYS).publish(holidays),
             lambda: run.table(catalog.EVENTS).publish(events),
             lambda: run.table(catalog.UNKNOWN_EVENT_TYPES).publish(unknown_types),
+            lambda: calendar.publish(trading_calendar(date_spine(run.spark), holidays, events)),
         )
-    return run.publish(catalog.CALENDAR, trading_calendar(date_spine(run.spark), holidays, events))
+
+    return run.update(catalog.CALENDAR, store).read()
+
+
+def _check_lists(holidays: DataFrame, events: DataFrame, unknown_types: DataFrame) -> None:
+    faults = tally(
+        count_rows("holidays without a date", check_not_null(holidays, ["holiday_date"])),
+        count_rows("repeated holiday dates", check_unique(holidays, ["holiday_date"])),
+        count_rows("events without a date", check_not_null(events, ["event_date"])),
+        count_rows("unknown event types", unknown_types),
+    )
+    found = dict(faults.where(F.col("failures") > 0).select("test_name", "failures").collect())
+    if unknown := found.pop("unknown event types", 0):
+        log.warning("%d unknown event types: see %s", unknown, catalog.UNKNOWN_EVENT_TYPES.name)
+    if found:
+        raise ValueError(f"the calendar lists are faulty: {found}")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from strikemart.operators import chain, documents, load_log, merge
 from strikemart.plans.run import Run, start_run, utc_now
-from strikemart.schemas import CONTRACT_DAY, DELIVERY
+from strikemart.schemas import DELIVERY
 from strikemart.session import together
 from strikemart.sources import catalog
 from strikemart.sources.chain_table import ChainTable
@@ -47,15 +47,10 @@ def receiving(
         yield table, documents.quote_rows(entries)
 
 
-def _stored_from_first_day(table: Table, batch: DataFrame) -> DataFrame:
-    """The only stored days that can make a batch row late: those from the batch's first on."""
-    days = table.days_of(batch)
-    return table.read_since(days[0]) if days else table.read_days(days)
-
-
 def load_chain(spark: SparkSession, source: str, target: str) -> DataFrame:
     """The daily load: add new days, replace quotes of each ticker's latest day, refuse older days.
 
+    Readers see the whole batch or nothing of it, even if the load is killed.
     Returns the whole chain. A document that an earlier load has seen is not even parsed again.
     """
     with start_run(spark, "load_chain", source, target) as run:
@@ -63,24 +58,40 @@ def load_chain(spark: SparkSession, source: str, target: str) -> DataFrame:
 
 
 def update_chain(run: Run) -> ChainTable:
-    """The step of `load_chain`."""
-    with run.step(catalog.CHAIN.name) as step:
-        loaded = run.table(catalog.LOADED_DOCUMENTS)
-        waiting = _waiting(run.inputs.documents, loaded)
+    """The step of `load_chain`. Of the stored chain it reads only what it has just written."""
+
+    def load(_: Table) -> int:
+        loaded, landing = run.table(catalog.LOADED_DOCUMENTS), run.inputs.folder.path
+        seen = (loaded.read_note("landed") or {}).get(landing, {})
+        landed, seen = run.inputs.new_documents(seen)
+        waiting = waiting_documents(landed, loaded)
         with receiving(waiting, run.inputs, run.target) as (table, batch):
-            on_time = merge.on_time_rows(batch, _stored_from_first_day(table, batch), "pull_date")
+            on_time = merge.on_time_rows(batch, table.high_water_marks(), "pull_date")
             winners = materialize(chain.occ_decode(chain.newest_entries(on_time)))
-        table.replace(winners, winners.select(*CONTRACT_DAY))
-        step.rows_ingested, _ = together(run.spark, winners.count, lambda: loaded.append(waiting))
-        return table
+        table.upsert(winners)
+        count, *_ = together(
+            run.spark, winners.count, table.high_water_marks, lambda: loaded.append(waiting)
+        )
+        loaded.write_note("landed", {landing: seen})
+        return count
+
+    run.update(catalog.CHAIN, load)
+    return ChainTable(run.spark, run.target, catalog.CHAIN)
 
 
-def _waiting(landed: DataFrame, loaded: Table) -> DataFrame:
-    """The documents not loaded yet. They are found by their stamps, without reading a payload."""
+def waiting_documents(landed: DataFrame, loaded: Table) -> DataFrame:
+    """The documents not loaded yet. They are found by their stamps, without reading a payload.
+
+    The scan for their payloads skips other dates, and files that landed before the first of them.
+    """
     if loaded.is_empty():
         return landed
-    new = materialize(merge.missing_rows(landed.select(*DELIVERY), loaded.read(), DELIVERY))
-    return landed.where(F.col("pull_date").isin(loaded.days_of(new))).join(new, DELIVERY, "semi")
+    stamps = landed.select(*DELIVERY)
+    new = materialize(merge.missing_rows(stamps, loaded.read_around(stamps), DELIVERY))
+    days, first = new.agg(F.collect_set("pull_date"), F.unix_micros(F.min("landed_at"))).first()
+    since = F.timestamp_micros(F.lit(first or 0))
+    recent = landed.where(F.col("pull_date").isin(days) & (F.col("landed_at") >= since))
+    return recent.join(new, DELIVERY, "semi")
 
 
 def backfill_chain(spark: SparkSession, source: str, target: str) -> DataFrame:
@@ -92,20 +103,23 @@ def backfill_chain(spark: SparkSession, source: str, target: str) -> DataFrame:
     with start_run(spark, "backfill_chain", source, target) as run:
         with run.step(catalog.CHAIN.name, backfill=True) as step:
             with receiving(run.inputs.documents, run.inputs, run.target) as (table, batch):
-                refused = merge.late_rows(batch, _stored_from_first_day(table, batch), "pull_date")
+                refused = merge.late_rows(batch, table.high_water_marks(), "pull_date")
                 late = materialize(chain.newest_entries(refused))
             outcomes = materialize(chain.with_backfill_outcome(late, table.read_around(late)))
             report, reports = chain.backfill_report(outcomes), run.table(catalog.BACKFILL_OUTCOMES)
             reports.insert_missing(report)
             accepted = chain.occ_decode(outcomes.where(F.col("outcome") != "kept"))
-            table.replace(accepted, accepted.select(*CONTRACT_DAY))
-            step.rows_ingested = accepted.count()
+            table.upsert(accepted)
+            run.rows_loaded = step.rows_ingested = accepted.count()
         return reports.read_matching(report.select(*reports.spec.key))
 
 
 def merge_entries(table: Table, entries: DataFrame) -> None:
-    """Merge quotes of any day into the chain. The outcome is the same in any order of calls."""
-    table.merge(entries, chain.merge_newest)
+    """Merge quotes of any day into the chain. The outcome is the same in any order of calls.
+
+    Only quotes that win are written. A stored one that comes from no document loses a tie.
+    """
+    table.upsert_newer(chain.occ_decode(chain.newest_entries(entries)), ["pull_ts_utc", "doc_id"])
 
 
 def audit_documents(spark: SparkSession, source: str, target: str) -> DataFrame:

@@ -17,11 +17,13 @@ from strikemart.operators import (
     indicators,
     positions,
     snapshot,
+    spots,
     trend,
     volatility,
 )
 from strikemart.operators.findings import pull_findings
 from strikemart.operators.indicators import RegimeSettings
+from strikemart.operators.ranking import latest_days
 from strikemart.schemas import TICKER_DAY
 from strikemart.session import built_once, together
 from strikemart.sources import catalog
@@ -58,12 +60,19 @@ LAZY = sharing()
 
 
 class OptionLayers:
-    """The options mart over a daily chain."""
+    """The options mart over a daily chain. Quotes without a spot take one from `fallbacks`."""
 
-    def __init__(self, daily: DataFrame, holdings: DataFrame | None = None, keep: Keep = LAZY):
+    def __init__(
+        self,
+        daily: DataFrame,
+        holdings: DataFrame | None = None,
+        keep: Keep = LAZY,
+        fallbacks: DataFrame | None = None,
+    ):
         self.chain = daily
         self.positions = holdings
         self._keep = keep
+        self._fallbacks = fallbacks
 
     def build(self, *names: str) -> None:
         """Ask for layers side by side. Each waits for those below it, which are built once."""
@@ -83,8 +92,10 @@ class OptionLayers:
 
     @built_once
     def facts(self) -> DataFrame:
-        rows = contracts.contract_facts(self.chain, self.positions)
-        return self._keep(catalog.CONTRACT_FACTS, rows)
+        quotes = self.chain
+        if self._fallbacks is not None:
+            quotes = spots.with_fallback_spots(quotes, self._fallbacks)
+        return self._keep(catalog.CONTRACT_FACTS, contracts.contract_facts(quotes, self.positions))
 
     @built_once
     def month_ends(self) -> DataFrame:
@@ -156,6 +167,37 @@ class OptionLayers:
         rows = dashboard.dashboard(self.valued_days(self.market_days), self.positions, self.marks)
         return self._keep(catalog.DASHBOARD, rows)
 
+    @built_once
+    def latest_days(self) -> DataFrame:
+        with_flow = latest_days(self.flow_summary).withColumnRenamed("pull_date", "flow_date")
+        rows = latest_days(self.trend).join(with_flow, "ticker", "left")
+        return self._keep(catalog.LATEST_DAYS, rows)
+
+
+class LatestLayers(OptionLayers):
+    """Flow, marks and the dashboard for each ticker's latest day alone.
+
+    A contract's last two facts are all that they need, so no contract's history is sorted. Flow
+    of earlier days is incomplete.
+    """
+
+    @built_once
+    def _last_facts(self) -> DataFrame:
+        return materialize(contracts.last_facts(self.facts, 2))
+
+    def flow_history(self) -> DataFrame:
+        return self._last_facts
+
+    def mark_history(self) -> DataFrame:
+        return self._last_facts
+
+    def valued_days(self, rows: DataFrame) -> DataFrame:
+        return rows.join(latest_days(self._last_facts), TICKER_DAY, "left_semi")
+
+    @built_once
+    def strike_gex(self) -> DataFrame:
+        return exposure.strike_gex(self.valued_days(self._last_facts))
+
 
 class BarLayers:
     """The bar mart over one bar per ticker and day."""

@@ -2,39 +2,55 @@
 
 Steps that do not depend on each other run side by side. Once one raises an error no other
 starts, and the load log records it. Every step either replaces whole partitions or merges by
-key, so a second run, or one after a stop, leaves the same tables. Failed tests are stored for
-the operator; they withhold nothing.
+key, so a second run, or one after a stop, leaves the same tables; it skips the steps that are
+finished and whose inputs are unchanged. Failed tests are stored for the operator; they withhold
+nothing. `on_step` is called with the record of each step that is about to do its work.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from strikemart.operators.indicators import RegimeSettings
+from strikemart.operators.load_log import step_log
 from strikemart.plans.assertions import assert_bar_mart, assert_options_mart
 from strikemart.plans.bar_load import update_bars
 from strikemart.plans.calendar_load import publish_calendar
 from strikemart.plans.chain_load import update_chain
-from strikemart.plans.layers import BarLayers, OptionLayers
-from strikemart.plans.restatement import RestatedLayers, record_position_changes
-from strikemart.plans.run import Source, start_run
+from strikemart.plans.layers import BarLayers
+from strikemart.plans.restatement import RestatedLayers, full_layers, record_position_changes
+from strikemart.plans.run import DailyRun, OnStep, Source, logged
 from strikemart.session import together
 from strikemart.sources import catalog
 from strikemart.sources.chain_table import DAILY_RUN, REFRESH
+from strikemart.sources.tables import Table
 
-# Asking for these layers builds all that the options mart stores.
+_OPTIONS_JOB, _BAR_JOB = "options_mart", "bar_mart"
+_SHARED_INPUTS = ["market_holidays", "macro_events", "instruments"]
+_OPTION_INPUTS = [*_SHARED_INPUTS, "option_quotes", "chain_documents", "warrant_positions"]
+_BAR_INPUTS = [*_SHARED_INPUTS, "vendor_bars"]
+# Asking for these layers builds all that the options mart stores before its dashboard.
 _OPTION_LAYERS = """
-    strike_gex month_ends alerts iv_percentile flow_summary findings mtm lifecycle monitor dashboard
+    strike_gex month_ends alerts iv_percentile flow_summary findings mtm lifecycle monitor
 """.split()
 
 
 def build_options_mart(
-    spark: SparkSession, source: Source, target: str, full_refresh: bool = False
+    spark: SparkSession,
+    source: Source,
+    target: str,
+    full_refresh: bool = False,
+    on_step: OnStep | None = None,
 ) -> DataFrame:
     """Load the calendar and the landed chains, store and test every layer; return the dashboard.
 
     On a built mart, only what changed quotes and edited positions reach is restated, unless
     `full_refresh` is set. The tables and test results equal those of a full build either way.
     """
-    with start_run(spark, "options_mart", source, target) as run:
+    run = DailyRun(spark, _OPTIONS_JOB, source, target, _OPTION_INPUTS, on_step)
+    with logged(run):
+        if full_refresh:
+            run.forget_finished_steps()
         calendar, chain = together(spark, lambda: publish_calendar(run), lambda: update_chain(run))
         if full_refresh or DAILY_RUN not in chain.readers():
             chain.forget_readers()
@@ -42,20 +58,37 @@ def build_options_mart(
         if chain.readers():
             layers = RestatedLayers(run, chain, chain.stale_days(DAILY_RUN))
         else:
-            layers = OptionLayers(chain.read(), run.inputs.positions, run.publish)
+            layers = full_layers(run, chain)
         layers.build(*_OPTION_LAYERS)
+        dashboard = layers.dashboard
         chain.mark_current(DAILY_RUN, REFRESH)
-        run.publish(catalog.OPTIONS_TESTS, assert_options_mart(layers, calendar, run.inputs))
-        return layers.dashboard
+        results = partial(assert_options_mart, layers, calendar, run.inputs)
+        together(
+            spark,
+            lambda: layers.latest_days,
+            lambda: run.update(catalog.OPTIONS_TESTS, lambda table: table.publish(results())),
+        )
+        return dashboard
 
 
 def build_bar_mart(
-    spark: SparkSession, source: Source, target: str, settings: RegimeSettings = RegimeSettings()
+    spark: SparkSession,
+    source: Source,
+    target: str,
+    settings: RegimeSettings = RegimeSettings(),
+    on_step: OnStep | None = None,
 ) -> DataFrame:
     """Load the calendar and new bars, rebuild and test the indicators; return the regime table."""
-    with start_run(spark, "bar_mart", source, target) as run:
+    with logged(DailyRun(spark, _BAR_JOB, source, target, _BAR_INPUTS, on_step)) as run:
         calendar, load = together(spark, lambda: publish_calendar(run), lambda: update_bars(run))
-        layers = BarLayers(load.bars, run.publish, settings)
+        layers = BarLayers(load.bars, partial(run.publish, **settings._asdict()), settings)
         regime = layers.regime
-        run.publish(catalog.BAR_TESTS, assert_bar_mart(layers, calendar, run.inputs))
+        results = partial(assert_bar_mart, layers, calendar, run.inputs)
+        run.update(catalog.BAR_TESTS, lambda table: table.publish(results()))
         return regime
+
+
+def read_step_log(spark: SparkSession, target: str) -> DataFrame:
+    """Show each step of the daily runs in a mart's folder, with its status and its table's rows."""
+    records = Table(spark, target, catalog.LOAD_LOG).read()
+    return step_log(records, {_OPTIONS_JOB: "options", _BAR_JOB: "bars"})

@@ -37,7 +37,9 @@ def recover_loads(spark: SparkSession, source: Source, target: str) -> DataFrame
         resent = run.inputs.documents.join(attempts, _PULL, "left_semi")
         with receiving(resent, run.inputs, run.target) as (chain, entries):
             merge_entries(chain, entries)
-            log.replace(_completed(attempts, resent, entries), attempts.select(*_ATTEMPT))
+            completed = materialize(_completed(attempts, resent, entries))
+    # Only now, or a month that is rewritten would keep this job's own record as 'RUNNING'.
+    log.replace(completed, attempts.select(*_ATTEMPT))
     return _report(log, chain, attempts)
 
 

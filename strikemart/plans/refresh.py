@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strikemart.plans.chain_load import merge_entries, open_chain, receiving
-from strikemart.plans.layers import OptionLayers
-from strikemart.plans.restatement import Days, RestatedLayers, record_position_changes
+from strikemart.plans.restatement import Days, RestatedLayers, full_layers, record_position_changes
 from strikemart.plans.run import Run, start_run
 from strikemart.schemas import TICKER_DAY
 from strikemart.sources import catalog
-from strikemart.sources.chain_table import REFRESH
+from strikemart.sources.chain_table import REFRESH, ChainTable
 from strikemart.sources.scratch import materialize
 
 FIGURES = ["spot", "net_gex", "max_pain_strike", "pc_ratio"]
@@ -23,11 +22,7 @@ def refresh_snapshot(spark: SparkSession, source: str, target: str) -> DataFrame
     document are reported with their figures before and after, and kept in `restated_days`.
     """
     with start_run(spark, "refresh_snapshot", source, target) as run:
-        chain = open_chain(run.inputs, run.target)
-        record_position_changes(run, chain)
-        if REFRESH not in chain.readers():
-            OptionLayers(chain.read(), run.inputs.positions, run.publish).build("snapshot")
-            chain.mark_current(REFRESH)
+        chain = open_snapshot(run)
         with run.step(catalog.CHAIN.name):
             with receiving(run.inputs.documents, run.inputs, run.target) as (_, entries):
                 merge_entries(chain, entries)
@@ -36,6 +31,16 @@ def refresh_snapshot(spark: SparkSession, source: str, target: str) -> DataFrame
         return report
 
 
+def open_snapshot(run: Run) -> ChainTable:
+    """The chain, with facts and a snapshot that are right but for its stale days."""
+    chain = open_chain(run.inputs, run.target)
+    record_position_changes(run, chain)
+    if REFRESH not in chain.readers():
+        full_layers(run, chain).build("snapshot")
+        chain.mark_current(REFRESH)
+    return chain
+
+
 def _restate_with_report(run: Run, layers: RestatedLayers) -> DataFrame:
     """The old figures are stored first, under an id that a run after a stop takes up again."""
     reports = run.table(catalog.RESTATED_DAYS)

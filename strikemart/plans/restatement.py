@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from strikemart.functions.dates import daily_series
 from strikemart.operators.contracts import held_expiries, month_end_facts
 from strikemart.operators.findings import pull_findings
-from strikemart.operators.merge import replace_rows
+from strikemart.operators.merge import differences, replace_rows
 from strikemart.operators.skew import join_lookup
 from strikemart.plans.layers import OptionLayers
 from strikemart.plans.run import Run
@@ -24,7 +24,7 @@ from strikemart.session import built_once
 from strikemart.sources import catalog
 from strikemart.sources.chain_table import ChainTable
 from strikemart.sources.scratch import materialize
-from strikemart.sources.tables import Table, TableSpec
+from strikemart.sources.tables import Table, TableSpec, footprint
 
 _WITHIN_A_DAY = (catalog.CONTRACT_FACTS, catalog.STRIKE_GEX, catalog.DAILY_SNAPSHOT, catalog.ATM_IV)
 _PER_POSITION = (catalog.POSITION_MONITOR, catalog.POSITION_MTM, catalog.DASHBOARD)
@@ -35,28 +35,34 @@ def record_position_changes(run: Run, chain: ChainTable) -> None:
     """Put what an edited position list reaches on the chain's record, and remember the list."""
     valued, positions = run.table(catalog.VALUED_POSITIONS), run.inputs.positions
     if chain.readers():
-        edited = materialize(_differences(valued.read(), positions))
+        edited = materialize(differences(valued.read(), positions))
         if edited.isEmpty():
             return
         chain.mark_stale(edited.withColumn("pull_date", F.lit(None).cast("date")))
         # Taking up or giving up an expiry changes the series of every fact that it ever had.
-        expiries = materialize(_differences(held_expiries(valued.read()), held_expiries(positions)))
+        expiries = materialize(differences(held_expiries(valued.read()), held_expiries(positions)))
         if not expiries.isEmpty():
             listed = run.table(catalog.CONTRACT_FACTS).read().select(*TICKER_DAY, "expiry")
             chain.mark_stale(listed.distinct().join(expiries, expiries.columns, "left_semi"))
     valued.publish(positions)
 
 
-def _differences(one: DataFrame, other: DataFrame) -> DataFrame:
-    return one.subtract(other).unionByName(other.subtract(one))
+def full_layers(run: Run, chain: ChainTable) -> OptionLayers:
+    """The layers over the whole stored chain. Asking for one rebuilds its table."""
+    return OptionLayers(chain.read(), run.inputs.positions, run.publish, _fallbacks(run))
+
+
+def _fallbacks(run: Run) -> DataFrame | None:
+    table = run.table(catalog.SPOT_FALLBACKS)
+    return None if table.is_empty() else table.read()
 
 
 class Days:
-    """Some stored ticker-days, and their dates, which name the partitions that hold them."""
+    """Some stored ticker-days, and their footprint, which names the partitions that hold them."""
 
     def __init__(self, rows: DataFrame):
         self.rows = rows.select(*TICKER_DAY)
-        self.dates = sorted(day for (day,) in rows.select("pull_date").distinct().collect())
+        self.dates = footprint(self.rows)
 
     def of(self, rows: DataFrame) -> DataFrame:
         return rows.join(self.rows, TICKER_DAY, "left_semi").select(*rows.columns)
@@ -77,7 +83,8 @@ class RestatedLayers(OptionLayers):
     def __init__(self, run: Run, chain: ChainTable, stale: DataFrame):
         self._run, self._chain_table, self._stale = run, chain, materialize(stale)
         self.changed = Days(self._stale.dropna())
-        super().__init__(self.changed.read(chain), run.inputs.positions, self._restate)
+        changed = self.changed.read(chain)
+        super().__init__(changed, run.inputs.positions, self._restate, _fallbacks(run))
 
     @built_once
     def month_ends(self) -> DataFrame:
@@ -100,15 +107,14 @@ class RestatedLayers(OptionLayers):
         return self._valued.of(rows)
 
     def _restate(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
-        with self._run.step(spec.name):
-            table = self._run.table(spec)
-            if spec is catalog.POSITION_LIFECYCLE:
-                if not self._stale.isEmpty():
-                    table.publish(rows)
-                return table.read()
-            reached = self._reach(spec)
-            reached.restate(table, rows)
-            return reached.read(table) if spec in _PER_CONTRACT else table.read()
+        def restate(table: Table) -> None:
+            if spec.partitioning:
+                self._reach(spec).restate(table, rows)
+            else:
+                table.publish(rows)
+
+        table = self._run.update(spec, restate)
+        return self._reach(spec).read(table) if spec in _PER_CONTRACT else table.read()
 
     def _reach(self, spec: TableSpec) -> Days:
         if spec in _WITHIN_A_DAY:
@@ -155,6 +161,6 @@ class RestatedLayers(OptionLayers):
         if not months.dates:
             return facts
         starts = months.rows.groupBy("ticker").agg(F.min("pull_date").alias("start"))
-        live = self.month_ends.where(F.col("expiry") > months.dates[0])
+        live = self.month_ends.where(F.col("expiry") > min(months.dates))
         carried = join_lookup(live, starts, ["ticker"]).where("pull_date < start")
         return facts.unionByName(carried.drop("start"), allowMissingColumns=True)

@@ -1,26 +1,32 @@
-"""One run of a job: its inputs, its tables, and the record that it leaves in the load log."""
+"""One run of a job: its inputs, its tables, and the records that it leaves in the load log."""
 
+import hashlib
 import json
 import logging
+import threading
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import asdict, dataclass
 from datetime import date, datetime, timezone
+from typing import TypeVar
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from strikemart import schemas
+from strikemart import __version__, schemas
 from strikemart.session import splitting_skewed_joins
-from strikemart.sources import catalog
-from strikemart.sources.inputs import Inputs
+from strikemart.sources import catalog, lineage
+from strikemart.sources.inputs import INPUT_SCHEMAS, Inputs
+from strikemart.sources.scratch import WorkFile
 from strikemart.sources.tables import Table, TableSpec
 
 # A folder of input tables, or a reader that knows them under other names.
 Source = str | Inputs
+# Brings a table up to date. A load returns how many rows it took in.
+Work = Callable[[Table], int | None]
 
 TRIGGER_SETTING = "spark.strikemart.triggeredBy"
 
@@ -33,7 +39,7 @@ def utc_now() -> datetime:
 
 @dataclass
 class StepRecord:
-    """A row of the load log. A step that loads rows reports how many in `rows_ingested`."""
+    """A row of the load log."""
 
     job_id: str
     source_name: str
@@ -44,13 +50,29 @@ class StepRecord:
     triggered_by: str
     run_status: str = "RUNNING"
     completed_at: datetime | None = None
-    rows_ingested: int | None = None
+    rows_ingested: int = 0
     run_duration_sec: int | None = None
     error_message: str | None = None
 
+    def complete(self, status: str) -> None:
+        self.run_status, self.completed_at = status, utc_now()
+        seconds = (self.completed_at - self.started_at).total_seconds()
+        self.run_duration_sec = round(seconds)
+        log.info("%s: %s %s in %.1f s", self.source_name, self.target_table, status, seconds)
+
+    def store(self, table: Table) -> WorkFile:
+        """Add the row to the log as a file of its own, which takes no Spark job."""
+        rows = pa.Table.from_pylist([asdict(self)], to_arrow_schema(schemas.LOAD_LOG))
+        pq.write_table(rows, data := pa.BufferOutputStream())
+        folder = table.folder / table.partitioning.folder(self.run_date)
+        return WorkFile(folder, "step", ".parquet", data.getvalue().to_pybytes())
+
+
+OnStep = Callable[[StepRecord], object]
+
 
 class Run:
-    """Get one from `start_run`, which stores its records however the run ends."""
+    """Get one from `start_run`, which logs the job as a whole too."""
 
     def __init__(self, spark: SparkSession, job: str, source: Source, target: str):
         self.spark = spark
@@ -59,76 +81,135 @@ class Run:
         self.inputs = source if isinstance(source, Inputs) else Inputs(spark, source)
         self.target = str(target)
         self.triggered_by = spark.conf.get(TRIGGER_SETTING, "manual")
-        self.records: list[StepRecord] = []
+        self.rows_loaded = 0
         self._first_error: BaseException | None = None
+        self._tables: dict[str, Table] = {}
+        self._lock = threading.Lock()
 
     def table(self, spec: TableSpec) -> Table:
         """A table in the target folder, created if it is absent."""
-        return Table.open(self.spark, self.target, spec)
+        with self._lock:
+            if spec.name not in self._tables:
+                self._tables[spec.name] = Table.open(self.spark, self.target, spec)
+            return self._tables[spec.name]
 
     @contextmanager
     def step(self, target_table: str, **parameters: object) -> Iterator[StepRecord]:
-        """Time the block and record its outcome. After an error, no further step starts."""
+        """Log the block as 'RUNNING' before it begins, and with its outcome as soon as it ends.
+
+        So a step that is killed or interrupted stays 'RUNNING'. After an error, no step starts.
+        """
         if self._first_error:
             raise self._first_error
-        config = {"source": self.inputs.folder.path, "target": self.target, **parameters}
-        started_at = utc_now()
-        record = StepRecord(
-            job_id=f"{self.id}-{uuid.uuid4().hex[:8]}",
-            source_name=self.job,
-            target_table=target_table,
-            run_date=started_at.date(),
-            started_at=started_at,
-            config_json=json.dumps(config, default=str),
-            triggered_by=self.triggered_by,
-        )
-        self.records.append(record)
+        record = self._record(target_table, parameters)
+        running = record.store(self.table(catalog.LOAD_LOG))
         try:
             yield record
-            record.run_status = "SUCCESS"
+            if not record.completed_at:
+                record.complete("SUCCESS")
         except BaseException as error:
             self._first_error = self._first_error or error
-            record.run_status, record.error_message = "FAILED", f"{type(error).__name__}: {error}"
+            if isinstance(error, Exception):
+                record.rows_ingested, record.error_message = 0, f"{type(error).__name__}: {error}"
+                record.complete("FAILED")
             raise
         finally:
-            record.completed_at = utc_now()
-            seconds = (record.completed_at - started_at).total_seconds()
-            record.run_duration_sec = round(seconds)
-            log.info("%s: %s %s in %.1f s", self.job, target_table, record.run_status, seconds)
+            if record.completed_at:
+                record.store(self.table(catalog.LOAD_LOG))
+                running.discard()
 
-    def publish(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
-        """`Table.publish` as a step of its own. Returns the whole table as read back."""
-        with self.step(spec.name):
+    def update(self, spec: TableSpec, work: Work, **parameters: object) -> Table:
+        """Do `work` on a table as a step. It logs the rows loaded, or else those of the table."""
+        with self.step(spec.name, **parameters) as record:
             table = self.table(spec)
-            table.publish(rows)
-            return table.read()
-
-    def record_rows(self) -> DataFrame:
-        layout = to_arrow_schema(schemas.LOAD_LOG)
-        records = pa.Table.from_pylist([asdict(record) for record in self.records], layout)
-        return self.spark.createDataFrame(records, schemas.LOAD_LOG).coalesce(1)
-
-    def complete_records(self) -> None:
-        """Store all records, in place of the one that the job began with."""
-        others = F.col("job_id") != self.records[0].job_id
-        self.table(catalog.LOAD_LOG).rewrite(
-            {record.run_date for record in self.records},
-            lambda stored: stored.where(others).unionByName(self.record_rows()),
+            if loaded := work(table):
+                self.rows_loaded += loaded
+            record.rows_ingested = table.row_count() if loaded is None else loaded
+        return table
+
+    def publish(self, spec: TableSpec, rows: DataFrame, **parameters: object) -> DataFrame:
+        """`Table.publish` as a step of its own. Returns the whole table as read back."""
+        return self.update(spec, lambda table: table.publish(rows), **parameters).read()
+
+    def _record(self, target_table: str, parameters: dict) -> StepRecord:
+        config = {"run": self.id, "source": self.inputs.folder.path, "target": self.target}
+        started_at = utc_now()
+        return StepRecord(
+            job_id=f"{self.id}-{uuid.uuid4().hex[:8]}",
+            source_name=self.job,
+            target_table=target_table,
+            run_date=started_at.date(),
+            started_at=started_at,
+            config_json=json.dumps(config | parameters, default=str),
+            triggered_by=self.triggered_by,
         )
 
 
-@contextmanager
-def start_run(spark: SparkSession, job: str, source: Source, target: str) -> Iterator[Run]:
-    """Run the block as a job. The load log gets a record for it, and one for each step.
+class DailyRun(Run):
+    """The run of a whole mart, which resumes where the last one stopped.
 
-    The job's own record is stored at the start, so a killed run stays in the log as 'RUNNING'.
+    A finished step leaves a fingerprint of all it was built from: the files of the `inputs`, the
+    versions of stored tables, its parameters. While that holds, and nothing else has written to
+    its table, the step is 'SKIPPED'. Otherwise it logs all rows that its table then has.
     """
-    run = Run(spark, job, source, target)
-    try:
-        with run.step(job) as whole, splitting_skewed_joins(spark):
-            run.table(catalog.LOAD_LOG).append(run.record_rows())
-            yield run
-            loaded = [step.rows_ingested for step in run.records if step.rows_ingested is not None]
-            whole.rows_ingested = sum(loaded) if loaded else None
-    finally:
-        run.complete_records()
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        job: str,
+        source: Source,
+        target: str,
+        inputs: Collection[str],
+        on_step: OnStep | None = None,
+    ):
+        super().__init__(spark, job, source, target)
+        # Taken before any input is read, so a file that lands meanwhile counts as a change.
+        self._stamps = {name: self.inputs.stamp(name) for name in inputs}
+        self._on_step = on_step
+
+    def forget_finished_steps(self) -> None:
+        """Have every step done again, by this run or, if it stops, by the next."""
+        for name in lineage.BUILT_FROM:
+            if (table := Table(self.spark, self.target, catalog.named(name))).built_from():
+                table.note_built_from(None)
+
+    def update(self, spec: TableSpec, work: Work, **parameters: object) -> Table:
+        with self.step(spec.name, step=lineage.STEP_NAMES.get(spec.name), **parameters) as record:
+            table, fingerprint = self.table(spec), self._fingerprint(spec, parameters)
+            if table.built_from() == fingerprint:
+                record.complete("SKIPPED")
+                return table
+            if self._on_step:
+                self._on_step(record)
+            if loaded := work(table):
+                self.rows_loaded += loaded
+            record.rows_ingested = table.row_count()
+        table.note_built_from(fingerprint)
+        return table
+
+    def _fingerprint(self, spec: TableSpec, parameters: dict) -> str:
+        def state(name: str) -> str | None:
+            if name in INPUT_SCHEMAS:
+                return self._stamps[name]
+            return self.table(catalog.named(name)).version()
+
+        states = [state(name) for name in lineage.BUILT_FROM[spec.name]]
+        return hashlib.sha256(repr([__version__, parameters, states]).encode()).hexdigest()
+
+
+AnyRun = TypeVar("AnyRun", bound=Run)
+
+
+@contextmanager
+def logged(run: AnyRun) -> Iterator[AnyRun]:
+    """Run the block as a job, with a record of its own that counts the rows of all its loads."""
+    with run.step(run.job) as whole, splitting_skewed_joins(run.spark):
+        yield run
+        whole.rows_ingested = run.rows_loaded
+
+
+def start_run(
+    spark: SparkSession, job: str, source: Source, target: str
+) -> AbstractContextManager[Run]:
+    """A `logged` run of a job that does all its steps every time."""
+    return logged(Run(spark, job, source, target))

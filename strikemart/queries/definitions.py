@@ -16,6 +16,8 @@ _AFTER_LOAD = {
     "loaded_dashboard": ("dashboard", "chain_load"),
     "merged_facts": ("contract_facts", "chain_stream_ingest"),
     "merged_snapshot": ("daily_snapshot", "chain_stream_ingest"),
+    "mended_facts": ("contract_facts", "mended_chain"),
+    "mended_snapshot": ("daily_snapshot", "mended_chain"),
     "later_entries": ("chain_flatten", None, True),
     "later_readable_documents": ("readable_documents", None, True),
     "twice_loaded_chain": ("chain_load", "chain_load", True),

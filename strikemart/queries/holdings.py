@@ -1,5 +1,6 @@
 """Positions, the dashboard and the briefing."""
 
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
@@ -9,19 +10,18 @@ from strikemart.functions.fence import shared
 from strikemart.operators import positions
 from strikemart.operators.chain import call_quotes, daily_chain, occ_decode
 from strikemart.operators.contracts import contract_facts
-from strikemart.operators.dashboard import dashboard as dashboard_rows
-from strikemart.operators.exposure import daily_spot, daily_totals, strike_gex
-from strikemart.operators.ranking import latest_days, latest_rows
+from strikemart.operators.exposure import daily_spot, daily_totals
+from strikemart.operators.ranking import latest_rows
+from strikemart.operators.risk import value_at_risk
 from strikemart.operators.volatility import spots_with_volatility
 from strikemart.plans.briefing import read_briefing
-from strikemart.plans.layers import sharing
+from strikemart.plans.layers import LatestLayers, sharing
 from strikemart.queries.common import REPORT_DAY, held_layers, market_layers
-from strikemart.schemas import TICKER_DAY
 from strikemart.session import together
 from strikemart.sources import catalog
 from strikemart.sources.inputs import Inputs
 from strikemart.sources.scratch import scratch_folder
-from strikemart.sources.tables import Table
+from strikemart.sources.tables import Table, TableSpec
 
 _DASHBOARD_SHARES = (catalog.CONTRACT_FACTS, catalog.DAILY_SNAPSHOT)
 _SPOT_AND_MARK = """
@@ -77,6 +77,12 @@ def book_exposure(spark: SparkSession, folder: str) -> DataFrame:
     return positions.book_exposure(positions.with_marks(values, marks))
 
 
+def book_value_at_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily 95% value at risk and expected shortfall, under the spot moves of the past year."""
+    spots = _spots(spark, folder).select("pull_date", "ticker", "spot")
+    return value_at_risk(spots, Inputs(spark, folder).positions)
+
+
 def dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """All daily summaries in one wide row per ticker-day and position."""
     return held_layers(spark, folder, sharing(*_DASHBOARD_SHARES)).dashboard
@@ -88,17 +94,19 @@ def daily_briefing(spark: SparkSession, folder: str, as_of: date = REPORT_DAY) -
     The briefing is read from a scratch mart that holds each ticker's latest day. Inputs that
     leave its dashboard empty are an error.
     """
-    layers = held_layers(spark, folder, sharing(*_DASHBOARD_SHARES, catalog.FLOW_PRESSURE))
-    layers.build("snapshot", "flow")
-    latest = latest_days(layers.snapshot)
-    days, facts = (it.join(latest, TICKER_DAY, "semi") for it in (layers.market_days, layers.facts))
-    tables = [
-        (catalog.DASHBOARD, dashboard_rows(days, layers.positions, layers.marks)),
-        (catalog.STRIKE_GEX, strike_gex(facts)),
-        (catalog.FLOW_PRESSURE, latest_rows(layers.flow)),
-        (catalog.EVENTS, Inputs(spark, folder).events),
-    ]
-    mart = scratch_folder(spark, "mart")
-    writes = [partial(Table.open(spark, mart, spec).publish, rows) for spec, rows in tables]
-    together(spark, *writes)
+    inputs, mart = Inputs(spark, folder), scratch_folder(spark, "mart")
+    keep = sharing(*_DASHBOARD_SHARES, catalog.FLOW_PRESSURE)
+    layers = LatestLayers(market_layers(spark, folder).chain, inputs.positions, keep)
+
+    def store(spec: TableSpec, rows: Callable[[], DataFrame]) -> None:
+        Table.open(spark, mart, spec).publish(rows())
+
+    together(
+        spark,
+        partial(store, catalog.DASHBOARD, lambda: layers.dashboard),
+        partial(store, catalog.STRIKE_GEX, lambda: layers.strike_gex),
+        partial(store, catalog.FLOW_PRESSURE, lambda: latest_rows(layers.flow)),
+        partial(store, catalog.LATEST_DAYS, lambda: layers.latest_days),
+        partial(store, catalog.EVENTS, lambda: inputs.events),
+    )
     return read_briefing(spark, mart, as_of)

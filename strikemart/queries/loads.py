@@ -7,11 +7,15 @@ from strikemart.operators import chain, documents, merge
 from strikemart.plans.bar_load import load_bars
 from strikemart.plans.calendar_load import load_calendar
 from strikemart.plans.chain_load import audit_documents, backfill_chain, load_chain
+from strikemart.plans.documentation import publish_catalog
 from strikemart.plans.marts import build_bar_mart, build_options_mart
 from strikemart.plans.recovery import recover_loads
-from strikemart.plans.refresh import refresh_snapshot
+from strikemart.plans.refresh import open_snapshot, refresh_snapshot
+from strikemart.plans.run import start_run
+from strikemart.plans.spot_fallback import mend_spots
 from strikemart.queries.common import held_layers, market_layers
 from strikemart.schemas import CONTRACT_DAY
+from strikemart.session import together
 from strikemart.sources import catalog
 from strikemart.sources.inputs import Inputs
 from strikemart.sources.scratch import materialize, scratch_folder
@@ -49,6 +53,25 @@ def bar_mart_build(spark: SparkSession, folder: str) -> DataFrame:
     return build_bar_mart(spark, folder, scratch_folder(spark, "mart"))
 
 
+def mart_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The type and profile of every published column, after a daily run of both marts."""
+    options, bars = scratch_folder(spark, "mart"), scratch_folder(spark, "mart")
+    together(
+        spark,
+        lambda: build_options_mart(spark, folder, options),
+        lambda: build_bar_mart(spark, folder, bars),
+    )
+    return publish_catalog(spark, options, bars)
+
+
+def spot_fallback(spark: SparkSession, folder: str) -> DataFrame:
+    """What the bar feed's closes make of the stored days on which quotes lack a spot."""
+    options, bars = scratch_folder(spark, "mart"), scratch_folder(spark, "mart")
+    with start_run(spark, "first_snapshot", folder, options) as run:
+        together(spark, lambda: open_snapshot(run), lambda: load_bars(spark, folder, bars))
+    return mend_spots(spark, options, bars)
+
+
 def trading_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """The calendar, as published from the checked holiday and event lists."""
     return load_calendar(spark, folder, scratch_folder(spark, "mart"))

@@ -11,6 +11,7 @@ BAR_DAY = ["ticker", "trade_date"]
 DELIVERY = ["doc_id", "ticker", "provider", "pull_date", "pull_ts_utc", "landed_at"]
 
 _TYPES = {
+    "array<string>": T.ArrayType(T.StringType()),
     "bigint": T.LongType(),
     "boolean": T.BooleanType(),
     "date": T.DateType(),
@@ -90,11 +91,28 @@ CALENDAR = declare("""
 UNKNOWN_VALUES = declare("column_name string, bad_value string, row_count bigint")
 TEST_RESULTS = declare("test_name string, failures bigint, status string")
 SCORECARD = declare("mart string, control_class string, violations bigint, status string")
+CATALOG_TABLES = declare("""
+    table_name string, folder string, key_columns array<string>, partitioned_by array<string>,
+    built_from array<string>
+""")
+CATALOG_COLUMNS = declare("""
+    table_name string, column_name string, data_type string, row_count bigint, null_count bigint,
+    distinct_count bigint, min_number double, max_number double, min_date date, max_date date
+""")
 
 # Options mart
 
 CHAIN = declare("expiry date, option_type string, strike double", after=QUOTES)
 STORED_CHAIN = declare("doc_id bigint", after=CHAIN)
+DELIVERIES = pick(DOCUMENTS, " ".join(DELIVERY))
+HIGH_WATER_MARKS = declare("ticker string, pull_date date")
+LATEST_DAYS = declare("ticker string, pull_date date, flow_date date")
+SPOT_FALLBACKS = declare("pull_date date, ticker string, fallback_spot double, provider string")
+SPOT_REPAIRS = declare("""
+    pull_date date, ticker string, quotes_without_spot bigint, fallback_spot double, status string,
+    old_facts bigint, new_facts bigint, spot double, net_gex double, max_pain_strike double,
+    pc_ratio double
+""")
 STALE_DAYS = declare("reader string, pull_date date, ticker string")
 BACKFILL_OUTCOMES = declare("""
     pull_date date, ticker string, option_symbol string, doc_id bigint, outcome string,

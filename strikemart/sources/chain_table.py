@@ -5,8 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strikemart.operators.ranking import latest_days
 from strikemart.schemas import TICKER_DAY
 from strikemart.sources import catalog
+from strikemart.sources.commits import write_of
 from strikemart.sources.tables import Table
 
 # The jobs that derive tables from the chain: the daily run, and the refresh of facts and snapshot.
@@ -20,6 +22,21 @@ class ChainTable(Table):
     any order, and stop at any point.
     """
 
+    def high_water_marks(self) -> DataFrame:
+        """Each ticker's latest stored `pull_date`, from a table with a row per ticker.
+
+        That table first takes in the writes that it has not seen, whoever made them. A mark only
+        ever rises, so taking one in twice, after a stop, does no harm.
+        """
+        marks = Table.open(self.spark, self._root.path, catalog.HIGH_WATER_MARKS)
+        seen = marks.read_note("last_write") or ""
+        stored = [folder for partition in self._find().values() for folder in partition.folders]
+        if unseen := [folder for folder in stored if write_of(folder) > seen]:
+            days = self._scan(unseen).select(*TICKER_DAY)
+            marks.rewrite(None, lambda known: latest_days(known.unionByName(days)))
+            marks.write_note("last_write", write_of(max(unseen)))
+        return marks.read()
+
     def readers(self) -> list[str]:
         """The jobs whose tables are right but for their `stale_days`. Others must build in full."""
         return self.read_note("readers") or []
@@ -45,6 +62,10 @@ class ChainTable(Table):
         self.forget_readers()
         super().append(rows)
 
+    def upsert(self, rows: DataFrame) -> None:
+        self.mark_stale(rows)
+        super().upsert(rows)
+
     def replace(self, rows: DataFrame, scope: DataFrame) -> None:
         self.mark_stale(scope)
         super().replace(rows, scope)

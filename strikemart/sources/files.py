@@ -1,21 +1,31 @@
 """Small file operations on whichever Hadoop file system a path names."""
 
+import json
 from collections.abc import Iterator
+from typing import Any
 
 from pyspark.sql import SparkSession
 
 
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers skip a file or folder."""
+    return name.startswith(("_", "."))
+
+
 class Location:
     """A file or folder on local disk, HDFS or an object store."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, beside: "Location | None" = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._java("org.apache.hadoop.fs.Path")(self.path)
+        if beside:
+            self._fs = beside._fs
+        else:
+            self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.path}/{name}")
+        return Location(self.spark, f"{self.path}/{name}", self)
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -26,23 +36,72 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def data_names(self) -> Iterator[str]:
-        """Names in this folder, without the hidden ones that Spark's readers skip."""
-        for status in self._fs.listStatus(self._path) if self.exists() else ():
-            name = status.getPath().getName()
-            if not name.startswith(("_", ".")):
-                yield name
+    def glob(self, pattern: str) -> list[str]:
+        """The paths that match a pattern, relative to this folder and in order."""
+        found = self._fs.globStatus((self / pattern)._path)
+        if not found:
+            return []
+        # One text crosses from the JVM, instead of several calls for each path.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        lines = self._java("scala.Predef").genericWrapArray(paths).mkString("\n").split("\n")
+        return sorted("/".join(line.split("/")[-pattern.count("/") - 1 :]) for line in lines)
+
+    def data_names(self) -> list[str]:
+        """Names in this folder, without the hidden ones."""
+        return [name for name in self.glob("*") if not is_hidden(name)]
+
+    def size(self) -> tuple[int, int]:
+        """The files and bytes below this folder, as the file system itself sums them up."""
+        summary = self._fs.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
+
+    def modified_at(self) -> float:
+        """In seconds since the epoch."""
+        return self._fs.getFileStatus(self._path).getModificationTime() / 1000
+
+    def file_stamps(self) -> Iterator[tuple[str, int, int]]:
+        """The name, length and time of this file, or of each visible one below this folder."""
+        for status in self._fs.listStatus(self._path):
+            if is_hidden(name := status.getPath().getName()):
+                continue
+            if status.isDirectory():
+                yield from (self / name).file_stamps()
+            else:
+                yield name, status.getLen(), status.getModificationTime()
+
+    def move_to(self, target: "Location") -> None:
+        """Rename, and overwrite nothing. Where that is a copy and was cut short, this ends it."""
+        if not target.exists():
+            self._fs.mkdirs(target._path.getParent())
+            if not self._fs.rename(self._path, target._path):
+                raise OSError(f"could not move {self.path} to {target.path}")
+        elif self.is_folder():
+            for name in self.data_names():
+                (self / name).move_to(target / name)
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
-            return self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            return self._java("org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
         finally:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, data: bytes) -> None:
         stream = self._fs.create(self._path, True)
         try:
-            stream.write(text.encode())
+            stream.write(data)
         finally:
             stream.close()
+
+    def read_json(self) -> Any:
+        """None if the file is absent or was never finished."""
+        return json.loads(self.read_text() or "null") if self.exists() else None
+
+    def write_json(self, value: Any) -> None:
+        self.write_text(json.dumps(value))
+
+    def _java(self, name: str) -> Any:
+        return getattr(self.spark._jvm, name)

@@ -1,15 +1,16 @@
 """The landed input tables, read under their declared schemas."""
 
+import hashlib
+import uuid
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from strikemart import schemas
 from strikemart.session import estimated_bytes
 from strikemart.sources.files import Location
+from strikemart.sources.landing import DaySizes, Landing
 
 INPUT_SCHEMAS = {
     "option_quotes": schemas.QUOTES,
@@ -25,7 +26,7 @@ INPUT_SCHEMAS = {
 }
 
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
-_DOCUMENT_NAME = r"/(?:document=)?([0-9]+)_([0-9]+)(?:\.json|/[^/]+)$"
+_ENDINGS = (".parquet", ".csv", "")
 
 
 def read_csv_list(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -41,46 +42,6 @@ def read_csv_list(spark: SparkSession, path: str, schema: StructType) -> DataFra
     )
 
 
-def _unescaped(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-
-def _folder_value(key: str) -> Column:
-    """The value in a file's folder `key=value`. Partition discovery fails while none has landed."""
-    path = F.col("_metadata.file_path")
-    found = F.nullif(F.regexp_extract(path, f".*/{key}=([^/]+)/", 1), F.lit(""))
-    misplaced = F.raise_error(F.concat(path, F.lit(f" is not below a folder {key}=...")))
-    # It is escaped once as a folder name, and again as part of a URI.
-    return F.coalesce(_unescaped(_unescaped(found)), misplaced).alias(key)
-
-
-def read_document_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """Read a folder with one JSON file per chain document, as a batch or as a stream.
-
-    Files lie in `provider=P/pull_date=D/ticker=T/`. One named `<doc_id>_<pull time in epoch
-    microseconds>.json` carries those two values, as does one in a further folder
-    `document=<doc_id>_<pull time>`. For any other file the id is a hash of its place in the
-    folder, and the pull time is when it landed.
-    """
-    place = ["provider", "pull_date", "ticker"]
-    files = reader.text(path, wholetext=True, recursiveFileLookup=True).select(
-        *map(_folder_value, place),
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_name").alias("name"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.col("value").alias("payload"),
-    )
-    named_id = F.regexp_extract("path", _DOCUMENT_NAME, 1).try_cast("bigint")
-    named_micros = F.regexp_extract("path", _DOCUMENT_NAME, 2).try_cast("bigint")
-    return files.withColumns(
-        {
-            "doc_id": F.coalesce(named_id, F.xxhash64(*place, "name")),
-            "pull_date": F.to_date("pull_date"),
-            "pull_ts_utc": F.coalesce(F.timestamp_micros(named_micros), "landed_at"),
-        }
-    ).select(*schemas.DOCUMENTS.names)
-
-
 class Inputs:
     """A folder of input tables. A table is only looked for when a job asks for it.
 
@@ -96,13 +57,25 @@ class Inputs:
         self._stored_as = stored_as
 
     def has(self, name: str) -> bool:
-        return any(self._place(name, ending).exists() for ending in (".parquet", ".csv", ""))
+        return any(self._place(name, ending).exists() for ending in _ENDINGS)
+
+    def stamp(self, name: str) -> str:
+        """A digest of a table's file names, sizes and times, which tells whether it has changed."""
+        if name == "option_quotes":
+            # The history is far the largest input, and is read only once, to start the chain.
+            return str(self.has(name))
+        if self._landing(name):
+            # Finding new files among all that ever landed is left to `new_documents`.
+            return uuid.uuid4().hex
+        places = [place for ending in _ENDINGS if (place := self._place(name, ending)).exists()]
+        files = [(place.path, sorted(place.file_stamps())) for place in places]
+        return hashlib.sha256(repr(files).encode()).hexdigest()
 
     def read(self, name: str) -> DataFrame:
         schema, parquet = INPUT_SCHEMAS[name], self._place(name, ".parquet")
         if not parquet.exists():
-            if self._has_document_files(name):
-                return read_document_files(self.spark.read, self._place(name).path)
+            if landing := self._landing(name):
+                return landing.read()
             if (csv := self._place(name, ".csv")).exists():
                 return read_csv_list(self.spark, csv.path, schema)
             if self._place(name).is_folder():
@@ -117,8 +90,8 @@ class Inputs:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if not parquet.exists():
-            if self._has_document_files(name):
-                return read_document_files(reader, self._place(name).path)
+            if landing := self._landing(name):
+                return landing.stream(reader)
             if required:
                 raise FileNotFoundError(parquet.path)
         # A file stream takes a folder or a pattern, so a lone or absent file is named by a pattern.
@@ -126,11 +99,17 @@ class Inputs:
         path = parquet.path if parquet.is_folder() else f"{folder}/{{{file}}}"
         return reader.schema(INPUT_SCHEMAS[name]).parquet(path)
 
+    def new_documents(self, seen: DaySizes) -> tuple[DataFrame, DaySizes]:
+        """The documents, less the days of JSON files that are as `seen`; and what is seen now."""
+        landing = self._landing("chain_documents")
+        return landing.read_changed(seen) if landing else (self.documents, {})
+
     def _place(self, name: str, ending: str = "") -> Location:
         return self.folder / f"{self._stored_as.get(name, name)}{ending}"
 
-    def _has_document_files(self, name: str) -> bool:
-        return name == "chain_documents" and self._place(name).is_folder()
+    def _landing(self, name: str) -> Landing | None:
+        as_files = name == "chain_documents" and not self._place(name, ".parquet").exists()
+        return Landing(self._place(name)) if as_files and self._place(name).is_folder() else None
 
     @cached_property
     def quotes(self) -> DataFrame:

@@ -11,21 +11,36 @@ from pyspark.sql import DataFrame, SparkSession
 from strikemart.sources.files import Location
 
 
-class WorkFolder(Location):
-    """A new, uniquely named folder. This is the only kind of path the library ever deletes."""
+class _OwnPath(Location):
+    """A new, uniquely named path. This is the only kind that the library ever deletes."""
 
-    def __init__(self, parent: Location, label: str):
-        self.name = f"{label}-{uuid.uuid4().hex}"
-        super().__init__(parent.spark, f"{parent.path}/{self.name}")
-        self.make_folder()
+    def __init__(self, parent: Location, label: str, ending: str = ""):
+        self.name = f"{label}-{uuid.uuid4().hex}{ending}"
+        super().__init__(parent.spark, f"{parent.path}/{self.name}", parent)
 
     def discard(self) -> None:
         self._fs.delete(self._path, True)
 
+
+class WorkFolder(_OwnPath):
+    def __init__(self, parent: Location, label: str):
+        super().__init__(parent, label)
+        self.make_folder()
+
     def discard_on_exit(self) -> None:
         self._fs.deleteOnExit(self._path)
 
 
+class WorkFile(_OwnPath):
+    """It is written under a hidden name first, so that no reader meets half of it."""
+
+    def __init__(self, parent: Location, label: str, ending: str, data: bytes):
+        super().__init__(parent, label, ending)
+        draft = parent / f".{self.name}"
+        draft.write_bytes(data)
+        draft.move_to(self)
+
+
 def shared_root(spark: SparkSession) -> Location:
     """The folder that all executors can reach: `spark.checkpoint.dir`.
 

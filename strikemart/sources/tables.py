@@ -1,13 +1,14 @@
-"""Stored tables: plain Parquet folders with a declared schema, key and date partitioning.
+"""Stored tables: Parquet folders with a declared schema, key and partitioning.
 
-Any Parquet reader can use them. Each table expects one writer at a time.
+Each table expects one writer at a time.
 """
 
-import json
 import secrets
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+import uuid
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,43 +16,88 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strikemart.operators.conform import no_rows, schema_conform
-from strikemart.operators.merge import missing_rows, replace_rows
+from strikemart.operators.merge import missing_rows, newer_rows, replace_rows
+from strikemart.operators.ranking import first_per_key
 from strikemart.session import default_setting
+from strikemart.sources.commits import WRITE, MarkedFolders, Save, Stored, SwappedFolders
 from strikemart.sources.files import Location
-from strikemart.sources.scratch import WorkFolder
+
+BUCKET = "ticker_bucket"
+# Followed by a table's name, this setting gives it more buckets when it is created.
+BUCKETS_SETTING = "spark.strikemart.buckets."
+# A ticker hashes to one of these slots, and a table deals the slots out to its buckets.
+TICKER_SLOTS = 256
+# An upsert that leaves a partition with more folders than this merges them.
+MAX_DELTAS = 16
+
+# Some dates; as a mapping, each with the slots of the tickers that are meant.
+Footprint = Collection[date] | Mapping[date, Collection[int]]
 
 _ATTEMPT = "mapreduce.job.application.attempt.id"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
+def ticker_slot() -> Column:
+    return F.pmod(F.xxhash64("ticker"), F.lit(TICKER_SLOTS))
+
+
+def footprint(rows: DataFrame, date_column: str = "pull_date") -> dict[date, Collection[int]]:
+    """The dates of `rows` and their tickers' slots. The calendar bounds its size."""
+    if "ticker" not in rows.columns:
+        days = rows.select(date_column).distinct().collect()
+        return {day: range(TICKER_SLOTS) for (day,) in days}
+    found = {}
+    for day, slot in rows.select(date_column, ticker_slot()).distinct().collect():
+        found.setdefault(day, []).append(slot)
+    return found
+
+
 @dataclass(frozen=True)
 class Partitioning:
-    """One folder for each day, or for each month, of a date column."""
+    """One folder for each day or month of a date column, and below it one per bucket of tickers."""
 
     date_column: str
     monthly: bool = False
+    buckets: int = 1
 
     @property
     def column(self) -> str:
         return f"{self.date_column}_month" if self.monthly else self.date_column
 
-    def value(self) -> Column:
-        return F.trunc(self.date_column, "month") if self.monthly else F.col(self.date_column)
+    def values(self) -> dict[str, Column]:
+        period = F.trunc(self.date_column, "month") if self.monthly else F.col(self.date_column)
+        bucket = {BUCKET: ticker_slot() % self.buckets} if self.buckets > 1 else {}
+        return {self.column: period, **bucket}
+
+    def folder(self, day: date, slot: int = 0) -> str:
+        period = f"{self.column}={day.replace(day=1) if self.monthly else day}"
+        return f"{period}/{BUCKET}={slot % self.buckets}" if self.buckets > 1 else period
 
-    def folder(self, day: date) -> str:
-        return f"{self.column}={day.replace(day=1) if self.monthly else day}"
+    def folders(self, days: Footprint) -> set[str]:
+        slots = days if isinstance(days, Mapping) else dict.fromkeys(days, range(self.buckets))
+        return {self.folder(day, slot) for day in days for slot in slots[day]}
+
+    def pattern(self, folders: Collection[str] = ()) -> str:
+        """One that matches all folders, or at least those given."""
+        periods = ",".join({folder.partition("/")[0] for folder in folders}) or f"{self.column}=*"
+        return f"{{{periods}}}/{BUCKET}=*" if self.buckets > 1 else f"{{{periods}}}"
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """What a table holds. Writes refuse nulls in the `required` columns."""
+    """What a table holds. Writes refuse nulls in the `required` columns.
+
+    Any Parquet reader can use a table, but may catch it in the middle of a write. One that is
+    `atomic`, and so partitioned, changes all at once, and is to be read through `Table`.
+    """
 
     name: str
     schema: StructType
     key: Sequence[str] = ()
     partitioning: Partitioning | None = None
     required: Sequence[str] = ()
+    atomic: bool = False
 
 
 class Table:
@@ -65,36 +111,45 @@ class Table:
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, spec: TableSpec) -> "Table":
-        """Create the table if it is absent, and finish a rewrite that was interrupted."""
+        """Create the table if it is absent, and finish a write that was interrupted."""
         table = cls(spark, root, spec)
         table._create()
-        table._apply_pending()
+        table._commits.recover()
         return table
 
+    @cached_property
+    def partitioning(self) -> Partitioning | None:
+        """That of the spec, with as many buckets as the table was created with."""
+        declared = self.spec.partitioning
+        layout = declared and self.read_note("layout")
+        return replace(declared, buckets=layout["buckets"]) if layout else declared
+
+    # Reading
+
     def is_empty(self) -> bool:
-        """Whether no file was ever committed. A table whose rows were all removed has some."""
-        return not any(self.folder.data_names())
+        """Whether the table has no file that counts."""
+        return self._commits.is_empty()
 
     def read(self) -> DataFrame:
         """All rows; none if the table was never created."""
-        if not self.folder.exists():
-            return no_rows(self.spark, self.spec.schema)
-        return self._scan([self.folder.path])
+        if self.spec.atomic:
+            return self._read(self._find())
+        return self._read({"": Stored([""])} if self.folder.exists() else {})
 
-    def read_days(self, days: Collection[date]) -> DataFrame:
+    def read_days(self, days: Footprint) -> DataFrame:
         """The rows of the partitions that hold `days`. No other partition is even listed."""
-        return self._read_folders(self._folders(days).intersection(self.folder.data_names()))
+        return self._read(self._find(self.partitioning.folders(days)))
 
     def read_since(self, day: date) -> DataFrame:
-        """The rows of the partition that holds `day`, and of all later ones."""
-        return self._read_folders(self._folders_since(day))
+        """The rows of the day or month that holds `day`, and of all later ones."""
+        return self._read(self._find_since(day))
 
     def read_around(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that can share a date with one of `rows`."""
+        """The stored rows that can share a date, and a ticker if they have one, with `rows`."""
         days = self.days_of(rows)
         if not days:
             return no_rows(self.spark, self.spec.schema)
-        in_span = F.col(self.spec.partitioning.date_column).between(days[0], days[-1])
+        in_span = F.col(self.partitioning.date_column).between(min(days), max(days))
         return self.read_days(days).where(in_span)
 
     def read_matching(self, scope: DataFrame) -> DataFrame:
@@ -102,26 +157,39 @@ class Table:
         matching = self.read_around(scope).join(scope, scope.columns, "left_semi")
         return matching.select(*self.spec.schema.names)
 
-    def days_of(self, rows: DataFrame) -> list[date]:
-        """The dates by which `rows` are partitioned, in order. The calendar bounds their number."""
-        days = rows.select(self.spec.partitioning.date_column).distinct().collect()
-        return sorted(day for (day,) in days)
+    def days_of(self, rows: DataFrame) -> Footprint:
+        """What it takes to name the partitions in which `rows` fall."""
+        placed = rows if self.partitioning.buckets > 1 else rows.drop("ticker")
+        return footprint(placed, self.partitioning.date_column)
+
+    def row_count(self) -> int:
+        """Counts are remembered, so only partitions that changed since the last call are opened."""
+        if self.partitioning is None:
+            return self.read().count()
+        state, stored = self._state(), self._find()
+        counts = state["rows"]
+        if changed := {name: it for name, it in stored.items() if name not in counts}:
+            counted = self._read(changed).groupBy(*self.partitioning.values().values()).count()
+            counts |= dict.fromkeys(changed, 0)
+            counts |= {self.partitioning.folder(*place): n for *place, n in counted.collect()}
+            self.write_note("state", state)
+        return sum(counts[name] for name in stored)
+
+    # Writing
 
     def append(self, rows: DataFrame) -> None:
-        self._write(rows, "append")
+        self._commits.add(self._adding(rows))
 
     def publish(self, rows: DataFrame, since: date | None = None) -> None:
-        """Rebuild the whole table, or only its partitions from the one that holds `since` on.
+        """Rebuild the whole table, or only its days or months from the one that holds `since` on.
 
-        The old rows stay until all new ones are computed. `rows` must derive from other tables,
-        so that the write can be repeated after a stop.
+        The old rows stay until all new ones are written.
         """
-        if self.is_empty():
-            self._write(rows, "append")
-        elif self.spec.partitioning is None:
-            self.rewrite(None, lambda _: rows)
+        if since is None:
+            self._replace(rows, None)
         else:
-            self._overwrite_partitions(rows, self._folders_since(since or date.min))
+            filled = self.partitioning.folders(self.days_of(rows))
+            self._replace(rows, filled.union(self._find_since(since)))
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet. `rows` has one row per key."""
@@ -131,10 +199,26 @@ class Table:
 
     def initialize(self, fill: Callable[[], object]) -> None:
         """Call `fill` to load the starting content, unless an earlier call ran to its end."""
-        initialized = self.folder / "_INITIALIZED"
-        if not initialized.exists():
+        if not self.read_note("initialized"):
             fill()
-            initialized.write_text("")
+            self.write_note("initialized", True)
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Store `rows`, one per key, in place of the stored rows with their keys.
+
+        An atomic table writes only these rows, and its readers pass over the older ones.
+        """
+        if self.spec.atomic:
+            self._commits.upsert(self._adding(rows))
+            self.compact(MAX_DELTAS)
+        else:
+            self.replace(rows, rows.select(*self.spec.key))
+
+    def upsert_newer(self, rows: DataFrame, stamps: Sequence[str]) -> None:
+        """`upsert` the rows that are new, or have later `stamps`. A replay writes nothing."""
+        if not self.is_empty():
+            rows = newer_rows(rows, self.read_around(rows), self.spec.key, stamps)
+        self.upsert(rows)
 
     def replace(self, rows: DataFrame, scope: DataFrame) -> None:
         """Swap the stored rows that match `scope` for `rows`, which must all lie inside it.
@@ -142,115 +226,145 @@ class Table:
         `scope` holds some of the table's columns, among them the date it is partitioned by.
         A stored row that has no successor in `rows` is thereby removed.
         """
-        days = self.days_of(scope) if self.spec.partitioning else None
+        days = self.days_of(scope) if self.partitioning else None
         self.rewrite(days, lambda stored: replace_rows(stored, self._conform(rows), scope))
 
     def merge(self, rows: DataFrame, merged: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Store `merged(stored, rows)` in place of the partitions in which `rows` fall."""
         self.rewrite(self.days_of(rows), lambda stored: merged(stored, rows))
 
-    def rewrite(
-        self, days: Collection[date] | None, change: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Pass the partitions that hold `days`, or with None the whole table, through `change`.
+    def rewrite(self, days: Footprint | None, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Pass the partitions that hold `days`, or with None the whole table, through `change`."""
+        if days is None or (days and self.is_empty()):
+            self._replace(change(self.read()), None)
+        elif days:
+            self._replace(change(self.read_days(days)), self.partitioning.folders(days))
 
-        Overwriting Parquet is not atomic, and a stop half-way would lose the rows that were
-        only carried over. So the new content is staged and noted first, and `open` repeats the
-        overwrite if it finds the note. A first write has nothing to lose, and is undone instead.
-        """
-        if days is not None and not days:
-            return
-        if self.is_empty():
-            self.write_note("pending", {"staged": None, "folders": None})
-            self._write(change(no_rows(self.spark, self.spec.schema)), "append")
-            self.write_note("pending", None)
-            return
-        stored = self.read() if days is None else self.read_days(days)
-        staged = WorkFolder(self._root / "_staging", self.spec.name)
-        try:
-            self._conform(change(stored)).write.mode("append").parquet(staged.path)
-        except Exception:
-            staged.discard()
-            raise
-        folders = None if days is None else sorted(self._folders(days))
-        self.write_note("pending", {"staged": staged.name, "folders": folders})
-        self._apply_pending()
-        staged.discard()
+    def compact(self, max_folders: int = 1) -> None:
+        """Merge the folders of each partition that has more, which only an atomic table can."""
+        crowded = {name: it for name, it in self._find().items() if len(it.folders) > max_folders}
+        if crowded:
+            self._replace(self._read(crowded), set(crowded))
+
+    def retire(self, grace_seconds: float) -> None:
+        """Set aside the files of an atomic table that were superseded at least so long ago."""
+        self._commits.retire(grace_seconds)
+
+    # What is remembered beside the rows
+
+    def version(self) -> str | None:
+        """A token that changes with every write."""
+        return self._state().get("version")
+
+    def built_from(self) -> str | None:
+        """What `note_built_from` was last given, unless the table has been written to since."""
+        return self._state().get("built_from")
+
+    def note_built_from(self, fingerprint: str | None) -> None:
+        self.write_note("state", {**self._state(), "built_from": fingerprint})
 
     def read_note(self, kind: str) -> Any:
         """A small JSON value kept beside the table; None if it is absent or was never finished."""
-        note = self._note(kind)
-        return json.loads(note.read_text() or "null") if note.exists() else None
+        return self._note(kind).read_json()
 
     def write_note(self, kind: str, value: Any) -> None:
-        self._note(kind).write_text(json.dumps(value))
+        self._note(kind).write_json(value)
 
     def _note(self, kind: str) -> Location:
         return self._root / f"_tables/{self.spec.name}.{kind}.json"
 
-    def _apply_pending(self) -> None:
-        pending = self.read_note("pending")
-        if pending is None:
-            return
-        if pending["staged"] is None:
-            rows = no_rows(self.spark, self.spec.schema)
-        else:
-            staged = self._root / "_staging" / pending["staged"]
-            rows = self.spark.read.schema(self.spec.schema).parquet(staged.path)
-        if pending["folders"] is None:
-            self._write(rows, "overwrite")
-        else:
-            self._overwrite_partitions(rows, pending["folders"])
-        self.write_note("pending", None)
-
-    def _overwrite_partitions(self, rows: DataFrame, folders: Collection[str]) -> None:
-        old_files = {name: next((self.folder / name).data_names(), None) for name in folders}
-        self._write(rows, "overwrite", partition_mode="dynamic")
-        # A dynamic overwrite passes over a partition that gets no rows, leaving its old ones.
-        for name, file in old_files.items():
-            if file and (self.folder / f"{name}/{file}").exists():
-                nothing = no_rows(self.spark, self.spec.schema).drop(self.spec.partitioning.column)
-                nothing.write.mode("overwrite").parquet((self.folder / name).path)
+    def _state(self) -> dict:
+        return self.read_note("state") or {"rows": {}}
+
+    # Files
+
+    @cached_property
+    def _commits(self) -> MarkedFolders | SwappedFolders:
+        if self.spec.atomic:
+            return MarkedFolders(self._root, self.spec.name, self.partitioning.pattern())
+        return SwappedFolders(self._root, self.spec.name, self._note("pending"))
 
     def _create(self) -> None:
-        if self.read_note("schema") is None:
-            if not self.is_empty():
+        if self.read_note("layout") is None:
+            if self.folder.data_names():
                 raise FileExistsError(f"{self.folder.path} holds files that are not a mart table")
-            self.write_note("schema", self.spec.schema.jsonValue())
-        self.folder.make_folder()
+            declared = self.spec.partitioning.buckets if self.spec.partitioning else 1
+            buckets = int(self.spark.conf.get(BUCKETS_SETTING + self.spec.name, str(declared)))
+            self.write_note("layout", {"schema": self.spec.schema.jsonValue(), "buckets": buckets})
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return schema_conform(rows, self.spec.schema, required=self.spec.required)
 
-    def _folders(self, days: Collection[date]) -> set[str]:
-        return {self.spec.partitioning.folder(day) for day in days}
-
-    def _folders_since(self, day: date) -> list[str]:
-        first = self.spec.partitioning.folder(day)
-        return [name for name in self.folder.data_names() if name >= first]
-
-    def _read_folders(self, names: Collection[str]) -> DataFrame:
-        paths = [f"{self.folder.path}/{name}" for name in names]
-        return self._scan(paths) if paths else no_rows(self.spark, self.spec.schema)
+    def _find(self, names: Collection[str] | None = None) -> dict[str, Stored]:
+        """Those of the named partitions that are stored, or all."""
+        if names is None:
+            return self._commits.find(self.partitioning.pattern())
+        found = self._commits.find(self.partitioning.pattern(names)) if names else {}
+        return {name: stored for name, stored in found.items() if name in names}
+
+    def _find_since(self, day: date) -> dict[str, Stored]:
+        first = self.partitioning.folder(day)
+        return {name: stored for name, stored in self._find().items() if name >= first}
+
+    def _read(self, partitions: Mapping[str, Stored]) -> DataFrame:
+        """Only partitions with upserts that are not compacted yet need a shuffle."""
+        plain, overlapping = [], []
+        for stored in partitions.values():
+            (overlapping if stored.overlapping else plain).extend(stored.folders)
+        parts = [self._scan(plain)] if plain else []
+        if overlapping:
+            parts.append(first_per_key(self._scan(overlapping), self.spec.key, [F.desc(WRITE)]))
+        if not parts:
+            return no_rows(self.spark, self.spec.schema)
+        first, *second = (part.select(*self.spec.schema.names) for part in parts)
+        return first.union(*second) if second else first
 
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(self.spec.schema).option("basePath", self.folder.path)
         # Left alone, Spark starts one listing task for each partition folder.
         cores = str(self.spark.sparkContext.defaultParallelism)
         with default_setting(self.spark, _LISTING_TASKS, cores):
-            return reader.parquet(*paths).select(*self.spec.schema.names)
-
-    def _write(self, rows: DataFrame, mode: str, partition_mode: str = "static") -> None:
-        rows, partitioning = self._conform(rows), self.spec.partitioning
+            return reader.parquet(*[f"{self.folder.path}/{name}" for name in folders])
+
+    def _replace(self, rows: DataFrame, partitions: set[str] | None) -> None:
+        def save(folder: Location) -> list[str]:
+            written = self._save(rows, folder)
+            if partitions is not None and not partitions.issuperset(written):
+                raise ValueError(f"rows for {self.spec.name} lie outside the partitions to replace")
+            self._note_change(partitions)
+            return written
+
+        self._commits.replace(save, partitions)
+
+    def _adding(self, rows: DataFrame) -> Save:
+        def save(folder: Location) -> list[str]:
+            if written := self._save(rows, folder):
+                self._note_change(set(written))
+            return written
+
+        return save
+
+    def _note_change(self, partitions: set[str] | None) -> None:
+        """Start a new version, without the row counts of these partitions, or with None of any."""
+        counts = {} if partitions is None else self._state()["rows"]
+        kept = {name: count for name, count in counts.items() if name not in partitions}
+        self.write_note("state", {"version": uuid.uuid4().hex, "rows": kept})
+
+    def _save(self, rows: DataFrame, folder: Location) -> list[str]:
+        self._write(rows, folder.path)
+        return folder.glob(self.partitioning.pattern()) if self.partitioning else [""]
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        rows = self._conform(rows)
         # Under a shared attempt number, a commit would adopt the finished tasks of a killed job.
-        options = {_ATTEMPT: secrets.randbits(31), "partitionOverwriteMode": partition_mode}
-        if partitioning is None:
-            rows.write.options(**options).parquet(self.folder.path, mode)
+        options = {_ATTEMPT: secrets.randbits(31)}
+        if self.partitioning is None:
+            rows.write.options(**options).parquet(path, "append")
             return
         # Rebalancing gathers a small partition into one file and splits a large one over tasks.
-        column = partitioning.column
-        placed = rows.withColumn(column, partitioning.value()).hint("rebalance", column)
-        writer = placed.sortWithinPartitions(column, *self.spec.key).write.partitionBy(column)
+        values = self.partitioning.values()
+        placed = rows.withColumns(values).hint("rebalance", *values)
+        writer = placed.sortWithinPartitions(*values, *self.spec.key).write.partitionBy(*values)
         # Opening files costs more than filling small ones, so even light tasks stay parallel.
         with default_setting(rows.sparkSession, _SMALLEST_TASK, "1k"):
-            writer.options(**options).parquet(self.folder.path, mode)
+            writer.options(**options).parquet(path, "append")

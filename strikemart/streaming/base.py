@@ -2,8 +2,9 @@
 
 No row is ever too late for these streams: a re-pull may correct a day long past. A watermark
 could therefore never release any state, so the state lives in date-partitioned tables instead
-of the state store, and a batch reads and rewrites only the part that it touches. Applying a
-batch twice has the effect of applying it once, which makes restarts from the checkpoint safe.
+of the state store, and a batch reads only the part that it touches. It appends the quotes that
+win, and rewrites only summaries. Applying a batch twice has the effect of applying it once, which
+makes restarts from the checkpoint safe.
 """
 
 from abc import ABC, abstractmethod
@@ -22,6 +23,8 @@ class TableStream(ABC):
 
     name: ClassVar[str]
     output: ClassVar[TableSpec]
+    # The stream's own atomic tables, to which each batch adds a folder until they are compacted.
+    deltas: ClassVar[tuple[TableSpec, ...]] = ()
 
     def __init__(
         self, spark: SparkSession, source: str, target: str, files_per_batch: int | None = None

@@ -8,7 +8,7 @@ from strikemart.operators.chain import daily_chain, latest_quotes, occ_decode
 from strikemart.operators.contracts import contract_filter, gex_contribution
 from strikemart.operators.exposure import daily_totals
 from strikemart.operators.flow import ALERT_LABELS, with_flow_label
-from strikemart.operators.merge import missing_rows
+from strikemart.operators.merge import newer_rows
 from strikemart.operators.positions import position_lifecycle
 from strikemart.operators.trend import TREND_DAYS, with_gex_alert, with_gex_regime
 from strikemart.schemas import CONTRACT, CONTRACT_DAY, TICKER_DAY, pick
@@ -17,18 +17,19 @@ from strikemart.sources.scratch import cached
 from strikemart.sources.tables import Partitioning, TableSpec
 from strikemart.streaming.base import TableStream
 
-_PULL = [*CONTRACT_DAY, "pull_ts_utc"]
+_STAMP = ["pull_ts_utc"]
 _QUOTE = "pull_date ticker option_symbol pull_ts_utc open_interest underlying_close"
 
 LATEST_QUOTES = TableSpec(
-    "latest_quotes", pick(schemas.CHAIN, f"{_QUOTE} gamma"), CONTRACT_DAY, PULL_DAY
+    "latest_quotes", pick(schemas.CHAIN, f"{_QUOTE} gamma"), CONTRACT_DAY, PULL_DAY, atomic=True
 )
-# Filed by expiry, a contract's history lies in one folder, and expired ones are never read.
+# Filed by expiry, a contract's history lies in one partition, and expired ones are never read.
 SEEN_FLOW = TableSpec(
     "seen_quotes",
     pick(schemas.CHAIN, f"{_QUOTE} volume expiry"),
-    _PULL,
+    CONTRACT_DAY,
     Partitioning("expiry", monthly=True),
+    atomic=True,
 )
 DAILY_TOTALS = TableSpec("daily_totals", schemas.DAILY_TOTALS, TICKER_DAY, PULL_MONTH)
 GEX_ALERTS = TableSpec(
@@ -65,13 +66,14 @@ class DailyGexStream(TableStream):
 
     name = "daily_gex"
     output = DAILY_TOTALS
+    deltas = (LATEST_QUOTES,)
 
     def rows(self) -> DataFrame:
         return self.landing("option_quotes").select(*LATEST_QUOTES.schema.names)
 
     def apply(self, batch: DataFrame) -> None:
         latest = self.table(LATEST_QUOTES)
-        latest.merge(batch, lambda stored, new: latest_quotes(stored.unionByName(new)))
+        latest.upsert_newer(latest_quotes(batch), _STAMP)
         with cached(batch.select(*TICKER_DAY).distinct()) as touched:
             facts = gex_contribution(contract_filter(occ_decode(latest.read_matching(touched))))
             self.table(DAILY_TOTALS).replace(daily_totals(facts), touched)
@@ -120,6 +122,7 @@ class FlowAlertStream(TableStream):
 
     name = "flow_alerts"
     output = FLOW_ALERTS
+    deltas = (SEEN_FLOW,)
 
     def rows(self) -> DataFrame:
         quotes = self.landing("option_quotes").fillna({"volume": 0})
@@ -131,7 +134,7 @@ class FlowAlertStream(TableStream):
             contracts = quotes.select("expiry", *CONTRACT).distinct()
             with cached(seen.read_matching(contracts)) as stored:
                 self._restate(quotes, stored)
-                seen.append(missing_rows(quotes, stored, _PULL))
+                seen.upsert(newer_rows(latest_quotes(quotes), stored, CONTRACT_DAY, _STAMP))
 
     def _restate(self, batch: DataFrame, stored: DataFrame) -> None:
         spans = batch.groupBy(*CONTRACT).agg(

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections.abc import Collection
 from datetime import date, datetime, time, timedelta, timezone
 from pathlib import Path
 
@@ -12,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from strikemart import schemas
+from strikemart.sources.commits import REPLACED
 from strikemart.sources.inputs import INPUT_SCHEMAS
 
 MONDAY = date(2025, 1, 6)
@@ -121,4 +123,12 @@ def values(rows: DataFrame, name: str, by: str | None = None) -> list:
 
 
 def data_files(folder: Path) -> set[Path]:
-    return set(folder.rglob("*.parquet"))
+    """The Parquet files below a folder, but for those that were set aside."""
+    return {file for file in folder.rglob("*.parquet") if REPLACED not in file.parts}
+
+
+def spoil(files: Collection[Path]) -> None:
+    """Make files unreadable, so that a job fails if it so much as opens one."""
+    assert files
+    for file in files:
+        file.write_text("spoilt for the test")

@@ -20,6 +20,8 @@ ON_SAMPLE_TABLES = [
     "check_freshness",
     "check_zscore",
     "quality_scorecard",
+    "book_value_at_risk",
+    "spot_fallback",
 ]
 CASES = [("awkward", name) for name in QUERIES] + [("sample", name) for name in ON_SAMPLE_TABLES]
 

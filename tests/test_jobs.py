@@ -6,21 +6,23 @@ import shutil
 from datetime import date
 from unittest import mock
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from strikemart.cli import main
+from strikemart.operators.indicators import RegimeSettings
 from strikemart.plans.bar_load import load_bars
-from strikemart.plans.briefing import read_briefing
+from strikemart.plans.briefing import read_briefing, read_latest
 from strikemart.plans.calendar_load import load_calendar
 from strikemart.plans.chain_load import audit_documents, backfill_chain, load_chain
-from strikemart.plans.marts import build_bar_mart, build_options_mart
+from strikemart.plans.marts import build_bar_mart, build_options_mart, read_step_log
 from strikemart.plans.recovery import recover_loads
 from strikemart.plans.refresh import refresh_snapshot
-from strikemart.plans.run import Run
+from strikemart.plans.spot_fallback import mend_spots
 from strikemart.queries import reports
 from strikemart.queries.definitions import definition
-from strikemart.sources import catalog
+from strikemart.sources import catalog, lineage
 from strikemart.sources.inputs import INPUT_SCHEMAS, Inputs
 from strikemart.sources.tables import Table
 from strikemart.streaming.documents import ChainStream
@@ -31,6 +33,7 @@ from tests.builders import (
     entry,
     position,
     quote,
+    spoil,
     symbol,
     tuples,
     values,
@@ -60,12 +63,12 @@ def stored(spark, target, spec):
     return Table(spark, target, spec).read()
 
 
-def failing_writes_to(spec):
+def failing_writes_to(spec, error=OSError):
     write = Table._write
 
     def write_or_fail(table, *args, **kwargs):
         if table.spec is spec:
-            raise OSError("disk full")
+            raise error("disk full")
         write(table, *args, **kwargs)
 
     return mock.patch.object(Table, "_write", write_or_fail)
@@ -87,7 +90,7 @@ def landing(tmp_path):
 def test_the_daily_load_touches_only_its_days_and_can_be_repeated(spark, landing, tmp_path):
     target = tmp_path / "mart"
     first = load_chain(spark, landing, target).toArrow()
-    oldest = data_files(target / "chain" / f"pull_date={day(0)}")
+    oldest = set(target.glob(f"chain/*/pull_date={day(0)}/*.parquet"))
     second = load_chain(spark, landing, target)
 
     assert_same_rows(second, first)
@@ -131,7 +134,7 @@ def test_refresh_removes_facts_and_recovers_from_a_stop(spark, tmp_path, failing
     )
     target = tmp_path / "mart"
     assert refresh_snapshot(spark, source, target).isEmpty()
-    untouched = {file for file in data_files(target) if file.parent.name.endswith(str(day(0)))}
+    untouched = {file for file in data_files(target) if f"pull_date={day(0)}" in file.parts}
 
     write_inputs(tmp_path / "in", chain_documents=closed)
     with failing_writes_to(failing), pytest.raises(OSError):
@@ -165,11 +168,10 @@ def test_refresh_catches_up_with_every_other_writer_of_the_chain(spark, tmp_path
 
 
 def test_a_killed_run_shows_in_the_marts_own_log_until_it_is_repeated(spark, landing, tmp_path):
-    with mock.patch.object(Run, "complete_records"), failing_writes_to(catalog.CHAIN):
-        with pytest.raises(OSError):
-            load_chain(spark, landing, tmp_path)
-    unfinished = reports.load_retry_plan(spark, tmp_path)
-    assert tuples(unfinished, "target_table last_status") == [("load_chain", "RUNNING")]
+    with failing_writes_to(catalog.CHAIN, SystemExit), pytest.raises(SystemExit):
+        load_chain(spark, landing, tmp_path)
+    unfinished = tuples(reports.load_retry_plan(spark, tmp_path), "target_table last_status")
+    assert unfinished == [("chain", "RUNNING"), ("load_chain", "RUNNING")]
 
     load_chain(spark, landing, tmp_path)
     health = reports.load_health(spark, tmp_path).where("target_table = 'load_chain'")
@@ -268,6 +270,72 @@ def test_the_briefing_reads_the_mart_without_changing_it(spark, awkward, marts):
     assert set(marts.rglob("*")) == before
 
 
+def test_a_restart_skips_finished_steps_and_logs_the_rows_of_the_others(spark, marts):
+    log = read_step_log(spark, marts).collect()
+    first, second = ({(it.mart, it.step): it for it in log if it.run_no == n} for n in (1, 2))
+    assert len(second) == 20 and len(log) == len(first) + len(second)
+    for step, again in second.items():
+        finished = step in first and first[step].run_status != "FAILED"
+        assert again.run_status == ("SKIPPED" if finished else "SUCCESS")
+    logged = {it.step: it.rows_ingested for it in log if it.run_status == "SUCCESS"}
+    for table, step in lineage.STEP_NAMES.items():
+        assert logged[step] == stored(spark, marts, catalog.named(table)).count()
+    assert not any(it.rows_ingested for it in log if it.run_status != "SUCCESS")
+
+
+def test_a_step_is_done_again_when_anything_that_it_is_built_from_changes(spark, tmp_path):
+    source, target = tmp_path / "in", tmp_path / "mart"
+    write_inputs(source, **dict.fromkeys(INPUT_SCHEMAS, []))
+
+    def steps_done(*settings, **landed):
+        done = set()
+
+        def note(step):
+            logged = stored(spark, target, catalog.LOAD_LOG).where(F.col("job_id") == step.job_id)
+            if step.target_table == "bar_regime":
+                assert tuples(logged, "run_status completed_at") == [("RUNNING", None)]
+            done.add(step.target_table)
+
+        build_bar_mart(spark, write_inputs(source, **landed), target, *settings, on_step=note)
+        return done
+
+    above_facts = {"bar_facts", "bar_regime", "bar_test_results"}
+    assert steps_done() == {"calendar", "bars", *above_facts}
+    assert steps_done() == set()
+    assert steps_done(vendor_bars=[vendor_bar(0, 1)]) == {"bars", *above_facts}
+    holiday = {"holiday_date": day(0)}
+    assert steps_done(market_holidays=[holiday]) == {"calendar", "bar_test_results"}
+    Table.open(spark, target, catalog.BAR_FACTS).rewrite(None, lambda rows: rows.limit(0))
+    assert steps_done() == steps_done(RegimeSettings(atr_period=2)) == above_facts
+
+
+def test_the_catalog_describes_the_stored_tables_and_leaves_them_alone(spark, marts):
+    before = data_files(marts)
+    assert main(["catalog", "--target", str(marts)]) == 0
+    added = {file.relative_to(marts).parts[0] for file in before ^ data_files(marts)}
+    assert added == {"catalog_tables", "catalog_columns", "ingestion_jobs"}
+    tables = {it.table_name: it for it in stored(spark, marts, catalog.CATALOG_TABLES).collect()}
+    assert len(tables) == 17 and tables["bar_facts"].built_from == ["bar_load"]
+    assert tables["position_mtm"].key_columns == ["position_id", "pull_date"]
+
+    profiles = stored(spark, marts, catalog.CATALOG_COLUMNS).collect()
+    for table, name in lineage.PUBLISHED.items():
+        rows = stored(spark, marts, catalog.named(table)).drop("doc_id")
+        found = [it for it in profiles if it.table_name == name]
+        plain = duckdb.from_arrow(rows.toArrow())
+        assert sorted(it[1:3] for it in found) == sorted(rows.dtypes)
+        for _, column, kind, *figures in found:
+            it = f'"{column}"'
+            number = it if kind in ("int", "bigint", "double") else "NULL"
+            dates = {"date": it, "timestamp": f"make_timestamp(epoch_us({it}))::DATE"}
+            when = dates.get(kind, "NULL")
+            counts = f"count(*), count(*) - count({it}), count(DISTINCT {it})"
+            extremes = f"min({number}), max({number}), min({when}), max({when})"
+            expected = list(plain.aggregate(f"{counts}, {extremes}").fetchall()[0])
+            expected[2] = None if kind == "double" else pytest.approx(expected[2], rel=0.03)
+            assert figures == expected
+
+
 def test_each_mart_gets_a_json_scorecard(awkward, marts):
     arguments = ["--source", awkward, "--target", str(marts), "--as-of", "2025-02-16T12:00"]
     assert main(["scorecard", *arguments]) == 0
@@ -291,7 +359,20 @@ def test_a_stored_model_scores_as_it_did_when_trained(spark, marts, tmp_path, na
     assert_same_rows(later, first.select(later.columns))
 
 
-def assert_equals_full_build(spark, target, source, *variant):
+def assert_equals_full_build(spark, target, source, second_folder):
+    """Build anew on a copy of the chain and its fallbacks alone."""
+    for name in ("chain", "loaded_documents", "spot_fallbacks"):
+        for path in [*target.glob(f"{name}/**/*"), *target.glob(f"_tables/{name}.[li]*")]:
+            if path.is_file():
+                copy = second_folder / path.relative_to(target)
+                copy.parent.mkdir(parents=True, exist_ok=True)
+                shutil.copy(path, copy)
+    build_options_mart(spark, source, second_folder)
+    for spec in [*OPTION_LAYERS, catalog.OPTIONS_TESTS, catalog.LATEST_DAYS]:
+        assert_same_rows(stored(spark, target, spec), stored(spark, second_folder, spec))
+
+
+def assert_as_defined(spark, target, source, *variant):
     for spec in OPTION_LAYERS:
         expected = run_sql(definition(spec.name, *variant), source)
         assert_same_rows(stored(spark, target, spec), expected)
@@ -305,7 +386,8 @@ def test_a_second_run_that_stopped_is_finished_by_the_next(spark, awkward, marts
     with failing_writes_to(catalog.FLOW_SUMMARY), pytest.raises(OSError):
         build_options_mart(spark, Inputs(spark, awkward, **names), target)
     build_options_mart(spark, Inputs(spark, awkward, **names), target)
-    assert_equals_full_build(spark, target, awkward, "twice_loaded_chain", True)
+    assert_as_defined(spark, target, awkward, "twice_loaded_chain", True)
+    assert_equals_full_build(spark, target, Inputs(spark, awkward, **names), tmp_path / "full")
 
 
 def test_the_test_command_finds_damage_in_the_stored_tables(spark, awkward, marts, tmp_path):
@@ -342,7 +424,7 @@ def test_a_daily_run_restates_only_what_changed_and_equals_a_full_build(spark, t
     def restated_months(**landed):
         before = data_files(target)
         build_options_mart(spark, write_inputs(source, **landed), target)
-        assert_equals_full_build(spark, target, source, "chain_stream_ingest")
+        assert_as_defined(spark, target, source, "chain_stream_ingest")
         written = " ".join(map(str, data_files(target) ^ before))
         return set(map(int, re.findall(r"pull_date\w*=2025-(\d+)", written)))
 
@@ -356,6 +438,71 @@ def test_a_daily_run_restates_only_what_changed_and_equals_a_full_build(spark, t
     assert restated_months() == {2, 3, 4}
 
 
+@pytest.fixture(scope="module")
+def wide_mart(spark, tmp_path_factory):
+    """Twelve held tickers over three months. On its second day, T00 came without a spot."""
+    folder, tickers = tmp_path_factory.mktemp("wide"), [f"T{n:02d}" for n in range(12)]
+    listed = symbol(expiry=day(200))
+    spots = {("T00", 30): None, ("T01", 30): 0.0}
+    history = [
+        quote(listed, on, ticker=ticker, iv=0.3, underlying_close=spots.get((ticker, on), 20.0))
+        for ticker in tickers
+        for on in (0, 30, 60)
+    ]
+    held = [position(ticker, ticker=ticker, warrant_expiry=day(200)) for ticker in tickers]
+    bars = [vendor_bar(30, 31, 25.0, ticker="T00"), vendor_bar(29, 31, ticker="T01")]
+    edited = [{**held[0], "share_qty": 6}, *held[1:]]
+    write_inputs(folder / "in", **dict.fromkeys(INPUT_SCHEMAS, []), later_warrant_positions=edited)
+    write_inputs(folder / "in", option_quotes=history, warrant_positions=held, vendor_bars=bars)
+    build_options_mart(spark, folder / "in", folder / "mart")
+    return folder
+
+
+def test_an_edited_position_rewrites_only_its_own_bucket(spark, wide_mart, tmp_path):
+    target = shutil.copytree(wide_mart / "mart", tmp_path / "mart")
+    before = {spec.name: data_files(target / spec.name) for spec in OPTION_LAYERS}
+    source = Inputs(spark, wide_mart / "in", warrant_positions="later_warrant_positions")
+    dashboard = build_options_mart(spark, source, target)
+
+    touched = {
+        name: len({file.parent.name for file in files ^ data_files(target / name)})
+        for name, files in before.items()
+    }
+    valued = ["position_monitor", "position_mtm", "position_lifecycle", "dashboard"]
+    assert touched == {name: int(name in valued) for name in before}
+    assert len({file.parent.name for file in before["dashboard"]}) > 2
+    assert values(dashboard.where("ticker = 'T00'"), "share_position_value") == [120, 120]
+
+
+def test_the_briefing_opens_only_the_latest_days_partitions(spark, wide_mart, tmp_path):
+    target = shutil.copytree(wide_mart / "mart", tmp_path / "mart")
+    spoil([file for file in data_files(target) if re.search("=2025-0[12]", str(file))])
+    assert values(read_briefing(spark, target, day(60)), "pull_date") == [day(60)] * 12
+    assert values(read_latest(spark, target, catalog.CONTRACT_FACTS), "spot") == [20] * 12
+
+
+def test_mended_spots_outlast_reruns_and_reach_every_layer(spark, wide_mart, tmp_path):
+    target, bars = shutil.copytree(wide_mart / "mart", tmp_path / "mart"), tmp_path / "bars"
+    load_bars(spark, wide_mart / "in", bars)
+    chain = data_files(target / "chain")
+    with failing_writes_to(catalog.CONTRACT_FACTS), pytest.raises(OSError):
+        mend_spots(spark, target, bars)
+    report = mend_spots(spark, target, bars)
+    assert tuples(report, "ticker status old_facts new_facts spot") == [
+        ("T00", "mended", 0, 1, 25),
+        ("T01", "unavailable", 1, 1, 0),
+    ]
+    taken = tuples(stored(spark, target, catalog.SPOT_FALLBACKS), "pull_date ticker provider")
+    assert taken == [(day(30), "T00", "feed")] and data_files(target / "chain") == chain
+    facts = data_files(target / "contract_facts")
+    assert main(["mend-spots", "--target", str(target), "--bar-mart", str(bars)]) == 0
+    assert data_files(target / "contract_facts") == facts
+
+    dashboard = build_options_mart(spark, wide_mart / "in", target)
+    assert values(dashboard.where("ticker = 'T00'"), "spot_delta_1d") == [None, -5, 5]
+    assert_equals_full_build(spark, target, wide_mart / "in", tmp_path / "full")
+
+
 def test_the_bar_mart_takes_its_five_settings(spark, tmp_path):
     rising = [vendor_bar(n, n + 1, bar_high=110.0 + n) for n in range(6)]
     source = write_inputs(tmp_path / "in", **dict.fromkeys(INPUT_SCHEMAS, []))

@@ -1,7 +1,6 @@
 """Readers, stored tables and scratch space."""
 
 import csv
-import shutil
 from unittest import mock
 
 import pytest
@@ -10,6 +9,7 @@ from strikemart import schemas
 from strikemart.operators.merge import incremental_merge, insert_missing
 from strikemart.plans.quote_import import import_quotes
 from strikemart.sources import catalog
+from strikemart.sources.files import Location
 from strikemart.sources.inputs import Inputs
 from strikemart.sources.scratch import materialize, shared_root
 from strikemart.sources.tables import Partitioning, Table, TableSpec
@@ -61,12 +61,14 @@ def test_a_rewrite_that_stops_half_way_loses_no_row(spark, tmp_path):
     table = filled(spark, tmp_path, BY_DAY)
     batch = prices(spark, (0, "a", 9))
 
-    def lose_the_partition_and_stop(*_, **__):
-        shutil.rmtree(tmp_path / "prices" / f"day={day(0)}")
+    def lose_the_partition_and_stop(source, target, move=Location.move_to):
+        move(source, target)
+        assert not (tmp_path / "prices" / f"day={day(0)}").exists()
         raise OSError("stopped")
 
-    with mock.patch.object(Table, "_write", lose_the_partition_and_stop), pytest.raises(OSError):
-        table.replace(batch, batch.select(KEY))
+    with mock.patch.object(Location, "move_to", lose_the_partition_and_stop):
+        with pytest.raises(OSError):
+            table.replace(batch, batch.select(KEY))
     assert values(Table.open(spark, tmp_path, BY_DAY).read(), "price") == [2, 3, 4, 9]
 
 
@@ -74,8 +76,8 @@ def test_a_first_write_that_stops_half_way_is_undone(spark, tmp_path):
     table, write = Table.open(spark, tmp_path, BY_DAY), Table._write
     batch = prices(spark, (0, "a", 1), (1, "a", 2))
 
-    def write_one_day_and_stop(self, rows, mode):
-        write(self, rows.where("price = 2"), mode)
+    def write_one_day_and_stop(self, rows, path):
+        write(self, rows.where("price = 2"), path)
         raise OSError("stopped")
 
     with mock.patch.object(Table, "_write", write_one_day_and_stop), pytest.raises(OSError):

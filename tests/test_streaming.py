@@ -6,7 +6,9 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from strikemart.cli import main
 from strikemart.queries.definitions import definition
+from strikemart.sources.tables import Table
 from strikemart.streaming import bars, documents, quotes
 from tests.builders import (
     data_files,
@@ -14,6 +16,7 @@ from tests.builders import (
     document,
     entry,
     quote,
+    spoil,
     tuples,
     values,
     vendor_bar,
@@ -105,25 +108,29 @@ def test_a_late_day_can_change_the_alert_ten_days_on(spark, tmp_path):
     assert tuples(alerts, "pull_date alert_type") == [(day(5), "REGIME_CHANGE")]
 
 
-def spoil(files):
-    """Make files unreadable, so that a batch fails if it so much as opens one."""
-    assert files
-    for file in files:
-        file.write_text("spoilt for the test")
-
-
 def test_a_batch_of_one_day_keeps_only_winning_quotes_and_opens_no_other_day(spark, tmp_path):
     land(spark, tmp_path, quotes.DailyGexStream, *[quote(on=n) for n in (0, 29, 30)])
     state = tmp_path / "out/daily_gex"
-    own = {state / f"latest_quotes/pull_date={day(30)}"}
-    own.add(state / "daily_totals/pull_date_month=2025-02-01")
+    own = {f"pull_date={day(30)}", "pull_date_month=2025-02-01"}
     before = data_files(state)
-    spoil([file for file in before if file.parent not in own])
+    spoil([file for file in before if file.parent.name not in own])
 
     land(spark, tmp_path, quotes.DailyGexStream, quote(on=30, hour=22, open_interest=7))
-    assert {file.parent for file in before ^ data_files(state)} == own
-    assert [spark.read.parquet(str(folder)).count() for folder in sorted(own)] == [2, 1]
-    assert values(spark.read.parquet(str(min(own))), "call_oi") == [7, 100]
+    assert {file.parent.name for file in before ^ data_files(state)} == own
+    specs = (quotes.DAILY_TOTALS, quotes.LATEST_QUOTES)
+    totals, latest = (Table(spark, state, spec).read_days([day(30)]) for spec in specs)
+    assert values(totals, "call_oi") == [7, 100]
+    assert values(latest, "open_interest") == [7]
+
+
+def test_the_flow_streams_state_can_be_compacted_between_batches(spark, tmp_path):
+    land(spark, tmp_path, quotes.FlowAlertStream, quote())
+    land(spark, tmp_path, quotes.FlowAlertStream, quote(hour=22, open_interest=300))
+    assert main(["compact", "--target", str(tmp_path / "out"), "--grace-hours", "0"]) == 0
+    (state,) = data_files(tmp_path / "out/flow_alerts/seen_quotes")
+    assert values(spark.read.parquet(str(state)), "open_interest") == [300]
+    alerts = land(spark, tmp_path, quotes.FlowAlertStream, quote(on=1, open_interest=900))
+    assert values(alerts, "oi_delta_1d") == [600]
 
 
 def test_a_new_bar_is_averaged_without_opening_old_months(spark, tmp_path):
