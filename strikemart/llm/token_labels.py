@@ -6,6 +6,7 @@ tokens of a toxic document that have a cue are taken to be its toxic ones.
 """
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -17,11 +18,12 @@ from strikemart.llm.arrays import list_array, struct_array, text_pieces
 from strikemart.llm.chain_crf import Tokens
 from strikemart.llm.frames import stage
 
-# A passage of more characters holds a blob rather than words, and is not trained on.
+# A passage ends after so many tokens, or with the token that reaches so many characters.
 PASSAGE_TOKENS, PASSAGE_CHARS = 16, 1000
-# A candidate is at least this many times as frequent in toxic text; the commonest are considered.
+# A candidate is at least this many times as frequent in toxic text.
 MIN_LIFT = 8.0
-MAX_CANDIDATES = 2000
+# All candidates are weighed, the commonest first, with the uses of this many gathered at a time.
+CANDIDATES_AT_ONCE = 2000
 # What a cue must add to the account of the toxic documents: a fixed part, and a share of them.
 MIN_GAIN, MIN_GAIN_SHARE = 1.0, 0.002
 
@@ -43,7 +45,7 @@ def labelled_passages(sample: DataFrame, max_passages: int) -> DataFrame:
     return cued.union(plain).drop("cued")
 
 
-def _candidate_cues(sample: DataFrame) -> pa.Table:
+def _candidate_cues(sample: DataFrame) -> DataFrame:
     """A word counts once in a document, or one text that repeats it could make it a cue."""
 
     def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,23 +63,61 @@ def _candidate_cues(sample: DataFrame) -> pa.Table:
     counts = stage(by_task.groupBy("feature").agg(*sums))
     toxic_total, clean_total = (float(total or 0) for total in counts.agg(*sums).first())
     lifted = F.col("toxic") * clean_total >= MIN_LIFT * (F.col("clean") + 1) * toxic_total
-    commonest = counts.where(lifted).where("toxic > 1").orderBy(F.desc("toxic"), "clean", "feature")
-    return commonest.limit(MAX_CANDIDATES).toArrow()
+    precision = F.col("toxic") / (F.col("toxic") + F.col("clean") + 1)
+    return counts.where(lifted).withColumn("precision", precision)
 
 
-def _covering_cues(toxic: DataFrame, counts: pa.Table) -> np.ndarray:
+def _covering_cues(toxic: DataFrame, candidates: DataFrame) -> np.ndarray:
     """Choose greedily by the documents that a candidate adds, times its precision.
 
     A document counts half as much with each cue that it has shown so far. That keeps out the rare
     words that toxic documents, or copies of one, merely happen to hold.
     """
-    candidates, hits, misses = (counts[name].to_numpy() for name in ("feature", "toxic", "clean"))
-    precision = hits / (hits + misses + 1)
+    needed = MIN_GAIN + MIN_GAIN_SHARE * toxic.count()
+    # No candidate can gain more than all its uses are worth.
+    hopeful = candidates.where(F.col("precision") * F.col("toxic") >= needed)
+    ordered, cover = hopeful.orderBy(F.desc("toxic"), "clean", "feature"), _Cover(needed)
+    for start in count(0, CANDIDATES_AT_ONCE):
+        page = ordered.offset(start).limit(CANDIDATES_AT_ONCE).toArrow()
+        features = page["feature"].to_numpy()
+        cover.choose(features, page["precision"].to_numpy(), _first_uses(toxic, features))
+        if len(page) < CANDIDATES_AT_ONCE:
+            return np.array(cover.cues, np.int64)
+
+
+class _Cover:
+    """The cues chosen so far, and the documents and tokens that each has shown."""
+
+    def __init__(self, needed: float):
+        self.cues, self._shown, self._needed = [], [], needed
+
+    def choose(self, features: np.ndarray, precision: np.ndarray, uses: pa.Table) -> None:
+        cue, document, start = (uses[name].to_numpy() for name in ("cue", "document", "start"))
+        token, worth = document + start, np.ones(len(uses))
+
+        def discount(documents: np.ndarray, tokens: np.ndarray) -> None:
+            worth[pd.Index(document).isin(documents)] /= 2
+            worth[pd.Index(token).isin(tokens)] = 0
+
+        for earlier in self._shown:
+            discount(*earlier)
+        while True:
+            gains = precision * np.bincount(cue, worth, len(features))
+            if gains.max(initial=0) < self._needed:
+                return
+            shown = (cue == gains.argmax()) & (worth > 0)
+            self.cues.append(features[gains.argmax()])
+            self._shown.append((document[shown], token[shown]))
+            discount(*self._shown[-1])
+
+
+def _first_uses(toxic: DataFrame, features: np.ndarray) -> pa.Table:
+    """Where each `document`, known by a hash, first has each `cue`, a place in `features`."""
 
     def first_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_pieces(batches):
             tokens = Tokens(batch["text"])
-            slots = pd.Index(candidates).get_indexer(tokens.features.ravel())
+            slots = pd.Index(features).get_indexer(tokens.features.ravel())
             by_token = slots.reshape(tokens.features.shape)[tokens.word]
             token, template = np.nonzero(by_token >= 0)
             uses = {
@@ -89,18 +129,7 @@ def _covering_cues(toxic: DataFrame, counts: pa.Table) -> np.ndarray:
             yield pa.RecordBatch.from_pandas(firsts, preserve_index=False)
 
     texts = toxic.select("text", F.xxhash64("text").alias("document"))
-    uses = texts.mapInArrow(first_uses, "document long, cue long, start long").toArrow().to_pandas()
-    cue, document = uses["cue"].to_numpy(), pd.factorize(uses["document"])[0]
-    token = uses.groupby(["document", "start"]).ngroup().to_numpy()
-
-    chosen, worth = [], np.ones(len(uses))
-    needed = MIN_GAIN + MIN_GAIN_SHARE * uses["document"].nunique()
-    while (gains := precision * np.bincount(cue, worth, len(counts))).max(initial=0) >= needed:
-        chosen.append(gains.argmax())
-        shown = (cue == chosen[-1]) & (worth > 0)
-        worth[np.isin(document, document[shown])] /= 2
-        worth[np.isin(token, token[shown])] = 0
-    return candidates[chosen]
+    return texts.mapInArrow(first_uses, "document long, cue long, start long").toArrow()
 
 
 def _passages(batch: pa.RecordBatch, cues: np.ndarray) -> pa.RecordBatch:
@@ -108,6 +137,8 @@ def _passages(batch: pa.RecordBatch, cues: np.ndarray) -> pa.RecordBatch:
     in_toxic = np.asarray(batch["toxic"])[tokens.row]
     has_cue = np.isin(tokens.features, cues).any(axis=1)[tokens.word]
     opens = (np.arange(len(has_cue)) - tokens.offsets[tokens.row]) % PASSAGE_TOKENS == 0
+    origins = tokens.start[opens][np.cumsum(opens) - 1]
+    opens |= np.diff((tokens.start - origins) // PASSAGE_CHARS, prepend=0) > 0
     passage, first = np.cumsum(opens) - 1, np.flatnonzero(opens)
     starts, ends = tokens.start[first], tokens.end[np.roll(opens, -1)]
 
@@ -122,5 +153,4 @@ def _passages(batch: pa.RecordBatch, cues: np.ndarray) -> pa.RecordBatch:
         "spans": list_array(spans, np.bincount(passage[marked], minlength=len(first))),
         "cued": cued,
     }
-    usable = (cued | ~in_toxic[first]) & (ends - starts <= PASSAGE_CHARS)
-    return pa.record_batch(passages).filter(usable)
+    return pa.record_batch(passages).filter(cued | ~in_toxic[first])

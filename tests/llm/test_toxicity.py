@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from strikemart.llm import token_labels
 from strikemart.llm.chain_crf import ChainCrf, Tokens, forward_backward
 from strikemart.llm.toxicity import (
     ToxicityModel,
@@ -95,6 +96,16 @@ def test_a_word_that_one_toxic_text_repeats_is_no_insult(spark):
     assert score_toxicity(documents(spark, [(1, "some parsley")]), model).first().toxic_spans == []
 
 
+def test_neither_a_rare_cue_nor_one_beside_a_blob_is_left_out(spark, monkeypatch):
+    monkeypatch.setattr(token_labels, "CANDIDATES_AT_ONCE", 5)
+    insults = ["grubnik"] * 30 + ["snarfle"] * 12 + [""] * 60
+    rows = [(n, f"{prose(n, 9)} {'x' * 3000} {word}") for n, word in enumerate(insults)]
+    labels = label_table(spark, [(n, int(word != "")) for n, word in enumerate(insults)])
+    model = fit_to_labels(documents(spark, rows), labels)
+    scored = score_toxicity(documents(spark, [(1, "grubnik abc abd snarfle")]), model)
+    assert scored.first().toxic_spans == [(0, 7), (16, 23)]
+
+
 def test_the_chain_tags_a_word_only_beside_an_insult(spark):
     rows = []
     for n in range(300):
