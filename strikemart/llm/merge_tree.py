@@ -6,7 +6,9 @@ ring, closed by a position past the end that pairs with nothing. A merge updates
 token that vanished, the merged token, and the live token before it.
 """
 
-from collections.abc import Callable
+from array import array
+from collections.abc import Callable, Iterable
+from itertools import chain, repeat
 
 import numpy as np
 
@@ -18,16 +20,20 @@ def tree_width(length: int) -> int:
     return 1 << length.bit_length()
 
 
-def merge_piece(tokens: list[int], pair_rank: Callable[[int, int], int]) -> list[int]:
-    """Merge the tokens of one piece; `pair_rank` is `NO_TOKEN` for a pair that does not merge."""
-    width = tree_width(len(tokens))
-    tokens = tokens + [NO_TOKEN] * (width - len(tokens))
-    after, before = [*range(1, width), 0], [width - 1, *range(width - 1)]
+def merge_piece(tokens: Iterable[int], pair_rank: Callable[[int, int], int]) -> list[int]:
+    """Merge the tokens of one piece; `pair_rank` is `NO_TOKEN` for a pair that does not merge.
+
+    The tree and the links are typed arrays, which take 28 bytes for each byte of the piece.
+    """
+    tokens = array("i", chain(tokens, [NO_TOKEN]))
+    width = len(tokens)
+    after = array("i", chain(range(1, width), [0]))
+    before = array("i", chain([width - 1], range(width - 1)))
 
     def leaf(at: int) -> int:
         return pair_rank(tokens[at], tokens[after[at]]) * width + at
 
-    tree = [0] * width + [leaf(at) for at in range(width)]
+    tree = array("q", chain(repeat(0, width), map(leaf, range(width))))
     for node in range(width - 1, 0, -1):
         tree[node] = min(tree[2 * node], tree[2 * node + 1])
 
@@ -38,10 +44,10 @@ def merge_piece(tokens: list[int], pair_rank: Callable[[int, int], int]) -> list
         after[left] = after[right]
         before[after[right]] = left
         for at in (right, left, before[left]):
-            node = width + at
-            tree[node] = leaf(at)
-            while node > 1:
-                tree[node >> 1] = min(tree[node], tree[node ^ 1])
+            node, lowest = width + at, leaf(at)
+            while node and tree[node] != lowest:
+                tree[node] = lowest
+                lowest = min(lowest, tree[node ^ 1])
                 node >>= 1
     return [token for token in tokens if token != NO_TOKEN]
 
