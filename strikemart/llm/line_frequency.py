@@ -20,6 +20,8 @@ class LineLimits:
     safe_documents: int = 3
     # A document that loses a larger share of its characters is rejected.
     max_removed_share: float = 0.5
+    # Whether documents with the same text count as one, so that copies are left to de-duplication.
+    copies_count_once: bool = False
 
 
 def normalized_line(line: Column) -> Column:
@@ -33,9 +35,10 @@ def remove_frequent_lines(
     """Take each host's frequent lines out of `text`, and say which documents are worth keeping.
 
     Adds `removed_lines` (line numbers from 0), `removed_share` (of the normalised characters)
-    and `kept`. Documents count as distinct if their texts differ, so exact copies and repeated
-    rows do not turn each other into boilerplate. Null hosts form one host. Blank lines stay.
-    A null or blank text is unchanged and not kept.
+    and `kept`. Documents are distinct if their ids or texts differ, so many equal error pages are
+    boilerplate, and a repeated row counts once. Null hosts form one host. Blank lines stay. A null
+    or blank text is unchanged and not kept, and an empty table gives no rows. A long text costs a
+    row of hashes per line. Other columns stay, but for any of the added names.
 
     Only hashes are shuffled for the counts, and the texts only if the caller reads them.
     """
@@ -78,7 +81,9 @@ def _hashed_lines(documents: DataFrame, host: Column | str) -> DataFrame:
 
 def _frequent_lines(lines: DataFrame, limits: LineLimits) -> DataFrame:
     """Distinct counts shuffle by document first, so a hot line or host never meets in one task."""
-    documents = F.count_distinct("content")
+    documents = F.count_distinct(
+        "content" if limits.copies_count_once else F.xxhash64("content", "doc_id")
+    )
     host_sizes = stage(lines.groupBy("host").agg(documents.alias("host_documents")))
     limit = F.least(F.lit(limits.max_documents), limits.max_share * F.col("host_documents"))
     return (

@@ -1,6 +1,7 @@
 import random
 import re
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 from strikemart.llm.line_frequency import LineLimits, remove_frequent_lines
 from strikemart.llm.text_quality import FIGURES, with_text_quality
@@ -51,7 +52,8 @@ def test_lines_are_counted_by_distinct_documents_of_one_host(spark):
         (4, f"menu\nmenu\nmenu\n{body[4]}", "b"),
         *[(n, body[5], "a") for n in (5, 6, 7, 7)],
     ]
-    result = remove_frequent_lines(documents(spark, rows), limits=TWO_DOCUMENTS).collect()
+    limits = replace(TWO_DOCUMENTS, copies_count_once=True)
+    result = remove_frequent_lines(documents(spark, rows), limits=limits).collect()
     assert sorted((row.doc_id, row.text, row.removed_lines, row.kept) for row in result) == [
         (0, f"{body[0]}\n", [0, 3], True),
         (1, body[1], [1], True),
@@ -62,6 +64,13 @@ def test_lines_are_counted_by_distinct_documents_of_one_host(spark):
     ]
 
 
+def test_equal_pages_are_boilerplate_but_a_repeated_row_is_one_document(spark):
+    error_page, story = "Not found\nTry again\nGo home\nSorry", prose(0, 20)
+    rows = [*[(n, error_page) for n in range(300)], *[(300, story)] * 300]
+    result = remove_frequent_lines(documents(spark, rows)).collect()
+    assert Counter((it.text, it.kept) for it in result) == {("", False): 300, (story, True): 300}
+
+
 def test_both_limits_match_a_plain_count(spark):
     pick = random.Random(5)
     pool = [prose(n, 3) for n in range(60)]
@@ -71,10 +80,10 @@ def test_both_limits_match_a_plain_count(spark):
         for n in range(200)
     ]
     holders, hosts = defaultdict(set), defaultdict(set)
-    for _, text, host in rows:
-        hosts[host].add(text)
+    for number, text, host in rows:
+        hosts[host].add(number)
         for line in text.split("\n"):
-            holders[host, line].add(text)
+            holders[host, line].add(number)
 
     def expected(text: str, host: str) -> tuple:
         limit = min(12, max(3, 0.2 * len(hosts[host])))
