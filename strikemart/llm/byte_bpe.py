@@ -58,7 +58,9 @@ class BytePairCodec:
     def encode(self, documents: DataFrame) -> DataFrame:
         """Add `token_ids`, the ids of the whole text. A null or empty text has none.
 
-        Each match of the pattern is encoded by itself, and there are no special tokens.
+        Each match of the pattern is encoded by itself, and there are no special tokens. A match of
+        n bytes takes time n log n and about 40 n bytes. Rows are encoded one by one, repeated or
+        not, and an empty table gives none. Other columns stay, but for one of the added name.
         """
         encoder = self._encoder
 
@@ -68,6 +70,15 @@ class BytePairCodec:
         ids = text_function(encode_texts, "array<int>")("text")
         return documents.withColumn("token_ids", once(ids))
 
+    def token_count(self, text: Column | str = "text") -> Column:
+        """How many ids `encode` gives for a text."""
+        encoder = self._encoder
+
+        def count_tokens(texts: pa.Array) -> pa.Array:
+            return pa.array(list_lengths(encoder().encode(texts)))
+
+        return text_function(count_tokens, "long")(text)
+
     def encode_verified(self, documents: DataFrame) -> DataFrame:
         """Like `encode`, and add `round_trips`: whether the ids decode to the text again."""
         encoder, token_bytes = self._encoder, self._token_bytes

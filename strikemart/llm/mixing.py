@@ -17,11 +17,10 @@ from pyspark.sql import functions as F
 
 from strikemart.llm.frames import doc_id, fresh_name, stage
 from strikemart.llm.texts import word_count
+from strikemart.operators.skew import BAND, with_running_sums
 
 NodePath = tuple[str | None, ...]
 
-# The leaves' totals are gathered and their quotas broadcast, so their number is checked.
-MAX_LEAVES = 100_000
 # A leaf's cut is narrowed down through these numbers of leading bits of the order key.
 _KEY_BITS = (8, 20, 64)
 
@@ -40,6 +39,16 @@ class Level:
     def weight(self, path: NodePath) -> Fraction:
         return Fraction(self.weights.get(path, self.weights.get(path[-1], self.default_weight)))
 
+    def weight_of(self, path: Column) -> Column:
+        """`weight` for an array of names."""
+        weight = F.lit(float(self.default_weight))
+        for key, value in sorted(self.weights.items(), key=lambda it: isinstance(it[0], tuple)):
+            names = key if isinstance(key, tuple) else (key,)
+            own = path if isinstance(key, tuple) else F.slice(path, -1, 1)
+            given = F.array(*[F.lit(name).cast("string") for name in names])
+            weight = F.when(own == given, float(value)).otherwise(weight)
+        return weight
+
 
 def allocate(
     budget: int, capacities: Mapping[NodePath, int], levels: Sequence[Level], depth: int = 0
@@ -63,6 +72,48 @@ def allocate(
     return quotas
 
 
+def leaf_quotas(leaves: DataFrame, budget: int, levels: Sequence[Level]) -> DataFrame:
+    """Add its `quota` to each `leaf`, an array of names, that has `room` and some weight.
+
+    `allocate` serves the leaves' parents. Below each, the leaves that fill up soonest are full,
+    and the others share what is left; running sums tell which are which.
+    """
+    weight, room = F.col("weight"), F.col("room")
+    placed = {
+        "parent": F.slice("leaf", 1, len(levels) - 1),
+        "weight": levels[-1].weight_of(F.col("leaf")),
+    }
+    weighted = leaves.withColumns(placed).where(weight > 0)
+    rooms = {tuple(path): n for path, n in weighted.groupBy("parent").sum("room").collect()}
+    shares = allocate(budget, rooms, levels[:-1])
+    budgets = pa.table(
+        {
+            "parent": pa.array(list(shares), pa.list_(pa.string())),
+            "budget": pa.array(list(shares.values()), pa.int64()),
+        }
+    )
+    funded = weighted.join(leaves.sparkSession.createDataFrame(budgets), "parent")
+    banded = funded.withColumn(BAND, F.coalesce(F.floor(F.log(room / weight) * 16), F.lit(0)))
+    summed = with_running_sums(
+        banded, ["parent"], [room / weight, "leaf"], {"rooms": room, "weights": weight}
+    )
+    left = F.col("budget") - F.col("rooms_running") + room
+    later = F.greatest(F.col("weights_total") - F.col("weights_running"), F.lit(0.0))
+    is_full = room * (later + weight) <= left * weight
+    ordered = stage(summed.withColumns({"left": left, "later": later, "is_full": is_full}))
+
+    pools = ordered.where(~F.col("is_full")).groupBy("parent")
+    pools = pools.agg(F.max("left").alias("pool"), F.max(F.col("later") + weight).alias("sharers"))
+
+    def tokens_for(weights: Column) -> Column:
+        # The offset keeps a half, which sums in different orders may miss, from going both ways.
+        return F.floor(F.col("pool") * (weights / F.col("sharers")) + 0.49999)
+
+    share = tokens_for(F.col("later") + weight) - tokens_for(F.col("later"))
+    quota = F.when(F.col("is_full"), room).otherwise(F.least(share, room)).alias("quota")
+    return ordered.join(stage(pools), "parent", "left").select(*leaves.columns, quota)
+
+
 def mix_documents(
     documents: DataFrame,
     levels: Sequence[Level],
@@ -78,28 +129,28 @@ def mix_documents(
     document is drawn more than `max_epochs` times. `draw` is a row's order key in its epoch; a
     leaf takes the shortest prefix that meets its quota, so it is less than one document over.
     `tokens` defaults to the number of words; null or negative counts are 0. Null is a node name
-    like any other. Rows that share an id, or lack one, are drawn together within their leaf.
+    like any other. Rows that share an id, or lack one, are drawn together within their leaf. A
+    leaf without tokens is left out, and an empty table gives no rows. Other columns stay, but for
+    any of the two added names.
 
-    The texts are never shuffled: each leaf's cut is found on counts, and applied as a filter.
+    Each leaf's cut is found on counts, and applied as a filter; texts are shuffled only if the
+    leaves are too many to broadcast. There may be any number of them, such as one for each host.
+    The nodes above them, such as domains and languages, are gathered.
     """
     leaf = F.array(*[F.col(level.column).cast("string") for level in levels])
     size = F.greatest((word_count() if tokens is None else tokens).cast("long"), F.lit(0))
     sizes = stage(documents.select(leaf.alias("leaf"), doc_id(), size.alias("tokens")))
 
-    totals = _leaf_totals(sizes)
-    budget = round(share * sum(totals.values())) if budget is None else budget
-    quotas = allocate(budget, {path: n * max_epochs for path, n in totals.items()}, levels)
-    plan = pa.table(
-        {
-            "leaf": pa.array(list(quotas), pa.list_(pa.string())),
-            "whole_epochs": pa.array([n // totals[path] for path, n in quotas.items()], pa.int32()),
-            "rest": pa.array([n % totals[path] for path, n in quotas.items()], pa.int64()),
-        }
+    totals = stage(sizes.where("tokens > 0").groupBy("leaf").agg(F.sum("tokens").alias("total")))
+    if budget is None:
+        budget = round(share * (totals.agg(F.sum("total")).first()[0] or 0))
+    quotas = leaf_quotas(totals.withColumn("room", F.col("total") * max_epochs), budget, levels)
+    plan = stage(
+        quotas.selectExpr("leaf", "int(quota div total) AS whole_epochs", "quota % total AS rest")
     )
-    cuts = _with_cuts(documents.sparkSession.createDataFrame(plan), sizes, seed)
 
     name = fresh_name()
-    packed = F.broadcast(stage(cuts).select(F.struct("*").alias(name)))
+    packed = stage(_with_cuts(plan, sizes, seed)).select(F.struct("*").alias(name))
     own = F.col(name)
     return (
         documents.join(packed, leaf == own["leaf"])
@@ -114,13 +165,6 @@ def _draw(seed: int, epoch: Column) -> Column:
     return F.xxhash64(F.lit(seed), epoch, doc_id())
 
 
-def _leaf_totals(sizes: DataFrame) -> dict[NodePath, int]:
-    totals = sizes.where("tokens > 0").groupBy("leaf").sum("tokens").limit(MAX_LEAVES + 1).collect()
-    if len(totals) > MAX_LEAVES:
-        raise ValueError(f"a mixture can have at most {MAX_LEAVES} leaves")
-    return {tuple(leaf): total for leaf, total in totals}
-
-
 def _with_cuts(plan: DataFrame, sizes: DataFrame, seed: int) -> DataFrame:
     """Add `cut`, the order key at which a leaf's last epoch reaches `rest` tokens.
 
@@ -133,7 +177,7 @@ def _with_cuts(plan: DataFrame, sizes: DataFrame, seed: int) -> DataFrame:
     for bits in _KEY_BITS:
         bucket = F.shiftright(key, 64 - bits)
         open_buckets = stage(
-            sizes.join(F.broadcast(open_buckets), "leaf")
+            sizes.join(open_buckets, "leaf")
             .where(in_bucket)
             .groupBy("leaf", "whole_epochs", "rest", bucket.alias("bucket"))
             .agg(F.sum("tokens").alias("tokens"))

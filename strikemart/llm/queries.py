@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strikemart.llm import recipe
+from strikemart.llm.frames import stage
 from strikemart.llm.line_frequency import remove_frequent_lines
 from strikemart.llm.neighbours import nearest_neighbours
 from strikemart.llm.recipe import read_table
@@ -11,7 +12,7 @@ from strikemart.llm.secret_scan import LIVE, PATTERNS, scan_secrets
 from strikemart.llm.simhash import near_duplicate_classes
 from strikemart.llm.substring_dedup import remove_repeated_passages
 from strikemart.llm.text_quality import FIGURES, with_text_quality
-from strikemart.llm.texts import single_spaced, text_or_empty, word_count
+from strikemart.llm.texts import single_spaced, text_or_empty
 from strikemart.llm.token_store import read_token_store, write_token_store
 from strikemart.llm.toxicity import THRESHOLD, score_toxicity
 from strikemart.llm.url_filter import is_junk_page, judge_urls
@@ -21,10 +22,19 @@ from strikemart.sources.scratch import scratch_folder
 
 
 def line_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's quality figures, its boilerplate lines, and whether it is kept."""
+    """Each document's quality figures, whether it is kept, and its text less the boilerplate."""
     cleaned = remove_frequent_lines(with_text_quality(read_table(spark, folder, "documents")))
     kept = (F.col("kept") & ~F.col("base_failed")).alias("kept")
-    return cleaned.select("doc_id", *FIGURES, "base_failed", kept, "removed_lines", "removed_share")
+    return cleaned.select(
+        "doc_id",
+        *FIGURES,
+        "base_failed",
+        kept,
+        "removed_lines",
+        "removed_share",
+        F.length(text_or_empty()).cast("long").alias("cleaned_chars"),
+        F.sha2(text_or_empty(), 256).alias("cleaned_sha256"),
+    )
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,11 +105,14 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def training_mixture(spark: SparkSession, folder: str) -> DataFrame:
+def training_mixture(
+    spark: SparkSession, folder: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """The documents drawn for training, once per epoch, with their leaf, order key and size."""
-    drawn = recipe.training_mixture(read_table(spark, folder, "documents"))
-    size = word_count().alias("n_tokens")
-    return drawn.select("doc_id", "domain", "lang", "source", "epoch", "draw", size)
+    size = recipe.byte_codec(spark, tokenizer_dir).token_count().alias("n_tokens")
+    sized = stage(read_table(spark, folder, "documents").select("doc_id", "lang", "source", size))
+    drawn = recipe.training_mixture(sized, F.col("n_tokens"))
+    return drawn.select("doc_id", "domain", "lang", "source", "epoch", "draw", "n_tokens")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

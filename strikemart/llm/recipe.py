@@ -77,12 +77,19 @@ def toxicity_model(documents: DataFrame, folder: str) -> ToxicityModel:
     return fit_to_labels(documents, labels.where(~held_out()))
 
 
-def training_mixture(documents: DataFrame) -> DataFrame:
-    """The drawn documents, with their `domain`, `epoch` and `draw`."""
+def training_mixture(documents: DataFrame, tokens: Column | None = None) -> DataFrame:
+    """The drawn documents, with their `domain`, `epoch` and `draw`.
+
+    Budgets are in the tokens of `byte_codec`, which counts them unless they are given.
+    """
+    if tokens is None:
+        tokens = byte_codec(documents.sparkSession).token_count()
     source = F.col("source")
     curated = [F.when(source.isin(*names), domain) for domain, names in DOMAIN_SOURCES.items()]
     placed = documents.withColumn("domain", F.coalesce(*curated, F.lit("web")))
-    return mix_documents(placed, MIXTURE_LEVELS, share=MIXTURE_SHARE, max_epochs=MAX_EPOCHS)
+    return mix_documents(
+        placed, MIXTURE_LEVELS, share=MIXTURE_SHARE, max_epochs=MAX_EPOCHS, tokens=tokens
+    )
 
 
 def _tokenizer_file(folder: str | None, name: str) -> Path:

@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from strikemart.llm.mixing import Level, allocate, mix_documents
+from strikemart.llm.mixing import Level, allocate, leaf_quotas, mix_documents
 from tests.llm.corpus import documents, prose, still_mine, with_clashes
 
 TREE = [Level("domain", {"web": 3}), Level("lang", {("web", "de"): 2}), Level("source")]
@@ -38,6 +38,23 @@ def test_whole_tokens_add_up_and_weightless_nodes_get_none():
     assert allocate(100, ROOMY, levels) == {("books", "de", "c"): 50, ("books", "en", "c"): 50}
 
 
+def test_the_last_level_is_shared_out_in_spark_as_the_others_are(spark):
+    pick = random.Random(3)
+    names = [None, "none", "heavy", *map(str, range(30))]
+    room = {(lang, name): pick.randrange(1, 400) for lang in ("en", "de", None) for name in names}
+    levels = [Level("lang", {"en": 3}), Level("source", {"none": 0, "heavy": 2.5, ("de", None): 7})]
+    leaves = spark.createDataFrame(list(room.items()), "leaf array<string>, room long")
+    quotas = {tuple(it.leaf): it.quota for it in leaf_quotas(leaves, 12_345, levels).collect()}
+    assert quotas == pytest.approx(allocate(12_345, room, levels), abs=1)
+    assert sum(quotas.values()) == 12_345
+
+
+def test_any_number_of_leaves_can_be_mixed(spark):
+    hosts = spark.range(240_000).selectExpr("id AS doc_id", "id div 2 AS host")
+    drawn = mix_documents(hosts, [Level("host")], share=0.5, tokens=F.lit(3))
+    assert tuple(drawn.agg(F.count("*"), F.count_distinct("host")).first()) == (120_000, 120_000)
+
+
 def test_each_leaf_gives_the_shortest_prefix_of_its_epochs(spark):
     pick = random.Random(7)
     leaves = [("big", "en")] * 60 + [("big", "de"), ("small", "de"), (None, None), (None, None)]

@@ -42,7 +42,11 @@ def first_columns(report, count: int) -> list[tuple]:
 
 
 def test_line_quality(spark, folder, texts):
-    report = first_columns(queries.line_quality(spark, folder), 8)
+    whole = first_columns(queries.line_quality(spark, folder), 12)
+    for doc_id, *_, removed, _, chars, digest in whole:
+        kept = "\n".join(it for n, it in enumerate(texts[doc_id].split("\n")) if n not in removed)
+        assert (chars, digest) == (len(kept), sha256(kept))
+    report = [row[:8] for row in whole]
     assert [row[:7] for row in report] == [(n, *plain_figures(text)) for n, text in texts.items()]
     assert not any(kept for *_, failed, kept in report if failed)
     assert np.mean([kept for *_, failed, kept in report if not failed]) > 0.95
@@ -80,6 +84,26 @@ def test_stored_tokens(spark, folder, texts, tokenizer_dir):
     assert first_columns(queries.stored_tokens(spark, folder), 4) == expected
 
 
+def test_training_mixture(spark, folder, texts, tokenizer_dir):
+    ranks = read_ranks(tokenizer_dir / recipe.RANK_FILE)
+    oracle = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    sizes = {n: len(oracle.encode_ordinary(text)) for n, text in texts.items()}
+    drawn = queries.training_mixture(spark, folder).orderBy("epoch", "draw").collect()
+    assert all(row.n_tokens == sizes[row.doc_id] for row in drawn)
+    last_of_leaf = {(row.lang, row.source): row.n_tokens for row in drawn}
+    total, budget = sum(row.n_tokens for row in drawn), recipe.MIXTURE_SHARE * sum(sizes.values())
+    assert total - sum(last_of_leaf.values()) < round(budget) <= total
+
+
+def test_embedding_neighbours(spark, folder):
+    table = pq.read_table(f"{folder}/embeddings.parquet")
+    ids, vectors = table["vec_id"].to_numpy(), np.array(table["embedding"].to_pylist())
+    scores = vectors @ vectors.T - np.diag(np.full(len(ids), np.inf))
+    best = {(a, b) for a, row in zip(ids, scores) if a % 20 == 0 for b in ids[row.argsort()[-20:]]}
+    found = queries.embedding_neighbours(spark, folder).select("query_id", "vec_id").collect()
+    assert len(found) == len(best) and len(best.intersection(found)) >= 0.9 * len(best)
+
+
 def test_repeated_passages(spark, folder, texts):
     kept = sorted(plain_dedup(list(texts.items()), 50))
     expected = [(*figures, sha256(words)) for *figures, words in kept]
