@@ -10,7 +10,7 @@ from strikemart.functions.aggregates import first_by, side_sum, stable_sum, sum_
 from strikemart.functions.numeric import gex_size, signed_log
 from strikemart.functions.symbols import strike_band
 from strikemart.operators.ranking import top_k
-from strikemart.operators.skew import BAND, Order, with_quantile_bands, with_rank
+from strikemart.operators.skew import BAND, Order, with_rank
 from strikemart.schemas import TICKER_DAY
 
 
@@ -92,8 +92,7 @@ def strike_gex(facts: DataFrame) -> DataFrame:
     """
     measures = [name for name in schemas.STRIKE_GEX.names if name != "gex_rank"]
     book = strike_book(facts, "series_type").select(*measures)
-    banded = with_quantile_bands(book, TICKER_DAY, by_exposure())
-    return with_rank(banded, TICKER_DAY, by_exposure(), "gex_rank").drop(BAND)
+    return with_rank(book, TICKER_DAY, by_exposure(), "gex_rank")
 
 
 def daily_spot(facts: DataFrame) -> DataFrame:

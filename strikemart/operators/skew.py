@@ -41,7 +41,10 @@ def with_running_sums(
 
     `BAND` must never fall along `order`. Groups, bands and terms must not be null.
     """
-    banded, first = by_band(rows, group), Window.unboundedPreceding
+    # Sums cost more than their few bytes suggest, so Spark is kept from merging these tasks.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    banded = shared(rows.repartition(tasks, *group, BAND), *group, BAND)
+    first = Window.unboundedPreceding
     bands = Window.partitionBy(*group).orderBy(BAND)
     frames = {
         "before": bands.rowsBetween(first, -1),
@@ -61,33 +64,21 @@ def with_running_sums(
     return banded.join(offsets, [*group, BAND]).withColumns(running)
 
 
-def with_rank(rows: DataFrame, group: Sequence[str], order: Order, name: str) -> DataFrame:
-    """Number all rows of each group from 1. See `with_running_sums` for their `BAND`."""
-    banded = by_band(rows, group)
-    lower = Window.partitionBy(*group).orderBy(BAND).rowsBetween(Window.unboundedPreceding, -1)
-    counts = banded.groupBy(*group, BAND).count()
-    offsets = counts.select(*group, BAND, F.sum("count").over(lower).alias("_before"))
-    place = F.row_number().over(Window.partitionBy(*group, BAND).orderBy(*order))
-    rank = (place + F.coalesce("_before", F.lit(0))).cast("int").alias(name)
-    located = _with_optional(banded, offsets.where("_before > 0"), group)
-    return located.select(*rows.columns, rank)
-
-
-def with_quantile_bands(
-    rows: DataFrame, group: Sequence[str], order: Order, band_bits: int = 9
+def with_rank(
+    rows: DataFrame, group: Sequence[str], order: Order, name: str, band_bits: int = 9
 ) -> DataFrame:
-    """Add a `BAND` that cuts each large group into up to 2^`band_bits` like parts along `order`.
+    """Number all rows of each group from 1, by an `order` in which every key ascends.
 
-    The limits are the sort keys with the smallest hashes: a quantile sketch that is merged
-    map-side, and is the same on every retry of a task. Whole keys are compared, so even a group
-    whose leading values all tie is divided. `order` must ascend.
+    A large group is cut into up to 2^`band_bits` like bands. Their limits are the sort keys with
+    the smallest hashes: a quantile sketch that is merged map-side, and is the same on every retry
+    of a task. Whole keys are compared, so even a group whose leading values all tie is divided.
     """
-    keyed = rows.withColumn("_draw", F.xxhash64(*group, *order))
-    dealt = by_band(keyed.withColumn(BAND, F.col("_draw").bitwiseAND(_SHARES - 1)), group)
-    dealt = dealt.withColumn("_key", F.struct(*order))
+    drawn = rows.withColumn("_draw", F.xxhash64(*group, *order))
+    dealt = by_band(drawn.withColumn(BAND, F.col("_draw").bitwiseAND(_SHARES - 1)), group)
+    keyed = dealt.withColumn("_key", F.struct(*order))
     by_draw = Window.partitionBy(*group).orderBy("_draw")
     limits = (
-        dealt.where(F.col("_draw").between(0, 2**64 // _ROWS_PER_LIMIT))
+        keyed.where(F.col("_draw").between(0, 2**64 // _ROWS_PER_LIMIT))
         .select(*group, "_key", F.row_number().over(by_draw).alias("_place"))
         .where(F.col("_place") < 2**band_bits)
         .groupBy(*group)
@@ -95,17 +86,26 @@ def with_quantile_bands(
         .where(F.size("_limits") >= _FEWEST_LIMITS)
         .withColumn(BAND, F.expr(f"explode(sequence(0L, {_SHARES - 1}L))"))
     )
-    found = _with_optional(dealt, limits, group).withColumn(BAND, F.lit(0))
+    banded = _with_optional(keyed, limits, group).withColumn(BAND, F.lit(0))
     # A binary search, unrolled so that it stays in generated code and never copies the limits.
     for step in (2**bit for bit in reversed(range(band_bits))):
         passed = f"get(_limits, {BAND} + {step - 1}) <= _key"
-        found = found.withColumn(BAND, F.expr(f"if({passed}, {BAND} + {step}, {BAND})"))
-    return found.select(*rows.drop(BAND).columns, BAND)
+        banded = banded.withColumn(BAND, F.expr(f"if({passed}, {BAND} + {step}, {BAND})"))
+
+    lower = Window.partitionBy(*group).orderBy(BAND).rowsBetween(Window.unboundedPreceding, -1)
+    counts = banded.where("_limits IS NOT NULL").groupBy(*group, BAND).count()
+    offsets = counts.select(*group, BAND, F.sum("count").over(lower).alias("_before"))
+    place = F.row_number().over(Window.partitionBy(*group, BAND).orderBy(*order))
+    placed = banded.select(*rows.columns, BAND, place.alias("_place"))
+    rank = (F.col("_place") + F.coalesce("_before", F.lit(0))).cast("int").alias(name)
+    return placed.join(shared(offsets), [*group, BAND], "left").select(*rows.columns, rank)
 
 
 def _with_optional(rows: DataFrame, bands: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Left-join a row for some bands. Were nulls unequal, Spark would filter them out on that side
-    alone, and the two would no longer share their shuffle.
+    """Left-join a row for some bands.
+
+    Were nulls unequal, Spark would filter them out on that side alone, and the two sides would no
+    longer share their shuffle.
     """
     keys = {name: f"_its_{name}" for name in [*group, BAND]}
     same = [F.col(own).eqNullSafe(F.col(its)) for own, its in keys.items()]

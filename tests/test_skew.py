@@ -8,11 +8,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from strikemart.functions.symbols import strike_band
 from strikemart.operators.chain import daily_chain, strike_bands
 from strikemart.operators.exposure import strike_gex
 from strikemart.operators.findings import pull_findings
-from strikemart.operators.skew import BAND, aggregate_with_medians, fan_out, join_lookup, with_rank
+from strikemart.operators.skew import aggregate_with_medians, fan_out, join_lookup, with_rank
 from strikemart.queries.common import held_layers
 from strikemart.queries.definitions import definition
 from strikemart.queries.index import all_queries
@@ -115,8 +114,7 @@ def test_planning_starts_no_job(spark, hot_day, name):
 
 def test_one_group_full_of_ties_is_ranked_in_several_tasks(spark, fixed_tasks):
     rows = spark.range(20_000).toDF("strike").withColumns({"key": F.lit("hot"), "size": F.lit(0)})
-    banded = rows.withColumn(BAND, -strike_band())
-    ranked = with_rank(banded, ["key"], ["size", F.desc("strike")], "place")
+    ranked = with_rank(rows, ["key"], ["size", -F.col("strike")], "place")
     assert ranked.where("place + strike = 20000").count() == 20_000
     assert largest_task_share(ranked) < 0.35
 
