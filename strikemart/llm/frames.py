@@ -16,6 +16,8 @@ from strikemart.sources.scratch import materialize
 
 State = TypeVar("State")
 
+_BITMAP_BITS = 1 << 24
+
 
 def stage(rows: DataFrame) -> DataFrame:
     """Write `rows` to shared storage, free the shuffle files behind them, and read them back.
@@ -68,6 +70,21 @@ def with_findings(
     return joined.withColumns(dict(columns(F.col(found)))).drop(own, found)
 
 
+def split_by_ids(rows: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `doc_id` may be `listed`, and those whose id surely is not, without a shuffle.
+
+    They are told apart by a bitmap of hashed ids. Its size is fixed, so with tens of millions of
+    ids it fills up, and then saves nothing.
+    """
+    slot = F.pmod(F.xxhash64(doc_id()), F.lit(_BITMAP_BITS))
+    word, bit = F.shiftright(slot, 6), F.call_function("shiftleft", F.expr("1L"), slot.cast("int"))
+    key, bits = fresh_name(), fresh_name()
+    bitmap = listed.groupBy(word.alias(key)).agg(F.bit_or(bit).alias(bits))
+    marked = rows.join(F.broadcast(bitmap), word == F.col(key), "left")
+    is_set = F.coalesce(F.col(bits).bitwiseAND(bit) != 0, F.lit(False))
+    return marked.where(is_set).drop(key, bits), marked.where(~is_set).drop(key, bits)
+
+
 def keeping_columns(
     rows: DataFrame, used: Sequence[str], step: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

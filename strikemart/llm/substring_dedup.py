@@ -1,17 +1,11 @@
 """Removing passages that an earlier document already holds, found through fixed-block anchors.
 
-Any `window` consecutive words contain a whole block, if texts are cut into blocks of half that
-length. So it is enough to index the blocks:
-
-1. Every rolling run of a block's length probes the index. A probe that meets the block of an
-   earlier document marks an anchor in both.
-2. Each anchor is extended to the left and right in all ways that fill a window, and an extension
-   holds if an earlier document has the same one. Extensions are compared by 128-bit fingerprints,
-   all of a passage at once, since comparing pairs would be quadratic in a group of copies.
-3. Extensions that hold and overlap merge into maximal repeats, which are cut out.
-
-In the first two steps a task settles what repeats within its own batch and sends each value only
-once, so a passage that is everywhere makes no hot key.
+1. Every rolling probe that meets the block of an earlier document marks an anchor in both.
+2. Many documents may hold a block, each among other words, and to try them all would be quadratic
+   in a group of copies. So each window around an anchor gets one reference: the earliest place
+   with its hash. Hits on one diagonal of a document and a reference merge into one stretch.
+3. The reference sends the words of that stretch, and the hits are extended along it word by word,
+   to maximal exact repeats. Only these are cut, so no hash can ever remove a word.
 """
 
 from collections.abc import Iterator
@@ -19,35 +13,36 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strikemart.llm.arrays import (
-    RangeHasher,
     binary_array,
     covered,
     flat_bytes,
     list_array,
     list_lengths,
     marked_runs,
-    offsets_of,
     owners,
+    pieces,
     ranges,
     sorted_groups,
     struct_array,
     text_pieces,
 )
-from strikemart.llm.frames import row_key, stage, with_findings
+from strikemart.llm.block_anchors import HashedTexts, packed_cells, shared_anchors, unpacked
+from strikemart.llm.frames import row_key, split_by_ids, stage, with_findings
 from strikemart.llm.texts import SPACE_BYTES, Words, byte_mask, text_function, text_or_empty
 
 # A task holds the blocks of one bucket at a time: those of at most this much text.
 BUCKET_TEXT_BYTES = 128 << 20
+# There can be a window at every word, so those are dealt to so many times as many buckets.
+_WINDOW_BUCKETS = 8
 
-# The roles of anchors on their way to a bucket, in the order in which it must get them.
-_BLOCK, _PROBE, _SETTLED = range(3)
-_CELLS = "bucket int, role int, anchors binary, doc_ids binary"
-_EXTENSIONS = "high long, low long, doc_id long, content long, starts array<int>, settled boolean"
+_CELLS = "bucket int, hashes binary, starts binary, doc_ids binary, contents binary, counts binary"
+_DIAGONAL = ["doc_id", "content", "source_id", "source_content", "shift"]
+_STRETCH = ["source_id", "source_content", "first", "last"]
 _CUT = "text string, n_words long, n_removed long, repeats array<struct<start: long, end: long>>"
 
 
@@ -57,172 +52,76 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
     All runs are judged on the input, and words compare exactly. A word is cut with the white
     space after it. Adds `n_words`, `n_removed` and `repeats`, the maximal removed spans as word
     numbers from `start` up to `end`. Repeats within a document stay, as do those among rows that
-    share an id. A row without an id takes no part, and a null text stays null.
+    share an id. A row without an id takes no part, a null text stays null, and an empty table
+    gives no rows. A long text takes memory in proportion to its words. Other columns stay, but
+    for any of the added names.
     """
     if window < 1:
         raise ValueError("window must be at least one word")
     keyed = documents.select(row_key(), text_or_empty().alias("text")).select("row_key.*", "text")
     texts = keyed.where(F.col("doc_id").isNotNull())
-    anchors = stage(_shared_anchors(texts, window))
-    repeated = _repeated_windows(texts.join(anchors, "doc_id"), window)
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+    def buckets(times: int) -> int:
+        return tasks * (1 + times * text_bytes // (tasks * BUCKET_TEXT_BYTES))
+
+    anchors = stage(shared_anchors(texts, window, tasks, buckets(1)))
+    anchored = split_by_ids(texts, anchors)[0].join(anchors, "doc_id")
+    hits = stage(_merged_hits(anchored, window, tasks, buckets(_WINDOW_BUCKETS)))
+    offers = (
+        hits.join(stage(_stretch_words(texts, hits, window)), _STRETCH)
+        .groupBy("doc_id", "content")
+        .agg(F.collect_list(F.struct("words", "starts")).alias("offers"))
+        .select(F.struct("doc_id", "content").alias("row_key"), "offers")
+    )
 
-    def cut_windows(texts: pa.Array, starts: pa.Array) -> pa.Array:
-        return _cut(texts, starts, window)
+    def cut_repeats(texts: pa.Array, offers: pa.Array) -> pa.Array:
+        return _cut(texts, *_exact_repeats(texts, offers, window))
 
-    def outcome(found: Column) -> dict[str, Column]:
-        cut = text_function(cut_windows, _CUT)("text", found["starts"])
+    def outcome(offered: Column) -> dict[str, Column]:
+        cut = text_function(cut_repeats, _CUT)("text", offered)
         figures = {name: cut[name] for name in ("n_words", "n_removed", "repeats")}
         return {"text": F.when(F.col("text").isNotNull(), cut["text"]), **figures}
 
-    return with_findings(documents, row_key(), repeated, outcome)
+    touched, untouched = split_by_ids(documents, hits)
+    nothing = F.lit(None).cast(offers.schema["offers"].dataType)
+    cleaned = with_findings(touched, row_key(), offers, lambda found: outcome(found["offers"]))
+    return cleaned.union(untouched.withColumns(outcome(nothing)))
 
 
-def _shared_anchors(texts: DataFrame, window: int) -> DataFrame:
-    """The `anchors` of each `doc_id`: 32-bit hashes, of which the next step weeds out false ones.
+def _merged_hits(anchored: DataFrame, window: int, tasks: int, buckets: int) -> DataFrame:
+    """A row per document and stretch of a reference, with the `starts` at which the two line up.
 
-    There is one probe per word of the corpus, so they travel packed in one cell per batch and
-    bucket, and stream past the bucket's blocks.
+    A stretch runs from the `first` window that is hit on a diagonal to the `last`.
     """
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = tasks * (1 + text_bytes // (tasks * BUCKET_TEXT_BYTES))
 
-    def deal_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_pieces(batches):
-            yield from _anchor_cells(_HashedTexts(batch, window), buckets)
+    def deal_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_window_cells(HashedTexts(it, window), buckets) for it in text_pieces(batches))
 
-    def probe_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find_references(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, cells in sorted_groups(batches, "bucket"):
-            for anchors, doc_ids in _hits(cells):
-                yield pa.record_batch({"doc_id": doc_ids, "anchor": anchors})
+            yield from _diagonals(cells, BUCKET_TEXT_BYTES // 128)
 
+    hits = ", ".join(f"{name} long" for name in [*_DIAGONAL, "first", "last"])
     return (
-        texts.select("doc_id", "text")
-        .mapInArrow(deal_anchors, _CELLS)
+        anchored.mapInArrow(deal_windows, _CELLS)
         .repartitionById(tasks, "bucket")
-        .sortWithinPartitions("bucket", "role")
-        .mapInArrow(probe_blocks, "doc_id long, anchor int")
-        .groupBy("doc_id")
-        .agg(F.collect_set("anchor").alias("anchors"))
+        .sortWithinPartitions("bucket", "doc_ids", "contents")
+        .mapInArrow(find_references, hits)
+        .groupBy(*_DIAGONAL)
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        .groupBy("doc_id", "content", *_STRETCH)
+        .agg(F.collect_list(F.col("first") + F.col("shift")).alias("starts"))
     )
 
 
-def _repeated_windows(anchored: DataFrame, window: int) -> DataFrame:
-    """The `starts` of each document's extensions that an earlier document has too."""
-
-    def extend_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_extensions(_HashedTexts(batch, window)) for batch in text_pieces(batches))
+def _window_cells(texts: HashedTexts, buckets: int) -> pa.RecordBatch:
+    """The windows around the anchors, each sent to the bucket of its hash.
 
-    earliest = F.min("doc_id").over(Window.partitionBy("high", "low"))
-    return (
-        anchored.mapInArrow(extend_anchors, _EXTENSIONS)
-        .withColumn("repeated", F.col("settled") | (F.col("doc_id") > earliest))
-        .where("repeated")
-        .withColumn("start", F.explode("starts"))
-        .groupBy("doc_id", "content")
-        .agg(F.collect_set("start").alias("starts"))
-        .select(F.struct("doc_id", "content").alias("row_key"), "starts")
-    )
-
-
-class _HashedTexts:
-    """A batch of texts in order of id, with the hash of every probe in those that fill a window."""
-
-    def __init__(self, batch: pa.RecordBatch, window: int):
-        self.window, self.block = window, (window + 1) // 2
-        self.batch = batch.sort_by("doc_id")
-        self.doc_ids = self.batch["doc_id"].to_numpy()
-        self.words = Words(self.batch["text"])
-
-        numbered = self.words.values.cast(pa.binary()).dictionary_encode()
-        digests = b"".join(map(xxhash.xxh3_128_digest, numbered.dictionary.to_pylist()))
-        self._halves = np.frombuffer(digests, "<u8").reshape(-1, 2).T.copy()
-        self._word_numbers = numbered.indices.to_numpy()
-
-        starts = self.words.window_starts(self.block)
-        self.probe_starts = starts[self.words.counts[self.words.row[starts]] >= window]
-        self.probe_rows = self.words.row[self.probe_starts]
-        self.probe_hashes = self.hashes(self.probe_starts, self.block)
-
-    def hashes(self, starts: np.ndarray, length: int, half: int = 0) -> np.ndarray:
-        """One of two independent 64-bit hashes of the `length` words from each start."""
-        return RangeHasher(self._halves[half][self._word_numbers])(starts, starts + length)
-
-
-def _anchor_cells(texts: _HashedTexts, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Of equal anchors, the earliest block and the latest probe are sent; the rest are hits."""
-    hashes, doc_ids = texts.probe_hashes, texts.doc_ids[texts.probe_rows]
-    anchors = hashes.astype(np.int32)
-    by_anchor = ((hashes >> np.uint64(32)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-
-    def cells(role: int, chosen: np.ndarray, bucket: np.ndarray) -> pa.RecordBatch:
-        chosen = chosen[np.argsort(bucket, kind="stable")]
-        sizes = np.bincount(bucket)
-        filled = np.flatnonzero(sizes).astype(np.int32)
-        offsets = offsets_of(sizes[filled])
-        return pa.record_batch(
-            {
-                "bucket": filled,
-                "role": np.full_like(filled, role),
-                "anchors": binary_array(anchors[chosen], offsets),
-                "doc_ids": binary_array(doc_ids[chosen], offsets),
-            }
-        )
-
-    place = texts.probe_starts - texts.words.offsets[texts.probe_rows]
-    blocks = np.flatnonzero(place % texts.block == 0)
-    later_block = pd.Index(hashes[blocks]).duplicated("first")
-    earlier_probe = pd.Index(hashes).duplicated("last")
-    sent_blocks, sent_probes = blocks[~later_block], np.flatnonzero(~earlier_probe)
-    settled = np.union1d(blocks[later_block], np.flatnonzero(earlier_probe))
-    yield cells(_BLOCK, sent_blocks, by_anchor[sent_blocks])
-    yield cells(_PROBE, sent_probes, by_anchor[sent_probes])
-    yield cells(_SETTLED, settled, doc_ids[settled] % buckets)
-
-
-def _unpack(cells: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    anchors, doc_ids = (flat_bytes(cells[name])[0] for name in ("anchors", "doc_ids"))
-    return anchors.view(np.int32), doc_ids.view(np.int64)
-
-
-class _BlockIndex:
-    """One bucket's blocks. It remembers the latest document that probed each."""
-
-    def __init__(self, anchors: np.ndarray, doc_ids: np.ndarray):
-        self._anchors, self._doc_ids = anchors, doc_ids
-        earliest = pd.Series(doc_ids).groupby(anchors).min()
-        self._slots, self._earliest = earliest.index, earliest.to_numpy()
-        self._latest = self._earliest.copy()
-
-    def probe(self, anchors: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The probes that meet the block of an earlier document."""
-        slot = self._slots.get_indexer(anchors)
-        hit = np.flatnonzero(slot >= 0)
-        hit = hit[doc_ids[hit] > self._earliest[slot[hit]]]
-        np.maximum.at(self._latest, slot[hit], doc_ids[hit])
-        return anchors[hit], doc_ids[hit]
-
-    def met_blocks(self) -> tuple[np.ndarray, np.ndarray]:
-        """The blocks that the probe of a later document has met."""
-        met = self._doc_ids < self._latest[self._slots.get_indexer(self._anchors)]
-        return self._anchors[met], self._doc_ids[met]
-
-
-def _hits(bucket: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    index = _BlockIndex(np.zeros(0, np.int32), np.zeros(0, np.int64))
-    for role, cells in sorted_groups(bucket, "role"):
-        unpacked = map(_unpack, cells)
-        if role == _BLOCK:
-            index = _BlockIndex(*map(np.concatenate, zip(*unpacked)))
-        elif role == _PROBE:
-            yield from (index.probe(*probes) for probes in unpacked)
-        else:
-            yield from unpacked
-    yield index.met_blocks()
-
-
-def _extensions(texts: _HashedTexts) -> pa.RecordBatch:
-    """The windows around the anchors: a row for each text and fingerprint, with all its starts."""
+    A batch sends only its earliest copy of a window there, so that none is hot. The later copies
+    meet that one in a bucket chosen by its document too.
+    """
     words, window, listed = texts.words, texts.window, texts.batch["anchors"]
     wanted = owners(list_lengths(listed)) << 32 | listed.flatten().to_numpy().view(np.uint32)
     is_anchor = pd.Index(texts.probe_rows << 32 | texts.probe_hashes.astype(np.uint32)).isin(wanted)
@@ -231,31 +130,102 @@ def _extensions(texts: _HashedTexts) -> pa.RecordBatch:
     rightmost = np.minimum(at, words.offsets[row + 1] - window)
     starts = np.flatnonzero(covered(leftmost, rightmost + 1, len(words.row)))
 
-    row = words.row[starts]
-    doc_ids, place = texts.doc_ids[row], starts - words.offsets[row]
-    high, low = (texts.hashes(starts, window, half).view(np.int64) for half in (0, 1))
-    _, firsts, group = np.unique(high, return_index=True, return_inverse=True)
-    settled = (doc_ids > doc_ids[firsts][group]) & (low == low[firsts][group])
-    # A text's settled windows need to meet no others, so they travel together under its own key.
-    contents = texts.batch["content"].to_numpy()[row]
-    high, low = np.where(settled, doc_ids, high), np.where(settled, contents, low)
-
-    order = np.argsort(high, kind="stable")
-    differs = np.diff(np.stack([high, low, row])[:, order], prepend=-1).any(axis=0)
-    first = order[differs]
-    return pa.record_batch(
-        {
-            "high": high[first],
-            "low": low[first],
-            "doc_id": doc_ids[first],
-            "content": contents[first],
-            "starts": list_array(place[order].astype(np.int32), np.bincount(differs.cumsum())[1:]),
-            "settled": settled[first],
-        }
-    )
-
-
-def _cut(texts: pa.Array, window_starts: pa.Array, window: int) -> pa.Array:
+    hashes = _window_hashes(texts.word_hashes, window)[starts]
+    doc_ids, kind = texts.doc_ids[words.row[starts]], pd.factorize(hashes)[0]
+    earliest = np.flatnonzero(~pd.Index(kind).duplicated())[kind]
+    later = doc_ids > doc_ids[earliest]
+    local = np.union1d(np.flatnonzero(later), earliest[later])
+    sent = starts[np.concatenate([np.flatnonzero(~later), local])]
+    salted = _mixed(hashes[local], doc_ids[earliest[local]].view(np.uint64))
+    keys, row = np.concatenate([hashes[~later], salted]), words.row[sent]
+    values = {"hashes": keys, "starts": (sent - words.offsets[row]).astype(np.int32)}
+    of_rows = {"doc_ids": texts.doc_ids, "contents": texts.batch["content"].to_numpy()}
+    return pa.record_batch(packed_cells(keys % np.uint64(buckets), row, values, **of_rows))
+
+
+def _window_hashes(hashes: np.ndarray, window: int) -> np.ndarray:
+    """A hash of the window at each word. Unlike a polynomial, no regular text makes it collide."""
+    length = 1
+    while length < window:
+        step = min(length, window - length)
+        hashes, length = _mixed(hashes[:-step], hashes[step:]), length + step
+    return hashes
+
+
+def _mixed(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    # The odd multipliers of SplitMix64.
+    both = (left * np.uint64(0xBF58476D1CE4E5B9) + right) * np.uint64(0x94D049BB133111EB)
+    return both ^ (both >> np.uint64(29))
+
+
+def _diagonals(bucket: Iterator[pa.RecordBatch], at_once: int) -> Iterator[pa.RecordBatch]:
+    """Stream a bucket's windows, holding on only to those that have no reference yet."""
+    held = []
+    for cells in bucket:
+        places = [unpacked(cells, name, np.int64, of_rows=True) for name in ("doc_ids", "contents")]
+        windows = [unpacked(cells, "starts", np.int32), unpacked(cells, "hashes", np.int64)]
+        held.append(np.stack([*places, *windows]))
+        if sum(part.shape[1] for part in held[1:]) > max(held[0].shape[1], at_once):
+            hits, *held = _referenced(np.hstack(held))
+            yield from hits
+    yield from _referenced(np.hstack(held))[0]
+
+
+def _referenced(windows: np.ndarray) -> tuple[list[pa.RecordBatch], np.ndarray]:
+    """Point windows at the earliest with their hash, merged by diagonal; also give the others."""
+    windows = windows[:, np.lexsort(windows[2::-1])]
+    kind = pd.factorize(windows[3])[0]
+    earliest = np.flatnonzero(~pd.Index(kind).duplicated())[kind]
+    later = windows[0] > windows[0, earliest]
+    own, source = windows[:, later], windows[:, earliest[later]]
+    hits = pa.table([*own[:2], *source[:2], own[2] - source[2], source[2]], [*_DIAGONAL, "at"])
+    merged = hits.group_by(_DIAGONAL, use_threads=False).aggregate([("at", "min"), ("at", "max")])
+    return merged.rename_columns([*_DIAGONAL, "first", "last"]).to_batches(), windows[:, ~later]
+
+
+def _stretch_words(texts: DataFrame, hits: DataFrame, window: int) -> DataFrame:
+    """The `words` of each stretch, read once however many documents have hit it."""
+
+    def read_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_pieces(batches):
+            words, row = Words(batch["text"]), owners(list_lengths(batch["asked"]))
+            first, last = (field.to_numpy() for field in batch["asked"].flatten().flatten())
+            starts, lengths = words.offsets[row] + first, last + window - first
+            for some in pieces(lengths):
+                taken = words.values.take(ranges(starts[some], lengths[some]))
+                found = list_array(taken, lengths[some])
+                source = batch.select(["doc_id", "content"]).take(row[some]).columns
+                columns = [*source, first[some], last[some], pc.binary_join(found, " ")]
+                yield pa.record_batch(columns, [*_STRETCH, "words"])
+
+    stretches = hits.select(*_STRETCH).toDF("doc_id", "content", "first", "last")
+    listed = F.collect_set(F.struct("first", "last")).alias("asked")
+    asked = stretches.groupBy("doc_id", "content").agg(listed)
+    sources = split_by_ids(texts, asked)[0].join(asked, ["doc_id", "content"])
+    schema = ", ".join([*(f"{name} long" for name in _STRETCH), "words string"])
+    return sources.dropDuplicates(["doc_id", "content"]).mapInArrow(read_stretches, schema)
+
+
+def _exact_repeats(texts: pa.Array, offers: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each longest run of equal words that fills a window starts and ends in the batch."""
+    starts, ends, offered = [np.empty(0, np.int64)], [np.empty(0, np.int64)], offers.flatten()
+    if len(offered):
+        own, theirs = Words(texts), Words(offered.field("words"))
+        stretch = owners(list_lengths(offered.field("starts")))
+        row, lengths = owners(list_lengths(offers))[stretch], theirs.counts[stretch]
+        at = own.offsets[row] + offered.field("starts").flatten().to_numpy()
+        for some in pieces(lengths):
+            here = ranges(at[some], lengths[some])
+            there = ranges(theirs.offsets[stretch[some]], lengths[some])
+            equal = np.asarray(pc.equal(own.values.take(here), theirs.values.take(there)))
+            first, last = marked_runs(equal, owners(lengths[some]))
+            fills = last - first + 1 >= window
+            starts.append(here[first[fills]])
+            ends.append(here[last[fills]] + 1)
+    return np.concatenate(starts), np.concatenate(ends)
+
+
+def _cut(texts: pa.Array, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     data, offsets = flat_bytes(texts)
     is_space = byte_mask(data, SPACE_BYTES)
     may_start = np.concatenate([[True], is_space])
@@ -264,10 +234,8 @@ def _cut(texts: pa.Array, window_starts: pa.Array, window: int) -> pa.Array:
     first_words = np.searchsorted(word_bytes, offsets)
     n_words = np.diff(first_words)
 
-    starts = np.repeat(first_words[:-1], list_lengths(window_starts))
-    starts += window_starts.flatten().to_numpy()
     word_rows = owners(n_words)
-    first, last = marked_runs(covered(starts, starts + window, len(word_rows)), word_rows)
+    first, last = marked_runs(covered(starts, ends, len(word_rows)), word_rows)
     row = word_rows[first]
     span_ends = np.minimum(np.append(word_bytes, len(data))[last + 1], offsets[row + 1])
     gone = ranges(word_bytes[first], span_ends - word_bytes[first])

@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from strikemart.llm import substring_dedup
@@ -66,6 +67,22 @@ def test_repeats_are_maximal_and_the_rest_keeps_its_spacing(spark):
     assert (result[2].text, result[2].repeats) == ("c d é f", [])
 
 
+def test_texts_whose_polynomial_hashes_collide_lose_nothing_to_each_other(spark):
+    def thue_morse(*words):
+        return " ".join(words[number.bit_count() % 2] for number in range(2048))
+
+    rows = [(1, thue_morse("yes", "no")), *[(n, thue_morse("no", "yes")) for n in (2, 3)]]
+    result = remove_repeated_passages(documents(spark, rows), 2048).collect()
+    assert {row.doc_id: row.n_removed for row in result} == {1: 0, 2: 0, 3: 2048}
+
+
+def test_a_false_hit_is_cut_only_as_far_as_its_words_agree():
+    offers = pa.array([None, [{"words": "a b c X e f X h i j", "starts": [1]}]])
+    texts = pa.array(["one two", "z a b c d e f g h i j"])
+    starts, ends = substring_dedup._exact_repeats(texts, offers, 3)
+    assert list(zip(starts - 2, ends - 2)) == [(1, 4), (8, 11)]
+
+
 def test_odd_rows(spark):
     shared, long = prose(1, 60), prose(2, 60_000)
     rows = [*enumerate(ODD_TEXTS), (None, shared), (20, shared), (20, shared), (21, shared)]
