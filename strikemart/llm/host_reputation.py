@@ -14,12 +14,7 @@ from pyspark.sql import functions as F
 
 from strikemart.llm.beta import beta_interval
 from strikemart.llm.frames import stage, with_fields
-
-# Common public suffixes of more than one label. Pass the full public list where it matters.
-COMPOUND_SUFFIXES = (
-    "ac.jp", "ac.uk", "blogspot.com", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za",
-    "com.ar", "com.au", "com.br", "com.cn", "com.mx", "com.tr", "github.io", "gov.uk", "org.uk",
-)
+from strikemart.llm.public_suffix import bundled_rules, with_domain
 
 LEVELS = ("host", "domain", "suffix", "web")
 # How many pages a prior may be worth, and what it is worth where siblings give no estimate.
@@ -34,7 +29,7 @@ def site_name(host: Column) -> Column:
 
 
 def host_reputation(
-    outcomes: DataFrame, deviations: float = 2.0, suffixes: Sequence[str] = COMPOUND_SUFFIXES
+    outcomes: DataFrame, deviations: float = 2.0, suffixes: Sequence[str] | None = None
 ) -> DataFrame:
     """One row per `host` of `outcomes`, whose boolean `bad` is null for a page without a label.
 
@@ -42,12 +37,14 @@ def host_reputation(
     `bad_rate_low` and `bad_rate_high`. These are quantiles of the beta posterior, which is skewed
     for a host with few labels; they cut off the tails that a normal distribution has beyond so
     many standard `deviations`. A host without labels gets its domain's prior. A null host is the
-    empty host.
+    empty host. `suffixes` are rules as in the Public Suffix List, by default those Spark ships.
     """
+    rules = bundled_rules(outcomes.sparkSession) if suffixes is None else suffixes
     counts = outcomes.groupBy(F.coalesce("host", F.lit("")).alias("host")).agg(
         F.count("bad").alias("pages"), F.count_if("bad").alias("bad")
     )
-    hosts = _with_priors(stage(counts.withColumns(_ancestors(F.col("host"), suffixes))), LEVELS)
+    named = with_domain(stage(counts), rules).withColumn("web", F.lit(""))
+    hosts = _with_priors(stage(named), LEVELS)
     pages, bad = (F.col(f"prior_{name}") + F.col(name) for name in ("pages", "bad"))
     alpha, beta = (F.greatest(side, F.lit(_LEAST_PAGES)) for side in (bad, pages - bad))
     bounds = beta_interval(alpha, beta, NormalDist().cdf(-deviations))
@@ -63,22 +60,6 @@ def host_reputation(
     )
 
 
-def _ancestors(host: Column, suffixes: Sequence[str]) -> dict[str, Column]:
-    """A numeric address is its own domain, and all addresses share one suffix."""
-    domain, suffix = F.substring_index(host, ".", -2), F.substring_index(host, ".", -1)
-    for labels in sorted({name.count(".") + 1 for name in suffixes}):
-        tail = F.substring_index(host, ".", -labels)
-        listed = tail.isin(*suffixes)
-        domain = F.when(listed, F.substring_index(host, ".", -labels - 1)).otherwise(domain)
-        suffix = F.when(listed, tail).otherwise(suffix)
-    numeric = host.rlike(r"^([\d.]+\z|\[)")
-    return {
-        "domain": F.when(numeric, host).otherwise(domain),
-        "suffix": F.when(numeric, "(address)").otherwise(suffix),
-        "web": F.lit(""),
-    }
-
-
 def _with_priors(nodes: DataFrame, levels: Sequence[str]) -> DataFrame:
     """Add each node's beta prior, as `prior_bad` of `prior_pages`, from all outside the node."""
     if len(levels) == 1:

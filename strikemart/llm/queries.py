@@ -7,6 +7,7 @@ from strikemart.llm import recipe
 from strikemart.llm.frames import stage
 from strikemart.llm.line_frequency import remove_frequent_lines
 from strikemart.llm.neighbours import nearest_neighbours
+from strikemart.llm.page_quality import fit_quality
 from strikemart.llm.recipe import read_table
 from strikemart.llm.secret_scan import LIVE, PATTERNS, scan_secrets
 from strikemart.llm.simhash import near_duplicate_classes
@@ -15,7 +16,7 @@ from strikemart.llm.text_quality import FIGURES, with_text_quality
 from strikemart.llm.texts import single_spaced, text_or_empty
 from strikemart.llm.token_store import read_token_store, write_token_store
 from strikemart.llm.toxicity import THRESHOLD, score_toxicity
-from strikemart.llm.url_filter import is_junk_page, judge_urls
+from strikemart.llm.url_filter import judge_urls
 from strikemart.llm.whitening import fit_whitening, is_usable, whiten
 from strikemart.llm.wrapper_induction import extract_main_text
 from strikemart.sources.scratch import scratch_folder
@@ -58,9 +59,12 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Allow or block each page. Hosts earn their reputation by how many of their pages are junk."""
-    pages = read_table(spark, folder, "pages")
-    outcomes = pages.select("url", is_junk_page("html").alias("bad"))
+    """Allow or block each page. Hosts earn their reputation by how many of their pages are bad.
+
+    What a bad page looks like is learnt from the documents' quality labels.
+    """
+    pages, *labelled = (read_table(spark, folder, it) for it in ("pages", "documents", "labels"))
+    outcomes = pages.select("url", fit_quality(*labelled).is_bad_page("html").alias("bad"))
     judged = judge_urls(pages, outcomes, recipe.URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "bad_rate", "bad_rate_low")
 

@@ -70,6 +70,8 @@ def judge_urls(
     blocked if even the lower posterior bound of its host's bad rate is above `max_bad_rate`.
     `outcomes` labels any pages by `url` and a boolean `bad`; each row counts, unless `bad` is
     null. URLs that are null or lack `://` share the empty host, which is judged like any other.
+    A URL of any length is read whole, and an empty table gives no rows. Other columns stay, but
+    for any of the added names.
     """
     site = site_name(url_host("url")).alias("host")
     unlabelled = pages.select(site, F.lit(None).cast("boolean").alias("bad"))

@@ -1,6 +1,7 @@
 """The sites in this file are made up for the tests."""
 
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 from math import comb
 from statistics import NormalDist
 
@@ -8,11 +9,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from strikemart.llm import queries
 from strikemart.llm.beta import beta_quantile
 from strikemart.llm.host_reputation import host_reputation
-from strikemart.llm.recipe import URL_RULES
+from strikemart.llm.page_quality import fit_quality
+from strikemart.llm.public_suffix import bundled_rules, with_domain
+from strikemart.llm.recipe import URL_RULES, held_out, read_table
 from strikemart.llm.url_filter import is_junk_page, judge_urls
-from tests.llm.corpus import still_mine, with_clashes
+from tests.llm.corpus import documents, still_mine, with_clashes
 
 
 def labelled(spark, name: str, rows: list[tuple]):
@@ -125,6 +129,83 @@ def test_junk_is_judged_on_visible_text(spark):
     assert dict(table.select("html", is_junk_page("html")).collect()) == pages
 
 
+def test_domains_follow_the_public_suffix_rules(spark):
+    expected = {
+        ("a.com.sg", "a.com.sg", "com.sg"),
+        ("x.y.b.com.sg", "b.com.sg", "com.sg"),
+        ("x.shop.any.ck", "shop.any.ck", "any.ck"),
+        ("x.www.ck", "www.ck", "ck"),
+        ("x.a.xn--55qx5d.cn", "a.xn--55qx5d.cn", "xn--55qx5d.cn"),
+        ("x.a.unlisted", "a.unlisted", "unlisted"),
+        ("co.uk", "co.uk", "co.uk"),
+        ("10.0.0.1", "10.0.0.1", "(address)"),
+        ("", "", ""),
+    }
+    hosts = labelled(spark, "host", [(host, None) for host, *_ in expected]).drop("bad")
+    assert set(with_domain(hosts, bundled_rules(spark)).collect()) == expected
+
+
+def test_page_outcomes_are_learnt_from_labels(spark, data_root):
+    texts, labels = (read_table(spark, data_root / "sf0.1", it) for it in ("documents", "labels"))
+    model = fit_quality(texts, labels.where(~held_out()))
+    unseen = texts.join(labels.where(held_out()), "doc_id")
+    judged = unseen.select("quality", model.is_bad_page("text").cast("int").alias("bad"))
+    flagged = dict(judged.groupBy("quality").avg("bad").collect())
+    assert flagged[0] > 0.7 and flagged[1] < 0.02, flagged
+
+    untrained = fit_quality(documents(spark, [(1, None)]), labels.limit(0))
+    pages = {None: None, "<nav>no more</nav>": True, "<p>any text": False}
+    table = labelled(spark, "html", list(pages.items()))
+    assert dict(table.select("html", untrained.is_bad_page("html")).collect()) == pages
+
+
+def plain_priors(nodes: dict[tuple, np.ndarray]) -> dict[tuple, np.ndarray]:
+    """The prior pages and bad pages of each node, which is named by its path from the top."""
+    if set(nodes) == {()}:
+        return {(): np.array([2.0, 1.0])}
+    families, excess, most = defaultdict(list), 0.0, 0.0
+    for path, counts in nodes.items():
+        families[path[:-1]].append(counts)
+    for pages, bad in (np.transpose(family) for family in families.values()):
+        rate, freedom = bad.sum() / pages.sum(), len(pages) - 1
+        excess += (pages * (bad / pages - rate) ** 2).sum() - rate * (1 - rate) * freedom
+        most += rate * (1 - rate) * (pages.sum() - (pages**2).sum() / pages.sum() - freedom)
+    strength = 10 if most < 1e-9 else np.clip(most / excess - 1, 1, 1000) if excess > 0 else 1000
+    sent = {path: it * (strength + 1) / (strength + it[0]) for path, it in nodes.items()}
+    parents = {top: sum(it for path, it in sent.items() if path[:-1] == top) for top in families}
+    above = plain_priors(parents)
+    others = {path: above[path[:-1]] + parents[path[:-1]] - sent[path] for path in nodes}
+    return {path: it * strength / (strength + it[0] + 1) for path, it in others.items()}
+
+
+def test_the_report_equals_plain_rules_and_three_levels_of_priors(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    pages, *labels = (read_table(spark, folder, it) for it in ("pages", "documents", "labels"))
+    rows = pages.select("page_id", "url", fit_quality(*labels).is_bad_page("html")).collect()
+    places, counts = {}, defaultdict(lambda: np.zeros(2))
+    for page_id, url, bad in rows:
+        host, path = re.search("://([^/?#]*)([^?#]*)", url).groups()
+        node = (*host.lower().split(".")[:-3:-1], host.lower())
+        places[page_id] = node, path
+        counts[node] += (1, bad)
+    priors = plain_priors(counts)
+    totals, bad = np.transpose([priors[node] + counts[node] for node in counts])
+    low = beta_quantile(bad, totals - bad, NormalDist().cdf(-2))
+    rates = dict(zip(counts, zip(bad / totals, low)))
+
+    report = queries.url_verdicts(spark, folder).collect()
+    assert len(report) == len(rows)
+    for page_id, *found in report:
+        node, path = places[page_id]
+        host, (rate, low) = node[-1], rates[node]
+        on_host = [rule for rule in URL_RULES if f".{host}".endswith(f".{rule.host}")]
+        fitting = [(it.name, it.verdict) for it in on_host if path.startswith(it.path)]
+        by_reputation = None, "block" if low > 0.5 else "allow"
+        outcome = max(fitting, key=lambda it: len(it[0]), default=by_reputation)
+        assert found[:4] == [host, path, *outcome]
+        assert found[4:] == pytest.approx([rate, low], rel=1e-4)
+
+
 def test_empty_tables_give_no_rows(spark):
     nothing = labelled(spark, "url", [])
     assert judge_urls(nothing, nothing).collect() == []
