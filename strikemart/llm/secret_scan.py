@@ -74,7 +74,8 @@ def scan_secrets(
 
     Matches of one kind are leftmost and do not overlap. A null or empty text has no spans. Null
     repositories count as one for each owner, and null owners as one. Repeated rows count once,
-    and each gets its spans.
+    and each gets its spans. A long text costs time in proportion to its length, and an empty table
+    gives no rows. Other columns stay, but for one of the added name.
     """
     key = row_key(repository, owner)
     keyed = documents.select(

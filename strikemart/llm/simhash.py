@@ -74,7 +74,8 @@ def near_duplicate_classes(
 
     That is the smallest id that can be reached in steps of at most `max_distance` bits; it is
     null only if every id in reach is. Texts without words link like any others. Rows that share
-    an id are judged each by its own text.
+    an id are judged each by its own text. A long text takes memory in proportion to its words, an
+    empty table gives no rows, and other columns are not read.
     """
     members = _members(documents, shingle_words, max_distance)
     return members.join(stage(_firsts(members)), "root").select(

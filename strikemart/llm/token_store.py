@@ -33,6 +33,8 @@ def write_token_store(
     The code is fitted to the counts of the whole corpus, and only coded bytes are shuffled. Null
     `token_ids` are stored as none. Null ids come last, and rows that share an id are all kept,
     in the order of their codes. A store that exists at `path` is an error, and is left alone.
+    A long document is coded in several blocks, an empty table makes a store without rows, and other
+    columns are not read.
     """
     spark = tokens.sparkSession
     id_type = np.dtype(f"<u{id_bytes}")
