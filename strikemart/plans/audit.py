@@ -36,15 +36,20 @@ def audit_mart(
     """Test the stored options mart without rebuilding it; store and return the results.
 
     Each of `AUDITED` must be 'not_null' in its dates, tickers, spots and strikes, 'unique' in its
-    key, and 'complete': have every ticker-day of the facts, which the position monitor has only
-    if every ticker is held. The chain must be 'fresh', with no ticker last pulled over 48 hours
+    key, and 'complete': have every ticker-day of the facts, for the position monitor those of the
+    tickers held. The chain must be 'fresh', with no ticker last pulled over 48 hours
     before `as_of`. Given the `source` folder with the instrument and calendar lists, this also
     repeats the build's own tests on each mart that is stored.
     """
     with start_run(spark, "audit", source or target, target) as run:
         days = _stored(run, catalog.CONTRACT_FACTS).select(*TICKER_DAY).dropna(subset="pull_date")
         expected = materialize(days.distinct())
-        results = {spec.name: _audit(_stored(run, spec), spec, expected) for spec in AUDITED}
+        held = expected.join(_stored(run, catalog.VALUED_POSITIONS), "ticker", "left_semi")
+        due = {catalog.POSITION_MONITOR.name: held.select(*TICKER_DAY)}
+        results = {
+            spec.name: _audit(_stored(run, spec), spec, due.get(spec.name, expected))
+            for spec in AUDITED
+        }
         ages = check_freshness(_stored(run, catalog.CHAIN), as_of)
         results["chain"] = tally(count_rows("fresh", ages.where(F.col("status") == "error")))
         if source:

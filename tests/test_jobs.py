@@ -397,14 +397,16 @@ def test_the_test_command_finds_damage_in_the_stored_tables(spark, awkward, mart
         table = Table.open(spark, target, spec)
         table.rewrite([day(10), day(13)], lambda rows: rows.withColumn("spot", spot))
     lost = stored(spark, target, catalog.CONTRACT_FACTS).where("ticker = 'ONE'").count()
-    unheld = stored(spark, target, catalog.DASHBOARD).where("position_id IS NULL").count()
+    monitor = Table.open(spark, target, catalog.POSITION_MONITOR)
+    held = monitor.read().where(F.col("pull_date") == day(10)).select("ticker").distinct().count()
+    monitor.rewrite([day(10)], lambda rows: rows.where(F.col("pull_date") != day(10)))
 
     assert main(["test", "--target", str(target), "--source", awkward, "--as-of", str(day(9))]) == 0
     failed = stored(spark, target, catalog.AUDIT_RESULTS).where("status = 'fail'")
     assert tuples(failed, "table_name test_name failures") == [
         ("contract_facts", "not_null", lost),
         ("dashboard", "not_null", 2),
-        ("position_monitor", "complete", unheld),
+        ("position_monitor", "complete", held),
     ]
     repeated = dict(tuples(stored(spark, target, catalog.OPTIONS_TESTS), "test_name failures"))
     assert repeated["keys_not_null"] == lost
