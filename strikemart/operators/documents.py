@@ -33,6 +33,8 @@ _ENTRY_FIELDS = [
 ]
 # Entries stay JSON text until they are rows, so that a bad one cannot spoil its document.
 PAYLOAD_FIELDS = "timestamp string, data struct<close variant, options array<string>>"
+# A close that is an object with a repeated key is no variant, but its document is still readable.
+_WITHOUT_CLOSE = "timestamp string, data struct<options array<string>>"
 ENTRY_TYPE = ", ".join(
     f"{VENDOR_NAMES.get(f.name, f.name)} {'string' if f.dataType == StringType() else 'double'}"
     for f in _ENTRY_FIELDS
@@ -51,12 +53,13 @@ def _entry_column(field: StructField) -> Column:
 def _with_body(documents: DataFrame) -> DataFrame:
     """Add the parsed `body`, and its entries as `options`, which is null if it is unreadable."""
     # An entry that is a JSON string comes unquoted, and with escapes could pass for an object.
-    entries = F.col("body.data.options")
+    entries = F.coalesce("body.data.options", "rest.data.options")
     kinds = parse_fields(F.col("payload"), "data struct<options array<variant>>")["data"]["options"]
     objects = F.zip_with(entries, kinds, lambda text, it: F.when(json_string(it).isNull(), text))
     options = F.when(F.col("payload").contains("\\"), objects)
     parsed = documents.withColumn("body", parse_object(F.col("payload"), PAYLOAD_FIELDS))
-    return parsed.withColumn("options", F.coalesce(options, entries))
+    rest = F.when(F.col("body").isNull(), parse_object(F.col("payload"), _WITHOUT_CLOSE))
+    return parsed.withColumn("rest", rest).withColumn("options", F.coalesce(options, entries))
 
 
 def read_entries(documents: DataFrame) -> DataFrame:
@@ -73,7 +76,7 @@ def read_entries(documents: DataFrame) -> DataFrame:
         unreadable.alias("unreadable"),
         F.when(unreadable, F.col("payload")).alias("payload"),
         parse_number(F.to_json("body.data.close")).alias("underlying_close"),
-        F.col("body.timestamp").alias("vendor_timestamp"),
+        F.coalesce("body.timestamp", "rest.timestamp").alias("vendor_timestamp"),
         "options",
     )
     return (
@@ -113,7 +116,7 @@ def document_counts(documents: DataFrame) -> DataFrame:
         "entries": F.when(readable, F.size("listed")).cast("bigint"),
         "symbols": F.when(readable, F.size(F.array_distinct("listed"))).cast("bigint"),
     }
-    return listed.withColumns(counts).drop("payload", "body", "options", "listed")
+    return listed.withColumns(counts).drop("payload", "body", "rest", "options", "listed")
 
 
 def with_pull_hour(documents: DataFrame) -> DataFrame:

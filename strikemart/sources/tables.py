@@ -70,13 +70,14 @@ class Partitioning:
         bucket = {BUCKET: ticker_slot() % self.buckets} if self.buckets > 1 else {}
         return {self.column: period, **bucket}
 
-    def folder(self, day: date, slot: int = 0) -> str:
+    def folder(self, day: date, bucket: int = 0) -> str:
         period = f"{self.column}={day.replace(day=1) if self.monthly else day}"
-        return f"{period}/{BUCKET}={slot % self.buckets}" if self.buckets > 1 else period
+        return f"{period}/{BUCKET}={bucket}" if self.buckets > 1 else period
 
     def folders(self, days: Footprint) -> set[str]:
         slots = days if isinstance(days, Mapping) else dict.fromkeys(days, range(self.buckets))
-        return {self.folder(day, slot) for day in days for slot in slots[day]}
+        places = {(day, slot % self.buckets) for day in days for slot in slots[day]}
+        return {self.folder(*place) for place in places}
 
     def pattern(self, folders: Collection[str] = ()) -> str:
         """One that matches all folders, or at least those given."""

@@ -142,3 +142,9 @@ def test_only_a_string_in_a_whole_object_names_the_ticker_of_a_load(spark):
     log = [{"run_date": day(n), "config_json": config} for n, config in enumerate(configs)]
     plan = load_retry_plan(frame(spark, schemas.LOAD_LOG, log))
     assert values(plan, "ticker", by="run_date") == ["A", None, None, None]
+
+
+def test_a_close_with_a_repeated_key_is_null_and_spares_its_document(spark):
+    payload = '{"timestamp":"t","data":{"close":{"a":1,"a":2},"options":[{"option":"a","bid":1}]}}'
+    flat = chain_flatten(frame(spark, schemas.DOCUMENTS, [document(1, payload=payload)]))
+    assert tuples(flat, "bid underlying_close vendor_timestamp") == [(1, None, "t")]

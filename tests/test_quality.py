@@ -9,8 +9,44 @@ from strikemart.operators.calendar import date_spine, trading_calendar, with_tra
 from strikemart.operators.chain import daily_chain
 from strikemart.plans.assertions import assert_bar_mart, assert_options_mart
 from strikemart.plans.layers import BarLayers, OptionLayers
+from strikemart.queries import checks
 from strikemart.sources.inputs import Inputs
-from tests.builders import at, day, fact, facts_of, frame, quote, tuples, values, vendor_bar
+from tests.builders import (
+    at,
+    day,
+    fact,
+    facts_of,
+    frame,
+    quote,
+    symbol,
+    tuples,
+    values,
+    vendor_bar,
+    write_inputs,
+)
+
+
+def test_the_key_checks_find_exactly_the_planted_faults(spark, tmp_path):
+    other_root, sideless, spotless = symbol(root="ABD"), symbol(30, "X"), symbol(40)
+    quotes = [quote(), quote(hour=22), quote(other_root), quote(sideless)]
+    quotes += [quote(spotless, underlying_close=None), quote(hour=9, underlying_close=None)]
+    folder = write_inputs(
+        tmp_path,
+        option_quotes=quotes,
+        warrant_positions=[],
+        vendor_bars=[vendor_bar(0, 1, None), vendor_bar(1, 2, bar_open=100.0)],
+        macro_events=[{"event_type": it} for it in ("FOMC", "fomc", "fomc", None)],
+        ingestion_jobs=[{"run_status": it} for it in ("SUCCESS", "done")],
+    )
+    assert tuples(checks.check_not_null(spark, folder), "layer option_symbol null_columns") == [
+        ("bars", "", "open,close"),
+        ("chain", spotless, "underlying_close"),
+        ("facts", sideless, "option_type"),
+    ]
+    doubled = tuples(checks.check_unique(spark, folder), "row_count first_symbol last_symbol")
+    assert doubled == [(2, symbol(), other_root)]
+    unknown = tuples(checks.check_accepted_values(spark, folder), "column_name bad_value row_count")
+    assert unknown == [("event_type", "fomc", 2), ("run_status", "done", 1)]
 
 
 def test_one_null_in_twenty_passes_and_two_fail(spark):
