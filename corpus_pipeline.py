@@ -1,7 +1,8 @@
 """From raw documents to training tokens: detoxify, de-duplicate, redact, mix and encode.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input
-tables. All but the last return the columns that they were given.
+tables. All but the last return the columns that they were given, whatever their names. Every
+stage reads texts of any length whole, and gives no rows for an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +37,12 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the training mixture. A row of a scarce source comes once per epoch that draws it."""
+    """Draw the training mixture, budgeted in the tokens of the last stage.
+
+    A row of a scarce source comes once per epoch that draws it. A source and language with only
+    null or empty texts is left out.
+    """
+    recipe.use_small_batches(spark)
     return keeping_columns(docs, ["doc_id", "text", "lang", "source"], recipe.training_mixture)
 
 
