@@ -6,13 +6,14 @@ it, the backfill takes nothing else, and `merge_entries` lets the newest pull wi
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strikemart.operators import chain, documents, load_log, merge
 from strikemart.plans.run import Run, start_run, utc_now
-from strikemart.schemas import DELIVERY
+from strikemart.schemas import CONTRACT_DAY, DELIVERY
 from strikemart.session import together
 from strikemart.sources import catalog
 from strikemart.sources.chain_table import ChainTable
@@ -25,7 +26,9 @@ def open_chain(inputs: Inputs, target: str) -> ChainTable:
     """The chain table. A new one starts from the pulls in `option_quotes`, if there are any."""
     table = ChainTable.open(inputs.spark, target, catalog.CHAIN)
     if inputs.has("option_quotes"):
-        table.initialize(lambda: table.insert_missing(chain.daily_chain(inputs.quotes)))
+        # Few quotes are superseded, so they are not sorted before their shuffle as well.
+        history = partial(chain.daily_chain, cluster=CONTRACT_DAY)
+        table.initialize(lambda: table.insert_missing(history(inputs.quotes)))
     return table
 
 

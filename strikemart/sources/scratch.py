@@ -4,12 +4,16 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strikemart.sources.files import Location
 
+# The scratch folders that the innermost `scratch_scope` of this thread is going to discard.
+_scoped: ContextVar[list["WorkFolder"]] = ContextVar("scoped")
+
 
 class _OwnPath(Location):
     """A new, uniquely named path. This is the only kind that the library ever deletes."""
@@ -30,6 +34,10 @@ class WorkFolder(_OwnPath):
     def discard_on_exit(self) -> None:
         self._fs.deleteOnExit(self._path)
 
+    def discard(self) -> None:
+        super().discard()
+        self._fs.cancelDeleteOnExit(self._path)
+
 
 class WorkFile(_OwnPath):
     """It is written under a hidden name first, so that no reader meets half of it."""
@@ -56,12 +64,27 @@ def shared_root(spark: SparkSession) -> Location:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An empty folder on shared storage that lasts until the application ends."""
+    """An empty folder on shared storage that lasts until the application or its scope ends."""
     folder = WorkFolder(shared_root(spark), f"strikemart-{label}")
     folder.discard_on_exit()
+    _scoped.get([]).append(folder)
     return folder.path
 
 
+@contextmanager
+def scratch_scope(keep_last: bool = False) -> Iterator[None]:
+    """Discard the scratch folders that the block makes, or all but the last, its result."""
+    token = _scoped.set(made := [])
+    try:
+        yield
+    finally:
+        _scoped.reset(token)
+        if keep_last and made:
+            _scoped.get([]).append(made.pop())
+        for folder in made:
+            folder.discard()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and continue from a Parquet copy on shared storage.
 

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strikemart.session import splitting_skewed_joins
 from strikemart.sources.inputs import Inputs
+from strikemart.sources.scratch import scratch_scope
 from strikemart.sources.tables import Table, TableSpec
 
 
@@ -69,5 +70,5 @@ class TableStream(ABC):
         return self.result()
 
     def _on_batch(self, batch: DataFrame, _batch_id: int) -> None:
-        with splitting_skewed_joins(self.spark):
+        with splitting_skewed_joins(self.spark), scratch_scope():
             self.apply(batch)

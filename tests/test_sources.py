@@ -11,7 +11,7 @@ from strikemart.plans.quote_import import import_quotes
 from strikemart.sources import catalog
 from strikemart.sources.files import Location
 from strikemart.sources.inputs import Inputs
-from strikemart.sources.scratch import materialize, shared_root
+from strikemart.sources.scratch import materialize, scratch_folder, scratch_scope, shared_root
 from strikemart.sources.tables import Partitioning, Table, TableSpec
 from tests.builders import at, data_files, day, document, entry, frame, quote, tuples, values
 from tests.compare import assert_same_rows
@@ -191,6 +191,18 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert shared_root(spark).path.removeprefix("file:").lstrip("/") in file
 
 
+def test_a_scope_frees_its_scratch_folders_but_for_its_result(spark):
+    def folder():
+        return Location(spark, scratch_folder(spark, "test"))
+
+    earlier = folder()
+    with scratch_scope():
+        with scratch_scope(keep_last=True):
+            step, result = folder(), folder()
+        assert result.exists() and not step.exists()
+    assert earlier.exists() and not result.exists()
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     cluster = mock.Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
