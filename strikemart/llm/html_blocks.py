@@ -13,6 +13,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# A number of thousands of digits names no character, and Python refuses to read it.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 # HTML's elements by their part in a page. All others are inline, and only their text counts.
@@ -43,8 +45,8 @@ _FURNITURE_WORDS = frozenset(
     """ad ads adv advert advertisement advertising adverts alert banner breadcrumb breadcrumbs
     comment comments complementary consent contentinfo cookie cookies dialog disqus footer gdpr
     login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
-    related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar
-    widget""".split()
+    related replies reply share sharing sidebar signup social sponsor sponsored subscribe
+    toolbar""".split()
 )
 _ARTICLE_WORDS = frozenset("article entry main post story".split())
 
@@ -126,7 +128,7 @@ class _Reader:
 
     def _text(self, text: str) -> None:
         if not self._open[-1].unread:
-            self._run.append(unescape(text))
+            self._run.append(unescape(_ENDLESS_REFERENCE.sub("&#0;", text)))
             if self._in_link:
                 self._linked.append(self._run[-1])
 
@@ -224,8 +226,9 @@ def _mark_furniture(elements: list[_Element]) -> None:
     root = elements[0]
     for element in elements[1:]:
         parent, words = element.parent, element.words
+        is_main = element.tag in ("article", "main") or 2 * element.chars > root.chars
         wraps_page = element.blocks == root.blocks >= 3 or (
-            element.has_landmark and element.prose and 2 * element.chars > root.chars
+            is_main and element.has_landmark and element.prose
         )
         marked = element.tag in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS)
         is_menu = element.links >= 2 and not element.prose and not element.has_landmark

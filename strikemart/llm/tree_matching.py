@@ -1,7 +1,12 @@
 """Simple tree matching: the largest mapping of two trees that keeps labels, parents and order."""
 
 import json
-from collections import Counter
+from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
+from operator import attrgetter
+from typing import NamedTuple
+
+_LAST, _SIZE = attrgetter("last"), attrgetter("size")
 
 
 class Tree:
@@ -36,29 +41,40 @@ class Tree:
         return nodes
 
 
+class _Alignment(NamedTuple):
+    """The `pairs` below the `last` child that has a partner, and the alignment before them."""
+
+    last: int
+    size: int
+    pairs: list[tuple[int, int]]
+    earlier: "_Alignment | None"
+
+
 def match(one: Tree, other: Tree, node: int = 0, partner: int = 0) -> list[tuple[int, int]]:
-    """The most pairs of nodes below `node` and `partner`; of equal choices, the leftmost.
+    """The most pairs of nodes below `node` and `partner`.
 
-    Children are aligned like two sequences, a pair being worth the size of its own matching.
+    Children are aligned like two sequences, a pair being worth the size of its own matching. Only
+    children with equal labels are tried, so thousands of different ones cost little.
     """
     if one.labels[node] != other.labels[partner]:
         return []
-    left, right = one.children[node], other.children[partner]
-    below = [[match(one, other, child, rival) for rival in right] for child in left]
-    best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
-    for i, row in enumerate(below):
-        for j, pairs in enumerate(row):
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + len(pairs))
-
-    pairs, i, j = [(node, partner)], len(left), len(right)
-    while best[i][j]:
-        if best[i][j] == best[i - 1][j]:
-            i -= 1
-        elif best[i][j] == best[i][j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            pairs += below[i][j]
+    rivals = defaultdict(list)
+    for rival in reversed(other.children[partner]):
+        rivals[other.labels[rival]].append(rival)
+    # The alignments that no other beats, by rising last partner and so by rising size.
+    best = [_Alignment(partner, 1, [(node, partner)], None)]
+    for child in one.children[node]:
+        for rival in rivals[one.labels[child]]:
+            pairs, at = match(one, other, child, rival), bisect_left(best, rival, key=_LAST)
+            size = best[at - 1].size + len(pairs)
+            if size > best[bisect_right(best, rival, key=_LAST) - 1].size:
+                beaten = slice(at, bisect_right(best, size, at, key=_SIZE))
+                best[beaten] = [_Alignment(rival, size, pairs, best[at - 1])]
+
+    pairs, step = [], best[-1]
+    while step:
+        pairs += step.pairs
+        step = step.earlier
     return pairs
 
 

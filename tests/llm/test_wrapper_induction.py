@@ -49,6 +49,8 @@ def paragraphs(texts) -> str:
         ("<article><p>a<p><a href=x>b</a><form>no</form><table><tr><td>c<td>d</table>", "a|b|c|d"),
         (f"<div class=with-sidebar><div><h1>a</h1><p>{LONG}</div><aside>no</aside>", f"a|{LONG}"),
         (f"<div>no</div><div><h1>a</h1><section>b</section><section>{LONG}", f"a|b|{LONG}"),
+        (f"<article class=comments-open><h1>a</h1>b</article><div id=comments>{LONG}", "a|b"),
+        (f"a&#{'9' * 5000};b", "a\N{REPLACEMENT CHARACTER}b"),
         ("<div>" * 3000 + "deep", "deep"),
     ],
     ids=lambda text: text[:24],
@@ -86,6 +88,11 @@ def test_the_matching_is_the_largest_that_keeps_labels_parents_and_order():
         assert all(pairs.get(one.parents[a]) == other.parents[b] for a, b in pairs.items())
 
 
+def test_thousands_of_different_siblings_are_aligned():
+    wide = Tree(json.dumps(["body", *[[f"h2.{prose(n, 1, 10**9)}"] for n in range(30_000)]]))
+    assert slots(wide, wide) == list(map(str, range(30_001)))
+
+
 def test_an_inserted_box_shifts_no_slot():
     seed = Tree('["body", ["div", ["h2"], ["p"]], ["div", ["ul"]]]')
     page = Tree('["body", ["div", ["p"]], ["div", ["h2"], ["p"]], ["div", ["ul"]]]')
