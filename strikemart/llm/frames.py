@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from strikemart.llm.arrays import offsets_of
 from strikemart.session import default_setting
-from strikemart.sources.scratch import materialize
+from strikemart.sources.scratch import materialize, scratch_scope
 
 State = TypeVar("State")
 
@@ -33,6 +33,12 @@ def stage(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def stage_only(build: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what `build` returns, and free all that it staged on the way."""
+    with scratch_scope(keep_last=True):
+        return stage(build())
+
+
 def fresh_name() -> str:
     """A name for a working column that no input can have."""
     return f"_{uuid.uuid4().hex}"

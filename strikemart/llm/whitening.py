@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from strikemart.llm.arrays import binary_array, flat_bytes, list_array, list_lengths, offsets_of
 from strikemart.llm.frames import stage
 from strikemart.llm.subspace_iteration import leading_eigenpairs
+from strikemart.sources.scratch import scratch_scope
 
 # A variance is rounding noise below this share of the largest, as is a deviation beside the mean.
 _NOISE = 1e-13
@@ -79,6 +80,7 @@ class _Vectors:
         return cells.sort_by("cell")["value"].to_numpy() / self.count
 
 
+@scratch_scope()
 def fit_whitening(rows: DataFrame, components: int, vector: str = "embedding") -> Whitening:
     """Find up to so many components of all vectors; covariances are centred and divide by n.
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strikemart.llm.content_region import CONSTANT, FIXED, VARYING, article_blocks
-from strikemart.llm.frames import stage
+from strikemart.llm.frames import stage, stage_only
 from strikemart.llm.html_blocks import read_page
 from strikemart.llm.texts import text_function
 from strikemart.llm.tree_matching import Tree, slots
@@ -45,13 +45,17 @@ def extract_main_text(pages: DataFrame, limits: TemplateLimits = TemplateLimits(
     broadcast; Spark then splits a hot layout over tasks.
     """
     parsed = stage(_parsed(pages))
-    hosted = parsed.where(F.col("host") != "")
-    aligned = stage(_aligned_nodes(hosted))
-    learnt = stage(_slot_contents(hosted, aligned, limits))
+    wrappers = stage_only(lambda: _wrappers(parsed.where(F.col("host") != ""), limits))
+    return _extracted(parsed.join(wrappers, "layout", "left"))
+
+
+def _wrappers(parsed: DataFrame, limits: TemplateLimits) -> DataFrame:
+    """For each `layout`, a map from its nodes to what the host's pages hold in their slots."""
+    aligned = stage(_aligned_nodes(parsed))
+    learnt = stage(_slot_contents(parsed, aligned, limits))
     by_node = F.map_from_entries(F.collect_list(F.struct("node", "contents"))).alias("wrapper")
     nodes = aligned.select("layout", F.posexplode("slots").alias("node", "slot"))
-    wrappers = stage(nodes.join(learnt, "slot").groupBy("layout").agg(by_node))
-    return _extracted(parsed.join(wrappers, "layout", "left"))
+    return nodes.join(learnt, "slot").groupBy("layout").agg(by_node)
 
 
 def _parsed(pages: DataFrame) -> DataFrame:
