@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strikemart.llm import recipe
-from strikemart.llm.frames import keeping_columns, stage
+from strikemart.llm.frames import keeping_columns, stage_only
 from strikemart.llm.secret_scan import redact_secrets, scan_secrets
 from strikemart.llm.simhash import drop_near_duplicates
 from strikemart.llm.toxicity import drop_toxic
@@ -64,8 +64,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, storing each result as Parquet for the next to read."""
-    docs = recipe.read_table(spark, sf_dir, "documents")
-    for _, step in STAGES:
-        docs = stage(step(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to `documents`, storing each result as Parquet for the next to read.
+
+    Once a stage is stored, its input and its intermediate tables are freed.
+    """
+
+    def after(count: int) -> DataFrame:
+        if not count:
+            return recipe.read_table(spark, sf_dir, "documents")
+        _, step = STAGES[count - 1]
+        return stage_only(lambda: step(spark, after(count - 1), sf_dir))
+
+    return after(len(STAGES))
