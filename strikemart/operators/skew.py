@@ -73,43 +73,33 @@ def with_rank(
     the smallest hashes: a quantile sketch that is merged map-side, and is the same on every retry
     of a task. Whole keys are compared, so even a group whose leading values all tie is divided.
     """
-    drawn = rows.withColumn("_draw", F.xxhash64(*group, *order))
-    dealt = by_band(drawn.withColumn(BAND, F.col("_draw").bitwiseAND(_SHARES - 1)), group)
-    keyed = dealt.withColumn("_key", F.struct(*order))
-    by_draw = Window.partitionBy(*group).orderBy("_draw")
+    # A struct is never null, so no join adds a filter to just one reader of the shared shuffle.
+    piece, draw = ["_group", BAND], F.xxhash64(*group, *order)
+    shares = {"_group": F.struct(*group), "_draw": draw, BAND: draw.bitwiseAND(_SHARES - 1)}
+    keyed = by_band(rows.withColumns(shares), ["_group"]).withColumn("_key", F.struct(*order))
+    by_draw = Window.partitionBy("_group").orderBy("_draw")
     limits = (
         keyed.where(F.col("_draw").between(0, 2**64 // _ROWS_PER_LIMIT))
-        .select(*group, "_key", F.row_number().over(by_draw).alias("_place"))
+        .select("_group", "_key", F.row_number().over(by_draw).alias("_place"))
         .where(F.col("_place") < 2**band_bits)
-        .groupBy(*group)
+        .groupBy("_group")
         .agg(F.sort_array(F.collect_list("_key")).alias("_limits"))
         .where(F.size("_limits") >= _FEWEST_LIMITS)
         .withColumn(BAND, F.expr(f"explode(sequence(0L, {_SHARES - 1}L))"))
     )
-    banded = _with_optional(keyed, limits, group).withColumn(BAND, F.lit(0))
+    banded = keyed.join(limits, piece, "left").withColumn(BAND, F.lit(0))
     # A binary search, unrolled so that it stays in generated code and never copies the limits.
     for step in (2**bit for bit in reversed(range(band_bits))):
         passed = f"get(_limits, {BAND} + {step - 1}) <= _key"
         banded = banded.withColumn(BAND, F.expr(f"if({passed}, {BAND} + {step}, {BAND})"))
 
-    lower = Window.partitionBy(*group).orderBy(BAND).rowsBetween(Window.unboundedPreceding, -1)
-    counts = banded.where("_limits IS NOT NULL").groupBy(*group, BAND).count()
-    offsets = counts.select(*group, BAND, F.sum("count").over(lower).alias("_before"))
-    place = F.row_number().over(Window.partitionBy(*group, BAND).orderBy(*order))
-    placed = banded.select(*rows.columns, BAND, place.alias("_place"))
+    lower = Window.partitionBy("_group").orderBy(BAND).rowsBetween(Window.unboundedPreceding, -1)
+    counts = banded.where("_limits IS NOT NULL").groupBy(*piece).count()
+    offsets = counts.select(*piece, F.sum("count").over(lower).alias("_before"))
+    place = F.row_number().over(Window.partitionBy(*piece).orderBy(*order))
+    placed = banded.select(*rows.columns, *piece, place.alias("_place"))
     rank = (F.col("_place") + F.coalesce("_before", F.lit(0))).cast("int").alias(name)
-    return placed.join(shared(offsets), [*group, BAND], "left").select(*rows.columns, rank)
-
-
-def _with_optional(rows: DataFrame, bands: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Left-join a row for some bands.
-
-    Were nulls unequal, Spark would filter them out on that side alone, and the two sides would no
-    longer share their shuffle.
-    """
-    keys = {name: f"_its_{name}" for name in [*group, BAND]}
-    same = [F.col(own).eqNullSafe(F.col(its)) for own, its in keys.items()]
-    return rows.join(bands.withColumnsRenamed(keys), same, "left").drop(*keys.values())
+    return placed.join(offsets, piece, "left").select(*rows.columns, rank)
 
 
 def with_group_values(

@@ -456,24 +456,37 @@ def wide_mart(spark, tmp_path_factory):
     edited = [{**held[0], "share_qty": 6}, *held[1:]]
     write_inputs(folder / "in", **dict.fromkeys(INPUT_SCHEMAS, []), later_warrant_positions=edited)
     write_inputs(folder / "in", option_quotes=history, warrant_positions=held, vendor_bars=bars)
+    repull = document(1, entry(listed, 900, iv=0.3), on=60, hour=22, ticker="T05")
+    write_inputs(folder / "in", later_chain_documents=[repull])
     build_options_mart(spark, folder / "in", folder / "mart")
     return folder
 
 
+def buckets_rewritten(spark, source, target):
+    """Run the mart again, and count the buckets of each layer in which any file changed."""
+    before = {spec.name: data_files(target / spec.name) for spec in OPTION_LAYERS}
+    assert len({file.parent.name for file in before["dashboard"]}) > 2
+    build_options_mart(spark, source, target)
+    changed = {name: files ^ data_files(target / name) for name, files in before.items()}
+    return {name: len({it.parent.name for it in files}) for name, files in changed.items() if files}
+
+
 def test_an_edited_position_rewrites_only_its_own_bucket(spark, wide_mart, tmp_path):
     target = shutil.copytree(wide_mart / "mart", tmp_path / "mart")
-    before = {spec.name: data_files(target / spec.name) for spec in OPTION_LAYERS}
     source = Inputs(spark, wide_mart / "in", warrant_positions="later_warrant_positions")
-    dashboard = build_options_mart(spark, source, target)
-
-    touched = {
-        name: len({file.parent.name for file in files ^ data_files(target / name)})
-        for name, files in before.items()
-    }
     valued = ["position_monitor", "position_mtm", "position_lifecycle", "dashboard"]
-    assert touched == {name: int(name in valued) for name in before}
-    assert len({file.parent.name for file in before["dashboard"]}) > 2
-    assert values(dashboard.where("ticker = 'T00'"), "share_position_value") == [120, 120]
+    assert buckets_rewritten(spark, source, target) == dict.fromkeys(valued, 1)
+    edited = stored(spark, target, catalog.DASHBOARD).where("ticker = 'T00'")
+    assert values(edited, "share_position_value") == [120, 120]
+
+
+def test_a_batch_of_one_ticker_rewrites_only_its_own_bucket(spark, wide_mart, tmp_path):
+    target = shutil.copytree(wide_mart / "mart", tmp_path / "mart")
+    source = Inputs(spark, wide_mart / "in", chain_documents="later_chain_documents")
+    quotes = data_files(target / "chain")
+    assert buckets_rewritten(spark, source, target) == {spec.name: 1 for spec in OPTION_LAYERS}
+    assert len(data_files(target / "chain") ^ quotes) == 1
+    assert values(stored(spark, target, catalog.FLOW_PRESSURE), "oi_delta_1d")[-2:] == [0, 800]
 
 
 def test_the_briefing_opens_only_the_latest_days_partitions(spark, wide_mart, tmp_path):

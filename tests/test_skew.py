@@ -119,6 +119,14 @@ def test_one_group_full_of_ties_is_ranked_in_several_tasks(spark, fixed_tasks):
     assert largest_task_share(ranked) < 0.35
 
 
+def test_ranking_moves_its_rows_twice_even_for_a_null_group_and_without_broadcasts(spark):
+    rows = spark.range(20_000).withColumn("key", F.when(F.col("id") < 100, "small"))
+    with default_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        ranked = with_rank(rows, ["key"], ["id"], "place")
+        assert [count for count in shuffled_rows(ranked) if count > 10_000] == [20_000] * 2
+    assert values(ranked, "place", by="id") == [*range(1, 101), *range(1, 19_901)]
+
+
 @pytest.mark.parametrize("threshold", ["1MB", "-1"])
 def test_one_ticker_fans_out_over_several_tasks(spark, fixed_tasks, threshold):
     ticker = F.when(F.col("id") == 0, "COLD").otherwise("HOT").alias("ticker")
