@@ -484,7 +484,8 @@ def test_a_batch_of_one_ticker_rewrites_only_its_own_bucket(spark, wide_mart, tm
     target = shutil.copytree(wide_mart / "mart", tmp_path / "mart")
     source = Inputs(spark, wide_mart / "in", chain_documents="later_chain_documents")
     quotes = data_files(target / "chain")
-    assert buckets_rewritten(spark, source, target) == {spec.name: 1 for spec in OPTION_LAYERS}
+    filled = [spec.name for spec in OPTION_LAYERS if data_files(target / spec.name)]
+    assert buckets_rewritten(spark, source, target) == dict.fromkeys(filled, 1)
     assert len(data_files(target / "chain") ^ quotes) == 1
     assert values(stored(spark, target, catalog.FLOW_PRESSURE), "oi_delta_1d")[-2:] == [0, 800]
 
