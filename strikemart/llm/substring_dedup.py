@@ -42,6 +42,10 @@ _WINDOW_BUCKETS = 8
 
 _CELLS = "bucket int, hashes binary, starts binary, doc_ids binary, contents binary, counts binary"
 _DIAGONAL = ["doc_id", "content", "source_id", "source_content", "shift"]
+_HIT = {
+    **dict.fromkeys(_DIAGONAL[:-1], np.int64),
+    **dict.fromkeys(["shift", "first", "last"], np.int32),
+}
 _STRETCH = ["source_id", "source_content", "first", "last"]
 _CUT = "text string, n_words long, n_removed long, repeats array<struct<start: long, end: long>>"
 
@@ -93,7 +97,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
 def _merged_hits(anchored: DataFrame, window: int, tasks: int, buckets: int) -> DataFrame:
     """A row per document and stretch of a reference, with the `starts` at which the two line up.
 
-    A stretch runs from the `first` window that is hit on a diagonal to the `last`.
+    A stretch runs from the `first` window that is hit on a diagonal to the `last`. Its hits turn
+    up in all buckets, so they travel packed to the task of their document, and are merged there.
     """
 
     def deal_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,14 +106,24 @@ def _merged_hits(anchored: DataFrame, window: int, tasks: int, buckets: int) ->
 
     def find_references(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, cells in sorted_groups(batches, "bucket"):
-            yield from _diagonals(cells, BUCKET_TEXT_BYTES // 128)
+            for hits in _diagonals(cells, BUCKET_TEXT_BYTES // 128):
+                task = hits["content"].to_numpy() ^ hits["doc_id"].to_numpy()
+                values = {name: hits[name].to_numpy().astype(kind) for name, kind in _HIT.items()}
+                yield pa.record_batch(packed_cells(task % tasks, np.zeros_like(task), values))
 
-    hits = ", ".join(f"{name} long" for name in [*_DIAGONAL, "first", "last"])
+    def merge_diagonals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cells in batches:
+            hits = [unpacked(cells, name, kind).astype(np.int64) for name, kind in _HIT.items()]
+            yield from _by_diagonal(hits).to_batches()
+
+    packed = ", ".join(["bucket int", *(f"{name} binary" for name in [*_HIT, "counts"])])
     return (
         anchored.mapInArrow(deal_windows, _CELLS)
         .repartitionById(tasks, "bucket")
         .sortWithinPartitions("bucket", "doc_ids", "contents")
-        .mapInArrow(find_references, hits)
+        .mapInArrow(find_references, packed)
+        .repartitionById(tasks, "bucket")
+        .mapInArrow(merge_diagonals, ", ".join(f"{name} long" for name in _HIT))
         .groupBy(*_DIAGONAL)
         .agg(F.min("first").alias("first"), F.max("last").alias("last"))
         .groupBy("doc_id", "content", *_STRETCH)
@@ -158,7 +173,7 @@ def _mixed(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return both ^ (both >> np.uint64(29))
 
 
-def _diagonals(bucket: Iterator[pa.RecordBatch], at_once: int) -> Iterator[pa.RecordBatch]:
+def _diagonals(bucket: Iterator[pa.RecordBatch], at_once: int) -> Iterator[pa.Table]:
     """Stream a bucket's windows, holding on only to those that have no reference yet."""
     held = []
     for cells in bucket:
@@ -167,20 +182,24 @@ def _diagonals(bucket: Iterator[pa.RecordBatch], at_once: int) -> Iterator[pa.Re
         held.append(np.stack([*places, *windows]))
         if sum(part.shape[1] for part in held[1:]) > max(held[0].shape[1], at_once):
             hits, *held = _referenced(np.hstack(held))
-            yield from hits
-    yield from _referenced(np.hstack(held))[0]
+            yield hits
+    yield _referenced(np.hstack(held))[0]
 
 
-def _referenced(windows: np.ndarray) -> tuple[list[pa.RecordBatch], np.ndarray]:
+def _referenced(windows: np.ndarray) -> tuple[pa.Table, np.ndarray]:
     """Point windows at the earliest with their hash, merged by diagonal; also give the others."""
     windows = windows[:, np.lexsort(windows[2::-1])]
     kind = pd.factorize(windows[3])[0]
     earliest = np.flatnonzero(~pd.Index(kind).duplicated())[kind]
     later = windows[0] > windows[0, earliest]
     own, source = windows[:, later], windows[:, earliest[later]]
-    hits = pa.table([*own[:2], *source[:2], own[2] - source[2], source[2]], [*_DIAGONAL, "at"])
-    merged = hits.group_by(_DIAGONAL, use_threads=False).aggregate([("at", "min"), ("at", "max")])
-    return merged.rename_columns([*_DIAGONAL, "first", "last"]).to_batches(), windows[:, ~later]
+    hits = [*own[:2], *source[:2], own[2] - source[2], source[2], source[2]]
+    return _by_diagonal(hits), windows[:, ~later]
+
+
+def _by_diagonal(hits: list[np.ndarray]) -> pa.Table:
+    diagonals = pa.table(hits, list(_HIT)).group_by(_DIAGONAL, use_threads=False)
+    return diagonals.aggregate([("first", "min"), ("last", "max")]).rename_columns(list(_HIT))
 
 
 def _stretch_words(texts: DataFrame, hits: DataFrame, window: int) -> DataFrame:
