@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from strikemart import __version__, schemas
-from strikemart.session import splitting_skewed_joins
+from strikemart.session import estimated_bytes, splitting_skewed_joins
 from strikemart.sources import catalog, lineage
 from strikemart.sources.inputs import INPUT_SCHEMAS, Inputs
-from strikemart.sources.scratch import WorkFile
+from strikemart.sources.scratch import WorkFile, materialize
 from strikemart.sources.tables import Table, TableSpec
 
 # A folder of input tables, or a reader that knows them under other names.
@@ -29,6 +29,8 @@ Source = str | Inputs
 Work = Callable[[Table], int | None]
 
 TRIGGER_SETTING = "spark.strikemart.triggeredBy"
+# Up to this size for each core, opening a table's daily files costs more than reading them.
+_COPIED_BYTES_PER_CORE = 16 * 2**20
 
 log = logging.getLogger(__name__)
 
@@ -129,7 +131,23 @@ class Run:
 
     def publish(self, spec: TableSpec, rows: DataFrame, **parameters: object) -> DataFrame:
         """`Table.publish` as a step of its own. Returns the whole table as read back."""
-        return self.update(spec, lambda table: table.publish(rows), **parameters).read()
+        read_back = []
+
+        def rebuild(table: Table) -> None:
+            table.publish(rows)
+            if table.partitioning:
+                read_back.append(self._read_back(table))
+                table.row_count(*read_back)
+
+        table = self.update(spec, rebuild, **parameters)
+        return read_back[0] if read_back else table.read()
+
+    def _read_back(self, table: Table) -> DataFrame:
+        """The layers above read a small table of daily files from a copy in a few files."""
+        rows, cores = table.read(), self.spark.sparkContext.defaultParallelism
+        if table.partitioning.monthly or estimated_bytes(rows) > cores * _COPIED_BYTES_PER_CORE:
+            return rows
+        return materialize(rows.coalesce(cores))
 
     def _record(self, target_table: str, parameters: dict) -> StepRecord:
         config = {"run": self.id, "source": self.inputs.folder.path, "target": self.target}

@@ -163,14 +163,18 @@ class Table:
         placed = rows if self.partitioning.buckets > 1 else rows.drop("ticker")
         return footprint(placed, self.partitioning.date_column)
 
-    def row_count(self) -> int:
-        """Counts are remembered, so only partitions that changed since the last call are opened."""
+    def row_count(self, whole: DataFrame | None = None) -> int:
+        """Counts are remembered, so only partitions that changed since the last call are opened.
+
+        A caller that has just rebuilt and read the `whole` table can have that counted instead.
+        """
         if self.partitioning is None:
             return self.read().count()
         state, stored = self._state(), self._find()
         counts = state["rows"]
         if changed := {name: it for name, it in stored.items() if name not in counts}:
-            counted = self._read(changed).groupBy(*self.partitioning.values().values()).count()
+            rows = self._read(changed) if whole is None else whole
+            counted = rows.groupBy(*self.partitioning.values().values()).count()
             counts |= dict.fromkeys(changed, 0)
             counts |= {self.partitioning.folder(*place): n for *place, n in counted.collect()}
             self.write_note("state", state)
