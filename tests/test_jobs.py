@@ -553,6 +553,8 @@ def test_empty_inputs_build_empty_marts_that_pass_but_give_no_briefing(spark, tm
     assert values(stored(spark, target, catalog.BAR_TESTS), "status") == ["pass"] * 14
     assert main(["briefing", "--target", str(target)]) == 1
     assert "no dashboard" in capsys.readouterr().err
+    assert main(["steps", "--target", str(target)]) == 0
+    assert "options_mart_tests" in capsys.readouterr().out
 
 
 def test_a_query_can_be_listed_and_written_out(spark, awkward, tmp_path, capsys):
