@@ -46,21 +46,16 @@ def with_payout(book: DataFrame) -> DataFrame:
     return priced.withColumn("weighted_payout", F.col("payout") * F.col("contracts"))
 
 
-def _least(payout: str) -> Column:
-    """Aggregate to the least payout, followed by the eight digits of its lowest strike.
+def _pain_order(payout: str) -> Column:
+    """The payout followed by the eight digits of the strike, so that ties go to the lower one.
 
     Unlike a struct, one number has a fixed width, so Spark merges it by hashing and sorts nothing.
     """
-    return F.min(F.col(payout) * _LEVELS + _level())
+    return F.col(payout) * _LEVELS + _level()
 
 
-def _strike_of(least: str) -> Column:
-    return (F.col(least) % _LEVELS).cast("int") / STRIKE_SCALE
-
-
-def _dollars_of(least: str) -> Column:
-    thousandths = (F.col(least) - F.col(least) % _LEVELS) / _LEVELS
-    return thousandths.cast("double") / (STRIKE_SCALE / SHARES_PER_CONTRACT)
+def _least_dollars(payout: str) -> Column:
+    return F.min(payout).cast("double") / (STRIKE_SCALE / SHARES_PER_CONTRACT)
 
 
 def front_strikes(book: DataFrame, *others: Column) -> DataFrame:
@@ -81,27 +76,22 @@ def max_pain_by_expiry(facts: DataFrame) -> DataFrame:
     contracts at the strike. `plain_strike` minimises the payout itself, as textbooks do.
     """
     priced = with_payout(strike_book(facts).select(*EXPIRY_DAY, "strike", *_LISTED))
-    least = priced.groupBy(*EXPIRY_DAY).agg(
+    return priced.groupBy(*EXPIRY_DAY).agg(
         F.count("*").alias("strike_count"),
-        _least("weighted_payout").alias("weighted"),
-        _least("payout").alias("plain"),
-    )
-    return least.select(
-        *EXPIRY_DAY,
-        "strike_count",
-        _strike_of("weighted").alias("max_pain_strike"),
-        _dollars_of("weighted").alias("total_pain"),
-        _strike_of("plain").alias("plain_strike"),
-        _dollars_of("plain").alias("plain_pain"),
+        F.min_by("strike", _pain_order("weighted_payout")).alias("max_pain_strike"),
+        _least_dollars("weighted_payout").alias("total_pain"),
+        F.min_by("strike", _pain_order("payout")).alias("plain_strike"),
+        _least_dollars("payout").alias("plain_pain"),
     )
 
 
 def max_pain_nearest(facts: DataFrame) -> DataFrame:
     """The max pain of each ticker-day's earliest expiry. Each strike is priced only once."""
     priced = with_payout(front_strikes(strike_book(facts)))
-    ranges = priced.groupBy(*EXPIRY_DAY, BAND).agg(_least("weighted_payout").alias("least"))
-    fronts = ranges.repartition(*TICKER_DAY).groupBy(*EXPIRY_DAY).agg(F.min("least").alias("least"))
+    ordered = priced.withColumn("pain", _pain_order("weighted_payout"))
+    least = [F.min_by("strike", "pain").alias("strike"), F.min("pain").alias("pain")]
+    ranges = ordered.groupBy(*EXPIRY_DAY, BAND).agg(*least)
+    fronts = ranges.repartition(*TICKER_DAY).groupBy(*EXPIRY_DAY).agg(*least)
     return fronts.groupBy(*TICKER_DAY).agg(
-        F.min("expiry").alias("expiry"),
-        F.min_by(_strike_of("least"), "expiry").alias("max_pain_strike"),
+        F.min("expiry").alias("expiry"), F.min_by("strike", "expiry").alias("max_pain_strike")
     )
