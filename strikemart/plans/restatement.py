@@ -7,12 +7,17 @@
 
 Rows per contract are read only from the months that are reached. The past enters through the
 tables with one row per ticker-day, and through each live contract's last fact of each month.
+
+A reach only says what may change. An old quote alters the flow of its own day and the next, and a
+share count alters no mark. So where flow, marks or month ends are reached over many months, they
+are compared with the stored rows, and only the partitions that differ are written.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strikemart.functions.dates import daily_series
+from strikemart.operators.conform import schema_conform
 from strikemart.operators.contracts import held_expiries, month_end_facts
 from strikemart.operators.findings import pull_findings
 from strikemart.operators.merge import differences, replace_rows
@@ -29,6 +34,9 @@ from strikemart.sources.tables import Table, TableSpec, footprint
 _WITHIN_A_DAY = (catalog.CONTRACT_FACTS, catalog.STRIKE_GEX, catalog.DAILY_SNAPSHOT, catalog.ATM_IV)
 _PER_POSITION = (catalog.POSITION_MONITOR, catalog.POSITION_MTM, catalog.DASHBOARD)
 _PER_CONTRACT = (catalog.CONTRACT_FACTS, catalog.STRIKE_GEX, catalog.FLOW_PRESSURE)
+_MOSTLY_UNCHANGED = (catalog.FLOW_PRESSURE, catalog.POSITION_MTM, catalog.MONTH_END_FACTS)
+# A usual daily run reaches at most so many months, and changes them all.
+_RECENT_MONTHS = 2
 
 
 def record_position_changes(run: Run, chain: ChainTable) -> None:
@@ -73,6 +81,15 @@ class Days:
     def restate(self, table: Table, rows: DataFrame) -> None:
         table.rewrite(self.dates, lambda stored: replace_rows(stored, self.of(rows), self.rows))
 
+    def restate_differences(self, table: Table, rows: DataFrame) -> None:
+        """`restate` only the ticker-days on which `rows` differ from the stored ones."""
+        fresh = materialize(schema_conform(self.of(rows), table.spec.schema))
+        different = differences(self.read(table), fresh).select(*TICKER_DAY).distinct()
+        Days(materialize(different)).restate(table, fresh)
+
+    def months(self) -> int:
+        return len({day.replace(day=1) for day in self.dates})
+
 
 class RestatedLayers(OptionLayers):
     """The layers of a stored mart. Asking for one restates it where the `stale` days reach.
@@ -108,10 +125,12 @@ class RestatedLayers(OptionLayers):
 
     def _restate(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         def restate(table: Table) -> None:
-            if spec.partitioning:
-                self._reach(spec).restate(table, rows)
-            else:
+            if not spec.partitioning:
                 table.publish(rows)
+            elif spec in _MOSTLY_UNCHANGED and self._reach(spec).months() > _RECENT_MONTHS:
+                self._reach(spec).restate_differences(table, rows)
+            else:
+                self._reach(spec).restate(table, rows)
 
         table = self._run.update(spec, restate)
         return self._reach(spec).read(table) if spec in _PER_CONTRACT else table.read()

@@ -412,6 +412,31 @@ def test_the_test_command_finds_damage_in_the_stored_tables(spark, awkward, mart
     assert repeated["keys_not_null"] == lost
 
 
+def test_a_long_reach_rewrites_only_the_months_that_come_out_different(spark, tmp_path):
+    call, target = symbol(expiry=day(300)), tmp_path / "mart"
+    history = [quote(call, on=n, open_interest=100 + n, theo=n) for n in (0, 1, 30, 60, 90, 120)]
+
+    def source(shares):
+        held = [position(warrant_expiry=day(300), share_qty=shares)]
+        tables = {"option_quotes": history, "warrant_positions": held}
+        return write_inputs(tmp_path / f"in{shares}", **dict.fromkeys(INPUT_SCHEMAS, []) | tables)
+
+    build_options_mart(spark, source(5), target)
+    before, edited = data_files(target), source(6)
+    february = document(1, entry(call, 900, theo=7), on=30, hour=22)
+    backfill_chain(spark, write_inputs(tmp_path / "in6", chain_documents=[february]), target)
+    build_options_mart(spark, edited, target)
+
+    def months(table):
+        written = " ".join(str(file) for file in data_files(target) ^ before if table in file.parts)
+        return set(map(int, re.findall(r"pull_date_month=2025-(\d+)", written)))
+
+    assert months("position_monitor") == {1, 2, 3, 4, 5}
+    assert months("position_mtm") == months("flow_pressure") == {2, 3}
+    assert months("month_end_facts") == {2}
+    assert_as_defined(spark, target, edited, "chain_stream_ingest")
+
+
 def test_a_daily_run_restates_only_what_changed_and_equals_a_full_build(spark, tmp_path):
     near, far = symbol(expiry=day(110)), symbol(30, expiry=day(200))
     history = [quote(near, on=n, open_interest=100 + n, iv=0.3) for n in (0, 1, 30, 60, 88)]
