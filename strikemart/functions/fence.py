@@ -13,10 +13,16 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def fields_once(record: Column) -> Column:
+    """The fields of a struct as columns, each computed `once`."""
+    return F.inline(F.array(record))
+
+
 def shared(rows: DataFrame, *keys: str) -> DataFrame:
     """The same rows, for several readers within one query, behind one scan and one shuffle.
 
     Spark reuses a shuffle only between equal plans, so no reader may prune columns or push
     filters below this point. That leaves out the `keys`, by which the rows stay partitioned.
     """
-    return rows.select(*keys, F.inline(F.array(F.struct(*rows.drop(*keys).columns))))
+    others = [name for name in rows.columns if name not in keys]
+    return rows.select(*keys, fields_once(F.struct(*others)))

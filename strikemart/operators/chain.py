@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strikemart.functions.aggregates import first_by
-from strikemart.functions.fence import once
+from strikemart.functions.fence import fields_once, once
 from strikemart.functions.labels import first_match
 from strikemart.functions.symbols import (
     expiry_date,
@@ -26,12 +26,13 @@ DECODED = ["expiry", "option_type", "strike"]
 def occ_decode(quotes: DataFrame) -> DataFrame:
     """Add `expiry`, `option_type` and `strike`. Rows with a bad symbol stay, with nulls."""
     suffix = symbol_suffix(F.col("option_symbol"), F.col("ticker"))
+    decoded = F.struct(expiry_date("yymmdd").alias("expiry"), "option_type", "strike")
+    others = [name for name in quotes.columns if name not in DECODED]
     return (
         quotes.withColumn("suffix", suffix)
         .withColumns(suffix_fields(F.col("suffix")))
         .withColumn("yymmdd", once(F.col("yymmdd")))
-        .withColumn("expiry", expiry_date("yymmdd"))
-        .select(*[name for name in quotes.columns if name not in DECODED], *DECODED)
+        .select(*others, fields_once(decoded))
     )
 
 
@@ -49,12 +50,17 @@ def daily_chain(quotes: DataFrame, cluster: Order = ()) -> DataFrame:
     """The latest quote of each contract and day, decoded.
 
     With `cluster`, keys that follow from contract and day, the one shuffle is on those keys, so
-    that a next step that groups by them needs no other.
+    that a next step that groups by them needs no other. Later filters on what a symbol decodes to
+    then run before that shuffle: facts move no bad symbol, and no contract in its last week.
     """
-    decoded = occ_decode(quotes)
-    derived = [key for key in cluster if not isinstance(key, str)]
-    placed = decoded.repartition(*cluster) if cluster else decoded
-    return latest_quotes(placed, [*derived, *CONTRACT, "pull_date"])
+    decoded, key = occ_decode(quotes), [*CONTRACT, "pull_date"]
+    if not cluster:
+        return latest_quotes(decoded, key)
+    derived = [it for it in cluster if not isinstance(it, str)]
+    if any(it == "pull_date" for it in cluster if isinstance(it, str)):
+        # No window over a contract's days can reuse this sort, so a hash leads it instead of text.
+        derived.insert(0, F.xxhash64(*key))
+    return latest_quotes(decoded.repartition(*cluster), [*derived, *key, *DECODED])
 
 
 def call_quotes(quotes: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from strikemart.functions.labels import first_match
 from strikemart.functions.numeric import PRICE_NOISE
+from strikemart.operators.skew import join_lookup
 
 CLOSE_METRIC = "daily_close"
 OBSERVED_DAY = ["ticker", "metric_date"]
@@ -34,6 +35,7 @@ def reconcile(metrics: DataFrame, outside: DataFrame, rules: DataFrame) -> DataF
     """Grade each figure under each rule for its metric, against the source's latest value.
 
     A comparison that lacks either value, or whose tolerance is waived, is 'unavailable'.
+    Every metric is a hot key, so the rules are joined as a lookup.
     """
     latest = F.max_by("outside_value", F.struct("received_at", "observation_id"))
     published = (
@@ -45,7 +47,7 @@ def reconcile(metrics: DataFrame, outside: DataFrame, rules: DataFrame) -> DataF
     severe = F.col("severity") == "error"
     status = _agreement(F.col("mart_value"), F.col("tolerance") * scale, severe)
     return (
-        metrics.join(rules, "metric")
+        join_lookup(metrics, rules, ["metric"], "inner")
         .join(published, _OBSERVATION, "left")
         .select("rule_id", *_OBSERVATION, "mart_value", "outside_value", status.alias("status"))
     )

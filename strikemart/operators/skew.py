@@ -148,8 +148,10 @@ def fan_out(
     return repeated.join(divided.hint("merge"), [*on, "_share"], how).drop("_share")
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Left-join a table with one row per key to `rows`, in which any key may be hot.
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join a table with one or a few rows per key to `rows`, in which any key may be hot.
 
     The lookup is broadcast if it is within the session's threshold, being stored and measured
     first when its estimate is not. Beyond that, Spark splits just the hot keys. It does so only
@@ -159,8 +161,8 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFr
     if not _fits_broadcast(lookup):
         lookup = materialize(lookup)
     if _fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(on), "left")
-    return rows.join(lookup, list(on), "left").withColumn(on[0], once(F.col(on[0])))
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return rows.join(lookup, list(on), how).withColumn(on[0], once(F.col(on[0])))
 
 
 def aggregate_with_medians(

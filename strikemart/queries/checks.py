@@ -24,6 +24,7 @@ from strikemart.queries.common import (
     market_layers,
     recent_facts,
     trading_days,
+    whole_chain,
 )
 from strikemart.schemas import BAR_DAY, CONTRACT_DAY
 from strikemart.session import together
@@ -37,7 +38,7 @@ def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     # A fact has a spot, so a quote fails in at most one layer, and one pass finds both.
     spotless = F.col("underlying_close").isNull()
     sideless = is_fact() & F.col("option_type").isNull()
-    quotes = market_layers(spark, folder).chain.where(spotless | sideless).select(
+    quotes = whole_chain(spark, folder).where(spotless | sideless).select(
         first_match({"chain": spotless}, "facts").alias("layer"),
         "ticker",
         F.col("pull_date").alias("row_date"),
@@ -93,7 +94,7 @@ def check_freshness(spark: SparkSession, folder: str, as_of: datetime = CHECK_TI
 
 def check_row_count(spark: SparkSession, folder: str) -> DataFrame:
     """Ticker-days whose chain has too few or too many contracts."""
-    chain = market_layers(spark, folder).chain
+    chain = whole_chain(spark, folder)
     return quality.check_row_count(chain, Inputs(spark, folder).instruments)
 
 

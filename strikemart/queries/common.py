@@ -12,7 +12,7 @@ from strikemart.operators.chain import call_quotes, daily_chain, strike_bands
 from strikemart.operators.contracts import contract_facts, recent_quotes
 from strikemart.operators.skew import Order
 from strikemart.plans.layers import LAZY, Keep, OptionLayers
-from strikemart.schemas import TICKER_DAY
+from strikemart.schemas import CONTRACT_DAY, TICKER_DAY
 from strikemart.sources import catalog
 from strikemart.sources.inputs import Inputs
 
@@ -22,6 +22,11 @@ REPORT_DAY = date(2026, 4, 23)
 CHECK_TIME = datetime(2026, 4, 24, 12, tzinfo=timezone.utc)
 
 
+def whole_chain(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily chain for reports that keep bad symbols, which no band of strikes would divide."""
+    return daily_chain(Inputs(spark, folder).quotes, CONTRACT_DAY)
+
+
 def market_layers(spark: SparkSession, folder: str, cluster: Order | None = None) -> OptionLayers:
     """The options mart without positions, for figures that do not depend on them.
 

@@ -13,7 +13,7 @@ from strikemart.plans.recovery import recover_loads
 from strikemart.plans.refresh import open_snapshot, refresh_snapshot
 from strikemart.plans.run import start_run
 from strikemart.plans.spot_fallback import mend_spots
-from strikemart.queries.common import held_layers, market_layers
+from strikemart.queries.common import held_layers, whole_chain
 from strikemart.schemas import CONTRACT_DAY
 from strikemart.session import together
 from strikemart.sources import catalog
@@ -114,7 +114,7 @@ def _landed_chain(spark: SparkSession, folder: str) -> DataFrame:
 
 def incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     """A dry run of the daily load: the chain with the landed quotes that are not late."""
-    stored, landed = market_layers(spark, folder).chain, materialize(_landed_chain(spark, folder))
+    stored, landed = whole_chain(spark, folder), materialize(_landed_chain(spark, folder))
     return merge.incremental_merge(stored, landed, CONTRACT_DAY, "pull_date")
 
 

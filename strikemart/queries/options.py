@@ -9,6 +9,7 @@ from strikemart.queries.common import (
     expiry_facts,
     held_layers,
     market_layers,
+    whole_chain,
 )
 from strikemart.schemas import CONTRACT, CONTRACT_DAY
 from strikemart.sources.inputs import Inputs
@@ -16,7 +17,7 @@ from strikemart.sources.inputs import Inputs
 
 def occ_decode(spark: SparkSession, folder: str) -> DataFrame:
     """The daily chain: each contract's latest quote of the day, with its symbol decoded."""
-    return market_layers(spark, folder).chain
+    return whole_chain(spark, folder)
 
 
 def repull_changes(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ from strikemart.queries.common import (
     market_layers,
     recent_facts,
     trading_days,
+    whole_chain,
 )
 from strikemart.schemas import CONTRACT
 from strikemart.sources.inputs import Inputs
@@ -63,7 +64,7 @@ def oi_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def symbol_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Quotes, and those that cannot be decoded, by ticker and symbol length."""
-    return reports.symbol_profile(market_layers(spark, folder).chain)
+    return reports.symbol_profile(whole_chain(spark, folder))
 
 
 def unparsed_symbols(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,13 @@ from strikemart.models.regime_clusters import cluster_regimes
 from strikemart.operators import indicators, pricing, studies, trend, zero_gamma
 from strikemart.operators.exposure import daily_totals
 from strikemart.queries.bars import TRAILING_RANK_BARS, bar_regime
-from strikemart.queries.common import call_layers, event_calendar, first_bars, market_layers
+from strikemart.queries.common import (
+    call_layers,
+    event_calendar,
+    first_bars,
+    market_layers,
+    whole_chain,
+)
 from strikemart.sources.inputs import Inputs
 from strikemart.sources.scratch import materialize, scratch_folder
 
@@ -90,4 +96,4 @@ def bar_regime_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def pull_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How odd each ticker-day's pull is, and in what, against that ticker's own recent pulls."""
-    return score_pulls(market_layers(spark, folder).chain)
+    return score_pulls(whole_chain(spark, folder))

@@ -11,15 +11,17 @@ from pyspark.sql import functions as F
 from strikemart.operators.chain import daily_chain, strike_bands
 from strikemart.operators.exposure import strike_gex
 from strikemart.operators.findings import pull_findings
+from strikemart.operators.reconciliation import reconcile
 from strikemart.operators.skew import aggregate_with_medians, fan_out, join_lookup, with_rank
 from strikemart.queries.common import held_layers
 from strikemart.queries.definitions import definition
 from strikemart.queries.index import all_queries
 from strikemart.session import default_setting
-from strikemart.sources.inputs import Inputs
+from strikemart.sources.inputs import INPUT_SCHEMAS, Inputs
 from strikemart.sources.scratch import materialize
 from tests.builders import (
     MONDAY,
+    at,
     day,
     fact,
     facts_of,
@@ -31,6 +33,7 @@ from tests.builders import (
     write_inputs,
 )
 from tests.compare import assert_same_rows, run_sql
+from tests.plans import shuffled_rows
 
 QUERIES = all_queries()
 SUMMARIES = ["strike_gex", "max_pain_by_expiry", "max_pain_nearest", "daily_snapshot"]
@@ -157,6 +160,28 @@ def test_a_lookup_is_broadcast_only_if_small_and_else_its_hot_keys_are_split(
         assert (joined.count(), joined.where("count = 8997").count()) == (9000, 8997)
 
 
+def test_a_metric_is_reconciled_in_several_tasks_without_broadcasts(spark, fixed_tasks, capsys):
+    metrics = spark.range(9000, numPartitions=8).select(
+        F.col("id").cast("string").alias("ticker"),
+        F.lit(MONDAY).alias("metric_date"),
+        F.when(F.col("id") > 0, "max_pain").otherwise("pc_ratio").alias("metric"),
+        F.lit(1.0).alias("mart_value"),
+    )
+    listed = [{"rule_id": n, "metric": "max_pain", "source_name": f"site{n}"} for n in (1, 2)]
+    rules = frame(spark, INPUT_SCHEMAS["reconciliation_rules"], listed)
+    seen = {"ticker": "1", "metric_date": MONDAY, "outside_value": 1.0, "received_at": at(0)}
+    seen |= {"observation_id": 1, **listed[0]}
+    outside = frame(spark, INPUT_SCHEMAS["outside_metrics"], [seen])
+    with (
+        default_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        default_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k"),
+        default_setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k"),
+    ):
+        graded = reconcile(metrics, outside, rules)
+        assert re.search(r"skew=true\) \[metric#\d+\]", final_plan(graded, capsys))
+        assert (graded.count(), graded.where("outside_value = 1").count()) == (2 * 8999, 1)
+
+
 def test_medians_are_exact_for_groups_of_any_size(spark):
     rng = random.Random(1)
     sizes = (1, 2, 3, 60_000, 60_001)
@@ -209,20 +234,14 @@ def test_quotes_are_cleaned_once_and_summed_by_hashing(spark, hot_day, capsys, n
     assert quote_scans(plan) == 1 and "SortAggregate" not in plan
 
 
-def shuffled_rows(rows):
-    """How many rows each shuffle of a query wrote."""
-
-    def below(plan):
-        name = plan.nodeName()
-        if name == "Exchange":
-            yield plan.metrics().apply("shuffleRecordsWritten").value()
-        if name.endswith("QueryStage"):
-            yield from below(plan.plan())
-        for number in range(plan.children().size()):
-            yield from below(plan.children().apply(number))
-
-    rows.collect()
-    return list(below(rows._jdf.queryExecution().executedPlan().executedPlan()))
+def test_a_day_of_bad_symbols_is_spread_and_is_never_shuffled_for_facts(
+    spark, tmp_path, fixed_tasks
+):
+    bad = [quote(f"ABC?{n}") for n in range(900)]
+    expiring = [quote(symbol(strike, expiry=day(3))) for strike in range(1, 101)]
+    folder = write_inputs(tmp_path, option_quotes=[quote(), *bad, *expiring], warrant_positions=[])
+    assert largest_task_share(QUERIES["occ_decode"](spark, folder)) < 0.35
+    assert max(shuffled_rows(QUERIES["put_call_ratio"](spark, folder))) == 1
 
 
 def test_the_latest_alerts_shuffle_only_each_contracts_last_facts(spark, tmp_path):
