@@ -57,6 +57,12 @@ class ShiftedCurves:
         centre = projected.mean(axis=2, keepdims=True)
         return cls(max_norm, directions / spread, shifts - centre / spread)
 
+    def __len__(self) -> int:
+        return self.directions.shape[1]
+
+    def __getitem__(self, some: slice) -> "ShiftedCurves":
+        return ShiftedCurves(self.max_norm, self.directions[:, some], self.shifts[:, some])
+
     def keys(self, vectors: np.ndarray, is_query: np.ndarray) -> np.ndarray:
         """One row of keys per curve."""
         projected = self.directions @ _lifted(vectors, self.max_norm, is_query).T + self.shifts

@@ -2,8 +2,12 @@
 
 Vectors and queries are range-partitioned by their key on each curve, which gives each a position.
 A query is compared with the vectors in a window around its position on every curve; the best of
-all windows are merged and ranked by their exact inner product. The window is not guessed: it is
-the narrowest that finds the true neighbours of some trial queries.
+all windows are merged and ranked by their exact inner product. Curves are searched in turn, and
+only the running best is kept, so the disk never holds more than a few copies of the vectors.
+
+Neither the window nor the number of curves is guessed. More curves allow a narrower window, but
+each moves every vector again. The search takes the cheapest pair that finds the true neighbours
+of some trial queries.
 
 Equal vectors are searched as one point, so a vector that is very common makes no hot block.
 """
@@ -16,11 +20,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strikemart.llm.arrays import list_lengths, pieces, sorted_groups
-from strikemart.llm.frames import shard_starts, sorted_shards, stage
+from strikemart.llm.frames import shard_starts, sorted_shards, stage, stage_only
 from strikemart.llm.hilbert import ShiftedCurves
 
 # A task holds one block of consecutive vectors of a curve, and queries stream past it.
-MIN_BLOCK, MAX_BLOCK = 32, 4096
+MIN_BLOCK, MAX_BLOCK_ENTRIES = 32, 1 << 21
+# Sorting a vector into its block of one curve costs about as much as scoring so many pairs.
+_SCORES_PER_MOVE = 3000
 _SCORES_AT_ONCE = 1 << 20
 _KEYS_AT_ONCE = 1 << 16
 _SCORED = "query long, point long, first_id long, score double"
@@ -32,11 +38,13 @@ def nearest_neighbours(
     queries: DataFrame,
     k: int = 20,
     curves: int = 32,
-    recall: float = 0.93,
+    recall: float = 0.95,
     trial_queries: int = 200,
     sample_vectors: int = 2000,
     window: int | None = None,
     seed: int = 0,
+    min_curves: int = 3,
+    curves_at_once: int = 1,
 ) -> DataFrame:
     """Each query's `k` nearest vectors found: `query_id`, `rank` from 1, `vec_id` and `score`.
 
@@ -45,12 +53,13 @@ def nearest_neighbours(
     non-finite component. Shorter vectors count as filled up with zeros. Rows that share an id
     count as one, with their best score. An empty table gives no rows.
 
-    Unless `window` gives the positions to search on each side, it is set so that `recall` of the
-    exact neighbours of `trial_queries` queries, chosen by hash, lie within it on some curve.
-    The curves are scaled on `sample_vectors` vectors, and hold all of them.
+    Given a `window`, the positions to search on each side, all `curves` are used. Otherwise
+    `min_curves` or more of them are, with a window that holds `recall` of the exact neighbours of
+    `trial_queries` queries, chosen by hash. The curves are scaled on `sample_vectors` vectors, and
+    hold all of them. More `curves_at_once` take fewer jobs, and one more copy on disk for each.
     """
     spark = vectors.sparkSession
-    rows = stage(_usable(vectors, is_query=False).union(_usable(queries, is_query=True)))
+    rows = _usable(vectors, is_query=False).union(_usable(queries, is_query=True))
     points = stage(
         rows.groupBy("point", "is_query").agg(
             F.first("vector").alias("vector"), F.min("vec_id").alias("first_id")
@@ -58,18 +67,42 @@ def nearest_neighbours(
     )
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
     indexed_norm = F.when(~F.col("is_query"), F.sqrt(squares))
-    extent = points.agg(F.max(F.size("vector")), F.max(indexed_norm), F.bool_or("is_query"))
-    size, max_norm, any_query = extent.first()
-    if max_norm is None or not any_query:
+    counts = [F.count_if(~F.col("is_query")), F.count_if("is_query")]
+    extent = points.agg(F.max(F.size("vector")), F.max(indexed_norm), *counts)
+    size, max_norm, indexed, asked = extent.first()
+    if not indexed or not asked:
         return spark.createDataFrame([], _NEIGHBOURS)
 
     sample = _matrix(_first_points(points.where("not is_query"), sample_vectors)["vector"], size)
-    index = stage(_positioned(points, ShiftedCurves.fit(sample, max_norm, curves, seed), size))
+    shifted = ShiftedCurves.fit(sample, max_norm, curves, seed)
     # One more than k is sought throughout, since the nearest may be the query's own row.
     if window is None:
-        window = _window_for_recall(index, size, k + 1, recall, trial_queries)
-    found = _search_windows(index, size, k + 1, max(window, k + 1))
-    return _ranked_ids(stage(_best_points(found, k + 1)), rows, k)
+        gaps = _trial_gaps(points, shifted, size, k + 1, trial_queries)
+        count, window = cheapest_search(gaps, recall, indexed, asked, min(min_curves, curves))
+        shifted = shifted[:count]
+
+    def best_on(some: ShiftedCurves) -> DataFrame:
+        """The running best after these curves. All that an earlier curve staged is freed."""
+        earlier, last = some[:-curves_at_once], some[-curves_at_once:]
+        best = stage_only(lambda: best_on(earlier)) if len(earlier) else None
+        found = _search_windows(_positioned(points, last, size), size, k + 1, max(window, k + 1))
+        return _best_points(found if best is None else found.union(best), k + 1)
+
+    return _ranked_ids(stage_only(lambda: best_on(shifted)), rows, k)
+
+
+def cheapest_search(
+    gaps: np.ndarray, recall: float, indexed: int, asked: int, min_curves: int
+) -> tuple[int, int]:
+    """How many curves to search, and with what window, for so many points and queries.
+
+    `gaps` has a row per curve, and in it the distance of each true neighbour from its query.
+    """
+    windows = np.quantile(np.minimum.accumulate(gaps), recall, axis=1, method="higher")
+    scores = float(asked) * np.minimum(2 * windows, indexed)
+    costs = np.arange(1, len(gaps) + 1) * (indexed * _SCORES_PER_MOVE + scores)
+    count = min_curves + int(costs[min_curves - 1 :].argmin())
+    return count, int(windows[count - 1])
 
 
 def _usable(vectors: DataFrame, is_query: bool) -> DataFrame:
@@ -90,8 +123,8 @@ def _first_points(points: DataFrame, count: int) -> pa.RecordBatch:
 
 
 def _positioned(points: DataFrame, curves: ShiftedCurves, size: int) -> DataFrame:
-    """Add `positions`: for each curve, the indexed points before this one, earlier curves' too."""
-    count = curves.directions.shape[1]
+    """A row per point and curve. Its `position` counts the indexed rows before it on all curves."""
+    count = len(curves)
 
     def curve_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _split(batches, count, _KEYS_AT_ONCE):
@@ -107,36 +140,52 @@ def _positioned(points: DataFrame, curves: ShiftedCurves, size: int) -> DataFram
 
     keyed = points.mapInArrow(curve_keys, "curve long, key long, point long, indexed long")
     ordered = stage(sorted_shards(keyed, ["curve", "key", "point"], "indexed"))
-    position = F.col("shard_start") + F.col("offset")
-    return (
-        ordered.join(F.broadcast(shard_starts(ordered, "indexed")), "shard")
-        .groupBy("point")
-        .agg(F.sort_array(F.collect_list(position)).alias("positions"))
-        .join(points, "point")
-    )
+    position = (F.col("shard_start") + F.col("offset")).alias("position")
+    placed = ordered.join(F.broadcast(shard_starts(ordered, "indexed")), "shard")
+    return points.join(placed.select("point", position), "point")
 
 
-def _window_for_recall(
-    index: DataFrame, size: int, k: int, recall: float, trial_queries: int
-) -> int:
-    """Search for the trial queries by brute force, and see how far away their neighbours lie."""
-    trials = _first_points(index.where("is_query"), trial_queries)
+def _trial_gaps(
+    points: DataFrame, curves: ShiftedCurves, size: int, k: int, trial_queries: int
+) -> np.ndarray:
+    """Search for the trial queries by brute force, and see how far away their neighbours lie.
+
+    A gap counts the points from one key to the other, which each task can do for its own. So no
+    curve is sorted for this, and the result has one number per curve, trial query and neighbour.
+    """
+    indexed = points.where("not is_query")
+    trials = _first_points(points.where("is_query"), trial_queries)
+
+    def keys_of(vectors: pa.Array, is_query: bool) -> np.ndarray:
+        return curves.keys(_matrix(vectors, size), np.full(len(vectors), is_query))
 
     def scan_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _split(batches, 1, MAX_BLOCK):
+        for block in _split(batches, size, MAX_BLOCK_ENTRIES):
             yield from _compare([trials], block, size, k)
 
-    exact = _best_points(index.where("not is_query").mapInArrow(scan_all, _SCORED), k)
-    places = index.select("point", "positions")
-    located = places.join(F.broadcast(exact), "point")
-    pairs = places.toDF("query", "query_positions").join(F.broadcast(located), "query")
-    gap = F.array_min(F.zip_with("positions", "query_positions", lambda a, b: F.abs(a - b)))
-    return int(pairs.agg(F.percentile(gap, recall)).first()[0]) + 1
+    exact = _best_points(indexed.mapInArrow(scan_all, _SCORED), k).select("query", "point")
+    pairs = indexed.join(F.broadcast(exact), "point").select("query", "vector").toArrow()
+    own = keys_of(trials["vector"], True)[:, np.searchsorted(trials["point"], pairs["query"])]
+    lows, highs = np.sort([own, keys_of(pairs["vector"].combine_chunks(), False)], axis=0)
+
+    def count_between(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gaps = np.zeros(lows.shape, np.int64)
+        for batch in _split(batches, len(curves), _KEYS_AT_ONCE):
+            keys = np.sort(keys_of(batch["vector"], False))
+            for gap, line, low, high in zip(gaps, keys, lows, highs):
+                gap += np.searchsorted(line, high, "right") - np.searchsorted(line, low)
+        yield pa.record_batch({"cell": np.flatnonzero(gaps), "gap": gaps[gaps > 0]})
+
+    by_task = indexed.select("vector").mapInArrow(count_between, "cell long, gap long")
+    cells, totals = by_task.groupBy("cell").sum("gap").toArrow().columns
+    return np.bincount(cells, totals, lows.size).reshape(lows.shape)
 
 
 def _search_windows(index: DataFrame, size: int, k: int, window: int) -> DataFrame:
     """The `k` best points of each block that reaches into a window of a query."""
-    block_size = min(max(window, MIN_BLOCK), MAX_BLOCK)
+    block_size = max(min(window // 2, MAX_BLOCK_ENTRIES // size), MIN_BLOCK)
+    # Scoring costs more than its bytes suggest, so Spark is kept from merging these tasks.
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     reach = F.when(F.col("is_query"), window).otherwise(0)
     first, last = (F.floor((F.col("position") + side * reach) / block_size) for side in (-1, 1))
 
@@ -152,10 +201,9 @@ def _search_windows(index: DataFrame, size: int, k: int, window: int) -> DataFra
                     yield from _compare(parts, block, size, k)
 
     return (
-        index.withColumn("position", F.explode("positions"))
-        .withColumn("block", F.explode(F.sequence(first, last)))
+        index.withColumn("block", F.explode(F.sequence(first, last)))
         .select("block", F.col("is_query").cast("byte"), "point", "first_id", "vector")
-        .repartition("block")
+        .repartition(tasks, "block")
         .sortWithinPartitions("block", "is_query")
         .mapInArrow(search_blocks, _SCORED)
     )
@@ -165,7 +213,7 @@ def _best_points(scored: DataFrame, k: int) -> DataFrame:
     """Merge the windows. A point found on several curves has one score, and so one dense rank."""
     nearness = Window.partitionBy("query").orderBy(F.desc("score"), "first_id", "point")
     best = _top(scored, F.dense_rank().over(nearness), k)
-    return best.select("query", "point", "score").distinct()
+    return best.drop("rank").distinct()
 
 
 def _ranked_ids(best: DataFrame, rows: DataFrame, k: int) -> DataFrame:

@@ -2,10 +2,12 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from strikemart.llm import queries
 from strikemart.llm.hilbert import hilbert_keys
-from strikemart.llm.neighbours import nearest_neighbours
+from strikemart.llm.neighbours import cheapest_search, nearest_neighbours
 from tests.llm.corpus import with_clashes
 
 
@@ -53,13 +55,30 @@ def test_recall_against_brute_force(spark, shape):
     assert [row.rank for row in found] == list(range(1, 11)) * 300
 
 
+def test_the_report_reaches_its_recall_on_the_sample_embeddings(spark, data_root):
+    table = pq.read_table(data_root / "sf0.1/embeddings.parquet").sort_by("vec_id")
+    assert table["vec_id"].to_pylist() == list(range(len(table)))
+    exact = exact_neighbours(np.array(table["embedding"].to_pylist()), 20, 20)
+    found = queries.embedding_neighbours(spark, str(data_root / "sf0.1")).collect()
+    assert len(found) == len(exact)
+    assert len(exact & {(row.query_id, row.vec_id) for row in found}) >= 0.9 * len(exact)
+
+
+def test_a_further_curve_is_taken_only_if_it_saves_more_scores_than_it_costs():
+    far = 400_000
+    gaps = np.array([[5, far, far], [far, 7, far], [far, far, 9], [8, 8, 8]])
+    assert cheapest_search(gaps, 0.9, 10**6, 10**5, 1) == (3, 9)
+    assert cheapest_search(gaps, 0.9, 10**6, 10, 2) == (2, far)
+    assert cheapest_search(gaps, 0.5, 10**6, 10**5, 1) == (2, 7)
+
+
 def test_ties_copies_and_unusable_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 9.0], [float("inf"), 1.0]]
     rows = [(n, [1.0, 0.0]) for n in range(100, 600)] + [(100, [1.0, 0.0]), (None, [9.0, 9.0])]
     rows += [*enumerate(unusable), (50, [1.0, 2.0]), (50, [1.0, 1.0]), (700, [2.0]), (800, [0, 1])]
     table = with_clashes(vector_table(spark, rows), "score", "point", "vector", "rank")
-    queries = table.where("vec_id in (0, 1, 2, 3, 4, 5, 100, 599, 800)")
-    assert sorted(map(tuple, nearest_neighbours(table, queries, 3).collect())) == [
+    asking = table.where("vec_id in (0, 1, 2, 3, 4, 5, 100, 599, 800)")
+    assert sorted(map(tuple, nearest_neighbours(table, asking, 3).collect())) == [
         (100, 1, 700, 2.0), (100, 2, 50, 1.0), (100, 3, 101, 1.0),
         (599, 1, 700, 2.0), (599, 2, 50, 1.0), (599, 3, 100, 1.0),
         (800, 1, 50, 2.0), (800, 2, 100, 0.0), (800, 3, 101, 0.0),
@@ -70,3 +89,10 @@ def test_ties_copies_and_unusable_rows(spark):
 def test_small_tables_give_all_their_candidates(spark, size):
     table = vector_table(spark, [(n, [1.0, -n]) for n in range(size)])
     assert nearest_neighbours(table, table, curves=2).count() == size * (size - 1)
+
+
+def test_windows_over_all_vectors_are_exact_with_several_curves_at_once(spark):
+    vectors = np.random.default_rng(2).normal(size=(150, 8)).astype(np.float32)
+    table = vector_table(spark, list(enumerate(vectors)))
+    found = nearest_neighbours(table, table, 4, curves=3, window=150, curves_at_once=2).collect()
+    assert {(row.query_id, row.vec_id) for row in found} == exact_neighbours(vectors, 1, 4)
