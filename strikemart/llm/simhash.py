@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from strikemart.llm.arrays import flat_bytes, owners, ranges
 from strikemart.llm.components import connected_components
-from strikemart.llm.frames import fresh_name, row_key, stage
+from strikemart.llm.frames import fresh_name, row_key, split_by_ids, stage, stage_only
 from strikemart.llm.texts import Words, text_function
 
 BITS = 64
@@ -86,13 +86,26 @@ def near_duplicate_classes(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 3, max_distance: int = 2
 ) -> DataFrame:
-    """Keep exactly one row of each class of `near_duplicate_classes`: that of the smallest id."""
+    """Keep exactly one row of each class of `near_duplicate_classes`: that of the smallest id.
+
+    Rows to go are found among the fingerprints. Only texts that may have the id of such a row are
+    shuffled, and all others stay where they are.
+    """
+    surplus = stage_only(lambda: _surplus(_members(documents, shingle_words, max_distance)))
+    doubtful, sure = split_by_ids(documents, surplus.select("row_key.doc_id"))
     key = fresh_name()
-    kept = _firsts(_members(documents, shingle_words, max_distance)).select("first").toDF(key)
-    # With exactly the stored key's type, the join needs no shuffle of the texts beyond this one.
-    keyed = documents.withColumn(key, row_key().cast(kept.schema[key].dataType))
-    distinct_rows = keyed.dropDuplicates([key])
-    return distinct_rows.join(kept, key, "left_semi").drop(key)
+    beaten = surplus.where("beaten").select("row_key").toDF(key)
+    # With exactly the stored key's type, repeated rows need no shuffle beyond that of the join.
+    keyed = doubtful.withColumn(key, row_key().cast(beaten.schema[key].dataType))
+    return sure.union(keyed.join(beaten, key, "left_anti").dropDuplicates([key]).drop(key))
+
+
+def _surplus(members: DataFrame) -> DataFrame:
+    """Each `row_key` that is `beaten` by the first of its class, or stands in several rows."""
+    keys = stage(members.groupBy("row_key", "root").count())
+    beaten = (F.col("row_key") != F.col("first")).alias("beaten")
+    judged = keys.join(stage(_firsts(keys)), "root").select("row_key", beaten, "count")
+    return judged.where("beaten OR count > 1").drop("count")
 
 
 def _members(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

@@ -11,6 +11,7 @@ from strikemart.llm.components import connected_components
 from strikemart.llm.simhash import drop_near_duplicates, hamming_links, near_duplicate_classes
 from strikemart.session import default_setting
 from tests.llm.corpus import ODD_TEXTS, documents, prose, still_mine, with_clashes, words_of
+from tests.plans import shuffled_rows
 
 UNSIGNED = (1 << 64) - 1
 
@@ -97,8 +98,17 @@ def test_the_texts_are_shuffled_once(spark, capsys):
     table = documents(spark, [(n, "same") for n in range(9)])
     with default_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         drop_near_duplicates(table).explain()
-    # One shuffle is that of the texts, and the other that of the keys that stay.
-    assert len(re.findall(r"Exchange hashpartitioning\((cast\()?_", capsys.readouterr().out)) == 2
+    # One shuffle is that of the texts, and the other that of the keys that go.
+    by_row_key = r"Exchange hashpartitioning\((cast\()?_[0-9a-f]{32}"
+    assert len(re.findall(by_row_key, capsys.readouterr().out)) == 2
+
+
+def test_only_the_texts_that_go_or_are_repeated_are_shuffled(spark):
+    rows = [(n, prose(n % 200, 40)) for n in range(205)]
+    with default_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        kept = drop_near_duplicates(documents(spark, [*rows, rows[77]]))
+        assert max(shuffled_rows(kept)) == 5 + 2
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(200))
 
 
 def test_an_empty_table_gives_no_rows(spark):
