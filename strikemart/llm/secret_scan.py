@@ -29,12 +29,17 @@ class SecretPattern:
     base: bool = False
     # What a value must hold to look live.
     needs: tuple[str, ...] = ()
+    # A cheaper expression that every match of `min_length` holds. Only texts with it are searched.
+    screen: str = ""
 
     @property
     def regex(self) -> str:
         return f"{self.lead}(?:{self.value})" + (f"(?={self.trail})" if self.trail else "")
 
 
+# Patterns with the same screen share one pass over the text.
+_LONG_WORD, _ASSIGNED = r"[\w+-]{16}", r"[:=]\x20*+\S{8}"
+
 PATTERNS = (
     SecretPattern(
         "assign",
@@ -42,13 +47,20 @@ PATTERNS = (
         lead=r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?""",
         min_length=12,
         base=True,
+        screen=_ASSIGNED,
     ),
-    SecretPattern("access", r"AKIA[A-Z0-9]{14,}", base=True),
-    SecretPattern("hex", r"[0-9a-f]{16,}", base=True, needs=("[0-9]", "[a-f]")),
+    SecretPattern("access", r"AKIA[A-Z0-9]{14,}", base=True, screen=_LONG_WORD),
+    SecretPattern("hex", r"[0-9a-f]{16,}", base=True, needs=("[0-9]", "[a-f]"), screen=_LONG_WORD),
     # The published token prefixes of code hosts, chat, payment and cloud services.
-    SecretPattern("vendor", r"(?:gh[pousr]_|glpat-|xox[abprs]-|[sr]k_live_|AIza)[\w-]{16,}"),
-    SecretPattern("url", r"[^\s/@]++", lead=r"://[^\s/:@]++:", trail="@", min_length=8),
-    SecretPattern("opaque", r"[A-Za-z0-9+_-]{32,}", needs=("[0-9]", "[a-z]", "[A-Z]")),
+    SecretPattern(
+        "vendor", r"(?:gh[pousr]_|glpat-|xox[abprs]-|[sr]k_live_|AIza)[\w-]{16,}", screen=_LONG_WORD
+    ),
+    SecretPattern(
+        "url", r"[^\s/@]++", lead=r"://[^\s/:@]++:", trail="@", min_length=8, screen=_ASSIGNED
+    ),
+    SecretPattern(
+        "opaque", r"[A-Za-z0-9+_-]{32,}", needs=("[0-9]", "[a-z]", "[A-Z]"), screen=_LONG_WORD
+    ),
 )
 
 PLACEHOLDER = "(?i)example|sample|dummy|placeholder|changeme|your[_-]|x{5}"
@@ -131,9 +143,11 @@ def _matches(keyed: DataFrame, patterns: Sequence[SecretPattern]) -> DataFrame:
         return let(F.regexp_extract_all("text", F.lit(regex), 0), paired)
 
     holder = ["row_key", "repository", "owner"]
-    by_pattern = F.array(*[with_gaps(pattern.regex) for pattern in patterns])
+    flags = {pattern.screen: f"passes_{number}" for number, pattern in enumerate(patterns)}
+    by_pattern = F.array(*[F.when(F.col(flags[it.screen]), with_gaps(it.regex)) for it in patterns])
     return (
-        keyed.select(*holder, F.posexplode(by_pattern).alias("pattern", "steps"))
+        keyed.withColumns({flag: F.col("text").rlike(screen) for screen, flag in flags.items()})
+        .select(*holder, F.posexplode(by_pattern).alias("pattern", "steps"))
         .select(*holder, "pattern", F.posexplode("steps").alias("number", "step"))
         .select(*holder, "pattern", "number", "step.*")
         .distinct()

@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from dataclasses import replace
 
 from strikemart.llm import secret_scan
 from strikemart.llm.secret_scan import redact_secrets, scan_secrets
@@ -47,6 +48,17 @@ def test_base_spans_match_a_plain_search(spark):
     assert found == {number: plain_spans(text) for number, text in enumerate(texts)}
 
 
+def test_screens_lose_not_even_the_shortest_secret_of_a_kind(spark):
+    texts = ['token :   "a.b/c.d/e.f="', "apikey=a.b/c.d/e.f=", LEAKED_KEY[:18], DIGEST]
+    texts += ["AIza" + "-_3dE5gH7jK9mN1p", "db://u:é!3$😀&7(@", "+-_aB3dE5gH7jK9m" * 2]
+    table = documents(spark, enumerate(texts))
+    unscreened = [replace(pattern, screen="") for pattern in secret_scan.PATTERNS]
+    found = sorted(scan_secrets(table).collect())
+    assert found == sorted(scan_secrets(table, patterns=unscreened).collect())
+    kinds = [span.kind for row in found for span in row.secrets]
+    assert kinds == ["assign", "assign", "access", "hex", "vendor", "url", "opaque"]
+
+
 def test_ownership_tells_examples_from_leaks(spark):
     shared, private = "ghp_" + "aB3dE5gH7jK9mN1pQ2", "ghp_" + "zY8xW6vU4tS2rQ0oP9"
     rows = [
