@@ -39,7 +39,14 @@ def line_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each document holds secrets. A document is a repository, and its source the owner."""
+    """Where each document holds secrets. A document is a repository, and its source the owner.
+
+    A base pattern is reported by its whole match, so an assignment begins at its key word.
+    """
+
+    def reported(span: Column) -> Column:
+        start = F.when(span["kind"].isin(base_kinds), span["match_start"]).otherwise(span["start"])
+        return span.withField("start", start)
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
@@ -49,7 +56,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         return F.array_join(places, ",")
 
     base_kinds = [pattern.kind for pattern in PATTERNS if pattern.base]
-    return scan_secrets(read_table(spark, folder, "documents")).select(
+    scanned = scan_secrets(read_table(spark, folder, "documents"))
+    return scanned.withColumn("secrets", F.sort_array(F.transform("secrets", reported))).select(
         "doc_id",
         *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds],
         F.sha2(listed(of_kind(*base_kinds)), 256).alias("base_sha256"),

@@ -84,6 +84,9 @@ def scan_secrets(
     - otherwise "live" if the value is varied, has what its pattern needs and is no placeholder;
     - otherwise "doubtful".
 
+    A span covers the secret value alone. `match_start` is where its whole match begins, in code
+    points, with a lead such as `password=`.
+
     Matches of one kind are leftmost and do not overlap. A null or empty text has no spans. Null
     repositories count as one for each owner, and null owners as one. Repeated rows count once,
     and each gets its spans. A long text costs time in proportion to its length, and an empty table
@@ -102,7 +105,7 @@ def scan_secrets(
     kind = F.lit([pattern.kind for pattern in patterns])[F.col("pattern")].alias("kind")
     base = F.lit([pattern.base for pattern in patterns])[F.col("pattern")]
     place = ["start", "pattern", "end", "byte_start", "byte_end"]
-    span = F.struct(*place, kind, "repositories", "owners", "status")
+    span = F.struct(*place, kind, "repositories", "owners", "status", "match_start")
     found = (
         candidates.join(stage(_ownership(candidates)), "digest")
         .withColumn("status", status)
@@ -189,6 +192,7 @@ def _candidates(keyed: DataFrame, patterns: Sequence[SecretPattern]) -> DataFram
             "end",
             (F.col("byte_end") - F.octet_length(value)).alias("byte_start"),
             "byte_end",
+            (F.col("end") - F.length("match")).alias("match_start"),
             F.unhex(F.sha2(value, 256)).alias("digest"),
             looks_live.alias("looks_live"),
         )

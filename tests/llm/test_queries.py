@@ -58,7 +58,7 @@ def test_secret_spans(spark, folder, texts):
         return *counts, sha256(",".join(":".join(map(str, span)) for span in spans))
 
     report = first_columns(queries.secret_spans(spark, folder), 5)
-    assert report == [(n, *expected(plain_spans(text))) for n, text in texts.items()]
+    assert report == [(n, *expected(plain_spans(texts[n], whole_match=True))) for n in texts]
 
 
 def test_byte_tokens(spark, folder, texts, tokenizer_dir):

@@ -1,11 +1,12 @@
 """Every credential in this file is made up for the tests."""
 
+import hashlib
 import random
 import re
 from collections import Counter
 from dataclasses import replace
 
-from strikemart.llm import secret_scan
+from strikemart.llm import queries, secret_scan
 from strikemart.llm.secret_scan import redact_secrets, scan_secrets
 from tests.llm.corpus import ODD_TEXTS, documents, still_mine, with_clashes
 
@@ -15,7 +16,7 @@ DIGEST = "9f3a61c07be24d58"
 BASE_KINDS = ("assign", "access", "hex")
 
 
-def plain_spans(text: str | None) -> list[tuple]:
+def plain_spans(text: str | None, whole_match: bool = False) -> list[tuple]:
     name = "(?ai:password|passwd|secret|token|api_?key)"
     searches = [
         (name + r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 12),
@@ -23,7 +24,7 @@ def plain_spans(text: str | None) -> list[tuple]:
         ("([0-9a-f]+)", 16),
     ]
     spans = [
-        (match.start(1), number, match.end(1))
+        (match.start(0 if whole_match else 1), number, match.end(1))
         for number, (pattern, shortest) in enumerate(searches)
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= shortest
@@ -48,6 +49,15 @@ def test_base_spans_match_a_plain_search(spark):
     assert found == {number: plain_spans(text) for number, text in enumerate(texts)}
 
 
+def test_an_assignment_is_reported_from_its_key_word_on(spark, tmp_path):
+    text = f'😀 {DIGEST}api_key = "{LEAKED_KEY}"'
+    documents(spark, [(1, text)]).write.parquet(f"{tmp_path}/documents.parquet")
+    (row,) = queries.secret_spans(spark, str(tmp_path)).collect()
+    assert row.spans == "hex:2:19,assign:18:49,access:29:49"
+    assert row.base_sha256 == hashlib.sha256(row.spans.encode()).hexdigest()
+    assert (row.n_assign, row.n_access, row.n_hex) == (1, 1, 1)
+
+
 def test_screens_lose_not_even_the_shortest_secret_of_a_kind(spark):
     texts = ['token :   "a.b/c.d/e.f="', "apikey=a.b/c.d/e.f=", LEAKED_KEY[:18], DIGEST]
     texts += ["AIza" + "-_3dE5gH7jK9mN1p", "db://u:é!3$😀&7(@", "+-_aB3dE5gH7jK9m" * 2]
