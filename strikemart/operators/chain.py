@@ -17,6 +17,7 @@ from strikemart.functions.symbols import (
     symbol_suffix,
 )
 from strikemart.operators.ranking import first_per_key
+from strikemart.operators.repeats import repeated_hashes, settle_repeats
 from strikemart.operators.skew import Order
 from strikemart.schemas import CONTRACT, CONTRACT_DAY, TICKER_DAY
 
@@ -63,6 +64,12 @@ def daily_chain(quotes: DataFrame, cluster: Order = ()) -> DataFrame:
     return latest_quotes(decoded.repartition(*cluster), [*derived, *key, *DECODED])
 
 
+def daily_chain_in_place(quotes: DataFrame) -> DataFrame:
+    """`daily_chain` of stored quotes, shuffling only the contracts that a day has several of."""
+    repeated = repeated_hashes(quotes, CONTRACT_DAY)
+    return occ_decode(settle_repeats(quotes, CONTRACT_DAY, [F.desc("pull_ts_utc")], repeated))
+
+
 def call_quotes(quotes: DataFrame) -> DataFrame:
     """Drop the puts before any shuffle. All pulls of a symbol stay or go together."""
     return quotes.where(may_be_call(F.col("option_symbol")))

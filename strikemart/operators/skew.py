@@ -121,7 +121,8 @@ def join_by_band(rows: DataFrame, groups: DataFrame, group: Sequence[str]) -> Da
     return rows.join(groups.withColumn(BAND, F.explode("bands")).drop("bands"), [*group, BAND])
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether `rows` are surely small enough to be sent to every task."""
     return estimated_bytes(rows) <= broadcast_threshold(rows.sparkSession)
 
 
@@ -134,7 +135,7 @@ def fan_out(
     Holders within the broadcast threshold meet evenly dealt days. Beyond it, a key's holders are
     cut into shares of `HOLDERS_PER_TASK`, and only the days of a key with several are repeated.
     """
-    if _fits_broadcast(holders):
+    if fits_broadcast(holders):
         tasks = int(daily.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         return daily.repartition(tasks, *on, "pull_date").join(F.broadcast(holders), list(on), how)
     needed = holders.groupBy(*on).agg(F.ceil(F.count("*") / HOLDERS_PER_TASK).alias("_shares"))
@@ -158,9 +159,9 @@ def join_lookup(
     if the lookup is no aggregate and no later step relies on the join's partitioning; storing
     the lookup sees to the first, and fencing a key column to the second.
     """
-    if not _fits_broadcast(lookup):
+    if not fits_broadcast(lookup):
         lookup = materialize(lookup)
-    if _fits_broadcast(lookup):
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
     return rows.join(lookup, list(on), how).withColumn(on[0], once(F.col(on[0])))
 

@@ -6,12 +6,12 @@ it, the backfill takes nothing else, and `merge_entries` lets the newest pull wi
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strikemart.operators import chain, documents, load_log, merge
+from strikemart.operators.skew import fits_broadcast
 from strikemart.plans.run import Run, start_run, utc_now
 from strikemart.schemas import CONTRACT_DAY, DELIVERY
 from strikemart.session import together
@@ -26,12 +26,22 @@ def open_chain(inputs: Inputs, target: str) -> ChainTable:
     """The chain table. A new one starts from the pulls in `option_quotes`, if there are any."""
     table = ChainTable.open(inputs.spark, target, catalog.CHAIN)
     if inputs.has("option_quotes"):
-        # Few quotes are superseded, so they are not sorted before their shuffle as well.
-        history = partial(chain.daily_chain, cluster=CONTRACT_DAY)
-        table.initialize(lambda: table.insert_missing(history(inputs.quotes)))
+        table.initialize(lambda: _store_history(table, inputs.quotes))
     return table
 
 
+def _store_history(table: Table, quotes: DataFrame) -> None:
+    """No quote is shuffled twice; in a history that is kept by date, only the re-pulled at all."""
+    if not table.is_empty():
+        table.insert_missing(chain.daily_chain(quotes, CONTRACT_DAY))
+    elif fits_broadcast(quotes):
+        table.in_place().append(chain.daily_chain(quotes, ["pull_date"]))
+    elif table.is_grouped(quotes):
+        table.in_place().append(chain.daily_chain_in_place(quotes))
+    else:
+        table.in_place().append(chain.daily_chain(quotes.repartitionByRange(*CONTRACT_DAY)))
+
+
 @contextmanager
 def receiving(
     landed: DataFrame, inputs: Inputs, target: str

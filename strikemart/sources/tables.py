@@ -3,9 +3,11 @@
 Each table expects one writer at a time.
 """
 
+import copy
 import secrets
 import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property
@@ -36,6 +38,11 @@ Footprint = Collection[date] | Mapping[date, Collection[int]]
 _ATTEMPT = "mapreduce.job.application.attempt.id"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+_LARGEST_SCAN = "spark.sql.files.maxPartitionBytes"
+_COST_OF_A_FILE = "spark.sql.files.openCostInBytes"
+_CODEC = "spark.sql.parquet.compression.codec"
+# Rows count as grouped by date if they make at most so many times the files of sorted rows.
+_MAX_SCATTER = 4
 
 
 def ticker_slot() -> Column:
@@ -109,6 +116,7 @@ class Table:
         self.spec = spec
         self._root = Location(spark, root)
         self.folder = self._root / spec.name
+        self._grouped = False
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, spec: TableSpec) -> "Table":
@@ -182,6 +190,24 @@ class Table:
 
     # Writing
 
+    def in_place(self, grouped: bool = True) -> "Table":
+        """This table, for rows that are `grouped` by date already: it writes without a shuffle.
+
+        Each task writes a file for every partition that it has rows of. Scattered rows would
+        still be stored correctly, but in many small files.
+        """
+        table = copy.copy(self)
+        table._grouped = grouped
+        return table
+
+    def is_grouped(self, stored: DataFrame) -> bool:
+        """Whether some `stored` rows can be written `in_place`. Only their dates are read."""
+        period = self.partitioning.values()[self.partitioning.column].alias("period")
+        files = stored.select(F.spark_partition_id().alias("task"), period).distinct()
+        fewest = F.count_distinct("task") + F.count_distinct("period")
+        with self._short_scans(stored):
+            return files.agg(F.count("*") <= _MAX_SCATTER * fewest).first()[0]
+
     def append(self, rows: DataFrame) -> None:
         self._commits.add(self._adding(rows))
 
@@ -366,10 +392,26 @@ class Table:
         if self.partitioning is None:
             rows.write.options(**options).parquet(path, "append")
             return
-        # Rebalancing gathers a small partition into one file and splits a large one over tasks.
         values = self.partitioning.values()
-        placed = rows.withColumns(values).hint("rebalance", *values)
+        placed = rows.withColumns(values)
+        if not self._grouped:
+            # Rebalancing gathers a small partition into one file and splits a large one over tasks.
+            placed = placed.hint("rebalance", *values)
         writer = placed.sortWithinPartitions(*values, *self.spec.key).write.partitionBy(*values)
         # Opening files costs more than filling small ones, so even light tasks stay parallel.
-        with default_setting(rows.sparkSession, _SMALLEST_TASK, "1k"):
+        with (
+            default_setting(rows.sparkSession, _SMALLEST_TASK, "1k"),
+            default_setting(rows.sparkSession, _CODEC, "zstd"),
+            self._short_scans(rows),
+        ):
             writer.options(**options).parquet(path, "append")
+
+    @staticmethod
+    @contextmanager
+    def _short_scans(rows: DataFrame) -> Iterator[None]:
+        """A writing task may sort all that it scans, at about ten times its size in Parquet."""
+        with (
+            default_setting(rows.sparkSession, _LARGEST_SCAN, "32m"),
+            default_setting(rows.sparkSession, _COST_OF_A_FILE, "1m"),
+        ):
+            yield

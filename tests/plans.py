@@ -1,5 +1,7 @@
 """What a query did when it ran."""
 
+import uuid
+
 
 def shuffled_rows(rows):
     """How many rows each shuffle of a query wrote."""
@@ -15,3 +17,18 @@ def shuffled_rows(rows):
 
     rows.collect()
     return list(below(rows._jdf.queryExecution().executedPlan().executedPlan()))
+
+
+def rows_shuffled_by(spark, work):
+    """How many rows each shuffle wrote while `work` ran, over all its queries and writes."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {it for job in jobs for it in job.stageIds if tracker.getStageInfo(it)}
+    return [store.lastStageAttempt(stage).shuffleWriteRecords() for stage in sorted(stages)]
