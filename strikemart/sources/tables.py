@@ -20,6 +20,8 @@ from pyspark.sql.types import StructType
 from strikemart.operators.conform import no_rows, schema_conform
 from strikemart.operators.merge import missing_rows, newer_rows, replace_rows
 from strikemart.operators.ranking import first_per_key
+from strikemart.operators.repeats import key_hashes, settle_repeats, split_by_hashes
+from strikemart.operators.skew import fits_broadcast
 from strikemart.session import default_setting
 from strikemart.sources.commits import WRITE, MarkedFolders, Save, Stored, SwappedFolders
 from strikemart.sources.files import Location
@@ -248,7 +250,10 @@ class Table:
     def upsert_newer(self, rows: DataFrame, stamps: Sequence[str]) -> None:
         """`upsert` the rows that are new, or have later `stamps`. A replay writes nothing."""
         if not self.is_empty():
-            rows = newer_rows(rows, self.read_around(rows), self.spec.key, stamps)
+            key, stored = self.spec.key, self.read_around(rows)
+            if not fits_broadcast(stored):
+                stored, _ = split_by_hashes(stored, key, key_hashes(self._conform(rows), key))
+            rows = newer_rows(rows, stored, key, stamps)
         self.upsert(rows)
 
     def replace(self, rows: DataFrame, scope: DataFrame) -> None:
@@ -339,17 +344,24 @@ class Table:
 
     def _read(self, partitions: Mapping[str, Stored]) -> DataFrame:
         """Only partitions with upserts that are not compacted yet need a shuffle."""
-        plain, overlapping = [], []
-        for stored in partitions.values():
-            (overlapping if stored.overlapping else plain).extend(stored.folders)
+        plain = [name for it in partitions.values() if not it.overlapping for name in it.folders]
         parts = [self._scan(plain)] if plain else []
-        if overlapping:
-            parts.append(first_per_key(self._scan(overlapping), self.spec.key, [F.desc(WRITE)]))
+        if overlapping := [it for it in partitions.values() if it.overlapping]:
+            parts.append(self._newest(overlapping))
         if not parts:
             return no_rows(self.spark, self.spec.schema)
         first, *second = (part.select(*self.spec.schema.names) for part in parts)
         return first.union(*second) if second else first
 
+    def _newest(self, partitions: Sequence[Stored]) -> DataFrame:
+        """The last written row of each key. In large partitions only the upserted keys move."""
+        key, order = self.spec.key, [F.desc(WRITE)]
+        rows = self._scan([name for it in partitions for name in it.folders])
+        if fits_broadcast(rows):
+            return first_per_key(rows.repartition(self.partitioning.date_column), key, order)
+        later = self._scan([name for it in partitions for name in it.folders[1:]])
+        return settle_repeats(rows, key, order, key_hashes(later, key))
+
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(self.spec.schema).option("basePath", self.folder.path)
         # Left alone, Spark starts one listing task for each partition folder.

@@ -4,10 +4,12 @@ import pytest
 
 from strikemart.operators.chain import daily_chain
 from strikemart.plans.chain_load import open_chain
+from strikemart.queries.definitions import definition
 from strikemart.session import default_setting
 from strikemart.sources.inputs import Inputs
-from tests.builders import data_files, day, quote, symbol, write_inputs
-from tests.compare import assert_same_rows
+from strikemart.streaming.documents import ChainStream
+from tests.builders import data_files, day, document, entry, quote, symbol, write_inputs
+from tests.compare import assert_same_rows, run_sql
 from tests.plans import rows_shuffled_by
 
 DAYS, STRIKES = 4, 1500
@@ -54,3 +56,14 @@ def test_a_scattered_history_is_shuffled_once_and_stored_in_few_files(spark, tmp
         assert large_shuffles(spark, lambda: open_chain(inputs, tmp_path)) == 1
     assert len(data_files(tmp_path / "chain")) < 2 * 15
     assert_same_rows(open_chain(inputs, tmp_path).read().drop("doc_id"), daily_chain(inputs.quotes))
+
+
+def test_reading_a_streamed_chain_shuffles_only_the_contracts_that_came(spark, tmp_path, history):
+    landed = [
+        document(on, entry(contract(on), 7), entry(contract(STRIKES)), on=on, hour=20 + on)
+        for on in range(DAYS)
+    ]
+    source = write_inputs(tmp_path / "in", option_quotes=history, chain_documents=landed)
+    chain = ChainStream(spark, source, tmp_path).catch_up()
+    assert 0 < max(rows_shuffled_by(spark, chain.collect)) < 20
+    assert_same_rows(chain, run_sql(definition("chain_stream_ingest"), source))
