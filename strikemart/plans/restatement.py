@@ -21,7 +21,7 @@ from strikemart.operators.conform import schema_conform
 from strikemart.operators.contracts import held_expiries, month_end_facts
 from strikemart.operators.findings import pull_findings
 from strikemart.operators.merge import differences, replace_rows
-from strikemart.operators.skew import join_lookup
+from strikemart.operators.skew import fits_broadcast, join_lookup
 from strikemart.plans.layers import OptionLayers
 from strikemart.plans.run import Run
 from strikemart.schemas import TICKER_DAY
@@ -57,7 +57,23 @@ def record_position_changes(run: Run, chain: ChainTable) -> None:
 
 def full_layers(run: Run, chain: ChainTable) -> OptionLayers:
     """The layers over the whole stored chain. Asking for one rebuilds its table."""
-    return OptionLayers(chain.read(), run.inputs.positions, run.publish, _fallbacks(run))
+    quotes, positions, fallbacks = chain.read(), run.inputs.positions, _fallbacks(run)
+
+    def publish(spec: TableSpec, rows: DataFrame) -> DataFrame:
+        return run.publish(spec, rows, stays_grouped(spec, quotes, positions, fallbacks))
+
+    return OptionLayers(quotes, positions, publish, fallbacks)
+
+
+def stays_grouped(spec: TableSpec, chain: DataFrame, *lookups: DataFrame | None) -> bool:
+    """Whether a layer over a stored `chain` comes grouped by date, and is best written in place.
+
+    Facts lie as the chain does, unless one of the `lookups` that they are joined with is too large
+    to broadcast. The layers of a small chain are always gathered, for the sake of fewer files.
+    """
+    if spec is not catalog.CONTRACT_FACTS or fits_broadcast(chain):
+        return False
+    return all(lookup is None or fits_broadcast(lookup) for lookup in lookups)
 
 
 def _fallbacks(run: Run) -> DataFrame | None:
@@ -130,7 +146,9 @@ class RestatedLayers(OptionLayers):
             elif spec in _MOSTLY_UNCHANGED and self._reach(spec).months() > _RECENT_MONTHS:
                 self._reach(spec).restate_differences(table, rows)
             else:
-                self._reach(spec).restate(table, rows)
+                lookups = (self.positions, self._fallbacks, self.changed.rows)
+                grouped = stays_grouped(spec, self.chain, *lookups)
+                self._reach(spec).restate(table.in_place(grouped), rows)
 
         table = self._run.update(spec, restate)
         return self._reach(spec).read(table) if spec in _PER_CONTRACT else table.read()

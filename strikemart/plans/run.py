@@ -129,12 +129,17 @@ class Run:
             record.rows_ingested = table.row_count() if loaded is None else loaded
         return table
 
-    def publish(self, spec: TableSpec, rows: DataFrame, **parameters: object) -> DataFrame:
-        """`Table.publish` as a step of its own. Returns the whole table as read back."""
+    def publish(
+        self, spec: TableSpec, rows: DataFrame, grouped: bool = False, **parameters: object
+    ) -> DataFrame:
+        """`Table.publish` as a step of its own. Returns the whole table as read back.
+
+        Rows that are `grouped` by date are written without a shuffle; see `Table.in_place`.
+        """
         read_back = []
 
         def rebuild(table: Table) -> None:
-            table.publish(rows)
+            table.in_place(grouped).publish(rows)
             if table.partitioning:
                 read_back.append(self._read_back(table))
                 table.row_count(*read_back)

@@ -4,11 +4,14 @@ import pytest
 
 from strikemart.operators.chain import daily_chain
 from strikemart.plans.chain_load import open_chain
+from strikemart.plans.restatement import RestatedLayers, full_layers
+from strikemart.plans.run import start_run
 from strikemart.queries.definitions import definition
 from strikemart.session import default_setting
+from strikemart.sources import catalog
 from strikemart.sources.inputs import Inputs
 from strikemart.streaming.documents import ChainStream
-from tests.builders import data_files, day, document, entry, quote, symbol, write_inputs
+from tests.builders import data_files, day, document, entry, position, quote, symbol, write_inputs
 from tests.compare import assert_same_rows, run_sql
 from tests.plans import rows_shuffled_by
 
@@ -37,6 +40,17 @@ def history_counts_as_large(spark):
         yield
 
 
+@pytest.fixture
+def run(spark, tmp_path, history):
+    source = write_inputs(tmp_path / "in", option_quotes=history, warrant_positions=[position()])
+    with start_run(spark, "test", source, tmp_path) as started:
+        yield started
+
+
+def as_defined(run, name):
+    return run_sql(definition(name), run.inputs.folder.path)
+
+
 def large_shuffles(spark, work):
     """How many shuffles move at least as many rows as a day has."""
     return sum(count >= STRIKES for count in rows_shuffled_by(spark, work))
@@ -67,3 +81,11 @@ def test_reading_a_streamed_chain_shuffles_only_the_contracts_that_came(spark, t
     chain = ChainStream(spark, source, tmp_path).catch_up()
     assert 0 < max(rows_shuffled_by(spark, chain.collect)) < 20
     assert_same_rows(chain, run_sql(definition("chain_stream_ingest"), source))
+
+
+def test_facts_are_built_and_restated_without_a_shuffle(spark, run):
+    chain = open_chain(run.inputs, run.target)
+    stale = spark.createDataFrame([(day(1), "ABC")], "pull_date date, ticker string")
+    assert large_shuffles(spark, lambda: full_layers(run, chain).facts) == 0
+    assert large_shuffles(spark, lambda: RestatedLayers(run, chain, stale).facts) == 0
+    assert_same_rows(run.table(catalog.CONTRACT_FACTS).read(), as_defined(run, "contract_facts"))
