@@ -23,7 +23,7 @@ def _level() -> Column:
     return F.rint(F.col("strike") * STRIKE_SCALE).cast("bigint").cast("decimal(12,0)")
 
 
-def with_payout(book: DataFrame) -> DataFrame:
+def with_payout(book: DataFrame, whole_days: bool = False) -> DataFrame:
     """Add what holders get if the expiry settles at each strike, in thousandths per share.
 
     Pairing every strike with every other is quadratic. But a put pays (s - K) + max(K - s, 0),
@@ -34,13 +34,14 @@ def with_payout(book: DataFrame) -> DataFrame:
     which running sums give in one sort. They are whole numbers, so that ties are exact.
     `weighted_payout` counts the payout once for each contract listed at the strike.
 
-    The plan forks at a shuffle of `book`, so whatever made the book runs only once.
+    The plan forks at a shuffle of `book`, so whatever made the book runs only once. A book whose
+    tasks hold `whole_days` of a ticker needs no shuffle.
     """
     level, puts = _level(), F.col("put_oi")
     both = F.col("call_oi") + puts
     terms = {"oi": both, "value": both * level, "puts": puts, "put_value": puts * level}
     ranged = book.withColumn(BAND, F.coalesce(F.floor(F.col("strike") / _RANGE), F.lit(0)))
-    summed = with_running_sums(ranged, EXPIRY_DAY, ["strike"], terms)
+    summed = with_running_sums(ranged, EXPIRY_DAY, ["strike"], terms, whole_days)
     below = level * (F.col("oi_running") - F.col("puts_total")) - F.col("value_running")
     priced = summed.select(*book.columns, (below + F.col("put_value_total")).alias("payout"))
     return priced.withColumn("weighted_payout", F.col("payout") * F.col("contracts"))

@@ -2,7 +2,8 @@
 
 A group is cut into bands, by a range of strikes or by quantiles of its own rows. Rows only ever
 meet those of their own band, and the bands of a group exchange one row of totals each. The plan is
-the same at every size, and no job has to run before it.
+the same at every size, and no job has to run before it. Rows that are stored can be counted first
+instead, so that only the groups that need bands pay for them; see `split_by_size`.
 """
 
 from collections.abc import Mapping, Sequence
@@ -18,6 +19,9 @@ Order = Sequence[str | Column]
 
 BAND = "band"
 HOLDERS_PER_TASK = 1000
+# A task is given about so many rows, and so no group of more is kept whole.
+ROWS_PER_TASK = 400_000
+_FEWEST_ROWS_PER_TASK = 10_000
 
 # One row in so many is drawn as a limit between bands. A group with too few draws stays whole.
 _ROWS_PER_LIMIT, _FEWEST_LIMITS = 32, 16
@@ -29,18 +33,49 @@ _BRACKET_ACCURACY = 10_000
 _BRACKET = [0.5 - 3 / _BRACKET_ACCURACY, 0.5 + 3 / _BRACKET_ACCURACY]
 
 
+def split_by_size(rows: DataFrame, group: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The groups that fit a task, whole and in ranges of `group`; and the others, if there are any.
+
+    The first part can be summed, ranked and written by group without another shuffle. The groups
+    are counted at once, so `rows` should be a stored table.
+    """
+    sizes = rows.groupBy(*group).agg(F.count("*").alias("_size"))
+    total, largest = (n or 0 for n in sizes.agg(F.sum("_size"), F.max("_size")).first())
+    busy = min(rows.sparkSession.sparkContext.defaultParallelism, total // _FEWEST_ROWS_PER_TASK)
+    tasks = max(total // ROWS_PER_TASK + 1, busy)
+    if largest <= ROWS_PER_TASK:
+        return rows.repartitionByRange(tasks, *group), None
+    marked = join_lookup(rows, sizes.where(F.col("_size") > ROWS_PER_TASK), group)
+    whole = marked.where("_size IS NULL").drop("_size").repartitionByRange(tasks, *group)
+    return whole, marked.where("_size IS NOT NULL").drop("_size")
+
+
 def by_band(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     """Bring each `BAND` of a group into one task, by a shuffle that all readers share."""
     return shared(rows.repartition(*group, BAND), *group, BAND)
 
 
 def with_running_sums(
-    rows: DataFrame, group: Sequence[str], order: Order, terms: Mapping[str, Column]
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Order,
+    terms: Mapping[str, Column],
+    whole_groups: bool = False,
 ) -> DataFrame:
     """Add `<term>_running`, the sum through this row, and `<term>_total`, that of its group.
 
     `BAND` must never fall along `order`. Groups, bands and terms must not be null.
+    With `whole_groups`, each group lies in one task already, and is summed there.
     """
+    if whole_groups:
+        ordered, first = Window.partitionBy(*group).orderBy(*order), Window.unboundedPreceding
+        ends = {"running": Window.currentRow, "total": Window.unboundedFollowing}
+        sums = {
+            f"{name}_{kind}": F.sum(term).over(ordered.rowsBetween(first, end))
+            for name, term in terms.items()
+            for kind, end in ends.items()
+        }
+        return rows.dropna(subset=list(group)).withColumns(sums)
     # Sums cost more than their few bytes suggest, so Spark is kept from merging these tasks.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     banded = shared(rows.repartition(tasks, *group, BAND), *group, BAND)

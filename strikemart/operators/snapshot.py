@@ -17,11 +17,12 @@ def max_pain_distance(places: int | None = None) -> Column:
     return percent(F.abs(F.col("spot") - F.col("max_pain_strike")), F.col("spot"), places)
 
 
-def daily_snapshot(facts: DataFrame) -> DataFrame:
+def daily_snapshot(facts: DataFrame, whole_days: bool = False) -> DataFrame:
     """Spot, nearest max pain, net exposure, put/call ratio and the three busiest strikes.
 
     All measures roll up together. The facts are read once, and hashed down to a row of fixed
     width per strike; facts that are clustered by `chain.strike_bands` stay where they are for it.
+    If their tasks hold `whole_days` of a ticker, nothing is shuffled at all.
     """
     strikes = front_strikes(
         strike_book(facts),
@@ -34,7 +35,7 @@ def daily_snapshot(facts: DataFrame) -> DataFrame:
     )
     within_band = Window.partitionBy(*EXPIRY_DAY, BAND).orderBy(*by_open_interest())
     days = (
-        with_payout(strikes)
+        with_payout(strikes, whole_days)
         .withColumn("oi_rank", F.row_number().over(within_band))
         .groupBy(*TICKER_DAY)
         .agg(

@@ -24,6 +24,7 @@ from strikemart.operators import (
 from strikemart.operators.findings import pull_findings
 from strikemart.operators.indicators import RegimeSettings
 from strikemart.operators.ranking import latest_days
+from strikemart.operators.skew import split_by_size
 from strikemart.schemas import TICKER_DAY
 from strikemart.session import built_once, together
 from strikemart.sources import catalog
@@ -174,6 +175,30 @@ class OptionLayers:
         return self._keep(catalog.LATEST_DAYS, rows)
 
 
+class StoredLayers(OptionLayers):
+    """The layers over a stored chain, whose facts are cheap to count.
+
+    A ticker-day that fits a task is summed up there, after one shuffle. Only larger ones are cut
+    into bands, which takes several.
+    """
+
+    @built_once
+    def snapshot(self) -> DataFrame:
+        return self._keep(catalog.DAILY_SNAPSHOT, self._by_day(snapshot.daily_snapshot))
+
+    @built_once
+    def _days_by_size(self) -> tuple[DataFrame, DataFrame | None]:
+        return split_by_size(self.facts, TICKER_DAY)
+
+    def _by_day(self, summary: Callable[..., DataFrame]) -> DataFrame:
+        """The `summary` of all facts, grouped by date."""
+        whole, large = self._days_by_size
+        rows = summary(whole, whole_days=True)
+        if large is None:
+            return rows
+        return rows.unionByName(summary(large).hint("rebalance", "pull_date"))
+
+
 class LatestLayers(OptionLayers):
     """Flow, marks and the dashboard for each ticker's latest day alone.
 

@@ -22,7 +22,7 @@ from strikemart.operators.contracts import held_expiries, month_end_facts
 from strikemart.operators.findings import pull_findings
 from strikemart.operators.merge import differences, replace_rows
 from strikemart.operators.skew import fits_broadcast, join_lookup
-from strikemart.plans.layers import OptionLayers
+from strikemart.plans.layers import OptionLayers, StoredLayers
 from strikemart.plans.run import Run
 from strikemart.schemas import TICKER_DAY
 from strikemart.session import built_once
@@ -62,7 +62,7 @@ def full_layers(run: Run, chain: ChainTable) -> OptionLayers:
     def publish(spec: TableSpec, rows: DataFrame) -> DataFrame:
         return run.publish(spec, rows, stays_grouped(spec, quotes, positions, fallbacks))
 
-    return OptionLayers(quotes, positions, publish, fallbacks)
+    return StoredLayers(quotes, positions, publish, fallbacks)
 
 
 def stays_grouped(spec: TableSpec, chain: DataFrame, *lookups: DataFrame | None) -> bool:
@@ -107,7 +107,7 @@ class Days:
         return len({day.replace(day=1) for day in self.dates})
 
 
-class RestatedLayers(OptionLayers):
+class RestatedLayers(StoredLayers):
     """The layers of a stored mart. Asking for one restates it where the `stale` days reach.
 
     Layers with a row per contract come back for the restated days only, and the others whole.

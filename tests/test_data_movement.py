@@ -2,6 +2,7 @@
 
 import pytest
 
+from strikemart.operators import skew
 from strikemart.operators.chain import daily_chain
 from strikemart.plans.chain_load import open_chain
 from strikemart.plans.restatement import RestatedLayers, full_layers
@@ -89,3 +90,23 @@ def test_facts_are_built_and_restated_without_a_shuffle(spark, run):
     assert large_shuffles(spark, lambda: full_layers(run, chain).facts) == 0
     assert large_shuffles(spark, lambda: RestatedLayers(run, chain, stale).facts) == 0
     assert_same_rows(run.table(catalog.CONTRACT_FACTS).read(), as_defined(run, "contract_facts"))
+
+
+SUMMARIES = [("snapshot", "daily_snapshot")]
+
+
+@pytest.mark.parametrize(("layer", "name"), SUMMARIES)
+def test_stored_facts_are_summed_up_after_one_shuffle(spark, run, layer, name):
+    layers = full_layers(run, open_chain(run.inputs, run.target))
+    assert large_shuffles(spark, lambda: getattr(layers, layer)) == 1
+    assert_same_rows(getattr(layers, layer), as_defined(run, name))
+
+
+@pytest.mark.parametrize(("layer", "name"), SUMMARIES)
+def test_stored_days_too_large_for_a_task_are_banded(run, tmp_path, monkeypatch, layer, name):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", STRIKES - 1)
+    write_inputs(tmp_path / "in", option_quotes=[quote(contract(n), DAYS) for n in range(9)])
+    layers = full_layers(run, open_chain(run.inputs, run.target))
+    whole, large = skew.split_by_size(layers.facts, ["pull_date", "ticker"])
+    assert (whole.count(), large.count()) == (9, CONTRACT_DAYS)
+    assert_same_rows(getattr(layers, layer), as_defined(run, name))
