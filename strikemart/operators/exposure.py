@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strikemart import schemas
@@ -85,13 +85,17 @@ def strike_book(facts: DataFrame, *labels: str) -> DataFrame:
     )
 
 
-def strike_gex(facts: DataFrame) -> DataFrame:
+def strike_gex(facts: DataFrame, whole_days: bool = False) -> DataFrame:
     """Call, put and net exposure per strike and expiry, ranked within the ticker-day.
 
     A large day is ranked in bands that are cut at its own quantiles, however alike its rows are.
+    Facts whose tasks hold `whole_days` of a ticker are summed and ranked where they are.
     """
     measures = [name for name in schemas.STRIKE_GEX.names if name != "gex_rank"]
     book = strike_book(facts, "series_type").select(*measures)
+    if whole_days:
+        ranking = Window.partitionBy(*TICKER_DAY).orderBy(*by_exposure())
+        return book.withColumn("gex_rank", F.row_number().over(ranking))
     return with_rank(book, TICKER_DAY, by_exposure(), "gex_rank")
 
 

@@ -182,6 +182,10 @@ class StoredLayers(OptionLayers):
     into bands, which takes several.
     """
 
+    @built_once
+    def strike_gex(self) -> DataFrame:
+        return self._keep(catalog.STRIKE_GEX, self._by_day(exposure.strike_gex))
+
     @built_once
     def snapshot(self) -> DataFrame:
         return self._keep(catalog.DAILY_SNAPSHOT, self._by_day(snapshot.daily_snapshot))

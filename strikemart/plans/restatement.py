@@ -68,12 +68,13 @@ def full_layers(run: Run, chain: ChainTable) -> OptionLayers:
 def stays_grouped(spec: TableSpec, chain: DataFrame, *lookups: DataFrame | None) -> bool:
     """Whether a layer over a stored `chain` comes grouped by date, and is best written in place.
 
-    Facts lie as the chain does, unless one of the `lookups` that they are joined with is too large
-    to broadcast. The layers of a small chain are always gathered, for the sake of fewer files.
+    Strikes are summed in ranges of dates. Facts lie as the chain does, unless one of the `lookups`
+    that they are joined with is too large to broadcast. The layers of a small chain are always
+    gathered, for the sake of fewer files.
     """
-    if spec is not catalog.CONTRACT_FACTS or fits_broadcast(chain):
+    if spec not in (catalog.CONTRACT_FACTS, catalog.STRIKE_GEX) or fits_broadcast(chain):
         return False
-    return all(lookup is None or fits_broadcast(lookup) for lookup in lookups)
+    return spec is catalog.STRIKE_GEX or all(it is None or fits_broadcast(it) for it in lookups)
 
 
 def _fallbacks(run: Run) -> DataFrame | None:

@@ -92,7 +92,7 @@ def test_facts_are_built_and_restated_without_a_shuffle(spark, run):
     assert_same_rows(run.table(catalog.CONTRACT_FACTS).read(), as_defined(run, "contract_facts"))
 
 
-SUMMARIES = [("snapshot", "daily_snapshot")]
+SUMMARIES = [("snapshot", "daily_snapshot"), ("strike_gex", "strike_gex")]
 
 
 @pytest.mark.parametrize(("layer", "name"), SUMMARIES)
