@@ -65,3 +65,17 @@ def insert_missing(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> D
 def differences(one: DataFrame, other: DataFrame) -> DataFrame:
     """The distinct rows that only one of two tables has."""
     return one.subtract(other).unionByName(other.subtract(one))
+
+
+def differing_groups(one: DataFrame, other: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The groups whose rows differ between two tables of one schema.
+
+    Each group is reduced map-side to a sum of 128-bit digests of its rows, so no row is shuffled.
+    """
+    # A hash passes over nulls, so it is told where they are.
+    values = [part for name in one.columns for part in (F.col(name).isNull(), F.col(name))]
+    hashes = {f"_hash{seed}": F.xxhash64(F.lit(seed), *values) for seed in range(2)}
+    halves = [F.shiftright(it, by).bitwiseAND(2**32 - 1) for it in hashes for by in (0, 32)]
+    both = one.withColumn("_sign", F.lit(1)).unionByName(other.withColumn("_sign", F.lit(-1)))
+    rest = F.greatest(*[F.abs(F.sum(F.col("_sign") * half)) for half in halves]).alias("_rest")
+    return both.withColumns(hashes).groupBy(*group).agg(rest).where("_rest > 0").select(*group)

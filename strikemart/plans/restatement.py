@@ -20,7 +20,7 @@ from strikemart.functions.dates import daily_series
 from strikemart.operators.conform import schema_conform
 from strikemart.operators.contracts import held_expiries, month_end_facts
 from strikemart.operators.findings import pull_findings
-from strikemart.operators.merge import differences, replace_rows
+from strikemart.operators.merge import differences, differing_groups, replace_rows
 from strikemart.operators.skew import fits_broadcast, join_lookup
 from strikemart.plans.layers import OptionLayers, StoredLayers
 from strikemart.plans.run import Run
@@ -101,7 +101,7 @@ class Days:
     def restate_differences(self, table: Table, rows: DataFrame) -> None:
         """`restate` only the ticker-days on which `rows` differ from the stored ones."""
         fresh = materialize(schema_conform(self.of(rows), table.spec.schema))
-        different = differences(self.read(table), fresh).select(*TICKER_DAY).distinct()
+        different = differing_groups(self.read(table), fresh, TICKER_DAY)
         Days(materialize(different)).restate(table, fresh)
 
     def months(self) -> int:

@@ -4,8 +4,9 @@ import pytest
 
 from strikemart.operators import skew
 from strikemart.operators.chain import daily_chain
+from strikemart.operators.merge import differing_groups
 from strikemart.plans.chain_load import open_chain
-from strikemart.plans.restatement import RestatedLayers, full_layers
+from strikemart.plans.restatement import Days, RestatedLayers, full_layers
 from strikemart.plans.run import start_run
 from strikemart.queries.definitions import definition
 from strikemart.session import default_setting
@@ -110,3 +111,21 @@ def test_stored_days_too_large_for_a_task_are_banded(run, tmp_path, monkeypatch,
     whole, large = skew.split_by_size(layers.facts, ["pull_date", "ticker"])
     assert (whole.count(), large.count()) == (9, CONTRACT_DAYS)
     assert_same_rows(getattr(layers, layer), as_defined(run, name))
+
+
+def test_unchanged_rows_are_compared_without_a_shuffle_and_not_written(spark, run, tmp_path):
+    flow = full_layers(run, open_chain(run.inputs, run.target)).flow
+    listed = [(day(on), "ABC") for on in range(DAYS)]
+    days = Days(spark.createDataFrame(listed, "pull_date date, ticker string").hint("broadcast"))
+    table, files = run.table(catalog.FLOW_PRESSURE), data_files(tmp_path / "flow_pressure")
+    assert large_shuffles(spark, lambda: days.restate_differences(table, flow)) == 0
+    assert data_files(tmp_path / "flow_pressure") == files
+
+
+def test_groups_differ_by_a_value_a_moved_null_a_lost_or_a_doubled_row(spark):
+    same = [("same", 1, 2), ("same", None, 3), ("doubled", 1, 1)]
+    one = [*same, ("value", 1, 2), ("null", None, 1), (None, 1, 1)]
+    other = [*reversed(same), ("value", 1, 3), ("null", 1, None), ("doubled", 1, 1)]
+    tables = [spark.createDataFrame(rows, "key string, a int, b int") for rows in (one, other)]
+    found = {row.key for row in differing_groups(*tables, ["key"]).collect()}
+    assert found == {"value", "null", "doubled", None}
