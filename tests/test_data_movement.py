@@ -8,6 +8,7 @@ from strikemart.operators.merge import differing_groups
 from strikemart.plans.chain_load import open_chain
 from strikemart.plans.restatement import Days, RestatedLayers, full_layers
 from strikemart.plans.run import start_run
+from strikemart.queries import checks, common
 from strikemart.queries.definitions import definition
 from strikemart.session import default_setting
 from strikemart.sources import catalog
@@ -129,3 +130,9 @@ def test_groups_differ_by_a_value_a_moved_null_a_lost_or_a_doubled_row(spark):
     tables = [spark.createDataFrame(rows, "key string, a int, b int") for rows in (one, other)]
     found = {row.key for row in differing_groups(*tables, ["key"]).collect()}
     assert found == {"value", "null", "doubled", None}
+
+
+def test_the_layers_under_test_take_five_narrow_shuffles(spark, run):
+    """Those of the quotes' hashes, the snapshot, the flow, and the keys of the chain and of the facts."""
+    folder = run.inputs.folder.path
+    assert large_shuffles(spark, lambda: checks._options_under_test(spark, folder)) == 5
