@@ -47,12 +47,13 @@ def latest_quotes(quotes: DataFrame, key: Order = CONTRACT_DAY) -> DataFrame:
     return first_per_key(quotes, key, [F.desc("pull_ts_utc")])
 
 
-def daily_chain(quotes: DataFrame, cluster: Order = ()) -> DataFrame:
+def daily_chain(quotes: DataFrame, cluster: Order = (), tasks: int | None = None) -> DataFrame:
     """The latest quote of each contract and day, decoded.
 
     With `cluster`, keys that follow from contract and day, the one shuffle is on those keys, so
     that a next step that groups by them needs no other. Later filters on what a symbol decodes to
     then run before that shuffle: facts move no bad symbol, and no contract in its last week.
+    It fills so many `tasks`, or as many as Spark chooses.
     """
     decoded, key = occ_decode(quotes), [*CONTRACT, "pull_date"]
     if not cluster:
@@ -61,7 +62,8 @@ def daily_chain(quotes: DataFrame, cluster: Order = ()) -> DataFrame:
     if any(it == "pull_date" for it in cluster if isinstance(it, str)):
         # No window over a contract's days can reuse this sort, so a hash leads it instead of text.
         derived.insert(0, F.xxhash64(*key))
-    return latest_quotes(decoded.repartition(*cluster), [*derived, *key, *DECODED])
+    clustered = decoded.repartition(tasks, *cluster) if tasks else decoded.repartition(*cluster)
+    return latest_quotes(clustered, [*derived, *key, *DECODED])
 
 
 def daily_chain_in_place(quotes: DataFrame) -> DataFrame:

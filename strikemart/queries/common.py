@@ -13,6 +13,7 @@ from strikemart.operators.contracts import contract_facts, recent_quotes
 from strikemart.operators.skew import Order
 from strikemart.plans.layers import LAZY, Keep, OptionLayers
 from strikemart.schemas import CONTRACT_DAY, TICKER_DAY
+from strikemart.session import estimated_bytes
 from strikemart.sources import catalog
 from strikemart.sources.inputs import Inputs
 
@@ -21,6 +22,19 @@ from strikemart.sources.inputs import Inputs
 REPORT_DAY = date(2026, 4, 23)
 CHECK_TIME = datetime(2026, 4, 24, 12, tzinfo=timezone.utc)
 
+# A task sorts and sums up the quotes of so many bytes of Parquet.
+QUOTE_BYTES_PER_TASK = 8 * 2**20
+
+
+def _clustered_chain(quotes: DataFrame, cluster: Order) -> DataFrame:
+    """The daily chain of stored quotes, in tasks whose number grows with them and not their size.
+
+    Spark sizes tasks by compressed bytes, of which a sort and its hash tables take many times more.
+    """
+    tasks = estimated_bytes(quotes) // QUOTE_BYTES_PER_TASK + 1
+    cores = quotes.sparkSession.sparkContext.defaultParallelism
+    return daily_chain(quotes, cluster, tasks if tasks > cores else None)
+
 
 def whole_chain(spark: SparkSession, folder: str) -> DataFrame:
     """The daily chain for reports that keep bad symbols, which no band of strikes would divide."""
@@ -32,7 +46,7 @@ def market_layers(spark: SparkSession, folder: str, cluster: Order | None = None
 
     The quotes are shuffled once, by bands of each day's strikes or else by `cluster`.
     """
-    return OptionLayers(daily_chain(Inputs(spark, folder).quotes, cluster or strike_bands()))
+    return OptionLayers(_clustered_chain(Inputs(spark, folder).quotes, cluster or strike_bands()))
 
 
 def held_layers(

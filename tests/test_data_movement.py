@@ -136,3 +136,13 @@ def test_the_layers_under_test_take_five_narrow_shuffles(spark, run):
     """Those of the quotes' hashes, the snapshot, the flow, and the keys of the chain and of the facts."""
     folder = run.inputs.folder.path
     assert large_shuffles(spark, lambda: checks._options_under_test(spark, folder)) == 5
+
+
+def test_more_quotes_make_more_tasks_and_not_larger_ones(spark, tmp_path, history, monkeypatch):
+    folder = write_inputs(tmp_path, option_quotes=history)
+    (file,) = data_files(tmp_path / "option_quotes.parquet")
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(common, "QUOTE_BYTES_PER_TASK", file.stat().st_size // tasks + 1)
+    assert common.market_layers(spark, folder).facts.rdd.getNumPartitions() == tasks
+    write_inputs(tmp_path, option_quotes=history)
+    assert common.market_layers(spark, folder).facts.rdd.getNumPartitions() == 2 * tasks
