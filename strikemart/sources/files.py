@@ -33,6 +33,11 @@ class Location:
     def is_folder(self) -> bool:
         return self._fs.isDirectory(self._path)
 
+    def local_path(self) -> str | None:
+        """The path as the operating system knows it; None on HDFS or an object store."""
+        uri = self._fs.makeQualified(self._path).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
