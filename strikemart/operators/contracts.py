@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from strikemart import schemas
 from strikemart.functions.labels import first_match
 from strikemart.operators.chain import daily_chain, latest_quotes, occ_decode
-from strikemart.operators.skew import join_lookup
-from strikemart.schemas import CONTRACT, TICKER_DAY
+from strikemart.operators.dealing import Deal
+from strikemart.operators.repeats import key_hashes, split_by_hashes
+from strikemart.operators.skew import join_lookup, local_keys
+from strikemart.schemas import CONTRACT, CONTRACT_DAY, TICKER_DAY
 
 SHARES_PER_CONTRACT = 100
 SPOT_MOVE = 0.01
@@ -86,6 +88,18 @@ def month_end_facts(facts: DataFrame) -> DataFrame:
     return last.select(*CONTRACT, "last.*")
 
 
+def stored_month_end_facts(facts: DataFrame, deal: Deal) -> DataFrame:
+    """`month_end_facts` of stored facts, shuffling only their keys and those that may be the last.
+
+    A task scans too few days of a large table to rule out many facts by itself.
+    """
+    keys = deal(facts.select(*CONTRACT_DAY), CONTRACT)
+    months = keys.groupBy(*local_keys(keys, CONTRACT), F.trunc("pull_date", "month"))
+    ends = months.agg(F.max("pull_date").alias("pull_date"))
+    candidates, _ = split_by_hashes(facts, CONTRACT_DAY, key_hashes(ends, CONTRACT_DAY))
+    return month_end_facts(candidates)
+
+
 def last_facts(facts: DataFrame, days: int) -> DataFrame:
     """The rows of each contract's last few days. Each map task sends on only that many."""
     age = F.dense_rank().over(Window.partitionBy(*CONTRACT).orderBy(F.desc("pull_date")))

@@ -8,9 +8,10 @@ from collections.abc import Mapping
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strikemart.operators.dealing import Deal, undealt
 from strikemart.operators.quality import (
     FACT_GRAIN,
     GREEK_NULL_COUNTS,
@@ -18,6 +19,7 @@ from strikemart.operators.quality import (
     too_many_nulls,
     unknown_label,
 )
+from strikemart.operators.skew import local_keys
 from strikemart.schemas import CONTRACT_DAY, TICKER_DAY
 
 # Findings that are judged later, since an instrument's limits may change: the number of a day's
@@ -35,19 +37,22 @@ def failed_tests(rows: DataFrame, conditions: Mapping[str, Column], name: str) -
     return rows.where(reduce(or_, conditions.values())).withColumn(name, F.explode(failed))
 
 
-def pull_findings(chain: DataFrame, facts: DataFrame, flow: DataFrame) -> DataFrame:
+def pull_findings(
+    chain: DataFrame, facts: DataFrame, flow: DataFrame, deal: Deal = undealt
+) -> DataFrame:
     """The `row_count` of each ticker-day and `finding`, and for spots of each `price`.
 
-    Each table is scanned once, by one aggregation that serves all its tests.
+    Each table is scanned once for all its tests.
     """
     of_flow = _listed(flow.where(unknown_label("flow_pressure_label")), labels_accepted=F.lit(1))
-    findings = _chain_findings(chain).union(_fact_findings(facts)).union(of_flow)
+    findings = _chain_findings(chain, deal).union(_fact_findings(facts, deal)).union(of_flow)
     grouped = findings.groupBy(*TICKER_DAY, "finding", "price")
     return grouped.agg(F.sum("row_count").alias("row_count"))
 
 
-def _chain_findings(chain: DataFrame) -> DataFrame:
-    keys = chain.groupBy(*CONTRACT_DAY).agg(
+def _chain_findings(chain: DataFrame, deal: Deal) -> DataFrame:
+    quotes = deal(chain, CONTRACT_DAY)
+    keys = quotes.groupBy(*local_keys(quotes, CONTRACT_DAY)).agg(
         F.count("*").alias("total"), F.count("underlying_close").alias("spots")
     )
     total = F.col("total")
@@ -60,30 +65,32 @@ def _chain_findings(chain: DataFrame) -> DataFrame:
     )
 
 
-def _fact_findings(facts: DataFrame) -> DataFrame:
-    """Facts are grouped in three ways at once: by their grain, by spot and by day."""
+def _fact_findings(facts: DataFrame, deal: Deal) -> DataFrame:
+    """Facts are numbered within their grain, and then grouped by spot and by day at once."""
     faults = {
         "fact_type_not_null": any_null(["option_type"]),
         "keys_not_null": any_null([*CONTRACT_DAY, "expiry", "strike", "spot"]),
         "labels_accepted": unknown_label("option_type", "series_type"),
     }
     gaps = {name: any_null([column]) for name, column in GREEK_NULL_COUNTS.items()}
+    flagged = deal(facts.withColumns(faults | gaps), FACT_GRAIN)
+    grain = Window.partitionBy(*local_keys(flagged, FACT_GRAIN)).orderBy("spot")
     groups = (
-        facts.withColumns(faults | gaps)
-        .groupingSets([FACT_GRAIN, [*TICKER_DAY, "spot"], TICKER_DAY], *FACT_GRAIN, "spot")
+        flagged.withColumn("is_second", F.row_number().over(grain) == 2)
+        .groupingSets([[*TICKER_DAY, "spot"], TICKER_DAY], *TICKER_DAY, "spot")
         .agg(
-            (F.grouping("expiry") == 0).alias("of_grain"),
             (F.grouping("spot") == 0).alias("of_spot"),
             F.count("*").alias("total"),
+            F.count_if("is_second").alias("repeated"),
             *[F.count_if(name).alias(name) for name in faults | gaps],
         )
     )
-    total, of_grain, of_spot = F.col("total"), F.col("of_grain"), F.col("of_spot")
+    total, of_spot = F.col("total"), F.col("of_spot")
     return _listed(
         groups,
         F.col("spot"),
-        fact_grain_unique=of_grain & (total > 1),
-        greek_null_rate=~of_grain & ~of_spot & too_many_nulls(gaps),
+        fact_grain_unique=F.when(~of_spot, F.col("repeated")),
+        greek_null_rate=~of_spot & too_many_nulls(gaps),
         **{name: F.when(of_spot, F.col(name)) for name in faults},
         **{SPOT: F.when(of_spot, total)},
     )

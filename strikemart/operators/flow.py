@@ -8,6 +8,8 @@ from strikemart.functions.aggregates import first_by, side_sum, sum_where
 from strikemart.functions.dates import daily_series
 from strikemart.functions.labels import first_match
 from strikemart.functions.numeric import round_half_away
+from strikemart.operators.dealing import Deal, undealt
+from strikemart.operators.skew import local_keys
 from strikemart.schemas import CONTRACT, TICKER_DAY
 
 ALERT_LABELS = ["UNUSUAL_FLOW", "POSITION_BUILD"]
@@ -17,7 +19,7 @@ def with_flow_label(
     facts: DataFrame, min_volume: int = 500, oi_ratio: float = 0.5, build: int = 100
 ) -> DataFrame:
     """Add `previous_date`, `oi_delta_1d` and the label. All are null on a contract's first fact."""
-    series = daily_series(*CONTRACT)
+    series = daily_series(*local_keys(facts, CONTRACT))
     volume, interest, change = F.col("volume"), F.col("open_interest"), F.col("oi_delta_1d")
     compared = facts.withColumns(
         {
@@ -35,7 +37,11 @@ def with_flow_label(
 
 
 def flow_pressure(
-    facts: DataFrame, min_volume: int = 500, oi_ratio: float = 0.5, build: int = 100
+    facts: DataFrame,
+    min_volume: int = 500,
+    oi_ratio: float = 0.5,
+    build: int = 100,
+    deal: Deal = undealt,
 ) -> DataFrame:
     """Label every fact that has an earlier one, and weight its volume by delta and gamma."""
     weighted = {
@@ -43,9 +49,8 @@ def flow_pressure(
         for greek in ("delta", "gamma")
     }
     return (
-        with_flow_label(facts, min_volume, oi_ratio, build)
+        with_flow_label(deal(facts.withColumns(weighted), CONTRACT), min_volume, oi_ratio, build)
         .where(F.col("oi_delta_1d").isNotNull())
-        .withColumns(weighted)
         .select(*schemas.FLOW_PRESSURE.names)
     )
 

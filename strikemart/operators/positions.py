@@ -10,8 +10,7 @@ from strikemart.functions.aggregates import first_by
 from strikemart.functions.dates import daily_series
 from strikemart.functions.labels import first_match
 from strikemart.functions.numeric import percent, reaches
-from strikemart.operators.ranking import first_per_key
-from strikemart.operators.skew import fan_out, join_lookup
+from strikemart.operators.skew import fan_out, join_lookup, local_keys
 from strikemart.schemas import POSITION_DAY, TICKER_DAY
 
 # Multiples of the strike at which a warrant is near the money, and safely in it.
@@ -67,8 +66,12 @@ def contract_marks(facts: DataFrame, positions: DataFrame) -> DataFrame:
     names = {"expiry": "warrant_expiry", "strike": "warrant_strike"}
     calls = held_calls(facts, positions).withColumnsRenamed(names)
     mark = F.coalesce("mid_price", "theo", "last_trade_price").alias("warrant_mark")
+    # A day's first symbol is found within the contract's series, so both windows share a shuffle.
+    listings = Window.partitionBy(*_HELD_CONTRACT).orderBy("pull_date", "option_symbol")
+    day = F.struct("pull_date")
     return (
-        first_per_key(calls.repartition(*_HELD_CONTRACT), _HELD_DAY, ["option_symbol"])
+        calls.withColumn("_again", day.eqNullSafe(F.lag(day).over(listings)))
+        .where(~F.col("_again"))
         .select(*_HELD_DAY, "spot", "dte", "implied_vol", *_GREEKS, mark)
         .withColumn("prior_mark", F.lag("warrant_mark").over(daily_series(*_HELD_CONTRACT)))
     )
@@ -98,7 +101,7 @@ def position_mtm(marks: DataFrame, positions: DataFrame) -> DataFrame:
 def with_marks(values: DataFrame, marks: DataFrame) -> DataFrame:
     """Add the figures of `position_mtm` to daily position rows, on the days that have a mark."""
     own = marks.drop("spot", "dte").withColumnRenamed("implied_vol", "warrant_iv")
-    return values.join(own, _HELD_DAY, "left").withColumns(_market_figures())
+    return values.join(own, local_keys(own, _HELD_DAY), "left").withColumns(_market_figures())
 
 
 def pnl_attribution(marks: DataFrame, positions: DataFrame) -> DataFrame:

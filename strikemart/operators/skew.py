@@ -8,7 +8,7 @@ instead, so that only the groups that need bands pay for them; see `split_by_siz
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strikemart.functions.fence import once, shared
@@ -18,6 +18,8 @@ from strikemart.sources.scratch import materialize
 Order = Sequence[str | Column]
 
 BAND = "band"
+# The task that a row was dealt to; see `dealing`.
+TASK = "_task"
 HOLDERS_PER_TASK = 1000
 # A task is given about so many rows, and so no group of more is kept whole.
 ROWS_PER_TASK = 400_000
@@ -33,6 +35,17 @@ _BRACKET_ACCURACY = 10_000
 _BRACKET = [0.5 - 3 / _BRACKET_ACCURACY, 0.5 + 3 / _BRACKET_ACCURACY]
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks keep the cores busy with so many `rows`, at up to `ROWS_PER_TASK` each."""
+    busy = min(spark.sparkContext.defaultParallelism, rows // _FEWEST_ROWS_PER_TASK)
+    return max(rows // ROWS_PER_TASK + 1, busy)
+
+
+def local_keys(rows: DataFrame, key: Sequence[str]) -> list[str]:
+    """The columns that group `rows` by `key`, within their tasks if they were dealt by it."""
+    return [*key, TASK] if TASK in rows.columns else list(key)
+
+
 def split_by_size(rows: DataFrame, group: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The groups that fit a task, whole and in ranges of `group`; and the others, if there are any.
 
@@ -41,8 +54,7 @@ def split_by_size(rows: DataFrame, group: Sequence[str]) -> tuple[DataFrame, Dat
     """
     sizes = rows.groupBy(*group).agg(F.count("*").alias("_size"))
     total, largest = (n or 0 for n in sizes.agg(F.sum("_size"), F.max("_size")).first())
-    busy = min(rows.sparkSession.sparkContext.defaultParallelism, total // _FEWEST_ROWS_PER_TASK)
-    tasks = max(total // ROWS_PER_TASK + 1, busy)
+    tasks = tasks_for(rows.sparkSession, total)
     if largest <= ROWS_PER_TASK:
         return rows.repartitionByRange(tasks, *group), None
     marked = join_lookup(rows, sizes.where(F.col("_size") > ROWS_PER_TASK), group)
@@ -169,7 +181,10 @@ def fan_out(
     The output is far larger than either side, which Spark's skew handling cannot see coming.
     Holders within the broadcast threshold meet evenly dealt days. Beyond it, a key's holders are
     cut into shares of `HOLDERS_PER_TASK`, and only the days of a key with several are repeated.
+    Days that `dealing.deal_by_month` has placed stay where they are.
     """
+    if TASK in daily.columns:
+        return daily.join(F.broadcast(holders), list(on), how)
     if fits_broadcast(holders):
         tasks = int(daily.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         return daily.repartition(tasks, *on, "pull_date").join(F.broadcast(holders), list(on), how)

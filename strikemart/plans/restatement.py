@@ -22,7 +22,7 @@ from strikemart.operators.contracts import held_expiries, month_end_facts
 from strikemart.operators.findings import pull_findings
 from strikemart.operators.merge import differences, differing_groups, replace_rows
 from strikemart.operators.skew import fits_broadcast, join_lookup
-from strikemart.plans.layers import OptionLayers, StoredLayers
+from strikemart.plans.layers import OptionLayers, StoredLayers, WholeLayers
 from strikemart.plans.run import Run
 from strikemart.schemas import TICKER_DAY
 from strikemart.session import built_once
@@ -60,9 +60,20 @@ def full_layers(run: Run, chain: ChainTable) -> OptionLayers:
     quotes, positions, fallbacks = chain.read(), run.inputs.positions, _fallbacks(run)
 
     def publish(spec: TableSpec, rows: DataFrame) -> DataFrame:
-        return run.publish(spec, rows, stays_grouped(spec, quotes, positions, fallbacks))
+        if spec is catalog.FLOW_PRESSURE:
+            return run.publish(spec, rows, not fits_broadcast(quotes) and chain.has_few_months())
+        return run.publish(spec, rows, comes_grouped(spec, quotes, positions, fallbacks))
 
-    return StoredLayers(quotes, positions, publish, fallbacks)
+    return WholeLayers(quotes, positions, publish, fallbacks)
+
+
+def comes_grouped(
+    spec: TableSpec, chain: DataFrame, positions: DataFrame, fallbacks: DataFrame | None = None
+) -> bool:
+    """`stays_grouped` for one of the `WholeLayers`, which value positions month by month."""
+    if spec in _PER_POSITION:
+        return fits_broadcast(positions) and not fits_broadcast(chain)
+    return stays_grouped(spec, chain, positions, fallbacks)
 
 
 def stays_grouped(spec: TableSpec, chain: DataFrame, *lookups: DataFrame | None) -> bool:

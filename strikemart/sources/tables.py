@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strikemart.operators.conform import no_rows, schema_conform
+from strikemart.operators.dealing import TICKER_SLOTS, ticker_slot
 from strikemart.operators.merge import missing_rows, newer_rows, replace_rows
 from strikemart.operators.ranking import first_per_key
 from strikemart.operators.repeats import key_hashes, settle_repeats, split_by_hashes
@@ -29,8 +30,6 @@ from strikemart.sources.files import Location
 BUCKET = "ticker_bucket"
 # Followed by a table's name, this setting gives it more buckets when it is created.
 BUCKETS_SETTING = "spark.strikemart.buckets."
-# A ticker hashes to one of these slots, and a table deals the slots out to its buckets.
-TICKER_SLOTS = 256
 # An upsert that leaves a partition with more folders than this merges them.
 MAX_DELTAS = 16
 
@@ -45,10 +44,8 @@ _COST_OF_A_FILE = "spark.sql.files.openCostInBytes"
 _CODEC = "spark.sql.parquet.compression.codec"
 # Rows count as grouped by date if they make at most so many times the files of sorted rows.
 _MAX_SCATTER = 4
-
-
-def ticker_slot() -> Column:
-    return F.pmod(F.xxhash64("ticker"), F.lit(TICKER_SLOTS))
+# A task that holds whole histories may write a file for each of so many months.
+_MAX_MONTHS_OF_A_TASK = 60
 
 
 def footprint(rows: DataFrame, date_column: str = "pull_date") -> dict[date, Collection[int]]:
@@ -210,6 +207,11 @@ class Table:
         with self._short_scans(stored):
             return files.agg(F.count("*") <= _MAX_SCATTER * fewest).first()[0]
 
+    def has_few_months(self) -> bool:
+        """Whether a monthly table that is derived ticker by ticker can be written `in_place`."""
+        months = {name.partition("=")[2][: len("yyyy-mm")] for name in self._find()}
+        return len(months) <= _MAX_MONTHS_OF_A_TASK
+
     def append(self, rows: DataFrame) -> None:
         self._commits.add(self._adding(rows))
 
