@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strikemart.functions.fence import once, shared
-from strikemart.session import broadcast_threshold, estimated_bytes
+from strikemart.session import broadcast_threshold, estimated_bytes, source_bytes
 from strikemart.sources.scratch import materialize
 
 Order = Sequence[str | Column]
@@ -24,6 +24,8 @@ HOLDERS_PER_TASK = 1000
 # A task is given about so many rows, and so no group of more is kept whole.
 ROWS_PER_TASK = 400_000
 _FEWEST_ROWS_PER_TASK = 10_000
+# A task sorts what has been summed up from at most so many bytes of a stored table.
+SOURCE_BYTES_PER_TASK = 16 * 2**20
 
 # One row in so many is drawn as a limit between bands. A group with too few draws stays whole.
 _ROWS_PER_LIMIT, _FEWEST_LIMITS = 32, 16
@@ -62,6 +64,23 @@ def split_by_size(rows: DataFrame, group: Sequence[str]) -> tuple[DataFrame, Dat
     return whole, marked.where("_size IS NOT NULL").drop("_size")
 
 
+def _sorting_tasks(rows: DataFrame) -> int:
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(usual, source_bytes(rows) // SOURCE_BYTES_PER_TASK + 1)
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Cluster `rows` for a step that sorts by `keys`, in more tasks the larger their source is.
+
+    Spark would stay within its number of shuffle partitions, and merge those by compressed bytes.
+    Rows of a source that is small for the cores are left to it.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if source_bytes(rows) < cores * SOURCE_BYTES_PER_TASK:
+        return rows
+    return rows.repartition(_sorting_tasks(rows), *keys)
+
+
 def by_band(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     """Bring each `BAND` of a group into one task, by a shuffle that all readers share."""
     return shared(rows.repartition(*group, BAND), *group, BAND)
@@ -89,8 +108,7 @@ def with_running_sums(
         }
         return rows.dropna(subset=list(group)).withColumns(sums)
     # Sums cost more than their few bytes suggest, so Spark is kept from merging these tasks.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    banded = shared(rows.repartition(tasks, *group, BAND), *group, BAND)
+    banded = shared(rows.repartition(_sorting_tasks(rows), *group, BAND), *group, BAND)
     first = Window.unboundedPreceding
     bands = Window.partitionBy(*group).orderBy(BAND)
     frames = {
@@ -98,7 +116,7 @@ def with_running_sums(
         "total": bands.rowsBetween(first, Window.unboundedFollowing),
     }
     sums = banded.groupBy(*group, BAND).agg(*[F.sum(terms[name]).alias(name) for name in terms])
-    offsets = sums.select(
+    offsets = spread(sums, *group).select(
         *group,
         BAND,
         *[F.sum(it).over(frames[kind]).alias(f"{it}_{kind}") for it in terms for kind in frames],

@@ -7,6 +7,7 @@ from strikemart import schemas
 from strikemart.functions.dates import daily_series
 from strikemart.functions.labels import first_match
 from strikemart.functions.numeric import gex_sign
+from strikemart.operators.skew import spread
 from strikemart.operators.snapshot import max_pain_distance
 
 TREND_DAYS = 5
@@ -37,7 +38,8 @@ def with_gex_regime(daily: DataFrame, days: int = TREND_DAYS) -> DataFrame:
 
 def gex_trend(snapshot: DataFrame, days: int = TREND_DAYS) -> DataFrame:
     """The trend table: `with_gex_regime` over the snapshot, with the distance to max pain."""
-    trend = with_gex_regime(snapshot, days).withColumn("max_pain_distance_pct", max_pain_distance())
+    series = spread(snapshot, "ticker")
+    trend = with_gex_regime(series, days).withColumn("max_pain_distance_pct", max_pain_distance())
     return trend.select(*schemas.GEX_TREND.names)
 
 

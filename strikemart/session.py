@@ -21,6 +21,9 @@ SESSION_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# What Spark reports as the size of a source that has none, such as a database table.
+_UNKNOWN_BYTES = 2**63 - 1
+
 _setting_users: Counter = Counter()
 _setting_lock = threading.Lock()
 
@@ -40,6 +43,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """The file size of the largest stored table that `rows` are computed from; 0 without any."""
+    found = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sources = [found.apply(number) for number in range(found.size())]
+    sizes = [it.stats().sizeInBytes() for it in sources if it.nodeName() == "LogicalRelation"]
+    return max((size for size in sizes if size < _UNKNOWN_BYTES), default=0)
+
+
 def broadcast_threshold(spark: SparkSession) -> int:
     """`spark.sql.autoBroadcastJoinThreshold` in bytes."""
     return spark._jconf.autoBroadcastJoinThreshold()
