@@ -14,6 +14,7 @@ from tests.compare import assert_same_rows, run_sql
 PAYOUTS = {"pull_date, ticker, expiry, band", "pull_date, ticker, expiry"}
 SORTED_BY = {
     "gex_flip_alert": {*PAYOUTS, "ticker"},
+    "gex_trend": {*PAYOUTS, "ticker"},
 }
 
 
