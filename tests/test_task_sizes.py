@@ -15,6 +15,7 @@ PAYOUTS = {"pull_date, ticker, expiry, band", "pull_date, ticker, expiry"}
 SORTED_BY = {
     "gex_flip_alert": {*PAYOUTS, "ticker"},
     "gex_trend": {*PAYOUTS, "ticker"},
+    "latest_gex_trend": {*PAYOUTS, "ticker"},
 }
 
 
