@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from strikemart.functions.labels import first_match
 from strikemart.functions.numeric import PRICE_NOISE
-from strikemart.operators.skew import join_lookup
+from strikemart.operators.skew import fits_broadcast, join_lookup, spread
 
 CLOSE_METRIC = "daily_close"
 OBSERVED_DAY = ["ticker", "metric_date"]
@@ -46,10 +46,11 @@ def reconcile(metrics: DataFrame, outside: DataFrame, rules: DataFrame) -> DataF
     scale = F.when(F.col("kind") == "relative", F.abs("outside_value")).otherwise(1.0)
     severe = F.col("severity") == "error"
     status = _agreement(F.col("mart_value"), F.col("tolerance") * scale, severe)
-    return (
-        join_lookup(metrics, rules, ["metric"], "inner")
-        .join(published, _OBSERVATION, "left")
-        .select("rule_id", *_OBSERVATION, "mart_value", "outside_value", status.alias("status"))
+    ruled = join_lookup(metrics, rules, ["metric"], "inner")
+    if not fits_broadcast(published):
+        ruled, published = (spread(it, *_OBSERVATION, like=metrics) for it in (ruled, published))
+    return ruled.join(published, _OBSERVATION, "left").select(
+        "rule_id", *_OBSERVATION, "mart_value", "outside_value", status.alias("status")
     )
 
 

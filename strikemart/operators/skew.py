@@ -69,16 +69,18 @@ def _sorting_tasks(rows: DataFrame) -> int:
     return max(usual, source_bytes(rows) // SOURCE_BYTES_PER_TASK + 1)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str, like: DataFrame | None = None) -> DataFrame:
     """Cluster `rows` for a step that sorts by `keys`, in more tasks the larger their source is.
 
     Spark would stay within its number of shuffle partitions, and merge those by compressed bytes.
-    Rows of a source that is small for the cores are left to it.
+    Rows of a source that is small for the cores are left to it. A join keeps these tasks only if
+    its smaller side is spread `like` the larger.
     """
+    measure = rows if like is None else like
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if source_bytes(rows) < cores * SOURCE_BYTES_PER_TASK:
+    if source_bytes(measure) < cores * SOURCE_BYTES_PER_TASK:
         return rows
-    return rows.repartition(_sorting_tasks(rows), *keys)
+    return rows.repartition(_sorting_tasks(measure), *keys)
 
 
 def by_band(rows: DataFrame, group: Sequence[str]) -> DataFrame:

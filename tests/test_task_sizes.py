@@ -16,6 +16,7 @@ SORTED_BY = {
     "gex_flip_alert": {*PAYOUTS, "ticker"},
     "gex_trend": {*PAYOUTS, "ticker"},
     "latest_gex_trend": {*PAYOUTS, "ticker"},
+    "reconcile": {*PAYOUTS, "ticker, metric_date, metric, source_name"},
 }
 
 
