@@ -17,6 +17,7 @@ SORTED_BY = {
     "gex_trend": {*PAYOUTS, "ticker"},
     "latest_gex_trend": {*PAYOUTS, "ticker"},
     "reconcile": {*PAYOUTS, "ticker, metric_date, metric, source_name"},
+    "max_pain_at_expiry": PAYOUTS,
 }
 
 
