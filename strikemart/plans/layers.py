@@ -270,21 +270,29 @@ class LatestLayers(OptionLayers):
 
 
 class BarLayers:
-    """The bar mart over one bar per ticker and day."""
+    """The bar mart over one bar per ticker and day, in so many `tasks` or as Spark chooses."""
 
     def __init__(
-        self, bars: DataFrame, keep: Keep = LAZY, settings: RegimeSettings = RegimeSettings()
+        self,
+        bars: DataFrame,
+        keep: Keep = LAZY,
+        settings: RegimeSettings = RegimeSettings(),
+        tasks: int | None = None,
     ):
         self.bars = bars
         self._keep = keep
         self._settings = settings
+        self._tasks = tasks
+
+    def _by_ticker(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self._tasks, "ticker") if self._tasks else rows
 
     @built_once
     def facts(self) -> DataFrame:
-        rows = indicators.bar_facts(self.bars, self._settings.atr_period)
+        rows = indicators.bar_facts(self._by_ticker(self.bars), self._settings.atr_period)
         return self._keep(catalog.BAR_FACTS, rows)
 
     @built_once
     def regime(self) -> DataFrame:
-        rows = indicators.bar_regime(self.facts, settings=self._settings)
+        rows = indicators.bar_regime(self._by_ticker(self.facts), settings=self._settings)
         return self._keep(catalog.BAR_REGIME, rows)

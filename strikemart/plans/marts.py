@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strikemart.operators.indicators import RegimeSettings
 from strikemart.operators.load_log import step_log
+from strikemart.operators.skew import fits_broadcast, tasks_for
 from strikemart.plans.assertions import assert_bar_mart, assert_options_mart
 from strikemart.plans.bar_load import update_bars
 from strikemart.plans.calendar_load import publish_calendar
@@ -81,7 +82,10 @@ def build_bar_mart(
     """Load the calendar and new bars, rebuild and test the indicators; return the regime table."""
     with logged(DailyRun(spark, _BAR_JOB, source, target, _BAR_INPUTS, on_step)) as run:
         calendar, load = together(spark, lambda: publish_calendar(run), lambda: update_bars(run))
-        layers = BarLayers(load.bars, partial(run.publish, **settings._asdict()), settings)
+        tasks = None if fits_broadcast(load.bars) else tasks_for(spark, load.total)
+        in_place = bool(tasks) and run.table(catalog.BARS).has_few_months()
+        publish = partial(run.publish, grouped=in_place, **settings._asdict())
+        layers = BarLayers(load.bars, publish, settings, tasks)
         regime = layers.regime
         results = partial(assert_bar_mart, layers, calendar, run.inputs)
         run.update(catalog.BAR_TESTS, lambda table: table.publish(results()))

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from strikemart.operators import dealing, skew
 from strikemart.operators.contracts import month_end_facts
 from strikemart.operators.findings import pull_findings
+from strikemart.operators.indicators import RegimeSettings
 from strikemart.operators.positions import contract_marks
 from strikemart.plans.chain_load import open_chain
+from strikemart.plans.marts import build_bar_mart
 from strikemart.plans.restatement import full_layers
 from strikemart.plans.run import start_run
 from strikemart.queries.definitions import definition
@@ -23,6 +25,7 @@ from tests.builders import (
     quote,
     symbol,
     values,
+    vendor_bar,
     write_inputs,
 )
 from tests.compare import assert_same_rows, run_sql
@@ -100,3 +103,27 @@ def test_tasks_keep_their_size_and_hold_few_buckets_despite_large_tickers(spark,
     tasks = values(files.groupBy("task").agg(F.sum("count").alias("size")), "size")
     assert sum(tasks) == size and max(tasks) < 2 * skew.ROWS_PER_TASK
     assert files.count() < len(tasks) + 4
+
+
+@pytest.mark.parametrize(("gap", "shuffles"), [(1, 1), (30, 2)], ids=["months", "years"])
+def test_bar_layers_are_gathered_again_only_for_a_long_history(spark, tmp_path, gap, shuffles):
+    bars = [
+        vendor_bar(gap * on, gap * on + 1, 90 + (n + on * on) % 41, ticker=f"T{n}")
+        for n in range(30)
+        for on in range(65)
+    ]
+    lists = {"market_holidays": [], "macro_events": [], "instruments": []}
+    source = write_inputs(tmp_path / "in", vendor_bars=bars, **lists)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    build_bar_mart(spark, source, tmp_path, RegimeSettings(atr_period=5))
+    built = []
+
+    def leave_tests_uncounted(step):
+        if step.target_table == "bar_test_results":
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+    def rebuild():
+        built.append(build_bar_mart(spark, source, tmp_path, on_step=leave_tests_uncounted))
+
+    assert sum(rows > len(bars) / 2 for rows in rows_shuffled_by(spark, rebuild)) == 2 * shuffles
+    assert_same_rows(*built, run_sql(definition("bar_regime"), source))
