@@ -81,7 +81,7 @@ def update_chain(run: Run) -> ChainTable:
         with receiving(waiting, run.inputs, run.target) as (table, batch):
             on_time = merge.on_time_rows(batch, table.high_water_marks(), "pull_date")
             winners = materialize(chain.occ_decode(chain.newest_entries(on_time)))
-        table.upsert(winners)
+        table.in_place(not fits_broadcast(winners) and table.is_grouped(winners)).upsert(winners)
         count, *_ = together(
             run.spark, winners.count, table.high_water_marks, lambda: loaded.append(waiting)
         )

@@ -42,8 +42,10 @@ _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 _LARGEST_SCAN = "spark.sql.files.maxPartitionBytes"
 _COST_OF_A_FILE = "spark.sql.files.openCostInBytes"
 _CODEC = "spark.sql.parquet.compression.codec"
-# Rows count as grouped by date if they make at most so many times the files of sorted rows.
+# Rows count as grouped by date if they make at most so many times the files of sorted rows,
+# or files that have so many rows on average.
 _MAX_SCATTER = 4
+ROWS_OF_A_FULL_FILE = 10_000
 # A task that holds whole histories may write a file for each of so many months.
 _MAX_MONTHS_OF_A_TASK = 60
 
@@ -202,10 +204,11 @@ class Table:
     def is_grouped(self, stored: DataFrame) -> bool:
         """Whether some `stored` rows can be written `in_place`. Only their dates are read."""
         period = self.partitioning.values()[self.partitioning.column].alias("period")
-        files = stored.select(F.spark_partition_id().alias("task"), period).distinct()
-        fewest = F.count_distinct("task") + F.count_distinct("period")
+        placed = stored.select(F.spark_partition_id().alias("task"), period)
+        files = placed.groupBy("task", "period").count()
+        few = F.count("*") <= _MAX_SCATTER * (F.count_distinct("task") + F.count_distinct("period"))
         with self._short_scans(stored):
-            return files.agg(F.count("*") <= _MAX_SCATTER * fewest).first()[0]
+            return files.agg(few | (F.avg("count") >= ROWS_OF_A_FULL_FILE)).first()[0]
 
     def has_few_months(self) -> bool:
         """Whether a monthly table that is derived ticker by ticker can be written `in_place`."""

@@ -5,13 +5,13 @@ import pytest
 from strikemart.operators import skew
 from strikemart.operators.chain import daily_chain
 from strikemart.operators.merge import differing_groups
-from strikemart.plans.chain_load import open_chain
+from strikemart.plans.chain_load import load_chain, open_chain
 from strikemart.plans.restatement import Days, RestatedLayers, full_layers
 from strikemart.plans.run import start_run
 from strikemart.queries import checks, common
 from strikemart.queries.definitions import definition
 from strikemart.session import default_setting
-from strikemart.sources import catalog
+from strikemart.sources import catalog, tables
 from strikemart.sources.inputs import Inputs
 from strikemart.streaming.documents import ChainStream
 from tests.builders import data_files, day, document, entry, position, quote, symbol, write_inputs
@@ -75,6 +75,26 @@ def test_a_scattered_history_is_shuffled_once_and_stored_in_few_files(spark, tmp
     assert_same_rows(open_chain(inputs, tmp_path).read().drop("doc_id"), daily_chain(inputs.quotes))
 
 
+def test_a_scattered_history_that_fills_its_files_counts_as_grouped(spark, tmp_path, monkeypatch):
+    for file in range(12):
+        quotes = [quote(contract(10 * file + n), on) for on in range(15) for n in range(10)]
+        inputs = Inputs(spark, write_inputs(tmp_path / "in", option_quotes=quotes))
+    table = tables.Table.open(spark, tmp_path, catalog.CHAIN)
+    with default_setting(spark, "spark.sql.files.maxPartitionBytes", "1m"):
+        assert not table.is_grouped(inputs.quotes)
+        monkeypatch.setattr(tables, "ROWS_OF_A_FULL_FILE", 10)
+        assert table.is_grouped(inputs.quotes)
+        chain = open_chain(inputs, tmp_path)
+    assert_same_rows(chain.read().drop("doc_id"), daily_chain(inputs.quotes))
+
+
+def test_a_large_batch_of_few_days_is_loaded_after_one_shuffle(spark, tmp_path):
+    landed = [document(1, *[entry(contract(n), n) for n in range(STRIKES)], on=1)]
+    source = write_inputs(tmp_path / "in", option_quotes=[quote()], chain_documents=landed)
+    assert large_shuffles(spark, lambda: load_chain(spark, source, tmp_path)) == 1
+    assert_same_rows(load_chain(spark, source, tmp_path), run_sql(definition("chain_load"), source))
+
+
 def test_reading_a_streamed_chain_shuffles_only_the_contracts_that_came(spark, tmp_path, history):
     landed = [
         document(on, entry(contract(on), 7), entry(contract(STRIKES)), on=on, hour=20 + on)
