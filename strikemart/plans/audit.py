@@ -5,7 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strikemart.operators.dealing import deal_by_ticker
 from strikemart.operators.quality import any_null, check_freshness, check_unique, stack_findings
+from strikemart.operators.skew import fits_broadcast, local_keys
 from strikemart.plans.assertions import (
     assert_bar_mart,
     assert_options_mart,
@@ -64,11 +66,18 @@ def _stored(run: Run, spec: TableSpec) -> DataFrame:
 def _audit(rows: DataFrame, spec: TableSpec, expected: DataFrame) -> DataFrame:
     return tally(
         count_where(rows, not_null=any_null([name for name in _REQUIRED if name in rows.columns])),
-        count_rows("unique", check_unique(rows, spec.key)),
+        count_rows("unique", _repeated_keys(rows, spec)),
         count_rows("complete", expected.subtract(rows.select(*TICKER_DAY).distinct())),
     )
 
 
+def _repeated_keys(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Keys compress so well that tasks sized by their bytes would have to hold millions each."""
+    if "ticker" in spec.key and not fits_broadcast(rows):
+        rows = deal_by_ticker(rows)(rows, spec.key)
+    return check_unique(rows, local_keys(rows, spec.key))
+
+
 def _repeat_build_tests(run: Run) -> None:
     def as_stored(spec: TableSpec, derived: DataFrame) -> DataFrame:
         # The stored findings date from the build, so they are taken from the contracts anew.
