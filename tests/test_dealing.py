@@ -12,6 +12,7 @@ from strikemart.plans.chain_load import open_chain
 from strikemart.plans.marts import build_bar_mart
 from strikemart.plans.restatement import full_layers
 from strikemart.plans.run import start_run
+from strikemart.queries import checks
 from strikemart.queries.definitions import definition
 from strikemart.schemas import POSITIONS
 from strikemart.session import default_setting
@@ -127,3 +128,9 @@ def test_bar_layers_are_gathered_again_only_for_a_long_history(spark, tmp_path,
 
     assert sum(rows > len(bars) / 2 for rows in rows_shuffled_by(spark, rebuild)) == 2 * shuffles
     assert_same_rows(*built, run_sql(definition("bar_regime"), source))
+
+
+def test_the_layers_under_test_sort_their_flow_in_tasks_of_a_fixed_size(spark, source):
+    tested = checks._options_under_test(spark, source)
+    assert tested.flow.rdd.getNumPartitions() == tested.chain.count() // skew.ROWS_PER_TASK + 1
+    assert_same_rows(tested.flow_summary, run_sql(definition("flow_summary"), source))
