@@ -1,7 +1,7 @@
 """Byte-level BPE: texts to token ids and back, without a shuffle."""
 
 import base64
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 from itertools import chain
 from pathlib import Path
@@ -25,8 +25,9 @@ from strikemart.llm.arrays import (
 )
 from strikemart.llm.frames import per_worker, with_fields
 from strikemart.llm.merge_tree import NO_TOKEN, merge_piece, merge_pieces
-from strikemart.llm.splitting import Splitter
+from strikemart.llm.splitting import Splitter, joined_words, spaced_words
 from strikemart.llm.texts import text_function
+from strikemart.llm.word_memo import WordMemo
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -34,6 +35,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _TREE_WIDTHS = (8, 16, 32, 64)
 _LEAVES_AT_ONCE = 1 << 17
 _IDS = pa.list_(pa.int32())
+# A worker forgets its words once they and their ids take this much memory.
+MEMO_BYTES = 32 << 20
+_COUNTING_BYTES = 4 << 20
 
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
@@ -77,7 +81,7 @@ class BytePairCodec:
         def count_tokens(texts: pa.Array) -> pa.Array:
             return pa.array(list_lengths(encoder().encode(texts)))
 
-        return text_function(count_tokens, "long")(text)
+        return text_function(count_tokens, "long", _COUNTING_BYTES)(text)
 
     def encode_verified(self, documents: DataFrame) -> DataFrame:
         """Like `encode`, and add `round_trips`: whether the ids decode to the text again."""
@@ -142,8 +146,21 @@ def _pair_key(left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray | i
     return left * (NO_TOKEN + 2) + right
 
 
+def _joined_ids(
+    parts: pa.Array, offsets: np.ndarray, encode: Callable[[pa.Array], pa.Array]
+) -> pa.Array:
+    """The ids of each run of `parts`, of which `encode` sees only the distinct ones."""
+    numbered = parts.dictionary_encode()
+    by_part = encode(numbered.dictionary).take(numbered.indices)
+    return pa.ListArray.from_arrays(by_part.offsets.take(offsets), by_part.values)
+
+
 class _Encoder:
-    """Splits a batch of texts into pieces, and merges each distinct piece once."""
+    """Splits a batch of texts into pieces, and merges each distinct piece once.
+
+    `SPLIT_PATTERN` finds the same pieces in a text as in its `spaced_words`, so with that pattern
+    only the words that a worker has not met yet are split and merged.
+    """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str):
         self._split = Splitter(pattern)
@@ -157,13 +174,24 @@ class _Encoder:
         }
         self._pair_index = pd.Index(list(self._pairs), dtype=np.int64)
         self._ranks_by_pair = np.array([*self._pairs.values(), NO_TOKEN])
+        self._splits_at_words = pattern == SPLIT_PATTERN
+        self._memo = WordMemo(self._encode_words, _IDS, MEMO_BYTES)
 
     def encode(self, texts: pa.Array) -> pa.Array:
+        if self._splits_at_words:
+            return _joined_ids(*spaced_words(texts), self._memo)
+        return _joined_ids(*self._pieces(texts), self._encode_pieces)
+
+    def _pieces(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         split = list(self._split(texts))
-        numbered = pa.array(list(chain.from_iterable(split)), pa.binary()).dictionary_encode()
-        by_piece = self._encode_pieces(numbered.dictionary).take(numbered.indices)
-        text_offsets = by_piece.offsets.take(offsets_of([len(found) for found in split]))
-        return pa.ListArray.from_arrays(text_offsets, by_piece.values)
+        found = pa.array(list(chain.from_iterable(split)), pa.binary())
+        return found, offsets_of([len(of_text) for of_text in split])
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        # One search serves many words. It skips no byte, so places tell whose each piece is.
+        found, _ = self._pieces(joined_words(words))
+        offsets = np.searchsorted(flat_bytes(found)[1], flat_bytes(words)[1])
+        return _joined_ids(found, offsets, self._encode_pieces)
 
     def _encode_pieces(self, distinct: pa.Array) -> pa.Array:
         # A piece that is a token stays whole, even if no chain of merges would lead to it.

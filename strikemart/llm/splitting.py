@@ -2,10 +2,14 @@
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
+from strikemart.llm.arrays import binary_array, flat_bytes
+from strikemart.llm.texts import byte_mask
+
 # The code points that became letters or digits after Unicode 16.0.
 LATER_ALPHANUMERICS = """
     0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
@@ -18,6 +22,35 @@ LATER_ALPHANUMERICS = """
 
 _LATER = "[" + "".join(regex.sub(r"\w+", r"\\x{\g<0>}", run) for run in LATER_ALPHANUMERICS) + "]"
 _NEVER_ASSIGNED = "\uffff"
+# In UTF-8, every white space character starts with one of these bytes.
+_MAY_START_SPACE = bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3"
+
+
+def spaced_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts before each space that is surely not followed by white space, losing no byte.
+
+    Returns the words, and the offsets at which those of each text start.
+    """
+    data, text_offsets = flat_bytes(texts)
+    is_cut = _leading_spaces(data, text_offsets)
+    is_cut[text_offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    return binary_array(data, cuts).cast(pa.string()), np.searchsorted(cuts, text_offsets)
+
+
+def joined_words(words: pa.Array) -> pa.Array:
+    """The fewest texts whose `spaced_words` are these, in this order."""
+    data, offsets = flat_bytes(words)
+    continues = _leading_spaces(data, offsets)[offsets] & (offsets > 0)
+    return binary_array(data, offsets[~continues]).cast(pa.string())
+
+
+def _leading_spaces(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each byte and the end, whether it is a space that leads a word of the same value."""
+    marked = np.zeros(len(data) + 1, bool)
+    marked[:-2] = (data[:-1] == ord(" ")) & ~byte_mask(data[1:], _MAY_START_SPACE)
+    marked[offsets - 1] = False
+    return marked
 
 
 class Splitter:

@@ -6,14 +6,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from strikemart.llm.arrays import binary_array, joined_runs, offsets_of, pieces
+from strikemart.llm.arrays import binary_array, joined_runs, offsets_of
 from strikemart.llm.frames import per_worker
 from strikemart.llm.texts import Words, text_function
+from strikemart.llm.word_memo import WordMemo
 
 # A worker forgets its words once they and their ids take this much memory.
 MEMO_BYTES = 64 << 20
@@ -65,25 +65,7 @@ class _WordMemo:
     def __init__(self, definition: str, id_bytes: int):
         self._tokenizer = _load(definition)
         self._id_type = f"<u{id_bytes}"
-        self._forget()
-
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
-
-    def ids(self, distinct: pa.Array) -> pa.Array:
-        if self._words.nbytes + self._ids.nbytes > MEMO_BYTES:
-            self._forget()
-        # The memo is looked up in the batch, since the batch makes the smaller hash table.
-        in_batch = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
-        place = np.full(len(distinct), -1)
-        place[in_batch[in_batch >= 0]] = np.flatnonzero(in_batch >= 0)
-
-        unknown = distinct.filter(place < 0)
-        place[place < 0] = len(self._words) + np.arange(len(unknown))
-        calls = pieces(pc.binary_length(unknown), _CALL_BYTES)
-        self._ids = pa.concat_arrays([self._ids, *(self._encode(unknown[cut]) for cut in calls)])
-        self._words = pa.concat_arrays([self._words, unknown])
-        return self._ids.take(place)
+        self.ids = WordMemo(self._encode, pa.binary(), MEMO_BYTES, _CALL_BYTES)
 
     def _encode(self, words: pa.Array) -> pa.Array:
         encoding = self._tokenizer.encode(

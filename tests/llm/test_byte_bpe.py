@@ -1,16 +1,17 @@
 import random
 from collections import Counter
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
 
+from strikemart.llm import byte_bpe
 from strikemart.llm.byte_bpe import SPLIT_PATTERN, BytePairCodec, packed_ids, read_ranks
 from strikemart.llm.merge_tree import NO_TOKEN, merge_piece, merge_pieces
 from strikemart.llm.recipe import RANK_FILE
-from strikemart.llm.splitting import Splitter
+from strikemart.llm.splitting import Splitter, spaced_words
 from tests.llm.corpus import ODD_TEXTS, documents, prose, still_mine, with_clashes
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
@@ -69,6 +70,44 @@ def test_ids_equal_tiktoken_and_decode_to_the_text(spark, tokenizer_dir):
         assert decoded == (texts[number] or "").encode()
 
 
+def test_a_word_is_split_once_however_often_it_comes(monkeypatch):
+    searched, split = [], Splitter.__call__
+
+    def recording(splitter: Splitter, texts: pa.Array):
+        searched.extend(texts.to_pylist())
+        return split(splitter, texts)
+
+    monkeypatch.setattr(Splitter, "__call__", recording)
+    encoder = byte_bpe._Encoder(BYTES, SPLIT_PATTERN)
+    for text in (" one two," * 500, " two, three one" * 500):
+        assert encoder.encode(pa.array([text])).to_pylist() == [list(text.encode())]
+    assert "".join(searched) == " one two, three"
+
+
+def test_no_run_of_white_space_is_cut_before_its_last_space():
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    (spaces,) = Splitter(r"\s")(pa.array([every]))
+    words, offsets = spaced_words(pa.array([f"a {space} b" for space in spaces]))
+    assert words.to_pylist() == [word for space in spaces for word in (f"a {space}", " b")]
+    assert offsets.tolist() == list(range(0, len(words) + 1, 2))
+
+
+@pytest.mark.parametrize("memo_bytes", [0, byte_bpe.MEMO_BYTES])
+@pytest.mark.parametrize("pattern", [SPLIT_PATTERN, r"\S+ ?|\s"], ids=["usual", "other"])
+def test_word_by_word_ids_equal_those_of_whole_texts(monkeypatch, pattern, memo_bytes):
+    monkeypatch.setattr(byte_bpe, "MEMO_BYTES", memo_bytes)
+    texts = ["".join(it) for n in range(6) for it in product(" \n\xa0's1\u088f", repeat=n)]
+    # Every possible piece is a token, so that the ids show each cut.
+    longer = [text.encode() for text in texts if len(text.encode()) > 1]
+    ranks = BYTES | {token: rank for rank, token in enumerate(longer, 256)}
+    oracle = tiktoken.Encoding("t", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    random.Random(4).shuffle(texts)
+    encoder = byte_bpe._Encoder(ranks, pattern)
+    for batch in [[""], [" "], ["", " s", ""], *(texts[n::20] for n in range(20))]:
+        ids = encoder.encode(pa.array(["skipped", *batch])[1:])
+        assert ids.to_pylist() == [oracle.encode_ordinary(text) for text in batch]
+
+
 def test_odd_rows_and_a_token_that_no_merge_reaches(spark):
     codec = BytePairCodec(spark, {**BYTES, b"aa": 256, b"xyz": 300})
     rows = [(None, "aaa"), (1, "xyz"), (1, "xyz"), (1, "xyzz"), (2, None)]
