@@ -20,10 +20,19 @@ def stable_sum(name: str) -> Column:
     Each value is cut into a whole number and two fractions of 26 bits. Their sums are exact for
     up to 2^27 rows and a total of up to 2^53.
     """
+    return from_stable_parts(*map(F.sum, stable_parts(name)))
+
+
+def stable_parts(name: str) -> list[Column]:
+    """The three numbers that `stable_sum` cuts a value into. They may be summed in any steps."""
     whole = F.rint(name)
     rest = (F.col(name) - whole) * 2.0**26
-    finest = F.rint((rest - F.rint(rest)) * 2.0**26)
-    return F.sum(whole) + (F.sum(F.rint(rest)) + F.sum(finest) / 2.0**26) / 2.0**26
+    return [whole, F.rint(rest), F.rint((rest - F.rint(rest)) * 2.0**26)]
+
+
+def from_stable_parts(whole: Column, fine: Column, finest: Column) -> Column:
+    """The value that `stable_parts`, or their sums, stand for."""
+    return whole + (fine + finest / 2.0**26) / 2.0**26
 
 
 def first_by(value: str | Column, *order: str | Column, where: Column | None = None) -> Column:

@@ -69,6 +69,11 @@ def _sorting_tasks(rows: DataFrame) -> int:
     return max(usual, source_bytes(rows) // SOURCE_BYTES_PER_TASK + 1)
 
 
+def _has_small_source(rows: DataFrame) -> bool:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return source_bytes(rows) < cores * SOURCE_BYTES_PER_TASK
+
+
 def spread(rows: DataFrame, *keys: str, like: DataFrame | None = None) -> DataFrame:
     """Cluster `rows` for a step that sorts by `keys`, in more tasks the larger their source is.
 
@@ -77,12 +82,24 @@ def spread(rows: DataFrame, *keys: str, like: DataFrame | None = None) -> DataFr
     its smaller side is spread `like` the larger.
     """
     measure = rows if like is None else like
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if source_bytes(measure) < cores * SOURCE_BYTES_PER_TASK:
+    if _has_small_source(measure):
         return rows
     return rows.repartition(_sorting_tasks(measure), *keys)
 
 
+def roll_up(
+    rows: DataFrame, part: Sequence[str], group: Sequence[str], aggregates: Sequence[Column]
+) -> DataFrame:
+    """Aggregate by `group`, in tasks that are `spread`, rows that are clustered by a finer `part`.
+
+    Each part is reduced to one row where it lies, so a hot group sends on little. The `aggregates`
+    then merge these rows, and so must be named after the columns that they read.
+    """
+    if not _has_small_source(rows):
+        rows = spread(rows.groupBy(*part).agg(*aggregates), *group)
+    return rows.groupBy(*group).agg(*aggregates)
+
+
 def by_band(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     """Bring each `BAND` of a group into one task, by a shuffle that all readers share."""
     return shared(rows.repartition(*group, BAND), *group, BAND)

@@ -4,13 +4,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strikemart import schemas
-from strikemart.functions.aggregates import first_by, stable_sum
+from strikemart.functions.aggregates import from_stable_parts, stable_parts, stable_sum
 from strikemart.functions.numeric import gex_size, percent
-from strikemart.operators.exposure import by_open_interest, latest_spot, ranked_strikes, strike_book
+from strikemart.operators.exposure import by_open_interest, latest_spot, strike_book
 from strikemart.operators.max_pain import EXPIRY_DAY, front_strikes, with_payout
-from strikemart.operators.skew import BAND
+from strikemart.operators.skew import BAND, roll_up
 from strikemart.schemas import TICKER_DAY
 
+_LEADERS = 3
+_GEX_PARTS = ["gex_whole", "gex_fine", "gex_finest"]
+
 
 def max_pain_distance(places: int | None = None) -> Column:
     """How far the spot is from max pain, as a percentage of the spot."""
@@ -33,19 +36,45 @@ def daily_snapshot(facts: DataFrame, whole_days: bool = False) -> DataFrame:
         F.sum("put_oi").alias("all_puts"),
         *latest_spot(),
     )
+    summaries = _strike_summaries(with_payout(strikes, whole_days))
+    if whole_days:
+        days = summaries.groupBy(*TICKER_DAY).agg(*_merged_summary())
+    else:
+        days = roll_up(summaries, [*EXPIRY_DAY, BAND], TICKER_DAY, _merged_summary())
+    measures = {
+        "max_pain_strike": F.col("least_pain.strike"),
+        "net_gex": from_stable_parts(*map(F.col, _GEX_PARTS)),
+        "top_gex_strike": F.col("most_exposed.strike"),
+        "pc_ratio": F.try_divide("all_puts", "all_calls"),
+        **{f"top_oi_strike_{n + 1}": F.get("leaders.strike", n) for n in range(_LEADERS)},
+    }
+    return (
+        days.withColumns(measures)
+        .withColumn("max_pain_convergence_pct", max_pain_distance(places=2))
+        .select(*schemas.DAILY_SNAPSHOT.names)
+    )
+
+
+def _strike_summaries(priced: DataFrame) -> DataFrame:
+    """Give each strike the columns that `_merged_summary` reads."""
     within_band = Window.partitionBy(*EXPIRY_DAY, BAND).orderBy(*by_open_interest())
-    days = (
-        with_payout(strikes, whole_days)
-        .withColumn("oi_rank", F.row_number().over(within_band))
-        .groupBy(*TICKER_DAY)
-        .agg(
-            *latest_spot(),
-            first_by("strike", "expiry", "weighted_payout", "strike").alias("max_pain_strike"),
-            stable_sum("net_gex").alias("net_gex"),
-            first_by("strike", -F.col("top_size"), "strike").alias("top_gex_strike"),
-            F.try_divide(F.sum("all_puts"), F.sum("all_calls")).alias("pc_ratio"),
-            *ranked_strikes(3),
-        )
+    leads = F.row_number().over(within_band) <= _LEADERS
+    return priced.withColumns(
+        {
+            "least_pain": F.struct("expiry", "weighted_payout", "strike"),
+            "most_exposed": F.struct(-F.col("top_size"), "strike"),
+            "leaders": F.when(leads, F.array(F.struct(-F.col("total_oi"), "strike"))),
+            **dict(zip(_GEX_PARTS, stable_parts("net_gex"))),
+        }
     )
-    measured = days.withColumn("max_pain_convergence_pct", max_pain_distance(places=2))
-    return measured.select(*schemas.DAILY_SNAPSHOT.names)
+
+
+def _merged_summary() -> list[Column]:
+    """Aggregates that merge summaries of some of a day's strikes into one of the same columns."""
+    leaders = F.sort_array(F.flatten(F.collect_list("leaders")))
+    return [
+        *latest_spot(),
+        *[F.min(name).alias(name) for name in ("least_pain", "most_exposed")],
+        *[F.sum(name).alias(name) for name in (*_GEX_PARTS, "all_puts", "all_calls")],
+        F.slice(leaders, 1, _LEADERS).alias("leaders"),
+    ]

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from strikemart.operators import skew
+from strikemart.queries import common
 from strikemart.queries.definitions import definition
 from strikemart.queries.index import all_queries
 from strikemart.session import default_setting, estimated_bytes
@@ -19,6 +20,7 @@ SORTED_BY = {
     "reconcile": {*PAYOUTS, "ticker, metric_date, metric, source_name"},
     "max_pain_at_expiry": PAYOUTS,
 }
+SIZED_THROUGHOUT = ["daily_snapshot", "gex_trend"]
 
 
 @pytest.mark.parametrize("name", SORTED_BY)
@@ -33,3 +35,19 @@ def test_sorts_get_tasks_in_proportion_to_the_quotes(spark, awkward, monkeypatch
     plan = re.sub(r"#\d+L?", "", capsys.readouterr().out)
     sized = re.findall(rf"hashpartitioning\((.*), {size // share + 1}\), REPARTITION_BY_NUM", plan)
     assert SORTED_BY[name] <= set(sized)
+
+
+@pytest.mark.parametrize("name", SIZED_THROUGHOUT)
+def test_no_step_is_left_to_the_sessions_partitions(spark, awkward, monkeypatch, capsys, name):
+    size = estimated_bytes(Inputs(spark, awkward).quotes)
+    share = size // (spark.sparkContext.defaultParallelism + 12)
+    monkeypatch.setattr(skew, "SOURCE_BYTES_PER_TASK", share)
+    monkeypatch.setattr(common, "QUOTE_BYTES_PER_TASK", share)
+    with default_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        rows = all_queries()[name](spark, awkward)
+        assert_same_rows(rows, run_sql(definition(name), awkward))
+        rows.explain()
+    plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    tasks = re.findall(r"- Exchange hashpartitioning\(.*, (\d+)\), [A-Z_]+,", plan)
+    assert set(map(int, tasks)) == {size // share + 1}
+    assert plan.count("FileScan") == 1
