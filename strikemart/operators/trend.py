@@ -70,15 +70,7 @@ def gex_flip_alert(trend: DataFrame, min_days: int = 2) -> DataFrame:
 
 def latest_gex_trend(trend: DataFrame) -> DataFrame:
     """Each ticker's last trend row, with the length of its history."""
-    series = daily_series("ticker")
-    placed = trend.withColumns(
-        {
-            "history_rows": F.row_number().over(series).cast("bigint"),
-            "is_last": F.lead("pull_date").over(series).isNull(),
-        }
-    )
-    return placed.where("is_last").select(
-        "ticker",
+    figures = F.struct(
         "pull_date",
         "gex_regime",
         "net_gex",
@@ -86,8 +78,12 @@ def latest_gex_trend(trend: DataFrame) -> DataFrame:
         "spot",
         "spot_avg_5d",
         "max_pain_distance_pct",
-        "history_rows",
     )
+    # A window would sort and buffer every history once more; an aggregate holds one row of it.
+    tickers = trend.groupBy("ticker").agg(
+        F.max_by(figures, "pull_date").alias("last"), F.count("*").alias("history_rows")
+    )
+    return tickers.select("ticker", "last.*", "history_rows")
 
 
 def gex_regime_spells(trend: DataFrame) -> DataFrame:

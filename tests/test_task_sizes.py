@@ -20,7 +20,7 @@ SORTED_BY = {
     "reconcile": {*PAYOUTS, "ticker, metric_date, metric, source_name"},
     "max_pain_at_expiry": PAYOUTS,
 }
-SIZED_THROUGHOUT = ["daily_snapshot", "gex_trend"]
+SIZED_THROUGHOUT = ["daily_snapshot", "gex_trend", "latest_gex_trend"]
 
 
 @pytest.mark.parametrize("name", SORTED_BY)
@@ -51,3 +51,8 @@ def test_no_step_is_left_to_the_sessions_partitions(spark, awkward, monkeypatch,
     tasks = re.findall(r"- Exchange hashpartitioning\(.*, (\d+)\), [A-Z_]+,", plan)
     assert set(map(int, tasks)) == {size // share + 1}
     assert plan.count("FileScan") == 1
+
+
+def test_the_latest_trend_sorts_each_history_once(spark, awkward, capsys):
+    all_queries()["latest_gex_trend"](spark, awkward).explain()
+    assert capsys.readouterr().out.count("- Sort [ticker#") == 1
