@@ -9,11 +9,12 @@ from strikemart.functions.aggregates import first_by
 from strikemart.functions.dates import daily_series
 from strikemart.functions.fence import shared
 from strikemart.functions.numeric import PRICE_NOISE, gex_sign
+from strikemart.functions.symbols import strike_band
 from strikemart.operators.calendar import EVENT_FLAGS, with_trading_day_no
-from strikemart.operators.exposure import latest_spot, strike_book
+from strikemart.operators.exposure import latest_spot, strike_book, with_quote_order
 from strikemart.operators.indicators import bar_series
 from strikemart.operators.max_pain import EXPIRY_DAY, with_payout
-from strikemart.operators.skew import aggregate_with_medians
+from strikemart.operators.skew import BAND, aggregate_with_medians, roll_up, spread
 from strikemart.operators.trend import with_gex_alert, with_gex_regime
 from strikemart.operators.volatility import near_term
 from strikemart.schemas import BAR_DAY, TICKER_DAY
@@ -64,19 +65,26 @@ def alert_outcomes(daily: DataFrame, horizons: Sequence[int] = (1, 5, 20)) -> Da
 
 def max_pain_at_expiry(facts: DataFrame) -> DataFrame:
     """Whether the spot had closed in on an expiry's last known max pain by the day it expired."""
-    listed = [*EXPIRY_DAY, "strike", "contracts", "call_oi", "put_oi"]
-    book = shared(strike_book(facts).select(*listed, "spot", "quote_order"))
-    spots = shared(book.groupBy("ticker", "pull_date").agg(*latest_spot()).drop("quote_order"))
-    latest_first = -F.unix_date("pull_date")
-    last_known = with_payout(book.select(*listed)).groupBy("ticker", "expiry").agg(
-        F.max("pull_date").alias("last_pull_date"),
-        first_by("strike", latest_first, "weighted_payout", "strike").alias("max_pain_strike"),
+    listed = [*EXPIRY_DAY, BAND, "strike", "contracts", "call_oi", "put_oi"]
+    banded = with_quote_order(facts).withColumn(BAND, strike_band())
+    days = roll_up(banded, [*TICKER_DAY, BAND], TICKER_DAY, latest_spot())
+    spots = shared(days.select("ticker", "pull_date", "spot"))
+
+    def with_spot(rows: DataFrame, day: str, name: str) -> DataFrame:
+        key = ["ticker", day]
+        return spread(rows, *key).join(spread(spots.toDF(*key, name), *key), key)
+
+    pain = F.struct(-F.unix_date("pull_date"), "weighted_payout", "strike", "pull_date")
+    priced = with_payout(shared(strike_book(facts).select(*listed))).withColumn("pain", pain)
+    ends = roll_up(priced, [*EXPIRY_DAY, BAND], ["ticker", "expiry"], [F.min("pain").alias("pain")])
+    last_known = ends.selectExpr(
+        "ticker", "expiry", "pain.pull_date AS last_pull_date", "pain.strike AS max_pain_strike"
     )
     before = F.abs(F.col("spot_before") - F.col("max_pain_strike"))
     after = F.abs(F.col("spot_at_expiry") - F.col("max_pain_strike"))
     return (
-        last_known.join(spots.toDF("ticker", "expiry", "spot_at_expiry"), ["ticker", "expiry"])
-        .join(spots.toDF("ticker", "last_pull_date", "spot_before"), ["ticker", "last_pull_date"])
+        last_known.transform(with_spot, "expiry", "spot_at_expiry")
+        .transform(with_spot, "last_pull_date", "spot_before")
         .select(
             *last_known.columns,
             "spot_before",

@@ -20,7 +20,7 @@ SORTED_BY = {
     "reconcile": {*PAYOUTS, "ticker, metric_date, metric, source_name"},
     "max_pain_at_expiry": PAYOUTS,
 }
-SIZED_THROUGHOUT = ["daily_snapshot", "gex_trend", "latest_gex_trend"]
+SIZED_THROUGHOUT = ["daily_snapshot", "gex_trend", "latest_gex_trend", "max_pain_at_expiry"]
 
 
 @pytest.mark.parametrize("name", SORTED_BY)
